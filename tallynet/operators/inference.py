@@ -15,7 +15,7 @@ from tallynet.operators.counts import CountTable, each_variable
 from tallynet.operators.joins import for_each, lookup
 from tallynet.operators.network import Network, normalize
 from tallynet.operators.observations import variable_columns
-from tallynet.workspace import checkpoint, measure, spread
+from tallynet.workspace import checkpoint, measure, scratch_table, spread
 
 EM_ITERATIONS = 5
 
@@ -33,7 +33,8 @@ class FittedNetwork:
         self.factors = measure(
             tables.where("probability > 0")
             .selectExpr("*", "explode(array(code, NULL)) AS known")
-            .selectExpr("concat(array(node_idx, known), parent_values) AS entry", "code AS taken", "probability AS factor")
+            .selectExpr("concat(array(node_idx, known), parent_values) AS entry", "code AS taken", "probability AS factor"),
+            scratch_table,
         )
 
     def _eliminate(self, evidence: DataFrame, keep: Sequence[int], merge: Merge) -> DataFrame:
@@ -52,7 +53,7 @@ class FittedNetwork:
                 rows = merge(rows, [*evidence.columns, *(self.variables[other] for other in open_nodes)])
             if not self.factors.fits_broadcast:
                 # A shuffled lookup reads its rows twice, which must not repeat all the earlier joins.
-                rows = checkpoint(rows)
+                rows = scratch_table(rows)
         return rows
 
     def marginal(self, evidence: DataFrame, keep: Sequence[int]) -> DataFrame:
@@ -66,7 +67,7 @@ class FittedNetwork:
         """``target``, ``weight`` and ``posterior`` for every target value; null if the evidence is impossible."""
         node, keys = self.network.target, evidence.columns
         possible = self.marginal(evidence, [node]).withColumnRenamed(self.variables[node], "target")
-        targets = self.factors.frame.where(f"entry[0] = {node}").selectExpr("code AS target", "0D AS weight").distinct()
+        targets = self.factors.frame.where(f"entry[0] = {node}").selectExpr("taken AS target", "0D AS weight").distinct()
         weights = possible.unionByName(for_each(evidence, targets)).groupBy(*keys, "target").agg(F.sum("weight").alias("weight"))
         return weights.withColumn("posterior", F.try_divide("weight", F.sum("weight").over(Window.partitionBy(*keys))))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallynet.operators.graph import EDGE_KEY, bit_set, parent_masks
 from tallynet.operators.joins import for_each, lookup
-from tallynet.workspace import checkpoint, measure, spread
+from tallynet.workspace import checkpoint, measure, scratch_table, spread
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -22,6 +22,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         best = found.groupBy(*EDGE_KEY).agg(F.min("hops").alias("hops"), F.expr("max(struct(strength, -length AS brevity)) AS best"))
         paths = measure(
             best.selectExpr(*EDGE_KEY, "hops", "best.strength", "-best.brevity AS length"),
+            scratch_table,
             open=F.count_if(F.col("length") == length),
         )
         if not paths.metrics["open"]:

@@ -21,7 +21,7 @@ from tallynet.operators.counts import CountTable, cardinalities
 from tallynet.operators.dependence import Batch, chi_square, observed_cells
 from tallynet.operators.joins import lookup
 from tallynet.operators.lookahead import SUMS_SCHEMA, branch_sums
-from tallynet.workspace import Measured, group_limit, measure
+from tallynet.workspace import Measured, group_limit, measure, scratch_table
 
 EDGE_THRESHOLD = 4.5
 
@@ -74,7 +74,7 @@ class Elimination:
         return self.prepare(state.withColumns({"given": F.sort_array("waiting"), "log": F.array().cast(_LOG_TYPE)}))
 
     def prepare(self, state: DataFrame) -> Measured:
-        """Choose each child's next block of candidates and checkpoint the state.
+        """Choose each child's next block of candidates and store the state.
 
         One task must hold all cells that differ only in the block and the child. The block is the longest
         for which the cardinalities prove that they fit. If even one candidate is too many, the test is
@@ -101,7 +101,7 @@ class Elimination:
                 "block_masks": F.expr(f"transform(block, candidate -> {mask('array(candidate)')})"),
             }
         )
-        return measure(planned, depth=F.max(F.array_size("block")), oversized=F.count_if("oversized"))
+        return measure(planned, scratch_table, depth=F.max(F.array_size("block")), oversized=F.count_if("oversized"))
 
     @staticmethod
     def finished(state: Measured) -> bool:

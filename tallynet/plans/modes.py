@@ -2,6 +2,8 @@
 
 from enum import StrEnum
 
+ALL_STAGES = "all"
+
 
 class RunMode(StrEnum):
     """The stages in the order in which they run."""
@@ -20,3 +22,8 @@ class RunMode(StrEnum):
             problem = f"unknown run mode {name!r}" if name else "no run mode was given"
             raise ValueError(f"{problem}; choose one of {', '.join(cls)}")
         return modes[name]
+
+    @classmethod
+    def select(cls, name: str | None) -> list["RunMode"]:
+        """The one mode with this name, or every mode for ``all``."""
+        return list(cls) if name == ALL_STAGES else [cls.parse(name)]

@@ -18,7 +18,7 @@ from tallynet.operators.periods import period_labels
 from tallynet.operators.sampling import sample_counts
 from tallynet.operators.structure import EDGE_THRESHOLD, learn_structure
 from tallynet.plans.inputs import SEARCH_VARIABLES, SEARCH_WIDTH
-from tallynet.plans.modes import RunMode
+from tallynet.plans.modes import ALL_STAGES, RunMode
 from tallynet.plans.probabilities import odds_report, scored_entries, with_empirical
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.folders import in_periods, period_folder, period_label, replace_periods
@@ -28,7 +28,6 @@ from tallynet.sources.tables import FolderTables, read_table
 from tallynet.workspace import output_folder
 
 ALL_REGIONS = "all"
-ALL_STAGES = "all"
 
 _FINISHED = "_FINISHED"
 _REGIONAL = {"probabilities", "empirical", "scores"}
@@ -152,7 +151,7 @@ def run_configured(spark: SparkSession, settings: Mapping[str, Any]) -> PeriodSt
     """
     options = dict(settings)
     mode = options.pop("run_mode", None)
-    modes = list(RunMode) if mode == ALL_STAGES else [RunMode.parse(mode)]
+    modes = RunMode.select(mode)
     if "periods" in options:
         periods = options.pop("periods")
     else:

@@ -1,24 +1,41 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. The jobs also run on any other session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-STARTUP_SETTINGS = {
+from tallynet.workspace import BROADCAST_SETTING, SHUFFLE_SETTING, is_local
+
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Batch work wants throughput rather than short pauses. Under spark-submit the JVM is already running.
+    "spark.driver.defaultJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
     # Lets Spark remove a checkpoint's files once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time needed to build a plan.
+    # Recording the Python call site of every expression more than doubles the time needed to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs run the same generated code again and again; the default cache evicts it too soon.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the ``defaults`` for which the session has no setting, and return their keys.
+
+    On a single machine, shuffles also default to one partition per core.
+    """
+    if is_local(spark):
+        defaults = {SHUFFLE_SETTING: str(spark.sparkContext.defaultParallelism), **defaults}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Cluster sizing is left to ``spark-submit`` and to ``settings``."""
-    builder = SparkSession.builder.appName("tallynet").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("tallynet").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, {BROADCAST_SETTING: "64m"})
+    return spark

@@ -4,8 +4,7 @@ Spark replays an unfinished batch under the same id and with the same rows. Sink
 overwrite a folder named after the batch, or store the batch id together with the update.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,11 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallynet.operators.sampling import in_batches
+from tallynet.session import apply_defaults
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.folders import write_folder
 from tallynet.sources.snapshots import SnapshotTable
-from tallynet.workspace import checkpoint, is_local
+from tallynet.workspace import checkpoint
 
 DELIVERIES = 3
 MAX_BATCH_BYTES = 1 << 40
@@ -49,28 +49,17 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where("_first = _last").select(stream.columns)
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply defaults where the session has no setting. A stream copies them as it starts."""
-    defaults = dict(_STREAM_DEFAULTS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def drain(stream: DataFrame, handle: BatchHandler, out: str) -> None:
     """Go on from the checkpoint under ``out``, hand every waiting batch to ``handle``, and stop."""
     # A handler reads its batch several times, but the stream's state must be advanced exactly once.
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: handle(checkpoint(batch), batch_id))
-    with _stream_settings(stream.sparkSession):
+    borrowed = apply_defaults(stream.sparkSession, _STREAM_DEFAULTS)
+    try:
         query = writer.trigger(availableNow=True).start(outputMode="update", checkpointLocation=f"{out}/checkpoint")
+    finally:
+        # The stream has copied the settings, so the caller's session is put back as it was.
+        for key in borrowed:
+            stream.sparkSession.conf.unset(key)
     try:
         query.awaitTermination()
     finally:

@@ -6,6 +6,7 @@ Intermediate results are reliable checkpoints, so a lost executor never forces a
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 GROUP_ROWS_SETTING = "spark.tallynet.maxGroupRows"
 DEFAULT_GROUP_ROWS = 1_000_000
 
@@ -48,9 +50,21 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table; use it for the state of a loop.
+
+    A checkpoint keeps the optimiser's size estimate. Every join multiplies that estimate, so over many
+    iterations it becomes a number too long to compute with. A table starts afresh from its size on disk.
+    """
+    spark = frame.sparkSession
+    folder = output_folder(spark, None, "scratch")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed DataFrame whose size is known rather than estimated."""
+    """A stored DataFrame whose size is known rather than estimated."""
 
     frame: DataFrame
     rows: int
@@ -70,11 +84,11 @@ class Measured:
         return replace(self, frame=self.frame.select(*columns))
 
 
-def measure(frame: DataFrame, **metrics: Column) -> Measured:
-    """Checkpoint ``frame``; its size and any aggregate ``metrics`` are taken in the same pass."""
+def measure(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column) -> Measured:
+    """Store ``frame`` with ``keep``; its size and any aggregate ``metrics`` are taken in the same pass."""
     observation = Observation()
     row_bytes = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
-    stored = checkpoint(
+    stored = keep(
         frame.observe(
             observation,
             F.expr("count(*) AS _rows"),
@@ -112,7 +126,7 @@ def group_limit(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a large stage is divided into."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(SHUFFLE_SETTING)), spark.sparkContext.defaultParallelism)
 
 
 def spread(frame: DataFrame) -> DataFrame:
