@@ -7,7 +7,7 @@ MONTHS = "january february march april may june july august september october no
 
 # The Gregorian calendar has no year 0000.
 _COMPACT_DATE = r"\A(?!0000)[0-9]{8}\z"
-_LONG_DATE = r"\A([A-Za-z]+) ([0-9]{1,2}), (?!0000)([0-9]{4})\z"
+_LONG_DATE = r"\A[A-Za-z]+ [0-9]{1,2}, (?!0000)[0-9]{4}\z"
 
 
 def _day(year: Column, month: Column, day: Column) -> Column:
@@ -28,6 +28,6 @@ def day_diff(begin: Column, end: Column) -> Column:
 
 def parse_long_date(text: Column) -> Column:
     """The day named by text such as ``March 4, 1990``; the month may be in any letter case."""
-    name, day, year = (F.regexp_extract(text, _LONG_DATE, group) for group in (1, 2, 3))
-    month = F.array_position(F.lit(MONTHS), F.lower(name))
-    return F.when(month > 0, _day(year, month.cast("string"), day))
+    month = F.array_position(F.lit(MONTHS), F.lower(F.substring_index(text, " ", 1)))
+    day = F.substring_index(F.substring_index(text, ",", 1), " ", -1)
+    return F.when(text.rlike(_LONG_DATE), _day(text.substr(-4, 4), month.cast("string"), day))

@@ -9,6 +9,8 @@ from itertools import accumulate, count, takewhile
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallynet.functions.constants import constant
+
 # Above this mean a Poisson variable is drawn from its normal approximation.
 EXACT_POISSON_MEAN = 30
 
@@ -29,11 +31,9 @@ def _poisson_steps(mean: int) -> list[float]:
     return list(takewhile(lambda total: total < 1 - 1e-9, accumulate(masses)))
 
 
-def poisson(mean: Column, seed: int, *keys: Column | str) -> Column:
-    """A Poisson count for a positive whole ``mean``."""
-    rows = (", ".join(f"{step}D" for step in _poisson_steps(m)) for m in range(1, EXACT_POISSON_MEAN + 1))
-    steps = F.expr("array({})".format(", ".join(f"array({row})" for row in rows)))
-    first, second = uniform(seed, *keys), uniform(seed, *keys, F.lit(1))
+def poisson(mean: Column, first: Column, second: Column) -> Column:
+    """A Poisson count for a positive whole ``mean``, from two independent :func:`uniform` draws."""
+    steps = constant([_poisson_steps(m + 1) for m in range(EXACT_POISSON_MEAN)], "array<array<double>>")
     by_inversion = F.array_size(F.filter(F.get(steps, mean.cast("int") - 1), lambda step: step <= first))
     normal = F.sqrt(-2 * F.log1p(-first)) * F.cos(math.tau * second)
     approximate = F.greatest(F.lit(0), F.floor(mean + F.sqrt(mean) * normal + 0.5))

@@ -12,9 +12,14 @@ MISSING_CATEGORY = "NA"
 DECIMAL_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
+def is_finite(value: Column) -> Column:
+    """False for the infinities and for NaN, which Spark orders above them."""
+    return F.abs(value) < math.inf
+
+
 def finite(value: Column) -> Column:
     """The value, or null for NaN and the infinities. Adding zero turns -0.0 into 0.0."""
-    return F.when(F.abs(value) < math.inf, value + 0.0)
+    return F.when(is_finite(value), value + 0.0)
 
 
 def parse_decimal(text: Column) -> Column:

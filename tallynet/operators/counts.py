@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.operators.joins import lookup
-from tallynet.operators.observations import complete_rows, variable_columns
+from tallynet.operators.observations import complete_rows, unpack, variable_columns
 from tallynet.operators.packing import Packing
 from tallynet.workspace import Measured, measure, spread
 
@@ -69,9 +69,10 @@ def count_assignments(
     codes = (f"CAST(`{column}` AS INT) AS {name}" for column, name in zip(variables, names))
     grouped = (
         rows.selectExpr(*by, *codes, f"CAST(`{weight}` AS BIGINT) AS n" if weight else "1L AS n")
-        .where(" AND ".join(["n > 0", *(f"{name} IS NOT NULL" for name in names)]))
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in names))
         .groupBy(*by, *names)
         .agg(F.sum("n").alias("n"))
+        .where("n > 0")
     )
     extremes = ", ".join(f"array(coalesce(min({name}), 0), coalesce(max({name}), 0))" for name in names)
     table = measure(grouped, total=F.expr("coalesce(sum(n), 0)"), extremes=F.expr(f"array({extremes})"))
@@ -146,8 +147,9 @@ def approx_prefix_counts(coded: DataFrame, length: int) -> DataFrame:
 
     Only one small sketch per width and task is shuffled, however many combinations there are.
     """
-    prefixes = coded.selectExpr("features", f"explode(sequence(1, {length})) AS width")
-    sketch = F.hll_sketch_agg(F.expr("xxhash64(slice(features, 1, width))"), SKETCH_BITS)
-    return prefixes.groupBy("width").agg(
-        F.least(F.hll_sketch_estimate(sketch), F.count("*")).alias("contexts"), F.count("*").alias("n")
+    hashes = ", ".join(f"xxhash64({', '.join(variable_columns(width + 1))})" for width in range(length))
+    prefixes = unpack(coded, length).selectExpr(f"posexplode(array({hashes})) AS (position, prefix)")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("prefix", SKETCH_BITS))
+    return prefixes.groupBy((F.col("position") + 1).alias("width")).agg(
+        F.least(estimate, F.count("*")).alias("contexts"), F.count("*").alias("n")
     )

@@ -170,18 +170,22 @@ def trimmed_scores(batch: Batch, percent: int = TRIM_PERCENT) -> DataFrame:
     return with_score(per_test(batch, chi_square(remaining, [*batch.keys, "dropped"])))
 
 
+def counted_cells(batch: Batch) -> DataFrame:
+    """The cells with numbers of rows as ``expected`` and ``actual``, in place of percentages."""
+    expected = expected_count(F.col("n_context"), F.col("n_base_code"), F.col("n_base"))
+    return observed_cells(batch).withColumns({"expected": expected, "actual": F.col("n")})
+
+
 def significance(batch: Batch, level: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """Test counts instead of percentages, and give ``chi``, ``dof``, ``cdf``, ``p_value`` and ``significant``.
 
     The degrees of freedom are taken to be the test's domain size, which makes the test conservative.
     """
-    counted = observed_cells(batch).withColumns(
-        {"expected": expected_count(F.col("n_context"), F.col("n_base_code"), F.col("n_base")), "actual": F.col("n")}
-    )
-    sums = per_test(batch, chi_square(counted, batch.keys)).selectExpr(*batch.keys, "chi", "domain_size AS dof")
+    sums = per_test(batch, chi_square(counted_cells(batch), batch.keys))
     tails = {name: F.expr(f"if(tails.{name} < {NEGLIGIBLE_TAIL}D, 0, tails.{name})") for name in ("cdf", "p_value")}
     return (
-        sums.withColumn("tails", chi_square_tails(F.col("chi"), F.col("dof")))
+        sums.selectExpr(*batch.keys, "chi", "domain_size AS dof")
+        .withColumn("tails", chi_square_tails(F.col("chi"), F.col("dof")))
         .withColumns(tails)
         .withColumn("significant", F.coalesce(F.col("p_value") < level, F.lit(False)))
         .drop("tails")

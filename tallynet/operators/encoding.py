@@ -4,7 +4,8 @@ Fitting reads the table once, into a histogram of each column's distinct cells.
 frequency-ranked category codes are both derived from that histogram.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from tallynet.functions.text import (
     finite,
     is_blank,
     is_empty,
+    is_finite,
     parse_decimal,
     parse_number,
     parse_whole_number,
@@ -70,7 +72,9 @@ def cell_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _with_number(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("number", parse_number(F.col("text")))
+    # Two steps, because within one expression the text would be parsed again for each use.
+    parsed = cells.withColumn("number", parse_decimal(F.col("text")))
+    return parsed.withColumn("number", finite(F.col("number")))
 
 
 def profile_numbers(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -140,26 +144,30 @@ def category_codes(cells: DataFrame) -> DataFrame:
     return ranked.selectExpr("column_name", "category", "CAST(rank - 1 AS INT) AS code", "n")
 
 
-def bucketize(number: Column, splits: Column) -> Column:
-    """The bucket of a number under ascending ``splits``; -1 if the number or the splits are null.
+def bucket_starts(splits: Sequence[float]) -> list[float]:
+    """The lowest number of each bucket but the first.
 
-    A bucket includes its lower bound, and numbers outside the splits take the first or the last bucket.
-    Two splits separate the lowest value (0) from everything above it (1).
+    The outer splits are left out, so numbers beyond them take the first or the last bucket. Exactly two
+    splits separate the lowest value from everything above it.
     """
-    size = F.array_size(splits)
-    passed = F.array_size(F.filter(splits, lambda split: split <= number))
-    return (
-        F.when(number.isNull() | splits.isNull(), MISSING_CODE)
-        .when(size == 2, (number > splits[0]).cast("int"))
-        .otherwise(F.greatest(F.lit(0), F.least(passed - 1, size - 2)))
-    )
+    return [math.nextafter(splits[0], math.inf)] if len(splits) == 2 else list(splits[1:-1])
+
+
+def bucketize(number: Column, starts: Column) -> Column:
+    """The bucket of a finite number under :func:`bucket_starts`; otherwise, or if those are null, -1."""
+    passed = F.array_size(F.filter(starts, lambda start: start <= number))
+    return F.coalesce(F.when(is_finite(number), passed), F.lit(MISSING_CODE))
 
 
 def bucket_sizes(raw: DataFrame, columns: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
     """``(column_name, code, lower_bound, upper_bound, n)`` for exact quantile buckets fitted on ``raw``."""
     cells = measure(cell_counts(raw, columns))
-    splits = constant(exact_splits(cells, buckets), "map<string, array<double>>")[F.col("column_name")]
-    code = bucketize(F.col("number"), splits).alias("code")
+    fitted = exact_splits(cells, buckets)
+    splits, starts = (
+        constant(per_column, "map<string, array<double>>")[F.col("column_name")]
+        for per_column in (fitted, {column: bucket_starts(values) for column, values in fitted.items()})
+    )
+    code = bucketize(F.col("number"), starts).alias("code")
     sizes = _with_number(cells.frame).groupBy("column_name", code).agg(F.sum("n").alias("n"))
     return sizes.withColumn("splits", F.when(F.col("code") != MISSING_CODE, splits)).selectExpr(
         "column_name",
@@ -179,11 +187,13 @@ def fit_encoder(raw: DataFrame, spec: FeatureSpec, buckets: int = BUCKETS) -> En
 
 
 def _numbers(encoder: Encoder) -> Column:
-    return F.transform(F.transform(_cells(encoder.spec.numeric), parse_decimal), finite)
+    """All numeric features in one array. Per-column code for a wide table would be too long for the JIT."""
+    return F.transform(_cells(encoder.spec.numeric), parse_decimal)
 
 
-def _splits(encoder: Encoder) -> Column:
-    return constant([encoder.splits.get(column) for column in encoder.spec.numeric], "array<array<double>>")
+def _from_splits(encoder: Encoder, derive: Callable[[Sequence[float]], list[float]]) -> Column:
+    splits = map(encoder.splits.get, encoder.spec.numeric)
+    return constant([derive(values) if values else None for values in splits], "array<array<double>>")
 
 
 def _in_feature_order(spec: FeatureSpec, values: str) -> Column:
@@ -204,7 +214,7 @@ def encode(raw: DataFrame, encoder: Encoder) -> DataFrame:
         coded = lookup(coded.withColumn("_category", category), codes, ["_category"], "left")
         category_columns.append(name)
 
-    buckets = F.zip_with(_numbers(encoder), _splits(encoder), bucketize)
+    buckets = F.zip_with(_numbers(encoder), _from_splits(encoder, bucket_starts), bucketize)
     ranks = F.array(*(F.coalesce(name, F.lit(MISSING_CODE)) for name in category_columns))
     return (
         coded.withColumn("_codes", F.concat(buckets, ranks))
@@ -231,14 +241,16 @@ def flag_unfitted(coded: DataFrame, encoder: Encoder) -> DataFrame:
     """
     spec = encoder.spec
 
-    def number_flags(number: Column, splits: Column) -> Column:
-        beyond = splits.isNull() | (number < F.array_min(splits)) | (number > F.array_max(splits))
-        return F.struct(number.isNull().alias("missing"), (number.isNotNull() & beyond).alias("outside"))
+    def number_flags(number: Column, ends: Column) -> Column:
+        present = is_finite(number).eqNullSafe(True)
+        beyond = ends.isNull() | ~number.between(ends[0], ends[1])
+        return F.struct((~present).alias("missing"), (present & beyond).alias("outside"))
 
     def category_flags(column: str) -> Column:
         unseen = F.col("features")[spec.columns.index(column)] == MISSING_CODE
         return F.struct(is_empty(F.col(f"`{column}`").cast("string")).alias("missing"), unseen.alias("outside"))
 
-    numeric = F.zip_with(_numbers(encoder), _splits(encoder), number_flags)
+    fitted_ranges = _from_splits(encoder, lambda splits: [splits[0], splits[-1]])
+    numeric = F.zip_with(_numbers(encoder), fitted_ranges, number_flags)
     flagged = coded.withColumn("_flags", F.concat(numeric, F.array(*map(category_flags, spec.categories))))
     return flagged.withColumn("flags", _in_feature_order(spec, "_flags")).drop("_flags")

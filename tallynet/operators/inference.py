@@ -6,11 +6,13 @@ possible codes if it is not. As soon as no later node needs a variable, its bran
 thus follows the graph's width instead of the number of completions, and is done once per distinct evidence.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallynet.functions.statistics import domain_size
 from tallynet.operators.counts import CountTable, each_variable
 from tallynet.operators.joins import for_each, lookup
 from tallynet.operators.network import Network, normalize
@@ -19,9 +21,16 @@ from tallynet.workspace import checkpoint, measure, scratch_table, spread
 
 EM_ITERATIONS = 5
 
+# Up to this many completions per evidence on average, listing them costs less than merging them early.
+FEW_COMPLETIONS = 200
+
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
+def _add_weights(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("weight").alias("weight"))
+
+
 class FittedNetwork:
     """A graph with its conditional tables ``(node_idx, parent_values, code, probability)``."""
 
@@ -37,38 +46,80 @@ class FittedNetwork:
             scratch_table,
         )
 
-    def _eliminate(self, evidence: DataFrame, keep: Sequence[int], merge: Merge) -> DataFrame:
-        """Extend the evidence node by node; ``merge`` reduces the rows to one per value of its key columns."""
-        rows, open_nodes, order = evidence.withColumn("weight", F.lit(1.0)), [], self.network.order()
-        for step, node in enumerate(order, start=1):
-            entry = F.concat(F.expr(f"array({node}, evidence[{node}])"), self.network.parent_values(node))
+    def _stretches(self, keep: Sequence[int]) -> Iterator[tuple[list[int], list[str]]]:
+        """Runs of nodes that end where some variable can be merged away, with the columns still needed then."""
+        order, stretch, needed = self.network.order(), [], set()
+        for position, node in enumerate(order, start=1):
+            stretch.append(node)
+            wanted = {*keep, *(parent for later in order[position:] for parent in self.network.parents[later])}
+            if position == len(order) or not needed.union(stretch) <= wanted:
+                needed = needed.union(stretch) & wanted
+                yield stretch, [self.variables[other] for other in sorted(needed)]
+                stretch = []
+
+    def _entry(self, node: int) -> Column:
+        return F.concat(F.expr(f"array({node}, evidence[{node}])"), self.network.parent_values(node))
+
+    def _extend(self, rows: DataFrame, nodes: Sequence[int]) -> DataFrame:
+        """Give the rows a code for each of the nodes, and multiply their ``weight`` by its factor."""
+        for node in nodes:
             carried = [column for column in rows.columns if column != "weight"]
-            rows = lookup(rows.withColumn("entry", entry), self.factors, ["entry"]).selectExpr(
+            rows = lookup(rows.withColumn("entry", self._entry(node)), self.factors, ["entry"]).selectExpr(
                 *carried, f"taken AS {self.variables[node]}", "weight * factor AS weight"
             )
-            open_nodes.append(node)
-            needed = {*keep, *(parent for later in order[step:] for parent in self.network.parents[later])}
-            if not needed.issuperset(open_nodes):
-                open_nodes = [other for other in open_nodes if other in needed]
-                rows = merge(rows, [*evidence.columns, *(self.variables[other] for other in open_nodes)])
             if not self.factors.fits_broadcast:
                 # A shuffled lookup reads its rows twice, which must not repeat all the earlier joins.
                 rows = scratch_table(rows)
         return rows
 
+    def _eliminate(self, evidence: DataFrame, keep: Sequence[int], merge: Merge) -> DataFrame:
+        """``merge`` reduces the rows to one per value of the key columns that it is given."""
+        rows = evidence.withColumn("weight", F.lit(1.0))
+        for nodes, needed in self._stretches(keep):
+            rows = merge(self._extend(rows, nodes), [*evidence.columns, *needed])
+        return rows
+
     def marginal(self, evidence: DataFrame, keep: Sequence[int]) -> DataFrame:
         """The ``weight`` of each value of the variables ``keep`` together with the distinct ``evidence``.
 
         Values that the network rules out have no row.
         """
-        return self._eliminate(evidence, keep, lambda rows, keys: rows.groupBy(*keys).agg(F.sum("weight").alias("weight")))
+        return self._eliminate(evidence, keep, _add_weights)
+
+    def probability(self, assignments: DataFrame) -> DataFrame:
+        """Add the ``probability`` of complete rows with one column per variable; 0 if a factor is unseen."""
+        evidence = assignments.select(F.array(*self.variables).alias("evidence"), F.lit(1.0).alias("weight"))
+        possible = self._extend(evidence.distinct(), self.network.order())
+        scored = lookup(assignments, possible.drop("evidence"), self.variables, "left")
+        return scored.withColumnRenamed("weight", "probability").fillna(0.0, ["probability"])
+
+    def expected_counts(self, evidence: DataFrame, merge_early: bool = True) -> DataFrame:
+        """Share the count ``n`` of each distinct evidence among its completions, as rows of family counts.
+
+        A forward sweep weighs the branches of each stretch of nodes. A backward sweep hands each merged row's
+        share down to the branches that it was merged from. Without ``merge_early`` there is a single
+        stretch, which lists all completions but takes the fewest jobs.
+        """
+        rows, sweep = evidence.select("evidence", F.lit(1.0).alias("weight")), []
+        for nodes, needed in self._stretches([]) if merge_early else [(self.network.order(), [])]:
+            keys, branches = ["evidence", *needed], scratch_table(self._extend(rows, nodes))
+            sweep.append((nodes, keys, branches))
+            rows = _add_weights(branches, keys)
+
+        shares, families = evidence, []
+        for nodes, keys, branches in reversed(sweep):
+            both = branches.select(*keys, "weight").unionByName(shares.select(*keys, "n"), allowMissingColumns=True)
+            scales = both.groupBy(*keys).agg(F.expr("try_divide(sum(n), sum(weight)) AS scale"))
+            shares = lookup(branches, scales, keys).withColumn("n", F.expr("weight * scale"))
+            families.append(shares.select(self.network.families(nodes), "n"))
+        return reduce(DataFrame.union, families)
 
     def target_posterior(self, evidence: DataFrame) -> DataFrame:
         """``target``, ``weight`` and ``posterior`` for every target value; null if the evidence is impossible."""
         node, keys = self.network.target, evidence.columns
         possible = self.marginal(evidence, [node]).withColumnRenamed(self.variables[node], "target")
         targets = self.factors.frame.where(f"entry[0] = {node}").selectExpr("taken AS target", "0D AS weight").distinct()
-        weights = possible.unionByName(for_each(evidence, targets)).groupBy(*keys, "target").agg(F.sum("weight").alias("weight"))
+        weights = _add_weights(possible.unionByName(for_each(evidence, targets)), [*keys, "target"])
         return weights.withColumn("posterior", F.try_divide("weight", F.sum("weight").over(Window.partitionBy(*keys))))
 
     def most_probable(self, evidence: DataFrame) -> DataFrame:
@@ -100,8 +151,19 @@ def single_feature_marginals(counts: CountTable, fitted: FittedNetwork) -> DataF
     )
 
 
-def _sum_weights(families: DataFrame) -> DataFrame:
-    return families.groupBy("node_idx", "parent_values", "code").agg(F.sum("weight").alias("weight"))
+class _UniformNetwork(FittedNetwork):
+    """Uniform tables ignore the parents, so one row per value of each variable stands for all of them."""
+
+    def __init__(self, network: Network, domains: DataFrame):
+        entries = domains.selectExpr("variable AS node_idx", "array() AS parent_values", "code", "1D AS probability")
+        super().__init__(network, entries)
+
+    def _entry(self, node: int) -> Column:
+        return F.expr(f"array({node}, evidence[{node}])")
+
+
+def _add_counts(families: DataFrame) -> DataFrame:
+    return families.groupBy("node_idx", "parent_values", "code").agg(F.sum("n").alias("n"))
 
 
 def fit_with_missing(rows: DataFrame, network: Network, iterations: int = EM_ITERATIONS) -> DataFrame:
@@ -115,21 +177,19 @@ def fit_with_missing(rows: DataFrame, network: Network, iterations: int = EM_ITE
     variables = variable_columns(network.width)
     patterns = checkpoint(rows.groupBy(*variables).agg(F.count("*").cast("double").alias("n")))
     has_gaps = F.expr(" OR ".join(f"{name} IS NULL" for name in variables))
-    families = network.families()
-    certain = checkpoint(_sum_weights(patterns.where(~has_gaps).select(families, F.col("n").alias("weight"))))
-    evidence = checkpoint(spread(patterns.where(has_gaps)).select(F.array(*variables).alias("evidence"), "n"))
-
-    # Uniform tables weigh all completions alike, and so does a graph without edges, at a fraction of the size.
-    uniform = (
-        patterns.select(each_variable(variables))
-        .where("code IS NOT NULL")
-        .distinct()
-        .selectExpr("variable AS node_idx", "CAST(array() AS ARRAY<INT>) AS parent_values", "code", "1D AS probability")
+    certain = checkpoint(_add_counts(patterns.where(~has_gaps).select(network.families(), "n")))
+
+    sizes = ", ".join(f"count_if(variable = {variable})" for variable in range(network.width))
+    domains = measure(patterns.select(each_variable(variables)).dropna().distinct(), sizes=F.expr(f"array({sizes})"))
+    gaps = F.expr(f"filter(sequence(0, {network.width - 1}), v -> evidence[v] IS NULL)")
+    evidence = measure(
+        spread(patterns.where(has_gaps)).select(F.array(*variables).alias("evidence"), "n"),
+        completions=F.avg(domain_size(gaps, F.lit(domains.metrics["sizes"]))),
     )
-    graph, tables = Network(((),) * network.width), uniform
+    merge_early = (evidence.metrics["completions"] or 0) > FEW_COMPLETIONS
+
+    tables = None
     for _ in range(iterations):
-        completions = FittedNetwork(graph, tables).marginal(evidence, range(network.width))
-        likelihoods = completions.groupBy("evidence").agg(F.sum("weight").alias("likelihood"))
-        shares = lookup(completions, likelihoods, ["evidence"]).withColumn("weight", F.expr("n * try_divide(weight, likelihood)"))
-        graph, tables = network, normalize(_sum_weights(shares.select(families, "weight").unionByName(certain)), weight="weight")
-    return tables
+        model = _UniformNetwork(network, domains.frame) if tables is None else FittedNetwork(network, tables)
+        tables = normalize(_add_counts(model.expected_counts(evidence.frame, merge_early).unionByName(certain)))
+    return tables.withColumnRenamed("n", "weight")

@@ -5,8 +5,9 @@ has its own graph; otherwise all groups share one.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from graphlib import CycleError, TopologicalSorter
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallynet.operators.counts import CountTable, with_share
 from tallynet.operators.joins import join_on, lookup
 from tallynet.operators.observations import variable_columns
-from tallynet.workspace import Measured, checkpoint, measure, spread
+from tallynet.workspace import broadcast_limit, checkpoint, measure
 
 # Below this, a standard deviation of log probabilities is floating-point noise rather than variation.
 NEGLIGIBLE_DEVIATION = 1e-12
@@ -58,18 +59,22 @@ class Network:
             placed.append(next(node for node in waiting if set(self.parents[node]) <= set(placed)))
         return placed
 
+    def _parent_values(self, node: int) -> str:
+        columns = variable_columns(self.width)
+        return f"CAST(array({', '.join(columns[parent] for parent in sorted(self.parents[node]))}) AS ARRAY<INT>)"
+
     def parent_values(self, node: int) -> Column:
         """The codes of a node's parents in a flattened row, in ascending variable order."""
-        columns = variable_columns(self.width)
-        return F.array(*(columns[parent] for parent in sorted(self.parents[node]))).cast("array<int>")
+        return F.expr(self._parent_values(node))
 
-    def families(self) -> Column:
-        """A generator of one ``(node_idx, parent_values, code)`` row per node from a flattened row."""
+    def families(self, nodes: Sequence[int] | None = None) -> Column:
+        """A generator of ``(node_idx, parent_values, code)`` from a flattened row, for some or all nodes."""
+        columns = variable_columns(self.width)
         entries = (
-            F.struct(F.lit(node).alias("node_idx"), self.parent_values(node).alias("parent_values"), F.col(name).alias("code"))
-            for node, name in enumerate(variable_columns(self.width))
+            f"struct({node} AS node_idx, {self._parent_values(node)} AS parent_values, {columns[node]} AS code)"
+            for node in nodes or range(self.width)
         )
-        return F.inline(F.array(*entries))
+        return F.expr(f"inline(array({', '.join(entries)}))")
 
 
 def check_graphs(nodes: DataFrame, counts: CountTable) -> None:
@@ -81,21 +86,9 @@ def check_graphs(nodes: DataFrame, counts: CountTable) -> None:
         raise ValueError(f"the model of {group.asDict()} does not have exactly the nodes 0 to {counts.width - 1}")
 
 
-def _family_rows(counts: CountTable, nodes: Measured) -> DataFrame:
-    """Each assignment once per node, with the ``parent_values`` and the node's own ``code``."""
-    assignments = spread(counts.frame).withColumn("codes", F.array(*counts.variables))
-    return lookup(assignments, nodes, [column for column in counts.by if column in nodes.frame.columns]).withColumns(
-        {"parent_values": F.expr("transform(parents, parent -> codes[parent])"), "code": F.expr("codes[node_idx]")}
-    )
-
-
-def _families(counts: CountTable, nodes: DataFrame, labels: Sequence[str]) -> Measured:
-    scope = [column for column in counts.by if column in nodes.columns]
-    return measure(nodes.selectExpr(*scope, *labels, "int(node_idx) AS node_idx", "sort_array(parents) AS parents"))
-
-
-def _count_families(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys, "node_idx", "parent_values", "code").agg(F.sum("n").alias("n"))
+def _for_each_node(assignments: DataFrame, by: Sequence[str], nodes: DataFrame, *fields: str) -> DataFrame:
+    scope = [column for column in by if column in nodes.columns]
+    return lookup(assignments, nodes.selectExpr(*scope, "int(node_idx) AS node_idx", *fields), scope)
 
 
 def family_counts(counts: CountTable, nodes: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
@@ -103,13 +96,21 @@ def family_counts(counts: CountTable, nodes: DataFrame, labels: Sequence[str] =
 
     ``labels`` are columns of ``nodes`` that tell apart several parent sets of the same node.
     """
-    return _count_families(_family_rows(counts, _families(counts, nodes, labels)), [*counts.by, *labels])
+    packing, keys = counts.packing, [*counts.by, *labels, "node_idx"]
+    mask = f"{packing.mask('array_append(parents, int(node_idx))')} AS mask"
+    return (
+        _for_each_node(counts.packed, counts.by, nodes, *labels, "sort_array(parents) AS parents", mask)
+        .selectExpr(*keys, "parents", *packing.project("mask"), "n")
+        .groupBy(*keys, "parents", *packing.words)
+        .agg(F.sum("n").alias("n"))
+        .selectExpr(*keys, f"{packing.codes('parents')} AS parent_values", f"{packing.code('node_idx')} AS code", "n")
+    )
 
 
-def normalize(families: DataFrame, by: Sequence[str] = (), weight: str = "n") -> DataFrame:
+def normalize(families: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add each code's ``probability`` given its parent values. A window holds the codes of one variable."""
-    total = F.sum(weight).over(Window.partitionBy(*by, "node_idx", "parent_values"))
-    return families.withColumn("probability", F.try_divide(weight, total))
+    total = F.sum("n").over(Window.partitionBy(*by, "node_idx", "parent_values"))
+    return families.withColumn("probability", F.try_divide("n", total))
 
 
 def conditional_tables(counts: CountTable, nodes: DataFrame) -> DataFrame:
@@ -117,26 +118,46 @@ def conditional_tables(counts: CountTable, nodes: DataFrame) -> DataFrame:
     return normalize(family_counts(counts, nodes), counts.by)
 
 
-def joint_probability(counts: CountTable, nodes: DataFrame, tables: DataFrame | None = None) -> DataFrame:
+def _attach_factors(rows: DataFrame, factors: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Broadcast the factors of as many nodes as fit, so that only the rows of the largest are shuffled."""
+    per_node = ", ".join(f"count_if(node_idx = {node})" for node in range(width))
+    table = measure(factors, entries=F.expr(f"array({per_node})"))
+    if table.fits_broadcast:
+        return lookup(rows, table, keys)
+    entries = table.metrics["entries"]
+    smallest_first = sorted(range(width), key=entries.__getitem__)
+    sizes = accumulate(entries[node] * table.size_bytes // max(table.rows, 1) for node in smallest_first)
+    fitting = [size for size in sizes if size <= broadcast_limit(rows.sparkSession)]
+    is_small = F.col("node_idx").isin(smallest_first[: len(fitting)])
+    large = lookup(rows.where(~is_small), table.where(~is_small), keys)
+    if not fitting:
+        return large
+    small = replace(table.where(is_small), size_bytes=fitting[-1])
+    return lookup(rows.where(is_small), small, keys).unionByName(large)
+
+
+def joint_probability(counts: CountTable, nodes: DataFrame, pooled: bool = False) -> DataFrame:
     """Add to each assignment the product of its factors, as ``probability`` and ``log_probability``.
 
-    The factors are fitted on ``counts`` itself unless ``tables`` holds them; a factor that is absent there
-    is 0. All nodes share one join, so the plan does not grow with the graph.
+    The factors are fitted on the assignment's own group or, if ``pooled``, on all groups together. All nodes
+    share one join, so the plan does not grow with the graph. To score rows under tables that were fitted on
+    other data, use :class:`tallynet.operators.inference.FittedNetwork`.
     """
-    rows = _family_rows(counts, _families(counts, nodes, ()))
-    if tables is None:
-        tables = normalize(_count_families(rows, counts.by), counts.by)
-    keys = [*(column for column in counts.by if column in tables.columns), "node_idx", "parent_values", "code"]
-    products = (
-        lookup(rows.select(*counts.by, "codes", "n", "node_idx", "parent_values", "code"), tables.select(*keys, "probability"), keys, "left")
-        .groupBy(*counts.by, "codes", "n")
-        .agg(
-            F.product(F.expr("coalesce(probability, 0)")).alias("probability"),
-            F.expr("sum(coalesce(ln(probability), double('-inf'))) AS log_probability"),
-        )
+    packing = counts.packing
+    assignment = [*counts.by, *packing.words, "n"]
+    masks = (f"{packing.mask('parents')} AS parent_mask", f"{packing.mask('array(node_idx)')} AS own_mask")
+    rows = _for_each_node(counts.packed, counts.by, nodes, *masks).selectExpr(
+        *assignment, "node_idx", *packing.project("parent_mask", "parent_"), f"{packing.isolate('own_mask')} AS own"
+    )
+    context = [*(() if pooled else counts.by), "node_idx", *(f"parent_{word}" for word in packing.words)]
+    factor = F.sum("n") / F.sum(F.sum("n")).over(Window.partitionBy(*context))
+    factors = rows.groupBy(*context, "own").agg(factor.alias("factor"))
+    return (
+        _attach_factors(rows, factors, [*context, "own"], counts.width)
+        .groupBy(*assignment)
+        .agg(F.product("factor").alias("probability"), F.sum(F.log("factor")).alias("log_probability"))
+        .selectExpr(*counts.by, *packing.unpack(counts.variables), "n", "probability", "log_probability")
     )
-    codes = (f"codes[{position}] AS {name}" for position, name in enumerate(counts.variables))
-    return products.selectExpr(*counts.by, *codes, "n", "probability", "log_probability")
 
 
 def divergence(counts: CountTable, nodes: DataFrame) -> DataFrame:
@@ -158,10 +179,8 @@ def surprise_scores(counts: CountTable, nodes: DataFrame) -> DataFrame:
 
     Surprise is the negative log probability. Groups in which it does not vary are left out.
     """
-    pooled = normalize(_count_families(_family_rows(counts, _families(counts, nodes, ())), ()))
-    scored = checkpoint(
-        joint_probability(counts, nodes, pooled).selectExpr(*counts.by, *counts.variables, "n", "-log_probability AS surprise")
-    )
+    joint = joint_probability(counts, nodes, pooled=True)
+    scored = checkpoint(joint.selectExpr(*counts.by, *counts.variables, "n", "-log_probability AS surprise"))
     means = scored.groupBy(*counts.by).agg(F.expr("sum(n * surprise) / sum(n) AS mean"))
     centred = lookup(scored, means, counts.by).withColumn("excess", F.expr("surprise - mean"))
     deviations = centred.groupBy(*counts.by).agg(F.expr("sqrt(sum(n * excess * excess) / sum(n)) AS deviation"))

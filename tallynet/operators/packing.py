@@ -20,6 +20,10 @@ class BitField:
     mask: int
     lowest: int
 
+    @property
+    def code(self) -> str:
+        return f"int(shiftright(w{self.word} & {self.mask}L, {self.shift}) + {self.lowest}L)"
+
 
 def _longs(values: Iterable[int]) -> str:
     return f"array({', '.join(f'{value}L' for value in values)})"
@@ -53,6 +57,10 @@ class Packing:
             parts[f"w{field.word}"].append(f"shiftleft({column} - ({field.lowest}L), {field.shift})")
         return [f"{' | '.join(terms)} AS {name}" for name, terms in parts.items()]
 
+    def unpack(self, columns: Sequence[str]) -> list[str]:
+        """One column per variable, computed from the packed columns."""
+        return [f"{field.code} AS {column}" for column, field in zip(columns, self.fields, strict=True)]
+
     def mask_of(self, variables: Iterable[int]) -> list[int]:
         """One mask per packed column for the given variables."""
         fields = [self.fields[variable] for variable in variables]
@@ -66,9 +74,9 @@ class Packing:
         )
         return f"array({', '.join(f'aggregate({variables}, 0L, (m, v) -> m | {mask}[v])' for mask in masks)})"
 
-    def project(self, mask: str) -> list[str]:
+    def project(self, mask: str, prefix: str = "") -> list[str]:
         """The packed columns with every variable outside ``mask`` blanked out."""
-        return [f"{name} & {mask}[{word}] AS {name}" for word, name in enumerate(self.words)]
+        return [f"{name} & {mask}[{word}] AS {prefix}{name}" for word, name in enumerate(self.words)]
 
     def isolate(self, mask: str) -> str:
         """A number that tells apart the values of the single variable under ``mask``."""
@@ -76,11 +84,8 @@ class Packing:
 
     def code(self, variable: str) -> str:
         """The original code of the variable with the given number."""
-        cases = (
-            f"WHEN {number} THEN shiftright(w{field.word} & {field.mask}L, {field.shift}) + {field.lowest}L"
-            for number, field in enumerate(self.fields)
-        )
-        return f"CAST(CASE {variable} {' '.join(cases)} END AS INT)"
+        cases = " ".join(f"WHEN {number} THEN {field.code}" for number, field in enumerate(self.fields))
+        return f"CASE {variable} {cases} END"
 
     def codes(self, variables: str) -> str:
         """The original codes of an array of variable numbers."""

@@ -13,21 +13,20 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 
     ``hops`` is the length of the shortest path. ``strength`` is the highest threshold at which some path
     survives pruning. Each step doubles the longest path covered, so the number of shuffles is logarithmic
-    in the depth of the deepest model. Only pairs whose strongest path has the full current ``length`` are
-    extended, since any other prefix has a shortcut that is at least as strong.
+    in the depth of the deepest model. A pair stays ``open`` to be extended only while its strongest path has
+    the full length covered so far, since any other prefix has a shortcut that is at least as strong.
     """
-    found = edges.selectExpr(*EDGE_KEY, "1 AS hops", "score AS strength", "1 AS length")
-    length = 1
+    found = edges.selectExpr(*EDGE_KEY, "1 AS hops", "score AS strength", "true AS open")
     while True:
-        best = found.groupBy(*EDGE_KEY).agg(F.min("hops").alias("hops"), F.expr("max(struct(strength, -length AS brevity)) AS best"))
-        paths = measure(
-            best.selectExpr(*EDGE_KEY, "hops", "best.strength", "-best.brevity AS length"),
-            scratch_table,
-            open=F.count_if(F.col("length") == length),
+        best = found.groupBy(*EDGE_KEY).agg(
+            F.min("hops").alias("hops"),
+            F.max("strength").alias("strength"),
+            F.expr("NOT max(strength) <=> max(if(open, NULL, strength)) AS open"),
         )
+        paths = measure(best, scratch_table, open=F.count_if("open"))
         if not paths.metrics["open"]:
-            return paths.frame.drop("length")
-        prefixes = paths.frame.where(F.col("length") == length).selectExpr(
+            return paths.frame.drop("open")
+        prefixes = paths.frame.where("open").selectExpr(
             "model_id", "src AS start", "dst AS src", "hops AS prefix_hops", "strength AS prefix_strength"
         )
         longer = prefixes.join(paths.frame, ["model_id", "src"]).selectExpr(
@@ -36,10 +35,9 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
             "dst",
             "prefix_hops + hops AS hops",
             "least(prefix_strength, strength) AS strength",
-            f"length + {length} AS length",
+            "open",
         )
-        found = paths.frame.unionByName(longer)
-        length *= 2
+        found = paths.frame.withColumn("open", F.lit(False)).unionByName(longer)
 
 
 def cyclic_nodes(edges: DataFrame) -> DataFrame:

@@ -34,9 +34,8 @@ def sample_counts(counts: CountTable, rate: float = 1.0, seed: int = 0) -> Count
     chunks = counts.frame.selectExpr(
         "*", f"xxhash64({', '.join(keys)}) AS _key", f"explode(sequence(1L, n, {DRAWS_PER_CHUNK}L)) AS _first"
     ).repartition(task_count(counts.frame.sparkSession), "_key", "_first")
-    tosses = F.expr(f"sequence(_first, least(n, _first + {DRAWS_PER_CHUNK - 1}))")
-    kept = F.array_size(F.filter(tosses, lambda toss: uniform(seed, "_key", toss) < rate))
-    return count_assignments(chunks.withColumn("n", kept), counts.variables, counts.by, weight="n")
+    tosses = chunks.selectExpr("*", f"explode(sequence(_first, least(n, _first + {DRAWS_PER_CHUNK - 1}))) AS _toss")
+    return count_assignments(tosses.where(uniform(seed, "_key", "_toss") < rate), counts.variables, counts.by)
 
 
 def bootstrap_counts(counts: CountTable, resamples: int, seed: int = 0) -> CountTable:
@@ -51,7 +50,8 @@ def bootstrap_counts(counts: CountTable, resamples: int, seed: int = 0) -> Count
     copies = spread(counts.frame).selectExpr(
         "*", f"xxhash64({', '.join(keys)}) AS _key", f"explode(sequence(1, {resamples})) AS resample"
     )
-    drawn = copies.withColumn("n", poisson(F.col("n"), seed, "_key", "resample"))
+    draws = {name: uniform(seed, "_key", "resample", F.lit(name)) for name in ("_first", "_second")}
+    drawn = copies.withColumns(draws).withColumn("n", poisson(F.col("n"), *map(F.col, draws)))
     return count_assignments(drawn, counts.variables, [*counts.by, "resample"], weight="n")
 
 

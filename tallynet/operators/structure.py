@@ -11,6 +11,7 @@ is a table with one row per child, so any number of graphs can be learned at onc
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,7 @@ class Elimination:
         self.counts = counts
         self.searches = searches
         self.block_size = block_size
+        self._walk = _walk_block()
 
     def start(self) -> Measured:
         """The state before any test."""
@@ -80,28 +82,33 @@ class Elimination:
         for which the cardinalities prove that they fit. If even one candidate is too many, the test is
         marked ``oversized`` and runs as plain aggregations and joins instead.
         """
-        limit = group_limit(state.sparkSession)
+        planned = state.withColumns(self._next_block).withColumns(self._block_masks)
+        return measure(planned, scratch_table, depth=F.expr("max(array_size(block))"), oversized=F.count_if("oversized"))
+
+    @cached_property
+    def _next_block(self) -> dict[str, Column]:
+        limit = group_limit(self.counts.frame.sparkSession)
 
         def fits(length: Column) -> Column:
+            if self.counts.rows <= limit:
+                return F.lit(True)
             members = F.array_append(F.slice("waiting", 1, length), F.col("child"))
-            return F.least(domain_size(members, F.col("cardinalities")), F.lit(self.counts.rows)) <= limit
+            return domain_size(members, F.col("cardinalities")) <= limit
+
+        return {
+            "test_id": F.monotonically_increasing_id(),
+            "block": F.filter(F.slice("waiting", 1, self.block_size), lambda _, index: (index == 0) | fits(index + 1)),
+            "oversized": (F.array_size("waiting") > 0) & ~fits(F.lit(1)),
+        }
 
-        block = F.filter(F.slice("waiting", 1, self.block_size), lambda _, index: (index == 0) | fits(index + 1))
+    @cached_property
+    def _block_masks(self) -> dict[str, Column]:
         mask = self.counts.packing.mask
-        planned = state.withColumns(
-            {
-                "test_id": F.monotonically_increasing_id(),
-                "block": block,
-                "oversized": (F.array_size("waiting") > 0) & ~fits(F.lit(1)),
-            }
-        ).withColumns(
-            {
-                "group_mask": F.expr(mask("array_except(given, block)")),
-                "child_mask": F.expr(mask("array(child)")),
-                "block_masks": F.expr(f"transform(block, candidate -> {mask('array(candidate)')})"),
-            }
-        )
-        return measure(planned, scratch_table, depth=F.max(F.array_size("block")), oversized=F.count_if("oversized"))
+        return {
+            "group_mask": F.expr(mask("array_except(given, block)")),
+            "child_mask": F.expr(mask("array(child)")),
+            "block_masks": F.expr(f"transform(block, candidate -> {mask('array(candidate)')})"),
+        }
 
     @staticmethod
     def finished(state: Measured) -> bool:
@@ -112,7 +119,7 @@ class Elimination:
         sums = self._block_sums(state)
         if state.metrics["oversized"]:
             sums = sums.unionByName(self._oversized_sums(state))
-        walked = state.frame.join(sums, "test_id", "left").withColumn("walk", _walk_block())
+        walked = state.frame.join(sums, "test_id", "left").withColumn("walk", self._walk)
         return self.prepare(
             walked.selectExpr(
                 *self.counts.by,

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallynet.functions.labels import joined, set_label
-from tallynet.functions.statistics import reaches
+from tallynet.functions.statistics import chi_term, reaches
 from tallynet.operators import dependence, unseen
 from tallynet.operators.dependence import Batch, cell_codes, check_requests, valid_requests
+from tallynet.operators.network import family_counts
 from tallynet.operators.structure import EDGE_THRESHOLD
-from tallynet.plans.inputs import SEARCH_WIDTH, player_counts, search_counts
+from tallynet.plans.inputs import SEARCH_WIDTH, live_model, player_counts, search_counts
 from tallynet.sources.folders import store, write_folder
 from tallynet.sources.tables import read_table
 from tallynet.workspace import output_folder
@@ -51,6 +52,12 @@ def dump_test_cells(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stored.withColumnsRenamed({"set1": "set1_label", "set2": "set2_label"}).withColumn("cell", joined("cell"))
 
 
+def assignment_space(spark: SparkSession, data_dir: str, *, limit: float = unseen.SPACE_LIMIT) -> DataFrame:
+    """List every combination of the values that each requested test's variables take, observed or not."""
+    space = unseen.assignment_space(_requested_batch(spark, data_dir), limit)
+    return space.select("test_id", joined(cell_codes()).alias("cell"))
+
+
 def unseen_assignments(spark: SparkSession, data_dir: str, *, limit: float = unseen.SPACE_LIMIT) -> DataFrame:
     """List each requested test's value combinations that never occur, and mark the plausible ones.
 
@@ -78,6 +85,13 @@ def trimmed_scores(spark: SparkSession, data_dir: str, *, percent: int = depende
     return scores.selectExpr("test_id", "dropped", "cells AS remaining", "chi", "score")
 
 
+def expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each requested test's cells as expected and actual numbers of rows, to see which ones carry its result."""
+    cells = dependence.counted_cells(_requested_batch(spark, data_dir))
+    share = chi_term(F.col("expected"), F.col("actual"))
+    return cells.select("test_id", joined(cell_codes()).alias("cell"), "expected", "actual", share.alias("chi"))
+
+
 def chi_square_significance(spark: SparkSession, data_dir: str, *, level: float = dependence.SIGNIFICANCE_LEVEL) -> DataFrame:
     """Test each request on expected and actual counts, and give both tails of the chi-square distribution."""
     return dependence.significance(_requested_batch(spark, data_dir), level)
@@ -98,3 +112,14 @@ def noise_control(spark: SparkSession, data_dir: str, *, threshold: float = EDGE
     )
     scores = dependence.dependence_scores(Batch(search_counts(spark, data_dir, ["dt", "dest"]), first_tests))
     return scores.select("dt", "dest", "x", "row_count", "score", reaches(F.col("score"), threshold).alias("spurious"))
+
+
+def rescore_live_edges(spark: SparkSession, data_dir: str, *, threshold: float = EDGE_THRESHOLD) -> DataFrame:
+    """Score every edge of the live graph afresh in each period, given the child's other parents.
+
+    A stored score dates from older data, and from a step of the search at which the child still had more
+    candidate parents. ``weak`` marks the edges that would no longer be kept.
+    """
+    nodes = live_model(spark, data_dir)
+    scores = dependence.edge_scores(family_counts(search_counts(spark, data_dir, ["dt"]), nodes), nodes, ["dt"])
+    return scores.withColumn("weak", ~reaches(F.col("score"), threshold))

@@ -32,6 +32,12 @@ observed AS (
 
 SCORE = score("any_value(domain_size)")
 
+EDGE_REQUESTS = """
+requests AS (
+    SELECT 9 * src + node_idx AS test_id, src, node_idx AS x, [v FOR v IN parents IF v != src] AS s1, parents AS s2
+    FROM (SELECT *, unnest(parents) AS src FROM live_model)
+)"""
+
 _REQUESTED = f"{SEARCHES}, {VALID_REQUESTS}, {observed_cells()}"
 
 _UNSEEN = """
@@ -73,6 +79,11 @@ SELECT test_id, x, if(s1 = [], 'E', {text("s1", "-")}) AS set1_label, if(s2 = []
 FROM observed JOIN requests USING (test_id)
 """
 
+ALL_COMBINATIONS = f"""
+WITH RECURSIVE {_REQUESTED}, {_UNSEEN}
+SELECT test_id, {text("combination")} AS cell FROM space WHERE len(combination) = len(members)
+"""
+
 UNSEEN_COMBINATIONS = f"""
 WITH RECURSIVE {_REQUESTED}, {_UNSEEN}
 SELECT test_id, {text("combination")} AS cell, expected IS NOT NULL AS viable FROM unseen
@@ -100,14 +111,21 @@ FROM (
 GROUP BY test_id, dropped
 """
 
-CHI_SQUARE_OF_COUNTS = f"""
-WITH {_REQUESTED}
-SELECT test_id, {CHI} AS chi, domain_size AS dof
-FROM (
-    SELECT test_id, domain_size, n AS actual, (2 * n_context * n_base_code + n_base) // (2 * n_base) AS expected
+_COUNTED = """
+counted AS (
+    SELECT test_id, domain_size, combination, n::BIGINT AS actual,
+           ((2 * n_context * n_base_code + n_base) // (2 * n_base))::BIGINT AS expected
     FROM observed
-)
-GROUP BY test_id, domain_size
+)"""
+
+CELL_COUNTS = f"""
+WITH {_REQUESTED}, {_COUNTED}
+SELECT test_id, {text("combination")} AS cell, expected, actual, {CHI} AS chi FROM counted GROUP BY ALL
+"""
+
+CHI_SQUARE_OF_COUNTS = f"""
+WITH {_REQUESTED}, {_COUNTED}
+SELECT test_id, {CHI} AS chi, domain_size AS dof FROM counted GROUP BY ALL
 """
 
 PAIR_SCORES = f"""
@@ -130,3 +148,9 @@ SELECT part[1] AS dt, part[2] AS dest, test_id::INT AS x, sum(n)::BIGINT AS row_
        coalesce(score >= 4.5, false) AS spurious
 FROM observed GROUP BY part, test_id
 """
+
+PERIOD_EDGE_SCORES = f"""
+WITH {SEARCHES}, {EDGE_REQUESTS}, {observed_cells(part="dt")}
+SELECT part AS dt, src, x::INT AS dst, {SCORE} AS score, coalesce(score < 4.5, true) AS weak
+FROM observed JOIN requests USING (test_id) GROUP BY part, src, x
+"""

@@ -125,7 +125,7 @@ class PeriodStages:
 
     def _build_topology(self, periods: Sequence[str]) -> DataFrame:
         nodes = learn_structure(self._counts(periods, ALL_REGIONS), self.names, self.threshold)
-        return file_rows(nodes, ["dt"])
+        return file_rows(nodes, ["dt"]).repartition("dt").sortWithinPartitions("dt", "_1")
 
     def _query_network(self, periods: Sequence[str]) -> DataFrame:
         sample = sample_counts(self._counts(periods, self.region), self.sample_rate, self.seed)

@@ -9,7 +9,7 @@ from tallynet.functions.labels import joined
 from tallynet.operators import counts as counting
 from tallynet.operators import network, odds
 from tallynet.operators.counts import CountTable
-from tallynet.operators.inference import EM_ITERATIONS, fit_with_missing
+from tallynet.operators.inference import EM_ITERATIONS, FittedNetwork, fit_with_missing
 from tallynet.operators.observations import flatten, pack, unpack, variable_columns
 from tallynet.operators.sampling import sample_counts
 from tallynet.operators.structure import learn_structure
@@ -17,6 +17,7 @@ from tallynet.plans.inputs import (
     SAMPLE_RATE,
     SEARCH_VARIABLES,
     SEARCH_WIDTH,
+    TRAINING_PERIOD,
     assignment,
     live_model,
     live_network,
@@ -139,6 +140,12 @@ def _save_fitted(tables: DataFrame, nodes: DataFrame, out: str) -> DataFrame:
     return store(tables, f"{out}/tables").withColumn("parent_values", joined("parent_values"))
 
 
+def load_fitted(spark: SparkSession, folder: str, width: int) -> FittedNetwork:
+    """The graph and the conditional tables that a job saved under ``folder``."""
+    graph = network.Network.from_nodes(read_models(spark, f"{folder}/model"), width)
+    return FittedNetwork(graph, spark.read.parquet(f"{folder}/tables"))
+
+
 def conditional_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit every node's conditional probability table under the live graph, and save both for scoring other data."""
     nodes = live_model(spark, data_dir)
@@ -146,6 +153,22 @@ def conditional_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _save_fitted(tables, nodes, output_folder(spark, out_dir, "conditional_tables"))
 
 
+def score_with_saved_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, fitted: str | None = None
+) -> DataFrame:
+    """Give each period's assignments their probability under saved tables instead of tables of their own.
+
+    ``fitted`` is a folder written by :func:`conditional_tables` or :func:`fit_tables_with_missing`. By default
+    the tables are first fitted on the training period. A probability of 0 means a combination they never saw.
+    """
+    if fitted is None:
+        fitted, nodes = output_folder(spark, out_dir, "score_with_saved_tables"), live_model(spark, data_dir)
+        training = search_counts(spark, data_dir, period=TRAINING_PERIOD)
+        _save_fitted(network.conditional_tables(training, nodes), nodes, fitted)
+    scored = load_fitted(spark, fitted, SEARCH_WIDTH).probability(search_counts(spark, data_dir, ["dt"]).frame)
+    return scored.select("dt", assignment(), "n", "probability")
+
+
 def fit_tables_with_missing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, iterations: int = EM_ITERATIONS
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """DuckDB statements of the results of :mod:`tallynet.plans.probabilities`."""
 
+from tallynet.plans.inputs import TRAINING_PERIOD
 from tallynet.plans.inputs_sql import SEARCHES, factors, text
 
 _USABLE = """
@@ -59,3 +60,14 @@ SELECT {text("own.codes")} AS assignment, own.p AS probability,
 FROM shares own LEFT JOIN shares other ON own.codes[1:8] = other.codes[1:8] AND own.codes[9] != other.codes[9]
 GROUP BY own.codes, own.p
 """
+
+PROBABILITIES_UNDER_TRAINING_TABLES = f"""
+WITH {SEARCHES}, training AS (SELECT * FROM searches WHERE dt = '{TRAINING_PERIOD}'), {factors("training")}
+SELECT dt, {text("codes")} AS assignment, n, product(coalesce(factor, 0)) AS probability
+FROM (
+    SELECT dt, codes, n, node_idx, [codes[v + 1] FOR v IN parents] AS parent_values, codes[node_idx + 1] AS code
+    FROM (SELECT dt, codes, count(*) AS n FROM searches GROUP BY ALL), live_model
+)
+LEFT JOIN (SELECT DISTINCT node_idx, parent_values, code, factor FROM factors) USING (node_idx, parent_values, code)
+GROUP BY dt, codes, n
+"""

@@ -46,8 +46,7 @@ def check_observation_shapes(spark: SparkSession, data_dir: str, out_dir: str |
     folder = f"{output_folder(spark, out_dir, 'check_observation_shapes')}/observations"
     checked = stored_searches(spark, data_dir).withColumn("status", shape_status(SEARCH_WIDTH))
     routed = checked.withColumn("table", F.when(F.col("status") == COMPLETE, "clean").otherwise("quarantine"))
-    routed.write.parquet(folder, "overwrite", ["table"])
-    stored = spark.read.schema(routed.schema).parquet(folder)
+    stored = store(routed, folder, ["table"], gather=False)
     return stored.groupBy("dt", "status").agg(F.count("*").alias("n"), F.count_distinct("obs_id").alias("distinct_ids"))
 
 
@@ -88,7 +87,7 @@ def scan_period(
 ) -> DataFrame:
     """Lay the observations out by period and region, and summarise what each request finds in its own folders."""
     folder = f"{output_folder(spark, out_dir, 'scan_period')}/observations"
-    stored = store(read_table(spark, data_dir, "observations"), folder, ["dt", "dest"])
+    stored = store(read_table(spark, data_dir, "observations"), folder, ["dt", "dest"], gather=False)
     found = (in_periods(stored, [label], region).withColumn("request", F.lit(name)) for name, (label, region) in requests.items())
     return (
         reduce(DataFrame.union, found)
@@ -109,7 +108,7 @@ def overwrite_period(
     """Store the observations that arrived within an hour, then rerun one period to take in its late data."""
     folder = f"{output_folder(spark, out_dir, 'overwrite_period')}/observations"
     observations = read_table(spark, data_dir, "observations")
-    write_folder(observations.where("loaded_at < event_time + INTERVAL 1 HOUR"), folder, ["dt"])
+    write_folder(observations.where("loaded_at < event_time + INTERVAL 1 HOUR"), folder, ["dt"], gather=False)
     rerun_period(observations, folder, period)
     stored = spark.read.schema(observations.schema).parquet(folder)
     return stored.groupBy("dt", "dest").agg(
@@ -130,12 +129,13 @@ def merge_period(history: SnapshotTable, observations: DataFrame, period: str) -
     if period in applied:
         return False
     rows = in_periods(observations, [period]).where(is_complete(SEARCH_WIDTH))
-    added = rows.selectExpr("dest", "array_append(features, target) AS codes", "1L AS n", "dt AS first_dt", "dt AS last_dt")
-    merged = (
-        history.read()
-        .unionByName(added)
-        .groupBy("dest", "codes")
-        .agg(F.sum("n").alias("n"), F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"))
+    added = rows.groupBy("dt", "dest", F.expr("array_append(features, target) AS codes")).count()
+    merged = added.join(history.read(), ["dest", "codes"], "full").selectExpr(
+        "dest",
+        "codes",
+        "coalesce(n, 0) + coalesce(count, 0) AS n",
+        "least(first_dt, dt) AS first_dt",
+        "greatest(last_dt, dt) AS last_dt",
     )
     history.commit(merged, [*applied, period])
     return True

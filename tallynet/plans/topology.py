@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallynet.functions.labels import joined
 from tallynet.operators import trees
-from tallynet.operators.counts import CountTable, fingerprint
+from tallynet.operators.counts import CountTable, count_assignments, fingerprint
 from tallynet.operators.graph import edges, parent_rows
 from tallynet.operators.likelihood import best_families
 from tallynet.operators.sampling import bootstrap_counts
@@ -22,6 +22,7 @@ from tallynet.operators.structure import (
     learned_nodes,
     search_log,
 )
+from tallynet.plans.features import extract_click_features
 from tallynet.plans.inputs import (
     PLAYERS,
     SEARCH_VARIABLES,
@@ -55,6 +56,17 @@ def build_wide_topology(
     return parent_rows(model, "node_idx", "node_name", "cardinality")
 
 
+def build_click_topology(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = EDGE_THRESHOLD
+) -> DataFrame:
+    """Go from raw partner clicks and hotels to a saved graph: code the clicks, then learn from the stored codes."""
+    out = output_folder(spark, out_dir, "build_click_topology")
+    coded = extract_click_features(spark, data_dir, out)
+    counts = count_assignments(coded, [*SEARCH_VARIABLES[:-1], "target"])
+    model = save_model(learn_structure(counts, SEARCH_VARIABLES, threshold), f"{out}/model")
+    return parent_rows(model, "node_idx", "node_name", "cardinality")
+
+
 def learn_with_progress(
     counts: CountTable,
     names: Sequence[str],

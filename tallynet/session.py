@@ -9,6 +9,7 @@ from tallynet.workspace import BROADCAST_SETTING, SHUFFLE_SETTING, is_local
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Batch work wants throughput rather than short pauses. Under spark-submit the JVM is already running.
     "spark.driver.defaultJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
     # Lets Spark remove a checkpoint's files once no DataFrame uses them.
@@ -20,22 +21,15 @@ _STARTUP_SETTINGS = {
 }
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Apply the ``defaults`` for which the session has no setting, and return their keys.
-
-    On a single machine, shuffles also default to one partition per core.
-    """
-    if is_local(spark):
-        defaults = {SHUFFLE_SETTING: str(spark.sparkContext.defaultParallelism), **defaults}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    return unset
-
-
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Cluster sizing is left to ``spark-submit`` and to ``settings``."""
     builder = SparkSession.builder.appName("tallynet").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_defaults(spark, {BROADCAST_SETTING: "64m"})
+
+    defaults = {BROADCAST_SETTING: "64m"}
+    if is_local(spark):
+        defaults[SHUFFLE_SETTING] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark

@@ -10,26 +10,22 @@ from pyspark.sql import functions as F
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
-def _gathered(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each folder's rows together to avoid small files; Spark splits any folder that is too large."""
-    return frame.hint("rebalance", *partition_by) if partition_by else frame
-
-
-def write_folder(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite a whole Parquet folder."""
-    writer = _gathered(frame, partition_by).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, "overwrite", list(partition_by))
-
+def write_folder(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), gather: bool = True, keep_others: bool = False
+) -> None:
+    """Overwrite a Parquet folder or, with ``keep_others``, only the partitions that ``frame`` has rows for.
 
-def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only those partitions of a Parquet folder that ``frame`` has rows for."""
-    writer = _gathered(frame, partition_by).write.option("partitionOverwriteMode", "dynamic")
+    ``gather`` brings each partition's rows together to avoid small files; Spark splits a partition that is too
+    large. Switch it off for bulk data that goes into few partitions, where it would be a needless shuffle.
+    """
+    rows = frame.hint("rebalance", *partition_by) if partition_by and gather else frame
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.parquet(path, "overwrite", list(partition_by))
 
 
-def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(frame: DataFrame, path: str, partition_by: Sequence[str] = (), gather: bool = True) -> DataFrame:
     """Overwrite a Parquet folder, and return its contents as stored."""
-    write_folder(frame, path, partition_by)
+    write_folder(frame, path, partition_by, gather)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
@@ -66,7 +62,7 @@ def replace_periods(
     if region is not None:
         rows, levels = rows.withColumn("dest", F.lit(region)), ["dt", "dest"]
     written = Observation()
-    observed = _gathered(rows, levels).observe(written, F.collect_set("dt").alias("labels"))
+    observed = rows.observe(written, F.collect_set("dt").alias("labels"))
     observed.write.option("partitionOverwriteMode", "dynamic").save(root, file_format, "overwrite", levels)
     for label in set(labels) - set(written.get["labels"]):
         rows.drop(*levels).limit(0).write.save(period_folder(root, label, region), file_format, "overwrite")

@@ -11,23 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tallynet.operators.joins import lookup
 from tallynet.operators.sampling import in_batches
-from tallynet.session import apply_defaults
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.folders import write_folder
 from tallynet.sources.snapshots import SnapshotTable
-from tallynet.workspace import checkpoint
+from tallynet.workspace import checkpoint, measure
 
 DELIVERIES = 3
 MAX_BATCH_BYTES = 1 << 40
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STREAM_DEFAULTS = {
-    # The state has a row per observation, so it belongs on disk rather than on the heap.
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -36,30 +29,10 @@ def inbox_reader(spark: SparkSession, schema: StructType | str) -> DataStreamRea
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. There is no watermark: no row is too late.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines copies before
-    the shuffle, and a row is new exactly if the first and the last batch that brought it are the same.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(stream.columns).agg(
-        F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last")
-    )
-    return seen.where("_first = _last").select(stream.columns)
-
-
 def drain(stream: DataFrame, handle: BatchHandler, out: str) -> None:
     """Go on from the checkpoint under ``out``, hand every waiting batch to ``handle``, and stop."""
-    # A handler reads its batch several times, but the stream's state must be advanced exactly once.
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: handle(checkpoint(batch), batch_id))
-    borrowed = apply_defaults(stream.sparkSession, _STREAM_DEFAULTS)
-    try:
-        query = writer.trigger(availableNow=True).start(outputMode="update", checkpointLocation=f"{out}/checkpoint")
-    finally:
-        # The stream has copied the settings, so the caller's session is put back as it was.
-        for key in borrowed:
-            stream.sparkSession.conf.unset(key)
+    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{out}/checkpoint")
     try:
         query.awaitTermination()
     finally:
@@ -71,10 +44,30 @@ def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     write_folder(rows, f"{folder}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All rows appended to a table so far; none if no batch has come."""
-    folders = [folder] if Storage(spark).exists(folder) else []
-    return spark.read.schema(schema).parquet(*folders).drop("batch")
+def read_batches(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
+    """The rows appended to a table, or only those of the batches ``before`` one; none if no batch has come."""
+    rows = spark.read.schema(f"{schema}, batch BIGINT").parquet(*filter(Storage(spark).exists, [folder]))
+    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+
+
+def first_arrivals(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
+    """The observations that no earlier batch brought, each once. Their ids are added to the table ``ledger``.
+
+    No row is too late, so ids can never be forgotten, and ``dropDuplicates`` would keep them all in the state
+    store and send every copy of a row to one task. The ledger is plain Parquet instead. Copies share their
+    ``loaded_at``, so only the ledger's row groups for the batch's own load days are read.
+    """
+    load_day = F.to_date("loaded_at")
+    offered = measure(batch.distinct(), days=F.collect_set(load_day))
+    fresh = offered.frame
+    if batch_id > 0:
+        earlier = read_batches(batch.sparkSession, ledger, "obs_id BIGINT, load_day DATE", before=batch_id)
+        known = earlier.where(F.col("load_day").isin(offered.metrics["days"])).select("obs_id")
+        repeats = measure(known.join(fresh.select("obs_id"), "obs_id", "left_semi").withColumn("seen", F.lit(True)))
+        if repeats.rows:
+            fresh = checkpoint(lookup(fresh, repeats, ["obs_id"], "left").where("seen IS NULL").drop("seen"))
+    append_batch(fresh.select("obs_id", load_day.alias("load_day")), ledger, batch_id)
+    return fresh
 
 
 def awaits(table: SnapshotTable, batch_id: int) -> bool:

@@ -1,6 +1,6 @@
 """DuckDB statements of the final results of :mod:`tallynet.streaming.backfills`, computed in one batch."""
 
-from tallynet.plans.dependence_sql import SCORE, observed_cells
+from tallynet.plans.dependence_sql import EDGE_REQUESTS, SCORE, observed_cells
 from tallynet.plans.inputs import NEW_SEASON, PLAYERS, TRAINING_PERIOD
 from tallynet.plans.inputs_sql import (
     CONTEXTS,
@@ -43,10 +43,7 @@ WITH {_ARRIVED},
 windowed AS (
     SELECT codes, event_time::DATE - unnest(range(7))::INT AS window_start FROM arrived WHERE event_time IS NOT NULL
 ),
-requests AS (
-    SELECT 9 * src + node_idx AS test_id, src, node_idx AS x, [v FOR v IN parents IF v != src] AS s1, parents AS s2
-    FROM (SELECT *, unnest(parents) AS src FROM live_model)
-), {observed_cells("windowed", "window_start")}
+{EDGE_REQUESTS}, {observed_cells("windowed", "window_start")}
 SELECT part AS window_start, src, x::INT AS dst, {SCORE} AS score, coalesce(score < 4.5, true) AS weak
 FROM observed JOIN requests USING (test_id) GROUP BY part, src, x
 """

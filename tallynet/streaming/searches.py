@@ -17,7 +17,7 @@ from tallynet.operators.forecasts import with_context
 from tallynet.operators.joins import lookup
 from tallynet.operators.network import Network, normalize
 from tallynet.operators.observations import complete_rows, flatten, has_codes, incomplete_rows, is_complete, shape_status
-from tallynet.sources.folders import replace_partitions
+from tallynet.sources.folders import write_folder
 from tallynet.sources.schemas import TABLE_SCHEMAS
 from tallynet.sources.snapshots import SnapshotTable
 from tallynet.streaming.arrivals import append_batch, awaits, drain, first_arrivals, inbox_reader, read_batches
@@ -31,9 +31,9 @@ _FAMILY_COUNTS = "node_idx INT, parent_values ARRAY<INT>, code INT, n BIGINT"
 
 
 class ObservationStream(ABC):
-    """``columns`` are the fields that the stream needs; only they are read and kept in its state."""
+    """``columns`` are the fields that the stream needs beside the id, the load time and the codes."""
 
-    columns: tuple[str, ...] = ("*",)
+    columns: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, out: str, width: int):
         self.spark = spark
@@ -42,7 +42,10 @@ class ObservationStream(ABC):
 
     def consume(self, inbox: str) -> None:
         arriving = inbox_reader(self.spark, TABLE_SCHEMAS["observations"]).parquet(inbox)
-        drain(first_arrivals(arriving.select(*self.columns)), self.apply, self.out)
+        drain(arriving.select("obs_id", *self.columns, "loaded_at", "features", "target"), self._receive, self.out)
+
+    def _receive(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(first_arrivals(batch, batch_id, f"{self.out}/ledger"), batch_id)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -56,7 +59,7 @@ class ObservationStream(ABC):
 class JointCounts(ObservationStream):
     """Each period's empirical joint. A batch rewrites only the periods that it has rows for."""
 
-    columns = ("obs_id", "dt", "features", "target")
+    columns = ("dt",)
 
     def __init__(self, spark: SparkSession, out: str, width: int):
         super().__init__(spark, out, width)
@@ -77,7 +80,7 @@ class JointCounts(ObservationStream):
 class RegionalTables(ObservationStream):
     """Each region's conditional tables. All nodes are published together, so readers never see a mix."""
 
-    columns = ("obs_id", "dest", "features", "target")
+    columns = ("dest",)
 
     def __init__(self, spark: SparkSession, out: str, network: Network):
         super().__init__(spark, out, network.width)
@@ -98,8 +101,6 @@ class RegionalTables(ObservationStream):
 class BookingScores(ObservationStream):
     """Each search's booking odds under stored ``rates``, a table of ``(context, support, probability, odds)``."""
 
-    columns = ("obs_id", "features", "target")
-
     def __init__(self, spark: SparkSession, out: str, network: Network, rates: DataFrame):
         super().__init__(spark, out, network.width)
         self.network = network
@@ -123,7 +124,7 @@ class EdgeMonitor(ObservationStream):
     Family counts are kept per day. A batch rescores only the windows that cover a day it has rows for.
     """
 
-    columns = ("obs_id", "event_time", "features", "target")
+    columns = ("event_time",)
 
     def __init__(self, spark: SparkSession, out: str, nodes: DataFrame, width: int, days: int = WINDOW_DAYS):
         super().__init__(spark, out, width)
@@ -162,6 +163,7 @@ class EdgeMonitor(ObservationStream):
 class PeriodLanding(ObservationStream):
     """Observations in one-day period folders under ``landed``, and in the side tables ``late`` and ``malformed``."""
 
+    columns = ("dest", "hotel_id", "event_time")
     SIDE_TABLES = ("late", "malformed")
 
     def __init__(self, spark: SparkSession, out: str, width: int, late_hours: int = LATE_HOURS):
@@ -176,7 +178,7 @@ class PeriodLanding(ObservationStream):
         )
         rows = batch.withColumn("dt", day_label(F.col("event_time")))
         landed = rows.where(status == "landed").withColumn("batch", F.lit(batch_id))
-        replace_partitions(landed, f"{self.out}/landed", ["dt", "batch"])
+        write_folder(landed, f"{self.out}/landed", ["dt", "batch"], keep_others=True)
         for name in self.SIDE_TABLES:
             append_batch(rows.where(status == name), f"{self.out}/{name}", batch_id)
 

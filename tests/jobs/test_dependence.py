@@ -17,6 +17,9 @@ from tests.support import assert_matches_sql, assert_rows, scalar
         (dependence.trimmed_scores, dependence_sql.SCORES_WITHOUT_OUTLIERS),
         (dependence.pairwise_dependence, dependence_sql.PAIR_SCORES),
         (dependence.noise_control, dependence_sql.NOISE_SCORES),
+        (dependence.assignment_space, dependence_sql.ALL_COMBINATIONS),
+        (dependence.expected_counts, dependence_sql.CELL_COUNTS),
+        (dependence.rescore_live_edges, dependence_sql.PERIOD_EDGE_SCORES),
     ],
 )
 def test_matches_sql(spark, data_dir, duck, job, sql):

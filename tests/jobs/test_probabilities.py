@@ -20,6 +20,7 @@ def live_parents(duck):
         (probabilities.empirical_joint, probabilities_sql.OBSERVED_SHARES),
         (probabilities.marginalize_probabilities, probabilities_sql.ORIGIN_DEVICE_MARGINALS),
         (probabilities.capped_odds, probabilities_sql.POOLED_AND_EXACT_ODDS),
+        (probabilities.score_with_saved_tables, probabilities_sql.PROBABILITIES_UNDER_TRAINING_TABLES),
     ],
 )
 def test_matches_sql(spark, data_dir, duck, job, sql):

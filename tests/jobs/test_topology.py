@@ -34,6 +34,12 @@ def test_wide_graph(spark, data_dir, duck):
     assert_rows(topology.build_wide_topology(spark, data_dir), expected)
 
 
+def test_the_click_graph_is_that_of_the_stored_codes(spark, data_dir, out):
+    result = topology.build_click_topology(spark, data_dir, out).select("node_idx", "parent_idx", "score")
+    rows = [(*row.features, row.target) for row in spark.read.parquet(f"{out}/features").collect()]
+    assert_rows(result, brute_force.parent_rows(brute_force.learn(rows)))
+
+
 def test_a_resumed_search_logs_every_test_once(spark, data_dir, duck):
     log = brute_force.search_log(search_rows(duck))
     expected = [(child, candidate, text(given, "-"), *outcome) for child, candidate, given, *outcome in log]

@@ -66,15 +66,15 @@ def assert_rows(actual, expected):
     actual = actual.collect() if isinstance(actual, DataFrame) else actual
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     differing = [pair for pair in zip(actual, expected) if not _same(*pair)]
-    assert not differing[:3]
-    assert len(actual) == len(expected)
+    assert not differing, f"{len(differing)} rows differ; the first as (actual, expected): {differing[:3]}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def assert_matches_sql(result, duck, sql):
     expected = duck.sql(sql)
     rows = expected.fetchall()
     assert rows, "the comparison would be empty"
-    assert result.columns == list(expected.columns)
+    assert result.columns == list(expected.columns), f"{result.columns} instead of {expected.columns}"
     assert_rows(result, rows)
 
 
@@ -107,3 +107,8 @@ def files_in(folder):
 def plan_of(result, capsys):
     result.explain("formatted")
     return capsys.readouterr().out
+
+
+def stop(*_):
+    """Stands in for a step at which the application is killed."""
+    raise InterruptedError("stopped by the test")
