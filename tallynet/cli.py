@@ -29,10 +29,8 @@ from tallynet.plans import (
 from tallynet.plans.modes import RunMode
 from tallynet.session import build_session
 from tallynet.sources.csv_files import RawLayout
-from tallynet.sources.folders import write_folder
 from tallynet.sources.model_files import read_models, save_model
 from tallynet.streaming import backfills
-from tallynet.workspace import checkpoint
 
 _JOB_MODULES = (
     features,
@@ -80,6 +78,12 @@ def _read_toml(path: str) -> dict[str, Any]:
     return tomllib.loads(Path(path).read_text())
 
 
+def _layout(
+    features: list[str], target: str, categories: Sequence[str] = (), headers: dict | None = None, **coding: int
+) -> RawLayout:
+    return RawLayout(FeatureSpec(tuple(features), tuple(categories), **coding), target, headers or {})
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.name]
     options = dict(arguments.set) | ({"out_dir": arguments.out} if arguments.out else {})
@@ -88,7 +92,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         raise ValueError(f"{arguments.name} does not take {unknown}; its options are {known}")
     result = job(spark, arguments.data, **options)
     if arguments.result:
-        write_folder(result, arguments.result)
+        result.write.parquet(arguments.result)
     else:
         result.show(truncate=False)
 
@@ -96,26 +100,25 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _run_stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = dict(arguments.set)
     if arguments.layout:
-        layout = _read_toml(arguments.layout)
-        spec = FeatureSpec(tuple(layout["features"]), tuple(layout.get("categories", ())))
-        options["layout"] = RawLayout(spec, layout["target"], layout.get("headers", {}))
+        options["layout"] = _layout(**_read_toml(arguments.layout))
     stages = local_stages.LocalStages(spark, arguments.data, arguments.out, **options)
     for mode in RunMode.select(arguments.mode):
         stages.run(mode)
 
 
 def _run_period(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    period_stages.run_configured(spark, (_read_toml(arguments.config) if arguments.config else {}) | dict(arguments.set))
+    settings = _read_toml(arguments.config) if arguments.config else {}
+    period_stages.run_configured(spark, settings | dict(arguments.set))
 
 
 def _prune(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    # The checkpoint lets a model be pruned in place.
-    save_model(checkpoint(prune_edges(read_models(spark, arguments.input), arguments.threshold)), arguments.output)
+    pruned = prune_edges(read_models(spark, arguments.input), arguments.threshold)
+    save_model(pruned, arguments.output, mode="errorifexists")
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     nodes = prune_edges(read_models(spark, arguments.input), arguments.threshold).withColumn("model_id", F.lit(0))
-    dot_texts(nodes).select("dot").write.mode("overwrite").text(arguments.output)
+    dot_texts(nodes).select("dot").write.text(arguments.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -127,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=jobs(), metavar="NAME")
     job.add_argument("--data", required=True, help="the folder of the source tables")
     job.add_argument("--out", help="the folder for what the job stores")
-    job.add_argument("--result", help="write the result to this Parquet folder instead of showing it")
+    job.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
     job.set_defaults(run=_run_job)
 
     stage = commands.add_parser("stage", help="run stages from a raw CSV to stored odds")
@@ -151,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose)
         command.add_argument("-i", "--input", required=True, help="the model file or its folder")
         command.add_argument("-t", "--threshold", required=True, type=float, help="the lowest score to keep")
-        command.add_argument("-o", "--output", required=True, help="the folder to overwrite")
+        command.add_argument("-o", "--output", required=True, help="a new folder for the result")
         command.set_defaults(run=run)
     return parser
 

@@ -34,7 +34,8 @@ def window_conversions(windows: DataFrame, clicks: DataFrame) -> DataFrame:
     ends = (
         windows.select(window)
         .distinct()
-        .withColumns({"first": parse_compact_date(F.col("window_begin")), "last": parse_compact_date(F.col("clickdate"))})
+        .withColumn("first", parse_compact_date(F.col("window_begin")))
+        .withColumn("last", parse_compact_date(F.col("clickdate")))
         .dropna()
         .selectExpr(*window, "stack(2, last, 1, least(last, date_sub(first, 1)), -1) AS (day, sign)")
     )

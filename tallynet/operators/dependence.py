@@ -229,10 +229,12 @@ def edge_scores(families: DataFrame, nodes: DataFrame, by: Sequence[str]) -> Dat
     Those tests' cells are just the graph's family counts, so the assignments are not needed.
     """
     counted = measure(families)
-    links = measure(nodes.selectExpr("int(node_idx) AS dst", "parents", "posexplode(sort_array(parents)) AS (slot, src)"))
+    links = measure(
+        nodes.selectExpr("int(node_idx) AS dst", "parents", "posexplode(sort_array(parents)) AS (slot, src)")
+    )
     keys = [*by, "src", "dst"]
     cells = lookup(spread(counted.frame).withColumnRenamed("node_idx", "dst"), links, ["dst"]).selectExpr(
-        *keys, "filter(parent_values, (code, position) -> position != slot) AS base", "parent_values AS context", "code", "n"
+        *keys, "filter(parent_values, (v, place) -> place != slot) AS base", "parent_values AS context", "code", "n"
     )
     sizes = (
         counted.frame.groupBy(*by, "node_idx")

@@ -33,10 +33,16 @@ QUANTILE_ACCURACY = 1000
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """The feature columns in the order of their codes. Those not listed as categories are numeric."""
+    """The feature columns in the order of their codes. Those not listed as categories are numeric.
+
+    Numbers are cut at exact quantiles. For continuous columns, whose histogram is as large as the data, set
+    ``accuracy`` to take the quantiles from a sketch instead.
+    """
 
     columns: tuple[str, ...]
     categories: tuple[str, ...] = ()
+    buckets: int = BUCKETS
+    accuracy: int | None = None
 
     def __post_init__(self) -> None:
         if unknown := set(self.categories) - set(self.columns):
@@ -129,8 +135,12 @@ def exact_splits(cells: Measured, buckets: int = BUCKETS) -> dict[str, list[floa
     ranked = running_totals(numbers, ["column_name"], ["number"], {"n": F.col("n")})
     rank = f"greatest(1, (k * n_total + {buckets - 1}) div {buckets})"
     chosen = ranked.where(f"exists(sequence(0, {buckets}), k -> {rank} BETWEEN n_running - n + 1 AND n_running)")
+    return _collect_splits(chosen, "number")
+
+
+def _collect_splits(quantiles: DataFrame, value: str) -> dict[str, list[float]]:
     splits: dict[str, set[float]] = {}
-    for column, split in chosen.select("column_name", "number").collect():
+    for column, split in quantiles.select("column_name", value).collect():
         splits.setdefault(column, set()).add(split)
     return {column: sorted(values) for column, values in splits.items()}
 
@@ -178,12 +188,16 @@ def bucket_sizes(raw: DataFrame, columns: Sequence[str], buckets: int = BUCKETS)
     )
 
 
-def fit_encoder(raw: DataFrame, spec: FeatureSpec, buckets: int = BUCKETS) -> Encoder:
-    """Fit exact quantile splits and category codes in one scan of ``raw``."""
-    cells = measure(cell_counts(raw, spec.columns))
-    is_category = F.col("column_name").isin(*spec.categories)
-    splits = exact_splits(cells.where(~is_category), buckets)
-    return Encoder(spec, splits, measure(category_codes(cells.frame.where(is_category))))
+def fit_encoder(raw: DataFrame, spec: FeatureSpec) -> Encoder:
+    """Fit quantile splits and category codes. Exact splits share one scan of ``raw`` with the categories."""
+    if spec.accuracy is None:
+        cells = measure(cell_counts(raw, spec.columns))
+        is_category = F.col("column_name").isin(*spec.categories)
+        splits, categories = exact_splits(cells.where(~is_category), spec.buckets), cells.frame.where(is_category)
+    else:
+        quantiles = approx_quantiles(raw, spec.numeric, spec.buckets, spec.accuracy)
+        splits, categories = _collect_splits(quantiles, "split_value"), cell_counts(raw, spec.categories)
+    return Encoder(spec, splits, measure(category_codes(categories)))
 
 
 def _numbers(encoder: Encoder) -> Column:
@@ -228,10 +242,10 @@ def target_code(column: str) -> Column:
     return parse_whole_number(F.col(f"`{column}`").cast("string"))
 
 
-def encode_table(raw: DataFrame, spec: FeatureSpec, target: str, buckets: int = BUCKETS) -> DataFrame:
+def encode_table(raw: DataFrame, spec: FeatureSpec, target: str) -> DataFrame:
     """Fit on all rows, and add ``features`` and ``target`` to those that have a usable target."""
     labelled = raw.where(target_code(target).isNotNull())
-    return encode(labelled, fit_encoder(raw, spec, buckets)).withColumn("target", target_code(target))
+    return encode(labelled, fit_encoder(raw, spec)).withColumn("target", target_code(target))
 
 
 def flag_unfitted(coded: DataFrame, encoder: Encoder) -> DataFrame:

@@ -37,14 +37,14 @@ def positive_rates(outcomes: DataFrame) -> DataFrame:
 
 def _with_odds(rates: DataFrame) -> DataFrame:
     hits, support = F.col("hits"), F.col("support")
-    return rates.withColumns({"probability": hits / support, "odds": F.when(support > 0, odds(hits, support - hits))}).drop("hits")
+    shares = {"probability": F.try_divide(hits, support), "odds": F.when(support > 0, odds(hits, support - hits))}
+    return rates.withColumns(shares).drop("hits")
 
 
 def _majority(training: DataFrame, given: Sequence[str]) -> DataFrame:
     votes = training.groupBy(*given, "target").agg(F.sum("n").alias("n"))
-    return votes.groupBy(*given).agg(
-        F.expr("struct(min(struct(-n, target)).target AS predicted, max(n) AS hits, coalesce(sum(n), 0) AS support) AS vote")
-    )
+    vote = "struct(min(struct(-n, target)).target AS predicted, max(n) AS hits, coalesce(sum(n), 0) AS support)"
+    return votes.groupBy(*given).agg(F.expr(vote).alias("vote"))
 
 
 def predict_majority(rows: DataFrame, training: DataFrame) -> DataFrame:
@@ -68,14 +68,19 @@ def forecasts(tested: DataFrame, training: DataFrame, by: Sequence[str]) -> Data
     """
     trained = training.groupBy("context", F.col("target").alias("value")).agg(F.sum("n").alias("hits"))
     supports = training.groupBy("context").agg(F.sum("n").alias("support"))
-    priors = training.groupBy(F.col("target").alias("value")).agg((F.sum("n") / training.agg(F.sum("n")).scalar()).alias("prior"))
+    share = F.sum("n") / training.agg(F.sum("n")).scalar()
+    priors = training.groupBy(F.col("target").alias("value")).agg(share.alias("prior"))
     outcomes = (
         for_each(tested, priors)
         .groupBy(*by, "context", "value", "prior")
-        .agg(F.expr("sum(if(target = value, n, 0)) AS positives"), F.expr("sum(if(target != value, n, 0)) AS negatives"))
+        .agg(
+            F.expr("sum(if(target = value, n, 0)) AS positives"),
+            F.expr("sum(if(target != value, n, 0)) AS negatives"),
+        )
     )
     supported = lookup(outcomes, supports, ["context"], "left")
-    return lookup(supported, trained, ["context", "value"], "left").fillna(0, ["hits"]).withColumnRenamed("value", "target")
+    with_hits = lookup(supported, trained, ["context", "value"], "left").fillna(0, ["hits"])
+    return with_hits.withColumnRenamed("value", "target")
 
 
 def calibration(tested: DataFrame, training: DataFrame, by: Sequence[str], bins: int = CALIBRATION_BINS) -> DataFrame:

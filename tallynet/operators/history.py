@@ -29,7 +29,9 @@ def edge_stability(runs: DataFrame, nodes: DataFrame) -> DataFrame:
     middle = with_rank(lookup(edges(nodes), series, ["model_id"]), key, ["score", "model_id"]).where(
         "rank IN ((group_size + 1) div 2, group_size div 2 + 1)"
     )
-    medians = middle.groupBy(*key).agg(F.max("group_size").cast("int").alias("with_edge"), F.avg("score").alias("median_score"))
+    medians = middle.groupBy(*key).agg(
+        F.max("group_size").cast("int").alias("with_edge"), F.avg("score").alias("median_score")
+    )
     sizes = series.frame.groupBy("series_id").agg(F.count("*").cast("int").alias("models"))
     return lookup(medians, sizes, ["series_id"]).selectExpr(
         *key, "with_edge", "models", "median_score", "with_edge > models / 2 AS consensus"
@@ -38,11 +40,15 @@ def edge_stability(runs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def model_changes(runs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges that each model ``added``, ``removed`` or ``rescored`` relative to the one before it."""
-    ranked = checkpoint(with_rank(_with_nodes(runs, nodes), ["series_id"], RECENCY).select("series_id", "rank", "model_id"))
+    ranked = checkpoint(with_rank(_with_nodes(runs, nodes), ["series_id"], RECENCY))
     previous = ranked.selectExpr("series_id", "rank + 1 AS rank", "model_id AS previous_model_id")
     step = ["series_id", "model_id", "previous_model_id"]
     # A model is the new side of one step and the old side of the next, so one join serves both.
-    sides = ranked.join(previous, ["series_id", "rank"]).selectExpr(*step, "explode(array(model_id, previous_model_id)) AS owner")
+    sides = ranked.join(previous, ["series_id", "rank"]).selectExpr(
+        *step, "explode(array(model_id, previous_model_id)) AS owner"
+    )
+    old, new = F.col("old_score"), F.col("new_score")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("rescored")
     return (
         lookup(edges(nodes).withColumnRenamed("model_id", "owner"), sides, ["owner"])
         .groupBy(*step, "src", "dst")
@@ -50,15 +56,8 @@ def model_changes(runs: DataFrame, nodes: DataFrame) -> DataFrame:
             F.expr("max(if(owner = previous_model_id, score, NULL)) AS old_score"),
             F.expr("max(if(owner = model_id, score, NULL)) AS new_score"),
         )
-        .where("NOT old_score <=> new_score")
-        .selectExpr(
-            *step,
-            "src",
-            "dst",
-            "CASE WHEN old_score IS NULL THEN 'added' WHEN new_score IS NULL THEN 'removed' ELSE 'rescored' END AS change",
-            "old_score",
-            "new_score",
-        )
+        .where(~old.eqNullSafe(new))
+        .select(*step, "src", "dst", change.alias("change"), "old_score", "new_score")
     )
 
 
@@ -68,6 +67,7 @@ def upsert_latest(registry: DataFrame, runs: DataFrame, nodes: DataFrame) -> Dat
     Older models change nothing, so batches may come late or twice. Node rows may repeat.
     """
     contenders = registry.select("series_id", *RECENCY).unionByName(_with_nodes(runs, nodes))
-    winners = contenders.groupBy("series_id").agg(F.max(F.struct(*RECENCY)).alias("newest")).select("series_id", "newest.*")
+    newest = F.max(F.struct(*RECENCY)).alias("newest")
+    winners = contenders.groupBy("series_id").agg(newest).select("series_id", "newest.*")
     known_nodes = registry.select(nodes.columns).unionByName(nodes)
     return lookup(known_nodes, winners, ["model_id"]).select(registry.columns).distinct()

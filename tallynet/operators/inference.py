@@ -17,7 +17,7 @@ from tallynet.operators.counts import CountTable, each_variable
 from tallynet.operators.joins import for_each, lookup
 from tallynet.operators.network import Network, normalize
 from tallynet.operators.observations import variable_columns
-from tallynet.workspace import checkpoint, measure, scratch_table, spread
+from tallynet.workspace import checkpoint, group_limit, measure, scratch_table, spread
 
 EM_ITERATIONS = 5
 
@@ -39,12 +39,11 @@ class FittedNetwork:
         self.variables = variable_columns(network.width)
         # Each entry is filed twice, under its code and under null, so that one equi-join serves both
         # known and unknown codes. The node is part of the key, so all joins share one copy of the table.
-        self.factors = measure(
-            tables.where("probability > 0")
-            .selectExpr("*", "explode(array(code, NULL)) AS known")
-            .selectExpr("concat(array(node_idx, known), parent_values) AS entry", "code AS taken", "probability AS factor"),
-            scratch_table,
+        filed = tables.where("probability > 0").selectExpr("*", "explode(array(code, NULL)) AS known")
+        factors = filed.selectExpr(
+            "concat(array(node_idx, known), parent_values) AS entry", "code AS taken", "probability AS factor"
         )
+        self.factors = measure(factors, scratch_table)
 
     def _stretches(self, keep: Sequence[int]) -> Iterator[tuple[list[int], list[str]]]:
         """Runs of nodes that end where some variable can be merged away, with the columns still needed then."""
@@ -118,7 +117,8 @@ class FittedNetwork:
         """``target``, ``weight`` and ``posterior`` for every target value; null if the evidence is impossible."""
         node, keys = self.network.target, evidence.columns
         possible = self.marginal(evidence, [node]).withColumnRenamed(self.variables[node], "target")
-        targets = self.factors.frame.where(f"entry[0] = {node}").selectExpr("taken AS target", "0D AS weight").distinct()
+        entries = self.factors.frame.where(f"entry[0] = {node}")
+        targets = entries.selectExpr("taken AS target", "0D AS weight").distinct()
         weights = _add_weights(possible.unionByName(for_each(evidence, targets)), [*keys, "target"])
         return weights.withColumn("posterior", F.try_divide("weight", F.sum("weight").over(Window.partitionBy(*keys))))
 
@@ -182,11 +182,12 @@ def fit_with_missing(rows: DataFrame, network: Network, iterations: int = EM_ITE
     sizes = ", ".join(f"count_if(variable = {variable})" for variable in range(network.width))
     domains = measure(patterns.select(each_variable(variables)).dropna().distinct(), sizes=F.expr(f"array({sizes})"))
     gaps = F.expr(f"filter(sequence(0, {network.width - 1}), v -> evidence[v] IS NULL)")
+    completions = domain_size(gaps, F.lit(domains.metrics["sizes"]))
     evidence = measure(
         spread(patterns.where(has_gaps)).select(F.array(*variables).alias("evidence"), "n"),
-        completions=F.avg(domain_size(gaps, F.lit(domains.metrics["sizes"]))),
+        many=(F.avg(completions) > FEW_COMPLETIONS) | (F.max(completions) > group_limit(rows.sparkSession)),
     )
-    merge_early = (evidence.metrics["completions"] or 0) > FEW_COMPLETIONS
+    merge_early = bool(evidence.metrics["many"])
 
     tables = None
     for _ in range(iterations):

@@ -68,11 +68,11 @@ def family_scores(counts: CountTable) -> DataFrame:
     sizes = ", ".join(f"max(if(subset = {1 << variable}, cells, NULL))" for variable in range(counts.width))
     members = f"filter(sequence(0, {counts.width - 1}), v -> getbit(subset, v) = 1)"
     families = (
-        sums.frame.withColumns({"members": F.expr(members), "cardinalities": sums.frame.selectExpr(f"array({sizes})").scalar()})
+        sums.frame.withColumn("cardinalities", sums.frame.selectExpr(f"array({sizes})").scalar())
+        .withColumn("members", F.expr(members))
         .withColumn("node_idx", F.explode("members"))
-        .withColumns(
-            {"parents": F.expr("array_remove(members, node_idx)"), "parent_mask": F.expr("subset - shiftleft(1L, node_idx)")}
-        )
+        .withColumn("parents", F.expr("array_remove(members, node_idx)"))
+        .withColumn("parent_mask", F.expr("subset - shiftleft(1L, node_idx)"))
     )
     parent_sums = sums.select(F.col("subset").alias("parent_mask"), F.col("n_log_n").alias("parent_sum"))
     contexts = domain_size(F.col("parents"), F.col("cardinalities"))

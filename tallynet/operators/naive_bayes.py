@@ -52,6 +52,7 @@ def class_weights(patterns: DataFrame, tables: DataFrame, features: Sequence[int
 
     wanted = patterns.select("features", F.explode(constant([_PRIOR, *features], "array<int>")).alias("node_idx"))
     wanted = wanted.withColumn("code", F.expr(f"if(node_idx = {_PRIOR}, 0, features[node_idx])"))
-    logs = lookup(wanted, terms, ["node_idx", "code"]).groupBy("features", "target").agg(F.sum("term").alias("log_weight"))
+    found = lookup(wanted, terms, ["node_idx", "code"])
+    logs = found.groupBy("features", "target").agg(F.sum("term").alias("log_weight"))
     heaviest = F.max("log_weight").over(Window.partitionBy("features"))
     return logs.select("features", "target", F.exp(F.col("log_weight") - heaviest).alias("weight"))

@@ -25,7 +25,9 @@ def probability_problem(width: int) -> Column:
 
 def marginalize(probabilities: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``(*keep, probability, source_rows)``: all other columns are summed out, and nothing is rescaled."""
-    return probabilities.groupBy(*keep).agg(F.sum("probability").alias("probability"), F.count("*").alias("source_rows"))
+    return probabilities.groupBy(*keep).agg(
+        F.sum("probability").alias("probability"), F.count("*").alias("source_rows")
+    )
 
 
 def target_odds(probabilities: DataFrame, given: Sequence[str], target: str) -> DataFrame:

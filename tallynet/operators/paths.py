@@ -1,11 +1,16 @@
 """Paths in tables of graphs: ancestors, cycles and d-separation."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallynet.functions.cycles import on_cycles
 from tallynet.operators.graph import EDGE_KEY, bit_set, parent_masks
 from tallynet.operators.joins import for_each, lookup
-from tallynet.workspace import checkpoint, measure, scratch_table, spread
+from tallynet.workspace import checkpoint, group_limit, measure, scratch_table, spread
+
+FEW_OPEN_PAIRS = 0.25
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -17,19 +22,28 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     the full length covered so far, since any other prefix has a shortcut that is at least as strong.
     """
     found = edges.selectExpr(*EDGE_KEY, "1 AS hops", "score AS strength", "true AS open")
+    finished: list[DataFrame] = []
     while True:
         best = found.groupBy(*EDGE_KEY).agg(
             F.min("hops").alias("hops"),
             F.max("strength").alias("strength"),
             F.expr("NOT max(strength) <=> max(if(open, NULL, strength)) AS open"),
         )
-        paths = measure(best, scratch_table, open=F.count_if("open"))
-        if not paths.metrics["open"]:
-            return paths.frame.drop("open")
-        prefixes = paths.frame.where("open").selectExpr(
+        stored = measure(best, scratch_table, open=F.count_if("open"))
+        paths = stored.frame
+        if not stored.metrics["open"]:
+            return reduce(DataFrame.unionByName, finished, paths).drop("open")
+
+        if stored.metrics["open"] < FEW_OPEN_PAIRS * stored.rows:
+            # Shallow models are set aside, so that a few deep ones do not keep the whole archive moving.
+            deep = paths.where("open").select("model_id").distinct().withColumn("deep", F.lit(True))
+            marked = lookup(paths, deep, ["model_id"], "left")
+            finished.append(marked.where("deep IS NULL").drop("deep"))
+            paths = marked.where("deep").drop("deep")
+        prefixes = stored.frame.where("open").selectExpr(
             "model_id", "src AS start", "dst AS src", "hops AS prefix_hops", "strength AS prefix_strength"
         )
-        longer = prefixes.join(paths.frame, ["model_id", "src"]).selectExpr(
+        longer = prefixes.join(paths, ["model_id", "src"]).selectExpr(
             "model_id",
             "start AS src",
             "dst",
@@ -37,19 +51,30 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
             "least(prefix_strength, strength) AS strength",
             "open",
         )
-        found = paths.frame.withColumn("open", F.lit(False)).unionByName(longer)
+        found = paths.withColumn("open", F.lit(False)).unionByName(longer)
 
 
 def cyclic_nodes(edges: DataFrame) -> DataFrame:
     """``(model_id, node_idx)`` for the nodes that lie on a directed cycle.
 
     A cycle must leave its highest node and enter its lowest by edges that point backward. Only the nodes
-    between such edges are searched, so graphs numbered in order cost nothing.
+    between such edges are searched, so graphs numbered in order cost nothing. What remains of a graph is
+    searched by one task if its edges are counted to fit there, and otherwise by :func:`transitive_closure`.
     """
     spans = edges.where("src >= dst").groupBy("model_id").agg(F.min("dst").alias("low"), F.max("src").alias("high"))
-    suspects = lookup(edges, spans, ["model_id"]).where("src BETWEEN low AND high AND dst BETWEEN low AND high")
-    paths = transitive_closure(suspects.withColumn("score", F.lit(0)))
-    return paths.where("src = dst").selectExpr("model_id", "dst AS node_idx")
+    within = lookup(edges, spans, ["model_id"]).where("src BETWEEN low AND high AND dst BETWEEN low AND high")
+    counted = measure(within.select(*EDGE_KEY, F.lit(1).alias("score")))
+    limit = group_limit(edges.sparkSession)
+
+    def searched(graphs: DataFrame) -> DataFrame:
+        listed = graphs.groupBy("model_id").agg(F.collect_list(F.struct("src", "dst")).alias("edges"))
+        return listed.select("model_id", F.explode(on_cycles(F.col("edges.src"), F.col("edges.dst"))).alias("node_idx"))
+
+    if counted.rows <= limit:
+        return searched(counted.frame)
+    suspects = lookup(counted.frame, counted.frame.groupBy("model_id").count(), ["model_id"])
+    loops = transitive_closure(suspects.where(F.col("count") > limit)).where("src = dst").select("model_id", "dst")
+    return searched(suspects.where(F.col("count") <= limit)).union(loops)
 
 
 def _separated(width: int) -> Column:

@@ -59,18 +59,18 @@ def cross_validate(counts: CountTable, nodes: DataFrame, thresholds: Sequence[fl
     that several thresholds leave alike is counted once. The tables use add-one smoothing.
     """
     candidates = nodes.withColumn("threshold", F.explode(constant(sorted(set(thresholds)), "array<double>")))
-    pruned = prune_edges(candidates, F.col("threshold")).selectExpr("threshold", "int(node_idx) AS node_idx", "parents AS family")
+    pruned = prune_edges(candidates, F.col("threshold")).selectExpr(
+        "threshold", "int(node_idx) AS node_idx", "parents AS family"
+    )
     families = pruned.select("node_idx", "family", F.col("family").alias("parents")).distinct()
 
     context = ["node_idx", "family", "parent_values"]
     cells = checkpoint(family_counts(counts, families, ["family"]))
     sizes = cells.groupBy("node_idx").agg(F.count_distinct("code").alias("codes"))
-    trained = cells.withColumns(
-        {
-            "support": F.sum("n").over(Window.partitionBy(*context)) - F.sum("n").over(Window.partitionBy(*context, "dt")),
-            "hits": F.sum("n").over(Window.partitionBy(*context, "code")) - F.col("n"),
-        }
+    total, in_fold, with_code = (
+        F.sum("n").over(Window.partitionBy(*context, *finer)) for finer in ([], ["dt"], ["code"])
     )
+    trained = cells.withColumns({"support": total - in_fold, "hits": with_code - F.col("n")})
     fits = (
         lookup(trained, sizes, ["node_idx"])
         .groupBy("node_idx", "family", "dt")

@@ -1,6 +1,6 @@
-"""Repeatable samples and resamples. The same seed gives the same rows under any file layout."""
+"""Samples, resamples and batches. The same seed gives the same rows under any file layout."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.functions.draws import poisson, uniform
@@ -55,10 +55,9 @@ def bootstrap_counts(counts: CountTable, resamples: int, seed: int = 0) -> Count
     return count_assignments(drawn, counts.variables, [*counts.by, "resample"], weight="n")
 
 
-def in_batches(rows: DataFrame, order: str, batches: int) -> DataFrame:
-    """Add ``batch``, counted from 0, which cuts the rows into parts of about equal size by ascending ``order``."""
+def batch_number(rows: DataFrame, order: str, batches: int) -> Column:
+    """A number from 0 that cuts ``rows`` into batches of about equal size by ascending ``order``."""
     if batches < 1:
         raise ValueError(f"at least one batch is needed, not {batches}")
     ends = rows.agg(F.percentile_approx(order, [(batch + 1) / batches for batch in range(batches)], 100)).scalar()
-    passed = F.expr(f"array_size(filter(_ends, batch_end -> batch_end < `{order}`))")
-    return rows.withColumn("_ends", ends).withColumn("batch", passed).drop("_ends")
+    return sum((F.when(F.col(order) > ends[batch], 1).otherwise(0) for batch in range(batches - 1)), F.lit(0))

@@ -22,6 +22,7 @@ from tallynet.operators.counts import CountTable, cardinalities
 from tallynet.operators.dependence import Batch, chi_square, observed_cells
 from tallynet.operators.joins import lookup
 from tallynet.operators.lookahead import SUMS_SCHEMA, branch_sums
+from tallynet.operators.unseen import zero_cell_scores
 from tallynet.workspace import Measured, group_limit, measure, scratch_table
 
 EDGE_THRESHOLD = 4.5
@@ -49,10 +50,11 @@ class Elimination:
     """The passes of a structure search over one count table.
 
     The state has one row per group, search and child: the parents still ``given``, the candidates still
-    ``waiting``, and the ``log`` of finished tests.
+    ``waiting``, and the ``log`` of finished tests. With ``zero_cells``, plausible combinations that never
+    occur count as evidence too (see :mod:`tallynet.operators.unseen`).
     """
 
-    def __init__(self, counts: CountTable, searches: Sequence[Search] = (Search(),), block_size: int = BLOCK_SIZE):
+    def __init__(self, counts: CountTable, searches: Sequence[Search] = (Search(),), zero_cells: bool = False):
         if counts.width < 2:
             raise ValueError("learning a graph needs at least two variables")
         for search in searches:
@@ -60,7 +62,7 @@ class Elimination:
                 raise ValueError(f"the order {search.order} must list each of the {counts.width} variables once")
         self.counts = counts
         self.searches = searches
-        self.block_size = block_size
+        self.zero_cells = zero_cells
         self._walk = _walk_block()
 
     def start(self) -> Measured:
@@ -79,26 +81,28 @@ class Elimination:
         """Choose each child's next block of candidates and store the state.
 
         One task must hold all cells that differ only in the block and the child. The block is the longest
-        for which the cardinalities prove that they fit. If even one candidate is too many, the test is
-        marked ``oversized`` and runs as plain aggregations and joins instead.
+        for which the cardinalities prove that they fit. If even one candidate is too many, or if zero cells
+        count, the test is marked ``single`` and runs on its own, as plain aggregations and joins.
         """
         planned = state.withColumns(self._next_block).withColumns(self._block_masks)
-        return measure(planned, scratch_table, depth=F.expr("max(array_size(block))"), oversized=F.count_if("oversized"))
+        return measure(
+            planned, scratch_table, depth=F.expr("max(array_size(block))"), single=F.count_if("single")
+        )
 
     @cached_property
     def _next_block(self) -> dict[str, Column]:
         limit = group_limit(self.counts.frame.sparkSession)
 
         def fits(length: Column) -> Column:
-            if self.counts.rows <= limit:
-                return F.lit(True)
+            if self.zero_cells or self.counts.rows <= limit:
+                return F.lit(not self.zero_cells)
             members = F.array_append(F.slice("waiting", 1, length), F.col("child"))
             return domain_size(members, F.col("cardinalities")) <= limit
 
         return {
             "test_id": F.monotonically_increasing_id(),
-            "block": F.filter(F.slice("waiting", 1, self.block_size), lambda _, index: (index == 0) | fits(index + 1)),
-            "oversized": (F.array_size("waiting") > 0) & ~fits(F.lit(1)),
+            "block": F.filter(F.slice("waiting", 1, BLOCK_SIZE), lambda _, index: (index == 0) | fits(index + 1)),
+            "single": (F.array_size("waiting") > 0) & ~fits(F.lit(1)),
         }
 
     @cached_property
@@ -117,8 +121,8 @@ class Elimination:
     def advance(self, state: Measured) -> Measured:
         """Run one pass: score every child's block, and follow the outcomes through it."""
         sums = self._block_sums(state)
-        if state.metrics["oversized"]:
-            sums = sums.unionByName(self._oversized_sums(state))
+        if state.metrics["single"]:
+            sums = sums.unionByName(self._single_sums(state))
         walked = state.frame.join(sums, "test_id", "left").withColumn("walk", self._walk)
         return self.prepare(
             walked.selectExpr(
@@ -142,15 +146,16 @@ class Elimination:
 
     def _block_sums(self, state: Measured) -> DataFrame:
         packing, by, depth = self.counts.packing, self.counts.by, state.metrics["depth"]
-        blocks = state.where("array_size(block) > 0 AND NOT oversized").select(
+        blocks = state.where("array_size(block) > 0 AND NOT single").select(
             *by, "test_id", "group_mask", "child_mask", "block_masks"
         )
         group = ["test_id", *packing.words]
         values = {f"c{slot}": f"coalesce({packing.isolate(f'get(block_masks, {slot})')}, 0)" for slot in range(depth)}
         values["x"] = packing.isolate("child_mask")
+        named_values = (f"{value} AS {name}" for name, value in values.items())
         cells = (
             lookup(self.counts.packed, blocks, by)
-            .selectExpr("test_id", *packing.project("group_mask"), *(f"{v} AS {name}" for name, v in values.items()), "n")
+            .selectExpr("test_id", *packing.project("group_mask"), *named_values, "n")
             .groupBy(*group, *values)
             .agg(F.sum("n").alias("n"))
         )
@@ -163,11 +168,12 @@ class Elimination:
         )
         return partial.groupBy("test_id").agg(*totals)
 
-    def _oversized_sums(self, state: Measured) -> DataFrame:
-        tests = state.frame.where("oversized").selectExpr(
+    def _single_sums(self, state: Measured) -> DataFrame:
+        tests = state.frame.where("single").selectExpr(
             *self.counts.by, "test_id", "child AS x", "array_except(given, block) AS set1", "given AS set2"
         )
-        sums = chi_square(observed_cells(Batch(self.counts, tests)), ["test_id"])
+        batch = Batch(self.counts, tests)
+        sums = zero_cell_scores(batch) if self.zero_cells else chi_square(observed_cells(batch), ["test_id"])
         return sums.selectExpr("test_id", "array(chi) AS chi", "array(double(actual_sum)) AS actual_sum")
 
 
@@ -213,7 +219,9 @@ def check_names(names: Sequence[str], counts: CountTable) -> None:
         raise ValueError(f"{len(names)} names were given for {counts.width} variables")
 
 
-def learn_structure(counts: CountTable, names: Sequence[str], threshold: float = EDGE_THRESHOLD) -> DataFrame:
+def learn_structure(
+    counts: CountTable, names: Sequence[str], threshold: float = EDGE_THRESHOLD, zero_cells: bool = False
+) -> DataFrame:
     """``(*by, node_idx, cardinality, node_name, parents, scores)``: the graph of each group."""
     check_names(names, counts)
-    return learned_nodes(Elimination(counts, [Search(threshold)]).run(), names, counts.by)
+    return learned_nodes(Elimination(counts, [Search(threshold)], zero_cells).run(), names, counts.by)

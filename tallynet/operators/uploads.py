@@ -59,8 +59,8 @@ def read_uploads(lines: DataFrame) -> Uploads:
     """Split the lines. Where a file has several good lines for one node, the first wins."""
     parsed = checkpoint(parse_lines(lines))
     good = parsed.where("reason IS NULL")
-    first = good.groupBy("file_id", "node_idx").agg(F.min_by(F.struct("line_no", *_NODE_FIELDS), "line_no").alias("first"))
-    nodes = checkpoint(first.select("file_id", "node_idx", "first.*"))
+    first = F.min_by(F.struct("line_no", *_NODE_FIELDS), "line_no").alias("first")
+    nodes = checkpoint(good.groupBy("file_id", "node_idx").agg(first).select("file_id", "node_idx", "first.*"))
     losers = good.join(nodes, ["file_id", "line_no"], "left_anti").withColumn("reason", F.lit(REPEATED))
     rejected = parsed.where("reason IS NOT NULL").unionByName(losers)
     return Uploads(nodes, rejected.select("file_id", "line_no", "reason", "json_line"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallynet.functions.labels import joined
 from tallynet.operators import graph, history, paths, uploads
 from tallynet.operators.dependence import valid_requests
-from tallynet.operators.sampling import in_batches
+from tallynet.operators.sampling import batch_number
 from tallynet.plans.inputs import SEARCH_WIDTH
 from tallynet.sources.folders import store, write_folder
 from tallynet.sources.model_files import save_archive
@@ -36,7 +36,7 @@ def export_model_edges(
 ) -> DataFrame:
     """List every archived model's strong edges by node name, and store one Graphviz text per model."""
     out = output_folder(spark, out_dir, "export_model_edges")
-    strong = checkpoint(graph.prune_edges(_archived_nodes(spark, data_dir, "node_name", "parents", "scores"), threshold))
+    strong = checkpoint(graph.prune_edges(_archived_nodes(spark, data_dir), threshold))
     write_folder(graph.dot_texts(strong), f"{out}/dot")
     return graph.named_edges(strong)
 
@@ -59,16 +59,20 @@ def audit_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_registry(spark: SparkSession, path: str) -> SnapshotTable:
     """The stored node rows of each series' newest model."""
-    return SnapshotTable(spark, path, f"series_id BIGINT, dt STRING, saved_at TIMESTAMP_NTZ, {TABLE_SCHEMAS['model_nodes']}")
+    schema = f"series_id BIGINT, dt STRING, saved_at TIMESTAMP_NTZ, {TABLE_SCHEMAS['model_nodes']}"
+    return SnapshotTable(spark, path, schema)
 
 
-def publish_latest_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3) -> DataFrame:
+def publish_latest_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3
+) -> DataFrame:
     """Feed the archive, in the order it was saved, into a registry of each series' newest model.
 
     A backfill of an old period never displaces a newer model, however late it was saved.
     """
     registry = model_registry(spark, f"{output_folder(spark, out_dir, 'publish_latest_models')}/registry")
-    runs = checkpoint(in_batches(read_table(spark, data_dir, "model_runs"), "saved_at", batches))
+    saved = read_table(spark, data_dir, "model_runs")
+    runs = checkpoint(saved.withColumn("batch", batch_number(saved, "saved_at", batches)))
     nodes = read_table(spark, data_dir, "model_nodes")
     for batch in range(batches):
         registry.commit(history.upsert_latest(registry.read(), runs.where(F.col("batch") == batch), nodes), batch)

@@ -28,7 +28,8 @@ def dependence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every requested test its smoothed chi-square sum and normalised score; invalid ones get nulls."""
     requests = _checked_requests(spark, data_dir).select("test_id", F.col("problem").isNull().alias("valid"))
     scores = dependence.dependence_scores(_requested_batch(spark, data_dir))
-    return requests.join(scores.select("test_id", "cells", "actual_sum", "chi", "domain_size", "score"), "test_id", "left")
+    results = scores.select("test_id", "cells", "actual_sum", "chi", "domain_size", "score")
+    return requests.join(results, "test_id", "left")
 
 
 def dump_test_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,7 +93,9 @@ def expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("test_id", joined(cell_codes()).alias("cell"), "expected", "actual", share.alias("chi"))
 
 
-def chi_square_significance(spark: SparkSession, data_dir: str, *, level: float = dependence.SIGNIFICANCE_LEVEL) -> DataFrame:
+def chi_square_significance(
+    spark: SparkSession, data_dir: str, *, level: float = dependence.SIGNIFICANCE_LEVEL
+) -> DataFrame:
     """Test each request on expected and actual counts, and give both tails of the chi-square distribution."""
     return dependence.significance(_requested_batch(spark, data_dir), level)
 

@@ -9,7 +9,7 @@ from tallynet.operators import forecasts, periods
 from tallynet.operators.joins import join_on
 from tallynet.operators.likelihood import score_models
 from tallynet.operators.network import divergence, joint_probability
-from tallynet.operators.observations import pack, unpack
+from tallynet.operators.observations import unpack
 from tallynet.operators.odds import best_target, marginalize
 from tallynet.plans.inputs import (
     HOLDOUT_PERIOD,
@@ -21,6 +21,7 @@ from tallynet.plans.inputs import (
     live_network,
     search_counts,
 )
+from tallynet.plans.probabilities import stored_form
 from tallynet.sources.folders import period_folder, store
 from tallynet.sources.tables import read_table
 from tallynet.workspace import output_folder
@@ -44,19 +45,22 @@ def holdout_confusion(
     ``predicted`` is null for features that the region's training never saw.
     """
     out = output_folder(spark, out_dir, "holdout_confusion")
-    joint = joint_probability(search_counts(spark, data_dir, ["dest"], training), live_model(spark, data_dir))
-    rows = pack(joint, SEARCH_COLUMNS, split_target=False).select("dest", "features", "probability")
-    stored = store(rows, period_folder(f"{out}/probabilities", training), ["dest"])
+    counts = search_counts(spark, data_dir, ["dest"], training)
+    joint = joint_probability(counts, live_model(spark, data_dir))
+    stored = store(stored_form(joint, counts), period_folder(f"{out}/probabilities", training), ["dest"])
 
     _, *features, target = SEARCH_COLUMNS
     given = ["dest", *features]
     predictions = best_target(marginalize(unpack(stored, SEARCH_WIDTH), [*given, target]), given, target, "probability")
     tested = complete_searches(spark, data_dir).where(F.col("dt") == holdout).groupBy(*given, "target").count()
-    summary = join_on(tested, predictions, given, "left").groupBy("dest", "target", "predicted").agg(F.sum("count").alias("n"))
+    judged = join_on(tested, predictions, given, "left")
+    summary = judged.groupBy("dest", "target", "predicted").agg(F.sum("count").alias("n"))
     return store(summary, period_folder(f"{out}/validation", holdout))
 
 
-def _later_and_training(spark: SparkSession, data_dir: str, training: str, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _later_and_training(
+    spark: SparkSession, data_dir: str, training: str, by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     searches = complete_searches(spark, data_dir).where(F.col("dt") >= training)
     outcomes = forecasts.outcome_counts(searches, live_network(spark, data_dir), by)
     return outcomes.where(F.col("dt") > training), outcomes.where(F.col("dt") == training)
@@ -76,8 +80,10 @@ def holdout_auc(spark: SparkSession, data_dir: str, *, training: str = TRAINING_
 
 def rolling_backtest(spark: SparkSession, data_dir: str, *, days: int = forecasts.TRAINING_DAYS) -> DataFrame:
     """Test every day of searches on a network trained on the ``days`` before it."""
-    searches = complete_searches(spark, data_dir).where("event_time IS NOT NULL").withColumn("day", F.to_date("event_time"))
-    return forecasts.rolling_backtest(forecasts.outcome_counts(searches, live_network(spark, data_dir), ["day"]), days)
+    timed = complete_searches(spark, data_dir).where("event_time IS NOT NULL")
+    searches = timed.withColumn("day", F.to_date("event_time"))
+    daily = forecasts.outcome_counts(searches, live_network(spark, data_dir), ["day"])
+    return forecasts.rolling_backtest(daily, days)
 
 
 def cross_validate_pruning(

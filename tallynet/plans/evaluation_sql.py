@@ -116,7 +116,8 @@ nodes AS (
 ),
 families AS (SELECT DISTINCT node_idx, parents FROM nodes),
 sizes AS (
-    SELECT variable, count(DISTINCT codes[variable + 1]) AS c FROM assignments, range(9) variables(variable) GROUP BY ALL
+    SELECT variable, count(DISTINCT codes[variable + 1]) AS c
+    FROM assignments, range(9) variables(variable) GROUP BY ALL
 ),
 costs AS (
     SELECT node_idx, parents, product(if(variable = node_idx, c - 1, c)) AS free

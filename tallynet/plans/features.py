@@ -55,7 +55,9 @@ def extract_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return coded.select(F.col("row_id").cast("long"), joined("features").alias("features"), "target")
 
 
-def extract_click_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = 0) -> DataFrame:
+def extract_click_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = 0
+) -> DataFrame:
     """Join each click's current revision with its hotel, and code it as an observation for the learner.
 
     Clicks that still lack an outcome are quarantined. ``noise`` is a seeded coin: a learned edge from it
@@ -98,7 +100,8 @@ def apply_fitted_encoder(
     raw = players(spark, data_dir, "row_id", "season")
     save_encoder(encoding.fit_encoder(raw.where(~in_season(season)), PLAYERS.features), folder)
     coded = encoding.encode(raw.where(in_season(season)), load_encoder(spark, folder))
-    return coded.select("row_id", joined("features").alias("features"), encoding.target_code(PLAYERS.target).alias("target"))
+    target = encoding.target_code(PLAYERS.target)
+    return coded.select("row_id", joined("features").alias("features"), target.alias("target"))
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +109,9 @@ def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.profile_numbers(players(spark, data_dir), [*PLAYERS.features.numeric, PLAYERS.target])
 
 
-def approx_quantile_splits(spark: SparkSession, data_dir: str, *, accuracy: int = encoding.QUANTILE_ACCURACY) -> DataFrame:
+def approx_quantile_splits(
+    spark: SparkSession, data_dir: str, *, accuracy: int = encoding.QUANTILE_ACCURACY
+) -> DataFrame:
     """Estimate the deciles of all numeric player features in one pass, without sorting anything."""
     return encoding.approx_quantiles(players(spark, data_dir), PLAYERS.features.numeric, accuracy=accuracy)
 

@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallynet.operators.counts import CountTable, empirical_joint
-from tallynet.operators.observations import pack
 from tallynet.operators.sampling import sample_counts
 from tallynet.operators.structure import EDGE_THRESHOLD, learn_structure
 from tallynet.plans import probabilities
@@ -84,12 +83,12 @@ class LocalStages:
 
     def _empirical_joint(self) -> None:
         counts = self._counts()
-        rows = pack(empirical_joint(counts), counts.variables, split_target=False)
-        write_folder(rows.select("features", "probability"), f"{self.out_dir}/empirical")
+        write_folder(probabilities.stored_form(empirical_joint(counts), counts), f"{self.out_dir}/empirical")
 
     def _validate(self) -> None:
         stored = check_probabilities(self.spark.read.parquet(self._input("probabilities")))
-        write_folder(probabilities.unusable_probabilities(stored, self._width), f"{self.out_dir}/quarantine/probabilities")
+        unusable = probabilities.unusable_probabilities(stored, self._width)
+        write_folder(unusable, f"{self.out_dir}/quarantine/probabilities")
         write_folder(probabilities.scored_entries(stored, self._width, noise=self.noise), f"{self.out_dir}/scores")
 
 

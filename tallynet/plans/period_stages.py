@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallynet.operators.counts import CountTable, count_observations, empirical_joint
 from tallynet.operators.network import check_graphs, joint_probability
-from tallynet.operators.observations import incomplete_rows, is_complete, pack
+from tallynet.operators.observations import incomplete_rows, is_complete
 from tallynet.operators.periods import period_labels
 from tallynet.operators.sampling import sample_counts
 from tallynet.operators.structure import EDGE_THRESHOLD, learn_structure
 from tallynet.plans.inputs import SEARCH_VARIABLES, SEARCH_WIDTH
 from tallynet.plans.modes import ALL_STAGES, RunMode
-from tallynet.plans.probabilities import odds_report, scored_entries, with_empirical
+from tallynet.plans.probabilities import odds_report, scored_entries, stored_form, with_empirical
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.folders import in_periods, period_folder, period_label, replace_periods
 from tallynet.sources.model_files import file_rows, read_models
@@ -121,7 +121,8 @@ class PeriodStages:
         table = FolderTables(self.spark, self.source or self.root).required("observations")
         observations, width = in_periods(check_observations(table), periods), len(self.names)
         replace_periods(incomplete_rows(observations, width), f"{self.root}/quarantine", periods)
-        return observations.where(is_complete(width)).selectExpr("dt", "dest", "CAST(features AS ARRAY<INT>)", "int(target)")
+        complete = observations.where(is_complete(width))
+        return complete.selectExpr("dt", "dest", "CAST(features AS ARRAY<INT>) AS features", "int(target) AS target")
 
     def _build_topology(self, periods: Sequence[str]) -> DataFrame:
         nodes = learn_structure(self._counts(periods, ALL_REGIONS), self.names, self.threshold)
@@ -131,12 +132,11 @@ class PeriodStages:
         sample = sample_counts(self._counts(periods, self.region), self.sample_rate, self.seed)
         nodes = in_periods(read_models(self.spark, f"{self.root}/model", ["dt STRING"]), periods)
         check_graphs(nodes, sample)
-        joint = joint_probability(sample, nodes)
-        return pack(joint, sample.variables, split_target=False).select("dt", "features", "probability")
+        return stored_form(joint_probability(sample, nodes), sample)
 
     def _empirical_joint(self, periods: Sequence[str]) -> DataFrame:
         counts = self._counts(periods, self.region)
-        return pack(empirical_joint(counts), counts.variables, split_target=False).select("dt", "features", "probability")
+        return stored_form(empirical_joint(counts), counts)
 
     def _validate(self, periods: Sequence[str]) -> DataFrame:
         return scored_entries(self.read("probabilities", periods), len(self.names), ["dt"], self.noise)

@@ -46,9 +46,9 @@ def _fitted_live_network(spark: SparkSession, data_dir: str) -> FittedNetwork:
 
 def _evidence(spark: SparkSession, data_dir: str, condition: Column, target: Column) -> DataFrame:
     """``(obs_id, evidence)`` of the distinct searches that have the right width and meet ``condition``."""
-    searches = read_table(spark, data_dir, "observations").where((F.array_size("features") == FEATURE_COUNT) & condition)
+    searches = read_table(spark, data_dir, "observations").where(F.array_size("features") == FEATURE_COUNT)
     evidence = F.array(*SEARCH_COLUMNS[:-1], target).alias("evidence")
-    return checkpoint(unpack(searches, FEATURE_COUNT).select("obs_id", evidence).distinct())
+    return checkpoint(unpack(searches.where(condition), FEATURE_COUNT).select("obs_id", evidence).distinct())
 
 
 def predict_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +104,13 @@ def independent_features_baseline(spark: SparkSession, data_dir: str, *, trainin
     return lookup(later, predictions, ["features"], "left").drop("features").distinct()
 
 
-def train_regressor(raw: DataFrame, features: FeatureSpec, folder: str, buckets: int) -> None:
+def train_regressor(raw: DataFrame, features: FeatureSpec, folder: str) -> None:
     """Fit and save a naive Bayes network that predicts the integer column ``target`` of a raw table.
 
     The target is cut into quantile bands like any numeric feature, and each band stands for its median.
     """
-    spec = FeatureSpec((*features.columns, "target"), features.categories)
-    encoder = fit_encoder(raw, spec, buckets)
+    spec = replace(features, columns=(*features.columns, "target"))
+    encoder = fit_encoder(raw, spec)
     save_encoder(replace(encoder, spec=features), f"{folder}/encoder")
 
     variables = variable_columns(len(spec.columns))
@@ -141,5 +141,5 @@ def predict_minutes(
     out = output_folder(spark, out_dir, "predict_minutes")
     raw = players(spark, data_dir, "row_id", "season")
     labelled = raw.withColumn("target", target_code(PLAYERS.target)).where("target IS NOT NULL")
-    train_regressor(labelled.where(~in_season(season)), PLAYERS.features, out, buckets)
+    train_regressor(labelled.where(~in_season(season)), replace(PLAYERS.features, buckets=buckets), out)
     return apply_regressor(labelled.where(in_season(season)), out, "row_id", "target")

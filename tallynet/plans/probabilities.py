@@ -31,9 +31,15 @@ from tallynet.sources.schemas import check_probabilities
 from tallynet.sources.tables import FolderTables, read_table
 from tallynet.workspace import output_folder
 
+LIVE_MODEL = "live"
 NEGLIGIBLE_WEIGHT = 0.000001
 
 
+def stored_form(joint: DataFrame, counts: CountTable, *extra: str) -> DataFrame:
+    """Probabilities as the stages store them: ``(*by, features, probability)``, with the target ending the list."""
+    return pack(joint, counts.variables, split_target=False).select(*counts.by, "features", "probability", *extra)
+
+
 def network_probabilities(counts: CountTable, names: Sequence[str], model_path: str | None) -> DataFrame:
     """``(features, probability)`` under the graph in ``model_path``, or under a learned one if none is named."""
     if model_path is None:
@@ -41,8 +47,7 @@ def network_probabilities(counts: CountTable, names: Sequence[str], model_path:
     else:
         nodes = read_models(counts.frame.sparkSession, model_path)
         network.Network.from_nodes(nodes, counts.width)
-    joint = network.joint_probability(counts, nodes)
-    return pack(joint, counts.variables, split_target=False).select("features", "probability")
+    return stored_form(network.joint_probability(counts, nodes), counts)
 
 
 def usable_probabilities(stored: DataFrame, width: int) -> DataFrame:
@@ -63,7 +68,9 @@ def scored_entries(stored: DataFrame, width: int, by: Sequence[str] = (), noise:
 
 def odds_report(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Stored odds as ``(*by, assignment, probability, odds)``."""
-    return entries.select(*by, joined("entry.features").alias("assignment"), "entry.probability", F.col("score").alias("odds"))
+    return entries.select(
+        *by, joined("entry.features").alias("assignment"), "entry.probability", F.col("score").alias("odds")
+    )
 
 
 def with_empirical(report: DataFrame, empirical: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
@@ -73,13 +80,16 @@ def with_empirical(report: DataFrame, empirical: DataFrame, width: int, by: Sequ
     return report.join(shares, [*by, "assignment"]).select(*by, "assignment", "probability", "empirical", "odds")
 
 
-def query_network(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model: str | None = None) -> DataFrame:
+def query_network(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model: str | None = LIVE_MODEL
+) -> DataFrame:
     """Store the probability that a saved graph gives to every distinct observed search.
 
-    ``model`` is the path of a model file; by default the live model is exported and used.
+    ``model`` is the path of a model file. By default the live model is exported to one; with ``None`` the
+    graph is learned from the searches instead.
     """
     out = output_folder(spark, out_dir, "query_network")
-    if model is None:
+    if model == LIVE_MODEL:
         model = f"{out}/model"
         save_model(live_model(spark, data_dir), model)
     counts = screened_counts(stored_searches(spark, data_dir), SEARCH_WIDTH, f"{out}/quarantine")
@@ -91,7 +101,7 @@ def empirical_joint(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Store the observed share of every distinct search, the ground truth that models are compared with."""
     out = output_folder(spark, out_dir, "empirical_joint")
     counts = screened_counts(stored_searches(spark, data_dir), SEARCH_WIDTH, f"{out}/quarantine")
-    stored = store(pack(counting.empirical_joint(counts), counts.variables, split_target=False), f"{out}/probabilities")
+    stored = store(stored_form(counting.empirical_joint(counts), counts, "n"), f"{out}/probabilities")
     return stored.select(joined("features").alias("assignment"), "n", "probability")
 
 
@@ -102,9 +112,8 @@ def sampled_network_query(
     out = output_folder(spark, out_dir, "sampled_network_query")
     sample = sample_counts(search_counts(spark, data_dir, ["dt"]), rate, seed)
     joint = network.joint_probability(sample, live_model(spark, data_dir))
-    rows = pack(joint, sample.variables, split_target=False).selectExpr("dt", "features", "n AS sampled", "probability")
-    stored = store(rows, f"{out}/probabilities", ["dt"])
-    return stored.select("dt", joined("features").alias("assignment"), "sampled", "probability")
+    stored = store(stored_form(joint, sample, "n"), f"{out}/probabilities", ["dt"])
+    return stored.select("dt", joined("features").alias("assignment"), F.col("n").alias("sampled"), "probability")
 
 
 def validate_odds(
@@ -126,7 +135,8 @@ def marginalize_probabilities(
     if unknown := set(keep) - set(names):
         raise ValueError(f"unknown variables {sorted(unknown)}; choose from {names}")
     usable = usable_probabilities(read_table(spark, data_dir, "stored_probabilities"), SEARCH_WIDTH)
-    return odds.marginalize(usable.withColumnsRenamed(dict(zip(variable_columns(SEARCH_WIDTH), names))), ["run_id", *keep])
+    named = usable.withColumnsRenamed(dict(zip(variable_columns(SEARCH_WIDTH), names)))
+    return odds.marginalize(named, ["run_id", *keep])
 
 
 def capped_odds(spark: SparkSession, data_dir: str, *, pool_size: int = odds.RIVAL_POOL) -> DataFrame:

@@ -65,7 +65,9 @@ def resolve_named_tables(
 
     def describe(source: str, name: str, table: DataFrame | None) -> DataFrame:
         if table is None:
-            facts = spark.range(1).selectExpr("false AS found", "bigint(NULL) AS row_count", "int(NULL) AS column_count")
+            facts = spark.range(1).selectExpr(
+                "false AS found", "bigint(NULL) AS row_count", "int(NULL) AS column_count"
+            )
         else:
             facts = table.selectExpr("true AS found", "count(*) AS row_count", f"{len(table.columns)} AS column_count")
         return facts.select(F.lit(source).alias("source"), F.lit(name).alias("table_name"), "*")
@@ -88,7 +90,10 @@ def scan_period(
     """Lay the observations out by period and region, and summarise what each request finds in its own folders."""
     folder = f"{output_folder(spark, out_dir, 'scan_period')}/observations"
     stored = store(read_table(spark, data_dir, "observations"), folder, ["dt", "dest"], gather=False)
-    found = (in_periods(stored, [label], region).withColumn("request", F.lit(name)) for name, (label, region) in requests.items())
+    found = (
+        in_periods(stored, [label], region).withColumn("request", F.lit(name))
+        for name, (label, region) in requests.items()
+    )
     return (
         reduce(DataFrame.union, found)
         .groupBy("request", "dest")

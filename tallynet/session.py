@@ -11,7 +11,9 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
     # Batch work wants throughput rather than short pauses. Under spark-submit the JVM is already running.
-    "spark.driver.defaultJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    ),
     # Lets Spark remove a checkpoint's files once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression more than doubles the time needed to build a plan.
@@ -28,7 +30,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
     defaults = {BROADCAST_SETTING: "64m"}
     if is_local(spark):
+        # One machine wants a partition per core, even when the files are small.
         defaults[SHUFFLE_SETTING] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.files.openCostInBytes"] = "512k"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

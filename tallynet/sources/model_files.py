@@ -16,7 +16,8 @@ FILE_FIELDS = {
 
 def file_rows(nodes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Nodes under the file's keys, after the columns ``keys`` that tell several models apart."""
-    return nodes.selectExpr(*keys, *(f"CAST({column} AS {kind}) AS {key}" for key, (column, kind) in FILE_FIELDS.items()))
+    fields = (f"CAST({column} AS {kind}) AS {key}" for key, (column, kind) in FILE_FIELDS.items())
+    return nodes.selectExpr(*keys, *fields)
 
 
 def read_models(spark: SparkSession, path: str, key_schema: Sequence[str] = ()) -> DataFrame:
@@ -29,9 +30,9 @@ def read_models(spark: SparkSession, path: str, key_schema: Sequence[str] = ())
     return lines.withColumnsRenamed({key: column for key, (column, _) in FILE_FIELDS.items()})
 
 
-def save_model(nodes: DataFrame, path: str) -> DataFrame:
-    """Overwrite a folder with the single file of one model, and return the nodes as read back."""
-    file_rows(nodes).repartition(1).sortWithinPartitions("_1").write.json(path, mode="overwrite")
+def save_model(nodes: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write a folder with the single file of one model, and return the nodes as read back."""
+    file_rows(nodes).repartition(1).sortWithinPartitions("_1").write.json(path, mode)
     return read_models(nodes.sparkSession, path)
 
 

@@ -33,7 +33,8 @@ class SnapshotTable:
 
     def _manifest(self) -> dict[str, Any]:
         names = self._storage.names(self.path)
-        for version in sorted((int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)), reverse=True):
+        versions = (int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION))
+        for version in sorted(versions, reverse=True):
             manifest = f"{self.path}/{_VERSION}{version}/{_MANIFEST}"
             if self._storage.exists(manifest):
                 return json.loads(self._storage.read_text(manifest))

@@ -59,7 +59,8 @@ class CatalogTables(Tables):
         return self.spark.table(table) if self.spark.catalog.tableExists(table) else None
 
     def create_database(self, location: str) -> None:
-        self.spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :location", {"name": self.database, "location": location})
+        values = {"name": self.database, "location": location}
+        self.spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :location", values)
 
     def register(self, name: str, path: str, schema: StructType | None = None) -> None:
         """Make a Parquet folder known as an external table; the catalog does not own its files."""

@@ -12,11 +12,11 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallynet.operators.joins import lookup
-from tallynet.operators.sampling import in_batches
+from tallynet.operators.sampling import batch_number
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.folders import write_folder
 from tallynet.sources.snapshots import SnapshotTable
-from tallynet.workspace import checkpoint, measure
+from tallynet.workspace import checkpoint, measure, spread
 
 DELIVERIES = 3
 MAX_BATCH_BYTES = 1 << 40
@@ -97,7 +97,8 @@ def replay(
     if storage.exists(inbox):
         consume(inbox)
     else:
-        writer(in_batches(table, order, deliveries)).partitionBy("batch").save(outbox)
+        parts = spread(table).withColumn("batch", batch_number(table, order, deliveries))
+        writer(parts).partitionBy("batch").save(outbox)
     for number in range(deliveries):
         if storage.exists(part := f"{outbox}/batch={number}"):
             storage.move(part, f"{inbox}/delivery-{number}")

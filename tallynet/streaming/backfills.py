@@ -32,7 +32,7 @@ from tallynet.streaming import searches
 from tallynet.streaming.arrivals import replay
 from tallynet.streaming.clicks import ClickOutcomes
 from tallynet.streaming.raw_files import CodedFiles
-from tallynet.workspace import output_folder, spread
+from tallynet.workspace import output_folder
 
 
 def _backfill(stream: searches.ObservationStream, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def stream_encode_files(
     past = players(spark, data_dir, "season").where(~in_season(season))
     save_encoder(fit_encoder(past, PLAYERS.features), f"{out}/encoder")
 
-    files = PLAYERS.with_headers(spread(read_table(spark, data_dir, "player_stats")))
+    files = PLAYERS.with_headers(read_table(spark, data_dir, "player_stats"))
     stream = CodedFiles(spark, out, PLAYERS, files.columns, load_encoder(spark, f"{out}/encoder"), ["row_id", "season"])
     replay(files, "row_id", out, stream.consume, writer=csv_writer)
     return stream.misfits("season")

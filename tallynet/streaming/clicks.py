@@ -39,7 +39,8 @@ class ClickOutcomes:
         bucketed = batch.withColumn("bucket", F.expr(f"int(pmod(click_id div {IDS_PER_RUN}, {BUCKETS}))"))
         offered = checkpoint(current_clicks(bucketed)).select("bucket", "click_id", F.struct(*_FIELDS).alias("new"))
         stored = self.clicks.touched_by(offered).select("click_id", F.struct(*_FIELDS).alias("old"))
-        changes = checkpoint(offered.join(stored, "click_id", "left").where("old IS NULL OR new.revision > old.revision"))
+        compared = offered.join(stored, "click_id", "left")
+        changes = checkpoint(compared.where("old IS NULL OR new.revision > old.revision"))
         if awaits(self.counts, batch_id):
             self.counts.add(_count_changes(changes), ["partner", "hotel_id"], batch_id)
         self.clicks.upsert(changes.select("bucket", "click_id", "new.*"), ["click_id"], batch_id)

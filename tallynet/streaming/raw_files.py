@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallynet.functions.constants import constant
 from tallynet.operators.encoding import Encoder, encode, flag_unfitted, target_code
 from tallynet.sources.csv_files import READ_OPTIONS, RawLayout
 from tallynet.streaming.arrivals import append_batch, drain, inbox_reader, read_batches
@@ -44,13 +45,16 @@ class CodedFiles:
 
     def current(self) -> DataFrame:
         """The rows coded so far, each with the ``flags`` of its features."""
-        return read_batches(self.spark, f"{self.out}/coded", ", ".join([*(f"{name} STRING" for name in self.carried), _CODED]))
+        schema = ", ".join([*(f"{name} STRING" for name in self.carried), _CODED])
+        return read_batches(self.spark, f"{self.out}/coded", schema)
 
     def misfits(self, by: str) -> DataFrame:
         """``(by, column_name, n, missing, outside)``. A rising ``outside`` is the cue to fit the encoder again."""
+        column_name = constant(self.encoder.spec.columns, "array<string>")[F.col("position")]
         return (
             self.current()
             .select(by, F.posexplode("flags").alias("position", "flag"))
-            .groupBy(by, F.lit(list(self.encoder.spec.columns))[F.col("position")].alias("column_name"))
-            .agg(F.count("*").alias("n"), F.count_if("flag.missing").alias("missing"), F.count_if("flag.outside").alias("outside"))
+            .groupBy(by, "position")
+            .agg(F.count("*").alias("n"), *(F.count_if(f"flag.{name}").alias(name) for name in ("missing", "outside")))
+            .select(by, column_name.alias("column_name"), "n", "missing", "outside")
         )

@@ -16,7 +16,14 @@ from tallynet.operators.dependence import edge_scores
 from tallynet.operators.forecasts import with_context
 from tallynet.operators.joins import lookup
 from tallynet.operators.network import Network, normalize
-from tallynet.operators.observations import complete_rows, flatten, has_codes, incomplete_rows, is_complete, shape_status
+from tallynet.operators.observations import (
+    complete_rows,
+    flatten,
+    has_codes,
+    incomplete_rows,
+    is_complete,
+    shape_status,
+)
 from tallynet.sources.folders import write_folder
 from tallynet.sources.schemas import TABLE_SCHEMAS
 from tallynet.sources.snapshots import SnapshotTable
@@ -68,7 +75,8 @@ class JointCounts(ObservationStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if awaits(self.counts, batch_id):
             append_batch(incomplete_rows(batch, self.width), f"{self.out}/quarantine", batch_id)
-            added = batch.where(is_complete(self.width)).selectExpr("dt", "array_append(features, target) AS codes", "1L AS n")
+            complete = batch.where(is_complete(self.width))
+            added = complete.selectExpr("dt", "array_append(features, target) AS codes", "1L AS n")
             self.counts.add(added, ["dt", "codes"], batch_id)
 
     def current(self) -> DataFrame:
@@ -115,7 +123,8 @@ class BookingScores(ObservationStream):
         append_batch(scored.drop("context"), f"{self.out}/scores", batch_id)
 
     def current(self) -> DataFrame:
-        return read_batches(self.spark, f"{self.out}/scores", "obs_id BIGINT, support BIGINT, probability DOUBLE, odds DOUBLE")
+        schema = "obs_id BIGINT, support BIGINT, probability DOUBLE, odds DOUBLE"
+        return read_batches(self.spark, f"{self.out}/scores", schema)
 
 
 class EdgeMonitor(ObservationStream):
@@ -135,9 +144,10 @@ class EdgeMonitor(ObservationStream):
         self.scores = SnapshotTable(spark, f"{out}/scores", "window_start DATE, src INT, dst INT, score DOUBLE")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        timed = complete_rows(batch, self.width).where("event_time IS NOT NULL").withColumn("day", F.to_date("event_time"))
+        timed = complete_rows(batch, self.width).withColumn("day", F.to_date("event_time")).where("day IS NOT NULL")
         if awaits(self.daily, batch_id):
-            added = timed.select(F.trunc("day", "month").alias("month"), "day", self.network.families(), F.lit(1).alias("n"))
+            month = F.trunc("day", "month").alias("month")
+            added = timed.select(month, "day", self.network.families(), F.lit(1).alias("n"))
             self.daily.add(added, ["month", "day", *_FAMILY], batch_id)
         if awaits(self.scores, batch_id):
             days = [day for (day,) in timed.select("day").distinct().collect()]
@@ -161,9 +171,12 @@ class EdgeMonitor(ObservationStream):
 
 
 class PeriodLanding(ObservationStream):
-    """Observations in one-day period folders under ``landed``, and in the side tables ``late`` and ``malformed``."""
+    """Observations in one-day period folders under ``landed``, and in the side tables ``late`` and ``malformed``.
 
-    columns = ("dest", "hotel_id", "event_time")
+    A row's ``dt`` becomes the day of its event. The label that it came with is kept as ``sent_dt``.
+    """
+
+    columns = ("dt", "dest", "hotel_id", "event_time")
     SIDE_TABLES = ("late", "malformed")
 
     def __init__(self, spark: SparkSession, out: str, width: int, late_hours: int = LATE_HOURS):
@@ -176,15 +189,16 @@ class PeriodLanding(ObservationStream):
             .when(F.expr(f"loaded_at > event_time + INTERVAL {self.late_hours} HOURS"), "late")
             .otherwise("landed")
         )
-        rows = batch.withColumn("dt", day_label(F.col("event_time")))
+        rows = batch.withColumnRenamed("dt", "sent_dt").withColumn("dt", day_label(F.col("event_time")))
         landed = rows.where(status == "landed").withColumn("batch", F.lit(batch_id))
         write_folder(landed, f"{self.out}/landed", ["dt", "batch"], keep_others=True)
         for name in self.SIDE_TABLES:
             append_batch(rows.where(status == name), f"{self.out}/{name}", batch_id)
 
     def current(self) -> DataFrame:
+        schema = f"{TABLE_SCHEMAS['observations']}, sent_dt STRING"
         tables = (
-            read_batches(self.spark, f"{self.out}/{name}", TABLE_SCHEMAS["observations"]).withColumn("status", F.lit(name))
+            read_batches(self.spark, f"{self.out}/{name}", schema).withColumn("status", F.lit(name))
             for name in ("landed", *self.SIDE_TABLES)
         )
         return reduce(DataFrame.unionByName, tables)

@@ -125,7 +125,9 @@ def expectation_maximisation(rows, graph, iterations):
     for _ in range(iterations):
         shares = np.zeros_like(product)
         for row, n in Counter(rows).items():
-            completions = tuple(slice(None) if code is None else domain.index(code) for code, domain in zip(row, domains))
+            completions = tuple(
+                slice(None) if code is None else domain.index(code) for code, domain in zip(row, domains)
+            )
             shares[completions] += n * product[completions] / product[completions].sum()
         product, tables = np.ones_like(product), []
         for node, parents in enumerate(graph):

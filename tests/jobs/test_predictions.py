@@ -1,7 +1,7 @@
-from statistics import fmean
+from operator import itemgetter
+from statistics import fmean, median
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallynet.plans import predictions, predictions_sql
 from tallynet.plans.inputs import NEW_SEASON, in_season, players
@@ -26,19 +26,22 @@ def test_matches_sql(spark, data_dir, duck, job, sql):
 def test_imputation_picks_one_of_the_most_probable_completions(spark, data_dir, duck):
     expected = duck.sql(predictions_sql.BEST_COMPLETIONS).fetchall()
     result = predictions.impute_missing_codes(spark, data_dir).collect()
-    assert_rows([(obs_id, gaps, p) for obs_id, gaps, _, p in result], [(obs_id, gaps, p) for obs_id, gaps, _, p in expected])
+    assert_rows(map(itemgetter(0, 1, 3), result), map(itemgetter(0, 1, 3), expected))
     allowed = {obs_id: assignments for obs_id, _, assignments, _ in expected}
     assert all(row.assignment in allowed[row.obs_id] for row in result)
 
 
 def test_predicted_minutes_halve_the_error_of_the_median(spark, data_dir, duck, out):
-    labelled = f"WITH {coded_players()} FROM coded SELECT {{}} WHERE target IS NOT NULL AND season IS {{}} FROM '{NEW_SEASON}'"
-    ((lowest, median, highest),) = duck.sql(labelled.format("min(target), median(target), max(target)", "DISTINCT")).fetchall()
+    sql = f"WITH {coded_players()} SELECT row_id, target, season FROM coded WHERE target IS NOT NULL"
+    labelled = duck.sql(sql).fetchall()
+    past = [target for _, target, season in labelled if season != NEW_SEASON]
     result = predictions.predict_minutes(spark, data_dir, out).collect()
-    assert_rows([row[:2] for row in result], duck.sql(labelled.format("row_id, target", "NOT DISTINCT")).fetchall())
-    assert all(lowest <= row.predicted <= highest for row in result)
-    assert fmean(abs(row.predicted - row.target) for row in result) <= fmean(abs(median - row.target) for row in result) / 2
-
-    unlabelled = players(spark, data_dir, "row_id", "season").where(in_season(NEW_SEASON)).withColumn("mins", F.lit(None))
-    again = dict(predictions.apply_regressor(unlabelled, out, "row_id").collect())
+    assert_rows([row[:2] for row in result], [row[:2] for row in labelled if row[2] == NEW_SEASON])
+    assert {row.predicted for row in result} <= set(past)
+    usual = median(past)
+    error = fmean(abs(row.predicted - row.target) for row in result)
+    assert error <= fmean(abs(usual - row.target) for row in result) / 2
+
+    new_rows = players(spark, data_dir, "row_id", "season").where(in_season(NEW_SEASON))
+    again = dict(predictions.apply_regressor(new_rows.drop("mins"), out, "row_id").collect())
     assert all(again[row.row_id] == row.predicted for row in result)

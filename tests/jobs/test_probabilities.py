@@ -46,7 +46,8 @@ def test_odds_are_stored_as_nested_entries_by_period(spark, data_dir, duck, out)
     assert_matches_sql(probabilities.validate_odds(spark, data_dir, out), duck, probabilities_sql.STORED_ODDS)
     stored = dict(spark.read.parquet(f"{out}/scores").dtypes)
     assert (stored["entry"], stored["score"]) == ("struct<features:array<int>,probability:double>", "double")
-    assert {row.problem for row in spark.read.parquet(f"{out}/quarantine").collect()} == {"bad_codes", "bad_probability"}
+    problems = {row.problem for row in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert problems == {"bad_codes", "bad_probability"}
 
 
 def test_conditional_tables_are_saved_with_their_graph(spark, data_dir, duck, out):

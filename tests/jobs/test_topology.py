@@ -23,7 +23,8 @@ def test_the_learned_graph_is_saved_as_one_model_file(spark, data_dir, duck, out
     lines = model_lines(f"{out}/model")
     assert [list(line) for line in lines] == [["_1", "_2", "_3", "_4", "_5"]] * 9
     assert tuple(line["_3"] for line in lines) == SEARCH_VARIABLES
-    assert spark.read.parquet(f"{out}/quarantine").count() + len(rows) == scalar(duck, "SELECT count(*) FROM observations")
+    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    assert quarantined + len(rows) == scalar(duck, "SELECT count(*) FROM observations")
 
 
 def test_wide_graph(spark, data_dir, duck):
@@ -64,7 +65,9 @@ def test_progress_is_kept_reused_and_tied_to_its_input(spark, out):
 
 def test_each_region_gets_its_own_graph_and_file(spark, data_dir, duck, out):
     regions = search_rows(duck, "dest")
-    expected = [(dest, *row) for dest, rows in regions.items() for row in brute_force.parent_rows(brute_force.learn(rows))]
+    expected = [
+        (dest, *row) for dest, rows in regions.items() for row in brute_force.parent_rows(brute_force.learn(rows))
+    ]
     assert_rows(topology.topology_by_region(spark, data_dir, out), expected)
     assert [len(model_lines(folder)) for folder in Path(out, "models").glob("dest=*")] == [9] * len(regions)
 
@@ -84,7 +87,9 @@ def test_both_column_orders_are_reported_in_the_original_numbers(spark, data_dir
     forward = {(src, dst): score for dst, family in enumerate(brute_force.learn(rows)) for src, score in family.items()}
     renumbered = brute_force.learn([tuple(row[variable] for variable in order) for row in rows])
     backward = {
-        tuple(sorted((order[src], order[dst]))): score for dst, family in enumerate(renumbered) for src, score in family.items()
+        tuple(sorted((order[src], order[dst]))): score
+        for dst, family in enumerate(renumbered)
+        for src, score in family.items()
     }
     expected = [(*pair, forward.get(pair), backward.get(pair)) for pair in forward | backward]
     assert_rows(topology.topology_order_sensitivity(spark, data_dir), expected)
@@ -103,7 +108,8 @@ def test_bootstrap_confidence_is_the_share_of_resamples_that_learn_the_edge(spar
 
 def test_best_bic_parents(spark, data_dir, duck):
     rows = search_rows(duck)
-    expected = [(node, text(parents), bic) for node in range(9) for parents, bic in [brute_force.best_family(rows, node)]]
+    families = (brute_force.best_family(rows, node) for node in range(9))
+    expected = [(node, text(parents), bic) for node, (parents, bic) in enumerate(families)]
     assert_rows(topology.best_bic_topology(spark, data_dir), expected)
 
 

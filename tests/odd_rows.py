@@ -17,8 +17,9 @@ def search(obs_id, features=USUAL, target=0, dt=TRAINING_PERIOD, dest="velmarra"
 
 
 def click(click_id, revision=1, **others):
-    row = {"click_id": click_id, "revision": revision, "partner": "odd", "hotel_id": -1, "origin_code": "", "outcome": 1}
-    return row | {"clickdate": 20230120, "checkin": "20230121", "checkout": "20230123", "received_at": NOON} | others
+    row = {"click_id": click_id, "revision": revision, "partner": "odd", "hotel_id": -1, "origin_code": ""}
+    dates = {"clickdate": 20230120, "checkin": "20230121", "checkout": "20230123", "received_at": NOON}
+    return row | dates | {"outcome": 1} | others
 
 
 def player(row_id, cell="1", **others):
@@ -73,7 +74,8 @@ _WINDOWS = [
     for first, last in [(20230120, 20230120), (20230121, 20230119), (20230101, 20230201), (20230121, 20230120)]
 ] + [{}]
 
-_CELLS = [".5", "5.", "-0", "0", "1e999", "1e-999", "1d", "0x10", "٣", "\t1", "1\n", "1\r", "+", ".", " ", 'a"b', "c\\", "😀", "�"]
+_CELLS = [".5", "5.", "-0", "0", "1e999", "1e-999", "1d", "0x10", "٣", "\t1", "1\n", "1\r", "+", "."]
+_CELLS += [" ", 'a"b', "c\\", "\N{GRINNING FACE}", "\N{REPLACEMENT CHARACTER}"]
 _DATES = ["MARCH 4, 1990", "Mar 4, 1990", "February 29, 1900", "March 4, 1990\n", "October 10, 1582", "May 00, 2000"]
 _PLAYERS = [
     *(player(-1 - number, cell) for number, cell in enumerate(_CELLS)),
@@ -107,7 +109,7 @@ _FILES = [
     [line(0, [1]), line(1, [0]), line(2, [1]), line(3, [2, 4]), line(4, [3, 9, 9])],
     ["", "   "],
     [line(0), line(1, [0], _3="é\n\"", extra={"_1": [None]}), ' { "_5":[1e2],"_4":[0],"_3":"","_2":1,"_1":2 } '],
-    [line(0) + " trailing", line(0) + line(0), line(0) + "," + line(0), f"[{line(0)}]", line(0) + "]", "null", "7", "\t"],
+    [line(0) + ending for ending in (" trailing", line(0), f",{line(0)}", "]")] + [f"[{line(0)}]", "null", "7", "\t"],
     [line("0"), line(0.5), line(2**31), line(True), line(0, _2=None), line(0, _3=5), line(0, _3={}), line(0, _3=["x"])],
     [line(0, ["1"]), line(0, [1.5]), line(0, [None]), line(0, [[1]]), line(0, _4=1), line(0, [1, "a", 2])],
     [line(0, [0], _5=[score]) for score in ["6", "NaN", math.nan, math.inf, True, {}]] + [line(0).replace('"', "'")],
@@ -136,7 +138,10 @@ _PROBABILITIES = [
 ODD_ROWS = {
     "observations": _OBSERVATIONS,
     "partner_clicks": _CLICKS,
-    "hotels": [{"hotel_id": -1, "star_rating": math.nan}, {"hotel_id": -2, "star_rating": math.inf, "destination_code": ""}],
+    "hotels": [
+        {"hotel_id": -1, "star_rating": math.nan},
+        {"hotel_id": -2, "star_rating": math.inf, "destination_code": ""},
+    ],
     "click_windows": _WINDOWS,
     "player_stats": _PLAYERS,
     "model_nodes": _NODES,

@@ -18,6 +18,12 @@ def test_deciles_and_frequency_ranks(spark, any_size):
     assert_rows(encode(raw.where("`a.b%` IN ('1', '20')"), encoder).select("features"), [([0, 0],), ([9, 4],)])
 
 
+def test_sketched_splits_of_a_continuous_column(spark):
+    raw = spark.range(100_001).selectExpr("id / 1000 AS value")
+    encoder = fit_encoder(raw, FeatureSpec(("value",), buckets=4, accuracy=1000))
+    assert encoder.splits["value"] == pytest.approx([0, 25, 50, 75, 100], abs=0.1)
+
+
 def test_codes_agree_with_the_mllib_transformers(spark):
     generator = random.Random(3)
     rows = [(generator.choice("aaabbcde"), float(generator.randrange(40))) for _ in range(300)]

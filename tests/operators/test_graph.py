@@ -30,7 +30,9 @@ def test_cycles_in_random_graphs(spark, any_size):
     generator = random.Random(8)
     graphs = [{node: generator.sample(range(10), generator.randrange(3)) for node in range(10)} for _ in range(60)]
     edges = [(number, src, dst, 0.0) for number, g in enumerate(graphs) for dst in g for src in g[dst]]
-    expected = [(number, node) for number, g in enumerate(graphs) for node in g if node in brute_force.ancestors(g, node)]
+    expected = [
+        (number, node) for number, g in enumerate(graphs) for node in g if node in brute_force.ancestors(g, node)
+    ]
     assert_rows(paths.cyclic_nodes(frame(spark, edges, EDGES)), expected)
 
 
@@ -40,3 +42,8 @@ def test_a_collider_is_opened_by_its_descendant(spark):
     tests = [(1, 0, [], [1]), (2, 0, [3], [1, 3]), (3, 3, [2], [0, 1, 2]), (4, 3, [], [0])]
     requests = frame(spark, tests, "test_id INT, x INT, set1 ARRAY<INT>, set2 ARRAY<INT>")
     assert_rows(paths.d_separation(nodes, requests, 4), [(1, 1, True), (1, 2, False), (1, 3, True), (1, 4, False)])
+
+
+def test_a_very_long_ring_is_found_without_listing_its_pairs(spark):
+    ring = spark.range(50_000).selectExpr("1L AS model_id", "int(id) AS src", "int((id + 1) % 50000) AS dst")
+    assert paths.cyclic_nodes(ring).count() == 50_000

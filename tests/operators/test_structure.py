@@ -23,6 +23,13 @@ def test_the_chain_is_recovered(spark):
     assert nodes[2].scores + nodes[3].scores == pytest.approx([6.531966, 4.898975])
 
 
+def test_zero_cells_can_carry_an_edge_over_the_threshold(spark):
+    counts = counts_of(spark, COPY)
+    without, including = (max(learn_structure(counts, "yx", 8, zeros).collect()).scores for zeros in (False, True))
+    assert without == []
+    assert including == pytest.approx([8.164958])
+
+
 def test_groups_thresholds_and_orders_are_searched_together(spark):
     groups = {None: entangled(1, 400, 7), 1: entangled(2, 40, 7), 2: [(0,) * 7]}
     counts = counts_of(spark, [(g, *row) for g, rows in groups.items() for row in rows], grouped=True)
@@ -44,7 +51,7 @@ def test_blocks_shrink_and_fall_back_to_joins_when_groups_would_be_too_large(spa
         states = [search.start()]
         while not search.finished(states[-1]):
             states.append(search.advance(states[-1]))
-    assert any(state.metrics["oversized"] for state in states)
+    assert any(state.metrics["single"] for state in states)
     assert max(state.metrics["depth"] for state in states) == 2
     assert_rows(search_log(states[-1].frame).drop("search", "threshold"), brute_force.search_log(rows, 3))
 

@@ -2,6 +2,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallynet.cli import jobs, main
 from tests.examples import CHAIN
@@ -28,10 +29,13 @@ def test_stages_run_on_any_csv_and_the_model_can_be_pruned_and_drawn(spark, tmp_
     (tmp_path / "raw/part.csv").write_text("\n".join(["Z,A,b.1 %,T", *lines]))
     (tmp_path / "layout.toml").write_text('features = ["z", "a", "b.1 %"]\ncategories = ["a"]\ntarget = "t"')
     main(["stage", "all", "--data", str(tmp_path), "--out", out, "--layout", str(tmp_path / "layout.toml")])
-    assert sorted(row.score for row in spark.read.parquet(f"{out}/scores").collect()) == pytest.approx([0.25] * 4 + [4] * 4)
+    scores = sorted(row.score for row in spark.read.parquet(f"{out}/scores").collect())
+    assert scores == pytest.approx([0.25] * 4 + [4] * 4)
 
-    main(["prune", "-i", f"{out}/model", "-t", "5", "-o", f"{out}/model"])
-    (model,) = Path(out, "model").glob("*.json")
+    main(["prune", "-i", f"{out}/model", "-t", "5", "-o", f"{out}/pruned"])
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["prune", "-i", f"{out}/model", "-t", "5", "-o", out])
+    (model,) = Path(out, "pruned").glob("*.json")
     assert [json.loads(line)["_4"] for line in model.read_text().splitlines()] == [[], [], [1], []]
 
     main(["export", "-i", str(model), "-t", "0", "-o", f"{out}/dot"])

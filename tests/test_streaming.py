@@ -60,7 +60,8 @@ def test_landed_rows_are_not_doubled_by_a_replay(spark, inbox, out, monkeypatch)
     consume_and_stop_after(stream, inbox, stream, "apply", monkeypatch)
     deliver_searches(spark, inbox, (1, 0, 0, 0), (3, 0, 0, 0))
     stream.consume(inbox)
-    expected = [(1, "20230131-20230131", "landed"), (2, "20230201-20230201", "malformed"), (3, "20230131-20230131", "landed")]
+    first, second = "20230131-20230131", "20230201-20230201"
+    expected = [(1, first, "landed"), (2, second, "malformed"), (3, first, "landed")]
     assert_rows(stream.current().select("obs_id", "dt", "status"), expected)
 
 
