@@ -225,7 +225,9 @@ def encode(raw: DataFrame, encoder: Encoder) -> DataFrame:
             F.col("category").alias("_category"), F.col("code").alias(name)
         )
         category = fill_missing(F.col(f"`{column}`").cast("string"))
-        coded = lookup(coded.withColumn("_category", category), codes, ["_category"], "left")
+        # If the columns' codes are too large together, each is measured on its own.
+        table = codes if codes.fits_broadcast else codes.frame
+        coded = lookup(coded.withColumn("_category", category), table, ["_category"], "left")
         category_columns.append(name)
 
     buckets = F.zip_with(_numbers(encoder), _from_splits(encoder, bucket_starts), bucketize)

@@ -39,14 +39,15 @@ def for_each(rows: DataFrame, items: DataFrame | Measured) -> DataFrame:
         listed = items.frame.coalesce(1).agg(F.collect_list(F.struct("*"))).scalar()
         return rows.select("*", F.inline(listed))
     ways = task_count(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(_salt(rows), F.lit(ways)))
+    salted = rows.withColumn("_salt", F.pmod(row_salt(rows), F.lit(ways)))
     copies = items.frame.withColumn("_salt", F.expr(f"explode(sequence(0L, {ways - 1}L))"))
     return salted.join(copies, "_salt").drop("_salt")
 
 
-def _salt(rows: DataFrame) -> Column:
-    """The partition number separates identical rows, and unlike a random number it survives a retry."""
-    return F.xxhash64(F.spark_partition_id(), *(f"`{name}`" for name in rows.columns))
+def row_salt(rows: DataFrame) -> Column:
+    """A hash that scatters rows. The partition number separates copies, and unlike ``rand`` survives a retry."""
+    hashable = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -58,7 +59,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     splits = F.broadcast(hot.frame.select(*keys, F.ceil(share * tasks).alias("_ways")))
 
     salted = join_on(rows, splits, keys, "left").withColumn(
-        "_salt", F.when(F.col("_ways") > 1, F.pmod(_salt(rows), "_ways")).otherwise(0)
+        "_salt", F.when(F.col("_ways") > 1, F.pmod(row_salt(rows), "_ways")).otherwise(0)
     )
     copies = join_on(table, splits, keys, "left").withColumn(
         "_salt", F.expr("explode(sequence(0L, coalesce(_ways, 1) - 1))")

@@ -7,7 +7,7 @@ from tallynet.functions.draws import poisson, uniform
 from tallynet.operators.counts import CountTable, count_assignments
 from tallynet.workspace import spread, task_count
 
-DRAWS_PER_CHUNK = 10_000
+DRAWS_PER_CHUNK = 250_000
 
 
 def _check_rate(rate: float) -> None:

@@ -1,6 +1,6 @@
 """Group totals, running totals and ranks that never put a large group into one task.
 
-Each operator uses a plain window when the groups are known to be small, and otherwise splits the work.
+Groups within the limit go through a plain window. The few that exceed it are found by counting, and split.
 """
 
 from collections.abc import Mapping, Sequence
@@ -8,77 +8,91 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallynet.operators.joins import lookup
+from tallynet.operators.joins import lookup, row_salt
 from tallynet.workspace import Measured, checkpoint, group_limit, measure, task_count
 
+Order = Sequence[Column | str]
 
-def with_totals(
-    frame: DataFrame, value: str, totals: Mapping[str, Sequence[str]], largest_group: float
-) -> DataFrame:
+
+def _large_groups(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> Measured:
+    sizes = frame.groupBy(*keys).agg(F.count("*").alias("_size"), *aggregates)
+    return measure(sizes.where(F.col("_size") > group_limit(frame.sparkSession)))
+
+
+def with_totals(frame: DataFrame, value: str, totals: Mapping[str, Sequence[str]], largest_group: float) -> DataFrame:
     """Add, under each name in ``totals``, the sum of ``value`` over the rows that share those keys.
 
-    ``largest_group`` is an upper bound on the rows in any one group. List the coarsest keys first: finer
-    totals then reuse their partitioning.
+    ``largest_group`` is an upper bound on the rows in any one group; within the limit, nothing needs to be
+    counted. List the coarsest keys first: finer totals then reuse their partitioning.
     """
     if largest_group <= group_limit(frame.sparkSession):
-        return frame.withColumns(
-            {name: F.sum(value).over(Window.partitionBy(*keys)) for name, keys in totals.items()}
-        )
+        return frame.withColumns({name: F.sum(value).over(Window.partitionBy(*keys)) for name, keys in totals.items()})
+
     result = stored = checkpoint(frame)
     for name, keys in totals.items():
-        result = lookup(result, stored.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
+        large = _large_groups(stored, keys, F.sum(value).alias("_total"))
+        total = F.sum(value).over(Window.partitionBy(*keys))
+        if large.rows:
+            # A large group's rows get their total from the aggregate, so the window may scatter them.
+            result = lookup(result, large, keys, "left")
+            result = result.withColumn("_scatter", F.when(F.col("_size").isNotNull(), row_salt(stored)))
+            total = F.coalesce("_total", F.sum(value).over(Window.partitionBy(*keys, "_scatter")))
+        result = result.withColumn(name, total).drop("_size", "_total", "_scatter")
     return result
 
 
 def running_totals(
-    frame: DataFrame | Measured,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    values: Mapping[str, Column],
+    frame: DataFrame | Measured, by: Sequence[str], order: Order, values: Mapping[str, Column]
 ) -> DataFrame:
-    """Add ``<name>_running`` (up to and including the row) and ``<name>_total`` for each of ``values``.
-
-    A large table is cut into sorted slices. Each slice is summed by its own task and shifted by the sums
-    of the slices before it.
-    """
+    """Add ``<name>_running`` (up to and including the row) and ``<name>_total`` for each of ``values``."""
     table = frame if isinstance(frame, Measured) else measure(frame)
-    spark = table.frame.sparkSession
-    if table.rows <= group_limit(spark):
-        group = Window.partitionBy(*by).orderBy(*order)
-        return table.frame.withColumns(
-            _sums("running", values, group.rowsBetween(Window.unboundedPreceding, 0))
-            | _sums("total", values, group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        )
+    if table.rows > group_limit(table.frame.sparkSession) and (large := _large_groups(table.frame, by)).rows:
+        sized = lookup(table.frame, large, by, "left")
+        whole = _in_one_window(sized.where("_size IS NULL"), by, order, values)
+        return whole.unionByName(_in_slices(sized.where("_size IS NOT NULL"), by, order, values)).drop("_size")
+    return _in_one_window(table.frame, by, order, values)
+
+
+def _sums(suffix: str, values: Mapping[str, Column], window: WindowSpec, last_row: int) -> dict[str, Column]:
+    rows = window.rowsBetween(Window.unboundedPreceding, last_row)
+    return {f"{name}_{suffix}": F.sum(value).over(rows) for name, value in values.items()}
 
+
+def _in_one_window(frame: DataFrame, by: Sequence[str], order: Order, values: Mapping[str, Column]) -> DataFrame:
+    group = Window.partitionBy(*by).orderBy(*order)
+    running = _sums("running", values, group, Window.currentRow)
+    return frame.withColumns(running | _sums("total", values, group, Window.unboundedFollowing))
+
+
+def _in_slices(frame: DataFrame, by: Sequence[str], order: Order, values: Mapping[str, Column]) -> DataFrame:
+    """Cut the sorted rows into slices, sum each in its own task, and shift it by the slices before it."""
     # Range boundaries come from a sample; the checkpoint makes both readers see the same slices.
-    ranged = table.frame.repartitionByRange(task_count(spark), *by, *order)
+    ranged = frame.repartitionByRange(task_count(frame.sparkSession), *by, *order)
     sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
-    slice_sums = sliced.groupBy(*by, "_slice").agg(*(F.sum(v).alias(f"_{name}") for name, v in values.items()))
-    sums = {name: F.col(f"_{name}") for name in values}
+    piece = [*by, "_slice"]
+
     slices = Window.partitionBy(*by).orderBy("_slice")
-    offsets = slice_sums.withColumns(
-        _sums("offset", sums, slices.rowsBetween(Window.unboundedPreceding, -1))
-        | _sums("total", sums, slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    )
-    within = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    slice_sums = {name: F.sum(value) for name, value in values.items()}
+    shifts = _sums("offset", slice_sums, slices, -1) | _sums("total", slice_sums, slices, Window.unboundedFollowing)
+    offsets = sliced.groupBy(*piece).agg(*(shift.alias(name) for name, shift in shifts.items()))
+
+    within = _sums("running", values, Window.partitionBy(*piece).orderBy(*order), Window.currentRow)
+    shifted = {f"{name}_running": F.expr(f"{name}_running + coalesce({name}_offset, 0)") for name in values}
     return (
-        lookup(sliced.withColumns(_sums("running", values, within)), offsets, [*by, "_slice"])
-        .withColumns({f"{name}_running": F.expr(f"{name}_running + coalesce({name}_offset, 0)") for name in values})
-        .drop("_slice", *(f"_{name}" for name in values), *(f"{name}_offset" for name in values))
+        lookup(sliced, offsets, piece)
+        .withColumns(within)
+        .withColumns(shifted)
+        .drop("_slice", *(f"{name}_offset" for name in values))
     )
 
 
-def _sums(suffix: str, values: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
-    return {f"{name}_{suffix}": F.sum(value).over(window) for name, value in values.items()}
-
-
 def weighted_median(frame: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
     """``(*by, median)``: the lowest ``value`` up to which at least half of the group's weight lies."""
     running = running_totals(frame, by, [value], {"weight": F.col(weight)})
     return running.where("2 * weight_running >= weight_total").groupBy(*by).agg(F.min(value).alias("median"))
 
 
-def with_rank(frame: DataFrame | Measured, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def with_rank(frame: DataFrame | Measured, by: Sequence[str], order: Order) -> DataFrame:
     """Add each row's ``rank`` in its group, counted from 1 without gaps, and the ``group_size``."""
     ranked = running_totals(frame, by, order, {"rows": F.lit(1)})
     return ranked.withColumnsRenamed({"rows_running": "rank", "rows_total": "group_size"})

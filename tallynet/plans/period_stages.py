@@ -21,7 +21,7 @@ from tallynet.plans.inputs import SEARCH_VARIABLES, SEARCH_WIDTH
 from tallynet.plans.modes import ALL_STAGES, RunMode
 from tallynet.plans.probabilities import odds_report, scored_entries, stored_form, with_empirical
 from tallynet.sources.filesystem import Storage
-from tallynet.sources.folders import in_periods, period_folder, period_label, replace_periods
+from tallynet.sources.folders import in_periods, period_folder, period_label, read_folders, replace_periods
 from tallynet.sources.model_files import file_rows, read_models
 from tallynet.sources.schemas import check_observations
 from tallynet.sources.tables import FolderTables, read_table
@@ -93,10 +93,8 @@ class PeriodStages:
 
     def read(self, name: str, periods: Sequence[str]) -> DataFrame:
         """What a stage stored as Parquet for the periods. No other folder is listed."""
-        reader = self.spark.read.schema(f"{_SCHEMAS[name]}, dt STRING, dest STRING")
-        if periods:
-            reader = reader.option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*(self._folder(name, period) for period in periods))
+        folders = [self._folder(name, period) for period in periods]
+        return read_folders(self.spark, f"{_SCHEMAS[name]}, dt STRING, dest STRING", f"{self.root}/{name}", folders)
 
     def _stages(self) -> dict[RunMode, _Stage]:
         return {

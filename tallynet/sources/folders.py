@@ -3,8 +3,9 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -23,6 +24,14 @@ def write_folder(
     writer.parquet(path, "overwrite", list(partition_by))
 
 
+def read_folders(spark: SparkSession, schema: str, root: str, folders: Sequence[str]) -> DataFrame:
+    """Read some Parquet folders at or below ``root``, possibly none, without listing the others."""
+    fields = StructType.fromDDL(schema)
+    if not folders:
+        return spark.range(0).to(fields)
+    return spark.read.schema(fields).option("basePath", root).parquet(*folders).select(fields.names)
+
+
 def store(frame: DataFrame, path: str, partition_by: Sequence[str] = (), gather: bool = True) -> DataFrame:
     """Overwrite a Parquet folder, and return its contents as stored."""
     write_folder(frame, path, partition_by, gather)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallynet.operators.joins import join_on
 from tallynet.sources.filesystem import Storage
-from tallynet.sources.folders import write_folder
+from tallynet.sources.folders import read_folders, write_folder
 
 _MANIFEST = "_manifest.json"
 _VERSION = "version="
@@ -27,7 +27,8 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str | None = None):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
+        self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
         self.partition = partition
         self._storage = Storage(spark)
 
@@ -48,10 +49,7 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         """The current rows. Later updates do not change the returned DataFrame."""
         folders = [f"{self.path}/{_VERSION}{version}/{name}" for name, version in self._manifest()["folders"].items()]
-        reader = self.spark.read.schema(self.schema)
-        if folders and self.partition:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*folders).select(self.schema.names)
+        return read_folders(self.spark, self.schema, self.path, folders)
 
     def touched_by(self, changes: DataFrame) -> DataFrame:
         """The current rows of the partitions that ``changes`` has rows for."""
@@ -65,7 +63,7 @@ class SnapshotTable:
         previous = self._manifest()
         version = previous["version"] + 1
         folder = f"{self.path}/{_VERSION}{version}"
-        write_folder(rows.select(self.schema.names), folder, [self.partition] if self.partition else [])
+        write_folder(rows.select(self.columns), folder, [self.partition] if self.partition else [])
         written = [""]
         if self.partition:
             written = [name for name in self._storage.names(folder) if name.startswith(f"{self.partition}=")]
@@ -79,5 +77,5 @@ class SnapshotTable:
 
     def add(self, changes: DataFrame, key: Sequence[str], note: Any) -> None:
         """Add the columns of ``changes`` outside the key to those of the stored rows, inserting new keys."""
-        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in key)
+        sums = (F.sum(name).alias(name) for name in self.columns if name not in key)
         self.commit(self.touched_by(changes).unionByName(changes).groupBy(*key).agg(*sums), note)

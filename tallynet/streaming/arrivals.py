@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tallynet.operators.joins import lookup
 from tallynet.operators.sampling import batch_number
 from tallynet.sources.filesystem import Storage
-from tallynet.sources.folders import write_folder
+from tallynet.sources.folders import read_folders, write_folder
 from tallynet.sources.snapshots import SnapshotTable
 from tallynet.workspace import checkpoint, measure, spread
 
@@ -46,7 +46,7 @@ def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
     """The rows appended to a table, or only those of the batches ``before`` one; none if no batch has come."""
-    rows = spark.read.schema(f"{schema}, batch BIGINT").parquet(*filter(Storage(spark).exists, [folder]))
+    rows = read_folders(spark, f"{schema}, batch BIGINT", folder, [folder] if Storage(spark).exists(folder) else [])
     return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 

@@ -51,12 +51,12 @@ def test_samples_depend_on_the_seed_alone(spark):
 
 
 def test_copies_are_sampled_one_by_one_whatever_the_layout(spark):
-    rows = frame(spark, [(0, 95_001), (1, 4_999)], "code INT, weight LONG")
+    rows = frame(spark, [(0, 995_001), (1, 4_999)], "code INT, weight LONG")
     first, second = (
         sampling.sample_counts(count_assignments(table, ["code"], weight="weight"), 0.8, seed=4)
         for table in (rows, rows.repartition(3))
     )
-    assert first.total == pytest.approx(80_000, abs=500)
+    assert first.total == pytest.approx(800_000, abs=1500)
     assert fingerprint(first) == fingerprint(second)
 
 

@@ -12,7 +12,7 @@ SPREAD_OUT = LARGE_DATA_SETTINGS | {"spark.sql.adaptive.enabled": "false", "spar
 
 
 def largest_share(result):
-    sizes = Counter(task for (task,) in result.select(F.spark_partition_id()).collect())
+    sizes = Counter(task for task, *_ in result.select(F.spark_partition_id(), "*").collect())
     return max(sizes.values()) / sizes.total()
 
 
@@ -32,16 +32,16 @@ def test_a_table_beyond_the_limit_is_not_broadcast_and_its_hot_key_is_split(spar
 
 
 def test_for_each_is_never_a_nested_loop(spark, any_size, capsys):
-    result = for_each(spark.range(3), frame(spark, [("a",), ("b",)], "item STRING"))
-    assert_rows(result, [(number, item) for number in range(3) for item in "ab"])
+    result = for_each(spark.range(3).selectExpr("map(1, id) AS entries"), frame(spark, [("a",), ("b",)], "item STRING"))
+    assert_rows(result, [({1: number}, item) for number in range(3) for item in "ab"])
     plan = plan_of(result, capsys)
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_totals(spark, any_size):
-    rows = frame(spark, [(None, 1, 1), (None, 1, 2), (None, 2, 4), (7, 1, 8)], "a INT, b INT, n INT")
+    rows = frame(spark, [(None, 1, 1)] * 10 + [(None, 2, 4), (7, 1, 8), (7, 1, 1)], "a INT, b INT, n INT")
     result = with_totals(rows, "n", {"by_a": ["a"], "by_both": ["a", "b"]}, largest_group=100)
-    assert_rows(result, [(None, 1, 1, 7, 3), (None, 1, 2, 7, 3), (None, 2, 4, 7, 4), (7, 1, 8, 8, 8)])
+    assert_rows(result, [(None, 1, 1, 14, 10)] * 10 + [(None, 2, 4, 14, 4), (7, 1, 8, 9, 9), (7, 1, 1, 9, 9)])
 
 
 def test_running_totals_ranks_and_medians(spark, any_size):
@@ -53,6 +53,8 @@ def test_running_totals_ranks_and_medians(spark, any_size):
     assert_rows(weighted_median(rows, ["g"], "value", "value"), [(None, 29), (1, 5)])
 
 
-def test_one_large_group_is_ranked_by_many_tasks(spark):
+def test_one_large_group_is_ranked_and_totalled_by_many_tasks(spark):
+    rows = spark.range(8000).withColumn("g", F.lit(1))
     with settings(spark, SPREAD_OUT):
-        assert largest_share(with_rank(spark.range(8000).withColumn("g", F.lit(1)), ["g"], ["id"])) < 0.3
+        assert largest_share(with_rank(rows, ["g"], ["id"])) < 0.3
+        assert largest_share(with_totals(rows, "id", {"total": ["g"]}, largest_group=8000)) < 0.3

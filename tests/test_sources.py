@@ -75,7 +75,7 @@ def table(spark, out):
 
 
 def changes(table, *rows):
-    return frame(table.spark, rows, table.schema.toDDL())
+    return frame(table.spark, rows, table.schema)
 
 
 def test_an_update_rewrites_only_the_partitions_it_touches(table):
