@@ -108,7 +108,10 @@ def _run_stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run_period(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = _read_toml(arguments.config) if arguments.config else {}
-    period_stages.run_configured(spark, settings | dict(arguments.set))
+    settings |= arguments.set
+    if "layout" in settings:
+        settings["layout"] = _layout(**settings["layout"])
+    period_stages.run_configured(spark, settings)
 
 
 def _prune(spark: SparkSession, arguments: argparse.Namespace) -> None:

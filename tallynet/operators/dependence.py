@@ -34,6 +34,8 @@ TRIM_PERCENT = 5
 SIGNIFICANCE_LEVEL = 0.02
 NEGLIGIBLE_TAIL = 1e-12
 
+_MASKS = {"base_mask": "set1", "context_mask": "set2", "cell_mask": "array_append(set2, x)"}
+
 
 def check_requests(requests: DataFrame, width: int) -> DataFrame:
     """Sort and deduplicate the sets of requested tests, and add ``problem``, which is null for valid ones."""
@@ -64,10 +66,9 @@ class Batch:
         self.keys = [*counts.by, "test_id"]
         self.scope = [column for column in counts.by if column in tests.columns]
         spans = F.expr(f"array({', '.join(f'{len(codes)}L' for codes in counts.ranges)})")
+        masks = (f"{counts.packing.mask(members)} AS {name}" for name, members in _MASKS.items())
         self.tests: Measured = measure(
-            tests.selectExpr(
-                *self.scope, "test_id", "x", "set1", "set2", f"{counts.packing.mask('array_append(set2, x)')} AS mask"
-            ),
+            tests.selectExpr(*self.scope, "test_id", "x", "set1", "set2", *masks),
             cells_per_base=F.max(domain_size(F.expr("array_append(array_except(set2, set1), x)"), spans)),
         )
 
@@ -76,13 +77,13 @@ class Batch:
         return lookup(rows, self.tests, self.scope)
 
     def describe(self, rows: DataFrame) -> DataFrame:
-        """Add ``x``, ``set1`` and ``set2`` to rows that name a test."""
-        return lookup(rows, self.tests, [*self.scope, "test_id"]).drop("mask")
+        """Add ``x``, ``set1`` and ``set2``, and their masks, to rows that name a test."""
+        return lookup(rows, self.tests, [*self.scope, "test_id"])
 
     def domain_sizes(self) -> DataFrame:
         """Every test in each of its groups, with the ``cardinalities``, ``row_count`` and ``domain_size``."""
         size = domain_size(F.expr("array_append(set2, x)"), F.col("cardinalities"))
-        return self.for_each_test(cardinalities(self.counts)).withColumn("domain_size", size).drop("mask")
+        return self.for_each_test(cardinalities(self.counts)).withColumn("domain_size", size).drop(*_MASKS)
 
 
 def cell_codes() -> Column:
@@ -91,11 +92,13 @@ def cell_codes() -> Column:
 
 
 def with_percentages(
-    cells: DataFrame, keys: Sequence[str], cells_per_base: float, scale: int = PERCENT_SCALE
+    cells: DataFrame, base: Sequence[str], context: Sequence[str], cells_per_base: float, scale: int = PERCENT_SCALE
 ) -> DataFrame:
-    """Add the margins and percentages to cell counts ``(*keys, base, context, code, n)``."""
-    base = [*keys, "base"]
-    margins = {"n_base": base, "n_context": [*base, "context"], "n_base_code": [*base, "code"]}
+    """Add the margins and percentages to cells with a ``code`` and a count ``n``.
+
+    The columns ``base`` identify a test and its values of ``set1``; ``context`` those of ``set2`` within them.
+    """
+    margins = {"n_base": base, "n_context": [*base, *context], "n_base_code": [*base, "code"]}
     return with_totals(cells, "n", margins, cells_per_base).withColumns(
         {
             "expected": whole_percent(F.col("n_base_code"), F.col("n_base"), scale),
@@ -105,23 +108,31 @@ def with_percentages(
 
 
 def observed_cells(batch: Batch, scale: int = PERCENT_SCALE) -> DataFrame:
-    """The cells of all tests. Assignments are projected and combined before anything is shuffled."""
+    """The cells of all tests, each with its test's ``x``, ``set1`` and ``set2``.
+
+    Assignments are projected and combined before anything is shuffled. They stay packed until the end, and
+    are not unpacked at all if only the percentages are used.
+    """
     packing = batch.counts.packing
     packed = (
         batch.for_each_test(batch.counts.packed)
-        .selectExpr(*batch.keys, *packing.project("mask"), "n")
+        .selectExpr(*batch.keys, *packing.project("cell_mask"), "n")
         .groupBy(*batch.keys, *packing.words)
         .agg(F.sum("n").alias("n"))
     )
     cells = batch.describe(packed).selectExpr(
-        *batch.keys,
-        f"{packing.codes('set1')} AS base",
-        f"{packing.codes('set2')} AS context",
+        "*",
+        *packing.project("base_mask", "base_"),
+        *packing.project("context_mask", "context_"),
         f"{packing.code('x')} AS code",
-        "n",
     )
+    base, context = ([f"{part}_{word}" for word in packing.words] for part in ("base", "context"))
     cells_per_base = min(batch.counts.rows, batch.tests.metrics["cells_per_base"] or 0)
-    return with_percentages(cells, batch.keys, cells_per_base, scale)
+    return (
+        with_percentages(cells.drop(*_MASKS), [*base, *batch.keys], context, cells_per_base, scale)
+        .selectExpr("*", f"{packing.codes('set1')} AS base", f"{packing.codes('set2')} AS context")
+        .drop(*packing.words, *base, *context)
+    )
 
 
 def chi_square(cells: DataFrame, keys: Sequence[str], smoothing: float = SMOOTHING) -> DataFrame:
@@ -244,7 +255,7 @@ def edge_scores(families: DataFrame, nodes: DataFrame, by: Sequence[str]) -> Dat
     )
     size = domain_size(F.expr("array_append(parents, dst)"), F.col("cardinalities"))
     tests = for_each(sizes, links).select(*keys, size.alias("domain_size"))
-    sums = chi_square(with_percentages(cells, keys, counted.rows), keys)
+    sums = chi_square(with_percentages(cells, [*keys, "base"], ["context"], counted.rows), keys)
     return with_score(join_on(sums, tests, keys)).select(*keys, "score")
 
 

@@ -19,7 +19,6 @@ from tallynet.functions.text import (
     is_empty,
     is_finite,
     parse_decimal,
-    parse_number,
     parse_whole_number,
 )
 from tallynet.operators.joins import lookup
@@ -83,6 +82,11 @@ def _with_number(cells: DataFrame) -> DataFrame:
     return parsed.withColumn("number", finite(F.col("number")))
 
 
+def histogram(raw: DataFrame, columns: Sequence[str]) -> Measured:
+    """:func:`cell_counts` with each cell's ``number``, stored for several readers."""
+    return measure(_with_number(cell_counts(raw, columns)))
+
+
 def profile_numbers(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, how many cells are blank, numbers or unreadable, and the range of the numbers."""
     # A weightless cell per column gives it a row even if the table is empty.
@@ -126,12 +130,11 @@ def approx_quantiles(
 
 
 def exact_splits(cells: Measured, buckets: int = BUCKETS) -> dict[str, list[float]]:
-    """The distinct numbers at ranks ``max(1, ceil(k * n / buckets))`` of each column in ``cell_counts``.
+    """The distinct numbers at ranks ``max(1, ceil(k * n / buckets))`` of each column in :func:`histogram`.
 
     At most ``buckets + 1`` values per column leave the cluster. A column without numbers has no entry.
     """
-    number = parse_number(F.col("text"))
-    numbers = cells.where(number.isNotNull()).select("column_name", number.alias("number"), "n")
+    numbers = cells.where("number IS NOT NULL").select("column_name", "number", "n")
     ranked = running_totals(numbers, ["column_name"], ["number"], {"n": F.col("n")})
     rank = f"greatest(1, (k * n_total + {buckets - 1}) div {buckets})"
     chosen = ranked.where(f"exists(sequence(0, {buckets}), k -> {rank} BETWEEN n_running - n + 1 AND n_running)")
@@ -171,14 +174,14 @@ def bucketize(number: Column, starts: Column) -> Column:
 
 def bucket_sizes(raw: DataFrame, columns: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
     """``(column_name, code, lower_bound, upper_bound, n)`` for exact quantile buckets fitted on ``raw``."""
-    cells = measure(cell_counts(raw, columns))
+    cells = histogram(raw, columns)
     fitted = exact_splits(cells, buckets)
     splits, starts = (
         constant(per_column, "map<string, array<double>>")[F.col("column_name")]
         for per_column in (fitted, {column: bucket_starts(values) for column, values in fitted.items()})
     )
     code = bucketize(F.col("number"), starts).alias("code")
-    sizes = _with_number(cells.frame).groupBy("column_name", code).agg(F.sum("n").alias("n"))
+    sizes = cells.frame.groupBy("column_name", code).agg(F.sum("n").alias("n"))
     return sizes.withColumn("splits", F.when(F.col("code") != MISSING_CODE, splits)).selectExpr(
         "column_name",
         "code",
@@ -191,7 +194,7 @@ def bucket_sizes(raw: DataFrame, columns: Sequence[str], buckets: int = BUCKETS)
 def fit_encoder(raw: DataFrame, spec: FeatureSpec) -> Encoder:
     """Fit quantile splits and category codes. Exact splits share one scan of ``raw`` with the categories."""
     if spec.accuracy is None:
-        cells = measure(cell_counts(raw, spec.columns))
+        cells = histogram(raw, spec.columns)
         is_category = F.col("column_name").isin(*spec.categories)
         splits, categories = exact_splits(cells.where(~is_category), spec.buckets), cells.frame.where(is_category)
     else:

@@ -168,8 +168,8 @@ def divergence(counts: CountTable, nodes: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("assignments"),
             F.sum("probability").alias("model_mass"),
-            F.expr("sum(share * (ln(share) - log_probability)) AS kl_divergence"),
-            F.expr("(sum(abs(share - probability)) + 1 - sum(probability)) / 2 AS total_variation"),
+            F.expr("greatest(0D, sum(share * (ln(share) - log_probability))) AS kl_divergence"),
+            F.expr("(sum(abs(share - probability)) + greatest(0D, 1 - sum(probability))) / 2 AS total_variation"),
         )
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallynet.functions.draws import poisson, uniform
 from tallynet.operators.counts import CountTable, count_assignments
-from tallynet.workspace import spread, task_count
+from tallynet.workspace import deal_out, spread
 
 DRAWS_PER_CHUNK = 250_000
 
@@ -33,8 +33,10 @@ def sample_counts(counts: CountTable, rate: float = 1.0, seed: int = 0) -> Count
     keys = [*counts.by, *counts.variables]
     chunks = counts.frame.selectExpr(
         "*", f"xxhash64({', '.join(keys)}) AS _key", f"explode(sequence(1L, n, {DRAWS_PER_CHUNK}L)) AS _first"
-    ).repartition(task_count(counts.frame.sparkSession), "_key", "_first")
-    tosses = chunks.selectExpr("*", f"explode(sequence(_first, least(n, _first + {DRAWS_PER_CHUNK - 1}))) AS _toss")
+    )
+    tosses = deal_out(chunks, "_key", "_first").selectExpr(
+        "*", f"explode(sequence(_first, least(n, _first + {DRAWS_PER_CHUNK - 1}))) AS _toss"
+    )
     return count_assignments(tosses.where(uniform(seed, "_key", "_toss") < rate), counts.variables, counts.by)
 
 

@@ -11,7 +11,7 @@ is a table with one row per child, so any number of graphs can be learned at onc
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ EDGE_THRESHOLD = 4.5
 # A block of d candidates costs one shuffle instead of d, but 2**d - 1 tests instead of d.
 BLOCK_SIZE = 5
 
+_IN_BLOCK = "array_size(block) > 0 AND NOT single"
 _LOG_TYPE = "array<struct<candidate: int, given: array<int>, score: double, kept: boolean>>"
 
 STATE_SCHEMA = (
@@ -86,7 +87,11 @@ class Elimination:
         """
         planned = state.withColumns(self._next_block).withColumns(self._block_masks)
         return measure(
-            planned, scratch_table, depth=F.expr("max(array_size(block))"), single=F.count_if("single")
+            planned,
+            scratch_table,
+            depth=F.expr("max(array_size(block))"),
+            blocks=F.expr(f"count_if({_IN_BLOCK})"),
+            singles=F.count_if("single"),
         )
 
     @cached_property
@@ -109,6 +114,7 @@ class Elimination:
     def _block_masks(self) -> dict[str, Column]:
         mask = self.counts.packing.mask
         return {
+            "cell_mask": F.expr(mask("array_append(given, child)")),
             "group_mask": F.expr(mask("array_except(given, block)")),
             "child_mask": F.expr(mask("array(child)")),
             "block_masks": F.expr(f"transform(block, candidate -> {mask('array(candidate)')})"),
@@ -120,9 +126,8 @@ class Elimination:
 
     def advance(self, state: Measured) -> Measured:
         """Run one pass: score every child's block, and follow the outcomes through it."""
-        sums = self._block_sums(state)
-        if state.metrics["single"]:
-            sums = sums.unionByName(self._single_sums(state))
+        scorers = {"blocks": self._block_sums, "singles": self._single_sums}
+        sums = reduce(DataFrame.unionByName, (score(state) for kind, score in scorers.items() if state.metrics[kind]))
         walked = state.frame.join(sums, "test_id", "left").withColumn("walk", self._walk)
         return self.prepare(
             walked.selectExpr(
@@ -144,21 +149,27 @@ class Elimination:
             state = self.advance(state)
         return state.frame
 
-    def _block_sums(self, state: Measured) -> DataFrame:
-        packing, by, depth = self.counts.packing, self.counts.by, state.metrics["depth"]
-        blocks = state.where("array_size(block) > 0 AND NOT single").select(
-            *by, "test_id", "group_mask", "child_mask", "block_masks"
-        )
-        group = ["test_id", *packing.words]
-        values = {f"c{slot}": f"coalesce({packing.isolate(f'get(block_masks, {slot})')}, 0)" for slot in range(depth)}
-        values["x"] = packing.isolate("child_mask")
-        named_values = (f"{value} AS {name}" for name, value in values.items())
+    def _block_cells(self, blocks: Measured, depth: int) -> DataFrame:
+        """The cells of each block's first test, in the columns that :func:`branch_sums` expects."""
+        packing, by = self.counts.packing, self.counts.by
         cells = (
-            lookup(self.counts.packed, blocks, by)
-            .selectExpr("test_id", *packing.project("group_mask"), *named_values, "n")
-            .groupBy(*group, *values)
+            lookup(self.counts.packed, blocks.select(*by, "test_id", "cell_mask"), by)
+            .selectExpr("test_id", *packing.project("cell_mask"), "n")
+            .groupBy("test_id", *packing.words)
             .agg(F.sum("n").alias("n"))
         )
+        masks = blocks.select("test_id", "group_mask", "block_masks", "child_mask")
+        return lookup(cells, masks, ["test_id"]).selectExpr(
+            "test_id",
+            *packing.project("group_mask"),
+            *(f"coalesce({packing.isolate(f'get(block_masks, {slot})')}, 0) AS c{slot}" for slot in range(depth)),
+            f"{packing.isolate('child_mask')} AS x",
+            "n",
+        )
+
+    def _block_sums(self, state: Measured) -> DataFrame:
+        depth, group = state.metrics["depth"], ["test_id", *self.counts.packing.words]
+        cells = self._block_cells(state.where(_IN_BLOCK), depth)
         # Sorting by a hash first lets Spark settle nearly every comparison on the sort prefix.
         grouped = cells.repartition(*group).sortWithinPartitions(F.xxhash64(*group), *group)
         partial = grouped.mapInArrow(lambda batches: branch_sums(batches, depth), SUMS_SCHEMA)

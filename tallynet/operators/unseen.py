@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallynet.functions.statistics import chi_term, domain_size
 from tallynet.operators.dependence import Batch, observed_cells, per_test, with_score
 from tallynet.operators.joins import join_on, lookup
-from tallynet.workspace import checkpoint, group_limit, measure, task_count
+from tallynet.workspace import checkpoint, deal_out, group_limit, measure
 
 SPACE_LIMIT = 1_000_000_000
 
@@ -42,7 +42,7 @@ def assignment_space(batch: Batch, limit: float = SPACE_LIMIT) -> DataFrame:
     space = tests.frame.withColumn("cell", F.array().cast("array<int>"))
     for position in range(tests.metrics["longest"] or 0):
         if position and largest > group_limit(spark):
-            space = checkpoint(space.repartition(task_count(spark), *batch.keys, "cell"))
+            space = checkpoint(deal_out(space, *batch.keys, "cell"))
         wanting = space.withColumn("variable", F.get("members", position))
         space = (
             lookup(wanting, counts.domains, [*counts.by, "variable"], "left")

@@ -39,8 +39,7 @@ def dump_test_cells(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = output_folder(spark, out_dir, "dump_test_cells")
     write_folder(_checked_requests(spark, data_dir).where("problem IS NOT NULL"), f"{out}/invalid_requests")
-    batch = _requested_batch(spark, data_dir)
-    cells = batch.describe(dependence.observed_cells(batch)).select(
+    cells = dependence.observed_cells(_requested_batch(spark, data_dir)).select(
         "test_id",
         "x",
         set_label("set1").alias("set1"),

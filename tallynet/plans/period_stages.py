@@ -7,11 +7,15 @@ that it is given. Given several, it still treats each apart, but runs them all i
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallynet.operators.counts import CountTable, count_observations, empirical_joint
+from tallynet.operators.encoding import encode, fit_encoder, target_code
 from tallynet.operators.network import check_graphs, joint_probability
 from tallynet.operators.observations import incomplete_rows, is_complete
 from tallynet.operators.periods import period_labels
@@ -20,12 +24,13 @@ from tallynet.operators.structure import EDGE_THRESHOLD, learn_structure
 from tallynet.plans.inputs import SEARCH_VARIABLES, SEARCH_WIDTH
 from tallynet.plans.modes import ALL_STAGES, RunMode
 from tallynet.plans.probabilities import odds_report, scored_entries, stored_form, with_empirical
+from tallynet.sources.csv_files import RawLayout
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.folders import in_periods, period_folder, period_label, read_folders, replace_periods
 from tallynet.sources.model_files import file_rows, read_models
 from tallynet.sources.schemas import check_observations
 from tallynet.sources.tables import FolderTables, read_table
-from tallynet.workspace import output_folder
+from tallynet.workspace import checkpoint, output_folder
 
 ALL_REGIONS = "all"
 
@@ -46,65 +51,71 @@ class _Stage:
     output: str
     compute: Callable[[Sequence[str]], DataFrame]
     file_format: str = "parquet"
+    input_period: str | None = None
 
 
 @dataclass(frozen=True)
 class PeriodStages:
-    """``source`` is the folder that holds the table ``observations``, by default the root.
+    """The stages under one root folder.
 
-    A period's graph is learned on all regions; the later stages work on the rows of ``region``.
+    ``source``, by default the root, holds the coded table ``observations`` with the variables ``names``. With a
+    ``layout`` it holds raw CSV files under ``raw/dt=<period>`` instead. A period's graph is learned on all
+    regions; the later stages work on the rows of ``region``. If ``training`` names a period, validation stores
+    that period's odds under the period being validated.
     """
 
     spark: SparkSession
     root: str
     source: str | None = None
     names: Sequence[str] = SEARCH_VARIABLES
+    layout: RawLayout | None = None
     region: str = ALL_REGIONS
+    training: str | None = None
     threshold: float = EDGE_THRESHOLD
     sample_rate: float = 1.0
     seed: int = 0
     noise: Sequence[int] = (0,)
 
-    def run(self, mode: str | None, periods: Sequence[str], resume: bool = False) -> list[str]:
-        """Run one stage and return the periods that it wrote.
+    def run(self, mode: str | None, periods: Sequence[str], resume: bool = False) -> None:
+        """Run one stage. With ``resume``, skip the periods that it finished after their inputs were last written."""
+        stage, storage = self._stages()[RunMode.parse(mode)], Storage(self.spark)
 
-        With ``resume``, a period is skipped if the stage finished it after its inputs were last written.
-        """
-        stage = self._stages()[RunMode.parse(mode)]
-        storage = Storage(self.spark)
-
-        def finished_at(name: str, period: str) -> int | None:
-            return storage.modified_at(f"{self._folder(name, period)}/{_FINISHED}")
+        def inputs(period: str) -> list[str]:
+            return [self._folder(name, stage.input_period or period) for name in stage.inputs]
 
         def is_current(period: str) -> bool:
-            finished = finished_at(stage.output, period)
-            return finished is not None and all((finished_at(name, period) or 0) <= finished for name in stage.inputs)
+            written = [storage.modified_at(f"{folder}/{_FINISHED}") or 0 for folder in inputs(period)]
+            finished = storage.modified_at(f"{self._folder(stage.output, period)}/{_FINISHED}")
+            return finished is not None and all(moment <= finished for moment in written)
 
+        for folder in chain.from_iterable(map(inputs, periods)):
+            storage.require(folder)
         pending = [period for period in periods if not (resume and is_current(period))]
-        for period in pending:
-            for name in stage.inputs:
-                storage.require(self._folder(name, period))
-        if pending:
-            rows, output = stage.compute(pending), f"{self.root}/{stage.output}"
-            replace_periods(rows, output, pending, self._region_of(stage.output), stage.file_format)
+        if not pending:
+            return
+        output = f"{self.root}/{stage.output}"
+        replace_periods(stage.compute(pending), output, pending, self._region_of(stage.output), stage.file_format)
         for period in pending:
             storage.touch(f"{self._folder(stage.output, period)}/{_FINISHED}")
-        return pending
 
     def read(self, name: str, periods: Sequence[str]) -> DataFrame:
-        """What a stage stored as Parquet for the periods. No other folder is listed."""
+        """What a stage stored as Parquet for the periods."""
         folders = [self._folder(name, period) for period in periods]
         return read_folders(self.spark, f"{_SCHEMAS[name]}, dt STRING, dest STRING", f"{self.root}/{name}", folders)
 
     def _stages(self) -> dict[RunMode, _Stage]:
         return {
             RunMode.FEATURES: _Stage((), "features", self._extract_features),
-            RunMode.TOPOLOGY: _Stage(("features",), "model", self._build_topology, "json"),
+            RunMode.TOPOLOGY: _Stage(("features",), "model", self._build_topology, file_format="json"),
             RunMode.NETWORK: _Stage(("features", "model"), "probabilities", self._query_network),
             RunMode.EMPIRICAL: _Stage(("features",), "empirical", self._empirical_joint),
-            RunMode.VALIDATION: _Stage(("probabilities",), "scores", self._validate),
+            RunMode.VALIDATION: _Stage(("probabilities",), "scores", self._validate, input_period=self.training),
         }
 
+    @property
+    def _variables(self) -> Sequence[str]:
+        return self.layout.variables if self.layout else self.names
+
     def _region_of(self, name: str) -> str | None:
         return self.region if name in _REGIONAL else None
 
@@ -113,17 +124,30 @@ class PeriodStages:
 
     def _counts(self, periods: Sequence[str], region: str) -> CountTable:
         rows = in_periods(self.read("features", periods), periods, None if region == ALL_REGIONS else region)
-        return count_observations(rows, len(self.names), ["dt"])
+        return count_observations(rows, len(self._variables), ["dt"])
+
+    def _coded_csv(self, period: str) -> DataFrame:
+        raw = self.layout.read(self.spark, period_folder(f"{self.source or self.root}/raw", period))
+        return encode(raw, fit_encoder(raw, self.layout.features)).select(
+            F.lit(period).alias("dt"),
+            (F.col("dest") if "dest" in raw.columns else F.lit(ALL_REGIONS)).alias("dest"),
+            "features",
+            target_code(self.layout.target).alias("target"),
+        )
 
     def _extract_features(self, periods: Sequence[str]) -> DataFrame:
-        table = FolderTables(self.spark, self.source or self.root).required("observations")
-        observations, width = in_periods(check_observations(table), periods), len(self.names)
+        if self.layout:
+            observations = checkpoint(reduce(DataFrame.union, map(self._coded_csv, periods)))
+        else:
+            tables = FolderTables(self.spark, self.source or self.root)
+            observations = check_observations(tables.required("observations"))
+        width = len(self._variables)
         replace_periods(incomplete_rows(observations, width), f"{self.root}/quarantine", periods)
         complete = observations.where(is_complete(width))
         return complete.selectExpr("dt", "dest", "CAST(features AS ARRAY<INT>) AS features", "int(target) AS target")
 
     def _build_topology(self, periods: Sequence[str]) -> DataFrame:
-        nodes = learn_structure(self._counts(periods, ALL_REGIONS), self.names, self.threshold)
+        nodes = learn_structure(self._counts(periods, ALL_REGIONS), self._variables, self.threshold)
         return file_rows(nodes, ["dt"]).repartition("dt").sortWithinPartitions("dt", "_1")
 
     def _query_network(self, periods: Sequence[str]) -> DataFrame:
@@ -137,7 +161,9 @@ class PeriodStages:
         return stored_form(empirical_joint(counts), counts)
 
     def _validate(self, periods: Sequence[str]) -> DataFrame:
-        return scored_entries(self.read("probabilities", periods), len(self.names), ["dt"], self.noise)
+        stored = self.read("probabilities", [self.training] if self.training else periods)
+        scores = scored_entries(stored, len(self._variables), ["dt"], self.noise)
+        return scores.withColumn("dt", F.explode(F.lit(list(periods)))) if self.training else scores
 
 
 def run_configured(spark: SparkSession, settings: Mapping[str, Any]) -> PeriodStages:

@@ -9,7 +9,8 @@ from tallynet.functions.labels import joined
 from tallynet.operators import counts as counting
 from tallynet.operators import network, odds
 from tallynet.operators.counts import CountTable
-from tallynet.operators.inference import EM_ITERATIONS, FittedNetwork, fit_with_missing
+from tallynet.operators.gaps import EM_ITERATIONS, fit_with_missing
+from tallynet.operators.inference import FittedNetwork
 from tallynet.operators.observations import flatten, pack, unpack, variable_columns
 from tallynet.operators.sampling import sample_counts
 from tallynet.operators.structure import learn_structure

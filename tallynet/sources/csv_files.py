@@ -9,7 +9,14 @@ from tallynet.operators.encoding import FeatureSpec
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.schemas import SchemaError
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left at its default, this makes the parser swallow NUL characters in a cell that has quotes.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # A file with line breaks in its cells cannot be split, so large inputs should come as many files.
 # Without enforceSchema, a file whose header differs is an error instead of being read into wrong columns.

@@ -125,8 +125,17 @@ def group_limit(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a large stage is divided into."""
-    return max(int(spark.conf.get(SHUFFLE_SETTING)), spark.sparkContext.defaultParallelism)
+    """How many tasks a large stage is divided into. Spark's default of 200 is not applied to a single machine."""
+    partitions = spark.conf.get(SHUFFLE_SETTING, "1") if is_local(spark) else spark.conf.get(SHUFFLE_SETTING)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
+
+
+def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
+    """Divide rows among all tasks by ``keys`` before they multiply.
+
+    Adaptive execution sizes tasks by their input, and would leave a few costly rows to a single one.
+    """
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 def spread(frame: DataFrame) -> DataFrame:

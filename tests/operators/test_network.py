@@ -4,9 +4,9 @@ from collections import Counter
 
 import pytest
 
-from tallynet.operators import inference, network, odds
+from tallynet.operators import gaps, network, odds
 from tallynet.operators.counts import empirical_joint
-from tallynet.operators.inference import FittedNetwork, fit_with_missing
+from tallynet.operators.inference import FittedNetwork
 from tallynet.operators.network import Network
 from tallynet.workspace import BROADCAST_SETTING
 from tests import brute_force
@@ -82,6 +82,6 @@ def test_unseen_factors_give_probability_zero(spark):
 def test_merging_early_does_not_change_the_fitted_tables(spark, monkeypatch):
     generator, graph = random.Random(2), [[], [0], [0], [1, 2]]
     rows = [tuple(None if generator.random() < 0.4 else code for code in row) for row in entangled(4, 120, 4)]
-    monkeypatch.setattr(inference, "FEW_COMPLETIONS", 0)
-    tables = fit_with_missing(frame(spark, rows, "f0 INT, f1 INT, f2 INT, f3 INT"), Network(graph), iterations=2)
+    monkeypatch.setattr(gaps, "FEW_COMPLETIONS", 0)
+    tables = gaps.fit_with_missing(frame(spark, rows, "f0 INT, f1 INT, f2 INT, f3 INT"), Network(graph), iterations=2)
     assert_rows(tables, brute_force.expectation_maximisation(rows, graph, iterations=2))

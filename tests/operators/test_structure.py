@@ -1,4 +1,5 @@
 import math
+import os
 from collections import Counter
 
 import numpy as np
@@ -7,6 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallynet.operators.counts import count_assignments
+from tallynet.operators.graph import edges
 from tallynet.operators.likelihood import best_families
 from tallynet.operators.lookahead import branch_sums
 from tallynet.operators.structure import Elimination, Search, learn_structure, search_log
@@ -23,6 +26,20 @@ def test_the_chain_is_recovered(spark):
     assert nodes[2].scores + nodes[3].scores == pytest.approx([6.531966, 4.898975])
 
 
+def test_dependencies_planted_in_independent_columns_are_found(spark):
+    planted = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/lineitem.parquet").selectExpr(
+        "l_orderkey % 2 AS noise",
+        "int(l_quantity > 25) AS bulk",
+        "int(l_extendedprice >= 52500) AS pricey",
+        "CASE l_returnflag WHEN 'A' THEN 0 WHEN 'N' THEN 1 ELSE 2 END AS flag",
+        "if(l_partkey % 10 = 0, l_suppkey % 3, bulk + pricey) AS tier",
+        "if(l_linenumber = 7, l_suppkey % 2, bulk) AS target",
+    )
+    found = sorted(edges(learn_structure(count_assignments(planted, planted.columns), planted.columns), ()).collect())
+    assert [edge[:2] for edge in found] == [(1, 4), (1, 5), (2, 4)]
+    assert [edge.score for edge in found] == pytest.approx([5.3639, 11.3039, 5.3763], abs=1e-4)
+
+
 def test_zero_cells_can_carry_an_edge_over_the_threshold(spark):
     counts = counts_of(spark, COPY)
     without, including = (max(learn_structure(counts, "yx", 8, zeros).collect()).scores for zeros in (False, True))
@@ -51,7 +68,7 @@ def test_blocks_shrink_and_fall_back_to_joins_when_groups_would_be_too_large(spa
         states = [search.start()]
         while not search.finished(states[-1]):
             states.append(search.advance(states[-1]))
-    assert any(state.metrics["single"] for state in states)
+    assert any(state.metrics["singles"] for state in states)
     assert max(state.metrics["depth"] for state in states) == 2
     assert_rows(search_log(states[-1].frame).drop("search", "threshold"), brute_force.search_log(rows, 3))
 

@@ -73,9 +73,9 @@ def assert_rows(actual, expected):
 def assert_matches_sql(result, duck, sql):
     expected = duck.sql(sql)
     rows = expected.fetchall()
-    assert rows, "the comparison would be empty"
     assert result.columns == list(expected.columns), f"{result.columns} instead of {expected.columns}"
     assert_rows(result, rows)
+    assert rows, "both results are empty, which proves nothing"
 
 
 def search_rows(duck, by=None):

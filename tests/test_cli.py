@@ -7,6 +7,8 @@ from pyspark.errors import AnalysisException
 from tallynet.cli import jobs, main
 from tests.examples import CHAIN
 
+CHAIN_LAYOUT = 'features = ["z", "a", "b.1 %"]\ncategories = ["a"]\ntarget = "t"'
+
 
 def test_list_describes_every_job(capsys):
     main(["list"])
@@ -23,11 +25,29 @@ def test_a_job_takes_options_and_stores_its_result(spark, data_dir, out):
         main([*command, "--set", "threshold=3"])
 
 
+def write_chain_csv(folder):
+    folder.mkdir(parents=True)
+    lines = [f"{z},{'low' if a else 'high'},{b},{t},north" for z, a, b, t in CHAIN]
+    (folder / "part.csv").write_text("\n".join(["Z,A,b.1 %,T,DEST", *lines]))
+
+
+def test_a_configured_period_is_validated_with_the_odds_of_its_training_period(spark, tmp_path):
+    write_chain_csv(tmp_path / "raw/dt=20230101-20230114")
+    config = tmp_path / "period.toml"
+    config.write_text(f'root = "{tmp_path}"\nregion = "north"\n[layout]\n{CHAIN_LAYOUT}')
+
+    def run(**settings):
+        main(["period", "--config", str(config), *(f"--set={name}={value}" for name, value in settings.items())])
+
+    run(run_mode="all", first_day=20230101, last_day=20230114)
+    run(run_mode="validation", first_day=20230115, last_day=20230115, training="20230101-20230114")
+    scores = spark.read.parquet(f"{tmp_path}/scores/dt=20230115-20230115/dest=north").collect()
+    assert sorted(row.score for row in scores) == pytest.approx([0.25] * 4 + [4] * 4)
+
+
 def test_stages_run_on_any_csv_and_the_model_can_be_pruned_and_drawn(spark, tmp_path, out):
-    (tmp_path / "raw").mkdir()
-    lines = [f"{z},{'low' if a else 'high'},{b},{t}" for z, a, b, t in CHAIN]
-    (tmp_path / "raw/part.csv").write_text("\n".join(["Z,A,b.1 %,T", *lines]))
-    (tmp_path / "layout.toml").write_text('features = ["z", "a", "b.1 %"]\ncategories = ["a"]\ntarget = "t"')
+    write_chain_csv(tmp_path / "raw")
+    (tmp_path / "layout.toml").write_text(CHAIN_LAYOUT)
     main(["stage", "all", "--data", str(tmp_path), "--out", out, "--layout", str(tmp_path / "layout.toml")])
     scores = sorted(row.score for row in spark.read.parquet(f"{out}/scores").collect())
     assert scores == pytest.approx([0.25] * 4 + [4] * 4)

@@ -1,3 +1,4 @@
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallynet.operators.encoding import FeatureSpec
 from tallynet.sources import folders
-from tallynet.sources.csv_files import RawLayout, read_csv
+from tallynet.sources.csv_files import RawLayout, csv_writer, read_csv
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.model_files import read_models, save_model
 from tallynet.sources.schemas import SchemaError, check_observations, check_probabilities
@@ -44,6 +45,14 @@ def test_raw_csv_headers_match_in_any_case_and_must_all_be_there(spark, tmp_path
         RawLayout(FeatureSpec(("age", "team")), "notes").read(spark, str(tmp_path))
 
 
+def test_any_text_survives_csv(spark, out):
+    cells = ["".join(letters) for size in range(4) for letters in product('a ,"\\\n\r\t#\0\ufeff', repeat=size)]
+    schema = "first STRING, number INT, last STRING"
+    csv_writer(frame(spark, [(cell, number, cell) for number, cell in enumerate(cells)], schema)).save(out)
+    expected = [(cell or None, number, cell or None) for number, cell in enumerate(cells)]
+    assert_rows(read_csv(spark, out, schema), expected)
+
+
 def test_a_model_survives_saving_and_loading(spark, out):
     rows = [(0, 2, 'FG% "é"', [], []), (1, 3, "AST/TOV", [0], [0.1 + 0.2])]
     schema = "node_idx LONG, cardinality INT, node_name STRING, parents ARRAY<INT>, scores ARRAY<DOUBLE>"
