@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -45,9 +46,13 @@ def for_each(rows: DataFrame, items: DataFrame | Measured) -> DataFrame:
 
 
 def row_salt(rows: DataFrame) -> Column:
-    """A hash that scatters rows. The partition number separates copies, and unlike ``rand`` survives a retry."""
-    hashable = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
-    return F.xxhash64(F.spark_partition_id(), *hashable)
+    """A hash that scatters rows, and that sends them the same way again when a lost task is rerun.
+
+    The partition number separates copies. Floating-point columns are left out, because a sum that is computed
+    again may differ in its last digit; maps and variants cannot be hashed.
+    """
+    stable = (f"`{name}`" for name, kind in rows.dtypes if not re.search("double|float|map<|variant", kind))
+    return F.xxhash64(F.spark_partition_id(), *stable)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -24,7 +24,7 @@ VARIABLES_PER_SHUFFLE = 3
 TIE_TOLERANCE = 1e-12
 
 # Decimal sums do not depend on the order of the rows, so equivalent families score exactly alike.
-_EXACT = "decimal(27,9)"
+_EXACT = "decimal(38,18)"
 
 
 def _subsets(variables: Sequence[int]) -> list[tuple[int, ...]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallynet.functions.statistics import chi_term, domain_size
 from tallynet.operators.dependence import Batch, observed_cells, per_test, with_score
 from tallynet.operators.joins import join_on, lookup
-from tallynet.workspace import checkpoint, deal_out, group_limit, measure
+from tallynet.workspace import Measured, checkpoint, deal_out, group_limit, measure
 
 SPACE_LIMIT = 1_000_000_000
 
@@ -57,9 +57,13 @@ def assignment_space(batch: Batch, limit: float = SPACE_LIMIT) -> DataFrame:
     )
 
 
-def _unseen(batch: Batch, observed: DataFrame, limit: float) -> DataFrame:
-    absent = join_on(assignment_space(batch, limit), observed, [*batch.keys, "context", "code"], "left_anti")
-    plausible = observed.select(*batch.keys, "base", "code", "expected").distinct()
+def _stored_cells(batch: Batch) -> Measured:
+    return measure(observed_cells(batch).select(*batch.keys, "base", "context", "code", "expected", "actual"))
+
+
+def _unseen(batch: Batch, observed: Measured, limit: float) -> DataFrame:
+    absent = join_on(assignment_space(batch, limit), observed.hinted, [*batch.keys, "context", "code"], "left_anti")
+    plausible = observed.frame.select(*batch.keys, "base", "code", "expected").distinct()
     return lookup(absent, plausible, [*batch.keys, "base", "code"], "left").withColumn(
         "viable", F.col("expected").isNotNull()
     )
@@ -67,7 +71,7 @@ def _unseen(batch: Batch, observed: DataFrame, limit: float) -> DataFrame:
 
 def unseen_assignments(batch: Batch, limit: float = SPACE_LIMIT) -> DataFrame:
     """The combinations of each space that no row has, with ``viable`` and, if so, ``expected``."""
-    return _unseen(batch, checkpoint(observed_cells(batch)), limit)
+    return _unseen(batch, _stored_cells(batch), limit)
 
 
 def zero_cells(unseen: DataFrame) -> DataFrame:
@@ -77,9 +81,9 @@ def zero_cells(unseen: DataFrame) -> DataFrame:
 
 def complete_cells(batch: Batch, limit: float = SPACE_LIMIT) -> DataFrame:
     """Observed cells and zero cells together, told apart by ``observed``."""
-    observed = checkpoint(observed_cells(batch).select(*batch.keys, "base", "context", "code", "expected", "actual"))
+    observed = _stored_cells(batch)
     zeros = zero_cells(_unseen(batch, observed, limit))
-    return observed.withColumn("observed", F.lit(True)).unionByName(zeros.withColumn("observed", F.lit(False)))
+    return observed.frame.withColumn("observed", F.lit(True)).unionByName(zeros.withColumn("observed", F.lit(False)))
 
 
 def zero_cell_scores(batch: Batch) -> DataFrame:

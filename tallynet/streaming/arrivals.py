@@ -63,7 +63,7 @@ def first_arrivals(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
     if batch_id > 0:
         earlier = read_batches(batch.sparkSession, ledger, "obs_id BIGINT, load_day DATE", before=batch_id)
         known = earlier.where(F.col("load_day").isin(offered.metrics["days"])).select("obs_id")
-        repeats = measure(known.join(fresh.select("obs_id"), "obs_id", "left_semi").withColumn("seen", F.lit(True)))
+        repeats = measure(known.join(offered.hinted, "obs_id", "left_semi").withColumn("seen", F.lit(True)))
         if repeats.rows:
             fresh = checkpoint(lookup(fresh, repeats, ["obs_id"], "left").where("seen IS NULL").drop("seen"))
     append_batch(fresh.select("obs_id", load_day.alias("load_day")), ledger, batch_id)

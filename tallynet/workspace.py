@@ -75,6 +75,11 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows as one side of a join without hot keys, broadcast or not according to the measured size."""
+        return self.frame.hint("broadcast" if self.fits_broadcast else "merge")
+
     def where(self, condition: Column | str) -> "Measured":
         """Some of the rows. The measured size remains an upper bound."""
         return replace(self, frame=self.frame.where(condition))
