@@ -68,7 +68,7 @@ class FittedNetwork:
     def _eliminate(self, evidence: DataFrame, keep: Sequence[int], merge: Merge) -> DataFrame:
         """``merge`` reduces the rows to one per value of the key columns that it is given."""
         # Every merge is keyed by the evidence, so with broadcast factors this is the only shuffle.
-        rows = deal_out(evidence, "evidence").withColumn("weight", F.lit(1.0))
+        rows = deal_out(checkpoint(evidence), "evidence").withColumn("weight", F.lit(1.0))
         for nodes, needed in self._stretches(keep):
             rows = merge(self._extend(rows, nodes), [*evidence.columns, *needed])
         return rows

@@ -9,7 +9,7 @@ from tallynet.functions.constants import constant
 from tallynet.operators.counts import CountTable, cardinalities
 from tallynet.operators.joins import for_each, lookup
 from tallynet.operators.structure import check_names
-from tallynet.workspace import deal_out
+from tallynet.workspace import checkpoint, deal_out
 
 # The class prior is filed like a feature that every row has, so that one join fetches all terms.
 _PRIOR = -1
@@ -52,7 +52,7 @@ def class_weights(patterns: DataFrame, tables: DataFrame, features: Sequence[int
     terms = seen.selectExpr("node_idx", "code", "parent_values[0] AS target", "ln(n + 1) AS term").unionByName(priors)
 
     wanted = (
-        deal_out(patterns, "features")
+        deal_out(checkpoint(patterns), "features")
         .withColumn("node_idx", F.explode(constant([_PRIOR, *features], "array<int>")))
         .withColumn("code", F.expr(f"if(node_idx = {_PRIOR}, 0, features[node_idx])"))
     )

@@ -23,7 +23,7 @@ from tallynet.operators.dependence import Batch, chi_square, observed_cells
 from tallynet.operators.joins import lookup
 from tallynet.operators.lookahead import SUMS_SCHEMA, branch_sums
 from tallynet.operators.unseen import zero_cell_scores
-from tallynet.workspace import Measured, group_limit, measure, scratch_table
+from tallynet.workspace import Measured, deal_out, group_limit, measure, scratch_table
 
 EDGE_THRESHOLD = 4.5
 
@@ -171,7 +171,7 @@ class Elimination:
         depth, group = state.metrics["depth"], ["test_id", *self.counts.packing.words]
         cells = self._block_cells(state.where(_IN_BLOCK), depth)
         # Sorting by a hash first lets Spark settle nearly every comparison on the sort prefix.
-        grouped = cells.repartition(*group).sortWithinPartitions(F.xxhash64(*group), *group)
+        grouped = deal_out(cells, *group).sortWithinPartitions(F.xxhash64(*group), *group)
         partial = grouped.mapInArrow(lambda batches: branch_sums(batches, depth), SUMS_SCHEMA)
         totals = (
             F.expr(f"array({', '.join(f'sum({name}[{branch}])' for branch in range(2**depth - 1))}) AS {name}")

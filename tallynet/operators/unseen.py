@@ -39,7 +39,7 @@ def assignment_space(batch: Batch, limit: float = SPACE_LIMIT) -> DataFrame:
             f"request {tests.metrics['largest_id']} has {largest:.0f} combinations; the limit is {limit:.0f}"
         )
 
-    space = tests.frame.withColumn("cell", F.array().cast("array<int>"))
+    space = deal_out(tests.frame, *batch.keys).withColumn("cell", F.array().cast("array<int>"))
     for position in range(tests.metrics["longest"] or 0):
         if position and largest > group_limit(spark):
             space = checkpoint(deal_out(space, *batch.keys, "cell"))

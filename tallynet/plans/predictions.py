@@ -12,7 +12,7 @@ from tallynet.operators.forecasts import outcome_counts, predict_majority, with_
 from tallynet.operators.inference import FittedNetwork, single_feature_marginals
 from tallynet.operators.joins import lookup
 from tallynet.operators.naive_bayes import class_weights, star_graph
-from tallynet.operators.network import conditional_tables, surprise_scores
+from tallynet.operators.network import Network, conditional_tables, surprise_scores
 from tallynet.operators.observations import flatten, has_codes, is_complete, unpack, variable_columns
 from tallynet.operators.odds import best_target
 from tallynet.operators.totals import weighted_median
@@ -32,7 +32,7 @@ from tallynet.plans.inputs import (
 )
 from tallynet.sources.encoders import load_encoder, save_encoder
 from tallynet.sources.folders import write_folder
-from tallynet.sources.model_files import save_model
+from tallynet.sources.model_files import read_models, save_model
 from tallynet.sources.tables import read_table
 from tallynet.workspace import checkpoint, output_folder
 
@@ -127,8 +127,9 @@ def apply_regressor(raw: DataFrame, folder: str, *carried: str) -> DataFrame:
     spark = raw.sparkSession
     encoder = load_encoder(spark, f"{folder}/encoder")
     coded = checkpoint(encode(raw, encoder).select(*carried, "features"))
-    tables = spark.read.parquet(f"{folder}/tables")
-    weights = class_weights(coded.select("features").distinct(), tables, range(len(encoder.spec.columns)))
+    graph = Network.from_nodes(read_models(spark, f"{folder}/model"), len(encoder.spec.columns) + 1)
+    linked = [node for node, parents in enumerate(graph.parents) if graph.target in parents]
+    weights = class_weights(coded.select("features").distinct(), spark.read.parquet(f"{folder}/tables"), linked)
     bands = spark.read.parquet(f"{folder}/bands").selectExpr("band AS median", "double(median) AS predicted")
     predictions = lookup(weighted_median(weights, ["features"], "target", "weight"), bands, ["median"])
     return lookup(coded, predictions, ["features"], "left").select(*carried, "predicted")

@@ -136,9 +136,10 @@ def task_count(spark: SparkSession) -> int:
 
 
 def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
-    """Divide rows among all tasks by ``keys`` before they multiply.
+    """Divide rows among all tasks by ``keys`` before costly work on them.
 
-    Adaptive execution sizes tasks by their input, and would leave a few costly rows to a single one.
+    Adaptive execution sizes tasks by their input, and would leave a few costly rows to a single one. Spark
+    skips this step right after an aggregation on the same keys; checkpoint such a result first.
     """
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
