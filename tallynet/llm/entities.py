@@ -12,7 +12,8 @@ _GENDERS = {name: kind for lists in NAMES.values() for kind in (FEMALE, MALE) fo
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 _WORD_OF_A_NAME = regex.compile(rf"(?<![\w@-]){_NAME}(?![\w@])")
 _PERSON = regex.compile(
-    rf"(?=\p{{Lu}})\b(?:(?P<title>{'|'.join(TITLES)})\.? )*(?:(?P<given>{_NAME}) (?:\p{{Lu}}\. )?)?(?P<family>{_NAME})\b"
+    rf"(?=\p{{Lu}})\b(?:(?P<title>{'|'.join(TITLES)})\.? )*"
+    rf"(?:(?P<given>{_NAME}) (?:\p{{Lu}}\. )?)?(?P<family>{_NAME})\b"
 )
 _IDENTIFIER = regex.compile(
     r"""

@@ -25,7 +25,8 @@ def covered_length(spans: Column) -> Column:
 
     def add(so_far: Column, span: Column) -> Column:
         fresh = F.greatest(span["end"] - F.greatest(span["start"], so_far["reach"]), F.lit(0))
-        return F.struct((so_far["total"] + fresh).alias("total"), F.greatest(so_far["reach"], span["end"]).alias("reach"))
+        reach = F.greatest(so_far["reach"], span["end"])
+        return F.struct((so_far["total"] + fresh).alias("total"), reach.alias("reach"))
 
     nothing = F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).alias("reach"))
     return F.aggregate(F.sort_array(spans), nothing, add)["total"]

@@ -81,8 +81,8 @@ def surrogate_key(spark: SparkSession) -> bytes:
 def anonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with surrogates in place of its personal data, and how many of which kinds there are."""
     rewritten = replace_personal_data(_documents(spark, data_dir).select("doc_id", "text"), surrogate_key(spark))
-    kinds = F.array_join(F.sort_array(F.array_distinct("surrogates.kind")), ",")
-    return rewritten.select("doc_id", "text", F.size("surrogates").cast("long").alias("n_replaced"), kinds.alias("kinds"))
+    kinds = F.array_join(F.sort_array(F.array_distinct("surrogates.kind")), ",").alias("kinds")
+    return rewritten.select("doc_id", "text", F.size("surrogates").cast("long").alias("n_replaced"), kinds)
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

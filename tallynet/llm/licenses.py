@@ -98,7 +98,8 @@ def _bigram_set(text: Column) -> Column:
 
 def _parts(text: Column, run_lengths: Sequence[int]) -> Column:
     def runs(paragraphs: Column, length: int) -> Column:
-        return F.transform(positions(paragraphs, length), lambda at: F.array_join(F.slice(paragraphs, at + 1, length), " "))
+        starts = positions(paragraphs, length)
+        return F.transform(starts, lambda at: F.array_join(F.slice(paragraphs, at + 1, length), " "))
 
     paragraph_runs = bind(F.split(text, _PARAGRAPH_BREAK), lambda each: F.concat(*(runs(each, n) for n in run_lengths)))
     sentences = F.split(text, f"{_SENTENCE_BREAK}|\n")
@@ -122,4 +123,4 @@ def _closest(part: Column, templates: Column, threshold: float) -> Column:
 
 def _best_per_license(ranked: Column) -> Column:
     firsts = F.filter(ranked, lambda each, at: F.array_position(ranked["license"], each["license"]) == at + 1)
-    return F.transform(firsts, lambda each: F.struct(each["license"].alias("license"), (-each["distance"]).alias("dice")))
+    return F.transform(firsts, lambda x: F.struct(x["license"].alias("license"), (-x["distance"]).alias("dice")))

@@ -5,7 +5,8 @@ FEMALE, MALE, FAMILY, UNKNOWN = "female_name", "male_name", "family_name", "give
 NAMES = {
     "LATIN": {
         FEMALE: """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Hannah Isabel Jane
-            Jennifer Julia Laura Linda Lucía Maria María Marie Mary Olivia Patricia Sabine Sarah Sophie Susan""".split(),
+            Jennifer Julia Laura Linda Lucía Maria María Marie Mary Olivia Patricia Sabine Sarah Sophie
+            Susan""".split(),
         MALE: """Ahmed Andreas Antonio Carlos Charles Daniel David François George Hans Jacques James Javier John
             José Juan Klaus Louis Michael Paul Peter Pierre Richard Robert Stefan Thomas William""".split(),
         FAMILY: """Becker Bernard Brown Clark Davis Dubois Fischer García Johnson Laurent López Meyer Miller Moreau

@@ -34,7 +34,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, spans: str = "surrogates"
         raise ValueError("surrogates need a key")
     docs = spread(docs).drop(spans)
     keyed = with_row_key(docs)
-    mentioned = checkpoint(map_blocks(keyed.select(ROW, "text"), _entities, "kind STRING, value STRING", [ROW], _BLOCK_BYTES))
+    texts = keyed.select(ROW, "text")
+    mentioned = checkpoint(map_blocks(texts, _entities, "kind STRING, value STRING", [ROW], _BLOCK_BYTES))
     # A task can work out a first proposal by itself, so only the rare later attempts are sent to the documents.
     later = measure(assign_surrogates(mentioned.select("kind", "value"), key).where("attempt > 0").drop("surrogate"))
     retries = F.collect_set(F.struct("kind", "value", "attempt")).alias(_RETRIES)
@@ -85,7 +86,7 @@ def _mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
 
 
 def _entities(block: pa.RecordBatch) -> dict:
-    found = sorted({(row, each.kind, each.value) for row, _, mentions in _mentions(texts_of(block)) for each in mentions})
+    found = sorted({(row, x.kind, x.value) for row, _, mentions in _mentions(texts_of(block)) for x in mentions})
     return {name: [entity[at] for entity in found] for at, name in enumerate((SOURCE, "kind", "value"))}
 
 
@@ -96,7 +97,8 @@ def _rewrite(key: bytes, spans_name: str, block: pa.RecordBatch) -> dict:
         parts, copied, growth = [], 0, 0
         for mention in mentions:
             start, end, kind, value = mention
-            surrogate = written_like(propose(key, kind, value, attempts.get((kind, value), 0)), mention, text[start:end])
+            canonical = propose(key, kind, value, attempts.get((kind, value), 0))
+            surrogate = written_like(canonical, mention, text[start:end])
             spans[row].append((kind, start + growth, start + growth + len(surrogate)))
             parts += [text[copied:start], surrogate]
             copied, growth = end, growth + len(surrogate) - (end - start)

@@ -97,14 +97,15 @@ class RobustFit:
             as_sums[f"s{i}_{j}"] = f"q{i}[1] * q{j}[1]" + (f" + pow((q{i}[2] - q{i}[0]) / 1.349, 2)" if i == j else "")
         plain, central = ", ".join(as_sums), ", ".join(f"{value} AS {name}" for name, value in as_sums.items())
         both = f"inline(array(struct(0 AS start, {plain}), struct(1 AS start, {central})))"
-        return self._factorised(groups.selectExpr(*self.keys, "n AS points", both), 1.0, [*self.keys, "start", "points"])
+        starts = groups.selectExpr(*self.keys, "n AS points", both)
+        return self._factorised(starts, 1.0, [*self.keys, "start", "points"])
 
     def _concentrated(self, points: DataFrame, current: Measured, by: list[str]) -> DataFrame:
         ring = F.floor(F.log(self.squared_distance() + 1e-3) * _RINGS_PER_LOG_UNIT).alias("ring")
         carried = [F.max("points").alias("points"), F.max("log_det").alias("log_det")]
         rings = lookup(points, current, self.keys).groupBy(*by, ring).agg(*carried, *self._sums())
         inner = f"sum(n) OVER (PARTITION BY {', '.join(by)} ORDER BY ring) - n"
-        weighted = rings.withColumn("weight", F.expr(f"greatest(0, least(1, ({self.support} * points - ({inner})) / n))"))
+        weighted = rings.selectExpr("*", f"greatest(0, least(1, ({self.support} * points - ({inner})) / n)) AS weight")
         sums = weighted.groupBy(*by).agg(*carried, *(F.expr(f"sum(weight * {s}) AS {s}") for s in self._moments()))
         sums = sums.withColumnRenamed("log_det", "earlier")
         return self._factorised(sums, self._consistency(self.support), [*by, "points", "earlier"])

@@ -60,8 +60,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     if kind == "ipv4":
         return ".".join(str(draws.choice(_octets(part, attempt))) for part in value.split("."))
     if kind == "ipv6":
-        groups = [group.lstrip("0") for group in value.split(":")]
-        return ":".join(f"{draws.choice(range(16 ** len(g) // 16, 16 ** (4 if extra else len(g)))):04x}" for g in groups)
+        limits = [16 ** len(group.lstrip("0")) for group in value.split(":")]
+        return ":".join(f"{draws.choice(range(limit // 16, 16**4 if extra else limit)):04x}" for limit in limits)
     if kind == "card":
         body = value[0] + draws.like(value[1:-1] + "0" * extra)
         return next(body + last for last in string.digits if luhn_remainder(body + last) == luhn_remainder(value))

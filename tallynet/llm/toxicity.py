@@ -69,8 +69,9 @@ def train_toxicity_model(
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Measured:
     """``text, draw, label``. The sample is chosen on ids alone, so only its own texts are shuffled."""
     given = labels.select("doc_id", F.col("toxic").try_cast("int").alias("label")).where("label IN (0, 1)")
-    present = given.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = checkpoint(present.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    present = given.join(docs.select("doc_id"), "doc_id", "left_semi")
+    settled = present.groupBy("doc_id").agg(F.max("label").alias("label"))
+    chosen = checkpoint(settled.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     one_per_id = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     distinct = deal_out(one_per_id.select("text", "label", F.xxhash64("text").alias("draw")), "draw").distinct()

@@ -53,13 +53,16 @@ def test_the_report_matches_a_direct_search(spark, corpus_dir, corpus, corpus_te
 def test_phrases_and_near_phrases_in_awkward_rows(spark, slop, block_bytes):
     rows = awkward([*((at, prose(at, 40, 5)) for at in range(40)), (50, "Alpha,BETA é"), (51, "gamma É")])
     items = [(at, prose(-at, at, 5)) for at in range(2, 12)]
-    items += [(20, "alpha beta"), (20, "alpha beta"), (21, "é gamma"), (None, "ONE"), (22, None), (23, "?"), (24, "ha " * 9)]
-    found = find_contamination(documents(spark, rows), frame(spark, items, ITEMS), window=5, slop=slop, block_bytes=block_bytes)
+    items += [(20, "alpha beta"), (20, "alpha beta"), (21, "é gamma"), (None, "ONE")]
+    items += [(22, None), (23, "?"), (24, "ha " * 9)]
+    benchmark = frame(spark, items, ITEMS)
+    found = find_contamination(documents(spark, rows), benchmark, window=5, slop=slop, block_bytes=block_bytes)
     actual = [
         (doc_id, n_words, sorted(repr((m.item_id, m.exact, at)) for m in matches for at in range(m.start, m.end)))
         for doc_id, n_words, matches in found.collect()
     ]
-    assert_rows(actual, [(at, len(terms(text)), sorted(map(repr, covered_places(text, items, 5, slop)))) for at, text in rows])
+    expected = [(at, len(terms(text)), sorted(map(repr, covered_places(text, items, 5, slop)))) for at, text in rows]
+    assert_rows(actual, expected)
 
 
 def test_a_stored_index_serves_a_later_benchmark(spark, out):

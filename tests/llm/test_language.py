@@ -24,7 +24,8 @@ def speech(lang, seed, words=30):
 def test_held_out_documents_are_recognised(spark, corpus_dir, corpus):
     report = {row.doc_id: row for row in language_report(spark, corpus_dir).collect()}
     assert len(report) == len(corpus["documents"])
-    assert all(row.held_out == (zlib.crc32(str(at).encode()) % 4 == 2) and 0 <= row.score <= 1 for at, row in report.items())
+    for doc_id, row in report.items():
+        assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1
     held_out = [row for row in corpus["documents"] if row["lang"] and report[row["doc_id"]].held_out]
     assert np.mean([report[row["doc_id"]].lang_pred == row["lang"] for row in held_out]) > 0.98
 
@@ -44,7 +45,8 @@ def test_awkward_rows_and_whole_texts(spark):
 
 def test_ngrams_stay_inside_their_text():
     bounds, _, counts = ngram_counts(pa.array(["Ab, ab!", "", "é"]))
-    assert [sorted(each) for each in np.split(counts, bounds[1:-1])] == [[1, 2, 2, 2, 2, 2, 2, 2, 3], [1], [1, 1, 1, 1, 2]]
+    per_text = [sorted(each) for each in np.split(counts, bounds[1:-1])]
+    assert per_text == [[1, 2, 2, 2, 2, 2, 2, 2, 3], [1], [1, 1, 1, 1, 2]]
 
 
 def test_the_l1_penalty_zeroes_features_that_tell_nothing():

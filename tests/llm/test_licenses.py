@@ -24,7 +24,7 @@ def dice(left, right):
 
 def test_the_report_finds_exactly_the_notices(spark, corpus_dir, corpus_texts, capsys):
     report = license_report(spark, corpus_dir)
-    carried = [(at, sorted(name for line, name in NOTICES.items() if line in (text or ""))) for at, text in corpus_texts]
+    carried = [(at, sorted(NOTICES[line] for line in NOTICES if line in (text or ""))) for at, text in corpus_texts]
     assert_rows(report, [(at, min(names, default=None), float(bool(names)), ",".join(names)) for at, names in carried])
     assert sum(bool(names) for _, names in carried) > 10
     assert not re.search("Python|Pandas|Arrow|Join", plan_of(report, capsys))

@@ -16,7 +16,8 @@ def surrogate_key(spark):
 
 def write_corpus(spark, folder, rows, labels, items):
     with_lengths = [(doc_id, text, len(text or "")) for doc_id, text in rows]
-    documents(spark, with_lengths, "doc_id LONG, text STRING, n_chars LONG").write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, with_lengths, "doc_id LONG, text STRING, n_chars LONG")
+    docs.write.parquet(f"{folder}/documents.parquet")
     for name, schema, values in (
         ("labels", pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}), labels),
         ("benchmark", pa.schema({"item_id": pa.int64(), "text": pa.string()}), items),
@@ -29,7 +30,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, ou
     # The insults and the person are made up for the test.
     texts = [prose(at, 100) + (" you stupid idiot" if at % 4 == 1 else "") for at in range(80)]
     item = prose("item", 12)
-    texts += [f"{prose(80, 90)} you moron idiot", edited(texts[2], 0, 1), f"{prose(82, 50)} {item}", "Ask Mrs. Li today"]
+    texts += [f"{prose(80, 90)} you moron idiot", edited(texts[2], 0, 1), f"{prose(82, 50)} {item}", "Ask Mrs. Li now"]
     rows = awkward(list(enumerate(texts)))
     write_corpus(spark, tmp_path, rows, [int(at % 4 == 1) for at in range(80)], [item])
 

@@ -66,7 +66,8 @@ def test_a_surrogate_has_the_kind_and_format_of_its_original(kind, text):
 
 
 @pytest.mark.parametrize(
-    "text", ["version 1.2.3.4.5", "2024-01-15 12:30:45", "0.1234567890123456", "999.1.1.1", "Apache License", "Anna Anna"]
+    "text",
+    ["version 1.2.3.4.5", "2024-01-15 12:30:45", "0.1234567890123456", "999.1.1.1", "Apache License", "Anna Anna"],
 )
 def test_lookalikes_are_left_alone(text):
     assert not [*identifiers(text), *person_names(text)]

@@ -62,7 +62,8 @@ def test_the_estimate_ignores_a_fifth_of_far_points(spark, any_size):
     fit = RobustFit(["g"], [0.01] * 3)
     estimates = fit.estimates(points)
     row = estimates.frame.first().asDict()
-    mean, factor = [row[f"m{i}"] for i in range(3)], np.array([[row.get(f"l{i}_{j}", 0) for j in range(3)] for i in range(3)])
+    mean = [row[f"m{i}"] for i in range(3)]
+    factor = np.array([[row.get(f"l{i}_{j}", 0) for j in range(3)] for i in range(3)])
     assert mean == pytest.approx([1, 2, 3], abs=0.08) and factor @ factor.T == pytest.approx(covariance, abs=0.2)
     *point, squared = lookup(points, estimates, ["g"]).select("x0", "x1", "x2", fit.squared_distance()).first()
     assert squared == pytest.approx(np.sum(np.linalg.solve(factor, np.subtract(point, mean)) ** 2))
