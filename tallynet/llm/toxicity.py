@@ -15,15 +15,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallynet.llm.blocks import map_blocks, share, texts_of
+from tallynet.llm.blocks import map_blocks, run_bounds, share, texts_of
 from tallynet.llm.boosting import Boosting, Isotonic, Trees
 from tallynet.llm.toxicity_features import FEATURE_NAMES, STEM_LENGTHS, Vocabulary, toxicity_features
-from tallynet.llm.words import owners_of
+from tallynet.llm.words import owners_of, ranges
 from tallynet.workspace import Measured, checkpoint, deal_out, measure, spread
 
 FOLDS = 4
 MAX_CANDIDATE_TERMS = 5000
-_MIN_EVIDENCE = 9.0
+_HITS_THAT_COUNT = 3
+_MIN_EVIDENCE = 14.0
 _EXAMPLE_ORDER = [("draw", "ascending"), ("label", "ascending")]
 
 
@@ -84,7 +85,7 @@ def _candidate_terms(sample: Measured) -> pa.Array:
     counts = map_blocks(sample.frame, _count_terms, layout, keep=[], block_bytes=2 << 20)
     totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     odds = max(1.0, 3 * sample.metrics["toxic"] / max(sample.rows - sample.metrics["toxic"], 1))
-    telling = totals.where((F.col("toxic") > 2) & (F.col("toxic") > odds * F.col("clean")))
+    telling = totals.where((F.col("toxic") > 2 * _HITS_THAT_COUNT) & (F.col("toxic") > odds * F.col("clean")))
     best = telling.orderBy(F.desc("toxic"), F.desc(F.length("term")), "term").limit(MAX_CANDIDATE_TERMS)
     return pa.array([row.term for row in best.collect()], pa.string())
 
@@ -93,28 +94,31 @@ def _count_terms(block: pa.RecordBatch) -> dict:
     vocabulary = Vocabulary(texts_of(block))
     coded = vocabulary.terms().dictionary_encode()
     numbers = coded.indices.to_numpy().reshape(1 + len(STEM_LENGTHS), len(vocabulary.spellings))
-    example, term = vocabulary.distinct_per_text(numbers)
+    example, term = vocabulary.hits_per_text(numbers, _HITS_THAT_COUNT)
     counts = np.bincount(2 * term + block["label"].to_numpy()[example], minlength=2 * len(coded.dictionary))
     return {"term": coded.dictionary, "clean": counts[::2], "toxic": counts[1::2]}
 
 
 def _terms_held(candidates: Broadcast, block: pa.RecordBatch) -> dict:
     vocabulary = Vocabulary(texts_of(block))
-    example, term = vocabulary.distinct_per_text(vocabulary.term_numbers(candidates.value))
+    example, term = vocabulary.hits_per_text(vocabulary.term_numbers(candidates.value), _HITS_THAT_COUNT)
     return {"terms": pa.ListArray.from_arrays(np.searchsorted(example, np.arange(block.num_rows + 1)), term)}
 
 
 def _cover(example: np.ndarray, term: np.ndarray, label: np.ndarray, usable: np.ndarray) -> pa.Array:
-    """Choose terms one by one for the toxic examples that no earlier term explains, while the evidence is strong.
+    """Choose terms one by one for the toxic examples that earlier terms do not explain, while the evidence is strong.
 
-    Words that merely accompany an insult, as in many copies of one rant, are explained away and stay out. Evidence
-    is the log likelihood ratio of the term's own toxic share against the share among all examples.
+    An example is explained by three hits. Words that merely accompany an insult, as in many copies of one rant, are
+    thus explained away and stay out. Evidence is the log likelihood ratio of the toxic share among a term's hits
+    against that among all examples.
     """
     base = (label[usable].sum() + 1) / (usable.sum() + 2)
     example, term = example[usable[example]], term[usable[example]]
     terms, is_toxic, chosen = int(term.max(initial=0)) + 1, label[example] == 1, []
     clean = np.bincount(term[~is_toxic], minlength=terms)
     example, term = example[is_toxic], term[is_toxic]
+    repeats = np.diff(run_bounds(example, term))
+    nth_hit, wanted = ranges(np.ones_like(repeats), repeats), np.full(len(label), _HITS_THAT_COUNT)
     while True:
         toxic = np.bincount(term, minlength=terms)
         own = (toxic + base) / (toxic + clean + 1)
@@ -122,8 +126,9 @@ def _cover(example: np.ndarray, term: np.ndarray, label: np.ndarray, usable: np.
         if evidence.max() < _MIN_EVIDENCE:
             return pa.array(chosen, pa.int64())
         chosen.append(evidence.argmax())
-        unexplained = ~np.isin(example, example[term == chosen[-1]])
-        example, term = example[unexplained], term[unexplained]
+        wanted -= np.bincount(example[term == chosen[-1]], minlength=len(label))
+        useful = (term != chosen[-1]) & (nth_hit <= wanted[example])
+        example, term, nth_hit = example[useful], term[useful], nth_hit[useful]
 
 
 def _out_of_fold_features(lexicons: Broadcast, block: pa.RecordBatch) -> dict:

@@ -4,7 +4,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallynet.llm.blocks import run_bounds
 from tallynet.llm.words import Words
 
 # Common insults, profanity and threats in English, German, French and Spanish.
@@ -59,11 +58,11 @@ class Vocabulary:
         numbers = pc.index_in(self.terms(), lexicon).fill_null(-1).to_numpy()
         return numbers.reshape(1 + len(STEM_LENGTHS), len(self.spellings))
 
-    def distinct_per_text(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of text and number, given rows of numbers per spelling; negative ones are left out."""
+    def hits_per_text(self, numbers: np.ndarray, at_most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted pairs of text and number, each ``at_most`` so often, given rows of numbers (or -1) per spelling."""
         per_word = numbers[:, self.spelling]
         pairs = np.sort((self.owners << 32 | per_word)[per_word >= 0])
-        return np.divmod(pairs[run_bounds(pairs)[:-1]], 1 << 32)
+        return np.divmod(pairs[pairs != np.append(np.full(at_most, -1), pairs)[: len(pairs)]], 1 << 32)
 
     def places(self, spellings: pa.Array | np.ndarray) -> np.ndarray:
         """The words that have one of the marked spellings."""
@@ -83,7 +82,7 @@ def toxicity_features(texts: pa.Array, mined_lexicon: pa.Array) -> np.ndarray:
     either = np.where(mined >= 0, mined + len(SEED_LEXICON), seed)
     columns = []
     for entries in (either, seed, mined):
-        hits, holders = count(entries >= 0), block.distinct_per_text(entries[None])[0]
+        hits, holders = count(entries >= 0), block.hits_per_text(entries[None], 1)[0]
         columns += [hits, hits / size, np.bincount(holders, minlength=len(texts))]
 
     pronouns = pc.is_in(block.plain, pa.array(SECOND_PERSON))
