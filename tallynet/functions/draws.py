@@ -1,18 +1,21 @@
 """Random draws that depend only on a seed and on a row's key.
 
-They come out the same under any partitioning, and when a lost task is run again.
+They come out the same under any partitioning, and when a lost task is run again. Counts are drawn by inverting
+their exact distribution function, in the same way at every size.
 """
 
 import math
-from itertools import accumulate, count, takewhile
+import sys
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallynet.functions.constants import constant
-
-# Above this mean a Poisson variable is drawn from its normal approximation.
-EXACT_POISSON_MEAN = 30
+# Tasks receive this module's code with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def uniform(seed: int, *keys: Column | str) -> Column:
@@ -25,16 +28,43 @@ def coin(seed: int, *keys: Column | str) -> Column:
     return (uniform(seed, *keys) < 0.5).cast("int")
 
 
-def _poisson_steps(mean: int) -> list[float]:
-    """The cumulative distribution up to where the remaining tail is negligible."""
-    masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
-    return list(takewhile(lambda total: total < 1 - 1e-9, accumulate(masses)))
+def poisson(mean: Column, level: Column) -> Column:
+    """A Poisson count for a positive whole ``mean``, from a :func:`uniform` draw."""
+
+    def steps(size: int) -> tuple[np.ndarray, np.ndarray]:
+        counts = _counts_around(size)
+        return counts, size / counts[1:]
+
+    return _inverted(steps, mean, level)
+
+
+def binomial(trials: Column, rate: float, level: Column) -> Column:
+    """The number of ``trials`` that succeed at a ``rate`` strictly between 0 and 1, from a :func:`uniform` draw."""
+
+    def steps(size: int) -> tuple[np.ndarray, np.ndarray]:
+        counts = _counts_around(size * rate, size)
+        return counts, (size - counts[:-1]) / counts[1:] * rate / (1 - rate)
+
+    return _inverted(steps, trials, level)
+
+
+def _counts_around(mean: float, highest: float = math.inf) -> np.ndarray:
+    """All counts but those that are together too rare for a 53-bit draw to fall on them."""
+    reach = 10 * math.sqrt(mean) + 30
+    return np.arange(int(max(mean - reach, 0)), int(min(mean + reach, highest)) + 1)
+
+
+def _inverted(steps: Callable[[int], tuple[np.ndarray, np.ndarray]], size: Column, level: Column) -> Column:
+    """``steps`` gives a size's possible counts, and the ratio of each one's probability to that of the one before."""
 
+    @F.pandas_udf("long")
+    def quantiles(sizes: pd.Series, levels: pd.Series) -> pd.Series:
+        drawn, uniforms = np.zeros(len(sizes), np.int64), levels.to_numpy()
+        for each, rows in sizes.groupby(sizes).indices.items():
+            counts, ratios = steps(each)
+            logarithms = np.append(0, np.cumsum(np.log(ratios)))
+            totals = np.cumsum(np.exp(logarithms - logarithms.max()))
+            drawn[rows] = counts[np.searchsorted(totals, uniforms[rows] * totals[-1])]
+        return pd.Series(drawn)
 
-def poisson(mean: Column, first: Column, second: Column) -> Column:
-    """A Poisson count for a positive whole ``mean``, from two independent :func:`uniform` draws."""
-    steps = constant([_poisson_steps(m + 1) for m in range(EXACT_POISSON_MEAN)], "array<array<double>>")
-    by_inversion = F.array_size(F.filter(F.get(steps, mean.cast("int") - 1), lambda step: step <= first))
-    normal = F.sqrt(-2 * F.log1p(-first)) * F.cos(math.tau * second)
-    approximate = F.greatest(F.lit(0), F.floor(mean + F.sqrt(mean) * normal + 0.5))
-    return F.when(mean <= EXACT_POISSON_MEAN, by_inversion).otherwise(approximate)
+    return quantiles(size, level)

@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallynet.functions.draws import poisson, uniform
+from tallynet.functions.draws import binomial, poisson, uniform
 from tallynet.operators.counts import CountTable, count_assignments
-from tallynet.workspace import deal_out, spread
-
-DRAWS_PER_CHUNK = 250_000
+from tallynet.workspace import spread
 
 
 def _check_rate(rate: float) -> None:
@@ -24,20 +22,13 @@ def sample_by_key(rows: DataFrame, key: str, rate: float = 1.0, seed: int = 0) -
 def sample_counts(counts: CountTable, rate: float = 1.0, seed: int = 0) -> CountTable:
     """The count table of a sample that keeps each observation, copies too, with probability ``rate``.
 
-    One coin is tossed per counted observation. The tosses of a frequent assignment are dealt out in
-    chunks, so that no task is left with all of them.
+    An assignment seen n times keeps a binomial count, so the work is one draw per assignment.
     """
     _check_rate(rate)
     if rate == 1:
         return counts
-    keys = [*counts.by, *counts.variables]
-    chunks = counts.frame.selectExpr(
-        "*", f"xxhash64({', '.join(keys)}) AS _key", f"explode(sequence(1L, n, {DRAWS_PER_CHUNK}L)) AS _first"
-    )
-    tosses = deal_out(chunks, "_key", "_first").selectExpr(
-        "*", f"explode(sequence(_first, least(n, _first + {DRAWS_PER_CHUNK - 1}))) AS _toss"
-    )
-    return count_assignments(tosses.where(uniform(seed, "_key", "_toss") < rate), counts.variables, counts.by)
+    kept = binomial(F.col("n"), rate, uniform(seed, *counts.by, *counts.variables)) if rate else F.lit(0)
+    return count_assignments(counts.frame.withColumn("n", kept), counts.variables, counts.by, weight="n")
 
 
 def bootstrap_counts(counts: CountTable, resamples: int, seed: int = 0) -> CountTable:
@@ -52,8 +43,7 @@ def bootstrap_counts(counts: CountTable, resamples: int, seed: int = 0) -> Count
     copies = spread(counts.frame).selectExpr(
         "*", f"xxhash64({', '.join(keys)}) AS _key", f"explode(sequence(1, {resamples})) AS resample"
     )
-    draws = {name: uniform(seed, "_key", "resample", F.lit(name)) for name in ("_first", "_second")}
-    drawn = copies.withColumns(draws).withColumn("n", poisson(F.col("n"), *map(F.col, draws)))
+    drawn = copies.withColumn("n", poisson(F.col("n"), uniform(seed, "_key", "resample")))
     return count_assignments(drawn, counts.variables, [*counts.by, "resample"], weight="n")
 
 

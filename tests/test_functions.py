@@ -1,7 +1,6 @@
 import math
 import random
 from datetime import date
-from statistics import fmean, pvariance
 
 import pytest
 from hypothesis import given
@@ -102,9 +101,25 @@ def test_chi_square_tails_for_huge_domains():
     assert gamma.tails(1e6, 1e30) == (0, 1)
 
 
-@pytest.mark.parametrize("mean", [1, 7, draws.EXACT_POISSON_MEAN, 500])
-def test_poisson_draws_have_the_mean_as_their_variance(spark, mean):
-    draw = draws.poisson(F.lit(mean), draws.uniform(1, "id"), draws.uniform(2, "id"))
-    values = [value for (value,) in spark.range(20_000).select(draw).collect()]
-    assert fmean(values) == pytest.approx(mean, rel=0.03)
-    assert pvariance(values) == pytest.approx(mean, rel=0.05)
+def assert_distribution(spark, draw, probabilities, mean, variance, skewness):
+    """Evenly spread levels must give each count its exact share."""
+    levels = 200_000
+    values = spark.range(levels).select(draw((F.col("id") + 0.5) / levels).alias("value"))
+    seen = dict(values.groupBy("value").count().collect())
+    assert all(abs(seen.get(count, 0) - levels * p) <= 1.01 for count, p in probabilities.items())
+    moments = values.agg(F.avg("value"), F.var_pop("value"), F.skewness("value")).first()
+    assert moments == pytest.approx((mean, variance, skewness), rel=0.01)
+
+
+@pytest.mark.parametrize("mean", [1, 7, 31, 500, 10**6])
+def test_poisson_draws_are_exact_at_every_mean(spark, mean):
+    counts = range(max(mean - 5000, 0), mean + 5000)
+    probabilities = {k: math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in counts}
+    assert_distribution(spark, lambda level: draws.poisson(F.lit(mean), level), probabilities, mean, mean, mean**-0.5)
+
+
+@pytest.mark.parametrize("trials", [1, 31, 500])
+def test_binomial_draws_are_exact(spark, trials):
+    probabilities = {k: math.comb(trials, k) * 0.8**k * 0.2 ** (trials - k) for k in range(trials + 1)}
+    moments = 0.8 * trials, 0.16 * trials, -0.6 / math.sqrt(0.16 * trials)
+    assert_distribution(spark, lambda level: draws.binomial(F.lit(trials), 0.8, level), probabilities, *moments)
