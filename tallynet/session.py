@@ -11,9 +11,7 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
     # Batch work wants throughput rather than short pauses. Under spark-submit the JVM is already running.
-    "spark.driver.defaultJavaOptions": (
-        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
-    ),
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     # Lets Spark remove a checkpoint's files once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression more than doubles the time needed to build a plan.
