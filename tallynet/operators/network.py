@@ -78,12 +78,18 @@ class Network:
 
 
 def check_graphs(nodes: DataFrame, counts: CountTable) -> None:
-    """Fail unless every group of a grouped count table has a graph with exactly one node per variable."""
+    """Fail unless every group of a grouped count table has an acyclic graph with exactly one node per variable."""
     in_range = F.when(F.col("node_idx").between(0, counts.width - 1), F.col("node_idx"))
     sizes = nodes.groupBy(*counts.by).agg(F.count("*").alias("rows"), F.count_distinct(in_range).alias("numbers"))
     sound = sizes.where((F.col("rows") == counts.width) & (F.col("numbers") == counts.width))
     for group in join_on(counts.frame.select(*counts.by).distinct(), sound, counts.by, "left_anti").take(1):
         raise ValueError(f"the model of {group.asDict()} does not have exactly the nodes 0 to {counts.width - 1}")
+    # A graph whose parents all come before their children is sound, so only the others are looked at.
+    in_order = F.expr("forall(parents, parent -> parent BETWEEN 0 AND node_idx - 1) <=> true")
+    doubtful = join_on(nodes, join_on(nodes.where(~in_order), sound, counts.by, "left_semi"), counts.by, "left_semi")
+    graphs = doubtful.groupBy(*counts.by).agg(F.expr("sort_array(collect_list(struct(node_idx, parents))).parents"))
+    for *_, parents in graphs.toLocalIterator():
+        Network(tuple((None,) if family is None else tuple(family) for family in parents))
 
 
 def _for_each_node(assignments: DataFrame, by: Sequence[str], nodes: DataFrame, *fields: str) -> DataFrame:

@@ -66,3 +66,11 @@ def complete_rows(observations: DataFrame, width: int) -> DataFrame:
 def incomplete_rows(observations: DataFrame, width: int) -> DataFrame:
     """The observations that :func:`complete_rows` leaves out, each with the reason as ``status``."""
     return observations.where(~is_complete(width)).withColumn("status", shape_status(width))
+
+
+def check_width(observations: DataFrame, width: int) -> None:
+    """Fail if more rows have some other number of variables than have ``width``. Stray rows do not matter."""
+    sizes = observations.where("features IS NOT NULL").groupBy((F.array_size("features") + 1).alias("width")).count()
+    for usual, _ in sizes.orderBy(F.desc("count"), F.col("width") != width, "width").take(1):
+        if usual != width:
+            raise ValueError(f"the rows have {usual} variables, but the model has {width}")

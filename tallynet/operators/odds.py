@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tallynet.functions.statistics import odds
 from tallynet.operators.counts import CountTable, empirical_joint
+from tallynet.operators.joins import lookup
 from tallynet.operators.observations import has_codes
+from tallynet.workspace import measure
 
 RIVAL_POOL = 10_000
 TIE_TOLERANCE = 1e-9
@@ -56,6 +58,20 @@ def predict_odds(
     return scored.select(*by, F.array(*given, target).alias("features"), "probability", "odds")
 
 
+def score_rows(rows: DataFrame, probabilities: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Add to each row its ``probability`` and ``odds`` under a table that was made from other data.
+
+    The last of the ``variables`` is the target, and those not listed are summed out. An assignment that the table
+    lacks has probability 0; its odds are 0, or null if it has no rival of any weight either.
+    """
+    *given, target = variables
+    known = measure(target_odds(marginalize(probabilities, variables), given, target).where("probability > 0"))
+    contexts = known.frame.select(*given).distinct().withColumn("_outweighed", F.lit(0.0))
+    scored = lookup(rows, known.select(*variables, "probability", "odds"), variables, "left")
+    completed = lookup(scored, contexts, given, "left").withColumn("odds", F.coalesce("odds", "_outweighed"))
+    return completed.drop("_outweighed").fillna(0.0, ["probability"])
+
+
 def capped_odds(counts: CountTable, pool_size: int = RIVAL_POOL) -> DataFrame:
     """The empirical joint with ``exact_odds``, and ``capped_odds`` against only the most frequent assignments.
 

@@ -19,7 +19,7 @@ from tallynet.sources.csv_files import RawLayout, csv_writer
 from tallynet.sources.encoders import load_encoder, save_encoder
 from tallynet.sources.folders import store, write_folder
 from tallynet.sources.tables import read_table
-from tallynet.workspace import checkpoint, output_folder, spread
+from tallynet.workspace import checkpoint, output_folder, release, scratch_table, spread
 
 CLICK_FEATURES = encoding.FeatureSpec(
     columns=("origin", "destination", "device", "stars", "stay", "lead_time"),
@@ -32,16 +32,27 @@ def export_players(spark: SparkSession, data_dir: str, path: str) -> None:
     csv_writer(PLAYERS.with_headers(spread(read_table(spark, data_dir, "player_stats")))).save(path)
 
 
-def encode_csv(spark: SparkSession, layout: RawLayout, source: str, destination: str, quarantine: str) -> DataFrame:
-    """Code a raw CSV into stored observations, keeping ``row_id`` if there is one.
-
-    Rows without a usable target take part in fitting and then go to the folder ``quarantine``.
+def encode_csv(
+    spark: SparkSession,
+    layout: RawLayout,
+    source: str,
+    destination: str,
+    quarantine: str,
+    encoder: encoding.Encoder | None = None,
+) -> encoding.Encoder:
+    """Code a raw CSV into stored observations, keeping ``row_id`` if there is one, and return the encoder used.
+
+    The text is parsed once, into a columnar copy from which the encoder is fitted unless one is given. Rows without
+    a usable target take part in fitting and then go to the folder ``quarantine``.
     """
-    raw = layout.read(spark, source)
-    write_folder(raw.where(encoding.target_code(layout.target).isNull()), quarantine)
+    raw, target = scratch_table(layout.read(spark, source)), encoding.target_code(layout.target)
+    write_folder(raw.where(target.isNull()), quarantine)
+    encoder = encoder or encoding.fit_encoder(raw, layout.features)
     identity = ["row_id"] if "row_id" in raw.columns else []
-    coded = encoding.encode_table(raw, layout.features, layout.target)
-    return store(coded.select(*identity, "features", "target"), destination)
+    coded = encoding.encode(raw.where(target.isNotNull()), encoder)
+    write_folder(coded.select(*identity, "features", target.alias("target")), destination)
+    release(raw)
+    return encoder
 
 
 def extract_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,10 +62,37 @@ def extract_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out = output_folder(spark, out_dir, "extract_features")
     export_players(spark, data_dir, f"{out}/raw")
-    coded = encode_csv(spark, PLAYERS, f"{out}/raw", f"{out}/features", f"{out}/quarantine")
+    encode_csv(spark, PLAYERS, f"{out}/raw", f"{out}/features", f"{out}/quarantine")
+    coded = spark.read.parquet(f"{out}/features")
     return coded.select(F.col("row_id").cast("long"), joined("features").alias("features"), "target")
 
 
+def click_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each click's current revision with its hotel's attributes, before coding."""
+    clicks = current_clicks(read_table(spark, data_dir, "partner_clicks").drop("search_text", "received_at"))
+    hotels = read_table(spark, data_dir, "hotels").select("hotel_id", "destination_code", "star_rating")
+    return lookup(clicks, hotels, ["hotel_id"], "left").select(
+        "click_id",
+        "revision",
+        "clickdate",
+        F.col("origin_code").alias("origin"),
+        "default_dates",
+        F.col("destination_code").alias("destination"),
+        "device",
+        F.col("star_rating").alias("stars"),
+        day_diff(F.col("checkin"), F.col("checkout")).alias("stay"),
+        day_diff(F.col("clickdate"), F.col("checkin")).alias("lead_time"),
+        "outcome",
+    )
+
+
+def coded_clicks(clicks: DataFrame, encoder: encoding.Encoder) -> DataFrame:
+    """Replace the features of :func:`click_attributes` by their codes."""
+    codes = {name: F.col("features")[position] for position, name in enumerate(CLICK_FEATURES.columns)}
+    codes["default_dates"] = F.coalesce(F.col("default_dates").cast("int"), F.lit(encoding.MISSING_CODE))
+    return encoding.encode(clicks, encoder).withColumns(codes).drop("features")
+
+
 def extract_click_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = 0
 ) -> DataFrame:
@@ -64,29 +102,11 @@ def extract_click_features(
     shows that the threshold is too low.
     """
     out = output_folder(spark, out_dir, "extract_click_features")
-    clicks = current_clicks(read_table(spark, data_dir, "partner_clicks").drop("search_text", "received_at"))
-    hotels = read_table(spark, data_dir, "hotels").select("hotel_id", "destination_code", "star_rating")
-    raw = checkpoint(
-        lookup(clicks, hotels, ["hotel_id"], "left").select(
-            "click_id",
-            "revision",
-            F.col("origin_code").alias("origin"),
-            "default_dates",
-            F.col("destination_code").alias("destination"),
-            "device",
-            F.col("star_rating").alias("stars"),
-            day_diff(F.col("checkin"), F.col("checkout")).alias("stay"),
-            day_diff(F.col("clickdate"), F.col("checkin")).alias("lead_time"),
-            "outcome",
-        )
-    )
+    raw = checkpoint(click_attributes(spark, data_dir))
     write_folder(raw.where("outcome IS NULL"), f"{out}/quarantine")
 
-    labelled = raw.where("outcome IS NOT NULL")
-    codes = {name: F.col("features")[position] for position, name in enumerate(CLICK_FEATURES.columns)}
-    codes["noise"] = coin(seed, "click_id")
-    codes["default_dates"] = F.coalesce(F.col("default_dates").cast("int"), F.lit(encoding.MISSING_CODE))
-    coded = encoding.encode(labelled, encoding.fit_encoder(labelled, CLICK_FEATURES)).withColumns(codes)
+    labelled = raw.where("outcome IS NOT NULL").withColumn("noise", coin(seed, "click_id"))
+    coded = coded_clicks(labelled, encoding.fit_encoder(labelled, CLICK_FEATURES))
     stored = store(pack(coded, SEARCH_VARIABLES).select("click_id", "features", "target"), f"{out}/features")
     named = (f"features[{position}] AS {name}" for position, name in enumerate(SEARCH_VARIABLES[:-1]))
     return stored.selectExpr("click_id", *named, "target")

@@ -9,7 +9,7 @@ from tallynet.functions.labels import joined
 from tallynet.operators.counts import CountTable, count_observations
 from tallynet.operators.encoding import FeatureSpec, encode_table
 from tallynet.operators.network import Network
-from tallynet.operators.observations import complete_rows, incomplete_rows, variable_columns
+from tallynet.operators.observations import check_width, complete_rows, incomplete_rows, variable_columns
 from tallynet.sources.csv_files import RawLayout
 from tallynet.sources.folders import write_folder
 from tallynet.sources.schemas import check_observations
@@ -51,10 +51,10 @@ PLAYERS = RawLayout(
         "3P%": "tp_pct",
         "FT%": "ft_pct",
         "AST/TOV": "ast_tov",
-        "COLLEGE": "college",
-        "COLLAGE": "college",
+        "Collage": "college",
         "MIN": "mins",
     },
+    multiline=True,
 )
 NEW_SEASON = "2022-23"
 
@@ -81,9 +81,15 @@ def stored_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screened_counts(observations: DataFrame, width: int, quarantine: str) -> CountTable:
-    """Count the complete observations, and write the others to the folder ``quarantine``."""
-    write_folder(incomplete_rows(observations, width), quarantine)
-    return count_observations(observations, width)
+    """Count the complete observations, and write the others to the folder ``quarantine``.
+
+    Data of another width is refused before anything is written. Clean data is read only once.
+    """
+    counts, rows = count_observations(observations, width), observations.count()
+    if 2 * counts.total < rows:
+        check_width(observations, width)
+    write_folder(incomplete_rows(observations if counts.total < rows else observations.limit(0), width), quarantine)
+    return counts
 
 
 def live_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ validation           ``<out>/probabilities``      ``<out>/scores``
 ==================== ============================ ====================
 
 Stages share nothing but these folders, so any one of them can be run again alone. Rows that a stage cannot
-use go to ``<out>/quarantine``.
+use go to ``<out>/quarantine``, and a newly fitted encoder to ``<out>/encoder``.
 """
 
 from dataclasses import dataclass
@@ -19,23 +19,31 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallynet.operators.counts import CountTable, empirical_joint
+from tallynet.operators.observations import check_width, incomplete_rows
 from tallynet.operators.sampling import sample_counts
-from tallynet.operators.structure import EDGE_THRESHOLD, learn_structure
+from tallynet.operators.structure import EDGE_THRESHOLD
 from tallynet.plans import probabilities
 from tallynet.plans.features import encode_csv, export_players
 from tallynet.plans.inputs import PLAYERS, screened_counts
 from tallynet.plans.modes import RunMode
+from tallynet.plans.topology import learn_model
 from tallynet.sources.csv_files import RawLayout
+from tallynet.sources.encoders import load_encoder, save_encoder
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.folders import write_folder
-from tallynet.sources.model_files import save_model
 from tallynet.sources.schemas import check_observations, check_probabilities
 from tallynet.workspace import output_folder
 
 
 @dataclass(frozen=True)
 class LocalStages:
-    """``noise`` lists the variables that validation sums out; ``sample_rate`` applies to the network query."""
+    """``noise`` lists the variables that validation sums out; ``sample_rate`` applies to the network query.
+
+    Further paths let the stages work on other data than their own. ``encoder`` is a saved encoder to code the CSV
+    with. ``model`` is the model file to query, such as a pruned one, and ``prediction_input`` the coded rows that
+    both kinds of probability are computed from. ``holdout`` holds coded rows that validation scores one by one.
+    ``with_cells`` makes learning write the cells of its tests to ``<out>/cells``.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -45,6 +53,11 @@ class LocalStages:
     sample_rate: float = 1.0
     seed: int = 0
     noise: tuple[int, ...] = (0,)
+    encoder: str | None = None
+    model: str | None = None
+    prediction_input: str | None = None
+    holdout: str | None = None
+    with_cells: bool = False
 
     def run(self, mode: str | None) -> None:
         """Run the one stage that ``mode`` names."""
@@ -61,35 +74,48 @@ class LocalStages:
     def _width(self) -> int:
         return len(self.layout.variables)
 
-    def _input(self, name: str) -> str:
-        return Storage(self.spark).require(f"{self.out_dir}/{name}")
+    def _input(self, name: str, chosen: str | None = None) -> str:
+        return Storage(self.spark).require(chosen or f"{self.out_dir}/{name}")
+
+    def _observations(self, chosen: str | None) -> DataFrame:
+        return check_observations(self.spark.read.parquet(self._input("features", chosen)))
 
-    def _counts(self) -> CountTable:
-        observations = check_observations(self.spark.read.parquet(self._input("features")))
-        return screened_counts(observations, self._width, f"{self.out_dir}/quarantine/features")
+    def _counts(self, chosen: str | None = None) -> CountTable:
+        return screened_counts(self._observations(chosen), self._width, f"{self.out_dir}/quarantine/features")
 
     def _extract_features(self) -> None:
-        out = self.out_dir
-        encode_csv(self.spark, self.layout, f"{self.data_dir}/raw", f"{out}/features", f"{out}/quarantine/raw")
+        out, raw = self.out_dir, f"{self.data_dir}/raw"
+        saved = load_encoder(self.spark, self._input("encoder", self.encoder)) if self.encoder else None
+        used = encode_csv(self.spark, self.layout, raw, f"{out}/features", f"{out}/quarantine/raw", saved)
+        if not saved:
+            save_encoder(used, f"{out}/encoder")
 
     def _build_topology(self) -> None:
-        save_model(learn_structure(self._counts(), self.layout.variables, self.threshold), f"{self.out_dir}/model")
+        learn_model(self._counts(), self.layout.variables, self.out_dir, self.threshold, self.with_cells)
 
     def _query_network(self) -> None:
-        model = self._input("model")
-        sample = sample_counts(self._counts(), self.sample_rate, self.seed)
+        model = self._input("model", self.model)
+        sample = sample_counts(self._counts(self.prediction_input), self.sample_rate, self.seed)
         rows = probabilities.network_probabilities(sample, self.layout.variables, model)
         write_folder(rows, f"{self.out_dir}/probabilities")
 
     def _empirical_joint(self) -> None:
-        counts = self._counts()
+        counts = self._counts(self.prediction_input)
         write_folder(probabilities.stored_form(empirical_joint(counts), counts), f"{self.out_dir}/empirical")
 
     def _validate(self) -> None:
+        width, quarantine = self._width, f"{self.out_dir}/quarantine"
         stored = check_probabilities(self.spark.read.parquet(self._input("probabilities")))
-        unusable = probabilities.unusable_probabilities(stored, self._width)
-        write_folder(unusable, f"{self.out_dir}/quarantine/probabilities")
-        write_folder(probabilities.scored_entries(stored, self._width, noise=self.noise), f"{self.out_dir}/scores")
+        if self.holdout:
+            rows = self._observations(self.holdout)
+            check_width(rows, width)
+            write_folder(incomplete_rows(rows, width), f"{quarantine}/holdout")
+            carried = rows.drop("features", "target").columns
+            scores = probabilities.holdout_entries(rows, stored, width, carried, self.noise)
+        else:
+            scores = probabilities.scored_entries(stored, width, noise=self.noise)
+        write_folder(probabilities.unusable_probabilities(stored, width), f"{quarantine}/probabilities")
+        write_folder(scores, f"{self.out_dir}/scores")
 
 
 def run_local_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

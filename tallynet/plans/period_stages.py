@@ -2,43 +2,44 @@
 
 Under the root folder, ``features`` and ``model`` hold ``dt=<first day>-<last day>``, while ``probabilities``,
 ``empirical`` and ``scores`` hold ``dt=<first day>-<last day>/dest=<region>``. A stage overwrites only the periods
-that it is given. Given several, it still treats each apart, but runs them all in the same Spark jobs.
+that it is given. Given several, it still treats each apart, but runs them all in the same Spark jobs. Incomplete
+observations go to ``quarantine``, and malformed probabilities to ``unusable_probabilities``.
+
+A finished folder has a marker with a version of its own, and with the settings and input versions it was made from.
 """
 
+import json
+import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import chain
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallynet.operators.counts import CountTable, count_observations, empirical_joint
-from tallynet.operators.encoding import encode, fit_encoder, target_code
-from tallynet.operators.network import check_graphs, joint_probability
-from tallynet.operators.observations import incomplete_rows, is_complete
+from tallynet.operators.network import Network, check_graphs, joint_probability
+from tallynet.operators.observations import check_width, incomplete_rows, is_complete
 from tallynet.operators.periods import period_labels
 from tallynet.operators.sampling import sample_counts
 from tallynet.operators.structure import EDGE_THRESHOLD, learn_structure
+from tallynet.plans import probabilities
 from tallynet.plans.inputs import SEARCH_VARIABLES, SEARCH_WIDTH
 from tallynet.plans.modes import ALL_STAGES, RunMode
-from tallynet.plans.probabilities import odds_report, scored_entries, stored_form, with_empirical
+from tallynet.plans.period_sources import ALL_REGIONS, CodedSource, CsvSource
 from tallynet.sources.csv_files import RawLayout
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.folders import in_periods, period_folder, period_label, read_folders, replace_periods
 from tallynet.sources.model_files import file_rows, read_models
-from tallynet.sources.schemas import check_observations
-from tallynet.sources.tables import FolderTables, read_table
-from tallynet.workspace import checkpoint, output_folder
-
-ALL_REGIONS = "all"
+from tallynet.sources.tables import read_table
+from tallynet.workspace import output_folder
 
 _FINISHED = "_FINISHED"
 _REGIONAL = {"probabilities", "empirical", "scores"}
+_OBSERVATIONS = "features ARRAY<INT>, target INT"
 _PROBABILITIES = "features ARRAY<INT>, probability DOUBLE"
 _SCHEMAS = {
-    "features": "features ARRAY<INT>, target INT",
+    "features": _OBSERVATIONS,
+    "quarantine": _OBSERVATIONS,
     "probabilities": _PROBABILITIES,
     "empirical": _PROBABILITIES,
     "scores": f"entry STRUCT<{_PROBABILITIES}>, score DOUBLE",
@@ -47,11 +48,13 @@ _SCHEMAS = {
 
 @dataclass(frozen=True)
 class _Stage:
-    inputs: tuple[str, ...]
+    """``versions`` identifies the inputs of each period that has any; ``settings`` names the fields that matter."""
+
     output: str
+    versions: Callable[[Sequence[str]], Mapping[str, Any]]
+    settings: tuple[str, ...]
     compute: Callable[[Sequence[str]], DataFrame]
     file_format: str = "parquet"
-    input_period: str | None = None
 
 
 @dataclass(frozen=True)
@@ -60,8 +63,9 @@ class PeriodStages:
 
     ``source``, by default the root, holds the coded table ``observations`` with the variables ``names``. With a
     ``layout`` it holds raw CSV files under ``raw/dt=<period>`` instead. A period's graph is learned on all
-    regions; the later stages work on the rows of ``region``. If ``training`` names a period, validation stores
-    that period's odds under the period being validated.
+    regions; the later stages work on the rows of ``region``. ``model`` is a model file to query in place of each
+    period's own. If ``training`` names a period, CSV files are coded with its encoder, and validation scores the
+    rows of the period being validated under its probabilities.
     """
 
     spark: SparkSession
@@ -71,47 +75,87 @@ class PeriodStages:
     layout: RawLayout | None = None
     region: str = ALL_REGIONS
     training: str | None = None
+    model: str | None = None
     threshold: float = EDGE_THRESHOLD
     sample_rate: float = 1.0
     seed: int = 0
     noise: Sequence[int] = (0,)
 
     def run(self, mode: str | None, periods: Sequence[str], resume: bool = False) -> None:
-        """Run one stage. With ``resume``, skip the periods that it finished after their inputs were last written."""
-        stage, storage = self._stages()[RunMode.parse(mode)], Storage(self.spark)
-
-        def inputs(period: str) -> list[str]:
-            return [self._folder(name, stage.input_period or period) for name in stage.inputs]
+        """Run one stage. With ``resume``, skip the periods that it finished with the same settings and inputs.
+
+        A period or a region without source rows is refused. A finished period whose source has since been removed
+        still counts as finished.
+        """
+        mode = RunMode.parse(mode)
+        if mode == RunMode.FEATURES and self.layout and self.training in periods and len(periods) > 1:
+            # The other periods are coded with the encoder that this one leaves.
+            self.run(mode, [self.training], resume)
+            periods = [period for period in periods if period != self.training]
+        stage = self._stages()[mode]
+        versions = stage.versions(periods)
+        settings = json.loads(json.dumps({name: getattr(self, name) for name in stage.settings}, default=asdict))
 
         def is_current(period: str) -> bool:
-            written = [storage.modified_at(f"{folder}/{_FINISHED}") or 0 for folder in inputs(period)]
-            finished = storage.modified_at(f"{self._folder(stage.output, period)}/{_FINISHED}")
-            return finished is not None and all(moment <= finished for moment in written)
+            marker = self._marker(stage.output, period)
+            return marker.get("settings") == settings and marker["inputs"] == versions.get(period, marker["inputs"])
 
-        for folder in chain.from_iterable(map(inputs, periods)):
-            storage.require(folder)
         pending = [period for period in periods if not (resume and is_current(period))]
+        if absent := [period for period in pending if period not in versions]:
+            raise FileNotFoundError(f"the source {self.source or self.root} has no rows for the periods {absent}")
         if not pending:
             return
         output = f"{self.root}/{stage.output}"
         replace_periods(stage.compute(pending), output, pending, self._region_of(stage.output), stage.file_format)
         for period in pending:
-            storage.touch(f"{self._folder(stage.output, period)}/{_FINISHED}")
+            marker = {"version": uuid.uuid4().hex, "settings": settings, "inputs": versions[period]}
+            Storage(self.spark).publish_text(f"{self._folder(stage.output, period)}/{_FINISHED}", json.dumps(marker))
 
     def read(self, name: str, periods: Sequence[str]) -> DataFrame:
         """What a stage stored as Parquet for the periods."""
-        folders = [self._folder(name, period) for period in periods]
+        folders = [folder for period in periods if Storage(self.spark).exists(folder := self._folder(name, period))]
         return read_folders(self.spark, f"{_SCHEMAS[name]}, dt STRING, dest STRING", f"{self.root}/{name}", folders)
 
     def _stages(self) -> dict[RunMode, _Stage]:
+        features = self._reading("features")
+        queried = self._reading("features", path=self.model) if self.model else self._reading("features", "model")
+        validated = self._reading("probabilities")
+        if self.training:
+            validated = self._reading("features", path=self._folder("probabilities", self.training))
         return {
-            RunMode.FEATURES: _Stage((), "features", self._extract_features),
-            RunMode.TOPOLOGY: _Stage(("features",), "model", self._build_topology, file_format="json"),
-            RunMode.NETWORK: _Stage(("features", "model"), "probabilities", self._query_network),
-            RunMode.EMPIRICAL: _Stage(("features",), "empirical", self._empirical_joint),
-            RunMode.VALIDATION: _Stage(("probabilities",), "scores", self._validate, input_period=self.training),
+            RunMode.FEATURES: _Stage("features", self._source.versions, ("names", "layout"), self._extract_features),
+            RunMode.TOPOLOGY: _Stage("model", features, ("threshold",), self._build_topology, "json"),
+            RunMode.NETWORK: _Stage("probabilities", queried, ("model", "sample_rate", "seed"), self._query_network),
+            RunMode.EMPIRICAL: _Stage("empirical", features, (), self._empirical_joint),
+            RunMode.VALIDATION: _Stage("scores", validated, ("training", "noise"), self._validate),
         }
 
+    def _reading(self, *names: str, path: str | None = None) -> Callable[[Sequence[str]], dict[str, list]]:
+        """The versions of a stage that reads these folders of each period, and one further ``path``."""
+        storage = Storage(self.spark)
+
+        def version(name: str, period: str) -> str:
+            folder = storage.require(self._folder(name, period))
+            return self._marker(name, period).get("version") or storage.stamp(folder)
+
+        def versions(periods: Sequence[str]) -> dict[str, list]:
+            own = {period: [version(name, period) for name in names] for period in periods}
+            common = [storage.stamp(storage.require(path))] if path else []
+            return {period: listed + common for period, listed in own.items()}
+
+        return versions
+
+    def _marker(self, name: str, period: str) -> dict[str, Any]:
+        storage, path = Storage(self.spark), f"{self._folder(name, period)}/{_FINISHED}"
+        return json.loads(storage.read_text(path) or "{}") if storage.exists(path) else {}
+
+    @property
+    def _source(self) -> CodedSource | CsvSource:
+        folder = self.source or self.root
+        if self.layout:
+            return CsvSource(self.spark, folder, self.layout, f"{self.root}/encoder", self.training)
+        return CodedSource(self.spark, folder)
+
     @property
     def _variables(self) -> Sequence[str]:
         return self.layout.variables if self.layout else self.names
@@ -122,26 +166,26 @@ class PeriodStages:
     def _folder(self, name: str, period: str) -> str:
         return period_folder(f"{self.root}/{name}", period, self._region_of(name))
 
+    def _features(self, periods: Sequence[str], region: str) -> DataFrame:
+        """The stored observations of a region, which must have had rows, even if only incomplete ones."""
+        rows = self.read("features", periods)
+        if region == ALL_REGIONS:
+            return rows
+        delivered = in_periods(rows.union(self.read("quarantine", periods)), periods, region)
+        if lacking := sorted(set(periods) - set(period_labels(delivered))):
+            raise ValueError(f"the region {region!r} has no rows in the periods {lacking}")
+        return in_periods(rows, periods, region)
+
     def _counts(self, periods: Sequence[str], region: str) -> CountTable:
-        rows = in_periods(self.read("features", periods), periods, None if region == ALL_REGIONS else region)
-        return count_observations(rows, len(self._variables), ["dt"])
-
-    def _coded_csv(self, period: str) -> DataFrame:
-        raw = self.layout.read(self.spark, period_folder(f"{self.source or self.root}/raw", period))
-        return encode(raw, fit_encoder(raw, self.layout.features)).select(
-            F.lit(period).alias("dt"),
-            (F.col("dest") if "dest" in raw.columns else F.lit(ALL_REGIONS)).alias("dest"),
-            "features",
-            target_code(self.layout.target).alias("target"),
-        )
+        rows = self._features(periods, region)
+        counts = count_observations(rows, len(self._variables), ["dt"])
+        if 2 * counts.total < rows.count():
+            check_width(rows, len(self._variables))
+        return counts
 
     def _extract_features(self, periods: Sequence[str]) -> DataFrame:
-        if self.layout:
-            observations = checkpoint(reduce(DataFrame.union, map(self._coded_csv, periods)))
-        else:
-            tables = FolderTables(self.spark, self.source or self.root)
-            observations = check_observations(tables.required("observations"))
-        width = len(self._variables)
+        observations, width = self._source.observations(periods), len(self._variables)
+        check_width(observations, width)
         replace_periods(incomplete_rows(observations, width), f"{self.root}/quarantine", periods)
         complete = observations.where(is_complete(width))
         return complete.selectExpr("dt", "dest", "CAST(features AS ARRAY<INT>) AS features", "int(target) AS target")
@@ -152,18 +196,30 @@ class PeriodStages:
 
     def _query_network(self, periods: Sequence[str]) -> DataFrame:
         sample = sample_counts(self._counts(periods, self.region), self.sample_rate, self.seed)
-        nodes = in_periods(read_models(self.spark, f"{self.root}/model", ["dt STRING"]), periods)
-        check_graphs(nodes, sample)
-        return stored_form(joint_probability(sample, nodes), sample)
+        if self.model:
+            nodes = read_models(self.spark, self.model)
+            Network.from_nodes(nodes, sample.width)
+        else:
+            nodes = in_periods(read_models(self.spark, f"{self.root}/model", ["dt STRING"]), periods)
+            check_graphs(nodes, sample)
+        return probabilities.stored_form(joint_probability(sample, nodes), sample)
 
     def _empirical_joint(self, periods: Sequence[str]) -> DataFrame:
         counts = self._counts(periods, self.region)
-        return stored_form(empirical_joint(counts), counts)
+        return probabilities.stored_form(empirical_joint(counts), counts)
 
     def _validate(self, periods: Sequence[str]) -> DataFrame:
-        stored = self.read("probabilities", [self.training] if self.training else periods)
-        scores = scored_entries(stored, len(self._variables), ["dt"], self.noise)
-        return scores.withColumn("dt", F.explode(F.lit(list(periods)))) if self.training else scores
+        width, fitted = len(self._variables), [self.training] if self.training else periods
+        stored = self.read("probabilities", fitted)
+        if self.training:
+            holdout = self._features(periods, self.region)
+            check_width(holdout, width)
+            scores = probabilities.holdout_entries(holdout, stored, width, ["dt"], self.noise)
+        else:
+            scores = probabilities.scored_entries(stored, width, ["dt"], self.noise)
+        unusable = probabilities.unusable_probabilities(stored, width)
+        replace_periods(unusable, f"{self.root}/unusable_probabilities", fitted, self.region, create_empty=False)
+        return scores
 
 
 def run_configured(spark: SparkSession, settings: Mapping[str, Any]) -> PeriodStages:
@@ -191,5 +247,5 @@ def run_period_stages(spark: SparkSession, data_dir: str, out_dir: str | None =
     periods = period_labels(read_table(spark, data_dir, "observations"))
     root = output_folder(spark, out_dir, "run_period_stages")
     stages = run_configured(spark, {"run_mode": ALL_STAGES, "root": root, "source": data_dir, "periods": periods})
-    report = odds_report(stages.read("scores", periods), ["dt"])
-    return with_empirical(report, stages.read("empirical", periods), SEARCH_WIDTH, ["dt"])
+    report = probabilities.odds_report(stages.read("scores", periods), ["dt"])
+    return probabilities.with_empirical(report, stages.read("empirical", periods), SEARCH_WIDTH, ["dt"])

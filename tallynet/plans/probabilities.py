@@ -11,7 +11,7 @@ from tallynet.operators import network, odds
 from tallynet.operators.counts import CountTable
 from tallynet.operators.gaps import EM_ITERATIONS, fit_with_missing
 from tallynet.operators.inference import FittedNetwork
-from tallynet.operators.observations import flatten, pack, unpack, variable_columns
+from tallynet.operators.observations import complete_rows, flatten, pack, unpack, variable_columns
 from tallynet.operators.sampling import sample_counts
 from tallynet.operators.structure import learn_structure
 from tallynet.plans.inputs import (
@@ -67,6 +67,17 @@ def scored_entries(stored: DataFrame, width: int, by: Sequence[str] = (), noise:
     return scored.select(*by, F.struct("features", "probability").alias("entry"), F.col("odds").alias("score"))
 
 
+def holdout_entries(
+    observations: DataFrame, stored: DataFrame, width: int, keep: Sequence[str] = (), noise: Sequence[int] = (0,)
+) -> DataFrame:
+    """``(*keep, entry, score)`` for every complete observation, under probabilities ``stored`` for other data."""
+    variables = [name for position, name in enumerate(variable_columns(width)) if position not in noise]
+    rows = complete_rows(observations, width).select(*keep, *variables)
+    scored = odds.score_rows(rows, usable_probabilities(stored, width), variables)
+    entry = F.struct(F.array(*variables).alias("features"), "probability")
+    return scored.select(*keep, entry.alias("entry"), F.col("odds").alias("score"))
+
+
 def odds_report(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Stored odds as ``(*by, assignment, probability, odds)``."""
     return entries.select(

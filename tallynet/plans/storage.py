@@ -17,7 +17,7 @@ from tallynet.sources.folders import in_periods, replace_periods, store, write_f
 from tallynet.sources.schemas import TABLE_SCHEMAS
 from tallynet.sources.snapshots import SnapshotTable
 from tallynet.sources.tables import CatalogTables, FolderTables, read_table
-from tallynet.workspace import output_folder
+from tallynet.workspace import output_folder, scratch_folder
 
 # Each request names a period label and, if it wants only one, a region.
 PERIOD_REQUESTS = {
@@ -53,11 +53,14 @@ def check_observation_shapes(spark: SparkSession, data_dir: str, out_dir: str |
 def resolve_named_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, database: str | None = None
 ) -> DataFrame:
-    """Publish the click tables as folders and in a new catalog ``database``, and report what each source finds."""
+    """Publish the click tables as folders and in a new catalog ``database``, and report what each source finds.
+
+    A database that the caller did not name lasts only for the job.
+    """
     root = f"{output_folder(spark, out_dir, 'resolve_named_tables')}/tables"
     origin = FolderTables(spark, data_dir)
     catalog = CatalogTables(spark, database or f"tallynet_{uuid.uuid4().hex}")
-    catalog.create_database(root)
+    catalog.create_database(root if database else scratch_folder(spark))
     for name in (*REQUIRED_TABLES, *OPTIONAL_TABLES):
         if (table := origin.optional(name)) is not None:
             write_folder(table, f"{root}/{name}")
@@ -77,6 +80,8 @@ def resolve_named_tables(
         for source, tables in {"folder": FolderTables(spark, root), "catalog": catalog}.items()
         for name in (*REQUIRED_TABLES, *OPTIONAL_TABLES)
     ]
+    if not database:
+        catalog.drop_database()
     return reduce(DataFrame.union, reports)
 
 

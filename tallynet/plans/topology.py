@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tallynet.functions.labels import joined
 from tallynet.operators import trees
 from tallynet.operators.counts import CountTable, count_assignments, fingerprint
+from tallynet.operators.dependence import Batch
 from tallynet.operators.graph import edges, parent_rows
+from tallynet.operators.joins import lookup
 from tallynet.operators.likelihood import best_families
 from tallynet.operators.sampling import bootstrap_counts
 from tallynet.operators.structure import (
@@ -32,27 +34,67 @@ from tallynet.plans.inputs import (
     search_counts,
     stored_searches,
 )
+from tallynet.sources.cell_dumps import dump_cells
 from tallynet.sources.model_files import save_model, save_models_by
 from tallynet.sources.snapshots import SnapshotTable
 from tallynet.workspace import output_folder
 
 
+def learn_model(
+    counts: CountTable, names: Sequence[str], out: str, threshold: float = EDGE_THRESHOLD, with_cells: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
+    """Learn one graph and save it in ``<out>/model``; return its nodes as read back, and perhaps its tests' cells.
+
+    ``with_cells`` also writes the cells of every test that the search ran to ``<out>/cells``. They are returned as
+    read back, with the ``candidate`` and ``score`` of their test and whether it ``kept`` the edge.
+    """
+    check_names(names, counts)
+    state = Elimination(counts, [Search(threshold)]).run()
+    model = save_model(learned_nodes(state, names), f"{out}/model")
+    if not with_cells:
+        return model, None
+    log = search_log(state).withColumn("test_id", F.col("child").cast("long") * counts.width + F.col("candidate"))
+    tests = log.selectExpr("test_id", "child AS x", "array_remove(given, candidate) AS set1", "given AS set2")
+    cells = dump_cells(Batch(counts, tests), f"{out}/cells")
+    return model, lookup(cells, log.select("test_id", "candidate", "score", "kept"), ["test_id"])
+
+
 def build_topology(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = EDGE_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = EDGE_THRESHOLD,
+    names: Sequence[str] = SEARCH_VARIABLES,
+    with_cells: bool = False,
 ) -> DataFrame:
-    """Learn the graph of the searches by backward elimination, save it as a model file and list its edges."""
+    """Learn the graph of the observations by backward elimination, save it as a model file and list its edges.
+
+    ``names`` has one entry per variable; data of another width is refused, and the earlier model stays.
+    """
     out = output_folder(spark, out_dir, "build_topology")
-    counts = screened_counts(stored_searches(spark, data_dir), SEARCH_WIDTH, f"{out}/quarantine")
-    model = save_model(learn_structure(counts, SEARCH_VARIABLES, threshold), f"{out}/model")
+    counts = screened_counts(stored_searches(spark, data_dir), len(names), f"{out}/quarantine")
+    model, _ = learn_model(counts, names, out, threshold, with_cells)
     return parent_rows(model, "node_idx", "cardinality")
 
 
+def dump_learner_cells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = EDGE_THRESHOLD
+) -> DataFrame:
+    """Learn the graph and list the cells of every test that was run, to show why each edge was kept or dropped."""
+    out = output_folder(spark, out_dir, "dump_learner_cells")
+    _, cells = learn_model(search_counts(spark, data_dir), SEARCH_VARIABLES, out, threshold, with_cells=True)
+    return cells.selectExpr(
+        "x AS child", "candidate", "set1_label", "set2_label", "cell", "expected", "actual", "score", "kept"
+    )
+
+
 def build_wide_topology(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = EDGE_THRESHOLD
 ) -> DataFrame:
     """Learn and save the graph of all 29 variables of the player table."""
     out = output_folder(spark, out_dir, "build_wide_topology")
-    model = save_model(learn_structure(player_counts(spark, data_dir), PLAYERS.variables, threshold), f"{out}/model")
+    model, _ = learn_model(player_counts(spark, data_dir), PLAYERS.variables, out, threshold)
     return parent_rows(model, "node_idx", "node_name", "cardinality")
 
 
@@ -63,7 +105,7 @@ def build_click_topology(
     out = output_folder(spark, out_dir, "build_click_topology")
     coded = extract_click_features(spark, data_dir, out)
     counts = count_assignments(coded, [*SEARCH_VARIABLES[:-1], "target"])
-    model = save_model(learn_structure(counts, SEARCH_VARIABLES, threshold), f"{out}/model")
+    model, _ = learn_model(counts, SEARCH_VARIABLES, out, threshold)
     return parent_rows(model, "node_idx", "node_name", "cardinality")
 
 

@@ -18,9 +18,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file with line breaks in its cells cannot be split, so large inputs should come as many files.
-# Without enforceSchema, a file whose header differs is an error instead of being read into wrong columns.
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+
+def read_options(multiline: bool) -> dict[str, str | bool]:
+    """A file whose header differs is an error instead of being read into the wrong columns."""
+    return {**_DIALECT, "multiLine": multiline, "enforceSchema": False}
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
@@ -28,11 +29,11 @@ def csv_writer(frame: DataFrame) -> DataFrameWriter:
     return frame.write.format("csv").mode("overwrite").options(**_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = True) -> DataFrame | None:
     """Read with the declared ``schema``, or else every column as text; ``None`` if the path is absent."""
     if not Storage(spark).exists(path):
         return None
-    return spark.read.options(**READ_OPTIONS).csv(path, schema)
+    return spark.read.options(**read_options(multiline)).csv(path, schema)
 
 
 @dataclass(frozen=True)
@@ -41,11 +42,15 @@ class RawLayout:
 
     A header is the column's name in any letter case, unless ``headers`` maps it to another column. The first
     header listed for a column is the one that is written.
+
+    Set ``multiline`` if cells may hold line breaks. Such a file must be read by one task, so large inputs should
+    then come as many files. Otherwise a file is split among as many tasks as its size calls for.
     """
 
     features: FeatureSpec
     target: str
     headers: Mapping[str, str] = field(default_factory=dict)
+    multiline: bool = False
 
     @property
     def variables(self) -> tuple[str, ...]:
@@ -67,4 +72,4 @@ class RawLayout:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The raw table, with every column as text."""
-        return self.with_columns(read_csv(spark, Storage(spark).require(path)))
+        return self.with_columns(read_csv(spark, Storage(spark).require(path), multiline=self.multiline))

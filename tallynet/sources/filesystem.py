@@ -1,5 +1,6 @@
 """Small file operations on whatever storage Spark is configured for: local, HDFS or an object store."""
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,15 +34,23 @@ class Storage:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
-    def modified_at(self, path: str) -> int | None:
-        """Milliseconds since the epoch, or ``None`` if the path does not exist."""
+    def stamp(self, path: str) -> str | None:
+        """A digest that changes when a file, or an entry of a folder, is written; ``None`` if the path is absent."""
         system, location = self._resolve(path)
-        return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
+        if not system.exists(location):
+            return None
+        entries = ((x.getPath().getName(), x.getLen(), x.getModificationTime()) for x in system.listStatus(location))
+        return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
 
-    def touch(self, path: str) -> None:
-        """Write an empty marker file."""
+    def delete(self, path: str) -> None:
+        """Remove a folder that this application made for its own use."""
         system, location = self._resolve(path)
-        system.create(location).close()
+        system.delete(location, True)
 
     def move(self, source: str, destination: str) -> None:
         """Give a file or folder a new name that is not yet taken."""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallynet.sources.filesystem import Storage
+
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
@@ -46,6 +48,13 @@ def period_label(first_day: str | int, last_day: str | int) -> str:
     return label
 
 
+def period_days(label: str) -> tuple[int, int]:
+    """The first and the last day of a period, as numbers ``yyyyMMdd``."""
+    first_day, _, last_day = label.partition("-")
+    period_label(first_day, last_day)
+    return int(first_day), int(last_day)
+
+
 def period_folder(root: str, label: str, region: str | None = None) -> str:
     """The folder of one period, or of one region within it."""
     levels = [("dt", label)] if region is None else [("dt", label), ("dest", region)]
@@ -60,11 +69,17 @@ def in_periods(stored: DataFrame, labels: Sequence[str], region: str | None = No
 
 
 def replace_periods(
-    frame: DataFrame, root: str, labels: Sequence[str], region: str | None = None, file_format: str = "parquet"
+    frame: DataFrame,
+    root: str,
+    labels: Sequence[str],
+    region: str | None = None,
+    file_format: str = "parquet",
+    create_empty: bool = True,
 ) -> None:
     """Make ``frame`` the contents of the periods ``labels``, or of one region in them; the rest is untouched.
 
-    A period without rows is emptied, which a dynamic partition overwrite alone would not do.
+    A period without rows is emptied, which a dynamic partition overwrite alone would not do. If it has no folder
+    yet, it gets one only with ``create_empty``.
     """
     rows = in_periods(frame, labels)
     levels = ["dt"]
@@ -74,4 +89,6 @@ def replace_periods(
     observed = rows.observe(written, F.collect_set("dt").alias("labels"))
     observed.write.option("partitionOverwriteMode", "dynamic").save(root, file_format, "overwrite", levels)
     for label in set(labels) - set(written.get["labels"]):
-        rows.drop(*levels).limit(0).write.save(period_folder(root, label, region), file_format, "overwrite")
+        folder = period_folder(root, label, region)
+        if create_empty or Storage(frame.sparkSession).exists(folder):
+            rows.drop(*levels).limit(0).write.save(folder, file_format, "overwrite")

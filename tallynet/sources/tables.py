@@ -62,6 +62,10 @@ class CatalogTables(Tables):
         values = {"name": self.database, "location": location}
         self.spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :location", values)
 
+    def drop_database(self) -> None:
+        """Forget a database that :meth:`create_database` made. The files of external tables stay."""
+        self.spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": self.database})
+
     def register(self, name: str, path: str, schema: StructType | None = None) -> None:
         """Make a Parquet folder known as an external table; the catalog does not own its files."""
         self.spark.catalog.createTable(f"`{self.database}`.`{name}`", path, "parquet", schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallynet.functions.constants import constant
 from tallynet.operators.encoding import Encoder, encode, flag_unfitted, target_code
-from tallynet.sources.csv_files import READ_OPTIONS, RawLayout
+from tallynet.sources.csv_files import RawLayout, read_options
 from tallynet.streaming.arrivals import append_batch, drain, inbox_reader, read_batches
 
 _CODED = "features ARRAY<INT>, flags ARRAY<STRUCT<missing BOOLEAN, outside BOOLEAN>>, target INT"
@@ -35,7 +35,8 @@ class CodedFiles:
     def consume(self, inbox: str) -> None:
         """Process the files that have arrived since the last call."""
         schema = ", ".join(f"`{header}` STRING" for header in self.headers)
-        arriving = self.layout.with_columns(inbox_reader(self.spark, schema).options(**READ_OPTIONS).csv(inbox))
+        reader = inbox_reader(self.spark, schema).options(**read_options(self.layout.multiline))
+        arriving = self.layout.with_columns(reader.csv(inbox))
         drain(arriving.select(*self.carried, *self.layout.variables), self.apply, self.out)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -9,17 +9,23 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallynet.sources.filesystem import Storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 GROUP_ROWS_SETTING = "spark.tallynet.maxGroupRows"
+OUTPUT_SETTING = "spark.tallynet.outputDir"
 DEFAULT_GROUP_ROWS = 1_000_000
 
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
@@ -39,9 +45,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A fresh folder in shared storage, for data that need not outlive the application."""
+    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    """The folder that the caller chose, or else a fresh one in shared storage."""
-    return out_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    """The folder that the caller chose, or a fresh one in ``spark.tallynet.outputDir``, or else in shared storage."""
+    return out_dir or f"{spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -57,9 +68,17 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     iterations it becomes a number too long to compute with. A table starts afresh from its size on disk.
     """
     spark = frame.sparkSession
-    folder = output_folder(spark, None, "scratch")
+    folder = scratch_folder(spark)
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    table = spark.read.schema(frame.schema).parquet(folder)
+    _scratch_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`scratch_table` returned, once nothing will read them again."""
+    for table in tables:
+        Storage(table.sparkSession).delete(_scratch_folders.pop(table))
 
 
 @dataclass(frozen=True)

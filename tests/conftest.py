@@ -1,6 +1,3 @@
-import os
-from pathlib import Path
-
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,8 +5,9 @@ import pytest
 
 from tallynet.session import build_session
 from tallynet.sources.schemas import TABLE_SCHEMAS
+from tests.events import event_log_settings
 from tests.odd_rows import ODD_ROWS
-from tests.support import LARGE_DATA_SETTINGS, settings
+from tests.support import LARGE_DATA_SETTINGS, sample_tables, settings
 
 
 def pytest_addoption(parser):
@@ -33,6 +31,7 @@ def spark(request, tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the session's time zone, so the tests pick an awkward one.
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            **event_log_settings(tmp_path_factory.mktemp("events")),
             **(LARGE_DATA_SETTINGS if request.config.getoption("--as-if-large") else {}),
         },
     )
@@ -51,7 +50,7 @@ def any_size(request, spark):
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory):
     """The shared tables, with the rows of ``odd_rows`` appended."""
-    source = Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+    source = sample_tables(request.config.getoption("--tables"))
     if request.config.getoption("--no-odd-rows"):
         return str(source)
     folder = tmp_path_factory.mktemp("tables")

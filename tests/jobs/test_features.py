@@ -2,11 +2,13 @@ import math
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallynet.plans import features, features_sql
 from tallynet.plans.inputs import PLAYERS
 from tallynet.plans.inputs_sql import CURRENT_CLICKS, player_cells
 from tallynet.sources.csv_files import read_csv
+from tests.events import Events
 from tests.support import assert_matches_sql, player_rows, scalar
 
 
@@ -25,9 +27,11 @@ def test_matches_sql(spark, data_dir, duck, job, sql):
 
 
 def test_extraction_codes_the_csv_and_quarantines_rows_without_a_target(spark, data_dir, duck, out):
+    events = Events(spark)
     result = features.extract_features(spark, data_dir, out)
+    assert sum(plan.count("Scan csv") for plan in events.operators()) == 1
     assert_matches_sql(result, duck, features_sql.CODED_PLAYERS)
-    assert {"FG%", "AST/TOV", "MIN"} <= set(read_csv(spark, f"{out}/raw").columns)
+    assert {"FG%", "AST/TOV", "MIN", "Collage"} <= set(read_csv(spark, f"{out}/raw").columns)
     assert spark.read.parquet(f"{out}/features").dtypes[1:] == [("features", "array<int>"), ("target", "int")]
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     assert result.count() + quarantined == scalar(duck, "SELECT count(*) FROM player_stats")
@@ -39,6 +43,9 @@ def test_click_features_are_coded_with_a_fair_noise_variable(spark, data_dir, du
     tosses = [row.noise for row in result.collect()]
     assert set(tosses) == {0, 1}
     assert abs(sum(tosses) - len(tosses) / 2) < 2 * math.sqrt(len(tosses))
+    values = result.unpivot("noise", result.columns[2:], "variable", "code").groupBy("variable", "code")
+    for *_, heads, size in values.agg(F.sum("noise"), F.count("*")).collect():
+        assert abs(heads - size / 2) <= 2 * math.sqrt(size)
     unlabelled = scalar(duck, f"WITH {CURRENT_CLICKS} SELECT count(*) FROM clicks WHERE outcome IS NULL")
     assert spark.read.parquet(f"{out}/quarantine").count() == unlabelled
 

@@ -32,6 +32,14 @@ def test_the_network_query_stores_features_and_probability(spark, data_dir, duck
     assert spark.read.parquet(f"{out}/probabilities").dtypes == [("features", "array<int>"), ("probability", "double")]
 
 
+@pytest.mark.parametrize("job", [probabilities.query_network, probabilities.empirical_joint])
+def test_incomplete_rows_are_quarantined(spark, data_dir, duck, out, job):
+    job(spark, data_dir, out)
+    complete = "len(features) = 8 AND list_count(features) = 8 AND target IS NOT NULL"
+    sql = f"SELECT obs_id FROM observations WHERE ({complete}) IS NOT TRUE"
+    assert_matches_sql(spark.read.parquet(f"{out}/quarantine").select("obs_id"), duck, sql)
+
+
 def test_a_graph_is_learned_only_if_no_model_file_is_named(spark, data_dir, out):
     rows = [(0, 0, 0)] * 30 + [(1, 0, 1)] * 20 + [(1, 1, 1)] * 25 + [(0, 1, 0)] * 35
     counts = counts_of(spark, rows)
@@ -62,6 +70,10 @@ def test_sampled_probabilities_follow_from_the_sampled_counts(spark, data_dir, d
         sample = Counter({codes: row.sampled for codes, row in period.items()})
         assert sample <= Counter(rows)
         assert abs(sample.total() - 0.8 * len(rows)) <= 3 * math.sqrt(len(rows)) + 2
+        for variable in range(9):
+            sampled = brute_force.tally(list(sample.elements()), [variable])
+            for value, size in brute_force.tally(rows, [variable]).items():
+                assert abs(sampled[value] - 0.8 * size) <= 3 * math.sqrt(size) + 2
         expected = brute_force.joint(list(sample.elements()), live_parents(duck))
         assert_rows([(codes, row.probability) for codes, row in period.items()], expected.items())
 

@@ -5,8 +5,12 @@ import pytest
 from tallynet.plans.inputs import HOLDOUT_PERIOD, TRAINING_PERIOD
 from tallynet.plans.local_stages import LocalStages, run_local_stages
 from tallynet.plans.period_stages import run_configured, run_period_stages
+from tallynet.sources.model_files import read_models
 from tests import brute_force
-from tests.support import assert_rows, files_in, player_rows, search_rows
+from tests.examples import CHAIN, CHAIN_GRAPH
+from tests.support import assert_rows, files_in, frame, player_rows, search_rows, write_model
+
+OBSERVATIONS = "dt STRING, dest STRING, features ARRAY<INT>, target INT"
 
 
 def test_local_stages_lead_from_csv_to_odds_and_can_be_rerun_alone(spark, data_dir, duck, out):
@@ -48,3 +52,89 @@ def test_period_stages_keep_to_their_own_folders_and_resume(spark, data_dir, duc
     assert rewritten_by("all") == set()
     assert rewritten_by("network-query") == {("probabilities", period)}
     assert rewritten_by("all") == {("scores", period)}
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    def append(rows, period="p", mode="append"):
+        records = [(period, "north", row[:-1], row[-1]) for row in rows]
+        frame(spark, records, OBSERVATIONS).write.parquet(f"{tmp_path}/observations", mode)
+
+    append(CHAIN)
+    return append
+
+
+@pytest.fixture
+def run(spark, tmp_path, out, deliver):
+    """Runs the stages on the delivered rows, and returns the names of the stages that wrote anything."""
+
+    def rewritten(mode="all", **settings):
+        before = files_in(out)
+        basics = {"run_mode": mode, "root": out, "source": str(tmp_path), "periods": ["p"], "names": list("zabt")}
+        run_configured(spark, basics | settings)
+        written = (path.relative_to(out).parts for path, _ in files_in(out).items() - before.items())
+        return {parts[0] for parts in written if len(parts) > 2}
+
+    return rewritten
+
+
+def test_changed_settings_and_late_rows_rerun_the_stages_they_affect(spark, out, deliver, run):
+    run()
+    assert run(threshold=100) == {"model", "probabilities", "scores"}
+    assert not any(row.parents for row in read_models(spark, f"{out}/model/dt=p").collect())
+    assert run(threshold=100, sample_rate=0.5, seed=1) == {"probabilities", "scores"}
+    assert run(threshold=100, sample_rate=0.5, seed=1, noise=[]) == {"scores"}
+    deliver(CHAIN[:1], "another period")
+    assert run(threshold=100, sample_rate=0.5, seed=1, noise=[]) == set()
+    deliver(CHAIN[:1])
+    assert run(threshold=100) == {"features", "quarantine", "model", "probabilities", "empirical", "scores"}
+
+
+def test_absent_and_unsound_inputs_are_refused_before_anything_is_written(spark, out, deliver, run):
+    run()
+    (model,) = Path(out, "model/dt=p").glob("*.json")
+    model.with_name(f".{model.name}.crc").unlink()
+    write_model(model, [[], [3], [1], [2]])
+    before = files_in(out)
+    with pytest.raises(FileNotFoundError, match="absent"):
+        run(periods=["p", "absent"])
+    with pytest.raises(ValueError, match="south"):
+        run(region="south")
+    with pytest.raises(ValueError, match="cycle"):
+        run("network-query")
+    with pytest.raises(ValueError, match="4 variables, but the model has 3"):
+        run("topology-builder", names=list("abt"))
+    deliver([row[1:] for row in CHAIN], mode="overwrite")
+    with pytest.raises(ValueError, match="3 variables, but the model has 4"):
+        run()
+    assert files_in(out) == before
+
+
+def test_a_period_of_only_incomplete_rows_passes(spark, out, deliver, run):
+    deliver([(0, 0, 0, None)], "gaps")
+    run(periods=["gaps"], region="north")
+    assert spark.read.parquet(f"{out}/quarantine/dt=gaps").count() == 1
+    assert spark.read.parquet(f"{out}/scores/dt=gaps/dest=north").isEmpty()
+
+
+def test_a_chosen_model_scores_later_rows_and_bad_probabilities_are_set_aside(spark, tmp_path, out, deliver, run):
+    deliver([(0, 1, 1, 1), (1, 1, 1, 1), (0, 1, 1, 7), (0, 5, 5, 0)], "later")
+    run("features-extraction", periods=["p", "later"])
+    run("network-query", model=write_model(tmp_path / "chosen.json", CHAIN_GRAPH))
+    spoiled = frame(spark, [([0, 1, 1, 1], 2.0)], "features ARRAY<INT>, probability DOUBLE")
+    spoiled.write.parquet(f"{out}/probabilities/dt=p/dest=all", "append")
+    run("validation", periods=["later"], training="p")
+    expected = [(([1, 1, 1], 0.36), 4.0)] * 2 + [(([1, 1, 7], 0.0), 0.0), (([5, 5, 0], 0.0), None)]
+    assert_rows(spark.read.parquet(f"{out}/scores/dt=later/dest=all"), expected)
+    assert_rows(spark.read.parquet(f"{out}/unusable_probabilities/dt=p").select("problem"), [("bad_probability",)])
+
+
+def test_local_stages_refuse_rows_of_another_width(spark, out):
+    frame(spark, [([0, 1, 0], 1)], "features ARRAY<INT>, target INT").write.parquet(f"{out}/features")
+    Path(out, "model").mkdir()
+    write_model(f"{out}/model/earlier.json", [[]] * 29)
+    before = files_in(out)
+    for mode in ("topology-builder", "network-query", "empirical-joint"):
+        with pytest.raises(ValueError, match="4 variables, but the model has 29"):
+            LocalStages(spark, out, out).run(mode)
+    assert files_in(out) == before

@@ -1,13 +1,15 @@
 import json
+import math
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from tallynet.operators.sampling import bootstrap_counts
-from tallynet.plans import topology
+from tallynet.plans import probabilities, topology
 from tallynet.plans.inputs import PLAYERS, SEARCH_VARIABLES, search_counts
 from tests import brute_force
-from tests.support import assert_rows, counts_of, files_in, player_rows, scalar, search_rows, text
+from tests.support import assert_rows, counts_of, files_in, frame, player_rows, scalar, search_rows, text, write_model
 
 
 def model_lines(folder):
@@ -27,6 +29,39 @@ def test_the_learned_graph_is_saved_as_one_model_file(spark, data_dir, duck, out
     assert quarantined + len(rows) == scalar(duck, "SELECT count(*) FROM observations")
 
 
+@pytest.mark.parametrize("job", [topology.build_topology, probabilities.query_network, probabilities.empirical_joint])
+def test_rows_of_another_width_are_refused_and_the_earlier_output_stays(spark, tmp_path, out, job):
+    def deliver(width):
+        rows = [([code] * (width - 1), code) for code in (0, 1, 1)] + [([0] * 8, 0)]
+        frame(spark, rows, "features ARRAY<INT>, target INT").write.parquet(f"{tmp_path}/observations", "overwrite")
+
+    options = {"model": write_model(tmp_path / "model.json", [[]] * 9)} if job is probabilities.query_network else {}
+    deliver(9)
+    job(spark, str(tmp_path), out, **options)
+    before = files_in(out)
+    deliver(4)
+    with pytest.raises(ValueError, match="4 variables, but the model has 9"):
+        job(spark, str(tmp_path), out, **options)
+    assert files_in(out) == before
+
+
+def test_the_logged_scores_follow_from_the_dumped_cells(spark, data_dir, duck, out):
+    rows, dumped = search_rows(duck), defaultdict(list)
+    for row in topology.dump_learner_cells(spark, data_dir, out).collect():
+        dumped[row.child, row.candidate].append(row)
+    sizes = brute_force.cardinalities(rows)
+    for child, candidate, given, score, kept in brute_force.search_log(rows):
+        cells = dumped[child, candidate]
+        labels = [text(sorted({*given} - {gone}), "-") or "E" for gone in (candidate, None)]
+        assert sorted(cell.cell for cell in cells) == sorted(map(text, brute_force.tally(rows, [*given, child])))
+        assert_rows({(*cell[2:4], cell.score, cell.kept) for cell in cells}, [(*labels, score, kept)])
+        chi = sum((cell.actual - cell.expected + 0.0001) ** 2 / (cell.expected + 0.0001) for cell in cells)
+        divisor = min(math.prod(sizes[each] for each in [*given, child]), sum(cell.actual for cell in cells)) - 1
+        assert math.sqrt(chi / divisor) == pytest.approx(score)
+    assert len(dumped) == len(list(Path(out, "cells").glob("x=*/set1=*/set2=*"))) == 36
+    assert [line["_4"] for line in model_lines(f"{out}/model")] == [list(family) for family in brute_force.learn(rows)]
+
+
 def test_wide_graph(spark, data_dir, duck):
     rows = player_rows(duck)
     sizes = brute_force.cardinalities(rows)

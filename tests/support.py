@@ -1,10 +1,13 @@
 """Helpers for comparing results."""
 
+import json
 import math
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +19,13 @@ from tallynet.workspace import BROADCAST_SETTING, GROUP_ROWS_SETTING
 LARGE_DATA_SETTINGS = {BROADCAST_SETTING: "-1", GROUP_ROWS_SETTING: "8"}
 
 
+def sample_tables(name):
+    """A folder of sample tables, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}
@@ -99,6 +109,13 @@ def text(codes, separator=","):
     return separator.join(map(str, codes))
 
 
+def write_model(path, graph):
+    """Write a model file from each node's list of parents, and return its path."""
+    nodes = ({"_1": at, "_2": 2, "_3": "v", "_4": each, "_5": [9] * len(each)} for at, each in enumerate(graph))
+    Path(path).write_text("\n".join(map(json.dumps, nodes)))
+    return str(path)
+
+
 def files_in(folder):
     """Every file below a folder, with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -6,8 +6,11 @@ from pyspark.errors import AnalysisException
 
 from tallynet.cli import jobs, main
 from tests.examples import CHAIN
+from tests.support import assert_rows
 
 CHAIN_LAYOUT = 'features = ["z", "a", "b.1 %"]\ncategories = ["a"]\ntarget = "t"'
+# An encoder fitted on these rows alone would give them other codes.
+LATER_ROWS = [(1, 1, 1, 1), (1, 1, 1, 0)]
 
 
 def test_list_describes_every_job(capsys):
@@ -25,9 +28,9 @@ def test_a_job_takes_options_and_stores_its_result(spark, data_dir, out):
         main([*command, "--set", "threshold=3"])
 
 
-def write_chain_csv(folder):
+def write_chain_csv(folder, rows=CHAIN):
     folder.mkdir(parents=True)
-    lines = [f"{z},{'low' if a else 'high'},{b},{t},north" for z, a, b, t in CHAIN]
+    lines = [f"{z},{'low' if a else 'high'},{b},{t},north" for z, a, b, t in rows]
     (folder / "part.csv").write_text("\n".join(["Z,A,b.1 %,T,DEST", *lines]))
 
 
@@ -40,9 +43,14 @@ def test_a_configured_period_is_validated_with_the_odds_of_its_training_period(s
         main(["period", "--config", str(config), *(f"--set={name}={value}" for name, value in settings.items())])
 
     run(run_mode="all", first_day=20230101, last_day=20230114)
-    run(run_mode="validation", first_day=20230115, last_day=20230115, training="20230101-20230114")
+    holdout = {"first_day": 20230115, "last_day": 20230115, "training": "20230101-20230114"}
+    with pytest.raises(FileNotFoundError, match="20230115"):
+        run(run_mode="validation", **holdout)
+    write_chain_csv(tmp_path / "raw/dt=20230115-20230115", LATER_ROWS)
+    for mode in ("features-extraction", "validation"):
+        run(run_mode=mode, **holdout)
     scores = spark.read.parquet(f"{tmp_path}/scores/dt=20230115-20230115/dest=north").collect()
-    assert sorted(row.score for row in scores) == pytest.approx([0.25] * 4 + [4] * 4)
+    assert_rows(scores, [(([1, 1, 1], 0.36), 4.0), (([1, 1, 0], 0.09), 0.25)])
 
 
 def test_stages_run_on_any_csv_and_the_model_can_be_pruned_and_drawn(spark, tmp_path, out):
@@ -61,3 +69,10 @@ def test_stages_run_on_any_csv_and_the_model_can_be_pruned_and_drawn(spark, tmp_
     main(["export", "-i", str(model), "-t", "0", "-o", f"{out}/dot"])
     (dot,) = Path(out, "dot").glob("*.txt")
     assert '1 -> 2 [label="6.53"];' in dot.read_text()
+
+    write_chain_csv(tmp_path / "later/raw", LATER_ROWS)
+    later = ["--data", f"{tmp_path}/later", "--out", f"{tmp_path}/later", "--layout", str(tmp_path / "layout.toml")]
+    main(["stage", "features-extraction", *later, f"--set=encoder={out}/encoder"])
+    main(["stage", "network-query", *later, f"--set=model={out}/pruned", f"--set=prediction_input={out}/features"])
+    main(["stage", "validation", *later, f"--set=holdout={tmp_path}/later/features"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/later/scores"), [(([1, 1, t], 0.225), 1.0) for t in (0, 1)])

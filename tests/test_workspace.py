@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallynet import workspace
+from tallynet.sources.filesystem import Storage
 from tests.support import frame, settings
 
 
@@ -37,3 +38,19 @@ def test_measuring_counts_the_bytes_of_long_values(spark, keep):
         with settings(spark, {workspace.BROADCAST_SETTING: limit}):
             assert measured.fits_broadcast == fits
     assert workspace.measure(table.where("id > 5"), keep).rows == 0
+
+
+def test_default_outputs_can_be_kept_apart_from_the_checkpoints(spark, out):
+    with settings(spark, {workspace.OUTPUT_SETTING: out}):
+        assert workspace.output_folder(spark, None, "job").startswith(f"{out}/job-")
+        assert not workspace.scratch_folder(spark).startswith(out)
+
+
+def test_only_scratch_tables_can_be_released(spark, out):
+    table = workspace.scratch_table(spark.range(3))
+    table.write.parquet(out)
+    files = table.inputFiles()
+    workspace.release(table)
+    assert files and not any(map(Storage(spark).exists, files))
+    with pytest.raises(KeyError):
+        workspace.release(spark.read.parquet(out))
