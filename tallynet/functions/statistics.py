@@ -32,6 +32,12 @@ def domain_size(variables: Column, cardinalities: Column) -> Column:
     return F.aggregate(variables, F.lit(1.0), lambda size, variable: size * cardinalities[variable])
 
 
+def exact_domain_size(variables: Column, cardinalities: Column, factor: Column | int = 1) -> Column:
+    """:func:`domain_size` times a whole ``factor``, as an exact decimal; null if that needs more than 38 digits."""
+    start = F.lit(factor).cast("decimal(38,0)")
+    return F.aggregate(variables, start, lambda size, variable: F.try_multiply(size, cardinalities[variable]))
+
+
 def normalized_score(chi: Column, size: Column, actual_sum: Column) -> Column:
     """Scale a chi-square sum in the manner of Cramér's V; null if the cells total less than 2."""
     divisor = F.least(F.greatest(F.lit(1.0), size - 1), actual_sum - 1)

@@ -1,9 +1,12 @@
-"""Connected components of a graph of any size, with state no larger than its edges."""
+"""Components of graphs of any size, found with state that is linear in their edges."""
+
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallynet.workspace import measure, scratch_table
+from tallynet.workspace import measure, release, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.min("lower").alias("root"), F.max("lower").alias("highest"), F.bool_or(F.isnull("lower")).alias("is_hook")
         )
         unsettled = F.count_if(F.col("is_hook") | (F.col("root") != F.col("highest")))
-        hooks = measure(roles.where("root IS NOT NULL"), scratch_table, unsettled=unsettled).select("node", "root")
+        stored = measure(roles.where("root IS NOT NULL"), scratch_table, unsettled=unsettled)
+        hooks = stored.select("node", "root")
         if not hooks.metrics["unsettled"]:
             return hooks.frame
         above = hooks.select(F.col("node").alias("lower"), F.col("root").alias("lower_root"))
@@ -30,8 +34,56 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(above.hinted, "lower", "left")
             .selectExpr("if(lower = root, node, root) AS one", "coalesce(lower_root, lower) AS other")
         )
-        edges = scratch_table(_downwards(moved).distinct())
+        spent, edges = edges, scratch_table(_downwards(moved).distinct())
+        release(spent, stored.frame)
 
 
 def _downwards(pairs: DataFrame) -> DataFrame:
     return pairs.where("one <> other").selectExpr("greatest(one, other) AS node", "least(one, other) AS lower")
+
+
+def edges_on_cycles(edges: DataFrame) -> DataFrame:
+    """The edges ``(model_id, src, dst)`` that lie on a directed cycle of their model. Nodes are 32-bit numbers.
+
+    Nodes are ranked at random, and each learns its first-ranked ancestor and descendant. All nodes of a cycle agree
+    on both, so an edge between nodes that disagree is dropped. Where ancestor and descendant are the same node, the
+    edge lies in that node's strongly connected component. The few other edges are ranked anew.
+    """
+    undecided, found = measure(edges.select("model_id", "src", "dst"), scratch_table), []
+    for seed in count():
+        if not undecided.rows:
+            return reduce(DataFrame.union, found, undecided.frame)
+        labels = _first_reached(undecided.frame, seed)
+        both = F.expr("struct(max(if(forward, label, NULL)) AS above, max(if(forward, NULL, label)) AS below)")
+        marks = labels.groupBy("model_id", "node").agg(both)
+        agreeing = scratch_table(
+            undecided.frame.join(marks.toDF("model_id", "src", "mark"), ["model_id", "src"])
+            .join(marks.toDF("model_id", "dst", "mark"), ["model_id", "dst", "mark"])
+            .selectExpr("model_id", "src", "dst", "mark.above = mark.below AS closed")
+        )
+        release(labels, undecided.frame)
+        found.append(agreeing.where("closed").drop("closed"))
+        undecided = measure(agreeing.where("NOT closed").drop("closed"), scratch_table)
+
+
+def _first_reached(edges: DataFrame, seed: int) -> DataFrame:
+    """``(model_id, forward, node, label)``: the least label that reaches a node along, or against, the edges.
+
+    A label is a hash above its node's number. It spreads over edges, and also jumps from a node to all that carry
+    that node's label, so a chain or a ring takes a logarithmic number of steps.
+    """
+    key = ["model_id", "forward", "node"]
+    arcs = edges.selectExpr("model_id", "stack(2, true, src, dst, false, dst, src) AS (forward, node, next)")
+    nodes = arcs.selectExpr("model_id", "forward", "explode(array(node, next)) AS node").distinct()
+    own = f"shiftleft(bigint(hash({seed}, node)), 32) | (node & 4294967295L) AS label"
+    labels = scratch_table(nodes.selectExpr("*", own))
+    while True:
+        jumps = labels.selectExpr("model_id", "forward", "int(shiftright(shiftleft(label, 32), 32))", "node")
+        offers = arcs.union(jumps).join(labels, key).selectExpr("model_id", "forward", "next AS node", "label")
+        known = labels.withColumn("before", F.col("label")).unionByName(offers, allowMissingColumns=True)
+        least = known.groupBy(*key).agg(F.min("label").alias("label"), F.expr("min(label) < min(before) AS changed"))
+        stored = measure(least, lambda rows: scratch_table(rows.drop("changed")), changed=F.count_if("changed"))
+        release(labels)
+        labels = stored.frame
+        if not stored.metrics["changed"]:
+            return labels

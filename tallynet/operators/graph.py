@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.functions.labels import factor_label, score_label
-from tallynet.operators.joins import lookup
+from tallynet.operators.joins import TILE_SIDE, lookup
+from tallynet.workspace import deal_out
 
 PRUNE_THRESHOLD = 5.0
 
@@ -31,27 +32,15 @@ def parent_rows(nodes: DataFrame, *columns: str) -> DataFrame:
     return nodes.selectExpr(*columns, "inline_outer(arrays_zip(parents, scores)) AS (parent_idx, score)")
 
 
-def parent_masks(nodes: DataFrame, width: int) -> DataFrame:
-    """``(model_id, masks)`` for the models whose nodes are exactly 0 to ``width - 1``; rows may repeat.
+def parent_lists(nodes: DataFrame, width: int) -> DataFrame:
+    """``(model_id, parents)`` for the models whose nodes are exactly 0 to ``width - 1``; rows may repeat.
 
-    ``masks`` holds each node's parents as the bits of a long.
+    ``parents`` holds one list per node. Nodes beyond the width are never gathered, so a row stays small.
     """
-    if width > 63:
-        raise ValueError(f"a bit mask holds at most 63 nodes, not {width}")
-    slots = ", ".join(f"max(if(node_idx = {node}, mask, NULL))" for node in range(width))
-    return (
-        nodes.withColumn("mask", bit_set(F.col("parents")))
-        .groupBy("model_id")
-        .agg(F.expr(f"array({slots}) AS masks"), F.expr(f"every(node_idx BETWEEN 0 AND {width - 1}) AS within"))
-        .where("within AND forall(masks, mask -> mask IS NOT NULL)")
-        .drop("within")
-    )
-
-
-def bit_set(numbers: Column) -> Column:
-    """An array of numbers below 63 as the bits of a long."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(numbers, one - 1, lambda bits, number: bits.bitwiseOR(F.call_function("shiftleft", one, number)))
+    within = f"node_idx BETWEEN 0 AND {width - 1}"
+    lists = F.expr(f"sort_array(collect_set(if({within}, struct(node_idx, parents), NULL))).parents AS parents")
+    models = nodes.groupBy("model_id").agg(lists, F.expr(f"every({within}) AS within"))
+    return models.where(f"within AND array_size(parents) = {width}").drop("within")
 
 
 def _keep_edges(nodes: DataFrame, condition: Callable[[Column, Column], Column]) -> DataFrame:
@@ -141,14 +130,22 @@ def factors(nodes: DataFrame) -> DataFrame:
     )
 
 
-def markov_blankets(nodes: DataFrame) -> DataFrame:
-    """``(model_id, node_idx, member_idx, relation)``: each node's parents, children and co-parents.
+def family_pairs(nodes: DataFrame) -> DataFrame:
+    """``(model_id, node_idx, child, member_idx)``: every ordered pair of members of each child's family.
 
-    A node's own row lists its whole family, so no join is needed. Node rows may repeat.
+    A node's own row lists its whole family, so no join is needed. A large family is cut into parts, which are dealt
+    to all tasks before their members are paired.
     """
     family = nodes.selectExpr("model_id", "node_idx AS child", "array_append(parents, node_idx) AS family")
-    members = family.selectExpr("*", "explode(family) AS node_idx").selectExpr(
+    is_large = F.array_size("family") > TILE_SIDE
+    parts = family.withColumn("first", F.expr(f"explode(sequence(1, array_size(family), {TILE_SIDE}))"))
+    balanced = parts.where(~is_large).union(deal_out(parts.where(is_large), "model_id", "child", "first"))
+    return balanced.selectExpr("*", f"explode(slice(family, first, {TILE_SIDE})) AS node_idx").selectExpr(
         *NODE_KEY, "child", "explode(array_remove(family, node_idx)) AS member_idx"
     )
+
+
+def markov_blankets(nodes: DataFrame) -> DataFrame:
+    """``(model_id, node_idx, member_idx, relation)``: each node's parents, children and co-parents; rows may repeat."""
     closest = F.expr("min(CASE child WHEN node_idx THEN 0 WHEN member_idx THEN 1 ELSE 2 END)")
-    return members.groupBy(*NODE_KEY, "member_idx").agg(F.lit(BLANKET_RELATIONS)[closest].alias("relation"))
+    return family_pairs(nodes).groupBy(*NODE_KEY, "member_idx").agg(F.lit(BLANKET_RELATIONS)[closest].alias("relation"))

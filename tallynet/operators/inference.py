@@ -16,7 +16,7 @@ from tallynet.operators.counts import CountTable, each_variable
 from tallynet.operators.joins import for_each, lookup
 from tallynet.operators.network import Network
 from tallynet.operators.observations import variable_columns
-from tallynet.workspace import checkpoint, deal_out, measure, scratch_table
+from tallynet.workspace import Measured, checkpoint, deal_out, measure, scratch_table
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -38,6 +38,15 @@ class FittedNetwork:
             "concat(array(node_idx, known), parent_values) AS entry", "code AS taken", "probability AS factor"
         )
         self.factors = measure(factors, scratch_table)
+        self._own_factors: dict[int, Measured] = {}
+
+    def _factors_of(self, node: int) -> Measured:
+        """If all factors are too large to broadcast together, a node's own are measured and joined alone."""
+        if self.factors.fits_broadcast:
+            return self.factors
+        if node not in self._own_factors:
+            self._own_factors[node] = measure(self.factors.frame.where(F.col("entry")[0] == node), scratch_table)
+        return self._own_factors[node]
 
     def _stretches(self, keep: Sequence[int]) -> Iterator[tuple[list[int], list[str]]]:
         """Runs of nodes that end where some variable can be merged away, with the columns still needed then."""
@@ -56,11 +65,11 @@ class FittedNetwork:
     def _extend(self, rows: DataFrame, nodes: Sequence[int]) -> DataFrame:
         """Give the rows a code for each of the nodes, and multiply their ``weight`` by its factor."""
         for node in nodes:
-            carried = [column for column in rows.columns if column != "weight"]
-            rows = lookup(rows.withColumn("entry", self._entry(node)), self.factors, ["entry"]).selectExpr(
+            carried, factors = [column for column in rows.columns if column != "weight"], self._factors_of(node)
+            rows = lookup(rows.withColumn("entry", self._entry(node)), factors, ["entry"]).selectExpr(
                 *carried, f"taken AS {self.variables[node]}", "weight * factor AS weight"
             )
-            if not self.factors.fits_broadcast:
+            if not factors.fits_broadcast:
                 # A shuffled lookup reads its rows twice, which must not repeat all the earlier joins.
                 rows = scratch_table(rows)
         return rows

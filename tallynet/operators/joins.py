@@ -6,7 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallynet.workspace import Measured, measure, task_count
+from tallynet.workspace import Measured, deal_out, measure, task_count
+
+# Where rows are paired, one task takes about this many from each side at a time.
+TILE_SIDE = 32
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,6 +48,30 @@ def for_each(rows: DataFrame, items: DataFrame | Measured) -> DataFrame:
     return salted.join(copies, "_salt").drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys with many rows on both sides, whose output is large although their input is small.
+
+    Adaptive skew handling looks only at the input. Here the pairs of such a key are cut into a grid: each row falls
+    into one stripe of its own side, and is copied to every stripe of the other side. Both sides are read twice.
+    """
+    tasks = task_count(left.sparkSession)
+    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    grids = sides.groupBy(*keys).agg(
+        F.expr(f"least(ceil(count_if(_is_left) / {TILE_SIDE}), {4 * tasks}) AS _rows"),
+        F.expr(f"least(ceil(count_if(NOT _is_left) / {TILE_SIDE}), {4 * tasks}) AS _columns"),
+    )
+    hubs = measure(grids.where("_rows * _columns > 1"))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = side.withColumn("_salt", row_salt(side)).join(hubs.hinted, list(keys), "left")
+        stripe, copies = f"pmod(_salt, coalesce({own}s, 1))", f"explode(sequence(0L, coalesce({other}s, 1) - 1))"
+        placed = sized.selectExpr(*side.columns, f"{stripe} AS {own}", f"{copies} AS {other}")
+        return deal_out(placed, *keys, "_row", "_column")
+
+    tile = ["_row", "_column"]
+    return tiled(left, *tile).join(tiled(right, *reversed(tile)).hint("merge"), [*keys, *tile]).drop(*tile)
+
+
 def row_salt(rows: DataFrame) -> Column:
     """A hash that scatters rows, and that sends them the same way again when a lost task is rerun.
 

@@ -1,122 +1,142 @@
-"""Likelihood and BIC of every possible family, a *family* being a node with one set of parents.
+"""Likelihood and BIC of families and graphs, a *family* being a node with one set of parents.
 
-With ``H(S)`` the sum of ``n ln n`` over the value combinations of the variables ``S``, a family's log
-likelihood is ``H(parents and node) - H(parents)``. One table of ``H`` over all sets thus scores any number of
-graphs. Sets are bit masks of variable numbers.
+With ``H(S)`` the sum of ``n ln n`` over the value combinations of the variables ``S``, a family's log likelihood is
+``H(parents and node) - H(parents)``. Only the sets that some family needs are summed, each of them once.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from dataclasses import replace
+from itertools import combinations, count
+from math import comb, log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.functions.constants import constant
-from tallynet.functions.statistics import domain_size
-from tallynet.operators.counts import CountTable
-from tallynet.operators.graph import parent_masks
+from tallynet.functions.statistics import domain_size, exact_domain_size
+from tallynet.operators.counts import CountTable, cardinalities
+from tallynet.operators.graph import parent_lists
 from tallynet.operators.joins import lookup
-from tallynet.workspace import measure
+from tallynet.workspace import Measured, measure, scratch_table
 
-# There are 2**width sets, so exhaustive scoring is for narrow tables.
-MAX_WIDTH = 16
-VARIABLES_PER_SHUFFLE = 3
+SUMMING_STAGES = 3
+FAMILIES_IN_FIRST_PASS = 1024
 TIE_TOLERANCE = 1e-12
 
 # Decimal sums do not depend on the order of the rows, so equivalent families score exactly alike.
 _EXACT = "decimal(38,18)"
 
 
-def _subsets(variables: Sequence[int]) -> list[tuple[int, ...]]:
-    return [subset for size in range(len(variables) + 1) for subset in combinations(variables, size)]
+def set_sums(counts: CountTable, masks: Measured) -> DataFrame:
+    """``(mask, n_log_n)`` for the sets of variables that are given by their packed ``mask``.
 
-
-def subset_sums(counts: CountTable) -> DataFrame:
-    """``(subset, cells, n_log_n)`` for every set of variables.
-
-    A cube would copy each assignment ``2**width`` times. Here a few variables at a time are either kept or
-    summed out, and the rows are combined again before the next ones multiply them.
+    Copying each assignment once per set would be wasteful. A third of the variables at a time is either kept or
+    summed out, so sets that agree so far share their rows, and these are combined before they multiply again.
     """
-    if counts.by or counts.width > MAX_WIDTH:
-        raise ValueError(f"scoring all families needs an ungrouped count table of at most {MAX_WIDTH} variables")
-    packing, everything = counts.packing, range(counts.width)
-    widest_first = sorted(everything, key=lambda variable: -len(counts.ranges[variable]))
-    cells = counts.packed.withColumn("subset", F.lit(2**counts.width - 1).cast("long"))
-    for start in range(0, counts.width, VARIABLES_PER_SHUFFLE):
-        choices = [
-            {"bits": sum(1 << variable for variable in kept), "mask": packing.mask_of(kept)}
-            for dropped in _subsets(widest_first[start : start + VARIABLES_PER_SHUFFLE])
-            for kept in [set(everything) - set(dropped)]
-        ]
+    packing = counts.packing
+    keys = [f"kept_{word}" for word in packing.words]
+
+    def keeping(undecided: Sequence[int], prefix: str) -> list[str]:
+        return [f"mask[{at}] | {bits}L AS {prefix}{keys[at]}" for at, bits in enumerate(packing.mask_of(undecided))]
+
+    widest_first = sorted(range(counts.width), key=lambda variable: -len(counts.ranges[variable]))
+    cells, step = counts.packed, -(-counts.width // SUMMING_STAGES)
+    for start in range(0, counts.width, step):
+        so_far = keeping(widest_first[start:], "") if start else []
+        choices = masks.frame.selectExpr(*so_far, *keeping(widest_first[start + step :], "next_"))
+        projected = (f"{word} & next_{key} AS {word}" for word, key in zip(packing.words, keys))
         cells = (
-            cells.select("*", F.inline(constant(choices, "array<struct<bits: long, mask: array<long>>>")))
-            .selectExpr("subset & bits AS subset", *packing.project("mask"), "n")
-            .groupBy("subset", *packing.words)
+            lookup(cells, replace(masks, frame=choices.distinct()), keys if start else [])
+            .selectExpr(*(f"next_{key} AS {key}" for key in keys), *projected, "n")
+            .groupBy(*keys, *packing.words)
             .agg(F.sum("n").alias("n"))
         )
-    return (
-        cells.groupBy("subset", "n")
-        .count()
-        .groupBy("subset")
-        .agg(F.sum("count").alias("cells"), F.expr(f"sum(CAST(count * n * ln(n) AS {_EXACT})) AS n_log_n"))
-    )
-
-
-def family_scores(counts: CountTable) -> DataFrame:
-    """``(node_idx, parent_mask, parents, log_likelihood, parameters, bic)`` for every family."""
-    sums = measure(subset_sums(counts))
-    sizes = ", ".join(f"max(if(subset = {1 << variable}, cells, NULL))" for variable in range(counts.width))
-    members = f"filter(sequence(0, {counts.width - 1}), v -> getbit(subset, v) = 1)"
-    families = (
-        sums.frame.withColumn("cardinalities", sums.frame.selectExpr(f"array({sizes})").scalar())
-        .withColumn("members", F.expr(members))
-        .withColumn("node_idx", F.explode("members"))
-        .withColumn("parents", F.expr("array_remove(members, node_idx)"))
-        .withColumn("parent_mask", F.expr("subset - shiftleft(1L, node_idx)"))
-    )
-    parent_sums = sums.select(F.col("subset").alias("parent_mask"), F.col("n_log_n").alias("parent_sum"))
-    contexts = domain_size(F.col("parents"), F.col("cardinalities"))
-    return (
-        lookup(families, parent_sums, ["parent_mask"])
-        .select(
-            "node_idx",
-            "parent_mask",
-            "parents",
-            F.expr("double(n_log_n - parent_sum) AS log_likelihood"),
-            (F.expr("cardinalities[node_idx] - 1") * contexts).alias("parameters"),
+    by_count = cells.groupBy(*keys, "n").count().groupBy(F.array(*keys).alias("mask"))
+    return by_count.agg(F.expr(f"sum(CAST(count * n * ln(n) AS {_EXACT})) AS n_log_n"))
+
+
+class FamilyScorer:
+    """Scores rows of ``(node_idx, parents)`` against an ungrouped count table of any width."""
+
+    def __init__(self, counts: CountTable):
+        if counts.by:
+            raise ValueError("families are scored against an ungrouped count table")
+        self.counts = counts
+        self.sizes = constant(cardinalities(counts).first().cardinalities, "array<long>")
+
+    def free_codes(self) -> Column:
+        return self.sizes[F.col("node_idx")] - 1
+
+    def penalty(self) -> Column:
+        return self.free_codes() * domain_size(F.col("parents"), self.sizes) * log(max(self.counts.total, 1)) / 2
+
+    def scores(self, families: DataFrame) -> DataFrame:
+        """The families with their ``log_likelihood`` and ``bic``."""
+        mask = self.counts.packing.mask
+        sets = f"stack(2, {mask('array_append(parents, node_idx)')}, true, {mask('parents')}, false) AS (mask, whole)"
+        terms = measure(families.selectExpr("node_idx", "parents", sets))
+        return (
+            lookup(set_sums(self.counts, terms), terms, ["mask"])
+            .groupBy("node_idx", "parents")
+            .agg(F.expr("double(sum(if(whole, n_log_n, -n_log_n))) AS log_likelihood"))
+            .withColumn("bic", F.col("log_likelihood") - self.penalty())
         )
-        .transform(_with_bic, counts)
-    )
-
-
-def _with_bic(scores: DataFrame, counts: CountTable) -> DataFrame:
-    return scores.withColumn("bic", F.expr(f"log_likelihood - parameters * ln({counts.total}) / 2"))
 
 
 def best_families(counts: CountTable) -> DataFrame:
-    """``(node_idx, parents, bic)``: each node's best set of lower variables; fewer, then lower, win ties."""
-    node = Window.partitionBy("node_idx")
+    """``(node_idx, parents, bic)``: each node's best set of lower variables; fewer, then lower, win ties.
+
+    The search is exact and goes by the number of parents. A log likelihood is at most 0, so a set whose penalty
+    alone is worse than the node's best score so far is dropped with all its supersets (de Campos and Ji, 2011).
+    """
+    scorer, width = FamilyScorer(counts), counts.width
+    first_levels = next(k for k in count(1) if k == width or comb(width, k + 1) > FAMILIES_IN_FIRST_PASS)
+    small = [
+        {"node_idx": node, "parents": parents}
+        for size in range(first_levels)
+        for *parents, node in combinations(range(width), size + 1)
+    ]
+    listed = constant(small, "array<struct<node_idx: int, parents: array<int>>>")
+    scores = scorer.scores(counts.frame.sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
+    for size in count(first_levels):
+        scored = measure(scores, scratch_table)
+        best = replace(scored, frame=scored.frame.groupBy("node_idx").agg(F.max("bic").alias("best")))
+        ranked = lookup(scored.frame, best, ["node_idx"])
+        leaders = ranked.where(f"best - bic <= {TIE_TOLERANCE}D * abs(best)").drop("best")
+        grown = _with_one_more_parent(ranked.where(F.array_size("parents") == size - 1), scorer)
+        if size >= width or grown.isEmpty():
+            winner = F.expr("min(struct(array_size(parents), parents, bic)) AS winner")
+            return leaders.groupBy("node_idx").agg(winner).select("node_idx", "winner.parents", "winner.bic")
+        scores = scorer.scores(grown).unionByName(leaders)
+
+
+def _with_one_more_parent(families: DataFrame, scorer: FamilyScorer) -> DataFrame:
+    """Each set is reached once, from the set without its highest member. A constant parent never helps."""
     return (
-        family_scores(counts)
-        .where("parent_mask < shiftleft(1L, node_idx)")
-        .withColumn("best", F.max("bic").over(node))
-        .where(f"best - bic <= {TIE_TOLERANCE}D * abs(best)")
-        .groupBy("node_idx")
-        .agg(F.expr("min(struct(array_size(parents), parents, bic)) AS winner"))
-        .select("node_idx", "winner.parents", "winner.bic")
+        families.withColumn("added", F.expr("explode(sequence(coalesce(array_max(parents), -1) + 1, node_idx))"))
+        .where((F.col("added") < F.col("node_idx")) & (scorer.sizes[F.col("added")] > 1))
+        .withColumn("parents", F.expr("array_append(parents, added)"))
+        .where(-scorer.penalty() > F.col("best"))
     )
 
 
 def score_models(counts: CountTable, nodes: DataFrame) -> DataFrame:
-    """``(model_id, log_likelihood, parameters, bic)`` of the models whose nodes are the table's variables."""
-    families = parent_masks(nodes, counts.width).selectExpr("model_id", "posexplode(masks) AS (node_idx, parent_mask)")
+    """``(model_id, log_likelihood, parameters, bic)`` of the models whose nodes are the table's variables.
+
+    ``parameters`` is an exact decimal, or null beyond 38 digits; the score does not depend on that.
+    """
+    scorer = FamilyScorer(counts)
+    families = scratch_table(
+        parent_lists(nodes, counts.width).selectExpr("model_id", "posexplode(parents) AS (node_idx, parents)")
+    )
+    scores = scorer.scores(families.drop("model_id").distinct())
+    parameters = exact_domain_size(F.col("parents"), scorer.sizes, scorer.free_codes())
     return (
-        lookup(families, family_scores(counts).drop("parents", "bic"), ["node_idx", "parent_mask"])
+        lookup(families, scores.withColumn("parameters", parameters), ["node_idx", "parents"])
         .groupBy("model_id")
         .agg(
             F.expr(f"double(sum(CAST(log_likelihood AS {_EXACT}))) AS log_likelihood"),
-            F.sum("parameters").alias("parameters"),
+            F.expr("if(every(parameters IS NOT NULL), try_sum(parameters), NULL) AS parameters"),
+            F.expr("aggregate(sort_array(collect_list(bic)), 0D, (total, each) -> total + each) AS bic"),
         )
-        .transform(_with_bic, counts)
-        .withColumn("parameters", F.col("parameters").try_cast("long"))
     )

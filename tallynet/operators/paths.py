@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.functions.cycles import on_cycles
-from tallynet.operators.graph import EDGE_KEY, bit_set, parent_masks
-from tallynet.operators.joins import for_each, lookup
-from tallynet.workspace import checkpoint, group_limit, measure, scratch_table, spread
+from tallynet.operators.components import edges_on_cycles
+from tallynet.operators.graph import EDGE_KEY, parent_lists
+from tallynet.operators.joins import for_each, lookup, tiled_join
+from tallynet.workspace import checkpoint, group_limit, measure, release, scratch_table, spread
 
 FEW_OPEN_PAIRS = 0.25
+# Among so few node numbers, no node can join enough paths to hold up a task.
+HUB_FREE_SPAN = 128
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -22,15 +25,17 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     the full length covered so far, since any other prefix has a shortcut that is at least as strong.
     """
     found = edges.selectExpr(*EDGE_KEY, "1 AS hops", "score AS strength", "true AS open")
-    finished: list[DataFrame] = []
+    finished, spent = [], []
     while True:
         best = found.groupBy(*EDGE_KEY).agg(
             F.min("hops").alias("hops"),
             F.max("strength").alias("strength"),
             F.expr("NOT max(strength) <=> max(if(open, NULL, strength)) AS open"),
         )
-        stored = measure(best, scratch_table, open=F.count_if("open"))
-        paths = stored.frame
+        span = F.expr("bigint(max(greatest(src, dst))) - min(least(src, dst))")
+        stored = measure(best, scratch_table, open=F.count_if("open"), span=span)
+        release(*spent)
+        paths, spent = stored.frame, [stored.frame]
         if not stored.metrics["open"]:
             return reduce(DataFrame.unionByName, finished, paths).drop("open")
 
@@ -39,11 +44,12 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
             deep = paths.where("open").select("model_id").distinct().withColumn("deep", F.lit(True))
             marked = lookup(paths, deep, ["model_id"], "left")
             finished.append(marked.where("deep IS NULL").drop("deep"))
-            paths = marked.where("deep").drop("deep")
+            paths, spent = marked.where("deep").drop("deep"), []
         prefixes = stored.frame.where("open").selectExpr(
             "model_id", "src AS start", "dst AS src", "hops AS prefix_hops", "strength AS prefix_strength"
         )
-        longer = prefixes.join(paths, ["model_id", "src"]).selectExpr(
+        join = tiled_join if stored.metrics["span"] > HUB_FREE_SPAN else DataFrame.join
+        longer = join(prefixes, paths, ["model_id", "src"]).selectExpr(
             "model_id",
             "start AS src",
             "dst",
@@ -59,11 +65,11 @@ def cyclic_nodes(edges: DataFrame) -> DataFrame:
 
     A cycle must leave its highest node and enter its lowest by edges that point backward. Only the nodes
     between such edges are searched, so graphs numbered in order cost nothing. What remains of a graph is
-    searched by one task if its edges are counted to fit there, and otherwise by :func:`transitive_closure`.
+    searched by one task if its edges are counted to fit there, and otherwise by all tasks together.
     """
     spans = edges.where("src >= dst").groupBy("model_id").agg(F.min("dst").alias("low"), F.max("src").alias("high"))
     within = lookup(edges, spans, ["model_id"]).where("src BETWEEN low AND high AND dst BETWEEN low AND high")
-    counted = measure(within.select(*EDGE_KEY, F.lit(1).alias("score")))
+    counted = measure(within.select(*EDGE_KEY))
     limit = group_limit(edges.sparkSession)
 
     def searched(graphs: DataFrame) -> DataFrame:
@@ -73,7 +79,7 @@ def cyclic_nodes(edges: DataFrame) -> DataFrame:
     if counted.rows <= limit:
         return searched(counted.frame)
     suspects = lookup(counted.frame, counted.frame.groupBy("model_id").count(), ["model_id"])
-    loops = transitive_closure(suspects.where(F.col("count") > limit)).where("src = dst").select("model_id", "dst")
+    loops = edges_on_cycles(suspects.where(F.col("count") > limit)).select("model_id", "dst").distinct()
     return searched(suspects.where(F.col("count") <= limit)).union(loops)
 
 
@@ -83,27 +89,22 @@ def _separated(width: int) -> Column:
     That is equivalent to d-separation (Lauritzen et al., 1990). In the moral graph each family is a clique,
     so the search spreads from family to family. Parents must have lower numbers than their children.
     """
-    ancestors = f"""aggregate(sequence({width - 1}, 0), source | given | others,
-                              (found, node) -> if(getbit(found, node) = 1, found | masks[node], found),
-                              found -> transform(masks, (mask, node) ->
-                                  if(getbit(found, node) = 1, (mask | shiftleft(1L, node)) & ~given, 0L)))"""
-    cliques = f"filter({ancestors}, clique -> bit_count(clique) > 1)"
-    reached = f"""aggregate(flatten(array_repeat({cliques}, {width - 1})), source,
-                            (reached, clique) -> if(reached & clique != 0, reached | clique, reached))"""
-    return F.expr(f"{reached} & others = 0")
+    ancestors = f"""aggregate(sequence({width - 1}, 0), array_union(array(x), given || others), (found, node) ->
+                              if(array_contains(found, node), array_union(found, parents[node]), found))"""
+    cliques = f"transform({ancestors}, node -> array_except(array_append(parents[node], node), given))"
+    sweeps = f"""transform(array(filter({cliques}, clique -> array_size(clique) > 1)),
+                           linking -> flatten(array_repeat(linking, array_size(linking))))[0]"""
+    reached = f"""aggregate({sweeps}, array(x), (reached, clique) ->
+                            if(arrays_overlap(reached, clique), array_union(reached, clique), reached))"""
+    return F.expr(f"NOT arrays_overlap({reached}, others)")
 
 
 def d_separation(nodes: DataFrame, tests: DataFrame, width: int) -> DataFrame:
     """``(model_id, test_id, separated)``: whether a model implies that ``x`` depends on ``set2`` only through ``set1``.
 
-    It covers the models whose nodes are exactly 0 to ``width - 1``. Each is reduced to one row of bit masks,
+    It covers the models whose nodes are exactly 0 to ``width - 1``. Each is reduced to one row of parent lists,
     which answers every test without a further shuffle.
     """
-    questions = tests.select(
-        "test_id",
-        bit_set(F.array("x")).alias("source"),
-        bit_set(F.col("set1")).alias("given"),
-        bit_set(F.array_except("set2", "set1")).alias("others"),
-    )
-    graphs = spread(checkpoint(parent_masks(nodes, width)))
+    questions = tests.selectExpr("test_id", "x", "set1 AS given", "array_except(set2, set1) AS others")
+    graphs = spread(checkpoint(parent_lists(nodes, width)))
     return for_each(graphs, questions).select("model_id", "test_id", _separated(width).alias("separated"))

@@ -8,8 +8,8 @@ percentage is that of those values and whose actual percentage is 0.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallynet.functions.statistics import chi_term, domain_size
-from tallynet.operators.dependence import Batch, observed_cells, per_test, with_score
+from tallynet.functions.statistics import chi_term, domain_size, exact_domain_size
+from tallynet.operators.dependence import Batch, observed_cells, with_score
 from tallynet.operators.joins import join_on, lookup
 from tallynet.workspace import Measured, checkpoint, deal_out, group_limit, measure
 
@@ -23,32 +23,14 @@ class SpaceTooLarge(ValueError):
 def assignment_space(batch: Batch, limit: float = SPACE_LIMIT) -> DataFrame:
     """``(*keys, base, context, code)`` for every combination in each test's space.
 
-    The sizes are checked before anything is listed. Combinations then grow by one variable at a time, each
-    step being a join with the table of values on the variable's number.
+    The sizes are checked before anything is listed.
     """
-    counts, spark = batch.counts, batch.counts.frame.sparkSession
-    tests = measure(
-        batch.domain_sizes().selectExpr(*batch.keys, "domain_size", "array_append(set2, x) AS members"),
-        largest=F.max("domain_size"),
-        largest_id=F.max_by("test_id", "domain_size"),
-        longest=F.max(F.array_size("members")),
-    )
-    largest = tests.metrics["largest"] or 0
-    if largest > limit:
+    tests = _listing(batch, "array_append(set2, x)")
+    if (largest := tests.metrics["largest"]) > limit:
         raise SpaceTooLarge(
             f"request {tests.metrics['largest_id']} has {largest:.0f} combinations; the limit is {limit:.0f}"
         )
-
-    space = deal_out(tests.frame, *batch.keys).withColumn("cell", F.array().cast("array<int>"))
-    for position in range(tests.metrics["longest"] or 0):
-        if position and largest > group_limit(spark):
-            space = checkpoint(deal_out(space, *batch.keys, "cell"))
-        wanting = space.withColumn("variable", F.get("members", position))
-        space = (
-            lookup(wanting, counts.domains, [*counts.by, "variable"], "left")
-            .where("variable IS NULL OR code IS NOT NULL")
-            .selectExpr(*batch.keys, "members", "if(variable IS NULL, cell, array_append(cell, code)) AS cell")
-        )
+    space = _with_every_combination(tests.frame, tests, batch)
     return batch.describe(space).selectExpr(
         *batch.keys,
         "transform(set1, v -> cell[array_position(set2, v) - 1]) AS base",
@@ -57,32 +39,69 @@ def assignment_space(batch: Batch, limit: float = SPACE_LIMIT) -> DataFrame:
     )
 
 
+def _listing(batch: Batch, members: str) -> Measured:
+    """The tests, each with the ``members`` whose combinations are to be listed."""
+    return measure(
+        batch.domain_sizes().selectExpr(*batch.keys, "domain_size", f"{members} AS members"),
+        largest=F.expr("coalesce(max(domain_size), 0)"),
+        largest_id=F.max_by("test_id", "domain_size"),
+        longest=F.expr("coalesce(max(array_size(members)), 0)"),
+    )
+
+
+def _with_every_combination(seeds: DataFrame, tests: Measured, batch: Batch) -> DataFrame:
+    """Repeat each row for every combination ``cell`` of the values of its ``members``.
+
+    Combinations grow by one variable at a time, each step being a join with the table of values on the variable's
+    number. Large listings are dealt out afresh before each step.
+    """
+    counts = batch.counts
+    rows = deal_out(seeds, *seeds.columns).withColumn("cell", F.array().cast("array<int>"))
+    values = counts.domains.select(*counts.by, "variable", F.col("code").alias("value"))
+    for position in range(tests.metrics["longest"]):
+        if position and tests.metrics["largest"] > group_limit(seeds.sparkSession):
+            rows = checkpoint(deal_out(rows, *rows.columns))
+        rows = (
+            lookup(rows.withColumn("variable", F.get("members", position)), values, [*counts.by, "variable"], "left")
+            .where("variable IS NULL OR value IS NOT NULL")
+            .selectExpr(*seeds.columns, "if(variable IS NULL, cell, array_append(cell, value)) AS cell")
+        )
+    return rows
+
+
 def _stored_cells(batch: Batch) -> Measured:
     return measure(observed_cells(batch).select(*batch.keys, "base", "context", "code", "expected", "actual"))
 
 
-def _unseen(batch: Batch, observed: Measured, limit: float) -> DataFrame:
-    absent = join_on(assignment_space(batch, limit), observed.hinted, [*batch.keys, "context", "code"], "left_anti")
-    plausible = observed.frame.select(*batch.keys, "base", "code", "expected").distinct()
-    return lookup(absent, plausible, [*batch.keys, "base", "code"], "left").withColumn(
-        "viable", F.col("expected").isNotNull()
-    )
+def _unobserved(combinations: DataFrame, observed: Measured, batch: Batch) -> DataFrame:
+    return join_on(combinations, observed.hinted, [*batch.keys, "context", "code"], "left_anti")
+
+
+def _plausible(observed: Measured, batch: Batch) -> DataFrame:
+    return observed.frame.select(*batch.keys, "base", "code", "expected").distinct()
 
 
 def unseen_assignments(batch: Batch, limit: float = SPACE_LIMIT) -> DataFrame:
     """The combinations of each space that no row has, with ``viable`` and, if so, ``expected``."""
-    return _unseen(batch, _stored_cells(batch), limit)
+    space, observed = assignment_space(batch, limit), _stored_cells(batch)
+    absent = _unobserved(space, observed, batch)
+    marked = lookup(absent, _plausible(observed, batch), [*batch.keys, "base", "code"], "left")
+    return marked.withColumn("viable", F.col("expected").isNotNull())
 
 
-def zero_cells(unseen: DataFrame) -> DataFrame:
-    """The viable rows of :func:`unseen_assignments` as cells."""
-    return unseen.where("viable").drop("viable").withColumn("actual", F.lit(0))
+def zero_cells(batch: Batch, observed: Measured) -> DataFrame:
+    """The zero cells. They grow from the ``set1`` and ``x`` values that occur, so nothing else is ever listed."""
+    tests = _listing(batch, "array_except(set2, set1)")
+    grown = _with_every_combination(lookup(_plausible(observed, batch), tests, batch.keys), tests, batch)
+    context = "transform(set2, v -> concat(base, cell)[array_position(concat(set1, members), v) - 1]) AS context"
+    viable = batch.describe(grown).selectExpr(*batch.keys, "base", context, "code", "expected", "0 AS actual")
+    return _unobserved(viable, observed, batch)
 
 
-def complete_cells(batch: Batch, limit: float = SPACE_LIMIT) -> DataFrame:
+def complete_cells(batch: Batch) -> DataFrame:
     """Observed cells and zero cells together, told apart by ``observed``."""
     observed = _stored_cells(batch)
-    zeros = zero_cells(_unseen(batch, observed, limit))
+    zeros = zero_cells(batch, observed)
     return observed.frame.withColumn("observed", F.lit(True)).unionByName(zeros.withColumn("observed", F.lit(False)))
 
 
@@ -90,7 +109,8 @@ def zero_cell_scores(batch: Batch) -> DataFrame:
     """``observed_cells``, ``zero_cells``, ``chi`` and ``score`` of each test over both kinds of cell.
 
     The space is never listed. A ``(base, code)`` pair that occurs has one cell for each combination of the
-    variables in ``set2`` but not in ``set1``, and all its zero cells add the same amount.
+    variables in ``set2`` but not in ``set1``, and all its zero cells add the same amount. Their number is
+    an exact decimal, or null beyond 38 digits; the score does not depend on that.
     """
     expected, actual = F.col("expected"), F.col("actual")
     pairs = (
@@ -102,16 +122,18 @@ def zero_cell_scores(batch: Batch) -> DataFrame:
             F.sum(chi_term(expected, actual)).alias("chi"),
         )
     )
-    combinations = domain_size(F.array_except("set2", "set1"), F.col("cardinalities")).alias("combinations")
+    free = F.array_except("set2", "set1"), F.col("cardinalities")
+    sizes = domain_size(*free).alias("combinations"), exact_domain_size(*free).alias("exactly")
     unseen = F.col("combinations") - F.col("seen")
     sums = (
-        lookup(pairs, batch.domain_sizes().select(*batch.keys, combinations), batch.keys)
+        lookup(pairs, batch.domain_sizes().select(*batch.keys, *sizes), batch.keys)
         .groupBy(*batch.keys)
         .agg(
             F.sum("seen").alias("observed_cells"),
-            F.sum(unseen).alias("zero_cells"),
+            F.expr("try_multiply(max(exactly), count(*)) - sum(seen) AS zero_cells"),
             F.sum("actual_sum").alias("actual_sum"),
             F.sum(F.col("chi") + unseen * chi_term(expected, F.lit(0))).alias("chi"),
         )
     )
-    return with_score(per_test(batch, sums)).withColumn("zero_cells", F.col("zero_cells").try_cast("long"))
+    totals = join_on(batch.domain_sizes(), sums, batch.keys, "left").fillna(0, ["observed_cells", "actual_sum", "chi"])
+    return with_score(totals).withColumn("zero_cells", F.expr("if(observed_cells = 0, 0, zero_cells)"))

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallynet.functions.labels import joined, set_label
+from tallynet.functions.labels import joined
 from tallynet.functions.statistics import chi_term, reaches
 from tallynet.operators import dependence, unseen
 from tallynet.operators.dependence import Batch, cell_codes, check_requests, valid_requests
 from tallynet.operators.network import family_counts
 from tallynet.operators.structure import EDGE_THRESHOLD
 from tallynet.plans.inputs import SEARCH_WIDTH, live_model, player_counts, search_counts
-from tallynet.sources.folders import store, write_folder
+from tallynet.sources.cell_dumps import dump_cells
+from tallynet.sources.folders import write_folder
 from tallynet.sources.tables import read_table
 from tallynet.workspace import output_folder
 
@@ -39,17 +40,7 @@ def dump_test_cells(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = output_folder(spark, out_dir, "dump_test_cells")
     write_folder(_checked_requests(spark, data_dir).where("problem IS NOT NULL"), f"{out}/invalid_requests")
-    cells = dependence.observed_cells(_requested_batch(spark, data_dir)).select(
-        "test_id",
-        "x",
-        set_label("set1").alias("set1"),
-        set_label("set2").alias("set2"),
-        cell_codes().alias("cell"),
-        "expected",
-        "actual",
-    )
-    stored = store(cells, f"{out}/cells", ["x", "set1", "set2"])
-    return stored.withColumnsRenamed({"set1": "set1_label", "set2": "set2_label"}).withColumn("cell", joined("cell"))
+    return dump_cells(_requested_batch(spark, data_dir), f"{out}/cells")
 
 
 def assignment_space(spark: SparkSession, data_dir: str, *, limit: float = unseen.SPACE_LIMIT) -> DataFrame:
@@ -67,16 +58,16 @@ def unseen_assignments(spark: SparkSession, data_dir: str, *, limit: float = uns
     return absent.select("test_id", joined(cell_codes()).alias("cell"), "viable")
 
 
-def complete_cells(spark: SparkSession, data_dir: str, *, limit: float = unseen.SPACE_LIMIT) -> DataFrame:
+def complete_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each requested test's observed cells, and zero cells for plausible combinations that never occur."""
-    cells = unseen.complete_cells(_requested_batch(spark, data_dir), limit)
+    cells = unseen.complete_cells(_requested_batch(spark, data_dir))
     return cells.select("test_id", joined(cell_codes()).alias("cell"), "expected", "actual", "observed")
 
 
 def zero_cell_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each requested test with plausible combinations that never occur counted as evidence."""
     scores = unseen.zero_cell_scores(_requested_batch(spark, data_dir))
-    return scores.select("test_id", "observed_cells", "zero_cells", "chi", "score")
+    return scores.select("test_id", "observed_cells", F.col("zero_cells").cast("long"), "chi", "score")
 
 
 def trimmed_scores(spark: SparkSession, data_dir: str, *, percent: int = dependence.TRIM_PERCENT) -> DataFrame:

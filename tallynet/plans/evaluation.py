@@ -95,7 +95,8 @@ def cross_validate_pruning(
 
 def score_archived_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every archived graph of the searches against current data, to find those worth bringing back."""
-    return score_models(search_counts(spark, data_dir), read_table(spark, data_dir, "model_nodes"))
+    scores = score_models(search_counts(spark, data_dir), read_table(spark, data_dir, "model_nodes"))
+    return scores.withColumn("parameters", F.col("parameters").cast("long"))
 
 
 def period_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,19 @@ def test_a_vast_space_is_scored_but_not_listed(spark):
         unseen.unseen_assignments(batch, limit=10_000)
 
 
+def test_zero_cells_of_a_vast_space_are_listed_if_few_are_viable(spark, any_size):
+    counts = counts_of(spark, [(code % 2, *(code,) * 6) for code in range(100)])
+    cells = unseen.complete_cells(Batch(counts, frame(spark, [(1, 6, [1, 2, 3, 4, 5], list(range(6)))], TESTS)))
+    expected = [([first, *(code,) * 5], code, first == code % 2) for code in range(100) for first in (0, 1)]
+    assert_rows(cells.select("context", "code", "observed"), expected)
+
+
+def test_zero_cells_are_counted_exactly_beyond_64_bits(spark):
+    counts = counts_of(spark, [(code,) * 11 for code in range(99)])
+    batch = Batch(counts, frame(spark, [(1, 10, [], [*range(10)])], TESTS))
+    assert unseen.zero_cell_scores(batch).first().zero_cells == 99**11 - 99
+
+
 def test_trimming_drops_one_cell_in_twenty_lowest_codes_first(spark, any_size):
     rows = [(size, [code], 0, 50, 60 if code > 7 else 50) for size in (19, 20, 40) for code in range(size)]
     cells = frame(spark, rows, "test_id INT, context ARRAY<INT>, code INT, expected INT, actual INT")

@@ -1,10 +1,16 @@
 import random
 
+from pyspark.sql import functions as F
+
 from tallynet.operators import graph, paths
+from tallynet.operators.joins import tiled_join
+from tallynet.workspace import GROUP_ROWS_SETTING, SHUFFLE_SETTING
 from tests import brute_force
-from tests.support import assert_rows, frame
+from tests.events import Events
+from tests.support import assert_rows, frame, settings
 
 NODES = "model_id LONG, node_idx INT, node_name STRING, parents ARRAY<INT>, scores ARRAY<DOUBLE>"
+REQUESTS = "test_id INT, x INT, set1 ARRAY<INT>, set2 ARRAY<INT>"
 EDGES = "model_id LONG, src INT, dst INT, score DOUBLE"
 
 
@@ -40,10 +46,47 @@ def test_a_collider_is_opened_by_its_descendant(spark):
     parents = [[], [], [0, 1], [2]]
     nodes = frame(spark, [(1, node, "x", family, [9.0] * len(family)) for node, family in enumerate(parents)], NODES)
     tests = [(1, 0, [], [1]), (2, 0, [3], [1, 3]), (3, 3, [2], [0, 1, 2]), (4, 3, [], [0])]
-    requests = frame(spark, tests, "test_id INT, x INT, set1 ARRAY<INT>, set2 ARRAY<INT>")
+    requests = frame(spark, tests, REQUESTS)
     assert_rows(paths.d_separation(nodes, requests, 4), [(1, 1, True), (1, 2, False), (1, 3, True), (1, 4, False)])
 
 
 def test_a_very_long_ring_is_found_without_listing_its_pairs(spark):
     ring = spark.range(50_000).selectExpr("1L AS model_id", "int(id) AS src", "int((id + 1) % 50000) AS dst")
     assert paths.cyclic_nodes(ring).count() == 50_000
+
+
+def test_a_ring_too_large_for_one_task_is_found_without_listing_its_pairs(spark):
+    size = 3000
+    ring_and_tail = [*((1, node, (node + 1) % size, 0.0) for node in range(size)), (1, 5, -1, 0.0)]
+    events = Events(spark)
+    with settings(spark, {GROUP_ROWS_SETTING: "599"}):
+        assert_rows(paths.cyclic_nodes(frame(spark, ring_and_tail, EDGES)), [(1, node) for node in range(size)])
+    assert 0 < events.total("shuffle.write.recordsWritten") < size * size / 8
+
+
+def pairs_per_task(pairs):
+    return [row["count"] for row in pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+
+
+def test_no_task_makes_a_third_of_the_pairs_of_a_hub(spark, monkeypatch):
+    hub = [(1, 1000, "hub", list(range(1000)), [1.0] * 1000)]
+    nodes = frame(spark, [*hub, *((1, node, "child", [1000], [2.0]) for node in range(1001, 2001))], NODES)
+    joins = []
+
+    def watched_join(*arguments):
+        joins.append(pairs_per_task(pairs := tiled_join(*arguments)))
+        return pairs
+
+    monkeypatch.setattr(paths, "tiled_join", watched_join)
+    with settings(spark, {SHUFFLE_SETTING: "8"}):
+        closure = paths.transitive_closure(graph.edges(nodes))
+        assert_rows(closure.groupBy("hops", "strength").count(), [(1, 1.0, 1000), (1, 2.0, 1000), (2, 1.0, 10**6)])
+        families = pairs_per_task(graph.family_pairs(nodes))
+    assert sum(joins[0]) == 10**6 and sum(families) == 1001 * 1000 + 2000
+    assert max(*joins[0], *families) < 10**6 / 3
+
+
+def test_separation_in_a_graph_of_more_nodes_than_a_long_has_bits(spark):
+    chain = [(1, node, "x", [node - 1][:node], [9.0][:node]) for node in range(70)]
+    requests = frame(spark, [(1, 69, [], [0]), (2, 69, [66], [0, 66])], REQUESTS)
+    assert_rows(paths.d_separation(frame(spark, chain, NODES), requests, 70), [(1, 1, False), (1, 2, True)])

@@ -1,5 +1,4 @@
 import math
-import os
 from collections import Counter
 
 import numpy as np
@@ -8,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallynet.operators import likelihood
 from tallynet.operators.counts import count_assignments
 from tallynet.operators.graph import edges
-from tallynet.operators.likelihood import best_families
+from tallynet.operators.likelihood import best_families, score_models
 from tallynet.operators.lookahead import branch_sums
 from tallynet.operators.structure import Elimination, Search, learn_structure, search_log
 from tallynet.operators.trees import spanning_tree
@@ -27,7 +27,7 @@ def test_the_chain_is_recovered(spark):
 
 
 def test_dependencies_planted_in_independent_columns_are_found(spark):
-    planted = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/lineitem.parquet").selectExpr(
+    planted = spark.read.parquet(str(support.sample_tables("sf0.001") / "lineitem.parquet")).selectExpr(
         "l_orderkey % 2 AS noise",
         "int(l_quantity > 25) AS bulk",
         "int(l_extendedprice >= 52500) AS pricey",
@@ -107,6 +107,26 @@ def test_bic_ties_go_to_fewer_and_lower_parents(spark):
     assert_rows(best_families(counts_of(spark, rows)), expected)
 
 
+def test_searching_level_by_level_finds_the_best_families(spark, monkeypatch, any_size):
+    """The last variable follows from three others together, and from no two of them."""
+    rows = [(*row, (row[0] > 0) ^ (row[2] > 0) ^ (row[4] > 0)) for row in entangled(4, 3000, 6)]
+    monkeypatch.setattr(likelihood, "FAMILIES_IN_FIRST_PASS", 0)
+    expected = [(node, *brute_force.best_family(rows, node)) for node in range(7)]
+    assert expected[-1][1] == (0, 2, 4)
+    assert_rows(best_families(counts_of(spark, [tuple(map(int, row)) for row in rows])), expected)
+
+
+def test_bic_on_29_variables(spark):
+    rows = entangled(5, 120, 29)
+    counts = counts_of(spark, rows)
+    best = sorted(best_families(counts).collect())
+    assert_rows(best[:11], [(node, *brute_force.best_family(rows, node)) for node in range(11)])
+    graphs = [(model, row.node_idx, row.parents if model else []) for model in (0, 1) for row in best]
+    nodes = support.frame(spark, graphs, "model_id INT, node_idx INT, parents ARRAY<INT>")
+    edgeless, learned = sorted(score_models(counts, nodes).collect())
+    assert edgeless.parameters == 58 and edgeless.bic < learned.bic == pytest.approx(sum(row.bic for row in best))
+
+
 def test_tree_ties_go_to_lower_pairs():
     weights = {(0, 1): 1.0, (0, 2): 1.0, (1, 2): 1.0 + 1e-14, (0, 3): 0.1, (1, 3): 0.1, (2, 3): 0.5}
     assert spanning_tree(weights, root=3) == {2: 3, 0: 2, 1: 0}
