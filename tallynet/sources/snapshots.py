@@ -1,12 +1,12 @@
 """Parquet tables that can be updated while they are read, and that survive a stop in mid-write.
 
 An update writes a new folder ``version=<n>`` and then a small manifest, which names the folders that are
-current. Until the manifest appears, readers see the version before. Only the partitions that an update
-touches are written again. A table has one writer at a time, and old versions are never deleted here.
+current. Until the manifest appears, readers see the version before. A table has one writer at a time, and old
+versions are never deleted here.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,34 +21,95 @@ _MANIFEST = "_manifest.json"
 _VERSION = "version="
 
 
-class SnapshotTable:
+class VersionedTable:
     """``note`` is any JSON value saved with an update, typically a record of the input that was applied."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
-        self.partition = partition
         self._storage = Storage(spark)
 
+    @property
+    def note(self) -> Any:
+        """The note of the last update, or ``None`` for a new table."""
+        return self._manifest()["note"]
+
+    def _folder(self, version: int | str) -> str:
+        return f"{self.path}/{_VERSION}{version}"
+
     def _manifest(self) -> dict[str, Any]:
         names = self._storage.names(self.path)
         versions = (int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION))
         for version in sorted(versions, reverse=True):
-            manifest = f"{self.path}/{_VERSION}{version}/{_MANIFEST}"
+            manifest = f"{self._folder(version)}/{_MANIFEST}"
             if self._storage.exists(manifest):
                 return json.loads(self._storage.read_text(manifest))
         return {"version": 0, "folders": {}, "note": None}
 
-    @property
-    def note(self) -> Any:
-        """The note of the last update, or ``None`` for a new table."""
-        return self._manifest()["note"]
+    def _publish(self, version: int, folders: dict[str, int], note: Any) -> None:
+        manifest = {"version": version, "folders": folders, "note": note}
+        self._storage.publish_text(f"{self._folder(version)}/{_MANIFEST}", json.dumps(manifest))
+
+
+class ChangeLog(VersionedTable):
+    """A table whose updates write only their own rows; ``resolve`` reduces all rows of a key to the current one.
+
+    Once there are ``max_segments`` updates to read, the newest ones of similar total size are resolved into one.
+    A row is thus rewritten a logarithmic number of times, and a small update never rewrites a large old segment.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        resolve: Callable[[DataFrame], DataFrame],
+        max_segments: int = 16,
+    ):
+        super().__init__(spark, path, schema)
+        self.resolve = resolve
+        self.max_segments = max_segments
+
+    def changes(self) -> DataFrame:
+        """All stored rows, unresolved. Files are sorted by the first column, so a filter on it skips most of them."""
+        return self._segments(self._manifest()["folders"])
+
+    def read(self) -> DataFrame:
+        """The current rows, one per key."""
+        return self.resolve(self.changes())
+
+    def add(self, changes: DataFrame, note: Any) -> None:
+        previous = self._manifest()
+        sizes = previous["folders"]
+        if len(sizes) >= self.max_segments:
+            merged = dict([sizes.popitem()])
+            while sizes and (len(merged) == 1 or next(reversed(sizes.values())) <= 2 * sum(merged.values())):
+                merged.update([sizes.popitem()])
+            self._append(self.resolve(self._segments(merged)), previous | {"folders": sizes})
+        self._append(changes, self._manifest() | {"note": note})
+
+    def _segments(self, versions: Iterable[str]) -> DataFrame:
+        return read_folders(self.spark, self.schema, self.path, [self._folder(version) for version in versions])
+
+    def _append(self, rows: DataFrame, manifest: dict[str, Any]) -> None:
+        version = manifest["version"] + 1
+        write_folder(rows.select(self.columns).sortWithinPartitions(self.columns[0]), self._folder(version))
+        sizes = manifest["folders"] | {str(version): self._storage.size(self._folder(version))}
+        self._publish(version, sizes, manifest["note"])
+
+
+class SnapshotTable(VersionedTable):
+    """A table whose updates rewrite the partitions that they touch, so that reading needs no further work."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str | None = None):
+        super().__init__(spark, path, schema)
+        self.partition = partition
 
     def read(self) -> DataFrame:
         """The current rows. Later updates do not change the returned DataFrame."""
-        folders = [f"{self.path}/{_VERSION}{version}/{name}" for name, version in self._manifest()["folders"].items()]
+        folders = [f"{self._folder(version)}/{name}" for name, version in self._manifest()["folders"].items()]
         return read_folders(self.spark, self.schema, self.path, folders)
 
     def touched_by(self, changes: DataFrame) -> DataFrame:
@@ -62,13 +123,12 @@ class SnapshotTable:
         """Replace the partitions that ``rows`` has rows for, or the whole table if it has no partitions."""
         previous = self._manifest()
         version = previous["version"] + 1
-        folder = f"{self.path}/{_VERSION}{version}"
+        folder = self._folder(version)
         write_folder(rows.select(self.columns), folder, [self.partition] if self.partition else [])
         written = [""]
         if self.partition:
             written = [name for name in self._storage.names(folder) if name.startswith(f"{self.partition}=")]
-        manifest = {"version": version, "folders": previous["folders"] | dict.fromkeys(written, version), "note": note}
-        self._storage.publish_text(f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        self._publish(version, previous["folders"] | dict.fromkeys(written, version), note)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], note: Any) -> None:
         """Insert the rows of ``changes``, replacing stored rows with the same key."""

@@ -15,7 +15,7 @@ from tallynet.operators.joins import lookup
 from tallynet.operators.sampling import batch_number
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.folders import read_folders, write_folder
-from tallynet.sources.snapshots import SnapshotTable
+from tallynet.sources.snapshots import VersionedTable
 from tallynet.workspace import checkpoint, measure, spread
 
 DELIVERIES = 3
@@ -44,10 +44,10 @@ def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     write_folder(rows, f"{folder}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
-    """The rows appended to a table, or only those of the batches ``before`` one; none if no batch has come."""
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows appended to a table; none if no batch has come."""
     rows = read_folders(spark, f"{schema}, batch BIGINT", folder, [folder] if Storage(spark).exists(folder) else [])
-    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+    return rows.drop("batch")
 
 
 def first_arrivals(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
@@ -55,22 +55,24 @@ def first_arrivals(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
 
     No row is too late, so ids can never be forgotten, and ``dropDuplicates`` would keep them all in the state
     store and send every copy of a row to one task. The ledger is plain Parquet instead. Copies share their
-    ``loaded_at``, so only the ledger's row groups for the batch's own load days are read.
+    ``loaded_at``, so only the ledger's folders for the batch's own load days are opened.
     """
-    load_day = F.to_date("loaded_at")
+    load_day = F.coalesce(F.to_date("loaded_at").cast("string"), F.lit("unknown"))
     offered = measure(batch.distinct(), days=F.collect_set(load_day))
     fresh = offered.frame
-    if batch_id > 0:
-        earlier = read_batches(batch.sparkSession, ledger, "obs_id BIGINT, load_day DATE", before=batch_id)
-        known = earlier.where(F.col("load_day").isin(offered.metrics["days"])).select("obs_id")
+    days = (f"{ledger}/load_day={day}" for day in offered.metrics["days"])
+    if folders := list(filter(Storage(batch.sparkSession).exists, days)):
+        entries = read_folders(batch.sparkSession, "obs_id BIGINT, load_day STRING, batch BIGINT", ledger, folders)
+        known = entries.where(F.col("batch") < batch_id).select("obs_id")
         repeats = measure(known.join(offered.hinted, "obs_id", "left_semi").withColumn("seen", F.lit(True)))
         if repeats.rows:
             fresh = checkpoint(lookup(fresh, repeats, ["obs_id"], "left").where("seen IS NULL").drop("seen"))
-    append_batch(fresh.select("obs_id", load_day.alias("load_day")), ledger, batch_id)
+    added = fresh.select("obs_id", load_day.alias("load_day"), F.lit(batch_id).alias("batch"))
+    write_folder(added, ledger, ["load_day", "batch"], keep_others=True)
     return fresh
 
 
-def awaits(table: SnapshotTable, batch_id: int) -> bool:
+def awaits(table: VersionedTable, batch_id: int) -> bool:
     """Whether a table whose note is the last batch applied has yet to take this batch."""
     applied = table.note
     return applied is None or applied < batch_id

@@ -5,27 +5,27 @@ from pyspark.sql import functions as F
 
 from tallynet.operators.clicks import current_clicks
 from tallynet.sources.schemas import TABLE_SCHEMAS
-from tallynet.sources.snapshots import SnapshotTable
+from tallynet.sources.snapshots import ChangeLog
 from tallynet.streaming.arrivals import awaits, drain, inbox_reader
-from tallynet.workspace import checkpoint
-
-# Runs of consecutive ids share a bucket, so a batch of recent clicks rewrites few buckets.
-IDS_PER_RUN = 1 << 22
-BUCKETS = 256
+from tallynet.workspace import checkpoint, measure
 
 _FIELDS = ["revision", "partner", "hotel_id", "outcome"]
-_CLICKS = "bucket INT, click_id BIGINT, revision INT, partner STRING, hotel_id BIGINT, outcome INT"
-_COUNTS = "partner STRING, hotel_id BIGINT, click_count BIGINT, booked BIGINT, unlabelled BIGINT, revised BIGINT"
+_CLICKS = "click_id BIGINT, revision INT, partner STRING, hotel_id BIGINT, outcome INT"
+_TALLIES = ["click_count", "booked", "unlabelled", "revised"]
+_COUNTS = ", ".join(["partner STRING", "hotel_id BIGINT", *(f"{name} BIGINT" for name in _TALLIES)])
 
 
 class ClickOutcomes:
-    """The stored clicks are the stream's only state: a revision counts if it is higher than the stored one."""
+    """The stored clicks are the stream's only state: a revision counts if it is higher than the stored one.
+
+    Both tables are change logs, so a batch writes only the clicks and the counts that it changes.
+    """
 
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
         self.out = out
-        self.clicks = SnapshotTable(spark, f"{out}/clicks", _CLICKS, "bucket")
-        self.counts = SnapshotTable(spark, f"{out}/counts", _COUNTS)
+        self.clicks = ChangeLog(spark, f"{out}/clicks", _CLICKS, current_clicks)
+        self.counts = ChangeLog(spark, f"{out}/counts", _COUNTS, _totals)
 
     def consume(self, inbox: str) -> None:
         """Process the files that have arrived since the last call."""
@@ -36,20 +36,25 @@ class ClickOutcomes:
         """The counts are committed first, so that a replay after a stop in between finds the same changes."""
         if not awaits(self.clicks, batch_id):
             return
-        bucketed = batch.withColumn("bucket", F.expr(f"int(pmod(click_id div {IDS_PER_RUN}, {BUCKETS}))"))
-        offered = checkpoint(current_clicks(bucketed)).select("bucket", "click_id", F.struct(*_FIELDS).alias("new"))
-        stored = self.clicks.touched_by(offered).select("click_id", F.struct(*_FIELDS).alias("old"))
-        compared = offered.join(stored, "click_id", "left")
+        offered = measure(current_clicks(batch), lowest=F.min("click_id"), highest=F.max("click_id"))
+        in_range = F.col("click_id").between(offered.metrics["lowest"], offered.metrics["highest"])
+        earlier = self.clicks.changes().where(in_range).join(offered.hinted, "click_id", "left_semi")
+        stored = current_clicks(earlier).select("click_id", F.struct(*_FIELDS).alias("old"))
+        compared = offered.frame.select("click_id", F.struct(*_FIELDS).alias("new")).join(stored, "click_id", "left")
         changes = checkpoint(compared.where("old IS NULL OR new.revision > old.revision"))
         if awaits(self.counts, batch_id):
-            self.counts.add(_count_changes(changes), ["partner", "hotel_id"], batch_id)
-        self.clicks.upsert(changes.select("bucket", "click_id", "new.*"), ["click_id"], batch_id)
+            self.counts.add(_totals(_count_changes(changes)), batch_id)
+        self.clicks.add(changes.select("click_id", "new.*"), batch_id)
 
     def current(self) -> DataFrame:
         """The counts of each partner and hotel that has a current click."""
         return self.counts.read().where("click_count > 0")
 
 
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("partner", "hotel_id").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+
+
 def _count_changes(changes: DataFrame) -> DataFrame:
     """A new revision counts once, and the one that it replaces minus once."""
     signed = changes.selectExpr("stack(2, new, 1L, old, -1L) AS (click, sign)").where("click IS NOT NULL")

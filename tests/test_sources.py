@@ -10,9 +10,10 @@ from tallynet.sources.csv_files import RawLayout, csv_writer, read_csv
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.model_files import read_models, save_model
 from tallynet.sources.schemas import SchemaError, check_observations, check_probabilities
-from tallynet.sources.snapshots import SnapshotTable
+from tallynet.sources.snapshots import ChangeLog, SnapshotTable
 from tallynet.sources.tables import CatalogTables, FolderTables, MissingTable
-from tests.support import assert_rows, files_in, frame, stop
+from tests.events import Events
+from tests.support import assert_rows, files_in, frame, settings, stop
 
 
 def test_a_missing_table_is_an_error_only_if_it_is_required(spark, out):
@@ -39,12 +40,21 @@ def test_wrong_schemas_are_refused(spark, check, schema):
 
 def test_raw_csv_headers_match_in_any_case_and_must_all_be_there(spark, tmp_path):
     (tmp_path / "part.csv").write_bytes(b'Age,Notes,FG%,MIN\r\n 31,"a,""b""\r\nc",45.5,12\r\n')
-    layout = RawLayout(FeatureSpec(("age", "fg_pct")), "mins", {"FG%": "fg_pct", "MIN": "mins"})
+    layout = RawLayout(FeatureSpec(("age", "fg_pct")), "mins", {"FG%": "fg_pct", "MIN": "mins"}, multiline=True)
     assert_rows(layout.read(spark, str(tmp_path)).select(*layout.variables), [(" 31", "45.5", "12")])
     with pytest.raises(SchemaError, match="team"):
         RawLayout(FeatureSpec(("age", "team")), "notes").read(spark, str(tmp_path))
 
 
+def test_one_large_file_is_read_by_several_tasks_unless_cells_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "part.csv").write_text("\n".join(["AGE,MINS", *(f'{number},"1,5"' for number in range(50_000))]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        for multiline in (False, True):
+            raw = RawLayout(FeatureSpec(("age",)), "mins", multiline=multiline).read(spark, str(tmp_path))
+            assert raw.where("mins = '1,5'").distinct().count() == 50_000
+            assert (raw.select(F.spark_partition_id()).distinct().count() > 3) != multiline
+
+
 def test_any_text_survives_csv(spark, out):
     cells = ["".join(letters) for size in range(4) for letters in product('a ,"\\\n\r\t#\0\ufeff', repeat=size)]
     schema = "first STRING, number INT, last STRING"
@@ -112,3 +122,15 @@ def test_a_stop_before_the_manifest_leaves_the_previous_version(table, monkeypat
     table.commit(changes(table, ("a", 1, 3)), 2)
     assert table.read().collect() == [("a", 1, 3)]
     assert stored.items() <= files_in(table.path).items()
+
+
+def test_a_change_log_compacts_small_updates_and_leaves_the_large_segment_alone(spark, out):
+    log = ChangeLog(spark, out, "key LONG, n LONG", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 3)
+    log.add(spark.range(50_000).selectExpr("id AS key", "1L AS n"), 0)
+    events = Events(spark)
+    for update in range(1, 7):
+        log.add(changes(log, (0, 1), (-update, 1)), update)
+    assert events.total("output.recordsWritten") < 50
+    assert len({Path(path).parent for path in log.changes().inputFiles()}) <= 3
+    assert_rows(log.read().where("key <= 1"), [(1, 1), (0, 7), *((-update, 1) for update in range(1, 7))])
+    assert log.note == 6

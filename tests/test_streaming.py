@@ -1,14 +1,20 @@
 """Streams that are stopped at the worst moments, and that get rows late and twice."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallynet.operators.encoding import FeatureSpec, fit_encoder
+from tallynet.operators.network import Network
+from tallynet.sources.csv_files import RawLayout
 from tallynet.sources.schemas import TABLE_SCHEMAS
-from tallynet.streaming.clicks import IDS_PER_RUN, ClickOutcomes
-from tallynet.streaming.searches import EdgeMonitor, JointCounts, PeriodLanding
+from tallynet.streaming.clicks import ClickOutcomes
+from tallynet.streaming.raw_files import CodedFiles
+from tallynet.streaming.searches import BookingScores, EdgeMonitor, JointCounts, PeriodLanding, RegionalTables
 from tests import brute_force
+from tests.events import Events
 from tests.support import assert_rows, frame, stop
 
 START = datetime(2023, 1, 31, 12)
@@ -78,7 +84,7 @@ def test_windows_are_rescored_after_a_stop_between_counts_and_scores(spark, inbo
 
 
 def test_revisions_move_counts_even_across_a_stop_between_the_two_tables(spark, inbox, out, monkeypatch):
-    stream, far = ClickOutcomes(spark, out), 5 * IDS_PER_RUN
+    stream, far = ClickOutcomes(spark, out), 1 << 40
     deliver_clicks(spark, inbox, (1, 1, 10, 1), (2, 3, None, None), (far, 1, 20, 2))
     stream.consume(inbox)
     deliver_clicks(spark, inbox, (1, 2, 20, 0), (2, 2, 30, 1), (2, 3, None, None))
@@ -86,3 +92,58 @@ def test_revisions_move_counts_even_across_a_stop_between_the_two_tables(spark,
     stream.consume(inbox)
     assert_rows(stream.current(), [("p", 20, 2, 1, 0, 1), ("p", None, 1, 0, 1, 1)])
     assert_rows(stream.clicks.read().select("click_id", "revision"), [(1, 2), (2, 3), (far, 1)])
+
+
+def test_ten_revisions_write_about_ten_rows_however_many_clicks_are_stored(spark, inbox, out):
+    stream = ClickOutcomes(spark, out)
+    deliver_clicks(spark, inbox, *((click_id, 1, click_id % 5000, 0) for click_id in range(100_000)))
+    stream.consume(inbox)
+    deliver_clicks(spark, inbox, *((click_id, 2, click_id % 5000, 1) for click_id in range(0, 100_000, 10_001)))
+    events = Events(spark)
+    stream.consume(inbox)
+    assert events.total("output.recordsWritten") == 10 + 10
+    assert_rows(stream.current().selectExpr("sum(click_count)", "sum(booked)"), [(100_000, 10)])
+
+
+def test_the_ledger_opens_only_the_load_days_of_the_batch(spark, inbox, out):
+    stream = JointCounts(spark, out, width=2)
+    deliver_searches(spark, inbox, (1, 0, 0, 0), (2, 1, 0, 0))
+    stream.consume(inbox)
+    # The first day's files are ruined on purpose: opening any of them would fail.
+    for path in (ruined := list(Path(out, "ledger/load_day=2023-01-31").rglob("*.parquet"))):
+        path.write_bytes(b"not parquet")
+    deliver_searches(spark, inbox, (2, 1, 0, 0), (3, 1, 0, 0))
+    stream.consume(inbox)
+    assert ruined and stream.current().first().n == 3
+
+
+def test_regional_tables_survive_a_stop_in_mid_batch(spark, inbox, out, monkeypatch):
+    stream = RegionalTables(spark, out, Network(((), (0,))))
+    deliver_searches(spark, inbox, (1, 0, 5, 0))
+    consume_and_stop_after(stream, inbox, stream.tables, "commit", monkeypatch)
+    deliver_searches(spark, inbox, (1, 0, 5, 0), (2, 0, 5, 1))
+    stream.consume(inbox)
+    assert_rows(stream.current(), [("r", 0, [], 5, 2, 1.0), ("r", 1, [5], 0, 1, 0.5), ("r", 1, [5], 1, 1, 0.5)])
+
+
+def test_scores_and_their_quarantine_survive_a_stop_in_mid_batch(spark, inbox, out, monkeypatch):
+    rates = frame(spark, [([5], 8, 0.2, 0.25)], "context ARRAY<INT>, support LONG, probability DOUBLE, odds DOUBLE")
+    stream = BookingScores(spark, out, Network(((), (0,))), rates)
+    deliver_searches(spark, inbox, (1, 0, 5, None), (2, 0, None, 0))
+    consume_and_stop_after(stream, inbox, stream, "apply", monkeypatch)
+    deliver_searches(spark, inbox, (2, 0, None, 0), (3, 0, 6, 0))
+    stream.consume(inbox)
+    assert_rows(stream.current(), [(1, 8, 0.2, 0.25), (3, 0, None, None)])
+    assert_rows(spark.read.parquet(f"{out}/quarantine").select("obs_id", "status"), [(2, "null_code")])
+
+
+def test_coded_files_survive_a_stop_in_mid_batch(spark, inbox, out, monkeypatch):
+    layout = RawLayout(FeatureSpec(("team",), ("team",)), "mins")
+    encoder = fit_encoder(frame(spark, [("a",)], "team STRING"), layout.features)
+    stream = CodedFiles(spark, out, layout, ["ID", "TEAM", "MINS"], encoder, ["id"])
+    Path(inbox).mkdir()
+    Path(inbox, "first.csv").write_text("ID,TEAM,MINS\n1,a,10")
+    consume_and_stop_after(stream, inbox, stream, "apply", monkeypatch)
+    Path(inbox, "second.csv").write_text("ID,TEAM,MINS\n2,b,20")
+    stream.consume(inbox)
+    assert_rows(stream.current().drop("flags"), [("1", [0], 10), ("2", [-1], 20)])
