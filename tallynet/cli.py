@@ -15,6 +15,7 @@ from tallynet.operators.encoding import FeatureSpec
 from tallynet.operators.graph import dot_texts, prune_edges
 from tallynet.plans import (
     archive,
+    chosen_models,
     dependence,
     evaluation,
     features,
@@ -39,6 +40,7 @@ _JOB_MODULES = (
     dependence,
     topology,
     probabilities,
+    chosen_models,
     predictions,
     evaluation,
     archive,
@@ -114,6 +116,10 @@ def _run_period(spark: SparkSession, arguments: argparse.Namespace) -> None:
     period_stages.run_configured(spark, settings)
 
 
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    chosen_models.query_model(spark, arguments.model, arguments.data, arguments.out)
+
+
 def _prune(spark: SparkSession, arguments: argparse.Namespace) -> None:
     pruned = prune_edges(read_models(spark, arguments.input), arguments.threshold)
     save_model(pruned, arguments.output, mode="errorifexists")
@@ -147,6 +153,12 @@ def _parser() -> argparse.ArgumentParser:
     period.add_argument("--config", help="a TOML file with run_mode, root, first_day and last_day")
     period.set_defaults(run=_run_period)
 
+    query = commands.add_parser("query", help="apply a model file to coded rows of any width")
+    query.add_argument("--model", required=True, help="the model file or its folder")
+    query.add_argument("--data", required=True, help="Parquet rows of features and target")
+    query.add_argument("--out", required=True, help="the folder for network and empirical probabilities")
+    query.set_defaults(run=_query)
+
     for command in (job, stage, period):
         command.add_argument("--set", action="append", default=[], type=_option, metavar="NAME=VALUE")
 

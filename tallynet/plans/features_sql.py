@@ -1,6 +1,6 @@
 """DuckDB statements of the results of :mod:`tallynet.plans.features`."""
 
-from tallynet.plans.inputs import NEW_SEASON, PLAYERS
+from tallynet.plans.inputs import HOLDOUT_PERIOD, NEW_SEASON, PLAYERS, TRAINING_PERIOD
 from tallynet.plans.inputs_sql import CURRENT_CLICKS, coded_players, coding, day, player_cells, text
 
 CODED_PLAYERS = f"""
@@ -13,19 +13,32 @@ WITH {coded_players(f"season IS DISTINCT FROM '{NEW_SEASON}'")}
 SELECT row_id, {text("features")} AS features, target FROM coded WHERE season = '{NEW_SEASON}'
 """
 
-CODED_CLICKS_WITHOUT_NOISE = f"""
-WITH {CURRENT_CLICKS},
+_TRAINING_DAYS, _HOLDOUT_DAYS = (
+    f"clickdate BETWEEN {period.replace('-', ' AND ')}" for period in (TRAINING_PERIOD, HOLDOUT_PERIOD)
+)
+_CLICK_CELLS = f"""{CURRENT_CLICKS},
 cells AS (
-    SELECT click_id, default_dates, outcome, unnest(range(6)) AS column_name,
+    SELECT click_id, clickdate, default_dates, outcome, unnest(range(6)) AS column_name,
            unnest([true, true, true, false, false, false]) AS is_category,
            coalesce(nullif(unnest([origin_code, destination_code, device]), ''), 'NA') AS category,
            unnest([NULL, NULL, NULL, CASE WHEN isfinite(star_rating) THEN star_rating END,
                    {day("checkout")} - {day("checkin")}, {day("checkin")} - {day("clickdate")}]) AS value
     FROM clicks LEFT JOIN hotels USING (hotel_id) WHERE outcome IS NOT NULL
-), {coding()}
-SELECT click_id, codes[1] AS origin, coalesce(default_dates::INT, -1) AS default_dates, codes[2] AS destination,
+)"""
+_CLICK_CODES = """codes[1] AS origin, coalesce(default_dates::INT, -1) AS default_dates, codes[2] AS destination,
        codes[3] AS device, codes[4] AS stars, codes[5] AS stay, codes[6] AS lead_time, outcome AS target
-FROM (SELECT click_id, default_dates, outcome, list(code ORDER BY column_name) AS codes FROM coded_cells GROUP BY ALL)
+FROM (SELECT click_id, clickdate, default_dates, outcome, list(code ORDER BY column_name) AS codes
+      FROM coded_cells GROUP BY ALL)"""
+
+CODED_CLICKS_WITHOUT_NOISE = f"""
+WITH {_CLICK_CELLS}, {coding()}
+SELECT click_id, {_CLICK_CODES}
+"""
+
+CLICKS_CODED_BY_TRAINING_DAYS = f"""
+WITH {_CLICK_CELLS}, {coding(_TRAINING_DAYS)}
+SELECT click_id, {_TRAINING_DAYS} AS trains, {_CLICK_CODES}
+WHERE {_TRAINING_DAYS} OR {_HOLDOUT_DAYS}
 """
 
 NUMBER_PROFILES = f"""
