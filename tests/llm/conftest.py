@@ -1,4 +1,3 @@
-import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -6,12 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.samples import ODD_TEXTS
+from tests.support import sample_tables
 
 
 @pytest.fixture(scope="session")
 def corpus_dir(tmp_path_factory):
     """A corpus of a thousand documents, with the awkward texts appended."""
-    source, folder = Path(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("corpus")
+    source, folder = sample_tables("sf0.01"), tmp_path_factory.mktemp("corpus")
     extra = {"documents": [{"doc_id": 10**6 + at, "text": text} for at, text in enumerate(ODD_TEXTS)]}
     for name in ("documents", "labels", "benchmark"):
         table = pq.read_table(source / f"{name}.parquet")
