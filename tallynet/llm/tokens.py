@@ -17,7 +17,9 @@ MAX_DEFINITION_BYTES = 64 << 20
 # How a byte-level pre-tokenizer splits text.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters too new for all Unicode tables to agree on, and runs too long to be merged by rank in linear time.
-_UNUSUAL = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}]|\S{1000}|[\s\pZ]{1000}"
+# They are searched for apart, because RE2 takes forty times as long for both in one pattern.
+_UNUSUAL_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}]"
+_LONG_RUN = r"\S{1000}|\s{1000}"
 
 
 class TokenEncoder:
@@ -34,7 +36,8 @@ class TokenEncoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         parsed = json.loads(self._definition)
         self._by_rank = _rank_encoder(parsed)
-        self._unusual = "|".join([_UNUSUAL, *(re.escape(token["content"]) for token in parsed["added_tokens"])])
+        added = (re.escape(token["content"]) for token in parsed["added_tokens"])
+        self._unusual = "|".join([_UNUSUAL_CHARACTER, *added])
 
     @cached_property
     def _general(self) -> Tokenizer:
@@ -45,7 +48,8 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each non-null text."""
-        unusual = pc.match_substring_regex(texts, self._unusual).to_pylist()
+        long_runs = pc.match_substring_regex(texts.cast(pa.binary()), _LONG_RUN)
+        unusual = pc.or_(pc.match_substring_regex(texts, self._unusual), long_runs).to_pylist()
         for text, is_unusual in zip(texts.to_pylist(), unusual):
             if is_unusual or self._by_rank is None:
                 yield np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
