@@ -19,7 +19,7 @@ from tallynet.llm.blocks import map_blocks, run_bounds, share, texts_of
 from tallynet.llm.boosting import Boosting, Isotonic, Trees
 from tallynet.llm.toxicity_features import FEATURE_NAMES, STEM_LENGTHS, Vocabulary, toxicity_features
 from tallynet.llm.words import owners_of, ranges
-from tallynet.workspace import Measured, checkpoint, deal_out, measure, spread
+from tallynet.workspace import Measured, checkpoint, measure, spread
 
 FOLDS = 4
 MAX_CANDIDATE_TERMS = 5000
@@ -75,7 +75,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Measured
     chosen = checkpoint(settled.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     one_per_id = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    distinct = deal_out(one_per_id.select("text", "label", F.xxhash64("text").alias("draw")), "draw").distinct()
+    distinct = one_per_id.select("text", "label", F.xxhash64("text").alias("draw")).distinct()
     return measure(distinct, toxic=F.count_if(F.col("label") == 1))
 
 
