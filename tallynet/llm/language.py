@@ -90,11 +90,8 @@ def train_language_model(
         return LanguageModel((), np.ones(_FEATURES, np.float32), np.zeros(_FEATURES, np.int32), np.zeros((1, 1)))
     languages, quota = tuple(sizes), max_examples // len(sizes)
 
-    # Spark keeps only the first rows of each language in every task before it shuffles them.
-    ranked = draws.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    chosen = F.broadcast(ranked.where(F.col("rank") <= quota))
-    label = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("label")
-    sample = checkpoint(rows.join(chosen, ["lang", "draw"]).dropDuplicates(["lang", "draw"]).select("*", label))
+    chosen = F.broadcast(_lowest_draws(draws, sizes, quota))
+    sample = checkpoint(rows.join(chosen, ["lang", "draw"]).dropDuplicates(["lang", "draw"]))
     set_aside = F.col("rank") % _CALIBRATION_SHARE == 0
 
     idf = _inverse_document_frequencies(rows.select("text"))
@@ -108,6 +105,15 @@ def train_language_model(
     return replace(model, temperature=fit_temperature(logits, held["label"].to_numpy()))
 
 
+def _lowest_draws(draws: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:
+    """Each language's first ``quota`` hashes, with ``label`` and ``rank``. Only a few more than those are sorted."""
+    shares = F.lit([(quota + 6 * quota**0.5 + 20) / size for size in sizes.values()])
+    numbered = draws.withColumn("label", F.array_position(F.lit(list(sizes)), F.col("lang")) - 1)
+    likely = numbered.where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("label")])
+    ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    return ranked.where(F.col("rank") <= quota)
+
+
 def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     partial_counts = texts.mapInArrow(_count_documents, "feature LONG, documents LONG")
     totals = partial_counts.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
