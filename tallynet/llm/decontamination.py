@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tallynet.llm.blocks import map_blocks, portions, share, texts_of
 from tallynet.llm.corpus import ROW, with_row_key
 from tallynet.llm.words import Words, merge_spans, owners_of, ranges
-from tallynet.workspace import measure, output_folder, spread
+from tallynet.sources.filesystem import Storage
+from tallynet.workspace import measure, scratch_folder, spread
 
 SEGMENT_BYTES = 2 << 20
 QUERY_BLOCK_BYTES = 4 << 20
@@ -56,7 +57,7 @@ def build_index(docs: DataFrame, folder: str | None = None, segment_bytes: int =
         f"documents ARRAY<{keyed.schema[ROW].dataType.simpleString()}>, word_counts ARRAY<LONG>, "
         "terms STRING, frequencies BINARY, positions BINARY"
     )
-    folder = output_folder(spark, folder, "positional-index")
+    folder = folder or scratch_folder(spark)
     segments = map_blocks(keyed, _index_segment, layout, keep=[], block_bytes=segment_bytes)
     segments.write.options(**_SEGMENT_FILE_OPTIONS).parquet(folder)
     return spark.read.schema(layout).parquet(folder)
@@ -206,6 +207,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, index_dir: str | N
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents in which no window of the benchmark occurs as a phrase, with all their columns."""
-    hit = measure(search_index(build_index(docs), benchmark, window, slop=0).select(ROW).distinct())
+    """The documents in which no window of the benchmark occurs as a phrase, with all their columns.
+
+    Awkward rows are treated as in :func:`find_contamination`. The index is made for this one search.
+    """
+    folder = scratch_folder(docs.sparkSession)
+    hit = measure(search_index(build_index(docs, folder), benchmark, window, slop=0).select(ROW).distinct())
+    Storage(docs.sparkSession).delete(folder)
     return with_row_key(docs).join(hit.hinted, ROW, "left_anti").drop(ROW)

@@ -122,7 +122,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its probability of being toxic, and the verdict at one half."""
+    """Give every document its probability of being toxic, and the decision at one half."""
     docs = _documents(spark, data_dir).select("doc_id", in_fold(0, 5).alias("held_out"), "text")
     scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir), keep=["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -1,14 +1,13 @@
 """Recognise licences by the Dice coefficient of word bigrams, in one projection of built-in functions."""
 
-import json
 import math
 import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallynet.functions.constants import constant
 from tallynet.llm.expressions import bind, positions
 from tallynet.llm.license_templates import DEFAULT_TEMPLATES
 from tallynet.workspace import spread
@@ -41,7 +40,7 @@ def scan_licenses(
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError("the templates are too large to be sent to every task; scan with a part of them at a time")
     prepared = _prepare(docs.sparkSession, templates, threshold)
-    literal = F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES)
+    literal = constant(prepared, _TEMPLATES)
     telling = sorted({bigram for template in prepared for bigram in _telling_bigrams(template)})
     run_lengths = sorted({1, *(len(re.split(r"\n\s*\n", text.strip())) for _, text in templates)})
 
@@ -59,8 +58,8 @@ def scan_licenses(
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float) -> list[dict]:
     """Each template's bigrams, and the fewest and most bigrams that a text reaching the threshold can have."""
-    texts = spark.createDataFrame(pa.table({"text": pa.array([text for _, text in templates], pa.string())}))
-    sets = [row[0] for row in texts.select(_bigram_set(_normalised(F.col("text")))).collect()]
+    texts = constant([text for _, text in templates], "array<string>")
+    (sets,) = spark.range(1, numPartitions=1).select(F.transform(texts, lambda x: _bigram_set(_normalised(x)))).first()
     ratio = threshold / (2 - threshold)
     return [
         {

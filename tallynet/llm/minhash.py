@@ -81,7 +81,7 @@ class Similarity:
         return left, right, equal_bands
 
     def reaches_threshold(self, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The exact verdict on each pair of sets."""
+        """Whether each pair of sets is similar enough, computed exactly."""
         sizes = np.array([len(each) for each in sets])
         shared = _intersection_sizes(sets, left, right)
         return shared / (sizes[left] + sizes[right] - shared) >= self.threshold
