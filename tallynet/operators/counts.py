@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.operators.joins import lookup
-from tallynet.operators.observations import complete_rows, unpack, variable_columns
+from tallynet.operators.observations import complete_rows, flatten, unpack, variable_columns
 from tallynet.operators.packing import Packing
 from tallynet.workspace import Measured, measure, spread
 
@@ -74,12 +74,26 @@ def count_assignments(
         .agg(F.sum("n").alias("n"))
         .where("n > 0")
     )
+    return _stored(grouped, names, by)
+
+
+def _stored(rows: DataFrame, names: Sequence[str], by: Sequence[str]) -> CountTable:
     extremes = ", ".join(f"array(coalesce(min({name}), 0), coalesce(max({name}), 0))" for name in names)
-    table = measure(grouped, total=F.expr("coalesce(sum(n), 0)"), extremes=F.expr(f"array({extremes})"))
+    table = measure(rows, total=F.expr("coalesce(sum(n), 0)"), extremes=F.expr(f"array({extremes})"))
     ranges = tuple(range(lowest, highest + 1) for lowest, highest in table.metrics["extremes"])
     return CountTable(table.frame, tuple(by), ranges, table.rows, table.metrics["total"])
 
 
+def uncombined_counts(complete: DataFrame, width: int) -> CountTable:
+    """Complete observations as a table with ``n = 1``, in which an assignment may have several rows.
+
+    Nearly all wide rows are distinct, so combining them is a shuffle for nothing if only sums over them are needed.
+    """
+    # As the output of a generator, the codes are computed once rather than once per variable.
+    rows = complete.selectExpr("explode(array(features)) AS features", "target", "1L AS n")
+    return _stored(flatten(rows, width).select(*variable_columns(width), "n"), variable_columns(width), ())
+
+
 def count_observations(observations: DataFrame, width: int, by: Sequence[str] = ()) -> CountTable:
     """The count table of the complete rows among stored observations."""
     return count_assignments(complete_rows(observations, width), variable_columns(width), by)

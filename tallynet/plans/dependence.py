@@ -9,7 +9,7 @@ from tallynet.operators import dependence, unseen
 from tallynet.operators.dependence import Batch, cell_codes, check_requests, valid_requests
 from tallynet.operators.network import family_counts
 from tallynet.operators.structure import EDGE_THRESHOLD
-from tallynet.plans.inputs import SEARCH_WIDTH, live_model, player_counts, search_counts
+from tallynet.plans.inputs import SEARCH_WIDTH, live_model, search_counts, uncombined_players
 from tallynet.sources.cell_dumps import dump_cells
 from tallynet.sources.folders import write_folder
 from tallynet.sources.tables import read_table
@@ -92,7 +92,7 @@ def chi_square_significance(
 
 def pairwise_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all pairs of the player table's variables for dependence before the long graph search."""
-    return dependence.pairwise_dependence(player_counts(spark, data_dir))
+    return dependence.pairwise_dependence(uncombined_players(spark, data_dir))
 
 
 def noise_control(spark: SparkSession, data_dir: str, *, threshold: float = EDGE_THRESHOLD) -> DataFrame:

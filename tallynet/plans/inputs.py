@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallynet.functions.labels import joined
-from tallynet.operators.counts import CountTable, count_observations
+from tallynet.operators.counts import CountTable, count_observations, uncombined_counts
 from tallynet.operators.encoding import FeatureSpec, encode_table
 from tallynet.operators.network import Network
 from tallynet.operators.observations import check_width, complete_rows, incomplete_rows, variable_columns
@@ -110,11 +110,19 @@ def in_season(season: str) -> Column:
     return F.col("season").eqNullSafe(season)
 
 
+def _coding_of_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encode_table(players(spark, data_dir), PLAYERS.features, PLAYERS.target).select("features", "target")
+
+
 def coded_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """``features`` and ``target`` of the player rows that have a target, under a coding fitted on all rows."""
-    coded = encode_table(players(spark, data_dir), PLAYERS.features, PLAYERS.target)
-    return checkpoint(coded.select("features", "target"))
+    return checkpoint(_coding_of_players(spark, data_dir))
 
 
 def player_counts(spark: SparkSession, data_dir: str) -> CountTable:
     return count_observations(coded_players(spark, data_dir), len(PLAYERS.variables))
+
+
+def uncombined_players(spark: SparkSession, data_dir: str) -> CountTable:
+    """The coded players for operators that sum over them just once or twice."""
+    return uncombined_counts(_coding_of_players(spark, data_dir), len(PLAYERS.variables))

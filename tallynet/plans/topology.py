@@ -33,6 +33,7 @@ from tallynet.plans.inputs import (
     screened_counts,
     search_counts,
     stored_searches,
+    uncombined_players,
 )
 from tallynet.sources.cell_dumps import dump_cells
 from tallynet.sources.model_files import save_model, save_models_by
@@ -218,5 +219,6 @@ def best_bic_topology(spark: SparkSession, data_dir: str) -> DataFrame:
 def information_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and save the best tree-shaped network of the player table, rooted at its target."""
     out = output_folder(spark, out_dir, "information_tree")
-    model = save_model(trees.information_tree(player_counts(spark, data_dir), PLAYERS.variables), f"{out}/model")
+    tree = trees.information_tree(uncombined_players(spark, data_dir), PLAYERS.variables)
+    model = save_model(tree, f"{out}/model")
     return edges(model, by=()).selectExpr("dst AS node_idx", "src AS parent_idx", "score AS mutual_information")
