@@ -81,9 +81,14 @@ def _read_toml(path: str) -> dict[str, Any]:
 
 
 def _layout(
-    features: list[str], target: str, categories: Sequence[str] = (), headers: dict | None = None, **coding: int
+    features: list[str],
+    target: str,
+    categories: Sequence[str] = (),
+    headers: dict | None = None,
+    multiline: bool = False,
+    **coding: int,
 ) -> RawLayout:
-    return RawLayout(FeatureSpec(tuple(features), tuple(categories), **coding), target, headers or {})
+    return RawLayout(FeatureSpec(tuple(features), tuple(categories), **coding), target, headers or {}, multiline)
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
