@@ -29,7 +29,7 @@ def branch_sums(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.Re
     """Partial sums of chi-square and of the actual percentages, per test and branch.
 
     The input has only long columns: ``test_id``, the rest of the group key, ``depth`` candidates, the child
-    and the count. The rows of a group must be adjacent.
+    and the count. The rows of a group must be adjacent; a cell may be spread over several of them.
     """
     for cells, group in _whole_groups(batches, value_columns=depth + 2):
         test, test_ids = pd.factorize(cells[0])

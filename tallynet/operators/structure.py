@@ -9,9 +9,12 @@ and every search, by a block of candidates (see :mod:`tallynet.operators.lookahe
 is a table with one row per child, so any number of graphs can be learned at once.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from math import prod
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +26,16 @@ from tallynet.operators.dependence import Batch, chi_square, observed_cells
 from tallynet.operators.joins import lookup
 from tallynet.operators.lookahead import SUMS_SCHEMA, branch_sums
 from tallynet.operators.unseen import zero_cell_scores
-from tallynet.workspace import Measured, deal_out, group_limit, measure, scratch_table
+from tallynet.workspace import Measured, deal_out, group_limit, measure, release, scratch_table
 
 EDGE_THRESHOLD = 4.5
 
 # A block of d candidates costs one shuffle instead of d, but 2**d - 1 tests instead of d.
 BLOCK_SIZE = 5
 
+# So many assignments are looked at to find variables by which many tests can share one shuffle.
+PROBE_ROWS = 1024
+
 _IN_BLOCK = "array_size(block) > 0 AND NOT single"
 _LOG_TYPE = "array<struct<candidate: int, given: array<int>, score: double, kept: boolean>>"
 
@@ -92,6 +98,7 @@ class Elimination:
             depth=F.expr("max(array_size(block))"),
             blocks=F.expr(f"count_if({_IN_BLOCK})"),
             singles=F.count_if("single"),
+            later=F.expr("max_by(array_except(waiting, block), array_size(waiting) - array_size(block))"),
         )
 
     @cached_property
@@ -120,6 +127,25 @@ class Elimination:
             "block_masks": F.expr(f"transform(block, candidate -> {mask('array(candidate)')})"),
         }
 
+    @cached_property
+    def _probe(self) -> list[tuple[int, ...]]:
+        frame = self.counts.frame
+        return frame.orderBy(F.xxhash64(*frame.columns)).limit(PROBE_ROWS).select(*self.counts.variables).collect()
+
+    def _scattering(self, later: Sequence[int]) -> Sequence[int]:
+        """The fewest leading variables that tell most assignments apart, and leave no group too large for a task.
+
+        There may be none. The answer rests on a sample, so it only ever chooses a plan and never changes a result.
+        """
+        counts = self.counts
+        for leading in (later[:length] for length in range(1, len(later) + 1)):
+            if prod(len(counts.ranges[variable]) for variable in leading) >= PROBE_ROWS and counts.rows:
+                groups = Counter(map(itemgetter(*leading), self._probe))
+                largest = (max(groups.values()) - 1) / groups.total() * counts.rows
+                if 2 * len(groups) >= groups.total() and largest <= group_limit(counts.frame.sparkSession):
+                    return leading
+        return []
+
     @staticmethod
     def finished(state: Measured) -> bool:
         return not state.metrics["depth"]
@@ -146,32 +172,55 @@ class Elimination:
         """The final state."""
         state = self.start()
         while not self.finished(state):
-            state = self.advance(state)
+            spent, state = state, self.advance(state)
+            release(spent.frame)
         return state.frame
 
     def _block_cells(self, blocks: Measured, depth: int) -> DataFrame:
-        """The cells of each block's first test, in the columns that :func:`branch_sums` expects."""
-        packing, by = self.counts.packing, self.counts.by
-        cells = (
-            lookup(self.counts.packed, blocks.select(*by, "test_id", "cell_mask"), by)
-            .selectExpr("test_id", *packing.project("cell_mask"), "n")
-            .groupBy("test_id", *packing.words)
-            .agg(F.sum("n").alias("n"))
-        )
-        masks = blocks.select("test_id", "group_mask", "block_masks", "child_mask")
-        return lookup(cells, masks, ["test_id"]).selectExpr(
-            "test_id",
-            *packing.project("group_mask"),
-            *(f"coalesce({packing.isolate(f'get(block_masks, {slot})')}, 0) AS c{slot}" for slot in range(depth)),
-            f"{packing.isolate('child_mask')} AS x",
-            "n",
-        )
+        """The cells of each block's first test, as :func:`branch_sums` expects them, each group in one partition.
+
+        Tests with few contexts are combined on the map side. In a wide table that saves nothing, but there most
+        tests condition on the candidates that follow the block. One shuffle by those serves all such tests.
+        """
+        counts, packing, by = self.counts, self.counts.packing, self.counts.by
+
+        def projected(rows: DataFrame, tests: Measured, *carried: str) -> DataFrame:
+            paired = lookup(rows, tests.select(*by, "test_id", "cell_mask"), by)
+            return paired.selectExpr(*carried, "test_id", *packing.project("cell_mask"), "n")
+
+        def combined(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*rows.columns[:-1]).agg(F.sum("n").alias("n"))
+
+        def described(cells: DataFrame) -> DataFrame:
+            masks = blocks.select("test_id", "group_mask", "block_masks", "child_mask")
+            return lookup(cells, masks, ["test_id"]).selectExpr(
+                "test_id",
+                *packing.project("group_mask"),
+                *(f"coalesce({packing.isolate(f'get(block_masks, {slot})')}, 0) AS c{slot}" for slot in range(depth)),
+                f"{packing.isolate('child_mask')} AS x",
+                "n",
+            )
+
+        def shuffled_per_test(tests: Measured) -> DataFrame:
+            return deal_out(described(combined(projected(counts.packed, tests))), "test_id", *packing.words)
+
+        common = self._scattering(blocks.metrics["later"]) if blocks.fits_broadcast else []
+        if not common:
+            return shuffled_per_test(blocks)
+        sharing = F.array_size(F.array_except(F.lit(common), F.array_except("given", "block"))) == 0
+        part = F.xxhash64(*by, *(counts.variables[variable] for variable in common)).alias("part")
+        rows = deal_out(counts.frame.select(part, *by, *map(F.expr, packing.pack(counts.variables)), "n"), "part")
+        cells = projected(rows, blocks.where(sharing), "part")
+        if counts.rows > group_limit(rows.sparkSession):
+            # Only a group's distinct cells are proven to fit one task. Combining them needs no further shuffle.
+            cells = combined(cells)
+        return described(cells).union(shuffled_per_test(blocks.where(~sharing)))
 
     def _block_sums(self, state: Measured) -> DataFrame:
         depth, group = state.metrics["depth"], ["test_id", *self.counts.packing.words]
         cells = self._block_cells(state.where(_IN_BLOCK), depth)
         # Sorting by a hash first lets Spark settle nearly every comparison on the sort prefix.
-        grouped = deal_out(cells, *group).sortWithinPartitions(F.xxhash64(*group), *group)
+        grouped = cells.sortWithinPartitions(F.xxhash64(*group), *group)
         partial = grouped.mapInArrow(lambda batches: branch_sums(batches, depth), SUMS_SCHEMA)
         totals = (
             F.expr(f"array({', '.join(f'sum({name}[{branch}])' for branch in range(2**depth - 1))}) AS {name}")

@@ -14,8 +14,9 @@ from tallynet.operators.likelihood import best_families, score_models
 from tallynet.operators.lookahead import branch_sums
 from tallynet.operators.structure import Elimination, Search, learn_structure, search_log
 from tallynet.operators.trees import spanning_tree
-from tallynet.workspace import GROUP_ROWS_SETTING
+from tallynet.workspace import BROADCAST_SETTING, GROUP_ROWS_SETTING
 from tests import brute_force, support
+from tests.events import Events
 from tests.examples import CHAIN, COPY, entangled
 from tests.support import LARGE_DATA_SETTINGS, assert_rows, counts_of
 
@@ -73,6 +74,18 @@ def test_blocks_shrink_and_fall_back_to_joins_when_groups_would_be_too_large(spa
     assert_rows(search_log(states[-1].frame).drop("search", "threshold"), brute_force.search_log(rows, 3))
 
 
+@pytest.mark.parametrize("group_rows", ["1000000", "750"])
+def test_the_tests_of_a_wide_table_share_one_shuffle(spark, group_rows):
+    rows = [(*row[:5], number % 1100, *row[5:]) for number, row in enumerate(entangled(6, 1500, 11))]
+    with support.settings(spark, {GROUP_ROWS_SETTING: group_rows, BROADCAST_SETTING: "10m"}):
+        search = Elimination(counts_of(spark, rows), [Search(1)])
+        state, events = search.start(), Events(spark)
+        state = search.advance(state)
+    expected = [test for test in brute_force.search_log(rows, 1) if test[0] > 5 > test[1]]
+    assert_rows(search_log(state.frame).where("child > 5").drop("search", "threshold"), expected)
+    assert events.total("shuffle.write.recordsWritten") < 12 * len(rows)
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.tuples(*[st.integers(0, 2)] * 5), min_size=1, max_size=80), st.integers(1, 20))
 def test_every_branch_is_scored_however_the_batches_are_cut(rows, batch_size):
