@@ -3,7 +3,7 @@
 The search follows Rousseeuw and Van Driessen (1999): a concentration step refits on the share of the points that is
 closest to the current estimate, which never raises the determinant. Here a step is one aggregation for all groups.
 Moments are summed per narrow ring of distance on the map side, and a group's rings are then added from the inside
-out, so no group is sorted or held by a task, and no estimate passes through the driver.
+out, so no group is sorted or held by a task, and the estimates stay in a table.
 """
 
 import math
@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.operators.joins import lookup
-from tallynet.workspace import Measured, measure, scratch_table
+from tallynet.workspace import Measured, measure, release, scratch_table
 
 _RINGS_PER_LOG_UNIT = 16
 _REWEIGHTING_SHARE = 0.975
 _CONVERGED = 0.02
+_ESTIMATES_PER_FILE = 5000
 
 
 @dataclass(frozen=True)
@@ -43,9 +44,11 @@ class RobustFit:
         """
         by = [*self.keys, "start"]
         current = measure(self._starts(points), scratch_table)
+        files, fall = 1 + current.rows // _ESTIMATES_PER_FILE, F.max(F.abs(F.col("earlier") - F.col("log_det")))
         for _ in range(self.max_steps):
-            fall = F.max(F.abs(F.col("earlier") - F.col("log_det")))
-            current = measure(self._concentrated(points, current, by), scratch_table, fall=fall)
+            spent, improved = current, self._concentrated(points, current, by).coalesce(files)
+            current = measure(improved, scratch_table, fall=fall)
+            release(spent.frame)
             if (current.metrics["fall"] or 0) < _CONVERGED:
                 break
         fields = [name for name in current.frame.columns if name not in self.keys]
