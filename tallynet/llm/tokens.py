@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from tallynet.llm.words import mix, packed_bytes, ranges, utf8_bytes
+
 MAX_DEFINITION_BYTES = 64 << 20
 
 # How a byte-level pre-tokenizer splits text.
@@ -20,6 +22,9 @@ _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # They are searched for apart, because RE2 takes forty times as long for both in one pattern.
 _UNUSUAL_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}]"
 _LONG_RUN = r"\S{1000}|\s{1000}"
+# An unusual character, so it is free to stand between words.
+_SEPARATOR, _SEPARATOR_ID = "\ue000", 1 << 30
+_CACHED_WORDS, _IDS_PER_WORD = 1 << 20, 8
 
 
 class TokenEncoder:
@@ -46,15 +51,67 @@ class TokenEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _by_word(self) -> "_WordCache":
+        return _WordCache(self._by_rank)
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each non-null text."""
         long_runs = pc.match_substring_regex(texts.cast(pa.binary()), _LONG_RUN)
-        unusual = pc.or_(pc.match_substring_regex(texts, self._unusual), long_runs).to_pylist()
-        for text, is_unusual in zip(texts.to_pylist(), unusual):
-            if is_unusual or self._by_rank is None:
-                yield np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
+        unusual = np.asarray(pc.or_(pc.match_substring_regex(texts, self._unusual), long_runs)) | (not self._by_rank)
+        usual = iter(() if unusual.all() else self._by_word.encode(texts.filter(~unusual)))
+        for text, is_unusual in zip(texts, unusual):
+            if is_unusual:
+                yield np.array(self._general.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
             else:
-                yield self._by_rank.encode_to_numpy(text, disallowed_special=())
+                yield next(usual)
+
+
+class _WordCache:
+    """Remembers the ids of recent short words, in a table of fixed size that is keyed by the words' own bytes.
+
+    No byte-level token reaches from a visible character over a space, so a text can be cut into words there.
+    """
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        self._encoding = encoding
+        self._keys = np.zeros((2, _CACHED_WORDS), np.uint64)
+        self._lengths = np.zeros(_CACHED_WORDS, np.uint8)
+        self._ids = np.zeros(_CACHED_WORDS * _IDS_PER_WORD, np.uint32)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        data, offsets = utf8_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        starts, sizes = cuts[:-1], np.diff(cuts)
+        # A key is up to fifteen bytes of the word, then its size. Longer words are never stored.
+        head, tail = packed_bytes(data, starts, sizes), packed_bytes(data, starts + 8, np.clip(sizes - 8, 0, 7))
+        tail |= np.minimum(sizes, 16).view(np.uint64) << np.uint64(56)
+        slot = (mix(mix(head) + tail) % _CACHED_WORDS).view(np.int64)
+        known = (self._keys[0, slot] == head) & (self._keys[1, slot] == tail)
+
+        lengths, new = self._lengths[slot].astype(np.int64), np.flatnonzero(~known)
+        new_ids, lengths[new] = self._encode_each(data, starts[new], sizes[new])
+        bounds = np.append(0, np.cumsum(lengths))
+        ids = self._ids.take(ranges(slot * _IDS_PER_WORD, lengths), mode="clip")
+        ids[ranges(bounds[new], lengths[new])] = new_ids
+
+        fitting = new[(sizes[new] < 16) & (lengths[new] <= _IDS_PER_WORD)]
+        slots, first = np.unique(slot[fitting], return_index=True)
+        words = fitting[first]
+        self._keys[:, slots], self._lengths[slots] = (head[words], tail[words]), lengths[words]
+        self._ids[ranges(slots * _IDS_PER_WORD, lengths[words])] = ids[ranges(bounds[words], lengths[words])]
+        return np.split(ids, bounds[np.searchsorted(cuts, offsets[1:-1])])
+
+    def _encode_each(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words one after another, and how many each word has."""
+        edges = pa.py_buffer(np.append(0, np.cumsum(sizes)).astype(np.int32))
+        words = pa.StringArray.from_buffers(len(sizes), edges, pa.py_buffer(data[ranges(starts, sizes)]))
+        listed = utf8_bytes(pc.binary_join_element_wise(words, "", _SEPARATOR))[0].tobytes().decode()
+        ids = self._encoding.encode_to_numpy(listed, allowed_special="all", disallowed_special=())
+        return ids[ids != _SEPARATOR_ID], np.diff(np.flatnonzero(ids == _SEPARATOR_ID), prepend=-1) - 1
 
 
 def _rank_encoder(definition: dict) -> tiktoken.Encoding | None:
@@ -74,5 +131,5 @@ def _rank_encoder(definition: dict) -> tiktoken.Encoding | None:
     if None in ids or ids[256:] != sorted(set(ids[256:])):
         return None
     spellings = (token.translate(byte_of).encode("latin-1") for token in [*map(chr, byte_of), *merged])
-    ranks = dict(zip(spellings, ids))
-    return tiktoken.Encoding("tallynet", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks, special = dict(zip(spellings, ids)), {_SEPARATOR: _SEPARATOR_ID}
+    return tiktoken.Encoding("tallynet", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)

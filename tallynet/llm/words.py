@@ -50,14 +50,12 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit fingerprint of each word, made from its bytes eight at a time."""
-        padded = np.append(self.data, np.zeros(8, np.uint8))
-        eight_bytes = np.ndarray(len(self.data), "<u8", padded, strides=1)
         lengths = self.ends - self.starts
-        result = mix(eight_bytes[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+        result = mix(packed_bytes(self.data, self.starts, lengths)) + lengths.view(np.uint64)
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         word, skip = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-        piece = eight_bytes[self.starts[word] + skip] & _LOW_BYTES[np.minimum(lengths[word] - skip, 8)]
+        piece = packed_bytes(self.data, self.starts[word] + skip, lengths[word] - skip)
         np.add.at(result, word, mix(mix(piece) + skip.view(np.uint64)))
         return mix(result)
 
@@ -73,6 +71,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def packed_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each range, or all of a shorter one, as one number."""
+    padded = np.append(data, np.zeros(16, np.uint8))
+    return np.ndarray(len(data) + 8, "<u8", padded, strides=1)[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one."""
     values = values * _ODD
