@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallynet.sources.tables import FolderTables
+from tallynet.workspace import Measured
 
 ROW = "_tallynet_row"
 
@@ -18,6 +19,16 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn(ROW, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
 
 
+def one_of_each(texts: DataFrame, wanted: Measured, key: str) -> DataFrame:
+    """Join each ``wanted`` row to one of the texts with its key, however many copies there are.
+
+    A short list picks out its texts before any of them moves. Otherwise copies are merged first, on the map side.
+    """
+    if wanted.fits_broadcast:
+        return texts.join(wanted.hinted, key).dropDuplicates([key])
+    return texts.dropDuplicates([key]).join(wanted.hinted, key)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves this remainder. A null id is in no fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))

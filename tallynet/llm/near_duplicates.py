@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.llm.blocks import SOURCE, group_bounds, map_blocks, map_groups, texts_of
-from tallynet.llm.corpus import ROW, with_row_key
+from tallynet.llm.corpus import ROW, one_of_each, with_row_key
 from tallynet.llm.minhash import Similarity
 from tallynet.llm.words import mix
 from tallynet.operators.components import connected_components
@@ -148,7 +148,7 @@ def _prune(similarity: Similarity, block: pa.RecordBatch) -> dict:
 
 def _verified(plausible: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked node: the documents that it ``links`` to there, and the ``least`` node connected to it."""
-    needed = texts.join(measure(plausible.select(ROW).distinct()).hinted, ROW, "left_semi").dropDuplicates([ROW])
+    needed = one_of_each(texts, measure(plausible.select(ROW).distinct()), ROW)
     shingles = map_blocks(needed, partial(_shingles, similarity), "shingles BINARY", keep=[ROW])
     layout = f"links LONG, least {texts.schema[ROW].dataType.simpleString()}"
     loaded = plausible.join(shingles.hint("merge"), ROW)

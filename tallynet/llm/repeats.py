@@ -76,6 +76,10 @@ def _stretches(texts: DataFrame, window: int, copies_per_cell: int) -> DataFrame
         "first_word INT, shard LONG, ways LONG, text STRING",
         keep=[ROW],
     )
+    if not stored.groupBy(ROW).count().where(F.col("count") > copies_per_cell).isEmpty():
+        # No salt can separate rows that agree in id and text. Two of them are enough to show that they repeat.
+        twice = F.expr("explode(sequence(1, least(count, 2)))")
+        cut = cut.groupBy(*cut.columns).count().withColumn("count", twice).drop("count")
     return cut.withColumn("salt", F.pmod(F.xxhash64(ROW, "first_word"), "ways"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallynet.llm.blocks import map_blocks, texts_of
+from tallynet.llm.corpus import one_of_each
 from tallynet.llm.secret_rules import DEFAULT_RULES, Rule
 from tallynet.sources.filesystem import Storage
 from tallynet.workspace import checkpoint, measure, output_folder
@@ -78,11 +79,7 @@ def _scan_unseen(contents: DataFrame, paths: DataFrame, ledger_dir: str, rules:
     unseen = measure(gaps.where("wanted AND size(versions) > 0").drop("wanted"))
     if not unseen.rows:
         return
-    # A small increment is picked out before any text moves. Otherwise copies are merged first, on the map side.
-    if unseen.fits_broadcast:
-        work = contents.join(unseen.hinted, "blob").dropDuplicates(["blob"])
-    else:
-        work = contents.dropDuplicates(["blob"]).join(unseen.hinted, "blob")
+    work = one_of_each(contents, unseen, "blob")
     entries = map_blocks(work, partial(_scan, rules), _FINDINGS, keep=["blob", "versions"], block_bytes=8 << 20)
     entries.write.mode("append").parquet(ledger_dir)
 
