@@ -26,7 +26,7 @@ from tallynet.operators.dependence import Batch, chi_square, observed_cells
 from tallynet.operators.joins import lookup
 from tallynet.operators.lookahead import SUMS_SCHEMA, branch_sums
 from tallynet.operators.unseen import zero_cell_scores
-from tallynet.workspace import Measured, deal_out, group_limit, measure, release, scratch_table
+from tallynet.workspace import Measured, deal_out, group_limit, local_table, measure, release, scratch_table
 
 EDGE_THRESHOLD = 4.5
 
@@ -94,7 +94,8 @@ class Elimination:
         planned = state.withColumns(self._next_block).withColumns(self._block_masks)
         return measure(
             planned,
-            scratch_table,
+            # Without groups the state is just one row per search and variable.
+            scratch_table if self.counts.by else local_table,
             depth=F.expr("max(array_size(block))"),
             blocks=F.expr(f"count_if({_IN_BLOCK})"),
             singles=F.count_if("single"),
@@ -173,7 +174,8 @@ class Elimination:
         state = self.start()
         while not self.finished(state):
             spent, state = state, self.advance(state)
-            release(spent.frame)
+            if self.counts.by:
+                release(spent.frame)
         return state.frame
 
     def _block_cells(self, blocks: Measured, depth: int) -> DataFrame:
@@ -201,12 +203,12 @@ class Elimination:
                 "n",
             )
 
-        def shuffled_per_test(tests: Measured) -> DataFrame:
-            return deal_out(described(combined(projected(counts.packed, tests))), "test_id", *packing.words)
+        def shuffled_per_test(rows: DataFrame, tests: Measured) -> DataFrame:
+            return deal_out(described(combined(projected(rows, tests))), "test_id", *packing.words)
 
         common = self._scattering(blocks.metrics["later"]) if blocks.fits_broadcast else []
         if not common:
-            return shuffled_per_test(blocks)
+            return shuffled_per_test(counts.packed, blocks)
         sharing = F.array_size(F.array_except(F.lit(common), F.array_except("given", "block"))) == 0
         part = F.xxhash64(*by, *(counts.variables[variable] for variable in common)).alias("part")
         rows = deal_out(counts.frame.select(part, *by, *map(F.expr, packing.pack(counts.variables)), "n"), "part")
@@ -214,7 +216,7 @@ class Elimination:
         if counts.rows > group_limit(rows.sparkSession):
             # Only a group's distinct cells are proven to fit one task. Combining them needs no further shuffle.
             cells = combined(cells)
-        return described(cells).union(shuffled_per_test(blocks.where(~sharing)))
+        return described(cells).union(shuffled_per_test(rows, blocks.where(~sharing)))
 
     def _block_sums(self, state: Measured) -> DataFrame:
         depth, group = state.metrics["depth"], ["test_id", *self.counts.packing.words]

@@ -95,7 +95,8 @@ def train_prune_validate(
         return period_folder(f"{out}/{name}", period)
 
     within = {period: F.col("clickdate").between(*period_days(period)) for period in (training, holdout)}
-    labelled = click_attributes(spark, data_dir).where("outcome IS NOT NULL").where(within[training] | within[holdout])
+    raw = click_attributes(read_table(spark, data_dir, "partner_clicks"), read_table(spark, data_dir, "hotels"))
+    labelled = raw.where("outcome IS NOT NULL").where(within[training] | within[holdout])
     clicks = measure(labelled, **{period: F.count_if(condition) for period, condition in within.items()})
     if empty := [period for period, rows in clicks.metrics.items() if not rows]:
         raise ValueError(f"there are no clicks with an outcome in {empty}")

@@ -67,11 +67,10 @@ def extract_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return coded.select(F.col("row_id").cast("long"), joined("features").alias("features"), "target")
 
 
-def click_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_attributes(partner_clicks: DataFrame, hotels: DataFrame) -> DataFrame:
     """Each click's current revision with its hotel's attributes, before coding."""
-    clicks = current_clicks(read_table(spark, data_dir, "partner_clicks").drop("search_text", "received_at"))
-    hotels = read_table(spark, data_dir, "hotels").select("hotel_id", "destination_code", "star_rating")
-    return lookup(clicks, hotels, ["hotel_id"], "left").select(
+    clicks = current_clicks(partner_clicks.drop("search_text", "received_at"))
+    return lookup(clicks, hotels.select("hotel_id", "destination_code", "star_rating"), ["hotel_id"], "left").select(
         "click_id",
         "revision",
         "clickdate",
@@ -102,7 +101,7 @@ def extract_click_features(
     shows that the threshold is too low.
     """
     out = output_folder(spark, out_dir, "extract_click_features")
-    raw = checkpoint(click_attributes(spark, data_dir))
+    raw = checkpoint(click_attributes(*(read_table(spark, data_dir, name) for name in ("partner_clicks", "hotels"))))
     write_folder(raw.where("outcome IS NULL"), f"{out}/quarantine")
 
     labelled = raw.where("outcome IS NOT NULL").withColumn("noise", coin(seed, "click_id"))

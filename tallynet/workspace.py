@@ -75,6 +75,11 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     return table
 
 
+def local_table(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` and keep its rows in later plans, which spares them a job. Only for a few rows of metadata."""
+    return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
+
+
 def release(*tables: DataFrame) -> None:
     """Delete the files of tables that :func:`scratch_table` returned, once nothing will read them again."""
     for table in tables:
