@@ -102,6 +102,11 @@ def test_every_branch_is_scored_however_the_batches_are_cut(rows, batch_size):
         assert math.sqrt(chi[branch] / (total[branch] - 1)) == pytest.approx(expected, rel=1e-9)
 
 
+def test_without_rows_a_test_has_no_score_and_keeps_no_edge(spark):
+    log = search_log(Elimination(counts_of(spark, [(None, None)])).run())
+    assert_rows(log.select("child", "candidate", "score", "kept"), [(1, 0, None, False)])
+
+
 def test_inconsistent_searches_are_refused(spark):
     counts = counts_of(spark, COPY)
     with pytest.raises(ValueError, match="3 names"):
