@@ -9,6 +9,9 @@
 4. Only nodes with a surviving pair have their shingles sent to the tile, which verifies the pairs exactly.
 
 Pairs exist only as bits inside a tile. It reports a count of links and one spanning edge per node.
+
+A group of several blocks is a *crowd*. The pairs in its core (see :mod:`tallynet.llm.crowds`) are verified all at once
+and need no tile, so the work on a crowd grows with its size times the number of its members outside the core.
 """
 
 from functools import partial
@@ -16,19 +19,22 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.llm.blocks import SOURCE, group_bounds, map_blocks, map_groups, texts_of
 from tallynet.llm.corpus import ROW, one_of_each, with_row_key
+from tallynet.llm.crowds import find_cores
 from tallynet.llm.minhash import Similarity
 from tallynet.llm.words import mix
 from tallynet.operators.components import connected_components
+from tallynet.operators.joins import lookup
 from tallynet.workspace import Measured, checkpoint, measure, spread
 
 _TILE = ["anchor", "low_block", "high_block"]
 _DIGEST = ["digest", "second_digest"]
 _BLOCK_SHINGLES = 1 << 19
+_NO_CORE = -1
 
 
 def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 256) -> DataFrame:
@@ -41,7 +47,7 @@ def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     Null and blank texts are similar to nothing. Texts of any length are compared whole. Repeated rows are copies of
     each other and get the same answer; a null id is the least. Other columns are ignored; no rows give no rows.
     """
-    return _classes(docs, similarity, block_size).select(
+    return _classes(docs, similarity, block_size, count_links=True).select(
         f"{ROW}.doc_id",
         F.col("root.doc_id").alias("class_id"),
         "n_links",
@@ -51,7 +57,7 @@ def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), bloc
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 256) -> DataFrame:
     """One row of each class of :func:`similarity_join`, its representative, with all its columns."""
-    classes = _classes(docs, similarity, block_size)
+    classes = _classes(docs, similarity, block_size, count_links=False)
     members = classes.groupBy(ROW).agg(F.count_if(F.col("root") == F.col(ROW)).alias("_times_chosen"))
     special = measure(members.where("_times_chosen <> 1"), repeated=F.count_if(F.col("_times_chosen") > 1))
     keyed = with_row_key(docs)
@@ -62,7 +68,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     return kept.drop(ROW)
 
 
-def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, block_size: int, count_links: bool) -> DataFrame:
+    """Row key, ``root`` and ``n_links`` of every document. Without ``count_links``, the last is an upper bound."""
     texts = with_row_key(spread(docs.select("doc_id", "text"))).select(ROW, "text")
     layout = "size LONG, digest LONG, second_digest LONG, signature BINARY"
     sketches = checkpoint(map_blocks(texts, partial(_sketch, similarity), layout, keep=[ROW], block_bytes=1 << 19))
@@ -72,10 +79,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
             "*", F.monotonically_increasing_id().alias("node")
         )
     )
-    tiles = _tiles(nodes, similarity, block_size)
-    keep = [*_TILE, ROW, "copies"]
-    plausible = checkpoint(map_groups(tiles, _TILE, partial(_prune, similarity), "partners BINARY", keep, [ROW]))
-    linked = checkpoint(_verified(plausible, texts, similarity))
+    linked = checkpoint(_links(nodes, texts, similarity, block_size, count_links))
 
     roots = connected_components(linked.select(ROW, "least")).toDF(ROW, "root")
     reports = linked.select(ROW, "links").unionByName(roots, True).unionByName(nodes.frame, True)
@@ -103,8 +107,28 @@ def _sketch(similarity: Similarity, block: pa.RecordBatch) -> dict:
     }
 
 
-def _tiles(nodes: Measured, similarity: Similarity, block_size: int) -> DataFrame:
-    """Each node that shares a bucket, in each of its tiles. ``bands`` has a bit for its buckets in that group."""
+def _links(nodes: Measured, texts: DataFrame, similarity: Similarity, block_size: int, count_links: bool) -> DataFrame:
+    """Per tile or core, and node: the documents that it ``links`` to there, and the ``least`` node connected to it."""
+    members = checkpoint(_groups(nodes, similarity))
+    sizes = members.groupBy("anchor").agg(F.count("*").alias("nodes"), _load(block_size))
+    crowds = measure(sizes.where("load > 1"))
+    if not crowds.rows:
+        whole = dict.fromkeys(("block", "other"), F.lit(0))
+        return _compared(members.withColumns({**whole, "core": F.lit(_NO_CORE)}), nodes, texts, similarity)
+
+    largest = F.max(F.struct("nodes", "anchor"))["anchor"].alias("crowd")
+    crowded = lookup(members, crowds, ["anchor"]).groupBy("node").agg(largest)
+    named = measure(crowded.join(nodes.select("node", ROW, "copies").hinted, "node"))
+    cores = find_cores(named, texts, similarity, all_linked=count_links)
+    totals = cores.frame.groupBy("crowd").agg(F.sum("copies").alias("total"), F.min(ROW).alias("least"))
+    settled = lookup(cores.frame, totals, ["crowd"]).select(ROW, F.expr("total - copies AS links"), "least")
+    marked = members.join(cores.select("node", F.col("crowd").alias("core")).hinted, "node", "left")
+    tiles = _tiles(checkpoint(marked.fillna(_NO_CORE, ["core"])), block_size)
+    return _compared(tiles, nodes, texts, similarity).unionByName(settled)
+
+
+def _groups(nodes: Measured, similarity: Similarity) -> DataFrame:
+    """Each node that shares a bucket, in each of its groups. ``bands`` has a bit for its buckets in that group."""
     width = 2 * similarity.band_rows
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
     entries = nodes.frame.select("node", "size", "signature", band).select(
@@ -113,29 +137,59 @@ def _tiles(nodes: Measured, similarity: Similarity, block_size: int) -> DataFram
     sizes = entries.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("nodes"))
     shared = measure(sizes.where("nodes > 1").drop("nodes"))
     bands = F.expr("bit_or(shiftleft(1L, band)) AS bands")
-    members = checkpoint(entries.join(shared.hinted, "bucket").groupBy("anchor", "node", "size").agg(bands))
-
-    blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sum("size") / _BLOCK_SHINGLES)).alias("blocks")
-    large = measure(members.groupBy("anchor").agg(blocks).where("blocks > 1"))
-    return (
-        members.join(large.hinted, "anchor", "left")
-        .fillna(1, ["blocks"])
-        .join(nodes.select("node", ROW, "copies", "signature").hinted, "node")
-        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other")
+    return entries.join(shared.hinted, "bucket").groupBy("anchor", "node", "size").agg(bands)
+
+
+def _load(block_size: int) -> Column:
+    """How many blocks the aggregated nodes fill."""
+    return F.greatest(F.count("*") / block_size, F.sum("size") / _BLOCK_SHINGLES).alias("load")
+
+
+def _tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Each member with its ``block``, once for every ``other`` block that it has to meet.
+
+    A group's largest core fills the inner blocks, which are numbered after the outer ones and meet only those.
+    """
+    parts = members.groupBy("anchor", "core").agg(_load(block_size))
+    main = F.max(F.when(F.col("core") != _NO_CORE, F.struct("load", "core"))).alias("main")
+    groups = parts.groupBy("anchor").agg(main, F.sum("load").alias("load"))
+    layouts = groups.where("load > 1").selectExpr(
+        "anchor", "main.core AS main", "ceil(main.load) AS n_inner", "ceil(load - coalesce(main.load, 0)) AS n_outer"
+    )
+    placed = lookup(members, layouts, ["anchor"], "left").fillna({"n_inner": 0, "n_outer": 1})
+    return placed.where("n_outer > 0").selectExpr(
+        *members.columns,
+        "if(core = main, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer)) AS block",
+        "explode(sequence(0L, n_outer + if(core = main, 0, n_inner) - 1)) AS other",
+    )
+
+
+def _compared(tiles: DataFrame, nodes: Measured, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links that the tiles find, by pruning their candidates and verifying the rest."""
+    signed = (
+        tiles.join(nodes.select("node", ROW, "copies", "signature").hinted, "node")
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .select(*_TILE, "block", "bands", ROW, "copies", "signature")
+        .select(*_TILE, "block", "bands", "core", ROW, "copies", "signature")
     )
+    keep = [*_TILE, ROW, "copies"]
+    plausible = checkpoint(map_groups(signed, _TILE, partial(_prune, similarity), "partners BINARY", keep, [ROW]))
+    needed = one_of_each(texts, measure(plausible.select(ROW).distinct()), ROW)
+    shingles = map_blocks(needed, partial(_shingles, similarity), "shingles BINARY", keep=[ROW])
+    layout = f"links LONG, least {texts.schema[ROW].dataType.simpleString()}"
+    loaded = plausible.join(shingles.hint("merge"), ROW)
+    return map_groups(loaded, _TILE, partial(_verify, similarity), layout, [ROW], [ROW]).where("links > 0")
 
 
 def _prune(similarity: Similarity, block: pa.RecordBatch) -> dict:
     """The nodes that keep a candidate, each with a bit for every partner among those nodes of its tile."""
     signatures = np.frombuffer(b"".join(block["signature"].to_pylist()), "<u2").reshape(block.num_rows, -1)
     bands, side, low, high = (block[name].to_numpy() for name in ("bands", "block", "low_block", "high_block"))
-    rows, partners = [], []
+    core, rows, partners = block["core"].to_numpy(), [], []
     for start, end in pairwise(group_bounds(block, _TILE)):
         common = bands[start:end, None] & bands[start:end]
         across = (side[start:end, None] != side[start:end]) | (low[start] == high[start])
-        candidates = np.nonzero(np.triu(across & (common != 0), 1))
+        unsettled = (core[start:end, None] != core[start:end]) | (core[start:end] == _NO_CORE)
+        candidates = np.nonzero(np.triu(across & unsettled & (common != 0), 1))
         left, right, equal_bands = similarity.prune(signatures[start:end], *candidates)
         ours = (equal_bands & -equal_bands & common[left, right]) != 0
         involved, slots = np.unique([left[ours], right[ours]], return_inverse=True)
@@ -146,15 +200,6 @@ def _prune(similarity: Similarity, block: pa.RecordBatch) -> dict:
     return {SOURCE: rows, "partners": partners}
 
 
-def _verified(plausible: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked node: the documents that it ``links`` to there, and the ``least`` node connected to it."""
-    needed = one_of_each(texts, measure(plausible.select(ROW).distinct()), ROW)
-    shingles = map_blocks(needed, partial(_shingles, similarity), "shingles BINARY", keep=[ROW])
-    layout = f"links LONG, least {texts.schema[ROW].dataType.simpleString()}"
-    loaded = plausible.join(shingles.hint("merge"), ROW)
-    return map_groups(loaded, _TILE, partial(_verify, similarity), layout, [ROW], [ROW]).where("links > 0")
-
-
 def _shingles(similarity: Similarity, block: pa.RecordBatch) -> dict:
     return {"shingles": [each.tobytes() for each in similarity.shingle_sets(texts_of(block))]}
 

@@ -3,7 +3,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from tallynet.llm import near_duplicates
+from tallynet.llm.crowds import deviation
 from tallynet.llm.jobs import near_duplicate_report
 from tallynet.llm.minhash import Similarity
 from tallynet.llm.near_duplicates import drop_near_duplicates, similarity_join
@@ -62,6 +66,40 @@ def test_one_row_of_each_class_stays(spark):
     assert_rows(kept.select("doc_id", "text"), rows[3:])
 
 
+def test_a_loose_crowd_leaves_one_row_of_each_class(spark, any_size):
+    base, passage = prose("base", 120), prose("shared passage", 80)
+    texts = [*(edited(base, at, at % 5) for at in range(100)), *(f"{passage} {prose(at, 15)}" for at in range(60))]
+    rows = list(enumerate(texts))
+    kept = drop_near_duplicates(documents(spark, rows), block_size=8)
+    assert_rows(kept.select("doc_id"), {(class_id,) for _, class_id, _ in by_all_pairs(rows)})
+
+
+def test_a_crowd_that_only_shares_a_passage(spark):
+    rows = [(at, f"{prose('shared passage', 80)} {prose(at, 25)}") for at in range(80)]
+    assert_rows(similarity_join(documents(spark, rows), block_size=8).drop("is_representative"), by_all_pairs(rows))
+
+
+def test_a_tight_crowd_meets_only_its_stragglers(spark, monkeypatch):
+    base, placements, compare = prose("base", 200), [], near_duplicates._compared
+
+    def counting(tiles, *rest):
+        placements.append(tiles.groupBy("anchor").count().agg({"count": "max"}).first()[0])
+        return compare(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counting)
+    rows = [(at, edited(base, at, 4 if at < 5 else 1)) for at in range(600)]
+    assert_rows(similarity_join(documents(spark, rows), block_size=10).drop("is_representative"), by_all_pairs(rows))
+    assert placements[0] < 2 * len(rows)
+
+
+@given(st.sets(st.integers(0, 59), max_size=12), st.sets(st.integers(0, 59), max_size=12), st.floats(0.3, 1))
+def test_small_deviations_prove_a_link(changes, other_changes, threshold):
+    centre = set(range(40))
+    one, other = centre ^ changes, centre ^ other_changes
+    total = sum(deviation(np.array(sorted(each)), np.arange(40), threshold) for each in (one, other))
+    assert total >= 1 - threshold - 1e-9 or len(one & other) / len(one | other) >= threshold
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(200_000) + 0.5) / 200_000
     density = grid**17 * (1 - grid) ** 8
