@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallynet.sources.tables import FolderTables
-from tallynet.workspace import Measured
+from tallynet.workspace import Measured, broadcast_limit
 
 ROW = "_tallynet_row"
+_KEYS_PER_FILTER_ROW = 4
+_FILTER_ROW_BYTES = 16
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +31,26 @@ def one_of_each(texts: DataFrame, wanted: Measured, key: str) -> DataFrame:
     return texts.dropDuplicates([key]).join(wanted.hinted, key)
 
 
+def pick_out(texts: DataFrame, wanted: Measured, key: str) -> DataFrame:
+    """Like :func:`one_of_each` where most texts are not wanted: these are not shuffled even if the list is long."""
+    return one_of_each(texts if wanted.fits_broadcast else likely_wanted(texts, wanted, key), wanted, key)
+
+
+def likely_wanted(texts: DataFrame, wanted: Measured, key: str) -> DataFrame:
+    """All texts with a ``wanted`` key and a few others, by a Bloom filter that sets three bits of one word per key.
+
+    The filter never outgrows the session's broadcast threshold; with more keys it only lets more texts through.
+    """
+    words = min(1 + wanted.rows // _KEYS_PER_FILTER_ROW, broadcast_limit(texts.sparkSession) // _FILTER_ROW_BYTES)
+    if words < 1:
+        return texts
+    word = F.expr(f"pmod(shiftright(xxhash64({key}), 18), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (0, 6, 12)))
+    bloom = wanted.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return texts.join(F.broadcast(bloom), is_set, "left_semi")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves this remainder. A null id is in no fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.llm.blocks import SOURCE, group_bounds, map_blocks, map_groups, texts_of
-from tallynet.llm.corpus import ROW, one_of_each
+from tallynet.llm.corpus import ROW, pick_out
 from tallynet.llm.minhash import Similarity
 from tallynet.operators.joins import lookup
 from tallynet.workspace import Measured, checkpoint, measure
@@ -31,12 +31,12 @@ def find_cores(crowded: Measured, texts: DataFrame, similarity: Similarity, all_
     texts are similar to the one that lies closest to the centre.
     """
     seats = crowded.frame.groupBy("crowd", F.pmod(F.xxhash64(ROW), F.lit(_VOTERS))).agg(F.min(ROW).alias(ROW))
-    voters = one_of_each(texts, measure(seats.select("crowd", ROW)), ROW)
+    voters = pick_out(texts, measure(seats.select("crowd", ROW)), ROW)
     centres = measure(map_groups(voters, ["crowd"], partial(_centres, similarity), "centre BINARY", ["crowd"]))
     if not centres.rows:
         return measure(crowded.frame.limit(0))
     wanted = measure(lookup(crowded.frame, centres.frame.select("crowd"), ["crowd"]))
-    placed = lookup(one_of_each(texts, wanted, ROW), centres, ["crowd"])
+    placed = lookup(pick_out(texts, wanted, ROW), centres, ["crowd"])
     columns = crowded.frame.columns
     compared = checkpoint(map_blocks(placed, partial(_deviations, similarity), "deviation DOUBLE", columns))
     partner = F.col("deviation")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.llm.blocks import SOURCE, group_bounds, map_blocks, map_groups, texts_of
-from tallynet.llm.corpus import ROW, one_of_each, with_row_key
+from tallynet.llm.corpus import ROW, pick_out, with_row_key
 from tallynet.llm.crowds import find_cores
 from tallynet.llm.minhash import Similarity
 from tallynet.llm.words import mix
@@ -173,7 +173,7 @@ def _compared(tiles: DataFrame, nodes: Measured, texts: DataFrame, similarity: S
     )
     keep = [*_TILE, ROW, "copies"]
     plausible = checkpoint(map_groups(signed, _TILE, partial(_prune, similarity), "partners BINARY", keep, [ROW]))
-    needed = one_of_each(texts, measure(plausible.select(ROW).distinct()), ROW)
+    needed = pick_out(texts, measure(plausible.select(ROW).distinct()), ROW)
     shingles = map_blocks(needed, partial(_shingles, similarity), "shingles BINARY", keep=[ROW])
     layout = f"links LONG, least {texts.schema[ROW].dataType.simpleString()}"
     loaded = plausible.join(shingles.hint("merge"), ROW)
