@@ -15,16 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallynet.llm.blocks import map_blocks, run_bounds, share, texts_of
+from tallynet.llm.blocks import map_blocks, share, texts_of
 from tallynet.llm.boosting import Boosting, Isotonic, Trees
+from tallynet.llm.lexicon import HITS_THAT_COUNT, choose_lexicons
 from tallynet.llm.toxicity_features import FEATURE_NAMES, STEM_LENGTHS, Vocabulary, toxicity_features
-from tallynet.llm.words import owners_of, ranges
 from tallynet.workspace import Measured, checkpoint, measure, spread
 
 FOLDS = 4
-MAX_CANDIDATE_TERMS = 5000
-_HITS_THAT_COUNT = 3
-_MIN_EVIDENCE = 14.0
 _EXAMPLE_ORDER = [("draw", "ascending"), ("label", "ascending")]
 
 
@@ -49,14 +46,11 @@ def train_toxicity_model(
     counts. Equal texts are one example. Without any toxic example, the model scores everything 0.
     """
     spark, sample = docs.sparkSession, _examples(docs, labels, max_examples)
-    candidates = _candidate_terms(sample)
-    kernel = partial(_terms_held, share(spark, candidates))
-    held = map_blocks(sample.frame, kernel, "terms ARRAY<INT>", ["draw", "label"]).toArrow().sort_by(_EXAMPLE_ORDER)
-    label, fold = held["label"].to_numpy(), held["draw"].to_numpy() % FOLDS
-    example, term = owners_of(pc.list_value_length(held["terms"]).to_numpy()), pc.list_flatten(held["terms"]).to_numpy()
-    *fold_lexicons, lexicon = (
-        candidates.take(_cover(example, term, label, fold != left_out)) for left_out in range(FOLDS + 1)
-    )
+    ordered = sample.frame.select("draw", "label").toArrow().sort_by(_EXAMPLE_ORDER)
+    draws, label = ordered["draw"].to_numpy(), ordered["label"].to_numpy()
+    fold = draws % FOLDS
+    subsets = [fold != left_out for left_out in range(FOLDS + 1)]
+    *fold_lexicons, lexicon = choose_lexicons(_candidate_terms(sample, draws), label, subsets)
 
     kernel = partial(_out_of_fold_features, share(spark, fold_lexicons))
     described = map_blocks(sample.frame, kernel, "features ARRAY<DOUBLE>", ["draw", "label"]).toArrow()
@@ -79,56 +73,41 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Measured
     return measure(distinct, toxic=F.count_if(F.col("label") == 1))
 
 
-def _candidate_terms(sample: Measured) -> pa.Array:
-    """The words and stems that are most frequent among those found mainly in toxic examples."""
+def _candidate_terms(sample: Measured, draws: np.ndarray) -> DataFrame:
+    """``term, toxic, hits`` of all words and stems found mainly in toxic examples; at most three hits per example."""
     layout = "term STRING, toxic LONG, clean LONG"
     counts = map_blocks(sample.frame, _count_terms, layout, keep=[], block_bytes=2 << 20)
     totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     odds = max(1.0, 3 * sample.metrics["toxic"] / max(sample.rows - sample.metrics["toxic"], 1))
-    telling = totals.where((F.col("toxic") > 2 * _HITS_THAT_COUNT) & (F.col("toxic") > odds * F.col("clean")))
-    best = telling.orderBy(F.desc("toxic"), F.desc(F.length("term")), "term").limit(MAX_CANDIDATE_TERMS)
-    return pa.array([row.term for row in best.collect()], pa.string())
+    mainly_toxic = (F.col("toxic") > 2 * HITS_THAT_COUNT) & (F.col("toxic") > odds * F.col("clean"))
+    telling = measure(totals.where(mainly_toxic).select("term", "toxic"))
+    kernel = partial(_list_hits, share(sample.frame.sparkSession, draws))
+    listed = map_blocks(sample.frame, kernel, "term STRING, hits ARRAY<INT>", keep=[]).join(telling.hinted, "term")
+    return checkpoint(listed.groupBy("term", "toxic").agg(F.flatten(F.collect_list("hits")).alias("hits")))
 
 
-def _count_terms(block: pa.RecordBatch) -> dict:
+def _hits(block: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The block's distinct terms, then the row and the term of every hit that counts."""
     vocabulary = Vocabulary(texts_of(block))
     coded = vocabulary.terms().dictionary_encode()
     numbers = coded.indices.to_numpy().reshape(1 + len(STEM_LENGTHS), len(vocabulary.spellings))
-    example, term = vocabulary.hits_per_text(numbers, _HITS_THAT_COUNT)
-    counts = np.bincount(2 * term + block["label"].to_numpy()[example], minlength=2 * len(coded.dictionary))
-    return {"term": coded.dictionary, "clean": counts[::2], "toxic": counts[1::2]}
-
-
-def _terms_held(candidates: Broadcast, block: pa.RecordBatch) -> dict:
-    vocabulary = Vocabulary(texts_of(block))
-    example, term = vocabulary.hits_per_text(vocabulary.term_numbers(candidates.value), _HITS_THAT_COUNT)
-    return {"terms": pa.ListArray.from_arrays(np.searchsorted(example, np.arange(block.num_rows + 1)), term)}
+    return coded.dictionary, *vocabulary.hits_per_text(numbers, HITS_THAT_COUNT)
 
 
-def _cover(example: np.ndarray, term: np.ndarray, label: np.ndarray, usable: np.ndarray) -> pa.Array:
-    """Choose terms one by one for the toxic examples that earlier terms do not explain, while the evidence is strong.
-
-    An example is explained by three hits. Words that merely accompany an insult, as in many copies of one rant, are
-    thus explained away and stay out. Evidence is the log likelihood ratio of the toxic share among a term's hits
-    against that among all examples.
-    """
-    base = (label[usable].sum() + 1) / (usable.sum() + 2)
-    example, term = example[usable[example]], term[usable[example]]
-    terms, is_toxic, chosen = int(term.max(initial=0)) + 1, label[example] == 1, []
-    clean = np.bincount(term[~is_toxic], minlength=terms)
-    example, term = example[is_toxic], term[is_toxic]
-    repeats = np.diff(run_bounds(example, term))
-    nth_hit, wanted = ranges(np.ones_like(repeats), repeats), np.full(len(label), _HITS_THAT_COUNT)
-    while True:
-        toxic = np.bincount(term, minlength=terms)
-        own = (toxic + base) / (toxic + clean + 1)
-        evidence = (toxic * np.log(own / base) + clean * np.log((1 - own) / (1 - base))) * (own > max(base, 0.5))
-        if evidence.max() < _MIN_EVIDENCE:
-            return pa.array(chosen, pa.int64())
-        chosen.append(evidence.argmax())
-        wanted -= np.bincount(example[term == chosen[-1]], minlength=len(label))
-        useful = (term != chosen[-1]) & (nth_hit <= wanted[example])
-        example, term, nth_hit = example[useful], term[useful], nth_hit[useful]
+def _count_terms(block: pa.RecordBatch) -> dict:
+    terms, row, term = _hits(block)
+    counts = np.bincount(2 * term + block["label"].to_numpy()[row], minlength=2 * len(terms))
+    return {"term": terms, "clean": counts[::2], "toxic": counts[1::2]}
+
+
+def _list_hits(draws: Broadcast, block: pa.RecordBatch) -> dict:
+    terms, row, term = _hits(block)
+    # A text that was given both labels is two examples with one draw, the clean one first.
+    first, end = (np.searchsorted(draws.value, block["draw"].to_numpy(), side) for side in ("left", "right"))
+    example = np.where(block["label"].to_numpy() == 1, end - 1, first)
+    pairs = np.sort(term << 32 | example[row])
+    bounds = np.searchsorted(pairs, np.arange(len(terms) + 1) << 32)
+    return {"term": terms, "hits": pa.ListArray.from_arrays(bounds, pairs & 0xFFFFFFFF)}
 
 
 def _out_of_fold_features(lexicons: Broadcast, block: pa.RecordBatch) -> dict:

@@ -8,7 +8,7 @@ from tallynet.llm.boosting import Boosting, Isotonic
 from tallynet.llm.jobs import toxicity_report
 from tallynet.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tallynet.llm.toxicity_features import FEATURE_NAMES, toxicity_features
-from tests.llm.samples import awkward, documents, prose
+from tests.llm.samples import awkward, documents, edited, prose
 from tests.support import assert_rows, frame
 
 # All insults in this file are made up for the tests.
@@ -39,6 +39,17 @@ def test_unlisted_insults_are_learned_and_found_at_the_end_of_awkward_rows(spark
     assert scores[None] == scores[""] < 0.5 <= scores[rows[0][1]]
 
 
+def test_near_copies_of_a_long_rant_do_not_crowd_out_other_insults(spark):
+    rant = " ".join(f"r{at:04}ant" for at in range(3000))
+    texts = [prose(at, 40) + (" zorblat" if at % 10 == 0 else "") for at in range(300)]
+    texts += [edited(rant, at, 2) for at in range(120)]
+    labels = frame(spark, [(at, int(at % 10 == 0 or at >= 300)) for at in range(len(texts))], LABELS)
+    model = train_toxicity_model(documents(spark, list(enumerate(texts))), labels)
+    insult, copy, clean = model.scores(pa.array([prose("new", 40) + " zorblat", rant, prose("new", 40)]))
+    assert any(term.startswith("zorb") for term in model.lexicon.to_pylist()) and len(model.lexicon) < 10
+    assert clean < 0.5 <= min(insult, copy)
+
+
 def test_the_features_of_a_rant():
     rant, empty, apart = toxicity_features(pa.array(["YOU are an 1d10t, f.o.o.l!", "", "idiot"]), pa.array(["are "]))
     expected = {"seed_count": 2, "mined_count": 1, "any_variety": 3, "any_density": 0.6, "second_person_proximity": 1}
