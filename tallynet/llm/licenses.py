@@ -19,6 +19,9 @@ _SENTENCE_BREAK = r"(?<=[.!?])\s+"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n[^\p{L}\p{N}]*+"
 _COPYRIGHT_HOLDER = r"(?:copyright *+(?:\(c\)|©|\d{4})|© *+\d{4})[^\n]{0,200}?(?=all rights reserved|\. |\n|$)"
 _TEMPLATES = "ARRAY<STRUCT<license: STRING, bigrams: ARRAY<STRING>, fewest: INT, most: INT>>"
+_OPEN_RUNS = "ARRAY<STRUCT<start: INT, bigrams: ARRAY<STRING>, foreign: ARRAY<STRING>, grew: BOOLEAN>>"
+_RUN_MATCHES = "ARRAY<STRUCT<closest: STRUCT<distance: DOUBLE, license: STRING>, start: INT, end: INT>>"
+_SWEEP = f"STRUCT<words: INT, last_word: STRING, runs: {_OPEN_RUNS}, found: {_RUN_MATCHES}>"
 _ROUNDING = 1e-9
 
 
@@ -28,9 +31,10 @@ def scan_licenses(
     """Add the best ``license``, its ``dice`` coefficient, and all ``matches`` as ``(license, dice)``, best first.
 
     Case, punctuation, the spelling "licence" and the names of copyright holders are normalised away. A licence is
-    often only a part of a document, so the whole text, each sentence, each line and each run of as many paragraphs
-    as some template has are all compared with the ``(license, text)`` templates. Each part counts for its closest
-    template, if that reaches the ``threshold``; ties go to the first name in alphabetical order.
+    often only a part of a document, so the whole text, each sentence, each line, each run of lines and each run of as
+    many paragraphs as some template has are all compared with the ``(license, text)`` templates. Each part counts for
+    its closest template, if that reaches the ``threshold``; ties go to the first name in alphabetical order. A run of
+    lines gives way to a closer one that holds most of its words, lest a piece of a licence pass for a related one.
 
     Null, empty and unmatched texts get a null licence, 0 and no matches. Texts of any length are scanned whole.
     Rows are independent, so repeats and null ids pass through, as do other columns unless they bear a new name.
@@ -42,11 +46,16 @@ def scan_licenses(
     prepared = _prepare(docs.sparkSession, templates, threshold)
     literal = constant(prepared, _TEMPLATES)
     telling = sorted({bigram for template in prepared for bigram in _telling_bigrams(template)})
+    known = sorted({bigram for template in prepared for bigram in template["bigrams"]})
+    most = max((template["most"] for template in prepared), default=0)
+    most_foreign = max((template["most"] - len(template["bigrams"]) for template in prepared), default=0)
     run_lengths = sorted({1, *(len(re.split(r"\n\s*\n", text.strip())) for _, text in templates)})
 
     def matches(text: Column) -> Column:
         may_match = bind(_words(text), lambda w: F.exists(positions(w, 2), lambda at: _bigram(w, at).isin(telling)))
-        closest = F.transform(_parts(text, run_lengths), lambda part: _closest(part, literal, threshold))
+        of_parts = F.transform(_parts(text, run_lengths), lambda part: _closest(_bigram_set(part), literal, threshold))
+        of_runs = _best_per_place(_line_run_matches(text, literal, threshold, known, most, most_foreign))
+        closest = F.concat(of_parts, of_runs["closest"])
         return F.when(may_match, bind(F.sort_array(F.array_distinct(F.array_compact(closest))), _best_per_license))
 
     found = F.coalesce(bind(_normalised(F.col("text")), matches), F.array())
@@ -92,7 +101,11 @@ def _bigram(words: Column, at: Column) -> Column:
 
 
 def _bigram_set(text: Column) -> Column:
-    return bind(_words(text), lambda w: F.array_distinct(F.transform(positions(w, 2), lambda at: _bigram(w, at))))
+    return bind(_words(text), _bigrams_of)
+
+
+def _bigrams_of(words: Column) -> Column:
+    return F.array_distinct(F.transform(positions(words, 2), lambda at: _bigram(words, at)))
 
 
 def _parts(text: Column, run_lengths: Sequence[int]) -> Column:
@@ -105,7 +118,84 @@ def _parts(text: Column, run_lengths: Sequence[int]) -> Column:
     return F.array_distinct(F.concat(F.array(text), paragraph_runs, F.split(text, "\n"), sentences))
 
 
-def _closest(part: Column, templates: Column, threshold: float) -> Column:
+def _line_run_matches(
+    text: Column, templates: Column, threshold: float, known: Sequence[str], most: int, most_foreign: int
+) -> Column:
+    """``(closest, start, end)`` of the runs of several lines that match a template; places are counted in words.
+
+    One sweep adds each line to the runs that are still open. A run is closed once it can no longer match: when it has
+    over ``most`` bigrams, or over ``most_foreign`` that are not ``known`` from any template. Runs with the same
+    bigrams go on as one, so their number stays bounded however often lines repeat.
+    """
+
+    def is_open(run: Column) -> Column:
+        return (F.size(run["bigrams"]) <= most) & (F.size(run["foreign"]) <= most_foreign)
+
+    def worth_scoring(run: Column) -> Column:
+        shared_at_most = F.size(run["bigrams"]) - F.size(run["foreign"])
+        return run["grew"] & (2 * shared_at_most >= (threshold - _ROUNDING) * (F.size(run["bigrams"]) + shared_at_most))
+
+    def without_twins(runs: Column) -> Column:
+        # Each run lies inside the one before it, so equal sizes mean equal sets.
+        return F.filter(runs, lambda run, at: (at == 0) | (F.size(run.bigrams) < F.size(F.get(runs, at - 1).bigrams)))
+
+    def read(sweep: Column, words: Column) -> Column:
+        def line(joined: Column) -> Column:
+            foreign = F.filter(joined, lambda bigram: ~bigram.isin(known))
+            return _record(words=words, own=_bigrams_of(words), joined=joined, foreign=foreign)
+
+        return bind(bind(F.array_compact(F.concat(F.array(sweep["last_word"]), words)), _bigrams_of), line)
+
+    def add(sweep: Column, line: Column) -> Column:
+        end = sweep["words"] + F.size(line["words"])
+
+        def longer(run: Column) -> Column:
+            foreign, before = F.array_union(run["foreign"], line["foreign"]), F.size(run["bigrams"])
+            return bind(
+                F.array_union(run["bigrams"], line["joined"]),
+                lambda union: _record(start=run["start"], bigrams=union, foreign=foreign, grew=F.size(union) > before),
+            )
+
+        def scored(run: Column) -> Column:
+            return _record(closest=_closest(run["bigrams"], templates, threshold), start=run["start"], end=end)
+
+        def with_earlier(found: Column) -> Column:
+            return F.when(F.size(found) > 0, F.concat(sweep["found"], found)).otherwise(sweep["found"])
+
+        def advanced(runs: Column) -> Column:
+            found = F.filter(F.transform(F.filter(runs, worth_scoring), scored), lambda run: run["closest"].isNotNull())
+            foreign = F.array_intersect(line["foreign"], line["own"])
+            begun = _record(start=sweep["words"], bigrams=line["own"], foreign=foreign, grew=F.lit(True))
+            still_open, last_word = F.concat(runs, F.filter(F.array(begun), is_open)), F.element_at(line["words"], -1)
+            return _record(words=end, last_word=last_word, runs=still_open, found=bind(found, with_earlier))
+
+        return bind(bind(F.filter(F.transform(sweep["runs"], longer), is_open), without_twins), advanced)
+
+    def step(sweep: Column, words: Column) -> Column:
+        return bind(read(sweep, words), lambda line: add(sweep, line))
+
+    lines = F.filter(F.transform(F.split(text, "\n"), _words), lambda words: F.size(words) > 0)
+    return F.aggregate(lines, constant({"words": 0, "runs": [], "found": []}, _SWEEP), step)["found"]
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _best_per_place(runs: Column) -> Column:
+    """Take the matching runs closest first, but for those with most of their words in one that is already taken."""
+
+    def take(taken: Column, run: Column) -> Column:
+        def holds_most(other: Column) -> Column:
+            shared = F.least(run["end"], other["end"]) - F.greatest(run["start"], other["start"])
+            return 2 * shared > run["end"] - run["start"]
+
+        return F.when(F.exists(taken, holds_most), taken).otherwise(F.concat(F.array(run), taken))
+
+    return F.aggregate(F.sort_array(runs), constant([], _RUN_MATCHES), take)
+
+
+def _closest(bigram_set: Column, templates: Column, threshold: float) -> Column:
     """``(distance, license)`` of the closest template, where the distance is minus Dice; null if none is close."""
 
     def among_candidates(bigrams: Column) -> Column:
@@ -117,7 +207,7 @@ def _closest(part: Column, templates: Column, threshold: float) -> Column:
         candidates = F.filter(templates, lambda each: F.size(bigrams).between(each["fewest"], each["most"]))
         return F.array_min(F.filter(F.transform(candidates, scored), lambda each: each["distance"] <= -threshold))
 
-    return bind(_bigram_set(part), among_candidates)
+    return bind(bigram_set, among_candidates)
 
 
 def _best_per_license(ranked: Column) -> Column:

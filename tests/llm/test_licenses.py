@@ -1,6 +1,7 @@
 import random
 import re
-from itertools import pairwise
+import textwrap
+from itertools import combinations, pairwise
 
 from tallynet.llm.jobs import license_report
 from tallynet.llm.license_templates import DEFAULT_TEMPLATES
@@ -55,6 +56,36 @@ def test_licences_inside_awkward_rows(spark):
     assert_rows(scanned, [(doc_id, texts.get(text, []), "extra") for doc_id, text in rows])
 
 
+def test_licences_of_several_lines_need_no_blank_line_around_them(spark):
+    full = {name: text for name, text in DEFAULT_TEMPLATES if "\n" in text}
+    bodies = [(body, [name]) for name, text in full.items() for body in (text, textwrap.fill(text, 60))]
+    bodies += [
+        ("\n".join(full[name] for name in names), names)
+        for names in (["BSD-2-Clause", "BSD-3-Clause"], ["GPL-3.0", "MIT", "MPL-2.0"])
+    ]
+    bodies.append(("again\n" * 5000 + "Released under\nthe ISC\nLicense", ["ISC"]))
+    rows = [(at, f"{prose(1, 300)}\n{body}\n{prose(2, 300)}") for at, (body, _) in enumerate(bodies)]
+    scanned = scan_licenses(documents(spark, rows)).select("doc_id", "matches.license", "dice")
+    assert_rows(scanned, [(at, names, 1.0) for at, (_, names) in enumerate(bodies)])
+
+
+def test_no_run_of_lines_is_closer_than_the_match(spark):
+    draw = random.Random(0)
+    templates = [(f"t{size}", prose(size, size, 30)) for size in range(4, 40, 5)]
+    rows, expected = [], []
+    for at in range(100):
+        body = edited(draw.choice(templates)[1], at, draw.randrange(4))
+        words = f"{prose(at + 100, 15, 30)} {body} {prose(at + 200, 15, 30)}".split()
+        lines = "".join(word + draw.choice("   \n") for word in words).split("\n")
+        lines = [line for line in lines for _ in range(draw.choice([1, 1, 1, 1, 4]))]
+        runs = [" ".join(lines[start:end]) for start, end in combinations(range(len(lines) + 1), 2)]
+        score, name = min((-dice(run, template), name) for run in runs for name, template in templates)
+        rows.append((at, "\n".join(lines)))
+        expected.append((at, name, -score) if -score >= 0.75 else (at, None, 0.0))
+    scanned = scan_licenses(documents(spark, rows), templates, threshold=0.75)
+    assert_rows(scanned.select("doc_id", "license", "dice"), expected)
+
+
 def test_empty_tables(spark):
     assert not scan_licenses(documents(spark, [])).collect()
     assert_rows(scan_licenses(documents(spark, [(1, "a b")]), []).select("license", "dice"), [(None, 0.0)])
