@@ -6,6 +6,7 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallynet.llm.collocations import mine_collocations
 from tallynet.llm.corpus import in_fold, read_corpus_table
 from tallynet.llm.decontamination import find_contamination
 from tallynet.llm.expressions import covered_length
@@ -13,11 +14,13 @@ from tallynet.llm.language import identify_language, train_language_model
 from tallynet.llm.licenses import scan_licenses
 from tallynet.llm.near_duplicates import similarity_join
 from tallynet.llm.packing import pack_documents
+from tallynet.llm.periodic_runs import collapse_runs, strongest_run
 from tallynet.llm.privacy import replace_personal_data
 from tallynet.llm.quality import judge_quality
 from tallynet.llm.repeats import remove_repeats
 from tallynet.llm.secret_rules import BASE_RULES
 from tallynet.llm.secret_scan import scan_secrets
+from tallynet.llm.substrings import remove_repeated_bytes
 from tallynet.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 
 SURROGATE_KEY_SETTING = "spark.tallynet.surrogateSecret"
@@ -85,11 +88,15 @@ def anonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.select("doc_id", "text", F.size("surrogates").cast("long").alias("n_replaced"), kinds)
 
 
+def _digest_of_words() -> Column:
+    """The SHA-256 of the words of ``text``, joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\x09-\x0D]", " ")), 256)
+
+
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words in repeated passages of 35 words or more, and digest the words that are left."""
-    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\x09-\x0D]", " "))
     cut = remove_repeats(_documents(spark, data_dir))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _digest_of_words().alias("kept_sha256"))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +138,29 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class and its number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
     return similarity_join(_documents(spark, data_dir))
+
+
+def collocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2000 strongest collocations among its phrases of 2 to 5 words that occur 100 times."""
+    return mine_collocations(_documents(spark, data_dir))
+
+
+def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's bytes in repeated strings of 200 bytes or more, and digest the bytes that are left."""
+    cut = remove_repeated_bytes(_documents(spark, data_dir))
+    spans, digest = F.size("spans").cast("long"), F.sha2(F.coalesce("kept", F.lit(b"")), 256)
+    return cut.select("doc_id", "n_bytes", "n_removed", spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Count each document's periodic runs, describe the strongest, and digest the runs and the collapsed words."""
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    found = collapse_runs(docs.select("doc_id", "text")).withColumn("strongest", strongest_run(F.col("runs")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _digest_of_words().alias("collapsed_sha256"),
+    )
