@@ -38,6 +38,18 @@ def scan_window_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return windows.withColumn("window_days", day_diff(F.col("window_begin"), F.col("clickdate")))
 
 
+def scan_player_remarks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the players as CSV, a folder per season, and read back their remarks, which may run over several lines.
+
+    The reader finds out by itself which files hold line breaks. ``lines`` counts those of a remark.
+    """
+    folder = f"{output_folder(spark, out_dir, 'scan_player_remarks')}/players"
+    players = read_table(spark, data_dir, "player_stats").select("row_id", "player", "remark", "season")
+    csv_writer(players).partitionBy("season").save(folder)
+    remarks = read_csv(spark, folder, "row_id BIGINT, player STRING, remark STRING, season STRING")
+    return remarks.withColumn("lines", F.coalesce(F.regexp_count("remark", F.lit("\n")) + 1, F.lit(0)))
+
+
 def check_observation_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the observations into a clean table and a quarantine table, and count each status per period.
 

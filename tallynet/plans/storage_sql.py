@@ -9,6 +9,12 @@ SELECT hotel_id, nullif(origin_code, '') AS origin_code, clickdate, window_begin
 FROM click_windows
 """
 
+PLAYER_REMARKS = """
+SELECT row_id, nullif(player, '') AS player, nullif(remark, '') AS remark, nullif(season, '') AS season,
+       coalesce(len(string_split(nullif(remark, ''), chr(10))), 0)::INT AS lines
+FROM player_stats
+"""
+
 SHAPE_COUNTS = """
 SELECT dt, CASE WHEN features IS NULL THEN 'no_features' WHEN len(features) != 8 THEN 'wrong_width'
                 WHEN list_count(features) != 8 THEN 'null_code' WHEN target IS NULL THEN 'no_target'

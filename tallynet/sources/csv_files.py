@@ -3,11 +3,15 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallynet.operators.encoding import FeatureSpec
+from tallynet.sources.csv_records import FILE, files_with_line_breaks, read_records
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.schemas import SchemaError
+from tallynet.workspace import split_limit
 
 _DIALECT = {
     "header": True,
@@ -29,11 +33,49 @@ def csv_writer(frame: DataFrame) -> DataFrameWriter:
     return frame.write.format("csv").mode("overwrite").options(**_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = True) -> DataFrame | None:
-    """Read with the declared ``schema``, or else every column as text; ``None`` if the path is absent."""
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, multiline: bool | None = None
+) -> DataFrame | None:
+    """Read with the declared ``schema``, or else every column as text; ``None`` if the path is absent.
+
+    A first pass finds the files that have line breaks in cells. The others are split among tasks as usual. Such a file
+    is read whole if one task should take it anyway, and is otherwise split too (:mod:`tallynet.sources.csv_records`).
+    ``multiline`` spares that pass: true reads every file whole, and false promises that no cell has a line break.
+    """
     if not Storage(spark).exists(path):
         return None
-    return spark.read.options(**read_options(multiline)).csv(path, schema)
+    table = spark.read.options(**read_options(multiline is not False)).csv(path, schema)
+    if multiline is not None or not table.columns:
+        return table
+
+    # The driver has listed these files already, so their names are no more than it holds anyway.
+    small, large, limit = [], [], split_limit(spark)
+    for file, size, splittable in files_with_line_breaks(spark, path).collect():
+        (large if splittable and size > limit else small).append(file)
+    rows = spark.read.options(**read_options(False)).csv(path, table.schema)
+    rows = rows.where(~F.col(FILE).isin(small + large)).select("*")
+    if small:
+        whole = table.where(F.col(FILE).isin(small)).select("*")
+        rows = whole if len(small) == len(table.inputFiles()) else rows.union(whole)
+    return rows.union(_read_in_chunks(spark, path, large, table.schema)) if large else rows
+
+
+def _read_in_chunks(spark: SparkSession, path: str, files: list[str], schema: StructType) -> DataFrame:
+    labels = spark.read.text(path).columns[1:]
+    fields = [each for each in schema if each.name not in labels]
+    headers, records = read_records(spark, path, files)
+
+    def parsed(cells: list[StructField]) -> Column:
+        options = {name: str(value) for name, value in _DIALECT.items() if name != "header"}
+        return F.inline(F.array(F.from_csv("record", StructType(cells).toDDL(), options)))
+
+    names = [StructField(f"c{at}", StringType()) for at in range(len(fields) + 1)]
+    expected = F.array(*(F.lower(F.lit(each.name)) for each in fields), F.lit(None))
+    found = F.array(*(F.lower(each.name) for each in names))
+    for file, *header in headers.select("file", parsed(names)).where(found != expected).take(1):
+        raise SchemaError(f"the header of {file} starts {header} instead of {[each.name for each in fields]}")
+    folders = (F.col("labels")[name].cast(schema[name].dataType) for name in labels)
+    return records.select(parsed(fields), *folders)
 
 
 @dataclass(frozen=True)
@@ -43,14 +85,13 @@ class RawLayout:
     A header is the column's name in any letter case, unless ``headers`` maps it to another column. The first
     header listed for a column is the one that is written.
 
-    Set ``multiline`` if cells may hold line breaks. Such a file must be read by one task, so large inputs should
-    then come as many files. Otherwise a file is split among as many tasks as its size calls for.
+    Cells may hold line breaks. ``multiline`` only spares the pass that looks for them (see :func:`read_csv`).
     """
 
     features: FeatureSpec
     target: str
     headers: Mapping[str, str] = field(default_factory=dict)
-    multiline: bool = False
+    multiline: bool | None = None
 
     @property
     def variables(self) -> tuple[str, ...]:

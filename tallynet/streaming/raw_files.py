@@ -33,9 +33,9 @@ class CodedFiles:
         self.carried = carried
 
     def consume(self, inbox: str) -> None:
-        """Process the files that have arrived since the last call."""
+        """Process the files that have arrived since the last call; each is read whole unless the layout says not to."""
         schema = ", ".join(f"`{header}` STRING" for header in self.headers)
-        reader = inbox_reader(self.spark, schema).options(**read_options(self.layout.multiline))
+        reader = inbox_reader(self.spark, schema).options(**read_options(self.layout.multiline is not False))
         arriving = self.layout.with_columns(reader.csv(inbox))
         drain(arriving.select(*self.carried, *self.layout.variables), self.apply, self.out)
 

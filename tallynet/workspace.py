@@ -20,6 +20,7 @@ from tallynet.sources.filesystem import Storage
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 GROUP_ROWS_SETTING = "spark.tallynet.maxGroupRows"
 OUTPUT_SETTING = "spark.tallynet.outputDir"
 DEFAULT_GROUP_ROWS = 1_000_000
@@ -144,7 +145,16 @@ def _size_sql(value: str, kind: T.DataType) -> str:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
-    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", spark.conf.get(BROADCAST_SETTING).strip().lower()).groups()
+    return _bytes_setting(spark, BROADCAST_SETTING)
+
+
+def split_limit(spark: SparkSession) -> int:
+    """The most bytes of a file that one task should read."""
+    return _bytes_setting(spark, SPLIT_SETTING)
+
+
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", spark.conf.get(name).strip().lower()).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 

@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, files_in
     "job, sql",
     [
         (storage.scan_window_csv, storage_sql.WINDOW_LENGTHS),
+        (storage.scan_player_remarks, storage_sql.PLAYER_REMARKS),
         (storage.resolve_named_tables, storage_sql.TABLE_SIZES),
         (storage.scan_period, storage_sql.REQUESTED_PERIODS),
     ],
