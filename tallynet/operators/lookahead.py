@@ -10,7 +10,7 @@ branch ``b`` is followed by ``2b`` if its candidate is dropped and by ``2b + 1``
 
 import sys
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -22,34 +22,50 @@ from tallynet.functions.statistics import PERCENT_SCALE, SMOOTHING
 # Tasks receive this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SUMS_SCHEMA = "test_id long, chi array<double>, actual_sum array<double>"
+SUMS = {"chi": "double", "actual_sum": "double", "observed_cells": "long", "zero_cells": "long"}
+SUMS_SCHEMA = ", ".join(["test_id long", *(f"{name} array<{kind}>" for name, kind in SUMS.items())])
 
+# What a cell adds that is alone in its group, and so has 100 percent under every conditioning set; and what each zero
+# cell beside it adds.
+LONE_CHI = SMOOTHING**2 / (PERCENT_SCALE + SMOOTHING)
+LONE_ZERO_CHI = (SMOOTHING - PERCENT_SCALE) ** 2 / (PERCENT_SCALE + SMOOTHING)
 
-def branch_sums(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """Partial sums of chi-square and of the actual percentages, per test and branch.
+
+def branch_sums(batches: Iterable[pa.RecordBatch], depth: int, zero_cells: bool = False) -> Iterator[pa.RecordBatch]:
+    """Partial :data:`SUMS` over the cells, per test and branch.
 
     The input has only long columns: ``test_id``, the rest of the group key, ``depth`` candidates, the child
-    and the count. The rows of a group must be adjacent; a cell may be spread over several of them.
+    and the count. The rows of a group must be adjacent; a cell may be spread over several of them. If ``zero_cells``
+    count, the group key begins with the cardinalities of the candidates; only then are the cells counted too.
     """
     for cells, group in _whole_groups(batches, value_columns=depth + 2):
         test, test_ids = pd.factorize(cells[0])
-        chi = np.zeros((len(test_ids), 2**depth - 1))
-        actual_sum = np.zeros_like(chi)
+        sizes = cells[1 : depth + 1] if zero_cells else np.ones((depth, 1), np.int64)
 
-        # A cell that is alone in its group has 100 percent under every conditioning set. In wide tables
-        # most cells are, so they are counted rather than computed.
+        # Cells that are alone in their group are counted rather than computed.
         shared = np.bincount(group)[group] > 1
-        alone = np.bincount(test[~shared], minlength=len(test_ids))[:, None]
-        chi += alone * _chi_term(PERCENT_SCALE, PERCENT_SCALE)
-        actual_sum += alone * PERCENT_SCALE
+        tested = np.repeat(np.arange(depth), 2 ** np.arange(depth))
+        observed = np.tile(np.bincount(test, ~shared), (len(tested), 1))
+        unseen = np.array([np.bincount(test, (size - 1) * ~shared) for size in sizes])[tested]
+        chi, actual_sum = observed * LONE_CHI + unseen * LONE_ZERO_CHI, observed * PERCENT_SCALE
 
         if shared.any():
             *candidates, child, n = cells[-depth - 2 :, shared]
-            test = test[shared]
-            for branch, rows, expected, actual in _branch_cells(group[shared], candidates, child, n):
-                chi[:, branch - 1] += np.bincount(test[rows], _chi_term(expected, actual), len(test_ids))
-                actual_sum[:, branch - 1] += np.bincount(test[rows], actual, len(test_ids))
-        yield pa.record_batch({"test_id": test_ids, "chi": list(chi), "actual_sum": list(actual_sum)})
+            test, sizes = test[shared], sizes[:, shared] if zero_cells else None
+            for branch, rows, pairs, expected, actual in _branch_cells(group[shared], candidates, child, n):
+                total = partial(np.bincount, test[rows], minlength=len(test_ids))
+                chi[branch - 1] += total(_chi_term(expected, actual))
+                actual_sum[branch - 1] += total(actual)
+                if zero_cells:
+                    # Each pair of base and code lacks a cell for every other value of the candidate.
+                    _, first, seen = np.unique(pairs[rows], return_index=True, return_counts=True)
+                    absent = np.zeros(len(rows))
+                    absent[first] = sizes[tested[branch - 1], rows[first]] - seen
+                    chi[branch - 1] += total(absent * _chi_term(expected, 0))
+                    observed[branch - 1] += total()
+                    unseen[branch - 1] += total(absent)
+        sums = chi, actual_sum, observed.astype(np.int64), unseen.astype(np.int64)
+        yield pa.record_batch({"test_id": test_ids} | {name: list(each.T) for name, each in zip(SUMS, sums)})
 
 
 def _chi_term(expected, actual):
@@ -79,8 +95,10 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], value_columns: int) -> Iter
 
 def _branch_cells(
     group: np.ndarray, candidates: list[np.ndarray], child: np.ndarray, n: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each branch: one input row per cell of its test, and the expected and actual percentages there."""
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each branch: one input row per cell of its test, a number for each row's pair of base and code, and the
+    expected and actual percentages of the cells.
+    """
     depth, weights, positions = len(candidates), n.astype(float), np.arange(len(n))
     *candidates, child = (pd.factorize(column)[0] for column in (*candidates, child))
 
@@ -92,19 +110,19 @@ def _branch_cells(
         return split(contexts(given[:-1]), candidates[given[-1]]) if given else group
 
     @cache
-    def percentages(given: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    def percentages(given: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         context = contexts(given)
         cell = split(context, child)
         rows = np.empty(cell.max() + 1, dtype=np.intp)
         rows[cell] = positions
         share = np.bincount(cell, weights) / np.bincount(context, weights)[context[rows]]
-        return rows, np.floor(PERCENT_SCALE * share + 0.5).astype(np.int16)[cell]
+        return rows, cell.astype(np.int32), np.floor(PERCENT_SCALE * share + 0.5).astype(np.int16)
 
     for branch in range(1, 2**depth):
         tested = branch.bit_length() - 1
         kept = tuple(earlier for earlier in range(tested) if branch >> (tested - 1 - earlier) & 1)
         later = tuple(range(tested + 1, depth))
-        rows, actual = percentages((*kept, tested, *later))
-        _, expected = percentages((*kept, *later))
-        yield branch, rows, expected[rows], actual[rows]
+        rows, _, actual = percentages((*kept, tested, *later))
+        _, pairs, expected = percentages((*kept, *later))
+        yield branch, rows, pairs, expected[pairs[rows]], actual
     contexts.cache_clear()

@@ -12,7 +12,7 @@ is a table with one row per child, so any number of graphs can be learned at onc
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from math import prod
 from operator import itemgetter
 
@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.functions.constants import constant
-from tallynet.functions.statistics import domain_size, normalized_score, reaches
+from tallynet.functions.statistics import PERCENT_SCALE, domain_size, normalized_score, reaches
 from tallynet.operators.counts import CountTable, cardinalities
 from tallynet.operators.dependence import Batch, chi_square, observed_cells
 from tallynet.operators.joins import lookup
-from tallynet.operators.lookahead import SUMS_SCHEMA, branch_sums
+from tallynet.operators.lookahead import LONE_CHI, LONE_ZERO_CHI, SUMS, SUMS_SCHEMA, branch_sums
+from tallynet.operators.stripping import with_shared_prefix
 from tallynet.operators.unseen import zero_cell_scores
 from tallynet.workspace import Measured, deal_out, group_limit, local_table, measure, release, scratch_table
 
@@ -37,7 +38,11 @@ BLOCK_SIZE = 5
 PROBE_ROWS = 1024
 
 _IN_BLOCK = "array_size(block) > 0 AND NOT single"
-_LOG_TYPE = "array<struct<candidate: int, given: array<int>, score: double, kept: boolean>>"
+_CELL_COUNTS = ("observed_cells", "zero_cells")
+_LOG_TYPE = (
+    "array<struct<candidate: int, given: array<int>, score: double, kept: boolean, "
+    "observed_cells: long, zero_cells: long>>"
+)
 
 STATE_SCHEMA = (
     "cardinalities array<long>, search int, threshold double, child int, "
@@ -70,7 +75,8 @@ class Elimination:
         self.counts = counts
         self.searches = searches
         self.zero_cells = zero_cells
-        self._walk = _walk_block()
+        self._sums = [name for name in SUMS if zero_cells or name not in _CELL_COUNTS]
+        self._walk = _walk_block(zero_cells)
 
     def start(self) -> Measured:
         """The state before any test."""
@@ -88,8 +94,8 @@ class Elimination:
         """Choose each child's next block of candidates and store the state.
 
         One task must hold all cells that differ only in the block and the child. The block is the longest
-        for which the cardinalities prove that they fit. If even one candidate is too many, or if zero cells
-        count, the test is marked ``single`` and runs on its own, as plain aggregations and joins.
+        for which the cardinalities prove that they fit. If even one candidate is too many, the test is marked
+        ``single`` and runs on its own, as plain aggregations and joins.
         """
         planned = state.withColumns(self._next_block).withColumns(self._block_masks)
         return measure(
@@ -107,8 +113,8 @@ class Elimination:
         limit = group_limit(self.counts.frame.sparkSession)
 
         def fits(length: Column) -> Column:
-            if self.zero_cells or self.counts.rows <= limit:
-                return F.lit(not self.zero_cells)
+            if self.counts.rows <= limit:
+                return F.lit(True)
             members = F.array_append(F.slice("waiting", 1, length), F.col("child"))
             return domain_size(members, F.col("cardinalities")) <= limit
 
@@ -125,6 +131,7 @@ class Elimination:
             "cell_mask": F.expr(mask("array_append(given, child)")),
             "group_mask": F.expr(mask("array_except(given, block)")),
             "child_mask": F.expr(mask("array(child)")),
+            "block_sizes": F.expr("transform(block, candidate -> cardinalities[candidate])"),
             "block_masks": F.expr(f"transform(block, candidate -> {mask('array(candidate)')})"),
         }
 
@@ -178,25 +185,27 @@ class Elimination:
                 release(spent.frame)
         return state.frame
 
-    def _block_cells(self, blocks: Measured, depth: int) -> DataFrame:
+    def _block_cells(self, blocks: Measured, depth: int) -> tuple[DataFrame, DataFrame | None]:
         """The cells of each block's first test, as :func:`branch_sums` expects them, each group in one partition.
 
         Tests with few contexts are combined on the map side. In a wide table that saves nothing, but there most
-        tests condition on the candidates that follow the block. One shuffle by those serves all such tests.
+        tests condition on the candidates that follow the block. One shuffle by those serves all such tests. It also
+        shows which assignments have a group to themselves. These are stripped from the cells, and only their number
+        per test is returned, as ``lone``.
         """
         counts, packing, by = self.counts, self.counts.packing, self.counts.by
 
-        def projected(rows: DataFrame, tests: Measured, *carried: str) -> DataFrame:
-            paired = lookup(rows, tests.select(*by, "test_id", "cell_mask"), by)
+        def projected(paired: DataFrame, *carried: str) -> DataFrame:
             return paired.selectExpr(*carried, "test_id", *packing.project("cell_mask"), "n")
 
         def combined(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*rows.columns[:-1]).agg(F.sum("n").alias("n"))
 
         def described(cells: DataFrame) -> DataFrame:
-            masks = blocks.select("test_id", "group_mask", "block_masks", "child_mask")
+            masks = blocks.select("test_id", "group_mask", "block_masks", "child_mask", "block_sizes")
             return lookup(cells, masks, ["test_id"]).selectExpr(
                 "test_id",
+                *(f"coalesce(get(block_sizes, {slot}), 1) AS size{slot}" for slot in range(depth * self.zero_cells)),
                 *packing.project("group_mask"),
                 *(f"coalesce({packing.isolate(f'get(block_masks, {slot})')}, 0) AS c{slot}" for slot in range(depth)),
                 f"{packing.isolate('child_mask')} AS x",
@@ -204,31 +213,53 @@ class Elimination:
             )
 
         def shuffled_per_test(rows: DataFrame, tests: Measured) -> DataFrame:
-            return deal_out(described(combined(projected(rows, tests))), "test_id", *packing.words)
+            paired = lookup(rows, tests.select(*by, "test_id", "cell_mask"), by)
+            return deal_out(described(combined(projected(paired))), "test_id", *packing.words)
 
         common = self._scattering(blocks.metrics["later"]) if blocks.fits_broadcast else []
         if not common:
-            return shuffled_per_test(counts.packed, blocks)
+            return shuffled_per_test(counts.packed, blocks), None
         sharing = F.array_size(F.array_except(F.lit(common), F.array_except("given", "block"))) == 0
         part = F.xxhash64(*by, *(counts.variables[variable] for variable in common)).alias("part")
         rows = deal_out(counts.frame.select(part, *by, *map(F.expr, packing.pack(counts.variables)), "n"), "part")
-        cells = projected(rows, blocks.where(sharing), "part")
+        tests, prefix = blocks.where(sharing), _conditioned_prefix(blocks.metrics["later"])
+        marked = with_shared_prefix(rows, packing, blocks.metrics["later"], "part")
+        accompanied = marked.where(F.col("shared") >= len(common))
+        paired = lookup(accompanied, tests.select(*by, "test_id", "cell_mask", prefix), by)
+        cells = projected(paired.where("shared >= prefix"), "part")
         if counts.rows > group_limit(rows.sparkSession):
             # Only a group's distinct cells are proven to fit one task. Combining them needs no further shuffle.
             cells = combined(cells)
-        return described(cells).union(shuffled_per_test(rows, blocks.where(~sharing)))
+        # Counting n rather than rows keeps that column in the shuffle, which is then the same as for the cells.
+        tally = marked.groupBy(*by, "shared").agg(F.count_if(F.col("n") > 0).alias("lone"))
+        lone = lookup(tally, tests.select(*by, "test_id", "block_sizes", prefix), by).where("shared < prefix")
+        return described(cells).union(shuffled_per_test(rows, blocks.where(~sharing))), lone
 
     def _block_sums(self, state: Measured) -> DataFrame:
         depth, group = state.metrics["depth"], ["test_id", *self.counts.packing.words]
-        cells = self._block_cells(state.where(_IN_BLOCK), depth)
+        cells, lone = self._block_cells(state.where(_IN_BLOCK), depth)
         # Sorting by a hash first lets Spark settle nearly every comparison on the sort prefix.
         grouped = cells.sortWithinPartitions(F.xxhash64(*group), *group)
-        partial = grouped.mapInArrow(lambda batches: branch_sums(batches, depth), SUMS_SCHEMA)
+        sums = grouped.mapInArrow(partial(branch_sums, depth=depth, zero_cells=self.zero_cells), SUMS_SCHEMA)
+        if lone is not None:
+            sums = sums.unionByName(self._lone_sums(lone, depth))
         totals = (
             F.expr(f"array({', '.join(f'sum({name}[{branch}])' for branch in range(2**depth - 1))}) AS {name}")
-            for name in ("chi", "actual_sum")
+            for name in self._sums
+        )
+        return sums.groupBy("test_id").agg(*totals)
+
+    def _lone_sums(self, lone: DataFrame, depth: int) -> DataFrame:
+        """What the stripped cells add to each branch."""
+        slots = constant([branch.bit_length() - 1 for branch in range(1, 2**depth)], "array<int>")
+        absent = "coalesce(get(block_sizes, slot), 1) - 1" if self.zero_cells else "0"
+        return lone.withColumn("slots", slots).selectExpr(
+            "test_id",
+            f"transform(slots, slot -> lone * ({LONE_CHI}D + ({absent}) * {LONE_ZERO_CHI}D)) AS chi",
+            f"array_repeat(lone * {PERCENT_SCALE}D, {2**depth - 1}) AS actual_sum",
+            f"array_repeat(lone, {2**depth - 1}) AS observed_cells",
+            f"transform(slots, slot -> lone * ({absent})) AS zero_cells",
         )
-        return partial.groupBy("test_id").agg(*totals)
 
     def _single_sums(self, state: Measured) -> DataFrame:
         tests = state.frame.where("single").selectExpr(
@@ -236,10 +267,17 @@ class Elimination:
         )
         batch = Batch(self.counts, tests)
         sums = zero_cell_scores(batch) if self.zero_cells else chi_square(observed_cells(batch), ["test_id"])
-        return sums.selectExpr("test_id", "array(chi) AS chi", "array(double(actual_sum)) AS actual_sum")
+        return sums.selectExpr("test_id", *(f"array(CAST({name} AS {SUMS[name]})) AS {name}" for name in self._sums))
 
 
-def _walk_block() -> Column:
+def _conditioned_prefix(later: Sequence[int]) -> Column:
+    """How many of the ``later`` candidates, from the first on, all tests of a block condition on."""
+    outside = F.array_except("given", "block")
+    conditioned = F.transform(constant([*later, -1], "array<int>"), lambda each: F.array_contains(outside, each))
+    return (F.array_position(conditioned, False) - 1).alias("prefix")
+
+
+def _walk_block(counts_cells: bool) -> Column:
     """Descend the block's tree of scored branches, logging each test and dropping failed candidates."""
 
     def test(walk: Column, candidate: Column) -> Column:
@@ -247,7 +285,10 @@ def _walk_block() -> Column:
         size = domain_size(given, F.col("cardinalities")) * F.col("cardinalities")[F.col("child")]
         score = normalized_score(F.element_at("chi", branch), size, F.element_at("actual_sum", branch))
         kept = reaches(score, F.col("threshold"))
-        entry = F.struct(candidate.alias("candidate"), given.alias("given"), score.alias("score"), kept.alias("kept"))
+        fields = {"candidate": candidate, "given": given, "score": score, "kept": kept}
+        for name in _CELL_COUNTS:
+            fields[name] = F.element_at(name, branch) if counts_cells else F.lit(None).cast("long")
+        entry = F.struct(*(value.alias(name) for name, value in fields.items()))
         return F.struct(
             (2 * branch + kept.cast("int")).alias("branch"),
             F.when(kept, given).otherwise(F.array_remove(given, candidate)).alias("given"),
@@ -257,9 +298,13 @@ def _walk_block() -> Column:
     return F.aggregate("block", F.struct(F.lit(1).alias("branch"), "given", "log"), test)
 
 
-def search_log(state: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, search, threshold, child, candidate, given, score, kept)``: one row per finished test."""
-    return state.select(*by, "search", "threshold", "child", F.inline("log"))
+def search_log(state: DataFrame, by: Sequence[str] = (), cell_counts: bool = False) -> DataFrame:
+    """``(*by, search, threshold, child, candidate, given, score, kept)``: one row per finished test.
+
+    ``cell_counts`` adds ``observed_cells`` and ``zero_cells``, which only a search with zero cells knows.
+    """
+    log = state.select(*by, "search", "threshold", "child", F.inline("log"))
+    return log if cell_counts else log.drop(*_CELL_COUNTS)
 
 
 def learned_nodes(state: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

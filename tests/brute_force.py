@@ -47,6 +47,28 @@ def search_log(rows, threshold=4.5, order=None):
     return log
 
 
+def zero_cell_log(rows, threshold=4.5):
+    """``(child, candidate, given, observed_cells, zero_cells, score, kept)``, with every zero cell listed."""
+    domains = [set(column) for column in zip(*rows)]
+    for child in range(len(domains)):
+        given = list(range(child))
+        for candidate in range(child):
+            base = [variable for variable in given if variable != candidate]
+            n_base, n_context, n = (tally(rows, [*base, *more]) for more in ([], [candidate], [candidate, child]))
+            chi = total = cells = 0
+            for (*values, code), n_pair in tally(rows, [*base, child]).items():
+                expected = math.floor(100 * (n_pair / n_base[*values]) + 0.5)
+                for context in ((*values, value) for value in domains[candidate]):
+                    seen = n.get((*context, code))
+                    actual = math.floor(100 * (seen / n_context[context]) + 0.5) if seen else 0
+                    chi += (actual - expected + 0.0001) ** 2 / (expected + 0.0001)
+                    total, cells = total + actual, cells + 1
+            size = math.prod(len(domains[variable]) for variable in [*given, child])
+            value = math.sqrt(chi / min(max(1, size - 1), total - 1))
+            yield child, candidate, given, len(n), cells - len(n), value, value >= threshold
+            given = given if value >= threshold else base
+
+
 @cache
 def _learn(rows):
     graph = [{} for _ in rows[0]]
@@ -75,11 +97,11 @@ def joint(rows, graph):
     return probabilities
 
 
-def staged_odds(rows):
-    """``(assignment, probability, empirical, odds)`` after learning, querying and summing out variable 0."""
-    summed, shares = defaultdict(Counter), Counter(row[1:] for row in rows)
+def staged_odds(rows, noise=1):
+    """``(assignment, probability, empirical, odds)`` after learning, querying and summing out the first variables."""
+    summed, shares = defaultdict(Counter), Counter(row[noise:] for row in rows)
     for row, probability in joint(rows, learn(rows)).items():
-        summed[row[1:-1]][row[-1]] += probability
+        summed[row[noise:-1]][row[-1]] += probability
     for given, targets in summed.items():
         for target, probability in targets.items():
             rivals = sum(other for value, other in targets.items() if value != target)

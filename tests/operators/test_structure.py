@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,27 @@ def test_the_tests_of_a_wide_table_share_one_shuffle(spark, group_rows):
     assert events.total("shuffle.write.recordsWritten") < 12 * len(rows)
 
 
+@pytest.mark.parametrize("zero_cells", [False, True])
+def test_assignments_with_a_context_of_their_own_never_reach_python(spark, zero_cells):
+    rows = [(*row[:5], number % 1100, *row[5:]) for number, row in enumerate(entangled(6, 1200, 11))]
+    with support.settings(spark, {GROUP_ROWS_SETTING: "1000000", BROADCAST_SETTING: "10m"}):
+        search = Elimination(counts_of(spark, rows), [Search(1.5)], zero_cells)
+        state = search.start()
+        cells, _ = search._block_cells(state.where("child > 5"), 5)
+        assert cells.count() < 6 * len(rows) / 10
+        log = search_log(search.advance(state).frame).where("child > 5").drop("search", "threshold")
+    tests = (brute_force.zero_cell_log if zero_cells else brute_force.search_log)(rows, 1.5)
+    expected = [(*test[:3], *test[-2:]) for test in islice(tests, 26) if test[0] > 5 > test[1]]
+    assert_rows(log.where("child < 8"), expected)
+
+
+def test_zero_cells_give_the_same_log_in_blocks_and_one_by_one(spark, any_size):
+    rows = entangled(8, 40, 3)
+    log = search_log(Elimination(counts_of(spark, rows), [Search(5)], zero_cells=True).run(), cell_counts=True)
+    columns = "child", "candidate", "given", "observed_cells", "zero_cells", "score", "kept"
+    assert_rows(log.select(*columns), brute_force.zero_cell_log(rows, 5))
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.tuples(*[st.integers(0, 2)] * 5), min_size=1, max_size=80), st.integers(1, 20))
 def test_every_branch_is_scored_however_the_batches_are_cut(rows, batch_size):
