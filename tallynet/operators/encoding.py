@@ -1,13 +1,16 @@
 """Turn raw numeric and categorical columns into small integer codes.
 
 Fitting reads the table once, into a histogram of each column's distinct cells. Exact quantile splits and
-frequency-ranked category codes are both derived from that histogram.
+frequency-ranked category codes are both derived from that histogram. That of a continuous column would be as large as
+the column. There a sketch first brackets each split, and only the numbers inside the brackets are told apart.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +32,19 @@ BUCKETS = 10
 MISSING_CODE = -1
 QUANTILE_ACCURACY = 1000
 
+# A bracket reaches twice the sketch's rank error to either side, so that of a decile holds 0.2 percent of the rows.
+BRACKET_ACCURACY = 2000
+
+# A column is treated as continuous if nine in ten of so many cells differ.
+PROBE_ROWS = 4096
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
     """The feature columns in the order of their codes. Those not listed as categories are numeric.
 
-    Numbers are cut at exact quantiles. For continuous columns, whose histogram is as large as the data, set
-    ``accuracy`` to take the quantiles from a sketch instead.
+    Numbers are cut at exact quantiles, for which continuous columns are read twice. Set ``accuracy`` to take the
+    quantiles from a sketch instead, in a single pass.
     """
 
     columns: tuple[str, ...]
@@ -82,9 +91,8 @@ def _with_number(cells: DataFrame) -> DataFrame:
     return parsed.withColumn("number", finite(F.col("number")))
 
 
-def histogram(raw: DataFrame, columns: Sequence[str]) -> Measured:
-    """:func:`cell_counts` with each cell's ``number``, stored for several readers."""
-    return measure(_with_number(cell_counts(raw, columns)))
+def _each_number(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _with_number(raw.select(F.posexplode(_cells(columns)).alias("position", "text")))
 
 
 def profile_numbers(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -115,7 +123,7 @@ def approx_quantiles(
 
     Only one sketch per column and task is shuffled. The lowest and the highest value are exact.
     """
-    numbers = _with_number(raw.select(F.posexplode(_cells(columns)).alias("position", "text")))
+    numbers = _each_number(raw, columns)
     # Merging the tasks' sketches costs some precision, so each one is kept finer than asked.
     inner = F.percentile_approx("number", [k / buckets for k in range(1, buckets)], 4 * accuracy)
     quantiles = numbers.groupBy("position").agg(
@@ -130,7 +138,7 @@ def approx_quantiles(
 
 
 def exact_splits(cells: Measured, buckets: int = BUCKETS) -> dict[str, list[float]]:
-    """The distinct numbers at ranks ``max(1, ceil(k * n / buckets))`` of each column in :func:`histogram`.
+    """The distinct numbers at ranks ``max(1, ceil(k * n / buckets))`` of each column in a histogram.
 
     At most ``buckets + 1`` values per column leave the cluster. A column without numbers has no entry.
     """
@@ -141,6 +149,64 @@ def exact_splits(cells: Measured, buckets: int = BUCKETS) -> dict[str, list[floa
     return _collect_splits(chosen, "number")
 
 
+def fit_splits(
+    raw: DataFrame,
+    numeric: Sequence[str],
+    buckets: int = BUCKETS,
+    categories: Sequence[str] = (),
+    continuous: Sequence[str] | None = None,
+) -> tuple[dict[str, list[float]], Measured]:
+    """The :func:`exact_splits` of the ``numeric`` columns, and the histogram ``(column_name, text, n, number)``.
+
+    The histogram also covers the ``categories``. In a ``continuous`` column, all numbers between two brackets count
+    as the lowest that could lie there, which leaves the ranks inside the brackets, and each number's bucket, as they
+    were. By default a few rows decide which columns those are. That choice never changes the result.
+    """
+    continuous = _continuous_columns(raw, numeric) if continuous is None else continuous
+    plain = [column for column in (*numeric, *categories) if column not in continuous]
+    parts = [_with_number(cell_counts(raw, plain))] if plain or not continuous else []
+    brackets = _brackets(raw, continuous, buckets) if continuous else {}
+    if continuous:
+        parts.append(_bracketed_counts(raw, continuous, brackets))
+    cells = measure(reduce(DataFrame.unionByName, parts))
+    splits = exact_splits(cells.where(~F.col("column_name").isin(*categories)), buckets)
+    # The sketch's bound rules this out, but exactness should not rest on it.
+    if missed := {column for column, each in brackets.items() if set(each["beyond"]) & set(splits[column])}:
+        return fit_splits(raw, numeric, buckets, categories, [each for each in continuous if each not in missed])
+    return splits, cells
+
+
+def _continuous_columns(raw: DataFrame, columns: Sequence[str]) -> list[str]:
+    if not columns:
+        return []
+    probe = raw.selectExpr(*(f"xxhash64(`{column}`)" for column in columns)).limit(PROBE_ROWS).toArrow()
+    return [name for name, cells in zip(columns, probe.columns) if len(pc.unique(cells)) >= 0.9 * PROBE_ROWS]
+
+
+def _brackets(raw: DataFrame, columns: Sequence[str], buckets: int) -> dict[str, dict[str, list[float]]]:
+    """For each column that has numbers, the ``lowest`` number of each split's bracket and the first ``beyond`` it."""
+    ranks = [k / buckets + side * 2 / BRACKET_ACCURACY for side in (-1, 1) for k in range(buckets + 1)]
+    sketch = F.percentile_approx("number", [min(max(rank, 0.0), 1.0) for rank in ranks], BRACKET_ACCURACY)
+    ends = _each_number(raw, columns).groupBy("position").agg(sketch.alias("ends")).where("ends IS NOT NULL")
+    return {
+        columns[position]: {
+            "lowest": numbers[: buckets + 1],
+            "beyond": [math.nextafter(number, math.inf) for number in numbers[buckets + 1 :]],
+        }
+        for position, numbers in ends.collect()
+    }
+
+
+def _bracketed_counts(raw: DataFrame, columns: Sequence[str], brackets: Mapping[str, Mapping]) -> DataFrame:
+    listed = [brackets.get(column) for column in columns]
+    own = constant(listed, "array<struct<lowest: array<double>, beyond: array<double>>>")[F.col("position")]
+    number = F.col("number")
+    beyond = F.get(own["beyond"], bucketize(number, own["lowest"]) - 1)
+    merged = F.when(number > beyond, beyond).otherwise(number).alias("number")
+    counts = _each_number(raw, columns).groupBy("position", merged).agg(F.count("*").alias("n"))
+    return counts.select(_column_name(columns), F.lit(None).cast("string").alias("text"), "n", "number")
+
+
 def _collect_splits(quantiles: DataFrame, value: str) -> dict[str, list[float]]:
     splits: dict[str, set[float]] = {}
     for column, split in quantiles.select("column_name", value).collect():
@@ -174,8 +240,7 @@ def bucketize(number: Column, starts: Column) -> Column:
 
 def bucket_sizes(raw: DataFrame, columns: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
     """``(column_name, code, lower_bound, upper_bound, n)`` for exact quantile buckets fitted on ``raw``."""
-    cells = histogram(raw, columns)
-    fitted = exact_splits(cells, buckets)
+    fitted, cells = fit_splits(raw, columns, buckets)
     splits, starts = (
         constant(per_column, "map<string, array<double>>")[F.col("column_name")]
         for per_column in (fitted, {column: bucket_starts(values) for column, values in fitted.items()})
@@ -194,9 +259,8 @@ def bucket_sizes(raw: DataFrame, columns: Sequence[str], buckets: int = BUCKETS)
 def fit_encoder(raw: DataFrame, spec: FeatureSpec) -> Encoder:
     """Fit quantile splits and category codes. Exact splits share one scan of ``raw`` with the categories."""
     if spec.accuracy is None:
-        cells = histogram(raw, spec.columns)
-        is_category = F.col("column_name").isin(*spec.categories)
-        splits, categories = exact_splits(cells.where(~is_category), spec.buckets), cells.frame.where(is_category)
+        splits, cells = fit_splits(raw, spec.numeric, spec.buckets, spec.categories)
+        categories = cells.frame.where(F.col("column_name").isin(*spec.categories))
     else:
         quantiles = approx_quantiles(raw, spec.numeric, spec.buckets, spec.accuracy)
         splits, categories = _collect_splits(quantiles, "split_value"), cell_counts(raw, spec.categories)

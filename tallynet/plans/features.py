@@ -73,6 +73,7 @@ def click_attributes(partner_clicks: DataFrame, hotels: DataFrame) -> DataFrame:
     return lookup(clicks, hotels.select("hotel_id", "destination_code", "star_rating"), ["hotel_id"], "left").select(
         "click_id",
         "revision",
+        "partner",
         "clickdate",
         F.col("origin_code").alias("origin"),
         "default_dates",
@@ -140,6 +141,11 @@ def bucket_histogram(spark: SparkSession, data_dir: str, *, buckets: int = encod
     return encoding.bucket_sizes(players(spark, data_dir), PLAYERS.features.numeric, buckets)
 
 
+def probability_deciles(spark: SparkSession, data_dir: str, *, buckets: int = encoding.BUCKETS) -> DataFrame:
+    """Cut the stored probabilities, a continuous column, into exact deciles, to show what counts as a rare search."""
+    return encoding.bucket_sizes(read_table(spark, data_dir, "stored_probabilities"), ["probability"], buckets)
+
+
 def category_index(
     spark: SparkSession,
     data_dir: str,

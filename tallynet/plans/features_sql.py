@@ -49,8 +49,7 @@ SELECT column_name, count(*) FILTER (regexp_full_match(coalesce(cell, ''), ' *')
 FROM cells GROUP BY column_name
 """
 
-BUCKET_SIZES = f"""
-WITH {player_cells(PLAYERS.features.numeric)}, {coding()}
+_BUCKETS = f"""{coding()}
 SELECT column_name, code,
        CASE WHEN code < 0 THEN NULL WHEN len(cuts) < 3 THEN cuts[1] ELSE cuts[code + 1] END AS lower_bound,
        CASE WHEN code < 0 THEN NULL WHEN len(cuts) < 3 THEN cuts[-1] ELSE cuts[code + 2] END AS upper_bound,
@@ -58,6 +57,15 @@ SELECT column_name, code,
 FROM coded_cells GROUP BY ALL
 """
 
+BUCKET_SIZES = f"WITH {player_cells(PLAYERS.features.numeric)}, {_BUCKETS}"
+
+PROBABILITY_BUCKET_SIZES = f"""
+WITH cells AS (
+    SELECT 'probability' AS column_name, if(isfinite(probability), probability, NULL) AS value,
+           '' AS category, false AS is_category
+    FROM stored_probabilities
+), {_BUCKETS}"""
+
 CATEGORY_CODES = f"""
 WITH {player_cells([*PLAYERS.features.categories, "birth_place", "player"])}
 SELECT column_name, category,

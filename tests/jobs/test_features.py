@@ -18,6 +18,7 @@ from tests.support import assert_matches_sql, player_rows, scalar
         (features.apply_fitted_encoder, features_sql.CODED_NEW_SEASON),
         (features.profile_raw_columns, features_sql.NUMBER_PROFILES),
         (features.bucket_histogram, features_sql.BUCKET_SIZES),
+        (features.probability_deciles, features_sql.PROBABILITY_BUCKET_SIZES),
         (features.category_index, features_sql.CATEGORY_CODES),
         (features.parse_birthdates, features_sql.BIRTH_DATES),
     ],

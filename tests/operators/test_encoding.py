@@ -6,6 +6,7 @@ from pyspark.ml.feature import Bucketizer, StringIndexer
 from tallynet.operators import encoding
 from tallynet.operators.encoding import FeatureSpec, encode, fit_encoder
 from tallynet.sources.encoders import load_encoder, save_encoder
+from tests.events import Events
 from tests.support import assert_rows, frame
 
 
@@ -76,3 +77,33 @@ def test_a_table_of_categories_alone(spark):
 def test_categories_must_be_features():
     with pytest.raises(ValueError, match="team"):
         FeatureSpec(("age",), ("team",))
+
+
+def test_brackets_give_the_same_splits_with_a_tenth_of_the_shuffle(spark):
+    raw, fitted, shuffled = spark.range(0, 300_000, 1, 4).selectExpr("exp(10 * randn(1)) AS price"), [], []
+    for continuous in ([], None):
+        events = Events(spark)
+        fitted.append(encoding.fit_splits(raw, ["price"], continuous=continuous)[0])
+        shuffled.append(events.total("shuffle.write.bytesWritten"))
+    assert fitted[0] == fitted[1] and len(fitted[0]["price"]) == 11
+    assert shuffled[1] < shuffled[0] / 10
+
+
+@pytest.mark.parametrize("misplaced", [False, True])
+def test_bracketed_splits_are_exact_on_ties_gaps_and_extremes_even_if_the_sketch_fails(spark, monkeypatch, misplaced):
+    draw = random.Random(2)
+    columns = {
+        "tied": [draw.choice([0.0, 0.0, draw.random()]) for _ in range(6000)],
+        "extreme": [-1.7976931348623157e308, 1.7976931348623157e308, 5e-324, *(draw.gauss() for _ in range(5997))],
+        "few": [1.0, 2.0, *[None] * 5998],
+        "none": [None] * 6000,
+    }
+    if misplaced:
+        wrong = {"tied": {"lowest": [0.0], "beyond": [0.001]}}
+        monkeypatch.setattr(encoding, "_brackets", lambda _, names, __: wrong if "tied" in names else {})
+    raw = frame(spark, zip(*columns.values()), ", ".join(f"{name} DOUBLE" for name in columns))
+    splits, _ = encoding.fit_splits(raw, list(columns), continuous=list(columns))
+    for name, values in columns.items():
+        numbers = sorted(value for value in values if value is not None)
+        ranks = (max(1, -(-k * len(numbers) // 10)) for k in range(11) if numbers)
+        assert splits.get(name, []) == sorted({numbers[rank - 1] for rank in ranks})
