@@ -1,50 +1,64 @@
 """Draw synthetic observations from a fitted network, parents before children."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.functions.draws import uniform
-from tallynet.operators.counts import CountTable, value_counts
+from tallynet.operators.aliases import alias_tables, drawn_code, drawn_slot
+from tallynet.operators.counts import CountTable
 from tallynet.operators.joins import lookup
 from tallynet.operators.network import Network, family_counts
-from tallynet.workspace import measure, scratch_table, task_count
+from tallynet.operators.observations import variable_columns
+from tallynet.workspace import Measured, measure, release, scratch_table, task_count
+
+
+def sampling_tables(counts: CountTable, nodes: DataFrame) -> DataFrame:
+    """The :func:`alias_tables` of each ``node_idx`` given its ``parent_values``, and overall where those are null."""
+    if counts.by:
+        raise ValueError("drawing needs an ungrouped count table")
+    contexts = F.explode(F.array("parent_values", F.lit(None))).alias("parent_values")
+    both = family_counts(counts, nodes).select("node_idx", contexts, "code", "n")
+    cells = both.groupBy("node_idx", "parent_values", "code").agg(F.sum("n").alias("n"))
+    return alias_tables(cells, ["node_idx", "parent_values"])
 
 
 def draw_assignments(counts: CountTable, nodes: DataFrame, draws: int, seed: int = 0) -> DataFrame:
-    """``(draw_id, f0, f1, ...)``: independent draws under the tables that ``counts`` gives the graph ``nodes``.
+    """:func:`draw_from_tables` under the tables that ``counts`` gives the graph ``nodes``."""
+    network = Network.from_nodes(nodes, counts.width)
+    return draw_from_tables(sampling_tables(counts, nodes), network, draws, seed)
+
+
+def draw_from_tables(tables: DataFrame, network: Network, draws: int, seed: int = 0) -> DataFrame:
+    """``(draw_id, f0, f1, ...)``: independent draws from :func:`sampling_tables`.
 
     Where no observation has the values drawn for a node's parents, the node follows its overall shares. A draw
-    depends only on the seed, its number and the counts. Without observations there is nothing to draw.
+    depends only on the seed, its number and the tables. From empty tables there is nothing to draw.
     """
-    if draws < 0 or counts.by:
-        raise ValueError("drawing needs an ungrouped count table, and a number of draws that is not negative")
-    spark, network = counts.frame.sparkSession, Network.from_nodes(nodes, counts.width)
-    conditional = measure(_ladders(family_counts(counts, nodes), "node_idx", "parent_values"))
-    overall = _ladders(value_counts(counts), "variable")
-    fallbacks = overall.agg(F.expr("sort_array(collect_list(struct(variable, ladder))).ladder")).scalar()
-
-    rows = spark.range(0, draws if counts.total else 0, 1, task_count(spark)).toDF("draw_id")
-    for node in network.order():
-        if not network.parents[node]:
-            rows = _with_code(rows, node, F.get(fallbacks, node), seed)
-            continue
-        table = conditional.where(F.col("node_idx") == node).select("parent_values", "ladder")
-        table = table if table.fits_broadcast else measure(table.frame)
-        placed = lookup(rows.withColumn("parent_values", network.parent_values(node)), table, ["parent_values"], "left")
-        rows = _with_code(placed, node, F.coalesce("ladder", F.get(fallbacks, node)), seed).drop("parent_values")
-        if not table.fits_broadcast:
+    if draws < 0:
+        raise ValueError(f"the number of draws cannot be {draws}")
+    overall = (F.expr(f"count_if(node_idx = {node} AND parent_values IS NULL)") for node in range(network.width))
+    spark, stored, steps = tables.sparkSession, measure(tables, sizes=F.array(*overall)), []
+
+    def attached(rows: DataFrame, entries: Measured, keys: list[str]) -> DataFrame:
+        entries = entries if entries.fits_broadcast else measure(entries.frame)
+        rows = lookup(rows, entries, keys, "left")
+        if not entries.fits_broadcast:
             # A shuffled lookup reads its rows twice, which must not repeat all the earlier joins.
             rows = scratch_table(rows)
-    return rows.select("draw_id", *counts.variables)
-
-
-def _with_code(rows: DataFrame, node: int, ladder: Column, seed: int) -> DataFrame:
-    ready = rows.withColumns({"ladder": ladder, "level": uniform(seed, "draw_id", F.lit(node))})
-    return ready.selectExpr("*", f"filter(ladder, rung -> rung.top > level)[0].code AS f{node}").drop("ladder", "level")
+            release(*steps)
+            steps[:] = [rows]
+        return rows
 
-
-def _ladders(cells: DataFrame, *keys: str) -> DataFrame:
-    """Per key, one variable's codes in ascending order, each with the share of all codes up to it as ``top``."""
-    group = Window.partitionBy(*keys)
-    rungs = cells.withColumn("top", F.sum("n").over(group.orderBy("code")) / F.sum("n").over(group))
-    return rungs.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("code", "top"))).alias("ladder"))
+    rows = spark.range(0, draws if stored.rows else 0, 1, task_count(spark)).toDF("draw_id")
+    for node in network.order():
+        own, known = stored.where(F.col("node_idx") == node), rows.columns
+        first, second = (uniform(seed, "draw_id", F.lit(2 * node + turn)) for turn in range(2))
+        rows, slots = rows.withColumn("parent_values", network.parent_values(node)), F.lit(stored.metrics["sizes"][node])
+        if network.parents[node]:
+            rows = attached(rows, own.where("slot = 0").select("parent_values", "slots"), ["parent_values"])
+            rows = rows.withColumn("parent_values", F.expr("if(slots IS NULL, NULL, parent_values)"))
+            slots = F.coalesce("slots", slots)
+        entries = own.select("parent_values", "slot", "code", "share", "alias")
+        rows = attached(rows.withColumn("slot", drawn_slot(slots, first)), entries, ["parent_values", "slot"])
+        rows = rows.select(*known, drawn_code(second).alias(f"f{node}"))
+    return rows.select("draw_id", *variable_columns(network.width))
