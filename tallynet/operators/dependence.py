@@ -28,7 +28,7 @@ from tallynet.functions.statistics import (
 from tallynet.operators.counts import CountTable, cardinalities
 from tallynet.operators.joins import for_each, join_on, lookup
 from tallynet.operators.totals import with_rank, with_totals
-from tallynet.workspace import Measured, measure, spread
+from tallynet.workspace import Measured, checkpoint, measure, spread
 
 TRIM_PERCENT = 5
 SIGNIFICANCE_LEVEL = 0.02
@@ -163,16 +163,22 @@ def dependence_scores(batch: Batch, scale: int = PERCENT_SCALE, smoothing: float
 def trim_outliers(cells: DataFrame, keys: Sequence[str], percent: int = TRIM_PERCENT) -> DataFrame:
     """Drop the ``percent`` of each test's cells that deviate most, lower codes first among ties.
 
-    The remaining cells carry the number ``dropped``.
+    The remaining cells carry the number ``dropped``. Deviations are whole percentages, so counting the cells of each
+    settles all of them but one. Only the cells with that deviation are ranked.
     """
-    deviation = F.abs(F.col("expected") - F.col("actual"))
-    narrow = cells.select(*keys, "context", "code", "expected", "actual")
-    return (
-        with_rank(narrow, keys, [deviation.desc(), "context", "code"])
-        .withColumn("dropped", F.expr(f"group_size * {percent} div 100"))
-        .where("rank > dropped")
-        .drop("rank", "group_size")
+    deviation, level = F.abs(F.col("expected") - F.col("actual")).alias("deviation"), [*keys, "deviation"]
+    columns = [*keys, "context", "code", "expected", "actual"]
+    stored, test = checkpoint(cells.select(*columns, deviation)), Window.partitionBy(*keys)
+    levels = (
+        stored.groupBy(*level)
+        .agg(F.count("*").alias("tied"))
+        .withColumn("dropped", F.call_function("div", F.sum("tied").over(test) * percent, F.lit(100)))
+        .withColumn("spared", F.sum("tied").over(test.orderBy(F.desc("deviation"))) - F.col("dropped"))
     )
+    surviving = measure(levels.where("spared > 0"))
+    whole, split = (lookup(stored, surviving.where(f"spared {sign} tied"), level) for sign in (">=", "<"))
+    last = with_rank(split, keys, [F.desc("context"), F.desc("code")]).where("rank <= spared")
+    return whole.select(*columns, "dropped").union(last.select(*columns, "dropped"))
 
 
 def trimmed_scores(batch: Batch, percent: int = TRIM_PERCENT) -> DataFrame:
@@ -190,7 +196,8 @@ def counted_cells(batch: Batch) -> DataFrame:
 def significance(batch: Batch, level: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """Test counts instead of percentages, and give ``chi``, ``dof``, ``cdf``, ``p_value`` and ``significant``.
 
-    The degrees of freedom are taken to be the test's domain size, which makes the test conservative.
+    The degrees of freedom are taken to be the test's domain size, which makes the test conservative. For p-values
+    that need none, see :mod:`tallynet.operators.permutations`.
     """
     sums = per_test(batch, chi_square(counted_cells(batch), batch.keys))
     tails = {name: F.expr(f"if(tails.{name} < {NEGLIGIBLE_TAIL}D, 0, tails.{name})") for name in ("cdf", "p_value")}
