@@ -2,6 +2,9 @@
 
 An assignment's *rivals* differ from it only in the target. The windows here run over tables with one row
 per assignment, so a window never holds more rows than the target has values.
+
+The product of many factors is too small for a double. Where a table has ``log_probability`` beside ``probability``,
+sums and odds are therefore taken relative to a common scale, and stay right although the probabilities read 0.
 """
 
 from collections.abc import Sequence
@@ -17,6 +20,10 @@ from tallynet.workspace import measure
 
 RIVAL_POOL = 10_000
 TIE_TOLERANCE = 1e-9
+LOGARITHM = "log_probability"
+
+# Scales are powers of e**300. A weight within one such step of its scale leaves ample range for sums and ratios.
+_SCALE_STEP = 300
 
 
 def probability_problem(width: int) -> Column:
@@ -26,26 +33,55 @@ def probability_problem(width: int) -> Column:
 
 
 def marginalize(probabilities: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``(*keep, probability, source_rows)``: all other columns are summed out, and nothing is rescaled."""
-    return probabilities.groupBy(*keep).agg(
-        F.sum("probability").alias("probability"), F.count("*").alias("source_rows")
+    """``(*keep, probability, source_rows)`` and any logarithm: all other columns are summed out, without rescaling."""
+    if LOGARITHM not in probabilities.columns:
+        return probabilities.groupBy(*keep).agg(
+            F.sum("probability").alias("probability"), F.count("*").alias("source_rows")
+        )
+    # Rows of one scale are added on the map side. A group is then left with a few sums, however many rows it had.
+    sums = (
+        _weighted(probabilities.withColumn("_scale", _scale()))
+        .groupBy(*keep, "_scale")
+        .agg(F.sum("_weight").alias("_weight"), F.count("*").alias("source_rows"))
+        .withColumn("_top", F.max("_scale").over(Window.partitionBy(*keep)))
+    )
+    weight = F.sum(F.col("_weight") * F.exp(F.col("_scale") - F.col("_top")))
+    return sums.groupBy(*keep).agg(
+        F.coalesce(weight * F.exp(F.max("_top")), F.lit(0.0)).alias("probability"),
+        F.sum("source_rows").alias("source_rows"),
+        (F.max("_top") + F.log(weight)).alias(LOGARITHM),
     )
 
 
+def _scale() -> Column:
+    """The least multiple of the step that the row's logarithm does not exceed; null for an impossible row."""
+    return _SCALE_STEP * F.ceil(F.coalesce(LOGARITHM, F.log("probability")) / _SCALE_STEP)
+
+
+def _weighted(rows: DataFrame) -> DataFrame:
+    """Add the probability divided by e to the power of ``_scale``. At scale 0 that is the probability, to the digit."""
+    scaled = F.exp(F.coalesce(LOGARITHM, F.log("probability")) - F.col("_scale"))
+    return rows.withColumn("_weight", F.coalesce(F.when(F.col("_scale") != 0, scaled), "probability"))
+
+
 def target_odds(probabilities: DataFrame, given: Sequence[str], target: str) -> DataFrame:
     """Add ``odds``: each row's probability over the total of its rivals.
 
     The rivals below and above the row are summed directly. Subtracting the row from the group's total
     would lose them whenever they are many orders of magnitude smaller.
     """
+    rivals = Window.partitionBy(*given)
+    weighted = probabilities.withColumn("_weight", F.col("probability"))
+    if LOGARITHM in probabilities.columns:
+        weighted = _weighted(probabilities.withColumn("_scale", F.max(_scale()).over(rivals)))
     below, above = (
-        F.sum("probability").over(Window.partitionBy(*given).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+        F.sum("_weight").over(rivals.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
         for order in (F.asc(target), F.desc(target))
     )
     return (
-        probabilities.withColumns({"_below": below, "_above": above})
-        .withColumn("odds", odds(F.col("probability"), F.expr("coalesce(_below + _above, _below, _above)")))
-        .drop("_below", "_above")
+        weighted.withColumns({"_below": below, "_above": above})
+        .withColumn("odds", odds(F.col("_weight"), F.expr("coalesce(_below + _above, _below, _above)")))
+        .drop("_scale", "_weight", "_below", "_above")
     )
 
 
@@ -64,12 +100,15 @@ def score_rows(rows: DataFrame, probabilities: DataFrame, variables: Sequence[st
     The last of the ``variables`` is the target, and those not listed are summed out. An assignment that the table
     lacks has probability 0; its odds are 0, or null if it has no rival of any weight either.
     """
-    *given, target = variables
-    known = measure(target_odds(marginalize(probabilities, variables), given, target).where("probability > 0"))
-    contexts = known.frame.select(*given).distinct().withColumn("_outweighed", F.lit(0.0))
-    scored = lookup(rows, known.select(*variables, "probability", "odds"), variables, "left")
-    completed = lookup(scored, contexts, given, "left").withColumn("odds", F.coalesce("odds", "_outweighed"))
-    return completed.drop("_outweighed").fillna(0.0, ["probability"])
+    # One key for all features keeps the joins of a wide network quick to plan.
+    context, keys = F.array(*variables[:-1]).cast("array<int>"), ["_context", variables[-1]]
+    possible = f"{LOGARITHM} IS NOT NULL" if LOGARITHM in probabilities.columns else "probability > 0"
+    summed = marginalize(probabilities.withColumn("_context", context), keys)
+    known = measure(target_odds(summed, ["_context"], variables[-1]).where(possible))
+    contexts = known.frame.select("_context").distinct().withColumn("_outweighed", F.lit(0.0))
+    scored = lookup(rows.withColumn("_context", context), known.select(*keys, "probability", "odds"), keys, "left")
+    completed = lookup(scored, contexts, ["_context"], "left").withColumn("odds", F.coalesce("odds", "_outweighed"))
+    return completed.drop("_context", "_outweighed").fillna(0.0, ["probability"])
 
 
 def capped_odds(counts: CountTable, pool_size: int = RIVAL_POOL) -> DataFrame:

@@ -85,3 +85,14 @@ def test_merging_early_does_not_change_the_fitted_tables(spark, monkeypatch):
     monkeypatch.setattr(gaps, "FEW_COMPLETIONS", 0)
     tables = gaps.fit_with_missing(frame(spark, rows, "f0 INT, f1 INT, f2 INT, f3 INT"), Network(graph), iterations=2)
     assert_rows(tables, brute_force.expectation_maximisation(rows, graph, iterations=2))
+
+
+def test_logarithms_are_summed_across_any_range(spark):
+    logs = {0: [-2000.0, -2000.0, -9000.0, None], 1: [-2101.0, -2099.0], 2: [None], 3: [-299.5, -300.5]}
+    rows = [(t // 3, t, 0.0 if each is None else math.exp(each), each) for t in logs for each in logs[t]]
+    table = frame(spark, rows, "g INT, t INT, probability DOUBLE, log_probability DOUBLE")
+    scored = odds.target_odds(odds.marginalize(table, ["g", "t"]), ["g"], "t").select("t", "log_probability", "odds")
+    first, second = -2000 + math.log(2), -2100 + math.log(2 * math.cosh(1))
+    alone = (3, -300 + math.log(2 * math.cosh(0.5)), math.inf)
+    expected = [(0, first, math.exp(first - second)), (1, second, math.exp(second - first)), (2, None, 0.0), alone]
+    assert_rows(scored, expected)
