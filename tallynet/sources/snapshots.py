@@ -1,12 +1,16 @@
 """Parquet tables that can be updated while they are read, and that survive a stop in mid-write.
 
 An update writes a new folder ``version=<n>`` and then a small manifest, which names the folders that are
-current. Until the manifest appears, readers see the version before. A table has one writer at a time, and old
-versions are never deleted here.
+current. Until the manifest appears, readers see the version before. A table has one writer at a time.
+
+The newest ``keep`` manifests stay readable, with every folder that they name. After each update, a writer deletes those
+of its own folders that none of them reaches any more. It never deletes what an earlier run wrote:
+:meth:`VersionedTable.unreachable` lists such leftovers for their owner.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,38 +23,93 @@ from tallynet.sources.folders import read_folders, write_folder
 
 _MANIFEST = "_manifest.json"
 _VERSION = "version="
+KEPT_VERSIONS = 8
 
 
 class VersionedTable:
-    """``note`` is any JSON value saved with an update, typically a record of the input that was applied."""
+    """``note`` is any JSON value saved with an update, typically a record of the input that was applied.
+
+    A DataFrame that was read from the table stays valid for ``keep - 1`` further updates; with ``None``, for good.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int | None = KEPT_VERSIONS):
+        if keep is not None and keep < 2:
+            raise ValueError("a table keeps at least two versions, so that an update can be read past")
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self.keep = keep
         self._storage = Storage(spark)
+        self._written: dict[int, set[str]] = {}
 
     @property
     def note(self) -> Any:
         """The note of the last update, or ``None`` for a new table."""
         return self._manifest()["note"]
 
+    def unreachable(self) -> list[str]:
+        """The folders that no kept version needs. An update that is being written is not among them."""
+        manifests, found = self._kept(), []
+        needed = self._needed(manifests)
+        for version in (each for each in self._versions() if manifests and each < manifests[0]["version"]):
+            folder = self._folder(version)
+            if version not in needed:
+                found.append(folder)
+            elif "" not in needed[version]:
+                partitions = {name for name in self._storage.names(folder) if "=" in name}
+                found += [f"{folder}/{name}" for name in partitions - needed[version]]
+        return sorted(found)
+
     def _folder(self, version: int | str) -> str:
         return f"{self.path}/{_VERSION}{version}"
 
-    def _manifest(self) -> dict[str, Any]:
+    def _versions(self) -> list[int]:
         names = self._storage.names(self.path)
-        versions = (int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION))
-        for version in sorted(versions, reverse=True):
-            manifest = f"{self._folder(version)}/{_MANIFEST}"
-            if self._storage.exists(manifest):
-                return json.loads(self._storage.read_text(manifest))
-        return {"version": 0, "folders": {}, "note": None}
-
-    def _publish(self, version: int, folders: dict[str, int], note: Any) -> None:
+        return sorted((int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)), reverse=True)
+
+    def _manifests(self) -> Iterator[dict[str, Any]]:
+        """The published manifests, newest first."""
+        paths = (f"{self._folder(version)}/{_MANIFEST}" for version in self._versions())
+        return (json.loads(self._storage.read_text(path)) for path in paths if self._storage.exists(path))
+
+    def _manifest(self) -> dict[str, Any]:
+        return next(self._manifests(), {"version": 0, "folders": {}, "note": None})
+
+    def _kept(self) -> list[dict[str, Any]]:
+        return list(islice(self._manifests(), self.keep))
+
+    @staticmethod
+    def _named(folders: dict[str, int]) -> set[tuple[int, str]]:
+        """The version and partition of each folder in a manifest. The empty name stands for a whole version."""
+        return {(version, name) for name, version in folders.items()}
+
+    def _needed(self, manifests: list[dict[str, Any]]) -> dict[int, set[str]]:
+        """The versions that hold one of the manifests or something that they name, each with those partitions."""
+        needed = {manifest["version"]: set() for manifest in manifests}
+        for manifest in manifests:
+            for version, name in self._named(manifest["folders"]):
+                needed.setdefault(version, set()).add(name)
+        return needed
+
+    def _publish(self, version: int, folders: dict[str, int], note: Any, written: Iterable[str]) -> None:
         manifest = {"version": version, "folders": folders, "note": note}
         self._storage.publish_text(f"{self._folder(version)}/{_MANIFEST}", json.dumps(manifest))
+        self._written[version] = set(written)
+        if self.keep is not None and len(self._written) > self.keep:
+            self._expire()
+
+    def _expire(self) -> None:
+        """Delete the folders that this writer made and no kept version needs. A stop here only leaves some of them."""
+        needed = self._needed(self._kept())
+        for version in list(self._written):
+            if version not in needed:
+                self._storage.delete(self._folder(version))
+                del self._written[version]
+                continue
+            for name in self._written[version] - needed[version]:
+                self._storage.delete(f"{self._folder(version)}/{name}")
+            self._written[version] &= needed[version]
 
 
 class ChangeLog(VersionedTable):
@@ -67,8 +126,9 @@ class ChangeLog(VersionedTable):
         schema: str,
         resolve: Callable[[DataFrame], DataFrame],
         max_segments: int = 16,
+        keep: int | None = KEPT_VERSIONS,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, keep)
         self.resolve = resolve
         self.max_segments = max_segments
 
@@ -97,14 +157,20 @@ class ChangeLog(VersionedTable):
         version = manifest["version"] + 1
         write_folder(rows.select(self.columns).sortWithinPartitions(self.columns[0]), self._folder(version))
         sizes = manifest["folders"] | {str(version): self._storage.size(self._folder(version))}
-        self._publish(version, sizes, manifest["note"])
+        self._publish(version, sizes, manifest["note"], [""])
+
+    @staticmethod
+    def _named(folders: dict[str, int]) -> set[tuple[int, str]]:
+        return {(int(version), "") for version in folders}
 
 
 class SnapshotTable(VersionedTable):
     """A table whose updates rewrite the partitions that they touch, so that reading needs no further work."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str | None = None):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: str | None = None, keep: int | None = KEPT_VERSIONS
+    ):
+        super().__init__(spark, path, schema, keep)
         self.partition = partition
 
     def read(self) -> DataFrame:
@@ -128,7 +194,7 @@ class SnapshotTable(VersionedTable):
         written = [""]
         if self.partition:
             written = [name for name in self._storage.names(folder) if name.startswith(f"{self.partition}=")]
-        self._publish(version, previous["folders"] | dict.fromkeys(written, version), note)
+        self._publish(version, previous["folders"] | dict.fromkeys(written, version), note, written)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], note: Any) -> None:
         """Insert the rows of ``changes``, replacing stored rows with the same key."""

@@ -1,11 +1,12 @@
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallynet.operators.encoding import FeatureSpec
-from tallynet.sources import folders
+from tallynet.sources import folders, snapshots
 from tallynet.sources.csv_files import RawLayout, csv_writer, read_csv
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.model_files import read_models, save_model
@@ -134,3 +135,45 @@ def test_a_change_log_compacts_small_updates_and_leaves_the_large_segment_alone(
     assert len({Path(path).parent for path in log.changes().inputFiles()}) <= 3
     assert_rows(log.read().where("key <= 1"), [(1, 1), (0, 7), *((-update, 1) for update in range(1, 7))])
     assert log.note == 6
+
+
+def test_disk_stays_bounded_over_a_hundred_updates(spark, out, monkeypatch):
+    def write(rows, folder, _):
+        """Stands in for Spark, which would take a minute."""
+        for part in rows:
+            Path(folder, f"part={part}").mkdir(parents=True)
+            Path(folder, f"part={part}", "data").write_bytes(bytes(1000))
+
+    monkeypatch.setattr(snapshots, "write_folder", write)
+    table, sizes = SnapshotTable(spark, out, "part STRING", "part", keep=3), []
+    for update in range(100):
+        parts = ["cold", 0] if update == 0 else [update % 2]
+        table.commit(SimpleNamespace(select=lambda _: parts), update)
+        sizes.append(len(list(Path(out).rglob("data"))))
+    assert max(sizes) == 5 and len(list(Path(out).iterdir())) == 5
+    assert [path.name for path in Path(out, "version=1").glob("part=*")] == ["part=cold"]
+    assert table.unreachable() == []
+
+
+def test_expiry_spares_recent_readers_and_what_an_earlier_run_wrote(table, monkeypatch):
+    table.commit(changes(table, ("a", 1, 1), ("cold", 1, 9)), 0)
+    later = SnapshotTable(table.spark, table.path, table.schema, "part", keep=2)
+    for update in range(1, 4):
+        before = later.read()
+        later.add(changes(table, ("a", 1, 1)), ["part", "key"], update)
+        assert_rows(before, [("a", 1, update), ("cold", 1, 9)])
+    assert later.unreachable() == [f"{table.path}/version=1/part=a"]
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Storage, "delete", stop)
+        later.add(changes(table, ("a", 1, 1)), ["part", "key"], 4)
+    assert later.note == 4 and later.unreachable()[1:] == [f"{table.path}/version=3"]
+    assert_rows(later.read(), [("a", 1, 5), ("cold", 1, 9)])
+
+
+def test_a_change_log_forgets_the_segments_that_it_has_merged(spark, out):
+    log = ChangeLog(spark, out, "key LONG, n LONG", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2, 2)
+    for update in range(6):
+        log.add(changes(log, (0, 1)), update)
+    assert log.read().collect() == [(0, 6)]
+    assert len(list(Path(out).iterdir())) == 2
