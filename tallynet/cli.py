@@ -15,6 +15,7 @@ from tallynet.operators.encoding import FeatureSpec
 from tallynet.operators.graph import dot_texts, prune_edges
 from tallynet.plans import (
     archive,
+    catalog_stages,
     chosen_models,
     dependence,
     evaluation,
@@ -23,6 +24,7 @@ from tallynet.plans import (
     period_stages,
     predictions,
     probabilities,
+    retraining,
     searches,
     storage,
     topology,
@@ -31,6 +33,7 @@ from tallynet.plans.modes import RunMode
 from tallynet.session import build_session
 from tallynet.sources.csv_files import RawLayout
 from tallynet.sources.model_files import read_models, save_model
+from tallynet.sources.tables import open_table
 from tallynet.streaming import backfills
 
 _JOB_MODULES = (
@@ -46,6 +49,8 @@ _JOB_MODULES = (
     archive,
     local_stages,
     period_stages,
+    catalog_stages,
+    retraining,
     backfills,
 )
 
@@ -85,7 +90,7 @@ def _layout(
     target: str,
     categories: Sequence[str] = (),
     headers: dict | None = None,
-    multiline: bool = False,
+    multiline: bool | None = None,
     **coding: int,
 ) -> RawLayout:
     return RawLayout(FeatureSpec(tuple(features), tuple(categories), **coding), target, headers or {}, multiline)
@@ -121,6 +126,14 @@ def _run_period(spark: SparkSession, arguments: argparse.Namespace) -> None:
     period_stages.run_configured(spark, settings)
 
 
+def _run_catalog(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    catalog_stages.CatalogStages(spark, arguments.out, **dict(arguments.set)).run(arguments.mode)
+
+
+def _test(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    dependence.run_tests(spark, arguments.data, open_table(spark, arguments.tests), arguments.out, arguments.width)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     chosen_models.query_model(spark, arguments.model, arguments.data, arguments.out)
 
@@ -158,13 +171,25 @@ def _parser() -> argparse.ArgumentParser:
     period.add_argument("--config", help="a TOML file with run_mode, root, first_day and last_day")
     period.set_defaults(run=_run_period)
 
+    catalog = commands.add_parser("catalog", help="run stages on catalog tables, with one network per partner")
+    catalog.add_argument("mode", help=f"{', '.join(RunMode)} or all")
+    catalog.add_argument("--out", required=True, help="the folder of the stages' outputs")
+    catalog.set_defaults(run=_run_catalog)
+
+    test = commands.add_parser("test", help="run dependence tests on coded rows of any width")
+    test.add_argument("--tests", required=True, help="a catalog table or Parquet folder of x, set1 and set2")
+    test.add_argument("--data", required=True, help="Parquet rows of features and target")
+    test.add_argument("--out", required=True, help="the folder for scores and invalid tests")
+    test.add_argument("--width", type=int, help="the number of variables; by default that of most rows")
+    test.set_defaults(run=_test)
+
     query = commands.add_parser("query", help="apply a model file to coded rows of any width")
     query.add_argument("--model", required=True, help="the model file or its folder")
     query.add_argument("--data", required=True, help="Parquet rows of features and target")
     query.add_argument("--out", required=True, help="the folder for network and empirical probabilities")
     query.set_defaults(run=_query)
 
-    for command in (job, stage, period):
+    for command in (job, stage, period, catalog):
         command.add_argument("--set", action="append", default=[], type=_option, metavar="NAME=VALUE")
 
     for name, run, purpose in [

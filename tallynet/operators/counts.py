@@ -5,7 +5,7 @@ combined on the map side, and never shuffled; all later work is sized by the dis
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,10 @@ class CountTable:
     def target(self) -> str:
         return self.variables[-1]
 
+    def where(self, condition: Column) -> "CountTable":
+        """Some of the groups. The ranges and sizes remain upper bounds."""
+        return replace(self, frame=self.frame.where(condition))
+
     @cached_property
     def packing(self) -> Packing:
         return Packing.for_ranges(self.ranges)

@@ -27,6 +27,14 @@ def edges(nodes: DataFrame, by: Sequence[str] = ("model_id",)) -> DataFrame:
     )
 
 
+def absent_edges(nodes: DataFrame) -> DataFrame:
+    """For each edge from a lower node that one graph lacks, the test ``(src, x, set1, set2)`` that would add it."""
+    candidates = nodes.selectExpr("*", "explode(array_except(sequence(0, int(node_idx)), parents)) AS src")
+    return candidates.where("src < node_idx").selectExpr(
+        "src", "int(node_idx) AS x", "parents AS set1", "array_append(parents, src) AS set2"
+    )
+
+
 def parent_rows(nodes: DataFrame, *columns: str) -> DataFrame:
     """``(*columns, parent_idx, score)``: one row per edge, and one with nulls per node without parents."""
     return nodes.selectExpr(*columns, "inline_outer(arrays_zip(parents, scores)) AS (parent_idx, score)")

@@ -4,7 +4,7 @@ Stored observations hold ``features ARRAY<INT>`` and ``target INT``. Operators w
 variable instead, named ``f0``, ``f1`` and so on. ``width`` counts the variables; the target is the last.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,9 +68,34 @@ def incomplete_rows(observations: DataFrame, width: int) -> DataFrame:
     return observations.where(~is_complete(width)).withColumn("status", shape_status(width))
 
 
-def check_width(observations: DataFrame, width: int) -> None:
-    """Fail if more rows have some other number of variables than have ``width``. Stray rows do not matter."""
+class WidthMismatch(ValueError):
+    """Some data sets consist wholly of rows of another width. ``found`` gives a width of each, by its label."""
+
+    def __init__(self, found: Mapping[str | None, int], width: int):
+        named = (f"{'' if label is None else f'of {label} '}have {other}" for label, other in sorted(found.items()))
+        super().__init__(f"the rows {' and those '.join(named)} variables, but the model has {width}")
+        self.found = found
+
+
+def other_width(width: int) -> Column:
+    """An aggregate: if there are lists of features but none fits ``width``, the greatest width among them."""
+    variables = F.array_size("features") + 1
+    return F.when(~F.bool_or(variables == width), F.max(variables))
+
+
+def check_width(observations: DataFrame, width: int, by: str | None = None) -> None:
+    """Fail if the rows, or those of some values of ``by``, are wholly of another width: they belong to another model.
+
+    A single row of the right width makes the others merely malformed, however many they are.
+    """
+    widths = observations.groupBy(by or F.lit(None).cast("string")).agg(other_width(width).alias("other"))
+    if found := dict(widths.where("other IS NOT NULL").collect()):
+        raise WidthMismatch(found, width)
+
+
+def usual_width(observations: DataFrame) -> int:
+    """The number of variables that most rows have, the greater among equals."""
     sizes = observations.where("features IS NOT NULL").groupBy((F.array_size("features") + 1).alias("width")).count()
-    for usual, _ in sizes.orderBy(F.desc("count"), F.col("width") != width, "width").take(1):
-        if usual != width:
-            raise ValueError(f"the rows have {usual} variables, but the model has {width}")
+    for width, _ in sizes.orderBy(F.desc("count"), F.desc("width")).take(1):
+        return width
+    raise ValueError("no row has a list of features, so the width must be given")

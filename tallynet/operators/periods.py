@@ -85,3 +85,28 @@ def cross_validate(counts: CountTable, nodes: DataFrame, thresholds: Sequence[fl
             F.expr("sum(log_likelihood) / max(rows) AS mean_log_likelihood"),
         )
     )
+
+
+def later_fits(counts: CountTable, nodes: DataFrame, training: str, later: str) -> DataFrame:
+    """``(model_id, edges, fit)``: each graph's mean log likelihood in the period ``later``.
+
+    Its tables are fitted on the period ``training``, with one more row for each code that either period has.
+    """
+    trained, judged = (F.sum(F.when(F.col("dt") == period, F.col("n")).otherwise(0)) for period in (training, later))
+    node = ["model_id", "node_idx"]
+    cells = checkpoint(
+        family_counts(counts.where(F.col("dt").isin(training, later)), nodes, ["model_id"])
+        .groupBy(*node, "parent_values", "code")
+        .agg(trained.alias("trained"), judged.alias("judged"))
+    )
+    return (
+        lookup(cells, cells.groupBy(*node).agg(F.count_distinct("code").alias("codes")), node)
+        .withColumn("context", F.sum("trained").over(Window.partitionBy(*node, "parent_values")))
+        .groupBy(*node)
+        .agg(
+            F.expr("max(array_size(parent_values)) AS edges"),
+            F.expr("sum(judged * ln((trained + 1) / (context + codes))) / sum(judged) AS fit"),
+        )
+        .groupBy("model_id")
+        .agg(F.sum("edges").cast("int").alias("edges"), F.sum("fit").alias("fit"))
+    )

@@ -1,26 +1,28 @@
 """Jobs that apply a saved model to data that it was not learned from."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallynet.functions.labels import joined
+from tallynet.functions.statistics import reaches
 from tallynet.operators.counts import count_observations, empirical_joint
 from tallynet.operators.encoding import fit_encoder
-from tallynet.operators.graph import PRUNE_THRESHOLD, parent_lists, prune_edges
+from tallynet.operators.graph import PRUNE_THRESHOLD, absent_edges, parent_lists, prune_edges
 from tallynet.operators.network import Network, joint_probability
 from tallynet.operators.observations import pack
-from tallynet.operators.structure import learn_structure
-from tallynet.operators.synthesis import draw_assignments
+from tallynet.operators.structure import EDGE_THRESHOLD, learn_structure
+from tallynet.operators.synthesis import draw_assignments, sampling_tables
+from tallynet.plans.dependence import run_tests
 from tallynet.plans.features import CLICK_FEATURES, click_attributes, coded_clicks
 from tallynet.plans.inputs import (
     HOLDOUT_PERIOD,
-    PLAYERS,
     SEARCH_VARIABLES,
-    SEARCH_WIDTH,
     TRAINING_PERIOD,
-    coded_players,
+    CodedInput,
+    coded_inputs,
     live_model,
     screened_counts,
     search_counts,
@@ -40,7 +42,7 @@ def query_model(spark: SparkSession, model: str, observations: str, out: str) ->
 
     Nodes match variables by position. The folders ``network``, ``empirical`` and ``quarantine`` under ``out`` are
     overwritten, unless the graph is unsound or has another width than the data. Returns what was stored, as
-    ``(features, probability, empirical)``.
+    ``(features, probability, empirical)``; a wide network also has its ``log_probability``.
     """
     storage = Storage(spark)
     nodes = read_models(spark, storage.require(model))
@@ -54,24 +56,45 @@ def query_model(spark: SparkSession, model: str, observations: str, out: str) ->
     return network.join(empirical.withColumnRenamed("probability", "empirical"), "features")
 
 
+def _with_newest_models(spark: SparkSession, data_dir: str, out: str) -> Iterator[tuple[CodedInput, int, str]]:
+    """Each input that an archived model fits, with the newest such model's id and a folder that holds them both."""
+    nodes, runs = read_table(spark, data_dir, "model_nodes"), read_table(spark, data_dir, "model_runs")
+    for coded in coded_inputs(spark, data_dir):
+        fitting = runs.join(parent_lists(nodes, len(coded.variables)), "model_id", "left_semi")
+        for newest in fitting.orderBy(F.desc("dt"), F.desc("saved_at"), F.desc("model_id")).take(1):
+            folder = f"{out}/{coded.name}"
+            save_model(nodes.where(F.col("model_id") == newest.model_id).distinct(), f"{folder}/model")
+            write_folder(coded.rows, f"{folder}/input")
+            yield coded, newest.model_id, folder
+
+
 def query_chosen_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Query the searches and the players, each with the newest archived model that has its width."""
     out = output_folder(spark, out_dir, "query_chosen_model")
-    nodes, runs = read_table(spark, data_dir, "model_nodes"), read_table(spark, data_dir, "model_runs")
-    inputs = {
-        "searches": (read_table(spark, data_dir, "observations").select("features", "target"), SEARCH_WIDTH),
-        "players": (coded_players(spark, data_dir), len(PLAYERS.variables)),
-    }
     columns = "input_name STRING, model_id BIGINT, assignment STRING, probability DOUBLE, empirical DOUBLE"
     reports = [spark.createDataFrame([], columns).limit(0)]
-    for name, (rows, width) in inputs.items():
-        fitting = runs.join(parent_lists(nodes, width), "model_id", "left_semi")
-        for newest in fitting.orderBy(F.desc("dt"), F.desc("saved_at"), F.desc("model_id")).take(1):
-            save_model(nodes.where(F.col("model_id") == newest.model_id).distinct(), f"{out}/{name}/model")
-            write_folder(rows, f"{out}/{name}/input")
-            result = query_model(spark, f"{out}/{name}/model", f"{out}/{name}/input", f"{out}/{name}")
-            labels = F.lit(name), F.lit(newest.model_id), joined("features")
-            reports.append(result.select(*labels, "probability", "empirical"))
+    for coded, model_id, folder in _with_newest_models(spark, data_dir, out):
+        result = query_model(spark, f"{folder}/model", f"{folder}/input", folder)
+        labels = F.lit(coded.name), F.lit(model_id), joined("features")
+        reports.append(result.select(*labels, "probability", "empirical"))
+    return reduce(DataFrame.union, reports)
+
+
+def find_missing_edges(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = EDGE_THRESHOLD
+) -> DataFrame:
+    """Test every edge that the newest archived models lack, given the child's parents, on the data of their width.
+
+    ``missing`` marks the edges that score at least the ``threshold``, so that the learner would want them.
+    """
+    out = output_folder(spark, out_dir, "find_missing_edges")
+    results = "cells BIGINT, chi DOUBLE, domain_size DOUBLE, score DOUBLE, missing BOOLEAN"
+    reports = [spark.createDataFrame([], f"input_name STRING, model_id BIGINT, src INT, dst INT, {results}").limit(0)]
+    for coded, model_id, folder in _with_newest_models(spark, data_dir, out):
+        tests = absent_edges(read_models(spark, f"{folder}/model"))
+        scores = run_tests(spark, f"{folder}/input", tests, folder, len(coded.variables))
+        edge, missing = (F.lit(coded.name), F.lit(model_id), "src", "x"), reaches(F.col("score"), threshold)
+        reports.append(scores.select(*edge, "cells", "chi", "domain_size", "score", missing))
     return reduce(DataFrame.union, reports)
 
 
@@ -134,3 +157,15 @@ def draw_from_network(
     drawn = draw_assignments(counts, live_model(spark, data_dir), counts.total if draws is None else draws, seed)
     stored = store(pack(drawn, counts.variables), f"{output_folder(spark, out_dir, 'draw_from_network')}/observations")
     return stored.select("draw_id", joined(F.array_append("features", F.col("target"))).alias("assignment"))
+
+
+def export_sampling_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the live network as alias tables, from which others can draw synthetic searches without the real ones.
+
+    A node takes one of the ``slots`` of its ``parent_values`` at random, then that slot's ``code`` with the probability
+    ``share`` and otherwise its ``alias``. Null parent values stand for those that no search has.
+    """
+    out, nodes = output_folder(spark, out_dir, "export_sampling_tables"), live_model(spark, data_dir)
+    save_model(nodes, f"{out}/model")
+    stored = store(sampling_tables(search_counts(spark, data_dir), nodes), f"{out}/tables")
+    return stored.withColumn("parent_values", joined("parent_values"))

@@ -7,13 +7,18 @@ from tallynet.functions.labels import joined
 from tallynet.functions.statistics import chi_term, reaches
 from tallynet.operators import dependence, unseen
 from tallynet.operators.dependence import Batch, cell_codes, check_requests, valid_requests
+from tallynet.operators.joins import lookup
 from tallynet.operators.network import family_counts
+from tallynet.operators.observations import usual_width
+from tallynet.operators.permutations import PERMUTATIONS, permutation_tests
 from tallynet.operators.structure import EDGE_THRESHOLD
-from tallynet.plans.inputs import SEARCH_WIDTH, live_model, search_counts, uncombined_players
+from tallynet.plans.inputs import SEARCH_WIDTH, live_model, screened_counts, search_counts, uncombined_players
 from tallynet.sources.cell_dumps import dump_cells
-from tallynet.sources.folders import write_folder
+from tallynet.sources.filesystem import Storage
+from tallynet.sources.folders import store, write_folder
+from tallynet.sources.schemas import check_observations
 from tallynet.sources.tables import read_table
-from tallynet.workspace import output_folder
+from tallynet.workspace import checkpoint, output_folder
 
 
 def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +30,28 @@ def _requested_batch(spark: SparkSession, data_dir: str) -> Batch:
     return Batch(search_counts(spark, data_dir), requests)
 
 
+def run_tests(
+    spark: SparkSession, observations: str, tests: DataFrame, out: str, width: int | None = None
+) -> DataFrame:
+    """Score the ``tests`` ``(x, set1, set2)`` on the coded Parquet rows in ``observations``, of any width.
+
+    Variables go by position. Their number is ``width``, by default that of most rows. The folders ``scores``,
+    ``invalid_tests`` and ``quarantine`` under ``out`` are overwritten. Returns the stored scores: each valid test with
+    all its columns, then ``cells``, ``actual_sum``, ``chi``, ``domain_size`` and ``score``. Equal tests run once.
+    """
+    rows = check_observations(spark.read.parquet(Storage(spark).require(observations)))
+    width = width or usual_width(rows)
+    checked = checkpoint(check_requests(tests, width))
+    counts = screened_counts(rows, width, f"{out}/quarantine", refuse=False)
+    write_folder(checked.where("problem IS NOT NULL"), f"{out}/invalid_tests")
+
+    test, results = ["x", "set1", "set2"], ["cells", "actual_sum", "chi", "domain_size", "score"]
+    narrowed = {name: F.col(name).cast("int" if name == "x" else "array<int>") for name in test}
+    valid = checked.where("problem IS NULL").drop("problem", *results).withColumns(narrowed)
+    batch = Batch(counts, valid.select(test).distinct().withColumn("test_id", F.monotonically_increasing_id()))
+    return store(lookup(valid, dependence.dependence_scores(batch).select(*test, *results), test), f"{out}/scores")
+
+
 def dependence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every requested test its smoothed chi-square sum and normalised score; invalid ones get nulls."""
     requests = _checked_requests(spark, data_dir).select("test_id", F.col("problem").isNull().alias("valid"))
@@ -90,6 +117,18 @@ def chi_square_significance(
     return dependence.significance(_requested_batch(spark, data_dir), level)
 
 
+def permutation_significance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    permutations: int = PERMUTATIONS,
+    seed: int = 0,
+    level: float = dependence.SIGNIFICANCE_LEVEL,
+) -> DataFrame:
+    """Test each request against random tables with its own margins, for p-values that hold even for sparse cells."""
+    return permutation_tests(_requested_batch(spark, data_dir), permutations, seed, level)
+
+
 def pairwise_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all pairs of the player table's variables for dependence before the long graph search."""
     return dependence.pairwise_dependence(uncombined_players(spark, data_dir))

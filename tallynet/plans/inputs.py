@@ -1,13 +1,14 @@
 """The data sets that the jobs are set up for: coded hotel searches and a wide table of player statistics."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallynet.functions.labels import joined
 from tallynet.operators.counts import CountTable, count_observations, uncombined_counts
-from tallynet.operators.encoding import FeatureSpec, encode_table
+from tallynet.operators.encoding import FeatureSpec, encode, encode_table, fit_encoder, target_code
 from tallynet.operators.network import Network
 from tallynet.operators.observations import check_width, complete_rows, incomplete_rows, variable_columns
 from tallynet.sources.csv_files import RawLayout
@@ -54,7 +55,6 @@ PLAYERS = RawLayout(
         "Collage": "college",
         "MIN": "mins",
     },
-    multiline=True,
 )
 NEW_SEASON = "2022-23"
 
@@ -80,13 +80,15 @@ def stored_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_observations(FolderTables(spark, data_dir).required("observations"))
 
 
-def screened_counts(observations: DataFrame, width: int, quarantine: str) -> CountTable:
-    """Count the complete observations, and write the others to the folder ``quarantine``.
+def screened_counts(
+    observations: DataFrame, width: int, quarantine: str, by: Sequence[str] = (), refuse: bool = True
+) -> CountTable:
+    """Count the complete observations, and write the others, however many, to the folder ``quarantine``.
 
-    Data of another width is refused before anything is written. Clean data is read only once.
+    With ``refuse``, data wholly of another width is an error before anything is written. Clean data is read only once.
     """
-    counts, rows = count_observations(observations, width), observations.count()
-    if 2 * counts.total < rows:
+    counts, rows = count_observations(observations, width, by), observations.count()
+    if refuse and rows and not counts.total:
         check_width(observations, width)
     write_folder(incomplete_rows(observations if counts.total < rows else observations.limit(0), width), quarantine)
     return counts
@@ -126,3 +128,21 @@ def player_counts(spark: SparkSession, data_dir: str) -> CountTable:
 def uncombined_players(spark: SparkSession, data_dir: str) -> CountTable:
     """The coded players for operators that sum over them just once or twice."""
     return uncombined_counts(_coding_of_players(spark, data_dir), len(PLAYERS.variables))
+
+
+class CodedInput(NamedTuple):
+    """Rows of ``features`` and ``target``, some of them perhaps incomplete, and the names of their variables."""
+
+    name: str
+    rows: DataFrame
+    variables: Sequence[str]
+
+
+def coded_inputs(spark: SparkSession, data_dir: str) -> list[CodedInput]:
+    """The searches and the players, for jobs that treat data of any width alike."""
+    searches, raw = read_table(spark, data_dir, "observations"), players(spark, data_dir)
+    coded = encode(raw, fit_encoder(raw, PLAYERS.features)).withColumn("target", target_code(PLAYERS.target))
+    return [
+        CodedInput("searches", searches.select("features", "target"), SEARCH_VARIABLES),
+        CodedInput("players", checkpoint(coded.select("features", "target")), PLAYERS.variables),
+    ]

@@ -42,7 +42,8 @@ class LocalStages:
     Further paths let the stages work on other data than their own. ``encoder`` is a saved encoder to code the CSV
     with. ``model`` is the model file to query, such as a pruned one, and ``prediction_input`` the coded rows that
     both kinds of probability are computed from. ``holdout`` holds coded rows that validation scores one by one.
-    ``with_cells`` makes learning write the cells of its tests to ``<out>/cells``.
+    ``with_cells`` makes learning write the cells of its tests to ``<out>/cells``, and ``zero_cells`` makes it count
+    plausible combinations that never occur as evidence.
     """
 
     spark: SparkSession
@@ -58,6 +59,7 @@ class LocalStages:
     prediction_input: str | None = None
     holdout: str | None = None
     with_cells: bool = False
+    zero_cells: bool = False
 
     def run(self, mode: str | None) -> None:
         """Run the one stage that ``mode`` names."""
@@ -91,7 +93,8 @@ class LocalStages:
             save_encoder(used, f"{out}/encoder")
 
     def _build_topology(self) -> None:
-        learn_model(self._counts(), self.layout.variables, self.out_dir, self.threshold, self.with_cells)
+        names = self.layout.variables
+        learn_model(self._counts(), names, self.out_dir, self.threshold, self.with_cells, self.zero_cells)
 
     def _query_network(self) -> None:
         model = self._input("model", self.model)

@@ -1,6 +1,6 @@
 """Where the period stages get their observations: from a coded table, or from raw CSV files in dated folders."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallynet.operators.encoding import Encoder, encode, fit_encoder, target_code
+from tallynet.operators.observations import WidthMismatch, other_width
 from tallynet.sources.csv_files import RawLayout
 from tallynet.sources.encoders import load_encoder, save_encoder
 from tallynet.sources.filesystem import Storage
@@ -21,21 +22,27 @@ ALL_REGIONS = "all"
 
 @dataclass(frozen=True)
 class CodedSource:
-    """The table ``observations`` in a folder."""
+    """The table ``observations`` in a folder, whose rows should have ``width`` variables."""
 
     spark: SparkSession
     folder: str
+    width: int
 
-    def versions(self, periods: Sequence[str]) -> dict[str, str]:
-        """A checksum for each of the periods that has rows. It changes when rows arrive or are corrected."""
+    def versions(self, periods: Sequence[str]) -> dict[str, dict]:
+        """For each of the periods that has rows, a ``checksum`` that changes with them, and their ``other_width``."""
         table = FolderTables(self.spark, self.folder).optional("observations")
         if table is None:
             return {}
-        checksum = F.expr("concat_ws(':', count(*), sum(bigint(hash(dest, features, target))))")
-        return dict(in_periods(check_observations(table), periods).groupBy("dt").agg(checksum).collect())
+        checksum = F.expr("concat_ws(':', count(*), sum(bigint(hash(dest, features, target)))) AS checksum")
+        facts = F.struct(checksum, other_width(self.width).alias("other_width"))
+        found = in_periods(check_observations(table), periods).groupBy("dt").agg(facts).collect()
+        return {period: version.asDict() for period, version in found}
 
-    def observations(self, periods: Sequence[str]) -> DataFrame:
-        return in_periods(FolderTables(self.spark, self.folder).required("observations"), periods)
+    def observations(self, periods: Mapping[str, dict]) -> DataFrame:
+        """The rows of some periods, which are given with their :meth:`versions`."""
+        if found := {period: version["other_width"] for period, version in periods.items() if version["other_width"]}:
+            raise WidthMismatch(found, self.width)
+        return in_periods(FolderTables(self.spark, self.folder).required("observations"), list(periods))
 
 
 @dataclass(frozen=True)
@@ -65,7 +72,7 @@ class CsvSource:
 
         return {period: stamp(period) for period in periods if has_rows(self._raw(period))}
 
-    def observations(self, periods: Sequence[str]) -> DataFrame:
+    def observations(self, periods: Collection[str]) -> DataFrame:
         return reduce(DataFrame.union, map(self._coded, periods))
 
     def _raw(self, period: str) -> str:

@@ -10,7 +10,7 @@ A finished folder has a marker with a version of its own, and with the settings
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallynet.operators.counts import CountTable, count_observations, empirical_joint
 from tallynet.operators.network import Network, check_graphs, joint_probability
-from tallynet.operators.observations import check_width, incomplete_rows, is_complete
+from tallynet.operators.observations import WidthMismatch, check_width, incomplete_rows, is_complete
 from tallynet.operators.periods import period_labels
 from tallynet.operators.sampling import sample_counts
 from tallynet.operators.structure import EDGE_THRESHOLD, learn_structure
@@ -48,12 +48,15 @@ _SCHEMAS = {
 
 @dataclass(frozen=True)
 class _Stage:
-    """``versions`` identifies the inputs of each period that has any; ``settings`` names the fields that matter."""
+    """``versions`` identifies the inputs of each period that has any; ``settings`` names the fields that matter.
+
+    ``compute`` is given the periods to compute, each with the version of its inputs.
+    """
 
     output: str
     versions: Callable[[Sequence[str]], Mapping[str, Any]]
     settings: tuple[str, ...]
-    compute: Callable[[Sequence[str]], DataFrame]
+    compute: Callable[[Mapping[str, Any]], DataFrame]
     file_format: str = "parquet"
 
 
@@ -77,6 +80,7 @@ class PeriodStages:
     training: str | None = None
     model: str | None = None
     threshold: float = EDGE_THRESHOLD
+    zero_cells: bool = False
     sample_rate: float = 1.0
     seed: int = 0
     noise: Sequence[int] = (0,)
@@ -85,7 +89,8 @@ class PeriodStages:
         """Run one stage. With ``resume``, skip the periods that it finished with the same settings and inputs.
 
         A period or a region without source rows is refused. A finished period whose source has since been removed
-        still counts as finished.
+        still counts as finished. A period wholly of another width keeps its earlier output and holds up no other: the
+        :class:`WidthMismatch` that names it is raised once the others are done.
         """
         mode = RunMode.parse(mode)
         if mode == RunMode.FEATURES and self.layout and self.training in periods and len(periods) > 1:
@@ -105,16 +110,23 @@ class PeriodStages:
             raise FileNotFoundError(f"the source {self.source or self.root} has no rows for the periods {absent}")
         if not pending:
             return
-        output = f"{self.root}/{stage.output}"
-        replace_periods(stage.compute(pending), output, pending, self._region_of(stage.output), stage.file_format)
+        try:
+            rows = stage.compute({period: versions[period] for period in pending})
+        except WidthMismatch as mismatch:
+            if others := [period for period in pending if period not in mismatch.found]:
+                self.run(mode, others, resume)
+            raise
+        replace_periods(rows, f"{self.root}/{stage.output}", pending, self._region_of(stage.output), stage.file_format)
         for period in pending:
             marker = {"version": uuid.uuid4().hex, "settings": settings, "inputs": versions[period]}
             Storage(self.spark).publish_text(f"{self._folder(stage.output, period)}/{_FINISHED}", json.dumps(marker))
 
-    def read(self, name: str, periods: Sequence[str]) -> DataFrame:
+    def read(self, name: str, periods: Collection[str]) -> DataFrame:
         """What a stage stored as Parquet for the periods."""
         folders = [folder for period in periods if Storage(self.spark).exists(folder := self._folder(name, period))]
-        return read_folders(self.spark, f"{_SCHEMAS[name]}, dt STRING, dest STRING", f"{self.root}/{name}", folders)
+        logged = name == "probabilities" and len(self.variables) > probabilities.WIDEST_WITHOUT_UNDERFLOW
+        schema = f"{_SCHEMAS[name]}, {'log_probability DOUBLE, ' * logged}dt STRING, dest STRING"
+        return read_folders(self.spark, schema, f"{self.root}/{name}", folders)
 
     def _stages(self) -> dict[RunMode, _Stage]:
         features = self._reading("features")
@@ -124,7 +136,7 @@ class PeriodStages:
             validated = self._reading("features", path=self._folder("probabilities", self.training))
         return {
             RunMode.FEATURES: _Stage("features", self._source.versions, ("names", "layout"), self._extract_features),
-            RunMode.TOPOLOGY: _Stage("model", features, ("threshold",), self._build_topology, "json"),
+            RunMode.TOPOLOGY: _Stage("model", features, ("threshold", "zero_cells"), self._build_topology, "json"),
             RunMode.NETWORK: _Stage("probabilities", queried, ("model", "sample_rate", "seed"), self._query_network),
             RunMode.EMPIRICAL: _Stage("empirical", features, (), self._empirical_joint),
             RunMode.VALIDATION: _Stage("scores", validated, ("training", "noise"), self._validate),
@@ -154,10 +166,10 @@ class PeriodStages:
         folder = self.source or self.root
         if self.layout:
             return CsvSource(self.spark, folder, self.layout, f"{self.root}/encoder", self.training)
-        return CodedSource(self.spark, folder)
+        return CodedSource(self.spark, folder, len(self.variables))
 
     @property
-    def _variables(self) -> Sequence[str]:
+    def variables(self) -> Sequence[str]:
         return self.layout.variables if self.layout else self.names
 
     def _region_of(self, name: str) -> str | None:
@@ -166,7 +178,7 @@ class PeriodStages:
     def _folder(self, name: str, period: str) -> str:
         return period_folder(f"{self.root}/{name}", period, self._region_of(name))
 
-    def _features(self, periods: Sequence[str], region: str) -> DataFrame:
+    def _features(self, periods: Collection[str], region: str) -> DataFrame:
         """The stored observations of a region, which must have had rows, even if only incomplete ones."""
         rows = self.read("features", periods)
         if region == ALL_REGIONS:
@@ -176,25 +188,24 @@ class PeriodStages:
             raise ValueError(f"the region {region!r} has no rows in the periods {lacking}")
         return in_periods(rows, periods, region)
 
-    def _counts(self, periods: Sequence[str], region: str) -> CountTable:
+    def _counts(self, periods: Collection[str], region: str) -> CountTable:
         rows = self._features(periods, region)
-        counts = count_observations(rows, len(self._variables), ["dt"])
-        if 2 * counts.total < rows.count():
-            check_width(rows, len(self._variables))
+        counts = count_observations(rows, len(self.variables), ["dt"])
+        if uncounted := sorted(set(periods) - set(period_labels(counts.frame))):
+            check_width(in_periods(rows, uncounted), counts.width, "dt")
         return counts
 
-    def _extract_features(self, periods: Sequence[str]) -> DataFrame:
-        observations, width = self._source.observations(periods), len(self._variables)
-        check_width(observations, width)
+    def _extract_features(self, periods: Mapping[str, Any]) -> DataFrame:
+        observations, width = self._source.observations(periods), len(self.variables)
         replace_periods(incomplete_rows(observations, width), f"{self.root}/quarantine", periods)
         complete = observations.where(is_complete(width))
         return complete.selectExpr("dt", "dest", "CAST(features AS ARRAY<INT>) AS features", "int(target) AS target")
 
-    def _build_topology(self, periods: Sequence[str]) -> DataFrame:
-        nodes = learn_structure(self._counts(periods, ALL_REGIONS), self._variables, self.threshold)
+    def _build_topology(self, periods: Collection[str]) -> DataFrame:
+        nodes = learn_structure(self._counts(periods, ALL_REGIONS), self.variables, self.threshold, self.zero_cells)
         return file_rows(nodes, ["dt"]).repartition("dt").sortWithinPartitions("dt", "_1")
 
-    def _query_network(self, periods: Sequence[str]) -> DataFrame:
+    def _query_network(self, periods: Collection[str]) -> DataFrame:
         sample = sample_counts(self._counts(periods, self.region), self.sample_rate, self.seed)
         if self.model:
             nodes = read_models(self.spark, self.model)
@@ -204,16 +215,16 @@ class PeriodStages:
             check_graphs(nodes, sample)
         return probabilities.stored_form(joint_probability(sample, nodes), sample)
 
-    def _empirical_joint(self, periods: Sequence[str]) -> DataFrame:
+    def _empirical_joint(self, periods: Collection[str]) -> DataFrame:
         counts = self._counts(periods, self.region)
         return probabilities.stored_form(empirical_joint(counts), counts)
 
-    def _validate(self, periods: Sequence[str]) -> DataFrame:
-        width, fitted = len(self._variables), [self.training] if self.training else periods
+    def _validate(self, periods: Collection[str]) -> DataFrame:
+        width, fitted = len(self.variables), [self.training] if self.training else periods
         stored = self.read("probabilities", fitted)
         if self.training:
             holdout = self._features(periods, self.region)
-            check_width(holdout, width)
+            check_width(holdout, width, "dt")
             scores = probabilities.holdout_entries(holdout, stored, width, ["dt"], self.noise)
         else:
             scores = probabilities.scored_entries(stored, width, ["dt"], self.noise)
@@ -237,14 +248,20 @@ def run_configured(spark: SparkSession, settings: Mapping[str, Any]) -> PeriodSt
     else:
         periods = [period_label(options.pop("first_day", None), options.pop("last_day", None))]
     stages = PeriodStages(spark, **options)
+    refused = {}
     for stage in modes:
-        stages.run(stage, periods, resume=mode == ALL_STAGES)
+        try:
+            stages.run(stage, [period for period in periods if period not in refused], resume=mode == ALL_STAGES)
+        except WidthMismatch as mismatch:
+            refused |= mismatch.found
+    if refused:
+        raise WidthMismatch(refused, len(stages.variables))
     return stages
 
 
 def run_period_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn, query and validate every period of the searches, and report the odds beside both probabilities."""
-    periods = period_labels(read_table(spark, data_dir, "observations"))
+    periods = period_labels(read_table(spark, data_dir, "observations").where(is_complete(SEARCH_WIDTH)))
     root = output_folder(spark, out_dir, "run_period_stages")
     stages = run_configured(spark, {"run_mode": ALL_STAGES, "root": root, "source": data_dir, "periods": periods})
     report = probabilities.odds_report(stages.read("scores", periods), ["dt"])

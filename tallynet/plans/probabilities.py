@@ -35,9 +35,17 @@ from tallynet.workspace import output_folder
 LIVE_MODEL = "live"
 NEGLIGIBLE_WEIGHT = 0.000001
 
+# No factor is below 2**-63, so a double holds the product of this many at any number of rows.
+WIDEST_WITHOUT_UNDERFLOW = 16
+
 
 def stored_form(joint: DataFrame, counts: CountTable, *extra: str) -> DataFrame:
-    """Probabilities as the stages store them: ``(*by, features, probability)``, with the target ending the list."""
+    """Probabilities as the stages store them: ``(*by, features, probability)``, with the target ending the list.
+
+    A network so wide that its products could underflow also stores their ``log_probability``.
+    """
+    if counts.width > WIDEST_WITHOUT_UNDERFLOW and odds.LOGARITHM in joint.columns:
+        extra = (odds.LOGARITHM, *extra)
     return pack(joint, counts.variables, split_target=False).select(*counts.by, "features", "probability", *extra)
 
 
@@ -112,7 +120,7 @@ def query_network(
 def empirical_joint(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the observed share of every distinct search, the ground truth that models are compared with."""
     out = output_folder(spark, out_dir, "empirical_joint")
-    counts = screened_counts(stored_searches(spark, data_dir), SEARCH_WIDTH, f"{out}/quarantine")
+    counts = screened_counts(stored_searches(spark, data_dir), SEARCH_WIDTH, f"{out}/quarantine", refuse=False)
     stored = store(stored_form(counting.empirical_joint(counts), counts, "n"), f"{out}/probabilities")
     return stored.select(joined("features").alias("assignment"), "n", "probability")
 

@@ -1,6 +1,7 @@
 """Jobs that learn dependency graphs, and jobs that show how far a learned graph can be trusted."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from tallynet.plans.inputs import (
     PLAYERS,
     SEARCH_VARIABLES,
     SEARCH_WIDTH,
+    coded_inputs,
     player_counts,
     screened_counts,
     search_counts,
@@ -42,15 +44,21 @@ from tallynet.workspace import output_folder
 
 
 def learn_model(
-    counts: CountTable, names: Sequence[str], out: str, threshold: float = EDGE_THRESHOLD, with_cells: bool = False
+    counts: CountTable,
+    names: Sequence[str],
+    out: str,
+    threshold: float = EDGE_THRESHOLD,
+    with_cells: bool = False,
+    zero_cells: bool = False,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Learn one graph and save it in ``<out>/model``; return its nodes as read back, and perhaps its tests' cells.
 
     ``with_cells`` also writes the cells of every test that the search ran to ``<out>/cells``. They are returned as
-    read back, with the ``candidate`` and ``score`` of their test and whether it ``kept`` the edge.
+    read back, with the ``candidate`` and ``score`` of their test and whether it ``kept`` the edge. With ``zero_cells``,
+    plausible combinations that never occur count as evidence, though they are not written.
     """
     check_names(names, counts)
-    state = Elimination(counts, [Search(threshold)]).run()
+    state = Elimination(counts, [Search(threshold)], zero_cells).run()
     model = save_model(learned_nodes(state, names), f"{out}/model")
     if not with_cells:
         return model, None
@@ -68,17 +76,35 @@ def build_topology(
     threshold: float = EDGE_THRESHOLD,
     names: Sequence[str] = SEARCH_VARIABLES,
     with_cells: bool = False,
+    zero_cells: bool = False,
 ) -> DataFrame:
     """Learn the graph of the observations by backward elimination, save it as a model file and list its edges.
 
-    ``names`` has one entry per variable; data of another width is refused, and the earlier model stays.
+    ``names`` has one entry per variable; data wholly of another width is refused, and the earlier model stays.
     """
     out = output_folder(spark, out_dir, "build_topology")
     counts = screened_counts(stored_searches(spark, data_dir), len(names), f"{out}/quarantine")
-    model, _ = learn_model(counts, names, out, threshold, with_cells)
+    model, _ = learn_model(counts, names, out, threshold, with_cells, zero_cells)
     return parent_rows(model, "node_idx", "cardinality")
 
 
+def learn_with_zero_cells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = EDGE_THRESHOLD
+) -> DataFrame:
+    """Learn and save the graphs of the searches and the players with never-seen combinations as evidence.
+
+    Returns the log of all tests. Zero cells are counted rather than listed, so no test is too large.
+    """
+    out, logs = output_folder(spark, out_dir, "learn_with_zero_cells"), []
+    for name, rows, variables in coded_inputs(spark, data_dir):
+        counts = screened_counts(rows, len(variables), f"{out}/{name}/quarantine", refuse=False)
+        state = Elimination(counts, [Search(threshold)], zero_cells=True).run()
+        save_model(learned_nodes(state, variables), f"{out}/{name}/model")
+        logs.append(search_log(state, cell_counts=True).withColumn("input_name", F.lit(name)))
+    log = reduce(DataFrame.union, logs).withColumn("given", joined("given", "-"))
+    return log.select("input_name", "child", "candidate", "given", "observed_cells", "zero_cells", "score", "kept")
+
+
 def dump_learner_cells(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = EDGE_THRESHOLD
 ) -> DataFrame:
@@ -91,22 +117,32 @@ def dump_learner_cells(
 
 
 def build_wide_topology(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = EDGE_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = EDGE_THRESHOLD,
+    zero_cells: bool = False,
 ) -> DataFrame:
     """Learn and save the graph of all 29 variables of the player table."""
     out = output_folder(spark, out_dir, "build_wide_topology")
-    model, _ = learn_model(player_counts(spark, data_dir), PLAYERS.variables, out, threshold)
+    model, _ = learn_model(player_counts(spark, data_dir), PLAYERS.variables, out, threshold, zero_cells=zero_cells)
     return parent_rows(model, "node_idx", "node_name", "cardinality")
 
 
 def build_click_topology(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = EDGE_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = EDGE_THRESHOLD,
+    zero_cells: bool = False,
 ) -> DataFrame:
     """Go from raw partner clicks and hotels to a saved graph: code the clicks, then learn from the stored codes."""
     out = output_folder(spark, out_dir, "build_click_topology")
     coded = extract_click_features(spark, data_dir, out)
     counts = count_assignments(coded, [*SEARCH_VARIABLES[:-1], "target"])
-    model, _ = learn_model(counts, SEARCH_VARIABLES, out, threshold)
+    model, _ = learn_model(counts, SEARCH_VARIABLES, out, threshold, zero_cells=zero_cells)
     return parent_rows(model, "node_idx", "node_name", "cardinality")
 
 
@@ -157,11 +193,16 @@ def resume_topology_build(
 
 
 def topology_by_region(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = EDGE_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = EDGE_THRESHOLD,
+    zero_cells: bool = False,
 ) -> DataFrame:
     """Learn one graph per region in a single search, and save each under ``dest=<region>``."""
     out = output_folder(spark, out_dir, "topology_by_region")
-    nodes = learn_structure(search_counts(spark, data_dir, ["dest"]), SEARCH_VARIABLES, threshold)
+    nodes = learn_structure(search_counts(spark, data_dir, ["dest"]), SEARCH_VARIABLES, threshold, zero_cells)
     return parent_rows(save_models_by(nodes, f"{out}/models", "dest"), "dest", "node_idx")
 
 

@@ -21,6 +21,11 @@ class Storage:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def absolute(self, path: str) -> str:
+        """The full address of a path. A catalog would take a relative one to lie inside its warehouse."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toString()
+
     def require(self, path: str) -> str:
         """The path, if it exists."""
         if not self.exists(path):

@@ -1,7 +1,7 @@
 """Output folders, and the dated layout ``dt=<first day>-<last day>/dest=<region>``."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +62,7 @@ def period_folder(root: str, label: str, region: str | None = None) -> str:
     return "/".join([root, *names])
 
 
-def in_periods(stored: DataFrame, labels: Sequence[str], region: str | None = None) -> DataFrame:
+def in_periods(stored: DataFrame, labels: Collection[str], region: str | None = None) -> DataFrame:
     """The rows whose labels match exactly, never as date ranges. Only their folders are read."""
     rows = stored.where(F.col("dt").isin(*labels))
     return rows if region is None else rows.where(F.col("dest") == region)
@@ -71,7 +71,7 @@ def in_periods(stored: DataFrame, labels: Sequence[str], region: str | None = No
 def replace_periods(
     frame: DataFrame,
     root: str,
-    labels: Sequence[str],
+    labels: Collection[str],
     region: str | None = None,
     file_format: str = "parquet",
     create_empty: bool = True,

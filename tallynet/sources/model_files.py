@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The file format: each key, with its column and type.
 FILE_FIELDS = {
@@ -47,3 +48,14 @@ def save_models_by(nodes: DataFrame, path: str, label: str) -> DataFrame:
     lines = file_rows(nodes, [label]).repartition(label).sortWithinPartitions(label, "_1")
     lines.write.partitionBy(label).json(path, mode="overwrite")
     return read_models(nodes.sparkSession, path, [f"{label} STRING"])
+
+
+def save_named_models(nodes: DataFrame, path: str, key: str) -> None:
+    """Overwrite a folder with one model file for each value of ``key``, which may be any text.
+
+    The lines carry the key, because a folder's name cannot: it may not be empty or long, and may ignore case.
+    """
+    readable = F.regexp_replace(F.left(key, F.lit(40)), "[^A-Za-z0-9]", "_")
+    lines = file_rows(nodes, [key]).withColumn("model", F.concat_ws("-", readable, F.hex(F.xxhash64(key))))
+    arranged = lines.repartition("model").sortWithinPartitions("model", "_1")
+    arranged.write.option("partitionOverwriteMode", "static").partitionBy("model").json(path, mode="overwrite")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallynet.sources.filesystem import Storage
+from tallynet.sources.folders import write_folder
 from tallynet.sources.schemas import TABLE_SCHEMAS
 
 
@@ -39,8 +40,11 @@ class FolderTables(Tables):
         self.root = root
         self.schemas = schemas or {}
 
+    def path(self, name: str) -> str | None:
+        return next(filter(Storage(self.spark).exists, (f"{self.root}/{name}.parquet", f"{self.root}/{name}")), None)
+
     def optional(self, name: str) -> DataFrame | None:
-        path = next(filter(Storage(self.spark).exists, (f"{self.root}/{name}.parquet", f"{self.root}/{name}")), None)
+        path = self.path(name)
         return self.spark.read.load(path, "parquet", self.schemas.get(name)) if path else None
 
     def __str__(self) -> str:
@@ -54,8 +58,11 @@ class CatalogTables(Tables):
         self.spark = spark
         self.database = database
 
+    def qualified(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
+
     def optional(self, name: str) -> DataFrame | None:
-        table = f"`{self.database}`.`{name}`"
+        table = self.qualified(name)
         return self.spark.table(table) if self.spark.catalog.tableExists(table) else None
 
     def create_database(self, location: str) -> None:
@@ -68,7 +75,7 @@ class CatalogTables(Tables):
 
     def register(self, name: str, path: str, schema: StructType | None = None) -> None:
         """Make a Parquet folder known as an external table; the catalog does not own its files."""
-        self.spark.catalog.createTable(f"`{self.database}`.`{name}`", path, "parquet", schema)
+        self.spark.catalog.createTable(self.qualified(name), Storage(self.spark).absolute(path), "parquet", schema)
 
     def __str__(self) -> str:
         return f"the database {self.database}"
@@ -77,3 +84,22 @@ class CatalogTables(Tables):
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A source table with its declared schema."""
     return FolderTables(spark, root, TABLE_SCHEMAS).required(name)
+
+
+def _is_folder(table: str) -> bool:
+    return "/" in table
+
+
+def open_table(spark: SparkSession, table: str) -> DataFrame:
+    """The Parquet folder at ``table`` if that holds a slash, or else the catalog table of that name."""
+    if not (Storage(spark).exists if _is_folder(table) else spark.catalog.tableExists)(table):
+        raise MissingTable(f"the table {table} does not exist")
+    return spark.read.parquet(table) if _is_folder(table) else spark.table(table)
+
+
+def save_table(rows: DataFrame, table: str, location: str) -> None:
+    """Overwrite what :func:`open_table` opens. A catalog table is external, with its files in ``location``."""
+    if _is_folder(table):
+        write_folder(rows, table)
+    else:
+        rows.write.saveAsTable(table, "parquet", "overwrite", path=Storage(rows.sparkSession).absolute(location))

@@ -1,5 +1,7 @@
 import math
+import random
 from collections import Counter
+from fractions import Fraction
 from pathlib import Path
 
 import pytest
@@ -7,12 +9,25 @@ import pytest
 from tallynet.cli import main
 from tallynet.operators.synthesis import draw_assignments
 from tallynet.plans import chosen_models
+from tallynet.plans.chosen_models_sql import ABSENT_EDGE_SCORES
 from tallynet.plans.features_sql import CLICKS_CODED_BY_TRAINING_DAYS
 from tallynet.plans.inputs import HOLDOUT_PERIOD, TRAINING_PERIOD
+from tallynet.plans.probabilities import holdout_entries, scored_entries
+from tallynet.plans.probabilities_sql import TABLE_ENTRIES
 from tallynet.sources.model_files import read_models
 from tests import brute_force
-from tests.examples import CHAIN, CHAIN_GRAPH
-from tests.support import assert_rows, counts_of, files_in, frame, player_rows, search_rows, text, write_model
+from tests.examples import CHAIN, CHAIN_GRAPH, entangled
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    counts_of,
+    files_in,
+    frame,
+    player_rows,
+    search_rows,
+    text,
+    write_model,
+)
 
 CODED = "features ARRAY<INT>, target INT"
 
@@ -91,3 +106,53 @@ def test_unseen_parent_values_fall_back_to_overall_shares_under_any_layout(spark
     drawn = draw_assignments(counts_of(spark, rows), nodes, 200).collect()
     assert {row[1:] for row in drawn} == {*rows, (0, 1, 5), (0, 1, 6), (1, 0, 5), (1, 0, 6)}
     assert_rows(draw_assignments(counts_of(spark, rows[::-1]), nodes, 150), [row for row in drawn if row[0] < 150])
+
+
+def test_the_exported_alias_tables_hold_the_conditional_tables(spark, data_dir, duck):
+    chances = Counter()
+    for row in chosen_models.export_sampling_tables(spark, data_dir).where("parent_values IS NOT NULL").collect():
+        chances[row.node_idx, row.parent_values, row.code] += row.share / row.slots
+        chances[row.node_idx, row.parent_values, row.alias] += (1 - row.share) / row.slots
+    entries = [(*entry[:3], entry[4]) for entry in duck.sql(TABLE_ENTRIES).fetchall()]
+    assert_rows([(*entry, chance) for entry, chance in chances.items()], entries)
+
+
+def test_the_edges_that_the_newest_models_lack_are_scored(spark, data_dir, duck):
+    assert_matches_sql(chosen_models.find_missing_edges(spark, data_dir), duck, ABSENT_EDGE_SCORES)
+
+
+def test_tests_are_judged_against_the_width_of_their_input(spark, tmp_path, out):
+    rows, wide = entangled(7, 200, 45), list(range(44))
+    frame(spark, [*((row[:-1], row[-1]) for row in rows), ([0], 0)], CODED).write.parquet(f"{tmp_path}/data")
+    tests = [(44, [], [30]), (44, [], [30, 30]), (44, wide[1:], wide), (45, [], [0]), (3, [1], [2])]
+    frame(spark, tests, "x LONG, set1 ARRAY<LONG>, set2 ARRAY<LONG>").write.parquet(f"{tmp_path}/tests")
+    main(["test", "--data", f"{tmp_path}/data", "--tests", f"{tmp_path}/tests", "--out", out])
+    narrow, full = (9.0, brute_force.score(rows, 44, [], [30])), (3.0**45, brute_force.score(rows, 44, wide[1:], wide))
+    assert_rows(spark.read.parquet(f"{out}/scores").select("domain_size", "score"), [narrow, narrow, full])
+    problems = spark.read.parquet(f"{out}/invalid_tests").select("problem")
+    assert_rows(problems, [("unknown_variable",), ("set1_outside_set2",)])
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+def test_odds_are_right_for_400_variables_whose_probabilities_underflow(spark, tmp_path, out):
+    draw = random.Random(4)
+    contexts = [tuple(draw.randrange(15) for _ in range(398)) for _ in range(30)]
+    rows = [(draw.randrange(2), *context, draw.randrange(3)) for context in contexts for _ in range(5)]
+    graph, exact = [[]] * 399 + [[0, 1]], dict.fromkeys(rows, Fraction(1))
+    for node, parents in enumerate(graph):
+        n_family, n_parents = brute_force.tally(rows, [*parents, node]), brute_force.tally(rows, parents)
+        for row in exact:
+            exact[row] *= Fraction(n_family[*row[: len(parents)], row[node]], n_parents[row[: len(parents)]])
+    summed, odds = Counter(), {}
+    for row, probability in exact.items():
+        summed[row[1:]] += probability
+    for row, probability in summed.items():
+        rivals = sum(summed[*row[:-1], target] for target in range(3)) - probability
+        odds[row] = float(probability / rivals) if rivals else math.inf
+
+    observations = frame(spark, [(row[:-1], row[-1]) for row in rows], CODED)
+    observations.write.parquet(f"{tmp_path}/data")
+    chosen_models.query_model(spark, write_model(tmp_path / "model.json", graph), f"{tmp_path}/data", out)
+    stored = spark.read.parquet(f"{out}/network")
+    assert_rows(scored_entries(stored, 400), [((row, 0.0), value) for row, value in odds.items()])
+    assert_rows(holdout_entries(observations, stored, 400), [((row[1:], 0.0), odds[row[1:]]) for row in rows])

@@ -43,3 +43,11 @@ def test_significance_gives_both_tails(spark, data_dir, duck):
         assert row.p_value == pytest.approx(upper if upper >= 1e-12 else 0, rel=1e-8, abs=0)
         assert row.cdf == pytest.approx(1 - upper, abs=1e-9)
         assert row.significant == (upper < 0.02)
+
+
+def test_permutations_judge_the_same_sums_as_the_distribution_does(spark, data_dir, duck):
+    rows = dependence.permutation_significance(spark, data_dir, permutations=99).collect()
+    sums = duck.sql(dependence_sql.CHI_SQUARE_OF_COUNTS).fetchall()
+    assert_rows([row[:2] for row in rows], [row[:2] for row in sums])
+    assert all(0.01 <= row.p_value <= 1 and row.significant == (row.p_value < 0.02) for row in rows)
+    assert {row.significant for row in rows} == {True, False}

@@ -110,6 +110,17 @@ def test_absent_and_unsound_inputs_are_refused_before_anything_is_written(spark,
     assert files_in(out) == before
 
 
+def test_each_period_is_judged_alone_however_large_a_malformed_one_is(spark, out, deliver, run):
+    narrow = [row[1:] for row in CHAIN] * 3
+    deliver(narrow)
+    deliver(narrow, "narrow")
+    with pytest.raises(ValueError, match="the rows of narrow have 3 variables, but the model has 4"):
+        run(periods=["narrow", "p"], zero_cells=True)
+    assert spark.read.parquet(f"{out}/scores/dt=p").count() == 8
+    assert spark.read.parquet(f"{out}/quarantine/dt=p").count() == len(narrow)
+    assert not list(Path(out).glob("*/dt=narrow"))
+
+
 def test_a_period_of_only_incomplete_rows_passes(spark, out, deliver, run):
     deliver([(0, 0, 0, None)], "gaps")
     run(periods=["gaps"], region="north")

@@ -29,10 +29,10 @@ def test_the_learned_graph_is_saved_as_one_model_file(spark, data_dir, duck, out
     assert quarantined + len(rows) == scalar(duck, "SELECT count(*) FROM observations")
 
 
-@pytest.mark.parametrize("job", [topology.build_topology, probabilities.query_network, probabilities.empirical_joint])
+@pytest.mark.parametrize("job", [topology.build_topology, probabilities.query_network])
 def test_rows_of_another_width_are_refused_and_the_earlier_output_stays(spark, tmp_path, out, job):
     def deliver(width):
-        rows = [([code] * (width - 1), code) for code in (0, 1, 1)] + [([0] * 8, 0)]
+        rows = [([code] * (width - 1), code) for code in (0, 1, 1)] + [([0], 0)] * 5
         frame(spark, rows, "features ARRAY<INT>, target INT").write.parquet(f"{tmp_path}/observations", "overwrite")
 
     options = {"model": write_model(tmp_path / "model.json", [[]] * 9)} if job is probabilities.query_network else {}
@@ -45,6 +45,29 @@ def test_rows_of_another_width_are_refused_and_the_earlier_output_stays(spark, t
     assert files_in(out) == before
 
 
+def test_the_empirical_joint_quarantines_malformed_rows_however_many_they_are(spark, tmp_path, out):
+    for complete in (2, 0):
+        rows = [([0] * 8, target) for target in range(complete)] + [([0] * 3, 0)] * 7
+        frame(spark, rows, "features ARRAY<INT>, target INT").write.parquet(f"{tmp_path}/observations", "overwrite")
+        joint = probabilities.empirical_joint(spark, str(tmp_path), out)
+        assert_rows(joint, [(text([0] * 8 + [target]), 1, 0.5) for target in range(complete)])
+        assert spark.read.parquet(f"{out}/quarantine").count() == 7
+
+
+def test_zero_cells_are_counted_in_every_test_of_both_inputs(spark, data_dir, duck, out):
+    inputs = {"searches": search_rows(duck), "players": player_rows(duck)}
+    expected = [
+        (name, child, candidate, text(given, "-"), *outcome)
+        for name, rows in inputs.items()
+        for child, candidate, given, *outcome in brute_force.zero_cell_log(rows)
+    ]
+    assert_rows(topology.learn_with_zero_cells(spark, data_dir, out), expected)
+    for name in inputs:
+        saved = [(line["_1"], parent) for line in model_lines(f"{out}/{name}/model") for parent in line["_4"]]
+        assert saved == [row[1:3] for row in expected if row[0] == name and row[-1]]
+        assert spark.read.parquet(f"{out}/{name}/quarantine").count() > 0
+
+
 def test_the_logged_scores_follow_from_the_dumped_cells(spark, data_dir, duck, out):
     rows, dumped = search_rows(duck), defaultdict(list)
     for row in topology.dump_learner_cells(spark, data_dir, out).collect():
