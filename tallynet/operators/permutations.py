@@ -74,12 +74,13 @@ def permutation_tests(
 
     place = F.expr("array_position(blocks.block, block) - 1")
     described = F.struct(F.xxhash64(F.lit(seed), *stratum), "margins", "blocks.n", place, "sizes")
+    is_below = F.col("permuted") < F.col("chi") * (1 - _TIE_TOLERANCE)
     changes = (
         work.select(*keys, "chi", F.posexplode(drawn(described)).alias("permutation", "permuted"))
         .groupBy(*keys, "permutation")
         .agg(F.sum("permuted").alias("permuted"), F.sum("chi").alias("chi"))
         .groupBy(*keys)
-        .agg(F.expr(f"count_if(permuted < chi * {1 - _TIE_TOLERANCE}D) AS below"), F.expr("avg(permuted - chi) AS gain"))
+        .agg(F.count_if(is_below).alias("below"), F.expr("avg(permuted - chi) AS gain"))
     )
     sums = per_test(batch, join_on(cells.groupBy(*keys).agg(F.sum("chi").alias("chi")), changes, keys, "left"))
     p_value = (permutations + 1 - F.col("below")) / (permutations + 1)
@@ -93,7 +94,7 @@ def block_chi(
 ) -> np.ndarray:
     """One block's share of chi under each permutation.
 
-    The stratum has these code ``margins`` and block ``totals``; the block is at ``place`` and has contexts of ``sizes``.
+    The stratum has these code ``margins`` and block ``totals``; the block at ``place`` has contexts of ``sizes``.
     """
     expected = np.floor(np.outer(sizes.astype(float), margins) / margins.sum() + 0.5)
     at_once, sums = max(1, _CELLS_AT_ONCE // max(len(margins), BLOCK_CELLS)), []

@@ -53,7 +53,8 @@ def draw_from_tables(tables: DataFrame, network: Network, draws: int, seed: int
     for node in network.order():
         own, known = stored.where(F.col("node_idx") == node), rows.columns
         first, second = (uniform(seed, "draw_id", F.lit(2 * node + turn)) for turn in range(2))
-        rows, slots = rows.withColumn("parent_values", network.parent_values(node)), F.lit(stored.metrics["sizes"][node])
+        rows = rows.withColumn("parent_values", network.parent_values(node))
+        slots = F.lit(stored.metrics["sizes"][node])
         if network.parents[node]:
             rows = attached(rows, own.where("slot = 0").select("parent_values", "slots"), ["parent_values"])
             rows = rows.withColumn("parent_values", F.expr("if(slots IS NULL, NULL, parent_values)"))

@@ -64,7 +64,8 @@ class Retraining:
             made.append(self._decide(counts, champion, training, period))
             champion = training if made[-1]["promoted"] else champion
         if made:
-            listed = self.spark.range(1, numPartitions=1).select(F.inline(constant(made, f"array<struct<{_DECISION}>>")))
+            new = F.inline(constant(made, f"array<struct<{_DECISION}>>"))
+            listed = self.spark.range(1, numPartitions=1).select(new)
             self.decisions.commit(self.decisions.read().union(listed), {"decided": labels[-1], "champion": champion})
         save_model(self._graph(champion), f"{self.root}/champion")
         return self.decisions.read()

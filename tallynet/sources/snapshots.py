@@ -168,7 +168,12 @@ class SnapshotTable(VersionedTable):
     """A table whose updates rewrite the partitions that they touch, so that reading needs no further work."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: str | None = None, keep: int | None = KEPT_VERSIONS
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str | None = None,
+        keep: int | None = KEPT_VERSIONS,
     ):
         super().__init__(spark, path, schema, keep)
         self.partition = partition

@@ -30,8 +30,8 @@ def test_the_default_layout_keeps_quoted_line_breaks(spark, tmp_path):
     # Both lines of this record have an even number of quotes.
     (tmp_path / "even.csv").write_text('AGE,NOTE,MINS\n5","one\nmore",7"\n')
     raw = RawLayout(FeatureSpec(("age",)), "mins").read(spark, str(tmp_path))
-    expected = [("31", "two\nlines", "12"), ("20", "6'5\" tall", "3"), ("21", 'a "b", c', "4"), ('5"', "one\nmore", '7"')]
-    assert_rows(raw, expected)
+    expected = [("31", "two\nlines", "12"), ("20", "6'5\" tall", "3"), ("21", 'a "b", c', "4")]
+    assert_rows(raw, [*expected, ('5"', "one\nmore", '7"')])
     assert files_with_line_breaks(spark, str(tmp_path)).count() == 2
 
 
