@@ -1,5 +1,9 @@
 """The tables of a corpus, and the key by which results find their way back to a document."""
 
+import uuid
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,18 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn(ROW, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
 
 
+def keeps_all_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For operators that pass columns through: those named like a working column go by another name meanwhile."""
+
+    @wraps(operator)
+    def guarded(docs: DataFrame, *arguments, **options) -> DataFrame:
+        aside = {name: uuid.uuid4().hex for name in docs.columns if name.lower().startswith("_tallynet_")}
+        result = operator(docs.withColumnsRenamed(aside), *arguments, **options)
+        return result.withColumnsRenamed({other: name for name, other in aside.items()})
+
+    return guarded
+
+
 def one_of_each(texts: DataFrame, wanted: Measured, key: str) -> DataFrame:
     """Join each ``wanted`` row to one of the texts with its key, however many copies there are.
 

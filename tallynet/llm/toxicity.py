@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallynet.llm.blocks import map_blocks, share, texts_of
 from tallynet.llm.boosting import Boosting, Isotonic, Trees
+from tallynet.llm.corpus import keeps_all_columns
 from tallynet.llm.lexicon import HITS_THAT_COUNT, choose_lexicons
 from tallynet.llm.toxicity_features import FEATURE_NAMES, STEM_LENGTHS, Vocabulary, toxicity_features
 from tallynet.workspace import Measured, checkpoint, measure, spread
@@ -133,7 +134,12 @@ def _scores(model: Broadcast, name: str, block: pa.RecordBatch) -> dict:
     return {name: model.value.scores(texts_of(block))}
 
 
+@keeps_all_columns
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below the threshold, with all their columns."""
+    """The documents that score below the threshold, with all their columns, whatever those are called.
+
+    A score exactly at the threshold is toxic. Null, empty and long texts are scored as in :func:`score_toxicity`.
+    Rows are independent, so repeats and null ids share the fate of their text; no rows give no rows.
+    """
     name = "_tallynet_toxicity"
     return score_toxicity(docs, model, name=name).where(F.col(name) < threshold).drop(name)
