@@ -25,14 +25,16 @@ _TRANSFORMED = {
 }
 
 
-def judge_quality(docs: DataFrame, tail: float = 1e-5, support: float = 0.75, min_group: int = 30) -> DataFrame:
+def judge_quality(docs: DataFrame, tail: float = 1e-5, support: float = 0.75, prior_vectors: int = 15) -> DataFrame:
     """``doc_id, lang, source``, the :data:`STATISTICS`, ``base_failed, distance, kept`` for every document.
 
     ``base_failed`` marks texts of under 10 words, or with over a fifth of their words in repeated windows. The others
     give each language and source a minimum-covariance-determinant estimate on the ``support`` share of its distinct
     statistic vectors, so copies cannot pose as the norm. A document is kept unless its Mahalanobis ``distance`` is
-    one that only the ``tail`` share of a normal distribution exceeds. A source with under ``min_group`` vectors is
-    judged by its whole language; if that is too small as well, the distance is null and the document is kept.
+    one that only the ``tail`` share of a normal distribution exceeds. A source's estimate is averaged with
+    its language's, and that with the corpus's; with ``prior_vectors`` vectors of its own it counts for half. The same
+    rule thus judges a source of one document and one of a billion. Equal statistics in one group get the same verdict,
+    and a distance exactly at the limit is kept.
 
     A null or empty text has zero counts and fails. A null language or source is a group like any other. Texts of any
     length are measured whole. Repeats and null ids each get their row. Other columns are ignored; no rows give none.
@@ -43,18 +45,11 @@ def judge_quality(docs: DataFrame, tail: float = 1e-5, support: float = 0.75, mi
     vector = {f"x{i}": F.expr(f"if(base_failed, NULL, {formula})") for i, formula in enumerate(_TRANSFORMED)}
     placed = measured.withColumns(vector)
 
-    scopes = F.inline(F.expr("array(struct(false AS pooled, source), struct(true AS pooled, NULL AS source))"))
-    points = scratch_table(placed.where("NOT base_failed").select("lang", scopes, *vector).distinct())
-    fit = RobustFit(["lang", "pooled", "source"], list(_TRANSFORMED.values()), support, min_group)
-    estimates = fit.estimates(points)
-    fitted = [name for name in estimates.frame.columns if name not in fit.keys]
-    for name, scope, keys in (("own", "NOT pooled", ["lang", "source"]), ("pooled", "pooled", ["lang"])):
-        joined = lookup(placed, estimates.where(scope).select(*keys, *fitted), keys, "left")
-        placed = joined.withColumn(name, fit.squared_distance()).drop(*fitted)
-
-    squared = F.coalesce("own", "pooled")
-    kept = ~F.col("base_failed") & F.coalesce(squared <= fit.radius(1 - tail), F.lit(True))
-    return placed.select(*measured.columns, F.sqrt(squared).alias("distance"), kept.alias("kept"))
+    fit = RobustFit(["lang", "source"], list(_TRANSFORMED.values()), support)
+    estimates = fit.estimates(placed.where("NOT base_failed").select(*fit.keys, *vector).distinct(), prior_vectors)
+    judged = lookup(placed, estimates, fit.keys, "left").withColumn("squared", fit.squared_distance())
+    kept = ~F.col("base_failed") & (F.col("squared") <= fit.radius(1 - tail))
+    return judged.select(*measured.columns, F.sqrt("squared").alias("distance"), kept.alias("kept"))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ out, so no group is sorted or held by a task, and the estimates stay in a table.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,30 +34,57 @@ class RobustFit:
     keys: Sequence[str]
     floors: Sequence[float]
     support: float = 0.75
-    min_points: int = 30
-    max_steps: int = 20
 
-    def estimates(self, points: DataFrame) -> Measured:
-        """The keys, ``points``, means ``m<i>`` and Cholesky factor ``l<i>_<j>`` of each group with enough points.
+    def estimates(self, points: DataFrame, prior_points: float = 0) -> Measured:
+        """The keys, ``points``, means ``m<i>`` and Cholesky factor ``l<i>_<j>`` of each group.
 
-        Two starts, the plain moments and the quartiles, are concentrated until no determinant falls by more than
-        2 per cent or ``max_steps`` are done. The better one is refitted on the points inside its 97.5 % ellipsoid.
+        A group's :meth:`least_determinant` is refitted on the points inside its 97.5 % ellipsoid. With
+        ``prior_points``, the keys form a hierarchy. Every leading part of them, the empty one too, is then fitted as
+        well, and each estimate is averaged with the one above it. The weights are the squares of its ``points`` and of
+        ``prior_points``: with a few points, a single far one could otherwise widen the scatter enough to hide in it.
         """
-        by = [*self.keys, "start"]
-        current = measure(self._starts(points), scratch_table)
-        files, fall = 1 + current.rows // _ESTIMATES_PER_FILE, F.max(F.abs(F.col("earlier") - F.col("log_det")))
-        for _ in range(self.max_steps):
-            spent, improved = current, self._concentrated(points, current, by).coalesce(files)
-            current = measure(improved, scratch_table, fall=fall)
-            release(spent.frame)
-            if (current.metrics["fall"] or 0) < _CONVERGED:
-                break
-        fields = [name for name in current.frame.columns if name not in self.keys]
+        if not prior_points:
+            return measure(self._factorised(self._reweighted(points)))
+        # Where a level ignores a key, the key is null.
+        level = F.explode(F.sequence(F.lit(0), F.lit(len(self.keys)))).alias("level")
+        blanked = {key: F.when(F.col("level") > at, F.col(key)) for at, key in enumerate(self.keys)}
+        nested = scratch_table(points.select("*", level).withColumns(blanked).distinct())
+        fitted = measure(replace(self, keys=[*self.keys, "level"])._reweighted(nested))
+        release(nested)
+
+        names = [name for name in fitted.frame.columns if name not in (*self.keys, "level", "points")]
+        shrunk, trust = fitted.frame.where("level = 0"), 1 / (1 + F.pow(prior_points / F.col("points"), 2))
+        for level in range(len(self.keys)):
+            keys = ["level", *self.keys[:level]]
+            above = shrunk.withColumn("level", F.col("level") + 1).select(*keys, F.struct(*names).alias("above"))
+            below = lookup(fitted.frame, replace(fitted, frame=above), keys)
+            blended = {name: trust * F.col(name) + (1 - trust) * F.col("above")[name] for name in names}
+            shrunk = below.withColumns(blended).drop("above")
+        return measure(self._factorised(shrunk.drop("level")))
+
+    def least_determinant(self, points: DataFrame) -> DataFrame:
+        """Each group's estimate from the ``support`` share of its points that has the least scatter.
+
+        Two starts, the plain moments and the quartiles, are each concentrated until a step lowers the determinant by
+        under 2 per cent. The floors bound it from below, so that always happens. The better result counts.
+        """
+        by, falling = [*self.keys, "start"], F.col("earlier") - F.col("log_det") >= _CONVERGED
+        moving = measure(self._starts(points).withColumn("log_det", F.lit(math.inf)), scratch_table)
+        files, finished = 1 + moving.rows // _ESTIMATES_PER_FILE, []
+        while not finished or moving.metrics["falling"]:
+            improved = self._concentrated(points, moving, by).coalesce(files)
+            step = measure(improved, scratch_table, falling=F.count_if(falling))
+            finished.append(step.frame.where(~falling))
+            moving = step.where(falling)
+        fields = [name for name in moving.frame.columns if name not in self.keys]
         least = F.min_by(F.struct(*fields), F.struct(F.round("log_det", 9), "start")).alias("best")
-        best = current.frame.groupBy(*self.keys).agg(least).select(*self.keys, "best.*")
-        inside = lookup(points, best, self.keys).where(self.squared_distance() <= self.radius(_REWEIGHTING_SHARE))
+        return reduce(DataFrame.union, finished).groupBy(*self.keys).agg(least).select(*self.keys, "best.*")
+
+    def _reweighted(self, points: DataFrame) -> DataFrame:
+        placed = lookup(points, self.least_determinant(points), self.keys)
+        inside = placed.where(self.squared_distance() <= self.radius(_REWEIGHTING_SHARE))
         sums = inside.groupBy(*self.keys, "points").agg(*self._sums())
-        return measure(self._factorised(sums, self._consistency(_REWEIGHTING_SHARE), [*self.keys, "points"]))
+        return self._centred(sums, self._consistency(_REWEIGHTING_SHARE), [*self.keys, "points"])
 
     def squared_distance(self) -> Column:
         """The squared Mahalanobis distance of a point that was joined to an estimate, by forward substitution."""
@@ -94,14 +122,14 @@ class RobustFit:
             F.expr(f"percentile(rint(x{i} / {floor / 10}D) * {floor / 10}D, array(0.25, 0.5, 0.75)) AS q{i}")
             for i, floor in enumerate(self.floors)
         ]
-        groups = points.groupBy(*self.keys).agg(*self._sums(), *quartiles).where(F.col("n") >= self.min_points)
+        groups = points.groupBy(*self.keys).agg(*self._sums(), *quartiles)
         as_sums = {"n": "1D"} | {f"s{i}": f"q{i}[1]" for i in range(len(self.floors))}
         for i, j in self._cells():
             as_sums[f"s{i}_{j}"] = f"q{i}[1] * q{j}[1]" + (f" + pow((q{i}[2] - q{i}[0]) / 1.349, 2)" if i == j else "")
         plain, central = ", ".join(as_sums), ", ".join(f"{value} AS {name}" for name, value in as_sums.items())
         both = f"inline(array(struct(0 AS start, {plain}), struct(1 AS start, {central})))"
         starts = groups.selectExpr(*self.keys, "n AS points", both)
-        return self._factorised(starts, 1.0, [*self.keys, "start", "points"])
+        return self._factorised(self._centred(starts, 1.0, [*self.keys, "start", "points"]))
 
     def _concentrated(self, points: DataFrame, current: Measured, by: list[str]) -> DataFrame:
         ring = F.floor(F.log(self.squared_distance() + 1e-3) * _RINGS_PER_LOG_UNIT).alias("ring")
@@ -111,23 +139,24 @@ class RobustFit:
         weighted = rings.selectExpr("*", f"greatest(0, least(1, ({self.support} * points - ({inner})) / n)) AS weight")
         sums = weighted.groupBy(*by).agg(*carried, *(F.expr(f"sum(weight * {s}) AS {s}") for s in self._moments()))
         sums = sums.withColumnRenamed("log_det", "earlier")
-        return self._factorised(sums, self._consistency(self.support), [*by, "points", "earlier"])
+        return self._factorised(self._centred(sums, self._consistency(self.support), [*by, "points", "earlier"]))
+
+    def _centred(self, sums: DataFrame, scale: float, keep: list[str]) -> DataFrame:
+        """The means ``m<i>`` and the scaled covariances ``c<i>_<j>``."""
+        means = (f"s{i} / n AS m{i}" for i in range(len(self.floors)))
+        cells = (f"{scale}D * (s{i}_{j} / n - s{i} / n * (s{j} / n)) AS c{i}_{j}" for i, j in self._cells())
+        return sums.selectExpr(*keep, *means, *cells)
 
-    def _factorised(self, sums: DataFrame, scale: float, keep: list[str]) -> DataFrame:
-        """Means, and the Cholesky factor and log determinant of the scaled covariance, one column of it at a time."""
+    def _factorised(self, frame: DataFrame) -> DataFrame:
+        """Replace the covariances by their Cholesky factor and log determinant, one column of it at a time."""
         size = len(self.floors)
-        frame = sums.selectExpr("*", *(f"s{i} / n AS m{i}" for i in range(size)))
         for j, floor in enumerate(self.floors):
-            rest = [
-                f"{scale}D * (s{i}_{j} / n - m{i} * m{j})" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
-                for i in range(j, size)
-            ]
+            rest = [f"c{i}_{j}" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j)) for i in range(j, size)]
             pivot = f"sqrt({rest[0]} + {floor**2}D)"
             below = (f"({value}) / {pivot} AS l{i}_{j}" for i, value in enumerate(rest[1:], j + 1))
             frame = frame.selectExpr("*", f"{pivot} AS l{j}_{j}", *below)
         log_det = " + ".join(f"2 * ln(l{i}_{i})" for i in range(size))
-        factor = (f"l{i}_{j}" for i, j in self._cells())
-        return frame.selectExpr(*keep, *(f"m{i}" for i in range(size)), *factor, f"{log_det} AS log_det")
+        return frame.selectExpr("*", f"{log_det} AS log_det").drop(*(f"c{i}_{j}" for i, j in self._cells()))
 
 
 def _chi_square_cdf(value: float, degrees: int) -> float:

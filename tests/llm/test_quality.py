@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -44,8 +45,30 @@ def test_each_source_has_its_own_norm_which_copies_cannot_shift(spark):
     rows += [(300 + at, prose(at, 200 + at), "en", f"small {at}") for at in range(150)]
     rows += [(500, table(7), "en", "small 0"), (501, table(7), None, "books")]
     judged = {row.doc_id: row for row in judge_quality(documents(spark, rows, COLUMNS)).collect()}
-    assert {doc_id for doc_id, row in judged.items() if not row.kept} == {*range(200, 300), 500}
-    assert judged[501].distance is None
+    assert {doc_id for doc_id, row in judged.items() if not row.kept} == {*range(200, 300), 500, 501}
+
+
+def test_the_same_junk_is_rejected_in_groups_of_every_size(spark):
+    junk = prose("junk", 80).upper().replace(" ", " # ")
+    rows = [(0, prose(at, 50 + at), "en", "web") for at in range(99)]
+    for size in (1, 2, 29, 30):
+        rows += [(size, junk, f"lang {size}", "web")]
+        rows += [(0, prose(100 * size + at, 60 + at), f"lang {size}", "web") for at in range(size - 1)]
+    judged = judge_quality(documents(spark, rows, COLUMNS)).collect()
+    assert sorted(row.doc_id for row in judged if not row.kept) == [1, 2, 29, 30]
+    assert None not in {row.distance for row in judged}
+
+
+def test_the_search_finds_the_subset_that_trying_all_of_them_does(spark):
+    draw, rows, expected = np.random.default_rng(0), [], []
+    for group in range(20):
+        cloud = np.vstack([draw.normal(0, [1, 2], (9, 2)), draw.normal(0, 3, (3, 2)) + [[40, 0], [0, 70], [-30, -50]]])
+        subsets = map(np.array, combinations(cloud, 9))
+        best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+        rows += [(group, *point) for point in cloud.tolist()]
+        expected.append((group, *best.mean(axis=0).tolist()))
+    found = RobustFit(["g"], [0.01] * 2).least_determinant(frame(spark, rows, "g INT, x0 DOUBLE, x1 DOUBLE"))
+    assert_rows(found.select("g", "m0", "m1"), expected)
 
 
 def test_awkward_rows(spark, capsys):
