@@ -11,16 +11,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallynet.llm.blocks import map_blocks, run_bounds, share, sliced, texts_of
+from tallynet.llm.blocks import SOURCE, group_bounds, map_blocks, map_groups, run_bounds, share, sliced, texts_of
 from tallynet.llm.ftrl import Ftrl, fit_temperature, softmax
 from tallynet.llm.words import owners_of, utf8_bytes
 from tallynet.workspace import checkpoint, spread
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 FEATURE_BITS = 18
 LONGEST_NGRAM = 3
 _FEATURES = 1 << FEATURE_BITS
+_WEIGHT_BITS = 22
 _BLOCK_BYTES = 1 << 17
 _CALIBRATION_SHARE = 5
 
@@ -41,7 +41,7 @@ class LanguageModel:
         return np.array([values[a:b] @ self.weights.take(rows[a:b], axis=0) for a, b in zip(bounds, bounds[1:])], float)
 
 
-def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def ngram_counts(texts: pa.Array, bits: int = FEATURE_BITS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse matrix (row bounds, hashed features, counts) of the n-grams of up to 16,384 texts.
 
     Texts are put in lower case between two spaces. Each run of ASCII characters that are not letters is one space.
@@ -57,7 +57,7 @@ def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for last in range(min(LONGEST_NGRAM, len(points))):
         count = len(points) - last
         hashes = (hashes[:count] ^ hashes[:count] >> np.uint32(15) ^ points[last:]) * np.uint32(0x9E3779B1)
-        keys.append((text[:count] | hashes >> np.uint32(32 - FEATURE_BITS))[text[:count] == text[last:]])
+        keys.append((text[:count] | hashes >> np.uint32(32 - bits))[text[:count] == text[last:]])
     keys = np.sort(np.concatenate(keys))
     runs = run_bounds(keys)
     distinct = keys[runs[:-1]]
@@ -66,7 +66,7 @@ def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The same matrix with logarithmic term frequencies times ``idf``, each row scaled to length 1."""
-    bounds, features, counts = ngram_counts(texts)
+    bounds, features, counts = ngram_counts(texts, len(idf).bit_length() - 1)
     values = (1 + np.log(counts, dtype=np.float32)) * idf[features]
     return bounds, features, values / np.repeat(np.sqrt(np.add.reduceat(values**2, bounds[:-1])), np.diff(bounds))
 
@@ -79,22 +79,24 @@ def train_language_model(
     Document frequencies are counted over all those rows. The classifier sees at most ``max_examples`` distinct whole
     texts, an equal number per language, chosen by hash. A fifth of them is set aside to fit the temperature. In each
     epoch, shards of about ``shard_examples`` run FTRL in parallel from a common state, which then becomes their mean.
+
+    There may be any number of languages, and each gets at least one example. Beyond 16 of them, n-grams are hashed to
+    fewer features in proportion, so that state and model never exceed four million weights.
     """
     rows = spread(labelled.select("text", F.col("lang").cast("string")))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
     draws = checkpoint(rows.select("lang", "draw").distinct())
-    sizes = dict(draws.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > min(MAX_LANGUAGES, max_examples):
-        raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages, and needs an example of each")
+    sizes = dict(draws.groupBy("lang").count().orderBy("lang").collect())
     if not sizes:
         return LanguageModel((), np.ones(_FEATURES, np.float32), np.zeros(_FEATURES, np.int32), np.zeros((1, 1)))
-    languages, quota = tuple(sizes), max_examples // len(sizes)
+    languages, quota = tuple(sizes), max(1, max_examples // len(sizes))
 
     chosen = F.broadcast(_lowest_draws(draws, sizes, quota))
     sample = checkpoint(rows.join(chosen, ["lang", "draw"]).dropDuplicates(["lang", "draw"]))
     set_aside = F.col("rank") % _CALIBRATION_SHARE == 0
 
-    idf = _inverse_document_frequencies(rows.select("text"))
+    bits = max(1, min(FEATURE_BITS, _WEIGHT_BITS - (len(languages) - 1).bit_length()))
+    idf = _inverse_document_frequencies(rows.select("text"), bits)
     shards = -(-sum(min(size, quota) for size in sizes.values()) // shard_examples)
     examples = sample.where(~set_aside).select("text", "label", "draw", F.pmod("draw", F.lit(shards)).alias("shard"))
     model = LanguageModel(languages, idf, *_fit_weights(examples, idf, len(languages), epochs, ftrl))
@@ -114,19 +116,19 @@ def _lowest_draws(draws: DataFrame, sizes: dict[str, int], quota: int) -> DataFr
     return ranked.where(F.col("rank") <= quota)
 
 
-def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
-    partial_counts = texts.mapInArrow(_count_documents, "feature LONG, documents LONG")
+def _inverse_document_frequencies(texts: DataFrame, bits: int) -> np.ndarray:
+    partial_counts = texts.mapInArrow(partial(_count_documents, bits), "feature LONG, documents LONG")
     totals = partial_counts.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
-    frequency = np.zeros(_FEATURES)
+    frequency = np.zeros(1 << bits)
     frequency[totals["feature"].to_numpy()] = totals["documents"].to_numpy()
     # Every padded text holds a space, so the highest frequency is the number of texts.
     return (np.log((1 + frequency.max()) / (1 + frequency)) + 1).astype(np.float32)
 
 
-def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_FEATURES, np.int64)
+def _count_documents(bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << bits, np.int64)
     for block in sliced(batches, _BLOCK_BYTES):
-        np.add.at(counts, ngram_counts(texts_of(block))[1], 1)
+        np.add.at(counts, ngram_counts(texts_of(block), bits)[1], 1)
     yield pa.record_batch({"feature": np.flatnonzero(counts), "documents": counts[counts > 0]})
 
 
@@ -135,8 +137,7 @@ def _fit_weights(examples: DataFrame, idf: np.ndarray, classes: int, epochs: int
     for epoch in range(epochs):
         learn = partial(_learn_shard, share(examples.sparkSession, (idf, features, state)), ftrl, epoch)
         states = examples.groupBy("shard").applyInArrow(lambda shard: learn(shard), "feature LONG, state ARRAY<FLOAT>")
-        mean = F.array(*(F.avg(F.col("state")[at]).cast("float") for at in range(2 * classes)))
-        mixed = states.groupBy("feature").agg(mean.alias("state")).toArrow()
+        mixed = map_groups(states, ["feature"], _mean_states, "state ARRAY<FLOAT>", ["feature"]).toArrow()
         features = mixed["feature"].to_numpy()
         state = pc.list_flatten(mixed["state"]).to_numpy().reshape(-1, 2, classes).transpose(1, 0, 2)
     weights = ftrl.weights(*state)
@@ -144,6 +145,12 @@ def _fit_weights(examples: DataFrame, idf: np.ndarray, classes: int, epochs: int
     return _row_numbers(features[active]), np.vstack([weights[active], np.zeros(classes, np.float32)])
 
 
+def _mean_states(block: pa.RecordBatch) -> dict:
+    bounds, states = group_bounds(block, ["feature"]), block["state"].flatten().to_numpy().reshape(block.num_rows, -1)
+    means = np.add.reduceat(states, bounds[:-1], dtype=float) / np.diff(bounds)[:, None]
+    return {SOURCE: bounds[:-1], "state": list(means.astype(np.float32))}
+
+
 def _row_numbers(features: np.ndarray) -> np.ndarray:
     """The place of each feature in the list, or the length of the list."""
     rows = np.full(_FEATURES, len(features), np.int32)

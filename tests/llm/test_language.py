@@ -1,5 +1,8 @@
+import math
 import random
 import zlib
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +10,14 @@ import pytest
 
 from tallynet.llm.ftrl import Ftrl, fit_temperature, softmax
 from tallynet.llm.jobs import language_report
-from tallynet.llm.language import identify_language, ngram_counts, train_language_model
+from tallynet.llm.language import (
+    FEATURE_BITS,
+    LanguageModel,
+    identify_language,
+    ngram_counts,
+    tf_idf,
+    train_language_model,
+)
 from tests.llm.samples import awkward, documents
 from tests.support import assert_rows
 
@@ -43,6 +53,53 @@ def test_awkward_rows_and_whole_texts(spark):
     assert (predicted[rows[0][1]], predicted[rows[1][1]]) == ("cc", "bb")
 
 
+def test_three_hundred_languages_are_told_apart(spark):
+    def sentence(lang, seed):
+        """Each language is made up of three Chinese characters of its own."""
+        return "".join(random.Random(seed).choices([chr(0x4E00 + 3 * lang + at) for at in range(3)], k=40))
+
+    training = [(0, sentence(lang, seed), f"l{lang}") for lang in range(300) for seed in range(5)]
+    model = train_language_model(documents(spark, training, LABELLED), epochs=1)
+    found = identify_language(documents(spark, [(lang, sentence(lang, 9)) for lang in range(300)]), model, ["doc_id"])
+    assert_rows(found.drop("score"), [(lang, f"l{lang}") for lang in range(300)])
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    undecided = LanguageModel(("aa", "bb"), np.ones(64, np.float32), np.zeros(64, np.int32), np.zeros((1, 2)))
+    assert_rows(identify_language(documents(spark, [(1, "abc")]), undecided, ["doc_id"]), [(1, "aa", 0.5)])
+
+
+def test_weights_equal_plain_tf_idf():
+    text = speech("aa", 1, 12)
+    counts = Counter(f" {text} "[at : at + size] for size in (1, 2, 3) for at in range(len(text) + 3 - size))
+    space = ngram_counts(pa.array([""]))[1]
+    idf = np.full(1 << FEATURE_BITS, 3, np.float32)
+    idf[space] = 1
+    plain = [(1 + math.log(n)) * (1 if ngram == " " else 3) for ngram, n in counts.items()]
+    expected = sorted(weight / math.hypot(*plain) for weight in plain)
+    assert sorted(tf_idf(pa.array([text]), idf)[2]) == pytest.approx(expected, rel=1e-5)
+
+
+def test_learning_equals_the_update_of_one_coordinate_at_a_time():
+    ftrl, draw, z, n = Ftrl(0.5, 1.0, 0.1, 0.2), np.random.default_rng(1), Counter(), Counter()
+    examples = [(draw.choice(6, 3, replace=False), draw.random(3), draw.integers(3)) for _ in range(60)]
+
+    def weight(cell):
+        pull = z[cell] - math.copysign(ftrl.l1, z[cell]) if abs(z[cell]) > ftrl.l1 else 0
+        return -pull / ((ftrl.beta + math.sqrt(n[cell])) / ftrl.alpha + ftrl.l2)
+
+    for features, values, label in examples:
+        odds = [math.exp(sum(weight((each, k)) * x for each, x in zip(features, values))) for k in range(3)]
+        for (each, x), k in product(zip(features, values), range(3)):
+            gradient = (odds[k] / sum(odds) - (k == label)) * x
+            rate_change = (math.sqrt(n[each, k] + gradient**2) - math.sqrt(n[each, k])) / ftrl.alpha
+            z[each, k] += gradient - rate_change * weight((each, k))
+            n[each, k] += gradient**2
+    state = np.zeros((2, 6, 3))
+    ftrl.learn(*state, examples)
+    assert ftrl.weights(*state).ravel() == pytest.approx([weight(cell) for cell in product(range(6), range(3))])
+
+
 def test_ngrams_stay_inside_their_text():
     bounds, _, counts = ngram_counts(pa.array(["Ab, ab!", "", "é"]))
     per_text = [sorted(each) for each in np.split(counts, bounds[1:-1])]
