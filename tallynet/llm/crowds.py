@@ -4,6 +4,10 @@ The centre is the set of shingles on which a few members agree by majority. If a
 and has ``e`` others, its *deviation* at the threshold ``t`` is ``(m + t * e) / c``. Two texts share at least
 ``c - m1 - m2`` of at most ``c + e1 + e2`` shingles, so they are similar if their deviations total less than ``1 - t``.
 This holds for any centre: a poor one only leaves more pairs to be compared.
+
+Texts that only share boilerplate are settled the other way round. A text's *oddity* is the number of its shingles that
+no other crowded text has, divided by the number of the rest. Two texts have a similarity of at most
+``1 / (1 + o1 + o2)``, so they are not similar if their oddities total more than ``1 / t - 1``.
 """
 
 from functools import partial
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 from tallynet.llm.blocks import SOURCE, group_bounds, map_blocks, map_groups, texts_of
 from tallynet.llm.corpus import ROW, pick_out
 from tallynet.llm.minhash import Similarity
+from tallynet.llm.words import owners_of
 from tallynet.operators.joins import lookup
 from tallynet.workspace import Measured, checkpoint, measure
 
@@ -47,6 +52,24 @@ def find_cores(crowded: Measured, texts: DataFrame, similarity: Similarity, all_
     return measure(compared.where(certain).select(*columns))
 
 
+def find_loners(crowded: Measured, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node, isolated`` for ``crowded`` texts of which no two are similar; an isolated one is like no crowded text."""
+    placed = pick_out(texts, crowded.select(ROW, "node", "size"), ROW)
+    shingles = map_blocks(placed, partial(_holders, similarity), "shingle LONG, holders LONG", ["node", "size"])
+    holder = (F.min(name).alias(name) for name in ("node", "size"))
+    totals = shingles.groupBy("shingle").agg(F.sum("holders").alias("holders"), *holder)
+    own = totals.where("holders = 1").groupBy("node", "size").count()
+    allowed = (1 / similarity.threshold - 1 + _ROUNDING) * (F.col("size") - F.col("count"))
+    return own.where(2 * F.col("count") > allowed).select("node", (F.col("count") > allowed).alias("isolated"))
+
+
+def _holders(similarity: Similarity, block: pa.RecordBatch) -> dict:
+    sets = similarity.shingle_sets(texts_of(block))
+    shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+    owners = owners_of([len(each) for each in sets])
+    return {SOURCE: owners[first], "shingle": shingles.view(np.int64), "holders": holders}
+
+
 def deviation(shingles: np.ndarray, centre: np.ndarray, threshold: float) -> float:
     """How far a set strays from a non-empty centre; at most ``1 - threshold`` if it is similar to the centre."""
     shared = len(np.intersect1d(shingles, centre, assume_unique=True))

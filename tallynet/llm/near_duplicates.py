@@ -11,7 +11,8 @@
 Pairs exist only as bits inside a tile. It reports a count of links and one spanning edge per node.
 
 A group of several blocks is a *crowd*. The pairs in its core (see :mod:`tallynet.llm.crowds`) are verified all at once
-and need no tile, so the work on a crowd grows with its size times the number of its members outside the core.
+and need no tile, and neither do the pairs of texts that have too much of their own to be similar. The work on a crowd
+grows with its size times the number of its members that are settled in neither way.
 """
 
 from functools import partial
@@ -23,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.llm.blocks import SOURCE, group_bounds, map_blocks, map_groups, texts_of
-from tallynet.llm.corpus import ROW, pick_out, with_row_key
-from tallynet.llm.crowds import find_cores
+from tallynet.llm.corpus import ROW, keeps_all_columns, pick_out, with_row_key
+from tallynet.llm.crowds import find_cores, find_loners
 from tallynet.llm.minhash import Similarity
 from tallynet.llm.words import mix
 from tallynet.operators.components import connected_components
@@ -35,6 +36,8 @@ _TILE = ["anchor", "low_block", "high_block"]
 _DIGEST = ["digest", "second_digest"]
 _BLOCK_SHINGLES = 1 << 19
 _NO_CORE = -1
+# Loners need not meet each other, so the tiles treat them as one more core.
+_LONERS = -2
 
 
 def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 256) -> DataFrame:
@@ -55,6 +58,7 @@ def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     )
 
 
+@keeps_all_columns
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 256) -> DataFrame:
     """One row of each class of :func:`similarity_join`, its representative, with all its columns."""
     classes = _classes(docs, similarity, block_size, count_links=False)
@@ -118,11 +122,18 @@ def _links(nodes: Measured, texts: DataFrame, similarity: Similarity, block_size
 
     largest = F.max(F.struct("nodes", "anchor"))["anchor"].alias("crowd")
     crowded = lookup(members, crowds, ["anchor"]).groupBy("node").agg(largest)
-    named = measure(crowded.join(nodes.select("node", ROW, "copies").hinted, "node"))
+    named = measure(crowded.join(nodes.select("node", ROW, "copies", "size").hinted, "node"))
     cores = find_cores(named, texts, similarity, all_linked=count_links)
     totals = cores.frame.groupBy("crowd").agg(F.sum("copies").alias("total"), F.min(ROW).alias("least"))
     settled = lookup(cores.frame, totals, ["crowd"]).select(ROW, F.expr("total - copies AS links"), "least")
     marked = members.join(cores.select("node", F.col("crowd").alias("core")).hinted, "node", "left")
+    if named.rows - cores.rows > block_size:
+        marked = lookup(marked, crowds.select("anchor", "load"), ["anchor"], "left")
+        marked = (
+            marked.join(measure(find_loners(named, texts, similarity)).hinted, "node", "left")
+            .where("load IS NULL OR isolated IS NOT TRUE")
+            .select(*members.columns, F.expr(f"coalesce(core, if(isolated IS NULL, NULL, {_LONERS})) AS core"))
+        )
     tiles = _tiles(checkpoint(marked.fillna(_NO_CORE, ["core"])), block_size)
     return _compared(tiles, nodes, texts, similarity).unionByName(settled)
 

@@ -79,6 +79,16 @@ def test_a_crowd_that_only_shares_a_passage(spark):
     assert_rows(similarity_join(documents(spark, rows), block_size=8).drop("is_representative"), by_all_pairs(rows))
 
 
+def test_pages_of_one_template_are_dealt_to_tiles_in_linear_number(spark, monkeypatch):
+    passage, dealt, compare = prose("shared passage", 80), [], near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda *args: dealt.append(args[0].count()) or compare(*args))
+    rows = [(at, f"{passage} {prose(at, 25 if at % 2 else 13)}") for at in range(4000)]
+    rows += [(4000, f"{passage} {prose('short', 3)}"), (4001, f"{rows[1][1]} more")]
+    links = dict(similarity_join(documents(spark, rows)).select("doc_id", "n_links").collect())
+    assert links == {at: 1 - at % 2 for at in range(4000)} | {4000: 2000, 1: 1, 4001: 1}
+    assert dealt[0] < 10 * len(rows)
+
+
 def test_a_tight_crowd_meets_only_its_stragglers(spark, monkeypatch):
     base, placements, compare = prose("base", 200), [], near_duplicates._compared
 
