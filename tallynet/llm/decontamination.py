@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.llm.blocks import map_blocks, portions, share, texts_of
-from tallynet.llm.corpus import ROW, with_row_key
+from tallynet.llm.corpus import ROW, keeps_all_columns, with_row_key
 from tallynet.llm.words import Words, merge_spans, owners_of, ranges
 from tallynet.sources.filesystem import Storage
-from tallynet.workspace import measure, scratch_folder, spread
+from tallynet.workspace import checkpoint, measure, scratch_folder, spread
 
 SEGMENT_BYTES = 2 << 20
 QUERY_BLOCK_BYTES = 4 << 20
+BLOCKS_PER_SCAN = 16
 _CANDIDATES_AT_ONCE = 1 << 19
 _POSITION_BITS = 32
 # Segments are large rows, which Parquet must size one by one to keep its pages and row groups small.
@@ -93,7 +94,8 @@ class _Phrases:
         length = np.minimum(words.counts, window)
         windows = np.where(length > 0, words.counts - length + 1, 0)
         item, start = owners_of(windows), ranges(words.bounds[:-1], windows)
-        return cls(items["item_id"].to_pylist(), coded.dictionary, coded.indices.to_numpy(), item, start, length[item])
+        narrow = (column.astype(np.int32) for column in (item, start, length[item]))
+        return cls(items["item_id"].to_pylist(), coded.dictionary, coded.indices.to_numpy(), *narrow)
 
 
 class _Segment:
@@ -136,7 +138,16 @@ class _Segment:
 
 
 def _search_segment(queries: Broadcast, slop: int, row: pa.RecordBatch) -> dict:
-    phrases, segment = queries.value, _Segment(row)
+    segment = _Segment(row)
+    found = [_matches(phrases, segment, slop) for phrases in queries.value]
+    start, end, document, _, exact = np.hstack(found)
+    item_ids = [phrases.item_ids[item] for phrases, matches in zip(queries.value, found) for item in matches[3]]
+    documents = row["documents"].flatten().take(document)
+    return {ROW: documents, "start": start, "end": end, "item_id": item_ids, "exact": exact.astype(bool)}
+
+
+def _matches(phrases: _Phrases, segment: _Segment, slop: int) -> np.ndarray:
+    """The rows start, end, document, item and exact, with a column for each match."""
     known = pc.index_in(segment.terms, phrases.terms).fill_null(-1).to_numpy()
     in_segment = np.full(len(phrases.terms), -1)
     in_segment[known[known >= 0]] = np.flatnonzero(known >= 0)
@@ -154,14 +165,7 @@ def _search_segment(queries: Broadcast, slop: int, row: pa.RecordBatch) -> dict:
             start, end = first - segment.bounds[document], last + 1 - segment.bounds[document]
             matches = np.array([start, end, document, phrases.item[windows[low + phrase]], end - start == length])
             found.append(np.array(merge_spans(*matches[:, last < segment.bounds[document + 1]])))
-    start, end, document, item, exact = merge_spans(*np.hstack(found))
-    return {
-        ROW: row["documents"].flatten().take(document),
-        "start": start,
-        "end": end,
-        "item_id": [phrases.item_ids[each] for each in item],
-        "exact": exact.astype(bool),
-    }
+    return np.array(merge_spans(*np.hstack(found)))
 
 
 def search_index(
@@ -173,7 +177,8 @@ def search_index(
     it occurs as a phrase, and by proximity where it occurs in order with 1 to ``slop`` other words in between.
     Touching matches of one item and kind are merged into one half-open range of word positions.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, and the index is read once for each.
+    The benchmark is searched for in blocks of about ``block_bytes``. One scan of the index serves 16 of them, by
+    default 64 MB of text. A larger benchmark takes further scans, and each broadcast is destroyed before the next.
     """
     items = measure(benchmark.select("item_id", "text").distinct())
     blocks = math.ceil(items.size_bytes / block_bytes)
@@ -181,12 +186,19 @@ def search_index(
         f"{ROW} {index.schema['documents'].dataType.elementType.simpleString()}, start INT, end INT, "
         f"item_id {items.frame.schema['item_id'].dataType.simpleString()}, exact BOOLEAN"
     )
-    searches = []
-    for number in range(blocks):
-        block = items.frame.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        for batch in block.combine_chunks().to_batches() if block.num_rows else []:
-            queries = share(index.sparkSession, _Phrases.of(batch, window))
-            searches.append(map_blocks(index, partial(_search_segment, queries, slop), layout, keep=[], block_bytes=1))
+    searches, number = [], F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    for first in range(0, blocks, BLOCKS_PER_SCAN):
+        served = range(first, min(first + BLOCKS_PER_SCAN, blocks))
+        tables = (items.frame.where(number == each).toArrow() for each in served)
+        batches = (batch for table in tables for batch in table.combine_chunks().to_batches() if batch.num_rows)
+        if not (phrases := [_Phrases.of(batch, window) for batch in batches]):
+            continue
+        queries = share(index.sparkSession, phrases)
+        found = map_blocks(index, partial(_search_segment, queries, slop), layout, keep=[], block_bytes=1)
+        if blocks > BLOCKS_PER_SCAN:
+            found = checkpoint(found)
+            queries.destroy()
+        searches.append(found)
     return reduce(DataFrame.union, searches) if searches else index.sparkSession.createDataFrame([], layout)
 
 
@@ -206,6 +218,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, index_dir: str | N
     )
 
 
+@keeps_all_columns
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents in which no window of the benchmark occurs as a phrase, with all their columns.
 

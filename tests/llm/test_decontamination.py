@@ -7,6 +7,7 @@ import pytest
 
 from tallynet.llm.decontamination import build_index, drop_contaminated, find_contamination, search_index
 from tallynet.llm.jobs import contamination_report
+from tests.events import Events
 from tests.llm.samples import awkward, documents, prose
 from tests.support import assert_rows, frame
 
@@ -49,7 +50,7 @@ def test_the_report_matches_a_direct_search(spark, corpus_dir, corpus, corpus_te
     assert_rows(contamination_report(spark, corpus_dir).drop("n_near_items"), expected)
 
 
-@pytest.mark.parametrize(("slop", "block_bytes"), [(0, 1 << 20), (2, 400)])
+@pytest.mark.parametrize(("slop", "block_bytes"), [(0, 1 << 20), (2, 400), (1, 30)])
 def test_phrases_and_near_phrases_in_awkward_rows(spark, slop, block_bytes):
     rows = awkward([*((at, prose(at, 40, 5)) for at in range(40)), (50, "Alpha,BETA é"), (51, "gamma É")])
     items = [(at, prose(-at, at, 5)) for at in range(2, 12)]
@@ -73,6 +74,14 @@ def test_a_stored_index_serves_a_later_benchmark(spark, out):
     assert [(row[0].doc_id, *row[1:]) for row in found] == [(7, 20, 35, "q", True)]
 
 
+def test_nine_blocks_of_a_benchmark_share_one_scan_of_the_index(spark):
+    rows = [(at, prose(at, 100)) for at in range(50)]
+    found = search_index(build_index(documents(spark, rows)), frame(spark, rows, ITEMS), slop=0, block_bytes=3500)
+    events = Events(spark)
+    assert_rows([(row[0].doc_id, row.item_id) for row in found.collect()], [(at, at) for at in range(50)])
+    assert [plan.count("Scan parquet") for plan in events.operators()] == [1]
+
+
 def test_only_contaminated_rows_are_dropped(spark, any_size):
     rows = awkward([(1, "a leaked answer here"), (2, "a leaked other answer")])
     docs = documents(spark, rows)
