@@ -1,20 +1,42 @@
 """Detect personal data in a text, and reduce each mention to the entity that it refers to."""
 
+from __future__ import annotations
+
 import ipaddress
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import regex
 
-from tallynet.llm.names import FAMILY, FAMILY_ENDINGS, FEMALE, MALE, NAMES, TITLES
-
-_GENDERS = {name: kind for lists in NAMES.values() for kind in (FEMALE, MALE) for name in lists[kind]}
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
-_WORD_OF_A_NAME = regex.compile(rf"(?<![\w@-]){_NAME}(?![\w@])")
-_PERSON = regex.compile(
-    rf"(?=\p{{Lu}})\b(?:(?P<title>{'|'.join(TITLES)})\.? )*"
-    rf"(?:(?P<given>{_NAME}) (?:\p{{Lu}}\. )?)?(?P<family>{_NAME})\b"
+from tallynet.llm.names import (
+    ALSO_WORDS,
+    FAMILY,
+    FAMILY_ENDINGS,
+    FEMALE,
+    INTRODUCTIONS,
+    MALE,
+    NAMES,
+    NOT_NAMES,
+    PARTICLES,
+    SPEECH_VERBS,
+    TITLES,
+    UNKNOWN,
 )
+
+_GENDERS = {name.lower(): kind for lists in NAMES.values() for kind in (FEMALE, MALE) for name in lists[kind]}
+_FAMILIES = {name.lower() for lists in NAMES.values() for name in lists[FAMILY]}
+_TITLES = {title.lower(): kind for title, kind in TITLES.items()}
+_TITLE = "|".join(form for title in TITLES for form in (title, title.upper()))
+_PARTICLES = f"(?:(?:{'|'.join(PARTICLES)}) )*"
+_MOST_WORDS = 4
+
+_CAPITALISED = regex.compile(r"(?<![\w@-])\p{Lu}(?:['’]\p{Lu})?\p{L}++(?:-\p{Lu}\p{L}++)*+(?![\w@])")
+_WITHIN_NAME = regex.compile(rf" (?:\p{{Lu}}\. ?)*{_PARTICLES}")
+_INTRODUCED = regex.compile(rf"(?i)(?<=\b(?:{'|'.join(INTRODUCTIONS)}) )")
+_SPEAKS = regex.compile(rf" (?:{'|'.join(SPEECH_VERBS)})\b")
+_MID_SENTENCE = regex.compile(r"(?<=[\w,;] )")
+_OPENS_FIELD, _CLOSES_FIELD = regex.compile(r"(?m)(?<=^|[:;] )"), regex.compile(r"(?m)\r?$|;| \(| \p{Lu}\.")
 _IDENTIFIER = regex.compile(
     r"""
     (?<![\w.+-])[.+-]*+(?P<email>\w[\w.+-]*+@(?:[\w-]++\.)+\p{L}{2,}+)
@@ -28,6 +50,7 @@ _IDENTIFIER = regex.compile(
             | (?:\+\d{1,3}[ .-]?)?(?P<phone>(?:\(\d{3}\)\ ?|\d{3}[ .-])\d{3}[ .-]\d{4})
             | \+\d{1,3}[ .-](?P<phone>\(?\d(?:\)?[ .-]?\d){6,11})
             | \+(?:[17]|\d\d)(?P<phone>\d{7,12})
+            | (?<!\d[ -])0(?P<phone>[1-9](?:[ .-]\d\d){4}|[1-9]\d{1,3}[ /-]\d{3,4}\ ?\d{3,4})(?![ -]\d)
         )(?!\.\d)
     )(?!\w)
     """,
@@ -36,7 +59,7 @@ _IDENTIFIER = regex.compile(
 
 # RE2 patterns that match at least every text in which the patterns above find something.
 MAY_HOLD_IDENTIFIER = r"@|\p{Nd}{3}|\p{Nd}[ .:-]\p{Nd}|[\da-fA-F]::?[\da-fA-F]"
-MAY_HOLD_PERSON = rf"(?:{'|'.join([*TITLES, *_GENDERS])})\.? \p{{Lu}}"
+MAY_HOLD_PERSON = rf"(?:(?:{_TITLE})\.|\p{{Lu}}\pL+,?|(?i:{'|'.join(INTRODUCTIONS)})) {_PARTICLES}\p{{Lu}}"
 
 
 class Mention(NamedTuple):
@@ -85,20 +108,80 @@ def iban_remainder(account: str) -> int:
 
 
 def person_names(text: str) -> Iterator[Mention]:
-    """The names that a title or a known given name introduces, and their other mentions anywhere in the text."""
-    introduced = {}
-    for match in _PERSON.finditer(text, overlapped=True):
-        title, given, family = match.group("title", "given", "family")
-        if family in TITLES or family == given or not (title or given in _GENDERS):
-            continue
-        introduced.setdefault(masculine_form(family.lower()), FAMILY)
-        if given:
-            introduced[given.lower()] = _GENDERS.get(given) or TITLES[title]
-    for match in _WORD_OF_A_NAME.finditer(text) if introduced else ():
-        value = match[0].lower()
-        value = value if value in introduced else masculine_form(value)
-        if value in introduced:
-            yield Mention(*match.span(), introduced[value], value)
+    """Every word of the full names in a text, in its role, and the other mentions of those words.
+
+    A word that stands alone has the role in which it was introduced, that of a family name if it had both. If it is
+    also an ordinary word, it does not count at the start of a sentence, unless it speaks.
+    """
+    words = list(_CAPITALISED.finditer(text))
+    runs = list(_runs(text, words))
+    kinds = {word.start(): kind for run in runs for word, kind in _full_name(text, run)}
+    for (*_, family), (given, *more) in pairwise(runs):
+        if not more and family.start() not in kinds and _is_inverted(text, family, given):
+            kinds |= {family.start(): FAMILY, given.start(): _GENDERS[given[0].lower()]}
+    named = sorted(((kinds[x.start()], x[0]) for x in words if x.start() in kinds), key=lambda each: each[0] == FAMILY)
+    introduced = {_name_value(kind, word): kind for kind, word in named}
+    for word in words if introduced else ():
+        kind, lower = kinds.get(word.start()), word[0].lower()
+        if lower not in ALSO_WORDS or _MID_SENTENCE.match(text, word.start()) or _SPEAKS.match(text, word.end()):
+            kind = kind or introduced.get(lower) or introduced.get(masculine_form(lower))
+        if kind:
+            yield Mention(*word.span(), kind, _name_value(kind, word[0]))
+
+
+def _name_value(kind: str, word: str) -> str:
+    return masculine_form(word.lower()) if kind == FAMILY else word.lower()
+
+
+def _runs(text: str, words: list[regex.Match]) -> Iterator[list[regex.Match]]:
+    """The capitalised words that could form one name with its titles. Initials and particles may lie between them."""
+    run = []
+    for word in (each for each in words if each[0].lower() not in NOT_NAMES):
+        if run:
+            last, after_title = run[-1], run[-1][0].lower() in _TITLES
+            gap = text[last.end() : word.start()]
+            joined = _WITHIN_NAME.fullmatch(gap.removeprefix(".") if after_title else gap)
+            if not joined or word[0] == last[0] or (word[0].lower() in _TITLES and not after_title):
+                yield run
+                run = []
+        run.append(word)
+    if run:
+        yield run
+
+
+def _full_name(text: str, run: list[regex.Match]) -> Iterator[tuple[regex.Match, str]]:
+    """The words of a run that a title, an introduction, a verb of speech or a listed name shows to be a name."""
+    titles = [_TITLES[word[0].lower()] for word in run if word[0].lower() in _TITLES]
+    words = run[len(titles) :]
+    values = [word[0].lower() for word in words]
+    given = next((at for at, value in enumerate(values[:-1]) if value in _GENDERS), None)
+    families = [at for at, value in enumerate(values) if at and masculine_form(value) in _FAMILIES]
+    if len(words) > _MOST_WORDS:
+        # In a heading or a shouted line, capitals say nothing about where a name ends.
+        spans = [(at - 1, at + 1) for at in families if values[at - 1] in _GENDERS]
+        if not words[-1][0].isupper():
+            spans += [(at, at + 2) for at, value in enumerate(values[:-1]) if value in _GENDERS or (titles and not at)]
+    elif titles or _INTRODUCED.match(text, run[0].start()):
+        spans = [(0, len(words))]
+    elif given is not None:
+        spans = [(given, len(words))]
+    elif families:
+        spans = [(families[0] - 1, families[-1] + 1)]
+    else:
+        spans = [(0, len(words))] if len(words) > 1 and _SPEAKS.match(text, words[-1].end()) else []
+    gender = next((kind for kind in titles if kind != UNKNOWN), UNKNOWN)
+    for start, end in spans:
+        for at in range(start, end):
+            is_last = at == end - 1 and (at > start or bool(titles))
+            yield words[at], FAMILY if is_last or (at > start and at in families) else _GENDERS.get(values[at], gender)
+
+
+def _is_inverted(text: str, family: regex.Match, given: regex.Match) -> bool:
+    """Whether two words read ``Family, Given``: by a listed family name, or by filling a line or a field."""
+    if text[family.end() : given.start()] != ", " or given[0].lower() not in _GENDERS:
+        return False
+    fills_field = _OPENS_FIELD.match(text, family.start()) and _CLOSES_FIELD.match(text, given.end())
+    return bool(fills_field) or masculine_form(family[0].lower()) in _FAMILIES
 
 
 def masculine_form(family: str) -> str:

@@ -4,13 +4,19 @@ FEMALE, MALE, FAMILY, UNKNOWN = "female_name", "male_name", "family_name", "give
 
 NAMES = {
     "LATIN": {
-        FEMALE: """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Hannah Isabel Jane
-            Jennifer Julia Laura Linda Lucía Maria María Marie Mary Olivia Patricia Sabine Sarah Sophie
-            Susan""".split(),
-        MALE: """Ahmed Andreas Antonio Carlos Charles Daniel David François George Hans Jacques James Javier John
-            José Juan Klaus Louis Michael Paul Peter Pierre Richard Robert Stefan Thomas William""".split(),
-        FAMILY: """Becker Bernard Brown Clark Davis Dubois Fischer García Johnson Laurent López Meyer Miller Moreau
-            Romero Rossi Schmidt Silva Taylor Torres Walker Weber Wilson""".split(),
+        FEMALE: """Aisha Alice Amanda Amy Ana Angela Ann Anna Anne Barbara Camille Carmen Catherine Claire Elena
+            Elizabeth Emily Emma Fatima Giulia Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Kate Laura Linda
+            Lisa Lucía Margaret Maria María Marie Mary Mei Michelle Nancy Nicole Olga Olivia Patricia Priya Rachel
+            Rebecca Sabine Sandra Sara Sarah Sofia Sophie Susan Yuki""".split(),
+        MALE: """Adam Ahmed Alexander Ali Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher
+            Daniel David Diego Edward Eric François George Hans Henry Hiroshi Ivan Jacques James Jason Javier Jean John
+            José Joseph Juan Kevin Klaus Kwame Louis Luis Marco Mark Matthew Michael Miguel Mohammed Omar Paul Pedro
+            Peter Pierre Rahul Richard Robert Ryan Stefan Steven Thomas Wei William""".split(),
+        FAMILY: """Anderson Becker Bernard Brown Chen Clark Cohen Davis Dubois Fernández Fischer García González Gupta
+            Hernández Jackson Johnson Jones Khan Kim Kowalski Kumar Laurent Lee Li Liu López Martin Martínez Meyer
+            Miller Moore Moreau Müller Nguyen Okafor Patel Pérez Rodríguez Romero Rossi Santos Sato Schmidt Schneider
+            Sharma Silva Singh Smith Suzuki Tanaka Taylor Thompson Torres Tran Walker Wang Weber Williams Wilson Yilmaz
+            Zhang""".split(),
     },
     "CYRILLIC": {
         FEMALE: "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
@@ -39,3 +45,17 @@ TITLES = {
     **dict.fromkeys("Mr Sir Herr Herrn Monsieur Señor Sr Господин Κύριος".split(), MALE),
     **dict.fromkeys("Mx Dr Prof Professor".split(), UNKNOWN),
 }
+
+# The small words inside family names.
+PARTICLES = "al bin da de del della den der di dos du la le ten ter van von zu".split()
+
+# Phrases that come before a person's name, and verbs that come after one.
+INTRODUCTIONS = ("my name is", "je m'appelle", "ich heiße", "mein name ist", "me llamo", "signed by", "written by")
+SPEECH_VERBS = "added asked explained replied said says told wrote sagte schrieb dijo déclare".split()
+
+# Names that are ordinary words as well, and capitalised words that often stand beside a name but are no part of it.
+ALSO_WORDS = """baker bell bill black brown bush cook day fox frank grace gray green hall hill hope king little long
+    mark may page price rich rose stone west white will wood young""".split()
+NOT_NAMES = """a after airport and ask at avenue but by call college company contact dear for foundation from hello hi
+    hospital hotel however if in inc institute license ltd meet no of on please road school so street thanks the then to
+    university when with yes""".split()

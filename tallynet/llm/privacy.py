@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.llm.blocks import SOURCE, map_blocks, texts_of
-from tallynet.llm.corpus import ROW, with_row_key
+from tallynet.llm.corpus import ROW, keeps_all_columns, with_row_key
 from tallynet.llm.entities import MAY_HOLD_IDENTIFIER, MAY_HOLD_PERSON, Mention, identifiers, person_names
 from tallynet.llm.surrogates import propose, written_like
 from tallynet.workspace import checkpoint, measure, scratch_table, spread
@@ -19,13 +19,15 @@ _RETRIES = "_tallynet_retries"
 _BLOCK_BYTES = 4 << 20
 
 
+@keeps_all_columns
 def replace_personal_data(docs: DataFrame, key: bytes, spans: str = "surrogates") -> DataFrame:
     """The documents with their ``text`` rewritten, and ``(kind, start, end)`` of each surrogate under ``spans``.
 
     An entity has one surrogate in all documents, written in the format of each mention. No two entities share a
     surrogate, and none is a value that really occurs in the corpus. The same ``key`` gives the same surrogates in
     another run, except to the few entities that have to give way there. Detected values pass through the shared
-    checkpoint folder, which must be as well protected as the input.
+    checkpoint folder, which must be as well protected as the input. Of mentions that overlap, the one that starts
+    first counts, and of two that start together the longer.
 
     Texts without personal data, null and empty ones too, stay as they are. Texts of any length are searched whole.
     Repeats, null ids and other columns pass through; a column named like ``spans`` is replaced. No rows give none.
@@ -50,24 +52,30 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """``kind, value, surrogate, attempt`` for each distinct entity.
 
     All entities propose at once. A proposal fails if it is a real value or already given away; of equal proposals
-    the least entity wins. The others try again, from a space that widens until everyone has a surrogate.
+    the least entity wins. The others try again with twice as many proposals, of which the first free one counts, so
+    even the last free values of a format are found in a few turns.
     """
-    real = measure(entities.distinct(), scratch_table)
+    real = measure(entities.distinct().withColumn("next", F.lit(0)), scratch_table)
     waiting, taken, settled = real, real.frame.select(F.col("value").alias("surrogate")), []
-    for attempt in itertools.count():
-        proposals = map_blocks(waiting.frame, partial(_proposals, key, attempt), "surrogate STRING")
-        free = proposals.join(taken, "surrogate", "left_anti")
-        first = free.groupBy("surrogate").agg(F.min(F.struct("kind", "value")).alias("entity"))
-        winners = measure(first.select("entity.*", "surrogate", F.lit(attempt).alias("attempt")), scratch_table)
+    while True:
+        attempts = waiting.frame.withColumn("attempt", F.expr("explode(sequence(next, greatest(2 * next - 1, 0)))"))
+        proposals = map_blocks(attempts, partial(_proposals, key), "surrogate STRING")
+        choice = F.min(F.when(F.col("is_taken").isNull(), F.struct("attempt", "surrogate"))).alias("choice")
+        marked = proposals.join(taken.withColumn("is_taken", F.lit(True)), "surrogate", "left")
+        chosen = scratch_table(marked.groupBy("kind", "value").agg(choice, F.max("attempt").alias("last")))
+        free = chosen.where("choice IS NOT NULL").select("kind", "value", "choice.*")
+        first = free.groupBy("surrogate").agg(F.min(F.struct("kind", "value", "attempt")).alias("entity"))
+        winners = measure(first.select("entity.kind", "entity.value", "surrogate", "entity.attempt"), scratch_table)
         settled.append(winners.frame)
         if winners.rows == waiting.rows:
             return reduce(DataFrame.union, settled)
-        waiting = measure(waiting.frame.join(winners.hinted, ["kind", "value"], "left_anti"), scratch_table)
+        losers = chosen.join(winners.hinted, ["kind", "value"], "left_anti")
+        waiting = measure(losers.selectExpr("kind", "value", "coalesce(choice.attempt, last) + 1 next"), scratch_table)
         taken = taken.union(winners.frame.select("surrogate"))
 
 
-def _proposals(key: bytes, attempt: int, block: pa.RecordBatch) -> dict:
-    return {"surrogate": [propose(key, row["kind"], row["value"], attempt) for row in block.to_pylist()]}
+def _proposals(key: bytes, block: pa.RecordBatch) -> dict:
+    return {"surrogate": [propose(key, row["kind"], row["value"], row["attempt"]) for row in block.to_pylist()]}
 
 
 def _mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:

@@ -3,6 +3,7 @@
 import hmac
 import ipaddress
 import itertools
+import math
 import string
 import unicodedata
 from collections.abc import Sequence
@@ -10,9 +11,6 @@ from collections.abc import Sequence
 from tallynet.llm.entities import Mention, feminine_form, iban_remainder, luhn_remainder
 from tallynet.llm.names import FAMILY, FEMALE, MALE, NAMES, SOUNDS, UNKNOWN
 
-# After so many collisions a format counts as crowded, and further proposals are made longer.
-_ATTEMPTS_IN_FORMAT = 8
-_ATTEMPTS_FROM_LISTS = 2
 _NAME_KINDS = (FEMALE, MALE, FAMILY, UNKNOWN)
 
 
@@ -23,7 +21,21 @@ class _Draws:
         self._numbers = (hmac.digest(key, f"{at}:{subject}".encode(), "sha256") for at in itertools.count())
 
     def choice(self, options: Sequence):
-        return options[int.from_bytes(next(self._numbers)) % len(options)]
+        return options[self.below(len(options))]
+
+    def below(self, limit: int) -> int:
+        return int.from_bytes(b"".join(itertools.islice(self._numbers, 1 + limit.bit_length() // 192))) % limit
+
+    def walk(self, alphabets: Sequence[Sequence], steps: int) -> list:
+        """A mark from each alphabet. As the steps go up, every combination comes once before any comes again."""
+        size = math.prod(map(len, alphabets))
+        start = self.below(size)
+        stride = next(each for each in itertools.count(self.below(size)) if math.gcd(each, size) == 1)
+        number, marks = start + steps * stride, []
+        for alphabet in alphabets:
+            number, place = divmod(number, len(alphabet))
+            marks.append(alphabet[place])
+        return marks
 
     def like(self, text: str) -> str:
         """Digits for digits, letters of the same script for letters, and everything else as it is."""
@@ -47,40 +59,47 @@ def _alternatives(mark: str) -> Sequence[str]:
 
 
 def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """The entity's stand-in at that attempt, in the canonical form of its kind."""
-    draws = _Draws(key, f"{attempt}:{kind}:{value}")
-    extra = max(attempt - _ATTEMPTS_IN_FORMAT + 1, 0)
+    """The entity's stand-in at that attempt, in the canonical form of its kind.
+
+    An identifier's attempts walk through all values of its format in a keyed order. Only then does the format widen.
+    """
     if kind in _NAME_KINDS:
-        return _name(draws, kind, value, attempt)
+        return _name(_Draws(key, f"{attempt}:{kind}:{value}"), kind, value, attempt)
+    for widened in itertools.count():
+        alphabets = _format(kind, value, widened)
+        if attempt < (size := math.prod(map(len, alphabets))):
+            break
+        attempt -= size
+    marks = _Draws(key, f"{widened}:{kind}:{value}").walk(alphabets, attempt)
+    if kind in ("ipv4", "ipv6"):
+        return ".".join(map(str, marks)) if kind == "ipv4" else ":".join(f"{group:04x}" for group in marks)
+    drawn = "".join(marks)
     if kind == "email":
         # People of one domain stay together, under a domain that does not depend on the person.
-        person, domain = value.split("@")
+        domain = value.partition("@")[2]
         name, _, ending = domain.rpartition(".")
-        return f"{draws.like(person + '0' * extra)}@{_Draws(key, domain).like(name)}.{ending}"
-    if kind == "ipv4":
-        return ".".join(str(draws.choice(_octets(part, attempt))) for part in value.split("."))
-    if kind == "ipv6":
-        limits = [16 ** len(group.lstrip("0")) for group in value.split(":")]
-        return ":".join(f"{draws.choice(range(limit // 16, 16**4 if extra else limit)):04x}" for limit in limits)
+        return f"{drawn}@{_Draws(key, domain).like(name)}.{ending}"
     if kind == "card":
-        body = value[0] + draws.like(value[1:-1] + "0" * extra)
-        return next(body + last for last in string.digits if luhn_remainder(body + last) == luhn_remainder(value))
-    if kind == "iban":
-        account = draws.like(value[4:])
-        return f"{value[:2]}{98 - iban_remainder(value[:2] + '00' + account):02}{account}"
-    return draws.like(value + "0" * extra)
+        numbers = (value[0] + drawn + last for last in string.digits)
+        return next(number for number in numbers if luhn_remainder(number) == luhn_remainder(value))
+    return f"{value[:2]}{98 - iban_remainder(value[:2] + '00' + drawn):02}{drawn}" if kind == "iban" else drawn
 
 
-def _octets(part: str, attempt: int) -> range:
-    """Numbers of the same width; then of any width; then, when nearly all addresses are taken, beyond 255."""
-    if attempt < _ATTEMPTS_IN_FORMAT:
-        return range(10 ** (len(part) - 1), min(10 ** len(part), 256))
-    return range(256 if attempt < 2 * _ATTEMPTS_IN_FORMAT else 1000)
+def _format(kind: str, value: str, widened: int) -> list[Sequence]:
+    """The alphabet of each part of an identifier that is free to change."""
+    if kind == "ipv4":
+        same_width = [range(10), range(10, 100), range(100, 256)]
+        return [range(256 * widened) if widened else same_width[len(part) - 1] for part in value.split(".")]
+    if kind == "ipv6":
+        limits = [16 ** len(group.lstrip("0")) for group in value.split(":")]
+        return [range(16**4) if widened else range(limit // 16, limit) for limit in limits]
+    free = {"email": value.partition("@")[0], "card": value[1:-1], "iban": value[4:]}.get(kind, value)
+    return [_alternatives(mark) for mark in free + "0" * widened]
 
 
 def _name(draws: _Draws, kind: str, value: str, attempt: int) -> str:
     """A listed name; later, one with more and more syllables in front, which leaves its gendered ending alone."""
-    script, syllables = _script(value[0]), max(attempt - _ATTEMPTS_FROM_LISTS + 1, 0)
+    script, syllables = _script(value[0]), (attempt // 2).bit_length()
     if script not in NAMES:
         return draws.like(value[0] * syllables + value)
     consonants, vowels = SOUNDS[script]
@@ -92,7 +111,8 @@ def _name(draws: _Draws, kind: str, value: str, attempt: int) -> str:
 def written_like(surrogate: str, mention: Mention, original: str) -> str:
     """The stand-in with the case, separators, digits and grammatical gender of one mention."""
     if mention.kind in _NAME_KINDS:
-        return (surrogate if original.lower() == mention.value else feminine_form(surrogate)).title()
+        name = surrogate if original.lower() == mention.value else feminine_form(surrogate)
+        return name.upper() if original.isupper() else name.title()
     if mention.kind == "ipv6" and original.lower() != mention.value:
         surrogate = ipaddress.IPv6Address(surrogate).compressed
     if mention.kind in ("email", "ipv4", "ipv6"):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 _CLASHING = """score matches license dice spans start end kind value blob shard salt size node root links length piece
-    offset draw label rank n_words kept distance x0 n findings versions lang_pred surrogates _source c0""".split()
+    offset draw label rank n_words kept distance x0 n findings versions lang_pred surrogates _source c0
+    _tallynet_row _tallynet_toxicity _tallynet_surrogates _tallynet_retries""".split()
 
 
 def prose(seed, words, vocabulary=5000):

@@ -1,8 +1,9 @@
 import re
 
+import pyarrow.compute as pc
 import pytest
 
-from tallynet.llm.entities import iban_remainder, identifiers, luhn_remainder, person_names
+from tallynet.llm.entities import MAY_HOLD_PERSON, iban_remainder, identifiers, luhn_remainder, person_names
 from tallynet.llm.jobs import SURROGATE_KEY_SETTING, anonymized_texts
 from tallynet.llm.names import FEMALE, MALE, NAMES
 from tallynet.llm.privacy import assign_surrogates, replace_personal_data
@@ -46,6 +47,8 @@ def test_personal_data_goes_and_everything_else_stays(spark, corpus_dir, corpus_
         ("phone", "+44 20 7946 0958"),
         ("phone", "+4915112345678"),
         ("phone", "٢٠٢-٥٥٥-٠١٤٣"),
+        ("phone", "06 12 34 56 78"),
+        ("phone", "020 7946 0958"),
         ("card", "4111 1111 1111 1111"),
         ("card", "378282246310005"),
         ("ssn", "078-05-1120"),
@@ -85,6 +88,58 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert re.fullmatch(r"at \w{4}:\w{3}::\w now", address) and "2001:db8" not in address
 
 
+@pytest.mark.parametrize(
+    ("text", "roles"),
+    [
+        ("Then Mary Ann Smith left.", "Mary:female Ann:female Smith:family"),
+        ("Kevin Nguyen met Priya Patel", "Kevin:male Nguyen:family Priya:female Patel:family"),
+        ("to JOHN SMITH", "JOHN:male SMITH:family"),
+        ("WE ALL KNOW JOHN SMITH VERY WELL AND MARK THE DAY", "JOHN:male SMITH:family"),
+        ("see Smith, John and others. However, Peter stayed.", "Smith:family John:male"),
+        ("Name: Quirk, Jane\n", "Quirk:family Jane:female"),
+        ("ask Dr. van der Berg", "Berg:family"),
+        ("John F. O'Neil-Quirk's book", "John:male O'Neil-Quirk:family"),
+        ("Mr. James met James Brown.", "James:family James:male Brown:family"),
+        ("Mr. Mark Black came. Black holes bore Black.", "Mark:male Black:family Black:family"),
+        ("My name is Xochi. Tamsin Quirk said no.", "Xochi:given Tamsin:given Quirk:family"),
+        ("Sra. Xochi García Quirk", "Xochi:female García:family Quirk:family"),
+    ],
+)
+def test_every_word_of_a_name_is_found_in_its_role(text, roles):
+    assert " ".join(f"{text[x.start : x.end]}:{x.kind.split('_')[0]}" for x in person_names(text)) == roles
+    assert pc.match_substring_regex(text, MAY_HOLD_PERSON).as_py()
+
+
+def test_a_role_has_one_surrogate_in_all_documents_and_cases(spark):
+    alone, both, shouted = rewritten(spark, ["Mr. James", "Mr. James met James Brown", "JAMES BROWN"])
+    assert both.startswith(f"{alone} met ") and both.upper().endswith(shouted) and len(set(both.split())) == 5
+    assert not {"James", "Brown"} & set(both.split())
+
+
+def test_a_format_holds_until_it_is_full_as_if_entities_chose_one_by_one(spark):
+    """Sixty of the hundred values are real, so forty entities can keep the format and no more."""
+    values = [f"{number:02}" for number in range(60)]
+    taken, waiting, expected = set(values), dict.fromkeys(values, 0), {}
+    while waiting:
+        known = set(taken)
+        for value, first in list(waiting.items()):
+            attempts = range(first, max(2 * first, 1))
+            attempt = next((at for at in attempts if propose(KEY, "phone", value, at) not in known), attempts[-1])
+            waiting[value] = attempt + 1
+            if (surrogate := propose(KEY, "phone", value, attempt)) not in taken:
+                expected[value] = surrogate
+                taken.add(surrogate)
+                del waiting[value]
+    assigned = assign_surrogates(frame(spark, [("phone", each) for each in values], "kind STRING, value STRING"), KEY)
+    assert dict(assigned.select("value", "surrogate").collect()) == expected
+    assert sorted(map(len, expected.values())) == [2] * 40 + [3] * 20
+
+
+def test_of_overlapping_mentions_the_first_and_longest_counts(spark):
+    (row,) = replace_personal_data(documents(spark, [(1, "202-555-0143@example.org")]), KEY).collect()
+    assert row.surrogates == [("email", 0, 24)]
+
+
 def test_one_entity_has_one_surrogate_per_key(spark):
     texts = ["+1 (202) 555-0143", "202.555.0143"]
     first, second = (re.sub(r"\D", "", text)[-10:] for text in rewritten(spark, texts))
