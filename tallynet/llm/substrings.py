@@ -11,8 +11,8 @@ same trigger, so the triggers cut the order into buckets that are sorted apart,
 4. A bucket too large for one task is sorted in parts, and what is unique in its part is then looked for in the others.
 
 Documents are told which of their suffixes are unique, not which are repeated. Such a message has a single addressee,
-so frequent strings meet only in aggregations, where they are combined on the map side. The three joins with the
-texts are in one plan and share one shuffle.
+so frequent strings meet only in aggregations, where they are combined on the map side. The joins with the texts
+are in one plan and share one shuffle.
 """
 
 from collections.abc import Sequence
@@ -55,20 +55,20 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, bucket_stretche
     parser = Parser(min_bytes)
     texts = with_row_key(spread(docs.select("doc_id", "text"))).select(ROW, F.col("text").cast("binary"))
 
-    triggers = map_blocks(texts, partial(_triggers, parser), f"{_RANGE}, trigger LONG", [ROW], _PARSE_BYTES)
-    alone = _occurring_once(triggers, ["trigger"])
+    triggers = map_blocks(texts, partial(_triggers, parser), "suffixes LONG, trigger LONG", [ROW], _PARSE_BYTES)
+    parsed = _told(texts, _occurring_once(triggers, ["trigger"]), "alone")
 
-    layout = f"{_RANGE}, trigger LONG, high LONG, low LONG"
-    recurring = map_blocks(_told(texts, alone), partial(_recurring, parser), layout, [ROW], _PARSE_BYTES)
-    wanted = _to_be_sorted(_merged(recurring, ["trigger", *_FINGERPRINT]).drop(*_FINGERPRINT), bucket_stretches)
+    layout = "suffixes LONG, trigger LONG, high LONG, low LONG"
+    recurring = map_blocks(parsed, partial(_recurring, parser), layout, [ROW], _PARSE_BYTES)
+    wanted = _to_be_sorted(_merged(recurring, ["trigger", *_FINGERPRINT]), bucket_stretches)
 
-    layout = "start INT, trigger LONG, part LONG, parts LONG, copies LONG, bytes BINARY"
-    fetched = map_blocks(_told(texts, wanted, "inner"), partial(_fetch, parser), layout, [ROW])
-    layout = f"{_RANGE}, copies LONG, high LONG, low LONG"
+    layout = "suffixes LONG, trigger LONG, part LONG, parts LONG, copies LONG, bytes BINARY"
+    fetched = map_blocks(_told(texts, wanted, "wanted", "inner"), partial(_fetch, parser), layout, [ROW])
+    layout = "suffixes LONG, copies LONG, high LONG, low LONG"
     unmatched = map_groups(fetched, ["trigger", "part"], partial(_unmatched, parser), layout, [ROW], (), _SORT_BYTES)
 
-    marked = _told(texts, alone.union(_occurring_once(unmatched, _FINGERPRINT))).select(f"{ROW}.doc_id", "text", "told")
-    layout = f"n_bytes LONG, n_removed LONG, spans ARRAY<STRUCT<{_RANGE}>>, kept BINARY"
+    marked = _told(parsed, _occurring_once(unmatched, _FINGERPRINT), "unmatched").select(f"{ROW}.doc_id", "*").drop(ROW)
+    layout = "n_bytes LONG, n_removed LONG, spans ARRAY<STRUCT<start: INT, end: INT>>, kept BINARY"
     cut = map_blocks(marked, partial(_cut, parser), layout, ["doc_id"])
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
@@ -76,45 +76,56 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, bucket_stretche
 def _merged(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One of the rows with equal keys, and the number of its ``copies``. A row may already stand for several."""
     # Plain columns keep this a hash aggregation. Each takes its value from the same row, the first of the group.
-    fields = {"doc_id": f"{ROW}.doc_id", "text_hash": f"{ROW}.text_hash", "start": "start", "end": "end"}
+    fields = {"doc_id": f"{ROW}.doc_id", "text_hash": f"{ROW}.text_hash", "suffixes": "suffixes"}
     firsts = (F.first(column).alias(name) for name, column in fields.items())
     copies = F.sum("copies") if "copies" in rows.columns else F.count("*")
-    merged = rows.groupBy(*keys).agg(*firsts, copies.alias("copies"))
-    return merged.select(F.struct("doc_id", "text_hash").alias(ROW), "start", "end", *keys, "copies")
+    merged = rows.groupBy(*keys).agg(copies.alias("copies"), *firsts)
+    return merged.select(F.struct("doc_id", "text_hash").alias(ROW), "suffixes", *keys, "copies")
 
 
 def _occurring_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _merged(rows, keys).where("copies = 1").select(ROW, "start", "end")
+    return _merged(rows, keys).where("copies = 1").select(ROW, F.col("suffixes").alias("message"))
 
 
-def _told(texts: DataFrame, messages: DataFrame, how: str = "left") -> DataFrame:
+def _told(texts: DataFrame, messages: DataFrame, name: str, how: str = "left") -> DataFrame:
     """The texts, each with the list of the messages that are addressed to it."""
-    lists = messages.groupBy(ROW).agg(F.collect_list(F.struct(*messages.drop(ROW).columns)).alias("told"))
-    return texts.join(lists.hint("merge"), ROW, how)
+    return texts.join(messages.groupBy(ROW).agg(F.collect_list("message").alias(name)).hint("merge"), ROW, how)
 
 
 def _to_be_sorted(stretches: DataFrame, bucket_stretches: int) -> DataFrame:
     """The distinct stretches of the buckets whose order matters, each with its ``part`` of the bucket's ``parts``."""
-    buckets = stretches.groupBy("trigger").agg(F.count("*").alias("size"), F.min("copies").alias("fewest"))
-    parts = F.ceil(F.col("size") / bucket_stretches).alias("parts")
-    undecided = buckets.where("size > 1 AND fewest = 1").select("trigger", parts)
-    placed = stretches.join(undecided.hint("merge"), "trigger")
-    return placed.withColumn("part", F.pmod(F.xxhash64(ROW, "start"), "parts"))
+    # Both sides of the join use the draw and so need the same columns, which lets them share the work before it.
+    drawn = stretches.withColumn("draw", F.xxhash64(ROW, "suffixes"))
+    buckets = drawn.groupBy("trigger").agg(
+        F.expr("min(draw) < max(draw) AND min(copies) = 1 AS undecided"),
+        F.ceil(F.count("*") / bucket_stretches).alias("parts"),
+    )
+    placed = drawn.join(buckets.where("undecided").hint("merge"), "trigger")
+    return placed.selectExpr(ROW, "struct(suffixes, trigger, pmod(draw, parts) AS part, parts, copies) AS message")
+
+
+def _packed(parser: Parser, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A range of ``suffixes`` as one number. A stretch never has more suffixes than the depth."""
+    return starts * parser.depth + counts - 1
 
 
 def _bytes(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return utf8_bytes(block["text"].cast(pa.binary()).fill_null(b""))
 
 
-def _messages(block: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row of each message, and its range among the bytes of the whole block."""
-    told, rows = block["told"].flatten(), pc.list_parent_indices(block["told"]).to_numpy()
-    return rows, offsets[rows] + told.field("start").to_numpy(), offsets[rows] + told.field("end").to_numpy()
+def _unpacked(parser: Parser, suffixes: pa.Array, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts, further = np.divmod(suffixes.to_numpy(), parser.depth)
+    return origins + starts, origins + starts + further + 1
+
+
+def _listed(parser: Parser, lists: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges in each text's list of ``suffixes``, among the bytes of the whole block."""
+    return _unpacked(parser, lists.flatten(), offsets[pc.list_parent_indices(lists).to_numpy()])
 
 
 def _described(parser: Parser, data: np.ndarray, offsets: np.ndarray, found: Stretches) -> dict:
-    origins, hashes = offsets[found.owners], parser.trigger_hashes(data, found.triggers)
-    return {SOURCE: found.owners, "start": found.starts - origins, "end": found.ends - origins, "trigger": hashes}
+    suffixes = _packed(parser, found.starts - offsets[found.owners], found.ends - found.starts)
+    return {SOURCE: found.owners, "suffixes": suffixes, "trigger": parser.trigger_hashes(data, found.triggers)}
 
 
 def _fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
@@ -131,7 +142,7 @@ def _triggers(parser: Parser, block: pa.RecordBatch) -> dict:
 def _recurring(parser: Parser, block: pa.RecordBatch) -> dict:
     """The stretches that were not reported to be alone, with a fingerprint of all the bytes that decide about them."""
     data, offsets = _bytes(block)
-    stretches, (_, alone, _) = parser.stretches(data, offsets), _messages(block, offsets)
+    stretches, (alone, _) = parser.stretches(data, offsets), _listed(parser, block["alone"], offsets)
     shared = ~np.isin(stretches.starts, alone)
     found = Stretches(*(column[shared] for column in stretches))
     return _described(parser, data, offsets, found) | _fingerprints(data, found.starts, found.ends + parser.depth - 1)
@@ -139,8 +150,9 @@ def _recurring(parser: Parser, block: pa.RecordBatch) -> dict:
 
 def _fetch(parser: Parser, block: pa.RecordBatch) -> dict:
     data, offsets = _bytes(block)
-    told, (rows, starts, ends) = block["told"].flatten(), _messages(block, offsets)
-    fields = {field.name: told.field(field.name) for field in told.type}
+    wanted, rows = block["wanted"].flatten(), pc.list_parent_indices(block["wanted"]).to_numpy()
+    fields = {field.name: wanted.field(field.name) for field in wanted.type}
+    starts, ends = _unpacked(parser, fields["suffixes"], offsets[rows])
     return fields | {SOURCE: rows, "bytes": excerpts(data, starts, ends + parser.depth - 1)}
 
 
@@ -151,7 +163,7 @@ def _unmatched(parser: Parser, block: pa.RecordBatch) -> dict:
     """
     stretches = block["bytes"].cast(pa.binary())
     order, (data, offsets) = parser.corpus_order(stretches), utf8_bytes(stretches)
-    start, copies, parts = (block[name].to_numpy() for name in ("start", "copies", "parts"))
+    copies, parts = block["copies"].to_numpy(), block["parts"].to_numpy()
     places, repeated = offsets[order.stretches] + order.offsets, np.zeros(len(data), bool)
     repeated[places] = order.matches_next | (copies[order.stretches] > 1)
     places = np.sort(places[~np.roll(order.matches_next, 1) & (~repeated[places] | (parts[order.stretches] > 1))])
@@ -159,15 +171,15 @@ def _unmatched(parser: Parser, block: pa.RecordBatch) -> dict:
     rows = np.searchsorted(offsets, places, "right") - 1
     bounds = run_bounds(rows, np.where(parts[rows] > 1, places, places - np.arange(len(places))))
     places, rows = places[bounds[:-1]], rows[bounds[:-1]]
-    starts = start[rows] + places - offsets[rows]
-    found = {SOURCE: rows, "start": starts, "end": starts + np.diff(bounds), "copies": 1 + repeated[places]}
+    starts, _ = _unpacked(parser, block["suffixes"].take(rows), places - offsets[rows])
+    found = {SOURCE: rows, "suffixes": _packed(parser, starts, np.diff(bounds)), "copies": 1 + repeated[places]}
     return found | _fingerprints(data, places, places + parser.depth)
 
 
 def _cut(parser: Parser, block: pa.RecordBatch) -> dict:
     """Cut out the first bytes of every suffix that is long enough and was not reported to be unique."""
     data, offsets = _bytes(block)
-    _, starts, ends = _messages(block, offsets)
+    starts, ends = np.hstack([_listed(parser, block[name], offsets) for name in ("alone", "unmatched")])
     too_short = np.maximum(offsets[1:] - parser.depth + 1, offsets[:-1])
     after, before = np.sort(np.concatenate([ends, offsets]))[:-1], np.sort(np.append(starts, too_short))
     repeated = after < before
