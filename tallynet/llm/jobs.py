@@ -24,6 +24,7 @@ from tallynet.llm.substrings import remove_repeated_bytes
 from tallynet.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 
 SURROGATE_KEY_SETTING = "spark.tallynet.surrogateSecret"
+LEDGER_SETTING = "spark.tallynet.scanLedger"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -106,7 +107,10 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """List the spans of every document's secrets, with counts and a digest of those that the base rules find."""
+    """List the spans of every document's secrets, with counts and a digest of those that the base rules find.
+
+    The ledger in ``ledger_dir``, or else in ``spark.tallynet.scanLedger``, spares what earlier runs have scanned.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
@@ -115,7 +119,7 @@ def secret_report(spark: SparkSession, data_dir: str, ledger_dir: str | None = N
         return F.array_join(F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return scan_secrets(_documents(spark, data_dir), ledger_dir).select(
+    return scan_secrets(_documents(spark, data_dir), ledger_dir or spark.conf.get(LEDGER_SETTING, None)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

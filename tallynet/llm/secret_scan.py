@@ -1,26 +1,29 @@
-"""Scan every version of every document for secrets, without ever scanning the same content by the same rule twice.
+"""Scan every version of every document for secrets, skipping the content that a rule has already seen.
 
 A text is addressed by its SHA-256, as a blob. The ledger is an append-only Parquet folder whose rows say that a
 ``blob`` was scanned under some rule ``versions``, with these ``findings``. It holds positions, never secrets. Each
 row is complete in itself, so a run that stops half way, or is repeated, leaves a valid ledger.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial
+from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallynet.llm.blocks import map_blocks, texts_of
-from tallynet.llm.corpus import one_of_each
+from tallynet.llm.corpus import likely_wanted
 from tallynet.llm.secret_rules import DEFAULT_RULES, Rule
 from tallynet.sources.filesystem import Storage
 from tallynet.workspace import checkpoint, measure, output_folder
 
 _FINDINGS = "findings ARRAY<STRUCT<start: INT, version: LONG, end: INT>>"
+REDACTED = "[REDACTED]"
+_BLOCK_BYTES = 8 << 20
 LEDGER_SCHEMA = f"blob BINARY, versions ARRAY<LONG>, {_FINDINGS}"
 
 
@@ -44,8 +47,9 @@ def scan_secrets(
     spark, rules = docs.sparkSession, list(dict.fromkeys(rules))
     ledger_dir = output_folder(spark, ledger_dir, "secret-ledger")
     blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob")
-    paths = checkpoint(docs.select(F.struct(*path_columns).alias("path"), blob))
-    _scan_unseen(docs.select(F.coalesce(blob, F.lit(b"")).alias("blob"), "text"), paths, ledger_dir, rules)
+    contents = docs.select(F.struct(*path_columns).alias("path"), blob, "text")
+    paths = checkpoint(contents.drop("text"))
+    _scan_unseen(contents, paths, ledger_dir, rules)
 
     versions, kinds = F.lit([rule.version for rule in rules]), F.lit([rule.kind for rule in rules])
     current = (
@@ -71,28 +75,58 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def _scan_unseen(contents: DataFrame, paths: DataFrame, ledger_dir: str, rules: Sequence[Rule]) -> None:
-    """Append the pairs of blob and rule version that the ledger lacks."""
-    ledger = read_ledger(contents.sparkSession, ledger_dir).select("blob", "versions")
-    wanted = paths.select("blob", F.lit(True).alias("wanted")).unionByName(ledger, allowMissingColumns=True)
+    """Append the pairs of blob and rule version that the ledger lacks.
+
+    Texts are scanned where they lie; only hashes and findings are shuffled. Each unseen blob names one ``copy`` of
+    itself, and a filter picks those out. The few other texts that it lets through never reach the ledger. Blobs that
+    lack the same rule versions share a pass.
+    """
+    ledger, copy = read_ledger(contents.sparkSession, ledger_dir), F.xxhash64("path", "blob").alias("copy")
+    known = paths.select("blob", copy).unionByName(ledger.select("blob", "versions"), allowMissingColumns=True)
     missing = F.array_except(F.lit([rule.version for rule in rules]), F.flatten(F.collect_set("versions")))
-    gaps = wanted.groupBy("blob").agg(F.any_value("wanted", True).alias("wanted"), missing.alias("versions"))
-    unseen = measure(gaps.where("wanted AND size(versions) > 0").drop("wanted"))
-    if not unseen.rows:
-        return
-    work = one_of_each(contents, unseen, "blob")
-    entries = map_blocks(work, partial(_scan, rules), _FINDINGS, keep=["blob", "versions"], block_bytes=8 << 20)
-    entries.write.mode("append").parquet(ledger_dir)
+    gaps = known.groupBy("blob").agg(F.min("copy").alias("copy"), missing.alias("versions"))
+    unseen = measure(gaps.where("copy IS NOT NULL AND size(versions) > 0"))
+    # As the output of a generator, the hashes are computed once however often the filter names them.
+    texts = contents.select(F.inline(F.array(F.struct("blob", copy))), "text")
+    for versions, blobs in unseen.frame.groupBy("versions").count().collect():
+        due = replace(unseen.where(F.col("versions") == F.lit(versions)), rows=blobs)
+        scan = partial(_scan, [rule for rule in rules if rule.version in versions])
+        found = map_blocks(likely_wanted(texts, due, "copy"), scan, _FINDINGS, ["blob"], _BLOCK_BYTES)
+        entries = found.dropDuplicates(["blob"]).join(due.hinted, "blob")
+        entries.select(ledger.columns).write.mode("append").parquet(ledger_dir)
+
+
+def _secrets(rules: Sequence[Rule], texts: pa.Array) -> Iterator[tuple[int, int, int, Rule]]:
+    """Row, start, end and rule of each secret."""
+    for rule in rules:
+        # RE2 passes over clean texts many times faster than Python does, but gives no positions.
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, rule.pattern)).to_pylist():
+            yield from ((row, start, end, rule) for start, end in rule.spans(texts[row].as_py()))
 
 
 def _scan(rules: Sequence[Rule], block: pa.RecordBatch) -> dict:
-    texts, findings = texts_of(block), [[] for _ in range(block.num_rows)]
-    versions = block["versions"].flatten().to_numpy()
-    owners = np.repeat(np.arange(block.num_rows), block["versions"].value_lengths().to_numpy())
-    for rule in rules:
-        version = rule.version
-        due = owners[versions == version]
-        # RE2 passes over clean texts many times faster than Python does, but gives no positions.
-        suspect = pc.match_substring_regex(texts.take(due), rule.pattern).to_numpy(zero_copy_only=False)
-        for row in due[suspect]:
-            findings[row] += [(start, version, end) for start, end in rule.spans(texts[row].as_py())]
+    findings, versions = [[] for _ in range(block.num_rows)], {rule: rule.version for rule in rules}
+    for row, start, end, rule in _secrets(rules, texts_of(block)):
+        findings[row].append((start, versions[rule], end))
     return {"findings": findings}
+
+
+def redact_secrets(docs: DataFrame, count: str = "n_redacted", rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """The other columns, the ``text`` with :data:`REDACTED` for every secret, and their number under ``count``.
+
+    Secrets that overlap or touch become one. Texts without any, null and empty ones too, stay as they are, and long
+    ones are searched whole. Repeats and null ids pass through; a column named like ``count`` is replaced.
+    """
+    return map_blocks(docs, partial(_redact, rules, count), f"text STRING, `{count}` INT")
+
+
+def _redact(rules: Sequence[Rule], count: str, block: pa.RecordBatch) -> dict:
+    texts, redacted, counts = texts_of(block), [None] * block.num_rows, [0] * block.num_rows
+    for row, spans in groupby(sorted(found[:3] for found in _secrets(rules, texts)), lambda span: span[0]):
+        text, parts, copied = texts[row].as_py(), [], 0
+        for _, start, end in spans:
+            if start > copied or not parts:
+                parts.append(text[copied:start])
+            copied = max(copied, end)
+        redacted[row], counts[row] = REDACTED.join([*parts, text[copied:]]), len(parts)
+    return {"text": pc.coalesce(pa.array(redacted, block["text"].type), block["text"]), count: counts}

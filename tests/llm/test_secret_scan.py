@@ -5,11 +5,13 @@ from dataclasses import replace
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tallynet.llm.jobs import secret_report
+from tallynet.llm.jobs import LEDGER_SETTING, secret_report
 from tallynet.llm.secret_rules import BASE_RULES
 from tallynet.llm.secret_scan import read_ledger, scan_secrets
-from tests.llm.samples import awkward, documents
-from tests.support import assert_rows, files_in
+from tallynet.workspace import BROADCAST_SETTING
+from tests.events import Events
+from tests.llm.samples import awkward, documents, prose
+from tests.support import assert_rows, files_in, settings
 
 # All credentials in this file are made up for the tests.
 TRICKY = [
@@ -67,6 +69,21 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, out, any_size):
     assert pairs_scanned(spark, out) == 6 + 2 + 3
 
 
+def test_a_later_report_reuses_the_ledger_and_shuffles_no_text(spark, tmp_path, out):
+    def report(count):
+        texts = [f"{prose(at, 1000)} token=abcdef{at}" for at in range(count)]
+        pq.write_table(pa.table({"doc_id": range(count), "text": texts}), tmp_path / "documents.parquet")
+        assert [row.n_assign for row in secret_report(spark, str(tmp_path)).collect()] == [1] * count
+        return sum(map(len, texts))
+
+    with settings(spark, {LEDGER_SETTING: out, BROADCAST_SETTING: "200"}):
+        report(1000)
+        events = Events(spark)
+        text_bytes = report(1010)
+    assert events.total("shuffle.write.bytesWritten") < text_bytes / 20
+    assert read_ledger(spark, out).count() == 1010
+
+
 def test_known_formats_in_awkward_rows(spark):
     text = f"ghp_{'aB3dE5gH7jK9' * 3} ghp_{'x' * 36} db://me:pass1@host -----BEGIN RSA PRIVATE KEY-----"
     rows = awkward([(1, text)])
