@@ -1,19 +1,21 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, data_dir)``, where ``data_dir`` holds the tables ``labels`` and ``benchmark``. All
-but the last return the columns that they were given. Null, empty and very long texts are kept unless a stage finds
-fault with them, of repeated rows one is left after the second stage, and no documents give no pieces.
+but the last return the columns that they were given, even those named like a result or a working column; the last
+ignores them. Null, empty and very long texts are kept unless a stage finds fault with them, of repeated rows one is
+left after the second stage, and no documents give no pieces.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallynet.llm.corpus import read_corpus_table
+from tallynet.llm.corpus import keeps_all_columns, read_corpus_table
 from tallynet.llm.decontamination import drop_contaminated
 from tallynet.llm.jobs import surrogate_key, tokenizer_path, toxicity_model
 from tallynet.llm.near_duplicates import drop_near_duplicates
 from tallynet.llm.packing import pack_documents
 from tallynet.llm.privacy import replace_personal_data
+from tallynet.llm.secret_scan import redact_secrets
 from tallynet.llm.toxicity import drop_toxic
 from tallynet.workspace import output_folder
 
@@ -34,13 +36,18 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def anonymize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and correct ``n_chars`` where the text changed."""
-    spans = "_tallynet_surrogates"
-    rewritten = replace_personal_data(docs, surrogate_key(spark), spans)
+    """Put surrogates in place of personal data, redact secrets, and correct ``n_chars`` where the text changed."""
+    return _scrubbed(docs, surrogate_key(spark))
+
+
+@keeps_all_columns
+def _scrubbed(docs: DataFrame, key: bytes) -> DataFrame:
+    spans, secrets = "_tallynet_surrogates", "_tallynet_secrets"
+    rewritten = redact_secrets(replace_personal_data(docs, key, spans), secrets)
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        rewritten = rewritten.withColumn("n_chars", F.when(F.size(spans) > 0, length).otherwise(F.col("n_chars")))
-    return rewritten.drop(spans)
+        length, changed = F.length("text").cast(docs.schema["n_chars"].dataType), F.size(spans) + F.col(secrets) > 0
+        rewritten = rewritten.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
+    return rewritten.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
