@@ -27,10 +27,11 @@ def write_corpus(spark, folder, rows, labels, items):
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, out):
-    # The insults and the person are made up for the test.
+    # The insults, the person and the password are made up for the test.
     texts = [prose(at, 100) + (" you stupid idiot" if at % 4 == 1 else "") for at in range(80)]
     item = prose("item", 12)
-    texts += [f"{prose(80, 90)} you moron idiot", edited(texts[2], 0, 1), f"{prose(82, 50)} {item}", "Ask Mrs. Li now"]
+    texts += [f"{prose(80, 90)} you moron idiot", edited(texts[2], 0, 1), f"{prose(82, 50)} {item}"]
+    texts += ["Ask Mrs. Li now", f"password=hunter2secret token={'0a' * 12}Z end"]
     rows = awkward(list(enumerate(texts)))
     write_corpus(spark, tmp_path, rows, [int(at % 4 == 1) for at in range(80)], [item])
 
@@ -42,8 +43,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, ou
     clean = [row for row in distinct if row[0] != 82]
     for stage, expected in zip(stages, (polite, distinct, clean)):
         assert_rows(stage.select("doc_id", "text"), expected)
-    (changed,) = stages[3].exceptAll(stages[2]).collect()
-    assert changed.doc_id == 83 and " Li " not in changed.text and changed.n_chars == len(changed.text)
+    renamed, redacted = sorted(stages[3].exceptAll(stages[2]).collect())
+    assert renamed.doc_id == 83 and " Li " not in renamed.text and renamed.n_chars == len(renamed.text)
+    assert (redacted.text, redacted.n_chars) == ("password=[REDACTED] token=[REDACTED] end", 40)
     assert_rows(pieces.where("piece = 0").select("doc_id"), [row[:1] for row in clean])
 
 
