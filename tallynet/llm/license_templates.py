@@ -1,6 +1,9 @@
-"""Licence texts and notices to compare documents with, as pairs of SPDX identifier and text."""
+"""Licence texts and notices to compare documents with, as pairs of SPDX identifier and text.
 
-# The public texts of short licences, and the standard file headers of long ones.
+Phrases in double braces tell a licence from its relatives, and must be present in a match.
+"""
+
+# The public texts of short licences; of long ones, the standard file header or a passage that only they have.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -45,8 +48,8 @@ endorse or promote products derived from this software without specific prior wr
 
 """
 
-_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at
+_APACHE_HEADER = """Licensed under the {{Apache License, Version 2.0}} (the "License"); you may not use this file except
+in compliance with the License. You may obtain a copy of the License at
 
 http://www.apache.org/licenses/LICENSE-2.0
 
@@ -54,17 +57,31 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License."""
 
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
-as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
-version.
+_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
+{name} as published by the Free Software Foundation, either {version} of the License, or (at
+your option) any later version.
 
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
 warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
 
 You should have received a copy of the {name} along with this program."""
 
-_MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
-the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+_MOZILLA_HEADER = """This Source Code Form is subject to the terms of the {{Mozilla Public License, v. 2.0}}. If a copy
+of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+_APACHE_OPENING = """{{Apache License Version 2.0}}, January 2004 http://www.apache.org/licenses/
+
+TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+
+1. Definitions. "License" shall mean the terms and conditions for use, reproduction, and distribution as defined by
+Sections 1 through 9 of this document."""
+
+_LESSER_OPENING = """This version of the {{GNU Lesser General Public License}} incorporates the terms and conditions of
+{{version 3}} of the GNU General Public License, supplemented by the additional permissions listed below."""
+
+_PUBLIC_DOMAIN_WAIVER = """To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer
+hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's
+Copyright and Related Rights and associated claims and causes of action, whether now known or unknown"""
 
 _GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "2"),
@@ -83,22 +100,30 @@ _COMMONS_TERMS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+
+def _required(phrase: str) -> str:
+    return "{{" + phrase + "}}"
+
+
 # How a one-line notice names each licence, and the sentences that it does so in.
 _NAMES = {
-    "MIT": ["the MIT License"],
-    "ISC": ["the ISC License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
-    "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
-    "CC0-1.0": ["CC0 1.0"],
-    **{spdx: [f"the {name}, version {version}"] for spdx, (name, version) in _GNU_LICENSES.items()},
+    "MIT": ["the {{MIT License}}"],
+    "ISC": ["the {{ISC License}}"],
+    "BSD-2-Clause": ["the {{BSD 2-Clause}} License"],
+    "BSD-3-Clause": ["the {{BSD 3-Clause}} License"],
+    "Apache-2.0": ["the {{Apache License, Version 2}}.0", "the {{Apache 2}}.0 License"],
+    "MPL-2.0": ["the {{Mozilla Public License, Version 2}}.0"],
+    "CC0-1.0": ["{{CC0 1}}.0"],
+    **{spdx: ["the " + _required(f"{name}, version {version}")] for spdx, (name, version) in _GNU_LICENSES.items()},
     **{
-        f"CC-{short}-4.0": [f"CC {short} 4.0", f"a Creative Commons {terms} 4.0 International License"]
+        f"CC-{short}-4.0": [
+            _required(f"CC {short} 4.0"),
+            f"a Creative {_required(f'Commons {terms} 4.0')} International License",
+        ]
         for short, terms in _COMMONS_TERMS.items()
     },
 }
-_SENTENCES = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+_SENTENCES = ("{{Licensed under}}", "{{Released under}}", "{{Distributed under}}", "This work is {{licensed under}}")
 
 DEFAULT_TEMPLATES = (
     ("MIT", _MIT),
@@ -106,9 +131,15 @@ DEFAULT_TEMPLATES = (
     ("BSD-2-Clause", _BSD.format(third_clause="")),
     ("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
     ("Apache-2.0", _APACHE_HEADER),
+    ("Apache-2.0", _APACHE_OPENING),
     ("MPL-2.0", _MOZILLA_HEADER),
-    *((spdx, _GNU_HEADER.format(name=name, version=version)) for spdx, (name, version) in _GNU_LICENSES.items()),
+    ("LGPL-3.0", _LESSER_OPENING),
+    ("CC0-1.0", _PUBLIC_DOMAIN_WAIVER),
+    *(
+        (spdx, _GNU_HEADER.format(name=_required(name), version=_required(f"version {version}")))
+        for spdx, (name, version) in _GNU_LICENSES.items()
+    ),
     *((spdx, f"{start} {name}") for spdx, names in _NAMES.items() for name in names for start in _SENTENCES),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+    *((spdx, "SPDX-License-" + _required(f"Identifier: {spdx}")) for spdx in _NAMES),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

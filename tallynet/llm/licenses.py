@@ -1,4 +1,9 @@
-"""Recognise licences by the Dice coefficient of word bigrams, in one projection of built-in functions."""
+"""Recognise licences by the Dice coefficient of word bigrams, in one projection of built-in functions.
+
+A licence is often only a part of a document. The bigrams are therefore coded as numbers and located once, and only the
+templates of which a text holds enough become candidates. A window gains nothing by ending in a bigram that the template
+lacks, and loses nothing by taking in one that it has, so only windows between the borders of runs of hits are scored.
+"""
 
 import math
 import re
@@ -15,13 +20,15 @@ from tallynet.workspace import spread
 MAX_TEMPLATE_CHARACTERS = 8 << 20
 
 _WORD = r"[\p{L}\p{N}]+"
-_SENTENCE_BREAK = r"(?<=[.!?])\s+"
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n[^\p{L}\p{N}]*+"
-_COPYRIGHT_HOLDER = r"(?:copyright *+(?:\(c\)|©|\d{4})|© *+\d{4})[^\n]{0,200}?(?=all rights reserved|\. |\n|$)"
-_TEMPLATES = "ARRAY<STRUCT<license: STRING, bigrams: ARRAY<STRING>, fewest: INT, most: INT>>"
-_OPEN_RUNS = "ARRAY<STRUCT<start: INT, bigrams: ARRAY<STRING>, foreign: ARRAY<STRING>, grew: BOOLEAN>>"
-_RUN_MATCHES = "ARRAY<STRUCT<closest: STRUCT<distance: DOUBLE, license: STRING>, start: INT, end: INT>>"
-_SWEEP = f"STRUCT<words: INT, last_word: STRING, runs: {_OPEN_RUNS}, found: {_RUN_MATCHES}>"
+_COPYRIGHT_HOLDER = (
+    r"(?:copyright *+(?:\(c\)|©|\d{4})|© *+\d{4})[^\n]{0,200}?(?=all rights reserved|permission|licensed|\. |\n|$)"
+)
+_REQUIRED = re.compile(r"\{\{(.*?)\}\}", re.DOTALL)
+_TEMPLATES = (
+    "ARRAY<STRUCT<license: STRING, notice: BOOLEAN, bigrams: ARRAY<LONG>, required: ARRAY<LONG>, "
+    "fewest: INT, foreign: INT>>"
+)
+_LONGEST_WINDOW = 4
 _ROUNDING = 1e-9
 
 
@@ -30,11 +37,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the best ``license``, its ``dice`` coefficient, and all ``matches`` as ``(license, dice)``, best first.
 
-    Case, punctuation, the spelling "licence" and the names of copyright holders are normalised away. A licence is
-    often only a part of a document, so the whole text, each sentence, each line, each run of lines and each run of as
-    many paragraphs as some template has are all compared with the ``(license, text)`` templates. Each part counts for
-    its closest template, if that reaches the ``threshold``; ties go to the first name in alphabetical order. A run of
-    lines gives way to a closer one that holds most of its words, lest a piece of a licence pass for a related one.
+    Case, punctuation, layout, the spelling "licence" and the names of copyright holders are normalised away. A window
+    of consecutive words matches one of the ``(license, text)`` templates if it reaches the ``threshold`` and holds the
+    phrases that the template sets in ``{{double braces}}``, such as its name and version. Repeats do not lower the
+    coefficient, so sizes are bounded too: with repeats, a window may have twice as many foreign bigrams as the
+    threshold allows, and four times the template's own. A window gives way to a closer one that holds most of its
+    words. Templates of several lines rank above one-line notices; then the closer comes first, and then the first name
+    in alphabetical order.
 
     Null, empty and unmatched texts get a null licence, 0 and no matches. Texts of any length are scanned whole.
     Rows are independent, so repeats and null ids pass through, as do other columns unless they bear a new name.
@@ -44,21 +53,22 @@ def scan_licenses(
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError("the templates are too large to be sent to every task; scan with a part of them at a time")
     prepared = _prepare(docs.sparkSession, templates, threshold)
-    literal = constant(prepared, _TEMPLATES)
-    telling = sorted({bigram for template in prepared for bigram in _telling_bigrams(template)})
-    known = sorted({bigram for template in prepared for bigram in template["bigrams"]})
-    most = max((template["most"] for template in prepared), default=0)
-    most_foreign = max((template["most"] - len(template["bigrams"]) for template in prepared), default=0)
-    run_lengths = sorted({1, *(len(re.split(r"\n\s*\n", text.strip())) for _, text in templates)})
-
-    def matches(text: Column) -> Column:
-        may_match = bind(_words(text), lambda w: F.exists(positions(w, 2), lambda at: _bigram(w, at).isin(telling)))
-        of_parts = F.transform(_parts(text, run_lengths), lambda part: _closest(_bigram_set(part), literal, threshold))
-        of_runs = _best_per_place(_line_run_matches(text, literal, threshold, known, most, most_foreign))
-        closest = F.concat(of_parts, of_runs["closest"])
-        return F.when(may_match, bind(F.sort_array(F.array_distinct(F.array_compact(closest))), _best_per_license))
-
-    found = F.coalesce(bind(_normalised(F.col("text")), matches), F.array())
+    known, naming = (sorted({code for each in prepared for code in each[part]}) for part in ("bigrams", "required"))
+
+    def matches(codes: Column, hits: Column) -> Column:
+        def standing(candidates: Column) -> Column:
+            found = F.flatten(F.transform(candidates, lambda template: _windows(codes, hits, template, threshold)))
+            reach = F.aggregate(candidates, F.lit(0), lambda total, x: total + 2 * F.size(x["bigrams"]) + x["foreign"])
+            return bind(F.sort_array(found), lambda windows: _best_per_place(windows, reach))
+
+        seen = F.array_distinct(F.transform(hits, lambda at: codes[at]))
+        candidates = bind(seen, lambda each: _candidates(constant(prepared, _TEMPLATES), each, naming))
+        return bind(bind(candidates, standing), _best_per_license)
+
+    def located(codes: Column) -> Column:
+        return bind(F.filter(positions(codes), lambda at: codes[at].isin(known)), lambda hits: matches(codes, hits))
+
+    found = bind(_bigrams(F.coalesce("text", F.lit(""))), located)
     # As the output of a generator, the matches are computed once however later filters and columns use them.
     scanned = spread(docs).drop("license", "dice", "matches").select("*", F.explode(F.array(found)).alias("matches"))
     best = F.get("matches", 0)
@@ -66,150 +76,104 @@ def scan_licenses(
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float) -> list[dict]:
-    """Each template's bigrams, and the fewest and most bigrams that a text reaching the threshold can have."""
-    texts = constant([text for _, text in templates], "array<string>")
-    (sets,) = spark.range(1, numPartitions=1).select(F.transform(texts, lambda x: _bigram_set(_normalised(x)))).first()
+    """Each template's bigrams, the ``fewest`` of them that a match has, and the most ``foreign`` ones."""
+    texts = constant([[text, *_REQUIRED.findall(text)] for _, text in templates], "array<array<string>>")
+    coded = F.transform(texts, lambda parts: F.transform(parts, lambda part: F.array_distinct(_bigrams(part))))
     ratio = threshold / (2 - threshold)
     return [
         {
             "license": name,
+            "notice": "\n" not in text.strip(),
             "bigrams": bigrams,
+            "required": [code for phrase in phrases for code in phrase],
             "fewest": math.ceil(len(bigrams) * ratio - _ROUNDING),
-            "most": math.floor(len(bigrams) / ratio + _ROUNDING),
+            "foreign": 2 * math.floor(len(bigrams) / ratio - len(bigrams) + _ROUNDING),
         }
-        for (name, _), bigrams in zip(templates, sets)
+        for (name, text), (bigrams, *phrases) in zip(templates, spark.range(0, 1, 1, 1).select(coded).first()[0])
         if bigrams
     ]
 
 
-def _telling_bigrams(template: dict) -> list[str]:
-    """So many bigrams that every match holds one of them. The longest are taken, as they tend to be the rarest."""
-    may_lack = len(template["bigrams"]) - template["fewest"]
-    return sorted(template["bigrams"], key=len, reverse=True)[: may_lack + 1]
-
-
-def _normalised(text: Column) -> Column:
-    return F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _COPYRIGHT_HOLDER, "")
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
-
-
-def _bigram(words: Column, at: Column) -> Column:
-    return F.concat(words[at], F.lit(" "), words[at + 1])
-
-
-def _bigram_set(text: Column) -> Column:
-    return bind(_words(text), _bigrams_of)
-
-
-def _bigrams_of(words: Column) -> Column:
-    return F.array_distinct(F.transform(positions(words, 2), lambda at: _bigram(words, at)))
+def _bigrams(text: Column) -> Column:
+    """A 64-bit code for each pair of neighbouring words of the normalised text."""
+    normalised = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _COPYRIGHT_HOLDER, "")
+    words = F.regexp_extract_all(normalised, F.lit(_WORD), 0)
+    return bind(words, lambda each: F.transform(positions(each, 2), lambda at: F.xxhash64(each[at], each[at + 1])))
 
 
-def _parts(text: Column, run_lengths: Sequence[int]) -> Column:
-    def runs(paragraphs: Column, length: int) -> Column:
-        starts = positions(paragraphs, length)
-        return F.transform(starts, lambda at: F.array_join(F.slice(paragraphs, at + 1, length), " "))
-
-    paragraph_runs = bind(F.split(text, _PARAGRAPH_BREAK), lambda each: F.concat(*(runs(each, n) for n in run_lengths)))
-    sentences = F.split(text, f"{_SENTENCE_BREAK}|\n")
-    return F.array_distinct(F.concat(F.array(text), paragraph_runs, F.split(text, "\n"), sentences))
-
-
-def _line_run_matches(
-    text: Column, templates: Column, threshold: float, known: Sequence[str], most: int, most_foreign: int
-) -> Column:
-    """``(closest, start, end)`` of the runs of several lines that match a template; places are counted in words.
-
-    One sweep adds each line to the runs that are still open. A run is closed once it can no longer match: when it has
-    over ``most`` bigrams, or over ``most_foreign`` that are not ``known`` from any template. Runs with the same
-    bigrams go on as one, so their number stays bounded however often lines repeat.
-    """
-
-    def is_open(run: Column) -> Column:
-        return (F.size(run["bigrams"]) <= most) & (F.size(run["foreign"]) <= most_foreign)
-
-    def worth_scoring(run: Column) -> Column:
-        shared_at_most = F.size(run["bigrams"]) - F.size(run["foreign"])
-        return run["grew"] & (2 * shared_at_most >= (threshold - _ROUNDING) * (F.size(run["bigrams"]) + shared_at_most))
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def without_twins(runs: Column) -> Column:
-        # Each run lies inside the one before it, so equal sizes mean equal sets.
-        return F.filter(runs, lambda run, at: (at == 0) | (F.size(run.bigrams) < F.size(F.get(runs, at - 1).bigrams)))
 
-    def read(sweep: Column, words: Column) -> Column:
-        def line(joined: Column) -> Column:
-            foreign = F.filter(joined, lambda bigram: ~bigram.isin(known))
-            return _record(words=words, own=_bigrams_of(words), joined=joined, foreign=foreign)
+def _has_required(template: Column, bigrams: Column) -> Column:
+    return F.forall(template["required"], lambda code: F.array_contains(bigrams, code))
 
-        return bind(bind(F.array_compact(F.concat(F.array(sweep["last_word"]), words)), _bigrams_of), line)
 
-    def add(sweep: Column, line: Column) -> Column:
-        end = sweep["words"] + F.size(line["words"])
+def _candidates(templates: Column, seen: Column, naming: Sequence[int]) -> Column:
+    """The templates of which a text has the required bigrams, and enough others. The cheap bounds are tried first."""
 
-        def longer(run: Column) -> Column:
-            foreign, before = F.array_union(run["foreign"], line["foreign"]), F.size(run["bigrams"])
-            return bind(
-                F.array_union(run["bigrams"], line["joined"]),
-                lambda union: _record(start=run["start"], bigrams=union, foreign=foreign, grew=F.size(union) > before),
-            )
+    def may_match(named: Column, template: Column) -> Column:
+        shared = F.size(F.array_intersect(seen, template["bigrams"]))
+        return (F.size(seen) >= template["fewest"]) & _has_required(template, named) & (shared >= template["fewest"])
 
-        def scored(run: Column) -> Column:
-            return _record(closest=_closest(run["bigrams"], templates, threshold), start=run["start"], end=end)
+    names = F.filter(seen, lambda code: code.isin(naming))
+    return bind(names, lambda named: F.filter(templates, lambda template: may_match(named, template)))
 
-        def with_earlier(found: Column) -> Column:
-            return F.when(F.size(found) > 0, F.concat(sweep["found"], found)).otherwise(sweep["found"])
 
-        def advanced(runs: Column) -> Column:
-            found = F.filter(F.transform(F.filter(runs, worth_scoring), scored), lambda run: run["closest"].isNotNull())
-            foreign = F.array_intersect(line["foreign"], line["own"])
-            begun = _record(start=sweep["words"], bigrams=line["own"], foreign=foreign, grew=F.lit(True))
-            still_open, last_word = F.concat(runs, F.filter(F.array(begun), is_open)), F.element_at(line["words"], -1)
-            return _record(words=end, last_word=last_word, runs=still_open, found=bind(found, with_earlier))
+def _windows(codes: Column, hits: Column, template: Column, threshold: float) -> Column:
+    """``(start, end, rank)`` of the closest matching window from the start of each run of the template's bigrams."""
 
-        return bind(bind(F.filter(F.transform(sweep["runs"], longer), is_open), without_twins), advanced)
+    def scored(start: Column, end: Column) -> Column:
+        def distance(bigrams: Column) -> Column:
+            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+            dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+            return F.when(_has_required(template, bigrams), -dice).otherwise(0.0)
 
-    def step(sweep: Column, words: Column) -> Column:
-        return bind(read(sweep, words), lambda line: add(sweep, line))
+        window = F.array_distinct(F.slice(codes, start + 1, end - start))
+        return _record(distance=bind(window, distance), start=start, end=end)
 
-    lines = F.filter(F.transform(F.split(text, "\n"), _words), lambda words: F.size(words) > 0)
-    return F.aggregate(lines, constant({"words": 0, "runs": [], "found": []}, _SWEEP), step)["found"]
+    def closest(own: Column, first: Column, lasts: Column) -> Column:
+        def within_bounds(last: Column, run: Column) -> Column:
+            foreign, inner_hits = own[last] - own[first] - (last - first), F.get(lasts, run - 1) - lasts[0]
+            is_short = (run == 0) | (inner_hits <= _LONGEST_WINDOW * F.size(template["bigrams"]))
+            return (last - first + 1 >= template["fewest"]) & (foreign <= template["foreign"]) & is_short
 
+        return F.array_min(F.transform(F.filter(lasts, within_bounds), lambda last: scored(own[first], own[last] + 1)))
 
-def _record(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    def between_borders(own: Column) -> Column:
+        def borders(step: int) -> Column:
+            return F.filter(positions(own), lambda at: ~F.get(own, at + step).eqNullSafe(own[at] + step))
 
+        def from_each(lasts: Column) -> Column:
+            runs = template["foreign"] + 1
+            return F.transform(borders(-1), lambda first, run: closest(own, first, F.slice(lasts, run + 1, runs)))
 
-def _best_per_place(runs: Column) -> Column:
-    """Take the matching runs closest first, but for those with most of their words in one that is already taken."""
+        return bind(borders(1), from_each)
 
-    def take(taken: Column, run: Column) -> Column:
-        def holds_most(other: Column) -> Column:
-            shared = F.least(run["end"], other["end"]) - F.greatest(run["start"], other["start"])
-            return 2 * shared > run["end"] - run["start"]
+    def placed(window: Column) -> Column:
+        rank = _record(distance=window["distance"], notice=template["notice"], license=template["license"])
+        return _record(start=window["start"], end=window["end"], rank=rank)
 
-        return F.when(F.exists(taken, holds_most), taken).otherwise(F.concat(F.array(run), taken))
+    found = bind(F.filter(hits, lambda at: F.array_contains(template["bigrams"], codes[at])), between_borders)
+    return F.transform(F.filter(found, lambda window: window["distance"] <= -threshold), placed)
 
-    return F.aggregate(F.sort_array(runs), constant([], _RUN_MATCHES), take)
 
+def _best_per_place(windows: Column, reach: Column) -> Column:
+    """The distinct ranks, best first, of the sorted windows that no closer one among their neighbours mostly holds."""
 
-def _closest(bigram_set: Column, templates: Column, threshold: float) -> Column:
-    """``(distance, license)`` of the closest template, where the distance is minus Dice; null if none is close."""
+    def stands(window: Column, at: Column) -> Column:
+        def displaces(other: Column) -> Column:
+            shared = F.least(window["end"], other["end"]) - F.greatest(window["start"], other["start"])
+            return (2 * shared > window["end"] - window["start"]) & (other["rank"] < window["rank"])
 
-    def among_candidates(bigrams: Column) -> Column:
-        def scored(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-            return F.struct((-dice).alias("distance"), template["license"].alias("license"))
+        return ~F.exists(F.slice(windows, F.greatest(at + 1 - reach, F.lit(1)), 2 * reach + 1), displaces)
 
-        candidates = F.filter(templates, lambda each: F.size(bigrams).between(each["fewest"], each["most"]))
-        return F.array_min(F.filter(F.transform(candidates, scored), lambda each: each["distance"] <= -threshold))
+    def bodies_first(rank: Column) -> Column:
+        return _record(notice=rank["notice"], distance=rank["distance"], license=rank["license"])
 
-    return bind(bigram_set, among_candidates)
+    return F.sort_array(F.array_distinct(F.transform(F.filter(windows, stands)["rank"], bodies_first)))
 
 
 def _best_per_license(ranked: Column) -> Column:
     firsts = F.filter(ranked, lambda each, at: F.array_position(ranked["license"], each["license"]) == at + 1)
-    return F.transform(firsts, lambda x: F.struct(x["license"].alias("license"), (-x["distance"]).alias("dice")))
+    return F.transform(firsts, lambda each: _record(license=each["license"], dice=-each["distance"]))

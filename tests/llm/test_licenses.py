@@ -2,6 +2,9 @@ import random
 import re
 import textwrap
 from itertools import combinations, pairwise
+from pathlib import Path
+
+import pytest
 
 from tallynet.llm.jobs import license_report
 from tallynet.llm.license_templates import DEFAULT_TEMPLATES
@@ -9,6 +12,7 @@ from tallynet.llm.licenses import scan_licenses
 from tests.llm.samples import awkward, documents, edited, prose
 from tests.support import assert_rows, plan_of
 
+COMMON_LICENSES = Path("/usr/share/common-licenses")
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -23,6 +27,18 @@ def dice(left, right):
     return 2 * len(left & right) / (len(left) + len(right))
 
 
+def closest_window(text, template):
+    """The best coefficient of any consecutive words of the text."""
+    bigrams, wanted, best = list(pairwise(text.split())), set(pairwise(template.split())), 0
+    for start in range(len(bigrams)):
+        window, shared = set(), 0
+        for bigram in bigrams[start:] if bigrams[start] in wanted else ():
+            shared += bigram in wanted and bigram not in window
+            window.add(bigram)
+            best = max(best, 2 * shared / (len(window) + len(wanted)))
+    return best
+
+
 def test_the_report_finds_exactly_the_notices(spark, corpus_dir, corpus_texts, capsys):
     report = license_report(spark, corpus_dir)
     carried = [(at, sorted(NOTICES[line] for line in NOTICES if line in (text or ""))) for at, text in corpus_texts]
@@ -35,7 +51,7 @@ def test_pruning_loses_no_match(spark):
     draw = random.Random(0)
     templates = [(f"t{size}", prose(size % 3, size)) for size in range(2, 40)]
     texts = [edited(prose(draw.randrange(3), draw.randrange(4, 70)), at, draw.randrange(4)) for at in range(400)]
-    best = [min((-dice(text, template), name) for name, template in templates) for text in texts]
+    best = [min((-closest_window(text, template), name) for name, template in templates) for text in texts]
     expected = [(at, name, -score) if -score >= 0.75 else (at, None, 0.0) for at, (score, name) in enumerate(best)]
     scanned = scan_licenses(documents(spark, list(enumerate(texts))), templates, threshold=0.75)
     assert_rows(scanned.select("doc_id", "license", "dice"), expected)
@@ -79,13 +95,39 @@ def test_no_run_of_lines_is_closer_than_the_match(spark):
         lines = "".join(word + draw.choice("   \n") for word in words).split("\n")
         lines = [line for line in lines for _ in range(draw.choice([1, 1, 1, 1, 4]))]
         runs = [" ".join(lines[start:end]) for start, end in combinations(range(len(lines) + 1), 2)]
-        score, name = min((-dice(run, template), name) for run in runs for name, template in templates)
+        score, name = min((-closest_window(" ".join(lines), template), name) for name, template in templates)
+        assert -score >= max(dice(run, template) for run in runs for _, template in templates)
         rows.append((at, "\n".join(lines)))
         expected.append((at, name, -score) if -score >= 0.75 else (at, None, 0.0))
     scanned = scan_licenses(documents(spark, rows), templates, threshold=0.75)
     assert_rows(scanned.select("doc_id", "license", "dice"), expected)
 
 
+@pytest.mark.skipif(not COMMON_LICENSES.is_dir(), reason="this system keeps no licence texts")
+def test_whole_licence_files_get_their_own_name_and_never_that_of_a_relative(spark):
+    listed = {"BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
+    listed |= {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    files = [*listed, "Artistic", "GFDL-1.2", "GFDL-1.3", "GPL-1", "LGPL-2", "MPL-1.1"]
+    rows = [(name, (COMMON_LICENSES / name).read_text()) for name in files]
+    docs = documents(spark, rows, "file STRING, text STRING")
+    for file, best, names in scan_licenses(docs).select("file", "license", "matches.license").collect():
+        assert set(names) - {"LicenseRef-All-Rights-Reserved"} == ({listed[file]} if file in listed else set())
+        assert best == listed.get(file, best)
+
+
+def test_a_licence_inside_one_line_is_found_and_a_lookalike_notice_is_not(spark):
+    full = dict(reversed(DEFAULT_TEMPLATES))
+    texts = {
+        " ".join(f"{prose(1, 900)} Copyright 2020 Some Body {full['MIT']} {prose(2, 900)}".split()): ["MIT"],
+        f"{full['BSD-3-Clause']}\n" * 300: ["BSD-3-Clause"],
+        full["MPL-2.0"].replace("Mozilla", "Eclipse"): [],
+        "This work is licensed under the Eclipse Public License, Version 2.0": [],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 International License": [],
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(texts))))
+    assert_rows(scanned.select("doc_id", "matches.license"), enumerate(texts.values()))
+
+
 def test_empty_tables(spark):
     assert not scan_licenses(documents(spark, [])).collect()
     assert_rows(scan_licenses(documents(spark, [(1, "a b")]), []).select("license", "dice"), [(None, 0.0)])
