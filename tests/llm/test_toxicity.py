@@ -9,7 +9,7 @@ from tallynet.llm.jobs import toxicity_report
 from tallynet.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tallynet.llm.toxicity_features import FEATURE_NAMES, toxicity_features
 from tests.llm.samples import awkward, documents, edited, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, sample_tables
 
 # All insults in this file are made up for the tests.
 LABELS = "doc_id LONG, toxic INT"
@@ -74,3 +74,41 @@ def test_empty_tables(spark):
     model = train_toxicity_model(documents(spark, []), frame(spark, [], LABELS))
     assert not score_toxicity(documents(spark, []), model).collect()
     assert_rows(score_toxicity(documents(spark, [(1, None)]), model, ["doc_id"]), [(1, 0.0)])
+
+
+def test_trees_equal_a_search_of_every_split():
+    draw, boosting = np.random.default_rng(5), Boosting(trees=4, depth=2)
+    rows = draw.integers(0, 12, (400, 3)).astype(float)
+    labels = (draw.random(400) < 0.1 + 0.7 * ((rows[:, 0] > 4) & (rows[:, 2] < 8))).astype(int)
+    margin = np.full(400, np.log((labels.sum() + 1) / (401 - labels.sum())))
+
+    def worth(inside):
+        return slope[inside].sum() ** 2 / (curvature[inside].sum() + boosting.l2)
+
+    def leaves(inside, depth):
+        sides = [(inside & (column <= cut), inside & (column > cut)) for column in rows.T for cut in range(11)]
+        best = max(sides, key=lambda pair: sum(map(worth, pair)))
+        if not depth or sum(map(worth, best)) - worth(inside) <= boosting.min_gain:
+            return [inside]
+        return [leaf for side in best for leaf in leaves(side, depth - 1)]
+
+    for _ in range(boosting.trees):
+        chance = 1 / (1 + np.exp(-margin))
+        slope, curvature = chance - labels, chance * (1 - chance)
+        for leaf in leaves(np.ones(400, bool), boosting.depth):
+            margin[leaf] -= boosting.learning_rate * slope[leaf].sum() / (curvature[leaf].sum() + boosting.l2)
+    assert boosting.fit(rows, labels).margin(rows) == pytest.approx(margin)
+
+
+def test_calibration_equals_the_min_max_formula():
+    labels = (np.random.default_rng(2).random(60) < np.linspace(0, 1, 60)).astype(int)
+    fitted = [max(min(labels[a:b].mean() for b in range(at + 1, 61)) for a in range(at + 1)) for at in range(60)]
+    assert Isotonic.fit(np.arange(60.0), labels).chances == pytest.approx(sorted(set(fitted)))
+
+
+def test_with_enough_labels_nine_in_ten_toxic_documents_are_found(spark):
+    folder = sample_tables("sf0.1")
+    labels = spark.read.parquet(str(folder / "labels.parquet"))
+    held_out = toxicity_report(spark, str(folder)).where("held_out").join(labels, "doc_id")
+    flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
