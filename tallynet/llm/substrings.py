@@ -80,7 +80,7 @@ def _merged(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     firsts = (F.first(column).alias(name) for name, column in fields.items())
     copies = F.sum("copies") if "copies" in rows.columns else F.count("*")
     merged = rows.groupBy(*keys).agg(copies.alias("copies"), *firsts)
-    return merged.select(F.struct("doc_id", "text_hash").alias(ROW), "suffixes", *keys, "copies")
+    return merged.select(*keys, "copies", F.struct("doc_id", "text_hash").alias(ROW), "suffixes")
 
 
 def _occurring_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
