@@ -29,7 +29,7 @@ from tallynet.llm.phrases import PhraseFilter, Pieces
 from tallynet.workspace import Measured, measure, release, scratch_table, spread, task_count
 
 _SCOPE = ["scope", "seed"]
-_TEXT_BYTES_PER_BUCKET = 8 << 20
+_TEXT_BYTES_PER_BUCKET = 2 << 20
 _BLOCK_BYTES = 2 << 20
 
 
