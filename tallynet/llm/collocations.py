@@ -29,7 +29,8 @@ def mine_collocations(
     scoped = docs.select("doc_id", "text", F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang"))
     counts = measure(frequent_phrases(scoped, "lang", mining))
     scored = measure(_weakest_cuts(counts, absorb_percent))
-    ranked = with_rank(_contenders(scored, top), ["lang"], [F.desc("score"), F.desc("a"), "phrase"])
+    ranked = with_rank(_contenders(scored, top), ["lang", "band"], [F.desc("score"), F.desc("a"), "phrase"])
+    ranked = ranked.withColumn("rank", F.col("ahead") + F.col("rank"))
     return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score", "cut")
 
 
@@ -56,8 +57,8 @@ def _weakest_cuts(counts: Measured, absorb_percent: int) -> DataFrame:
 
 
 def _contenders(scored: Measured, top: int) -> DataFrame:
-    """The candidates that can be among the first of their language, by a histogram of narrow bands of scores."""
+    """The candidates that can make the top, each with its narrow ``band`` of scores and the number ``ahead`` of it."""
     banded = scored.frame.withColumn("band", F.floor(F.log2(F.col("score") + 1) * _BANDS_PER_DOUBLING))
     ahead = F.expr("sum(count) OVER (PARTITION BY lang ORDER BY band DESC) - count")
     bands = banded.groupBy("lang", "band").count().withColumn("ahead", ahead)
-    return lookup(banded, bands.where(F.col("ahead") < top).select("lang", "band"), ["lang", "band"])
+    return lookup(banded, bands.where(F.col("ahead") < top).drop("count"), ["lang", "band"])
