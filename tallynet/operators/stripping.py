@@ -7,26 +7,25 @@ settles, for all prefixes of the list at once, whether it has its context to its
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallynet.operators.packing import Packing
+from tallynet.operators.packing import WORD_BITS, Packing
 
 
 def with_shared_prefix(packed: DataFrame, packing: Packing, variables: Sequence[int], part: str) -> DataFrame:
-    """Add ``shared``: the most leading ``variables`` on which the row agrees with another of the same ``part``."""
-    fields = [packing.fields[variable] for variable in variables]
-    words = sorted({f"w{field.word}" for field in fields})
-    ordered = Window.partitionBy(part).orderBy(*(F.expr(f"w{field.word} & {field.mask}L") for field in fields))
-    differences = {
-        f"{side}_{word}": F.col(word).bitwiseXOR(neighbour(word).over(ordered))
-        for side, neighbour in (("before", F.lag), ("after", F.lead))
-        for word in words
-    }
-
-    def agreeing(side: str) -> str:
-        cases = (f"WHEN ({side}_w{field.word} & {field.mask}L) != 0 THEN {at}" for at, field in enumerate(fields))
-        return f"CASE WHEN {side}_{words[0]} IS NULL THEN 0 {' '.join(cases)} ELSE {len(fields)} END"
-
-    shared = f"greatest({agreeing('before')}, {agreeing('after')}) AS shared"
-    return packed.withColumns(differences).selectExpr(*packed.columns, shared)
+    """Add ``shared``: the most leading ``variables`` on which the row agrees with another of the same ``part``.
+
+    The sort key holds as many variables as fit one number. Rows that agree on those are taken to agree on all.
+    """
+    terms, cases, free = [], [], WORD_BITS
+    for at, field in enumerate(packing.fields[variable] for variable in variables):
+        if (free := free - field.mask.bit_count()) < 0:
+            break
+        terms.append(f"shiftleft(shiftright(w{field.word} & {field.mask}L, {field.shift}), {free})")
+        cases.append(f"WHEN gap > {(1 << free) - 1}L THEN {at}")
+    ordered = f"OVER (PARTITION BY {part} ORDER BY key)"
+    return (
+        packed.selectExpr("*", f"{' | '.join(terms)} AS key")
+        .selectExpr("*", f"least(key ^ lag(key) {ordered}, key ^ lead(key) {ordered}) AS gap")
+        .selectExpr(*packed.columns, f"CASE WHEN gap IS NULL THEN 0 {' '.join(cases)} ELSE {len(variables)} END shared")
+    )

@@ -222,17 +222,17 @@ class Elimination:
         sharing = F.array_size(F.array_except(F.lit(common), F.array_except("given", "block"))) == 0
         part = F.xxhash64(*by, *(counts.variables[variable] for variable in common)).alias("part")
         rows = deal_out(counts.frame.select(part, *by, *map(F.expr, packing.pack(counts.variables)), "n"), "part")
-        tests, prefix = blocks.where(sharing), _conditioned_prefix(blocks.metrics["later"])
-        marked = with_shared_prefix(rows, packing, blocks.metrics["later"], "part")
-        accompanied = marked.where(F.col("shared") >= len(common))
-        paired = lookup(accompanied, tests.select(*by, "test_id", "cell_mask", prefix), by)
+        later = blocks.metrics["later"]
+        tests = blocks.where(sharing).select(*by, "test_id", "cell_mask", "block_sizes", _conditioned_prefix(later))
+        marked = with_shared_prefix(rows, packing, later, "part")
+        paired = lookup(marked.where(F.col("shared") >= len(common)), tests, by)
         cells = projected(paired.where("shared >= prefix"), "part")
         if counts.rows > group_limit(rows.sparkSession):
             # Only a group's distinct cells are proven to fit one task. Combining them needs no further shuffle.
             cells = combined(cells)
         # Counting n rather than rows keeps that column in the shuffle, which is then the same as for the cells.
         tally = marked.groupBy(*by, "shared").agg(F.count_if(F.col("n") > 0).alias("lone"))
-        lone = lookup(tally, tests.select(*by, "test_id", "block_sizes", prefix), by).where("shared < prefix")
+        lone = lookup(tally, tests, by).where("shared < prefix")
         return described(cells).union(shuffled_per_test(rows, blocks.where(~sharing))), lone
 
     def _block_sums(self, state: Measured) -> DataFrame:
