@@ -93,9 +93,7 @@ def check_width(observations: DataFrame, width: int, by: str | None = None) -> N
         raise WidthMismatch(found, width)
 
 
-def usual_width(observations: DataFrame) -> int:
-    """The number of variables that most rows have, the greater among equals."""
+def usual_width(observations: DataFrame) -> int | None:
+    """The number of variables that most rows have, the greater among equals; ``None`` if no row has features."""
     sizes = observations.where("features IS NOT NULL").groupBy((F.array_size("features") + 1).alias("width")).count()
-    for width, _ in sizes.orderBy(F.desc("count"), F.desc("width")).take(1):
-        return width
-    raise ValueError("no row has a list of features, so the width must be given")
+    return next((width for width, _ in sizes.orderBy(F.desc("count"), F.desc("width")).take(1)), None)

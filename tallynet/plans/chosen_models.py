@@ -12,7 +12,7 @@ from tallynet.operators.counts import count_observations, empirical_joint
 from tallynet.operators.encoding import fit_encoder
 from tallynet.operators.graph import PRUNE_THRESHOLD, absent_edges, parent_lists, prune_edges
 from tallynet.operators.network import Network, joint_probability
-from tallynet.operators.observations import pack
+from tallynet.operators.observations import WidthMismatch, pack, usual_width
 from tallynet.operators.structure import EDGE_THRESHOLD, learn_structure
 from tallynet.operators.synthesis import draw_assignments, sampling_tables
 from tallynet.plans.dependence import run_tests
@@ -37,20 +37,23 @@ from tallynet.sources.tables import read_table
 from tallynet.workspace import measure, output_folder
 
 
-def query_model(spark: SparkSession, model: str, observations: str, out: str) -> DataFrame:
+def query_model(spark: SparkSession, model: str, observations: str, out: str, width: int | None = None) -> DataFrame:
     """Apply the graph in the file ``model`` to the coded Parquet rows in ``observations``, of any width.
 
-    Nodes match variables by position. The folders ``network``, ``empirical`` and ``quarantine`` under ``out`` are
-    overwritten, unless the graph is unsound or has another width than the data. Returns what was stored, as
-    ``(features, probability, empirical)``; a wide network also has its ``log_probability``.
+    Nodes match variables by position; the data has ``width`` of them, by default as many as most of its rows. The
+    folders ``network``, ``empirical`` and ``quarantine`` under ``out`` are overwritten, unless the graph is unsound or
+    has another width. Returns what was stored, as ``(features, probability, empirical)``; a wide network also has its
+    ``log_probability``.
     """
     storage = Storage(spark)
     nodes = read_models(spark, storage.require(model))
-    if (width := nodes.count()) < 1:
+    if (size := nodes.count()) < 1:
         raise ValueError(f"the model {model} has no nodes")
-    Network.from_nodes(nodes, width)
+    Network.from_nodes(nodes, size)
     rows = check_observations(spark.read.parquet(storage.require(observations)))
-    counts = screened_counts(rows, width, f"{out}/quarantine")
+    if (width := width or usual_width(rows) or size) != size:
+        raise WidthMismatch({None: width}, size)
+    counts = screened_counts(rows, width, f"{out}/quarantine", refuse=False)
     network = store(stored_form(joint_probability(counts, nodes), counts), f"{out}/network")
     empirical = store(stored_form(empirical_joint(counts), counts), f"{out}/empirical")
     return network.join(empirical.withColumnRenamed("probability", "empirical"), "features")
@@ -74,7 +77,7 @@ def query_chosen_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     columns = "input_name STRING, model_id BIGINT, assignment STRING, probability DOUBLE, empirical DOUBLE"
     reports = [spark.createDataFrame([], columns).limit(0)]
     for coded, model_id, folder in _with_newest_models(spark, data_dir, out):
-        result = query_model(spark, f"{folder}/model", f"{folder}/input", folder)
+        result = query_model(spark, f"{folder}/model", f"{folder}/input", folder, len(coded.variables))
         labels = F.lit(coded.name), F.lit(model_id), joined("features")
         reports.append(result.select(*labels, "probability", "empirical"))
     return reduce(DataFrame.union, reports)

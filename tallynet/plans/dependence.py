@@ -40,7 +40,8 @@ def run_tests(
     all its columns, then ``cells``, ``actual_sum``, ``chi``, ``domain_size`` and ``score``. Equal tests run once.
     """
     rows = check_observations(spark.read.parquet(Storage(spark).require(observations)))
-    width = width or usual_width(rows)
+    if not (width := width or usual_width(rows)):
+        raise ValueError(f"no row of {observations} has features, so the width must be given")
     checked = checkpoint(check_requests(tests, width))
     counts = screened_counts(rows, width, f"{out}/quarantine", refuse=False)
     write_folder(checked.where("problem IS NOT NULL"), f"{out}/invalid_tests")
