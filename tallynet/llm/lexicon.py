@@ -21,6 +21,7 @@ from tallynet.llm.words import owners_of, ranges
 
 HITS_THAT_COUNT = 3
 _MIN_EVIDENCE = 14.0
+_HEATS = 64
 _HITS_AT_ONCE = 1 << 19
 _TIE_ORDER = [("toxic", "descending"), ("length", "descending"), ("term", "ascending")]
 
@@ -115,8 +116,14 @@ def _strongest(candidates: DataFrame, covers: list[_Cover], leaders: int) -> pa.
     """The candidates that are among the ``leaders`` of some cover, in the order that settles ties."""
     kernel = partial(_strong_terms, share(candidates.sparkSession, covers))
     strong = map_blocks(candidates, kernel, "cover INT, evidence DOUBLE", ["term", "toxic"])
-    order = Window.partitionBy("cover").orderBy(F.desc("evidence"), F.desc("toxic"), F.desc(F.length("term")), "term")
-    leading = strong.select("term", F.row_number().over(order).alias("rank")).where(F.col("rank") <= leaders)
+    # Each cover is ranked in many heats at once. Their winners are few enough to meet on the driver.
+    heat = Window.partitionBy("cover", F.pmod(F.xxhash64("term"), F.lit(_HEATS)))
+    rank = F.row_number().over(heat.orderBy(F.desc("evidence"), F.desc("toxic"), F.desc("length"), "term"))
+    winners = strong.withColumn("length", F.length("term")).withColumn("rank", rank).where(F.col("rank") <= leaders)
+    final = winners.toArrow().sort_by([("cover", "ascending"), ("evidence", "descending"), *_TIE_ORDER])
+    starts = np.searchsorted(final["cover"].to_numpy(), np.arange(len(covers) + 1))
+    best = final.select(["term"]).take(ranges(starts[:-1], np.minimum(np.diff(starts), leaders)))
+    leading = candidates.sparkSession.createDataFrame(best)
     fetched = candidates.join(F.broadcast(leading), "term", "left_semi").withColumn("length", F.length("term"))
     return fetched.toArrow().sort_by(_TIE_ORDER)
 
