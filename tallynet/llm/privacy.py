@@ -1,7 +1,7 @@
 """Replace personal data by keyed surrogates that keep different entities different across a whole corpus."""
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -12,22 +12,28 @@ from pyspark.sql import functions as F
 from tallynet.llm.blocks import SOURCE, map_blocks, texts_of
 from tallynet.llm.corpus import ROW, keeps_all_columns, with_row_key
 from tallynet.llm.entities import MAY_HOLD_IDENTIFIER, MAY_HOLD_PERSON, Mention, identifiers, person_names
+from tallynet.llm.secret_rules import Rule
+from tallynet.llm.secret_scan import find_secrets
 from tallynet.llm.surrogates import propose, written_like
 from tallynet.workspace import checkpoint, measure, scratch_table, spread
 
+SECRET, REDACTED = "secret", "[REDACTED]"
 _RETRIES = "_tallynet_retries"
 _BLOCK_BYTES = 4 << 20
 
 
 @keeps_all_columns
-def replace_personal_data(docs: DataFrame, key: bytes, spans: str = "surrogates") -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: bytes, spans: str = "surrogates", redact: Sequence[Rule] = ()
+) -> DataFrame:
     """The documents with their ``text`` rewritten, and ``(kind, start, end)`` of each surrogate under ``spans``.
 
     An entity has one surrogate in all documents, written in the format of each mention. No two entities share a
     surrogate, and none is a value that really occurs in the corpus. The same ``key`` gives the same surrogates in
     another run, except to the few entities that have to give way there. Detected values pass through the shared
     checkpoint folder, which must be as well protected as the input. Of mentions that overlap, the one that starts
-    first counts, and of two that start together the longer.
+    first counts, and of two that start together the longer. Secrets that the rules in ``redact`` find become
+    :data:`REDACTED` in the same pass, together with all that they overlap.
 
     Texts without personal data, null and empty ones too, stay as they are. Texts of any length are searched whole.
     Repeats, null ids and other columns pass through; a column named like ``spans`` is replaced. No rows give none.
@@ -44,7 +50,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, spans: str = "surrogates"
     exceptions = measure(mentioned.join(later.hinted, ["kind", "value"]).groupBy(ROW).agg(retries))
     layout = f"text STRING, `{spans}` ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
     informed = keyed.join(exceptions.hinted, ROW, "left").drop(ROW)
-    rewritten = map_blocks(informed, partial(_rewrite, key, spans), layout, docs.columns, _BLOCK_BYTES)
+    rewritten = map_blocks(informed, partial(_rewrite, key, redact, spans), layout, docs.columns, _BLOCK_BYTES)
     return rewritten.select(*(f"`{name.replace('`', '``')}`" for name in [*docs.columns, spans]))
 
 
@@ -98,15 +104,31 @@ def _entities(block: pa.RecordBatch) -> dict:
     return {name: [entity[at] for entity in found] for at, name in enumerate((SOURCE, "kind", "value"))}
 
 
-def _rewrite(key: bytes, spans_name: str, block: pa.RecordBatch) -> dict:
+def _with_secrets(rules: Sequence[Rule], texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
+    found = {row: mentions for row, _, mentions in _mentions(texts)}
+    for row, start, end, _ in find_secrets(rules, texts):
+        found.setdefault(row, []).append(Mention(start, end, SECRET, ""))
+    for row, mentions in found.items():
+        merged = []
+        for mention in sorted(mentions):
+            if merged and mention.start < merged[-1].end:
+                merged[-1] = Mention(merged[-1].start, max(merged[-1].end, mention.end), SECRET, "")
+            else:
+                merged.append(mention)
+        yield row, texts[row].as_py(), merged
+
+
+def _rewrite(key: bytes, rules: Sequence[Rule], spans_name: str, block: pa.RecordBatch) -> dict:
     rewritten, spans = [None] * block.num_rows, [[] for _ in range(block.num_rows)]
-    for row, text, mentions in _mentions(texts_of(block)):
+    for row, text, mentions in _with_secrets(rules, texts_of(block)):
         attempts = {(each["kind"], each["value"]): each["attempt"] for each in block[_RETRIES][row].as_py() or ()}
         parts, copied, growth = [], 0, 0
         for mention in mentions:
             start, end, kind, value = mention
-            canonical = propose(key, kind, value, attempts.get((kind, value), 0))
-            surrogate = written_like(canonical, mention, text[start:end])
+            surrogate = REDACTED
+            if kind != SECRET:
+                canonical = propose(key, kind, value, attempts.get((kind, value), 0))
+                surrogate = written_like(canonical, mention, text[start:end])
             spans[row].append((kind, start + growth, start + growth + len(surrogate)))
             parts += [text[copied:start], surrogate]
             copied, growth = end, growth + len(surrogate) - (end - start)

@@ -8,7 +8,6 @@ row is complete in itself, so a run that stops half way, or is repeated, leaves
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +21,6 @@ from tallynet.sources.filesystem import Storage
 from tallynet.workspace import checkpoint, measure, output_folder
 
 _FINDINGS = "findings ARRAY<STRUCT<start: INT, version: LONG, end: INT>>"
-REDACTED = "[REDACTED]"
 _BLOCK_BYTES = 8 << 20
 LEDGER_SCHEMA = f"blob BINARY, versions ARRAY<LONG>, {_FINDINGS}"
 
@@ -96,7 +94,7 @@ def _scan_unseen(contents: DataFrame, paths: DataFrame, ledger_dir: str, rules:
         entries.select(ledger.columns).write.mode("append").parquet(ledger_dir)
 
 
-def _secrets(rules: Sequence[Rule], texts: pa.Array) -> Iterator[tuple[int, int, int, Rule]]:
+def find_secrets(rules: Sequence[Rule], texts: pa.Array) -> Iterator[tuple[int, int, int, Rule]]:
     """Row, start, end and rule of each secret."""
     for rule in rules:
         # RE2 passes over clean texts many times faster than Python does, but gives no positions.
@@ -106,27 +104,6 @@ def _secrets(rules: Sequence[Rule], texts: pa.Array) -> Iterator[tuple[int, int,
 
 def _scan(rules: Sequence[Rule], block: pa.RecordBatch) -> dict:
     findings, versions = [[] for _ in range(block.num_rows)], {rule: rule.version for rule in rules}
-    for row, start, end, rule in _secrets(rules, texts_of(block)):
+    for row, start, end, rule in find_secrets(rules, texts_of(block)):
         findings[row].append((start, versions[rule], end))
     return {"findings": findings}
-
-
-def redact_secrets(docs: DataFrame, count: str = "n_redacted", rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """The other columns, the ``text`` with :data:`REDACTED` for every secret, and their number under ``count``.
-
-    Secrets that overlap or touch become one. Texts without any, null and empty ones too, stay as they are, and long
-    ones are searched whole. Repeats and null ids pass through; a column named like ``count`` is replaced.
-    """
-    return map_blocks(docs, partial(_redact, rules, count), f"text STRING, `{count}` INT")
-
-
-def _redact(rules: Sequence[Rule], count: str, block: pa.RecordBatch) -> dict:
-    texts, redacted, counts = texts_of(block), [None] * block.num_rows, [0] * block.num_rows
-    for row, spans in groupby(sorted(found[:3] for found in _secrets(rules, texts)), lambda span: span[0]):
-        text, parts, copied = texts[row].as_py(), [], 0
-        for _, start, end in spans:
-            if start > copied or not parts:
-                parts.append(text[copied:start])
-            copied = max(copied, end)
-        redacted[row], counts[row] = REDACTED.join([*parts, text[copied:]]), len(parts)
-    return {"text": pc.coalesce(pa.array(redacted, block["text"].type), block["text"]), count: counts}
