@@ -15,7 +15,7 @@ from tallynet.llm.jobs import surrogate_key, tokenizer_path, toxicity_model
 from tallynet.llm.near_duplicates import drop_near_duplicates
 from tallynet.llm.packing import pack_documents
 from tallynet.llm.privacy import replace_personal_data
-from tallynet.llm.secret_scan import redact_secrets
+from tallynet.llm.secret_rules import DEFAULT_RULES
 from tallynet.llm.toxicity import drop_toxic
 from tallynet.workspace import output_folder
 
@@ -42,12 +42,12 @@ def anonymize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 @keeps_all_columns
 def _scrubbed(docs: DataFrame, key: bytes) -> DataFrame:
-    spans, secrets = "_tallynet_surrogates", "_tallynet_secrets"
-    rewritten = redact_secrets(replace_personal_data(docs, key, spans), secrets)
+    spans = "_tallynet_surrogates"
+    rewritten = replace_personal_data(docs, key, spans, redact=DEFAULT_RULES)
     if "n_chars" in docs.columns:
-        length, changed = F.length("text").cast(docs.schema["n_chars"].dataType), F.size(spans) + F.col(secrets) > 0
-        rewritten = rewritten.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
-    return rewritten.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        rewritten = rewritten.withColumn("n_chars", F.when(F.size(spans) > 0, length).otherwise(F.col("n_chars")))
+    return rewritten.drop(spans)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
