@@ -8,6 +8,10 @@ This holds for any centre: a poor one only leaves more pairs to be compared.
 Texts that only share boilerplate are settled the other way round. A text's *oddity* is the number of its shingles that
 no other crowded text has, divided by the number of the rest. Two texts have a similarity of at most
 ``1 / (1 + o1 + o2)``, so they are not similar if their oddities total more than ``1 / t - 1``.
+
+A page that comes in several versions has few shingles of its own. The bound also holds for its *prefix*, the rarest
+shingles that give it half of that oddity, unless the other text has one of them. Texts that are connected through
+prefixes form a *family*, and two texts with a prefix can be similar only within a family.
 """
 
 from functools import partial
@@ -15,13 +19,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.llm.blocks import SOURCE, group_bounds, map_blocks, map_groups, texts_of
 from tallynet.llm.corpus import ROW, pick_out
 from tallynet.llm.minhash import Similarity
 from tallynet.llm.words import owners_of
+from tallynet.operators.components import connected_components
 from tallynet.operators.joins import lookup
 from tallynet.workspace import Measured, checkpoint, measure
 
@@ -59,8 +64,39 @@ def find_loners(crowded: Measured, texts: DataFrame, similarity: Similarity) ->
     holder = (F.min(name).alias(name) for name in ("node", "size"))
     totals = shingles.groupBy("shingle").agg(F.sum("holders").alias("holders"), *holder)
     own = totals.where("holders = 1").groupBy("node", "size").count()
-    allowed = (1 / similarity.threshold - 1 + _ROUNDING) * (F.col("size") - F.col("count"))
-    return own.where(2 * F.col("count") > allowed).select("node", (F.col("count") > allowed).alias("isolated"))
+    return own.where(_is_odd(similarity, 0.5)).select("node", _is_odd(similarity, 1).alias("isolated"))
+
+
+def find_families(crowded: Measured, texts: DataFrame, similarity: Similarity, max_holders: int) -> DataFrame:
+    """``node, has_own_prefix, family`` for the ``crowded`` texts that have a prefix; without kin the family is null.
+
+    No shingle of a prefix is in more than ``max_holders`` of the texts, and one of an own prefix is in no other.
+    Two texts with own prefixes are not similar, even within a family.
+    """
+    placed = pick_out(texts, crowded.select(ROW, "node", "size"), ROW)
+    listed = checkpoint(map_blocks(placed, partial(_listed, similarity), "shingles ARRAY<LONG>", ["node", "size"]))
+    shingles = listed.select("node", "size", F.explode("shingles").alias("shingle"))
+    rare = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= max_holders)
+    held = checkpoint(lookup(shingles, rare, ["shingle"]))
+
+    rarest_first = F.expr("sum(count) OVER (PARTITION BY node ORDER BY holders)")
+    steps = held.groupBy("node", "size", "holders").count().withColumn("count", rarest_first)
+    prefixes = measure(steps.where(_is_odd(similarity, 0.5)).groupBy("node").agg(F.min("holders").alias("reach")))
+    shared = held.where("holders > 1").join(prefixes.hinted, "node")
+    eldest = F.expr("min(if(holders <= reach, node, NULL)) OVER (PARTITION BY shingle) AS eldest")
+    ties = checkpoint(shared.select("node", eldest).where("node <> eldest").distinct())
+    kin = connected_components(ties).toDF("node", "family")
+    families = kin.union(kin.select("family", "family")).distinct()
+    return prefixes.frame.join(families, "node", "left").selectExpr("node", "reach = 1 AS has_own_prefix", "family")
+
+
+def _is_odd(similarity: Similarity, share: float) -> Column:
+    """Whether ``count`` of a text's ``size`` shingles exceed this share of the oddity that a similar pair can have."""
+    return F.col("count") > share * (1 / similarity.threshold - 1 + _ROUNDING) * (F.col("size") - F.col("count"))
+
+
+def _listed(similarity: Similarity, block: pa.RecordBatch) -> dict:
+    return {"shingles": [each.view(np.int64) for each in similarity.shingle_sets(texts_of(block))]}
 
 
 def _holders(similarity: Similarity, block: pa.RecordBatch) -> dict:

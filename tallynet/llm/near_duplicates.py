@@ -11,8 +11,9 @@
 Pairs exist only as bits inside a tile. It reports a count of links and one spanning edge per node.
 
 A group of several blocks is a *crowd*. The pairs in its core (see :mod:`tallynet.llm.crowds`) are verified all at once
-and need no tile, and neither do the pairs of texts that have too much of their own to be similar. The work on a crowd
-grows with its size times the number of its members that are settled in neither way.
+and need no tile, and neither do the pairs of texts that have too much of their own to be similar. Versions of the
+pages of one template meet only their own family. The work on a crowd grows with its size times the number of its
+members that are settled in none of these ways.
 """
 
 from functools import partial
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallynet.llm.blocks import SOURCE, group_bounds, map_blocks, map_groups, texts_of
 from tallynet.llm.corpus import ROW, keeps_all_columns, pick_out, with_row_key
-from tallynet.llm.crowds import find_cores, find_loners
+from tallynet.llm.crowds import find_cores, find_families, find_loners
 from tallynet.llm.minhash import Similarity
 from tallynet.llm.words import mix
 from tallynet.operators.components import connected_components
@@ -38,6 +39,8 @@ _BLOCK_SHINGLES = 1 << 19
 _NO_CORE = -1
 # Loners need not meet each other, so the tiles treat them as one more core.
 _LONERS = -2
+# Up to this many blocks of unsettled texts are compared sooner than they are sorted into families.
+_FEW_BLOCKS = 4
 
 
 def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 256) -> DataFrame:
@@ -129,15 +132,30 @@ def _links(nodes: Measured, texts: DataFrame, similarity: Similarity, block_size
     marked = members.join(cores.select("node", F.col("crowd").alias("core")).hinted, "node", "left")
     if named.rows - cores.rows > block_size:
         marked = lookup(marked, crowds.select("anchor", "load"), ["anchor"], "left")
+        loners = measure(find_loners(named, texts, similarity))
         marked = (
-            marked.join(measure(find_loners(named, texts, similarity)).hinted, "node", "left")
+            marked.join(loners.hinted, "node", "left")
             .where("load IS NULL OR isolated IS NOT TRUE")
-            .select(*members.columns, F.expr(f"coalesce(core, if(isolated IS NULL, NULL, {_LONERS})) AS core"))
+            .withColumn("core", F.expr(f"coalesce(core, if(isolated IS NULL, NULL, {_LONERS}))"))
         )
-    tiles = _tiles(checkpoint(marked.fillna(_NO_CORE, ["core"])), block_size)
+        outside = named.frame.join(cores.hinted, "node", "left_anti").join(loners.hinted, "node", "left")
+        unsettled = outside.where("isolated IS NULL").groupBy("crowd").agg(_load(block_size))
+        if not unsettled.where(F.col("load") > _FEW_BLOCKS).isEmpty():
+            families = find_families(measure(outside.where("isolated IS NOT TRUE")), texts, similarity, block_size)
+            marked = _by_family(marked, measure(families))
+    tiles = _tiles(checkpoint(marked.select(*members.columns, "core").fillna(_NO_CORE, ["core"])), block_size)
     return _compared(tiles, nodes, texts, similarity).unionByName(settled)
 
 
+def _by_family(members: DataFrame, families: Measured) -> DataFrame:
+    """In a crowd, every text with a prefix counts as a loner, and meets its family in a further group."""
+    placed = members.join(families.hinted, "node", "left")
+    moved = F.expr("load IS NOT NULL AND has_own_prefix IS NOT NULL")
+    apart = placed.withColumn("core", F.when(moved, _LONERS).otherwise(F.col("core")))
+    at_home = {"anchor": F.xxhash64("anchor", "family"), "core": F.when(F.col("has_own_prefix"), _LONERS)}
+    return apart.unionByName(placed.where(moved & F.col("family").isNotNull()).withColumns(at_home))
+
+
 def _groups(nodes: Measured, similarity: Similarity) -> DataFrame:
     """Each node that shares a bucket, in each of its groups. ``bands`` has a bit for its buckets in that group."""
     width = 2 * similarity.band_rows

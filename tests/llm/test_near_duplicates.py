@@ -1,3 +1,4 @@
+import random
 from itertools import combinations
 
 import numpy as np
@@ -89,6 +90,27 @@ def test_pages_of_one_template_are_dealt_to_tiles_in_linear_number(spark, monkey
     assert dealt[0] < 10 * len(rows)
 
 
+def test_versions_of_the_pages_of_one_template_meet_only_their_family(spark, monkeypatch):
+    passage, dealt, compare = prose("shared passage", 80), [], near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda *args: dealt.append(args[0].count()) or compare(*args))
+    rows = [(at, f"{passage} {prose(at // 3, 25)} version{at}") for at in range(3000)]
+    joined = similarity_join(documents(spark, rows), block_size=32)
+    assert_rows(joined.drop("is_representative"), [(at, at - at % 3, 2) for at in range(3000)])
+    assert dealt[0] < 15 * len(rows)
+
+
+def test_families_that_overlap_lose_no_link_and_count_none_twice(spark, any_size, monkeypatch):
+    passage, draw, found, by_family = prose("shared passage", 80), random.Random(3), [], near_duplicates._by_family
+    monkeypatch.setattr(near_duplicates, "_by_family", lambda *args: found.append(args[1].frame) or by_family(*args))
+    endings = [
+        f"{prose(draw.randrange(150), draw.randrange(6, 30))} {prose(f'own {at}', draw.choice((0, 1, 2, 5, 12)))}"
+        for at in range(450)
+    ]
+    rows = awkward([(at, f"{passage} {ending}") for at, ending in enumerate(["", *endings, *endings[:9], *"abcdef"])])
+    assert_rows(similarity_join(documents(spark, rows), block_size=8).drop("is_representative"), by_all_pairs(rows))
+    assert_rows(found[0].where("family IS NOT NULL").select("has_own_prefix").distinct(), [(True,), (False,)])
+
+
 def test_a_tight_crowd_meets_only_its_stragglers(spark, monkeypatch):
     base, placements, compare = prose("base", 200), [], near_duplicates._compared
 
