@@ -1,5 +1,6 @@
 """Header CSV in the RFC 4180 dialect: commas, quotes, spaces and line breaks in a cell are kept as they are."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallynet.operators.encoding import FeatureSpec
-from tallynet.sources.csv_records import FILE, files_with_line_breaks, read_records
+from tallynet.sources.csv_records import FILE, Paths, files_with_line_breaks, read_records
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.schemas import SchemaError
 from tallynet.workspace import split_limit
@@ -42,8 +43,24 @@ def read_csv(
     is read whole if one task should take it anyway, and is otherwise split too (:mod:`tallynet.sources.csv_records`).
     ``multiline`` spares that pass: true reads every file whole, and false promises that no cell has a line break.
     """
-    if not Storage(spark).exists(path):
-        return None
+    return _read(spark, path, schema, multiline) if Storage(spark).exists(path) else None
+
+
+def read_csv_files(
+    spark: SparkSession, sizes: Mapping[str, int], schema: str, multiline: bool | None = None
+) -> DataFrame:
+    """Like :func:`read_csv` for exactly the files whose ``sizes`` in bytes are given; names are not patterns.
+
+    Files that one task should take anyway are read whole at once, so only the large ones need the first pass.
+    """
+    small, large, limit = [], [], split_limit(spark)
+    for path, size in sizes.items():
+        (large if size > limit else small).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+    rows = _read(spark, small, schema, multiline is not False) if small else spark.createDataFrame([], schema)
+    return rows.union(_read(spark, large, schema, multiline)) if large else rows
+
+
+def _read(spark: SparkSession, path: Paths, schema: str | None, multiline: bool | None) -> DataFrame:
     table = spark.read.options(**read_options(multiline is not False)).csv(path, schema)
     if multiline is not None or not table.columns:
         return table
@@ -60,7 +77,7 @@ def read_csv(
     return rows.union(_read_in_chunks(spark, path, large, table.schema)) if large else rows
 
 
-def _read_in_chunks(spark: SparkSession, path: str, files: list[str], schema: StructType) -> DataFrame:
+def _read_in_chunks(spark: SparkSession, path: Paths, files: list[str], schema: StructType) -> DataFrame:
     labels = spark.read.text(path).columns[1:]
     fields = [each for each in schema if each.name not in labels]
     headers, records = read_records(spark, path, files)

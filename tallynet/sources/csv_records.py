@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE = "_metadata.file_path"
 
+Paths = str | list[str]
+
 # A quote opens a cell only at the cell's start, and a doubled one does not close it.
 _OPEN_CELL = r'"[^"]*+(?:""[^"]*+)*+'
 _ENDS_OPEN = rf'\A(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z'
@@ -37,7 +39,7 @@ def ends_in_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(_ENDS_OPEN)
 
 
-def files_with_line_breaks(spark: SparkSession, path: str) -> DataFrame:
+def files_with_line_breaks(spark: SparkSession, path: Paths) -> DataFrame:
     """``(file, file_bytes, splittable)`` of the files that have a line break in a cell. Large files are split."""
     return (
         spark.read.text(path)
@@ -47,7 +49,7 @@ def files_with_line_breaks(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, path: str, files: list[str]) -> tuple[DataFrame, DataFrame]:
+def read_records(spark: SparkSession, path: Paths, files: list[str]) -> tuple[DataFrame, DataFrame]:
     """``(file, record)`` for the header of each of the files, and ``(record, labels)`` for all their other records.
 
     Lines end in LF or CRLF, and blank ones between records are skipped. ``labels`` maps the names of partition folders

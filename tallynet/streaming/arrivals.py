@@ -29,6 +29,12 @@ def inbox_reader(spark: SparkSession, schema: StructType | str) -> DataStreamRea
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
 
 
+def arriving_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream of the ``path`` and ``length`` of all files below a folder. Their content is not read."""
+    reader = inbox_reader(spark, "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY")
+    return reader.format("binaryFile").load(inbox).select("path", "length")
+
+
 def drain(stream: DataFrame, handle: BatchHandler, out: str) -> None:
     """Go on from the checkpoint under ``out``, hand every waiting batch to ``handle``, and stop."""
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)

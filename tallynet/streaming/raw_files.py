@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallynet.functions.constants import constant
 from tallynet.operators.encoding import Encoder, encode, flag_unfitted, target_code
-from tallynet.sources.csv_files import RawLayout, read_options
-from tallynet.streaming.arrivals import append_batch, drain, inbox_reader, read_batches
+from tallynet.sources.csv_files import RawLayout, read_csv_files
+from tallynet.streaming.arrivals import append_batch, arriving_files, drain, read_batches
 
 _CODED = "features ARRAY<INT>, flags ARRAY<STRUCT<missing BOOLEAN, outside BOOLEAN>>, target INT"
 
@@ -33,11 +33,18 @@ class CodedFiles:
         self.carried = carried
 
     def consume(self, inbox: str) -> None:
-        """Process the files that have arrived since the last call; each is read whole unless the layout says not to."""
+        """Process the files that have arrived since the last call.
+
+        The stream delivers their names, and each batch chooses a reader for each file. A large file is thus shared
+        among tasks even if its cells hold line breaks.
+        """
+        drain(arriving_files(self.spark, inbox), self._apply_files, self.out)
+
+    def _apply_files(self, files: DataFrame, batch_id: int) -> None:
         schema = ", ".join(f"`{header}` STRING" for header in self.headers)
-        reader = inbox_reader(self.spark, schema).options(**read_options(self.layout.multiline is not False))
-        arriving = self.layout.with_columns(reader.csv(inbox))
-        drain(arriving.select(*self.carried, *self.layout.variables), self.apply, self.out)
+        # The stream's own log lists these files, so their names are no more than it holds anyway.
+        rows = read_csv_files(self.spark, dict(files.collect()), schema, self.layout.multiline)
+        self.apply(self.layout.with_columns(rows).select(*self.carried, *self.layout.variables), batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         flagged = flag_unfitted(encode(batch, self.encoder), self.encoder)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallynet.operators.encoding import FeatureSpec, fit_encoder
 from tallynet.operators.network import Network
@@ -13,9 +14,10 @@ from tallynet.sources.schemas import TABLE_SCHEMAS
 from tallynet.streaming.clicks import ClickOutcomes
 from tallynet.streaming.raw_files import CodedFiles
 from tallynet.streaming.searches import BookingScores, EdgeMonitor, JointCounts, PeriodLanding, RegionalTables
+from tallynet.workspace import SPLIT_SETTING
 from tests import brute_force
 from tests.events import Events
-from tests.support import assert_rows, frame, stop
+from tests.support import assert_rows, frame, settings, stop
 
 START = datetime(2023, 1, 31, 12)
 
@@ -147,3 +149,24 @@ def test_coded_files_survive_a_stop_in_mid_batch(spark, inbox, out, monkeypatch)
     Path(inbox, "second.csv").write_text("ID,TEAM,MINS\n2,b,20")
     stream.consume(inbox)
     assert_rows(stream.current().drop("flags"), [("1", [0], 10), ("2", [-1], 20)])
+
+
+def test_large_arriving_files_are_shared_among_tasks_and_keep_their_line_breaks(spark, inbox, out):
+    layout = RawLayout(FeatureSpec(("team",), ("team",)), "mins")
+    encoder = fit_encoder(frame(spark, [("a",)], "team STRING"), layout.features)
+    stream = CodedFiles(spark, out, layout, ["NOTE", "TEAM", "MINS"], encoder, ["note"])
+    files = {
+        "day=1/large [1].csv": [f"line {at}\nand the next" for at in range(6000)],
+        "plain {a,b} 100%.csv": [f"plain, {at}" for at in range(3000)],
+        "*.csv": ["two\nlines"],
+        "header only.csv": [],
+    }
+    Path(inbox, "day=1").mkdir(parents=True)
+    Path(inbox, "empty.csv").touch()
+    stream.consume(inbox)
+    for name, notes in files.items():
+        Path(inbox, name).write_text("NOTE,TEAM,MINS\n" + "".join(f'"{note}",a,7\n' for note in notes))
+    with settings(spark, {SPLIT_SETTING: "40k"}):
+        stream.consume(inbox)
+    assert_rows(stream.current().drop("flags"), [(note, [0], 7) for notes in files.values() for note in notes])
+    assert stream.current().where("note LIKE 'line%'").select(F.input_file_name()).distinct().count() > 3
