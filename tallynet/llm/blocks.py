@@ -1,7 +1,8 @@
 """Run vectorised code over a DataFrame in Arrow blocks of bounded size.
 
 A kernel takes a block and returns its new columns by name, with one value per row. A kernel that makes another
-number of rows also returns, under :data:`SOURCE`, the input row that each of them belongs to.
+number of rows also returns, under :data:`SOURCE`, the input row that each of them belongs to. Such a kernel may
+yield its results in several parts, which then need not be in memory together.
 """
 
 import pickle
@@ -24,7 +25,7 @@ SOURCE = "_source"
 _ROW_OVERHEAD = 64
 _VARIABLE_WIDTH = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
-Kernel = Callable[[pa.RecordBatch], Mapping[str, Any]]
+Kernel = Callable[[pa.RecordBatch], Mapping[str, Any] | Iterator[Mapping[str, Any]]]
 
 
 class _WithItsCode:
@@ -80,12 +81,13 @@ def _map(frame: DataFrame, cut: Callable, kernel: Kernel, produces: str, keep: S
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in cut(batch.rename_columns(names) for batch in batches):
-            result = kernel(block)
-            columns = [block.column(at) for at in kept]
-            if SOURCE in result:
-                columns = [column.take(pa.array(result[SOURCE], pa.int64())) for column in columns]
-            columns += [_as_arrow(result[field.name], field.type) for field in made_fields]
-            yield pa.RecordBatch.from_arrays(columns, travelling.names)
+            results = kernel(block)
+            for result in [results] if isinstance(results, Mapping) else results:
+                columns = [block.column(at) for at in kept]
+                if SOURCE in result:
+                    columns = [column.take(pa.array(result[SOURCE], pa.int64())) for column in columns]
+                columns += [_as_arrow(result[field.name], field.type) for field in made_fields]
+                yield pa.RecordBatch.from_arrays(columns, travelling.names)
 
     numbered = frame.toDF(*(f"c{at}" for at in range(len(names))))
     return numbered.mapInArrow(run, travelling).toDF(*(field.name for field in fields))

@@ -32,13 +32,16 @@ _SCOPE = ["scope", "seed"]
 _TEXT_BYTES_PER_BUCKET = 2 << 20
 _BLOCK_BYTES = 2 << 20
 
+_Levels = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Mining:
     """Phrases of up to ``max_words`` words are frequent if they occur ``min_count`` times.
 
     The other fields change the work but never the result. The sample takes each document with probability
-    ``sample_rate``; ``filter_bytes`` bounds what one pass adds to the broadcast.
+    ``sample_rate``; ``filter_bytes`` bounds what one pass adds to the broadcast. A task spells out the phrases of
+    ``section_words`` words at a time, however long a text or a piece is.
     """
 
     min_count: int = 100
@@ -46,10 +49,13 @@ class Mining:
     sample_rate: float = 0.05
     seed: int = 0
     filter_bytes: int = 64 << 20
+    section_words: int = 400_000
 
     def __post_init__(self) -> None:
         if self.min_count < 1 or self.max_words < 2 or not 0 <= self.sample_rate <= 1:
             raise ValueError("mining needs a positive count, phrases of two words or more, and a rate from 0 to 1")
+        if self.section_words < 1:
+            raise ValueError("a section has at least one word")
 
     @property
     def on_sample(self) -> "Mining":
@@ -102,14 +108,15 @@ def _count(texts: DataFrame, text_bytes: float, mining: Mining, proposals: Broad
     return measure(totals, scratch_table, failures=F.count_if("failed"))
 
 
-def _due(mining: Mining, proposals: Broadcast | None, pieces: Pieces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _due(mining: Mining, proposals: Broadcast | None, pieces: Pieces, section: range) -> _Levels:
     """By length, the phrases that the proposals call for and that no earlier pass counted. The sample counts all."""
     known = proposals and proposals.value
-    levels = pieces.bordered(known.holds if known else lambda _: True, mining.max_words)
+    levels = pieces.bordered(known.holds if known else lambda _: True, mining.max_words, section)
     if not (known and known.earlier.layers):
         yield from levels
         return
-    for (starts, fingerprints), (counted, _) in zip(levels, pieces.bordered(known.earlier.holds, mining.max_words)):
+    earlier = pieces.bordered(known.earlier.holds, mining.max_words, section)
+    for (starts, fingerprints), (counted, _) in zip(levels, earlier):
         fresh = np.isin(starts, counted, invert=True, kind="table")
         yield starts[fresh], fingerprints[fresh]
 
@@ -127,28 +134,37 @@ def _due_pieces(mining: Mining, proposals: Broadcast, block: pa.RecordBatch) ->
     """The pieces that hold a phrase that is due. Whatever a later pass finds frequent contains such a phrase."""
     pieces = _pieces(block)
     bounds = np.flatnonzero(np.append(True, ~pieces.goes_on))
-    starts = np.concatenate([starts for starts, _ in _due(mining, proposals, pieces)])
-    chosen = np.unique(np.searchsorted(bounds, starts, "right") - 1)
+    is_due = np.zeros(len(bounds), bool)
+    for section in pieces.sections(mining.section_words):
+        for starts, _ in _due(mining, proposals, pieces, section):
+            is_due[np.searchsorted(bounds, starts, "right") - 1] = True
+    chosen = np.flatnonzero(is_due)
     listed = pa.ListArray.from_arrays(bounds.astype(np.int32), pieces.words.strings())
     return {SOURCE: pieces.words.owners[bounds[chosen]], "text": pc.binary_join(listed.take(chosen), " ")}
 
 
-def _tally(mining: Mining, proposals: Broadcast | None, buckets: int, block: pa.RecordBatch) -> dict:
-    """For each scope and bucket, the block's distinct due phrases as the lines of one string, and their counts."""
-    pieces, scopes = _pieces(block), _first_of_scope(block)
-    words, word_scopes, tables = pieces.words.strings(), scopes[pieces.words.owners], []
-    for length, (starts, fingerprints) in enumerate(_due(mining, proposals, pieces), 1):
+def _tally(mining: Mining, proposals: Broadcast | None, buckets: int, block: pa.RecordBatch) -> Iterator[dict]:
+    pieces = _pieces(block)
+    words, scopes = pieces.words.strings(), _first_of_scope(block)[pieces.words.owners]
+    for section in pieces.sections(mining.section_words):
+        yield _spelled_out(_due(mining, proposals, pieces, section), words, scopes, block.num_rows, buckets)
+
+
+def _spelled_out(levels: _Levels, words: pa.Array, scopes: np.ndarray, n_scopes: int, buckets: int) -> dict:
+    """For each scope and bucket, the distinct phrases as the lines of one string, and their counts."""
+    tables = []
+    for length, (starts, fingerprints) in enumerate(levels, 1):
         phrases = pc.binary_join_element_wise(*(words.take(starts + skip) for skip in range(length)), " ")
         bucket = (fingerprints % np.uint64(buckets)).view(np.int64)
-        occurrences = pa.table({"address": bucket * len(scopes) + word_scopes[starts], "phrase": phrases})
+        occurrences = pa.table({"address": bucket * n_scopes + scopes[starts], "phrase": phrases})
         tables.append(occurrences.group_by(["address", "phrase"], use_threads=False).aggregate([([], "count_all")]))
         if length == 1:
-            rows, counts = np.unique(word_scopes[starts], return_counts=True)
+            rows, counts = np.unique(scopes[starts], return_counts=True)
             tables.append(pa.table([rows, [""] * len(rows), counts], schema=tables[0].schema))
     tally = pa.concat_tables(tables).sort_by("address")
     addresses, phrases, counts = (column.combine_chunks() for column in tally.columns)
     bounds = run_bounds(addresses.to_numpy()).astype(np.int32)
-    bucket, rows = np.divmod(addresses.to_numpy()[bounds[:-1]], len(scopes))
+    bucket, rows = np.divmod(addresses.to_numpy()[bounds[:-1]], n_scopes)
     lines = pc.binary_join(pa.ListArray.from_arrays(bounds, phrases), "\n")
     return {SOURCE: rows, "bucket": bucket, "phrases": lines, "counts": pa.ListArray.from_arrays(bounds, counts)}
 

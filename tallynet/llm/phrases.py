@@ -45,22 +45,29 @@ class Pieces:
         totals = np.cumsum(np.append(np.uint64(0), self.hashes * powers))
         return mix(np.diff(totals[self.words.bounds]))
 
+    def sections(self, size: int) -> list[range]:
+        """Consecutive ranges of so many words, which cover them all."""
+        return [range(first, first + size) for first in range(0, len(self.hashes), size)]
+
     def bordered(
-        self, is_proposed: Callable[[np.ndarray], np.ndarray | bool], max_words: int
+        self, is_proposed: Callable[[np.ndarray], np.ndarray | bool], max_words: int, section: range
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one word, two words and so on: the starts and fingerprints of the phrases whose parts are all proposed.
 
         These are the proposed phrases themselves and their negative border, which thus never has to be listed.
+        They start in the ``section`` and may end beyond it.
         """
-        starts, totals = np.arange(len(self.hashes)), self.hashes
+        reach = slice(section.start, section.stop + max_words - 1)
+        hashes, goes_on = self.hashes[reach], self.goes_on[reach]
+        starts, totals = np.arange(len(hashes)), hashes
         for length in range(1, max_words + 1):
-            fingerprints = mix(totals)
-            yield starts, fingerprints
-            proposed = np.zeros(len(self.hashes) + 1, bool)
+            fingerprints, inside = mix(totals), np.searchsorted(starts, len(section))
+            yield section.start + starts[:inside], fingerprints[:inside]
+            proposed = np.zeros(len(hashes) + 1, bool)
             proposed[starts] = is_proposed(fingerprints)
-            grows = (proposed[:-1] & proposed[1:] & self.goes_on)[starts]
+            grows = (proposed[:-1] & proposed[1:] & goes_on)[starts]
             starts = starts[grows]
-            totals = totals[grows] * _BASE + self.hashes[starts + length]
+            totals = totals[grows] * _BASE + hashes[starts + length]
 
 
 @dataclass(frozen=True)

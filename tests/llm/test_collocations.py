@@ -71,6 +71,12 @@ def test_failures_are_expanded_until_the_border_holds(spark, rows, monkeypatch,
     assert len(calls) == 1 + passes
 
 
+def test_phrases_across_the_sections_of_a_long_piece_count_once(spark):
+    rows = [(at, prose(at, 900, 2), "en" if at % 3 else "fr") for at in range(6)]
+    mining = Mining(20, sample_rate=0, section_words=37)
+    assert_rows(mine_collocations(documents(spark, rows, SCHEMA), mining), by_counting_all_phrases(rows, 20))
+
+
 def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     a, head, rest, n = 10**13 + 1, 3 * 10**13 + 3, 10**14 + 7, 3 * (10**14 + 7) * 9 - 1
     counts = [("en", "", 0, n), ("en", "x", 1, head), ("en", "y", 1, rest), ("en", "x y", 2, a)]
