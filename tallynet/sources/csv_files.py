@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallynet.operators.encoding import FeatureSpec
-from tallynet.sources.csv_records import FILE, Paths, files_with_line_breaks, read_records
+from tallynet.sources.csv_records import FILE, Paths, by_line_ending, files_with_line_breaks, read_records
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.schemas import SchemaError
 from tallynet.workspace import split_limit
@@ -42,6 +42,7 @@ def read_csv(
     A first pass finds the files that have line breaks in cells. The others are split among tasks as usual. Such a file
     is read whole if one task should take it anyway, and is otherwise split too (:mod:`tallynet.sources.csv_records`).
     ``multiline`` spares that pass: true reads every file whole, and false promises that no cell has a line break.
+    Each file may end its records in LF, CRLF or CR; inside a cell, that ending is read as LF at any file size.
     """
     return _read(spark, path, schema, multiline) if Storage(spark).exists(path) else None
 
@@ -74,13 +75,15 @@ def _read(spark: SparkSession, path: Paths, schema: str | None, multiline: bool
     if small:
         whole = table.where(F.col(FILE).isin(small)).select("*")
         rows = whole if len(small) == len(table.inputFiles()) else rows.union(whole)
-    return rows.union(_read_in_chunks(spark, path, large, table.schema)) if large else rows
+    for ending, files in by_line_ending(spark, large).items():
+        rows = rows.union(_read_in_chunks(spark, path, files, ending, table.schema))
+    return rows
 
 
-def _read_in_chunks(spark: SparkSession, path: Paths, files: list[str], schema: StructType) -> DataFrame:
+def _read_in_chunks(spark: SparkSession, path: Paths, files: list[str], ending: str, schema: StructType) -> DataFrame:
     labels = spark.read.text(path).columns[1:]
     fields = [each for each in schema if each.name not in labels]
-    headers, records = read_records(spark, path, files)
+    headers, records = read_records(spark, path, files, ending)
 
     def parsed(cells: list[StructField]) -> Column:
         options = {name: str(value) for name, value in _DIALECT.items() if name != "header"}

@@ -6,9 +6,14 @@ cannot know the state at which its split begins. It therefore stores its lines i
 records under both assumptions; the same parity over the chunks then says which one holds.
 """
 
+import re
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallynet.operators.joins import lookup
+from tallynet.sources.filesystem import Storage
 from tallynet.workspace import measure, scratch_table
 
 # Tasks receive this module's code with the job, so executors need no copy of the package.
@@ -30,6 +36,9 @@ Paths = str | list[str]
 # A quote opens a cell only at the cell's start, and a doubled one does not close it.
 _OPEN_CELL = r'"[^"]*+(?:""[^"]*+)*+'
 _ENDS_OPEN = rf'\A(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z'
+_CELL = rf'(?:{_OPEN_CELL}"|(?!"))[^,\r\n]*+'
+_HEADER = re.compile(rf"(?:\xef\xbb\xbf)?+[\r\n]*+{_CELL}(?:,{_CELL})*+(\r?\n|\r(?=[^\n]))".encode())
+_HEADER_BYTES = (1 << 12, 1 << 22)
 _CHUNK = ["file", "split", "chunk"]
 _IN_FILE = "OVER (PARTITION BY file ORDER BY split, chunk)"
 
@@ -49,13 +58,29 @@ def files_with_line_breaks(spark: SparkSession, path: Paths) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, path: Paths, files: list[str]) -> tuple[DataFrame, DataFrame]:
+def by_line_ending(spark: SparkSession, files: list[str]) -> dict[str, list[str]]:
+    """The files by what ends their header: LF, CRLF or CR. Where no header ends, LF is assumed."""
+    storage, groups = Storage(spark), defaultdict(list)
+
+    def ending(file: str) -> str:
+        headers = (_HEADER.match(storage.head(unquote(file), length)) for length in _HEADER_BYTES)
+        return next((header[1].decode() for header in headers if header), "\n")
+
+    with ThreadPoolExecutor() as pool:
+        for file, found in zip(files, pool.map(ending, files)):
+            groups[found].append(file)
+    return groups
+
+
+def read_records(spark: SparkSession, path: Paths, files: list[str], ending: str) -> tuple[DataFrame, DataFrame]:
     """``(file, record)`` for the header of each of the files, and ``(record, labels)`` for all their other records.
 
-    Lines end in LF or CRLF, and blank ones between records are skipped. ``labels`` maps the names of partition folders
-    to their values. Only the parts of the records that lie across two chunks are shuffled.
+    Lines have the given ``ending``, and blank ones between records are skipped. Inside a cell that ending becomes LF,
+    as it does when Spark reads a file whole. ``labels`` maps the names of partition folders to their values. Only the
+    parts of the records that lie across two chunks are shuffled.
     """
-    text = spark.read.text(path, lineSep="\n")
+    separator = ending[-1]
+    text = spark.read.text(path, lineSep=separator)
     labels = (part for name in text.columns[1:] for part in (F.lit(name), F.col(f"`{name}`").cast("string")))
     lines = text.where(F.col(FILE).isin(files)).select(
         F.col(FILE).alias("file"),
@@ -67,23 +92,25 @@ def read_records(spark: SparkSession, path: Paths, files: list[str]) -> tuple[Da
     )
     outcome = "STRUCT<ends_open: BOOLEAN, ends: ARRAY<INT>>"
     layout = "file STRING, split LONG, chunk LONG, labels MAP<STRING, STRING>, text BINARY"
-    chunks = scratch_table(lines.mapInArrow(_chunks, f"{layout}, if_outside {outcome}, if_inside {outcome}"))
+    layout += f", if_outside {outcome}, if_inside {outcome}"
+    chunks = scratch_table(lines.mapInArrow(partial(_chunks, separator.encode()), layout))
 
     cut = measure(_with_states(chunks).where("starts_open OR ends_open OR before = 0"))
     pieces = _pieces(lookup(chunks, cut, _CHUNK, "left").fillna({"starts_open": False, "before": 1}))
     parts = _pieces(lookup(chunks, cut, _CHUNK)).where("NOT is_whole")
     in_order = "sort_array(collect_list(struct(split, chunk, record))).record"
     joined = parts.groupBy("file", "number").agg(
-        F.expr(rf"array_join({in_order}, '\n') AS record"), F.first("labels").alias("labels")
+        F.array_join(F.expr(in_order), separator).alias("record"), F.first("labels").alias("labels")
     )
     joined = measure(joined).frame
     records = pieces.where("is_whole").unionByName(joined.where("number > 0"), allowMissingColumns=True)
-    record = F.expr(r"if(endswith(record, '\r'), left(record, length(record) - 1), record) AS record")
+    bare = F.expr(r"if(endswith(record, '\r'), left(record, length(record) - 1), record)")
+    record = (bare if ending == "\n" else F.replace(bare, F.lit(ending), F.lit("\n"))).alias("record")
     headers = joined.where("number = 0").select("file", record)
     return headers, records.select(record, "labels").where("trim(record) <> ''")
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(separator: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for the lines that a batch holds of one split. Blank lines before a header are left out."""
     previous = None
     for number, batch in enumerate(filter(len, batches)):
@@ -97,7 +124,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             line_ends, previous = np.cumsum([len(line) + 1 for line in lines], dtype=np.int32), split
             outside, inside = (np.asarray(batch[name][start:end]) for name in ("if_outside", "if_inside"))
             columns = {"file": chunk["file"], "split": chunk["split"], "chunk": [number], "labels": chunk["labels"]}
-            columns["text"] = pa.array([b"\n".join(lines)], batch["line"].type)
+            columns["text"] = pa.array([separator.join(lines)], batch["line"].type)
             for name, starts_open in (("if_outside", False), ("if_inside", True)):
                 states = quote_states(outside, inside, starts_open)
                 fields = [states[-1:], pa.array([line_ends[~states]], pa.list_(pa.int32()))]

@@ -10,7 +10,8 @@ class Storage:
     """Paths are plain strings, as they would be given to ``spark.read``."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _resolve(self, path: str):
@@ -74,6 +75,18 @@ class Storage:
         finally:
             stream.close()
 
+    def head(self, path: str, length: int) -> bytes:
+        """The first bytes of a file, or all of a shorter one. A compressed file is unpacked, as Spark would."""
+        system, location = self._resolve(path)
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+        stream = system.open(location)
+        try:
+            if codec := codecs.getCodec(location):
+                stream = codec.createInputStream(stream)
+            return bytes(stream.readNBytes(length))
+        finally:
+            stream.close()
+
     def publish_text(self, path: str, text: str) -> None:
         """Write a new file so that readers see all of it or none of it."""
         draft = f"{path}.{uuid.uuid4().hex}"

@@ -1,3 +1,4 @@
+import bz2
 import csv
 import gzip
 import io
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallynet.operators.encoding import FeatureSpec
 from tallynet.sources.csv_files import RawLayout, csv_writer, read_csv
-from tallynet.sources.csv_records import files_with_line_breaks
+from tallynet.sources.csv_records import by_line_ending, files_with_line_breaks
 from tallynet.sources.schemas import SchemaError
 from tallynet.workspace import SPLIT_SETTING
 from tests.events import Events
@@ -56,6 +57,33 @@ def test_each_kind_of_file_finds_its_reader_and_keeps_its_folder_label(spark, tm
     assert_rows(result, [(*row, part) for part, (rows, _) in enumerate(files.values()) for row in rows])
 
 
+@pytest.mark.parametrize("splits", [{}, TINY_SPLITS], ids=["whole", "split"])
+def test_every_line_ending_gives_the_same_rows_at_any_size(spark, tmp_path, splits):
+    draw = random.Random(2)
+    rows = [(at, "".join(draw.choices('ab,"\n\ré', k=draw.randrange(1, 12)))) for at in range(1500)]
+    records = [b"id,note", *(f'{at},"{note.replace(chr(34), 2 * chr(34))}"'.encode() for at, note in rows), b""]
+    for name, ending in (("lf", b"\n"), ("crlf", b"\r\n"), ("cr 100%", b"\r")):
+        (tmp_path / f"{name}.csv").write_bytes(ending.join(records))
+    (tmp_path / "cr.csv.bz2").write_bytes(bz2.compress(b"\r".join(records)))
+    expected = [(at, note.replace(ending, "\n")) for ending in ("\n", "\r\n", "\r", "\r") for at, note in rows]
+    with settings(spark, splits):
+        assert_rows(read_csv(spark, str(tmp_path), "id INT, note STRING"), expected)
+
+
+def test_the_line_ending_is_the_one_after_the_header(spark, tmp_path):
+    starts = {
+        "\r": [b'"a\nb",c\r1', b'\xef\xbb\xbf"a\n""b"\r1', b"\r\ra\r1", b"wide," * 9000 + b"\r1"],
+        "\r\n": [b"a\r\n1", b"a" * 4095 + b"\r\n1"],
+        "\n": [b'"a\rb",c\n1', b'"never closed\r1', b""],
+    }
+    files = {ending: [] for ending in starts}
+    for ending, contents in starts.items():
+        for number, content in enumerate(contents):
+            (file := tmp_path / f"{ending.encode().hex()}-{number}.csv").write_bytes(content)
+            files[ending].append(file.as_uri())
+    assert by_line_ending(spark, sum(files.values(), [])) == files
+
+
 def test_any_text_survives_in_a_file_that_is_split(spark, out):
     cells = ["".join(letters) for size in range(4) for letters in product('a ,"\\\n\r\t#\0﻿', repeat=size)]
     rows, schema = [(cell, at, cell) for at, cell in enumerate(cells)], "`a.b` STRING, `FG%` INT, last STRING"
