@@ -52,19 +52,34 @@ def pick_out(texts: DataFrame, wanted: Measured, key: str) -> DataFrame:
     return one_of_each(texts if wanted.fits_broadcast else likely_wanted(texts, wanted, key), wanted, key)
 
 
+def leave_out(texts: DataFrame, unwanted: Measured, key: str) -> DataFrame:
+    """The texts whose key is not ``unwanted``. Those that a filter clears are not shuffled even if the list is long."""
+    listed = unwanted.select(F.col(key).alias("_tallynet_listed")).hinted
+    is_listed = F.col(key) == F.col("_tallynet_listed")
+    if unwanted.fits_broadcast:
+        return texts.join(listed, is_listed, "left_anti")
+    suspect, cleared = _sifted(texts, unwanted, key)
+    return cleared.union(suspect.join(listed, is_listed, "left_anti"))
+
+
 def likely_wanted(texts: DataFrame, wanted: Measured, key: str) -> DataFrame:
-    """All texts with a ``wanted`` key and a few others, by a Bloom filter that sets three bits of one word per key.
+    """All texts with a ``wanted`` key and a few others."""
+    return _sifted(texts, wanted, key)[0]
+
+
+def _sifted(texts: DataFrame, wanted: Measured, key: str) -> tuple[DataFrame, DataFrame]:
+    """The texts that may have a ``wanted`` key, and the rest, by a Bloom filter of three bits in one word per key.
 
     The filter never outgrows the session's broadcast threshold; with more keys it only lets more texts through.
     """
     words = min(1 + wanted.rows // _KEYS_PER_FILTER_ROW, broadcast_limit(texts.sparkSession) // _FILTER_ROW_BYTES)
     if words < 1:
-        return texts
+        return texts, texts.limit(0)
     word = F.expr(f"pmod(shiftright(xxhash64({key}), 18), {words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (0, 6, 12)))
-    bloom = wanted.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return texts.join(F.broadcast(bloom), is_set, "left_semi")
+    bloom = wanted.frame.groupBy(word.alias("_tallynet_word")).agg(F.bit_or(bits).alias("_tallynet_bits"))
+    is_set = (word == F.col("_tallynet_word")) & (bits.bitwiseAND(F.col("_tallynet_bits")) == bits)
+    return texts.join(F.broadcast(bloom), is_set, "left_semi"), texts.join(F.broadcast(bloom), is_set, "left_anti")
 
 
 def in_fold(fold: int, folds: int) -> Column:

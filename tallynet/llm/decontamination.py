@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.llm.blocks import map_blocks, portions, share, texts_of
-from tallynet.llm.corpus import ROW, keeps_all_columns, with_row_key
+from tallynet.llm.corpus import ROW, keeps_all_columns, leave_out, with_row_key
 from tallynet.llm.words import Words, merge_spans, owners_of, ranges
 from tallynet.sources.filesystem import Storage
 from tallynet.workspace import checkpoint, measure, scratch_folder, spread
@@ -227,4 +227,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     folder = scratch_folder(docs.sparkSession)
     hit = measure(search_index(build_index(docs, folder), benchmark, window, slop=0).select(ROW).distinct())
     Storage(docs.sparkSession).delete(folder)
-    return with_row_key(docs).join(hit.hinted, ROW, "left_anti").drop(ROW)
+    return leave_out(with_row_key(docs), hit, ROW).drop(ROW)

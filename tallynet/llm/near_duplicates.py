@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallynet.llm.blocks import SOURCE, group_bounds, map_blocks, map_groups, texts_of
-from tallynet.llm.corpus import ROW, keeps_all_columns, pick_out, with_row_key
+from tallynet.llm.corpus import ROW, keeps_all_columns, leave_out, pick_out, with_row_key
 from tallynet.llm.crowds import find_cores, find_families, find_loners
 from tallynet.llm.minhash import Similarity
 from tallynet.llm.words import mix
@@ -68,11 +68,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     members = classes.groupBy(ROW).agg(F.count_if(F.col("root") == F.col(ROW)).alias("_times_chosen"))
     special = measure(members.where("_times_chosen <> 1"), repeated=F.count_if(F.col("_times_chosen") > 1))
     keyed = with_row_key(docs)
-    kept = keyed.join(special.hinted, ROW, "left_anti")
+    kept = leave_out(keyed, special, ROW).drop(ROW)
     if special.metrics["repeated"]:
-        repeated = keyed.join(special.where("_times_chosen > 1").hinted, ROW, "left_semi")
-        kept = kept.union(repeated.dropDuplicates([ROW]))
-    return kept.drop(ROW)
+        kept = kept.union(pick_out(keyed, special.where("_times_chosen > 1").select(ROW), ROW).drop(ROW))
+    return kept
 
 
 def _classes(docs: DataFrame, similarity: Similarity, block_size: int, count_links: bool) -> DataFrame:

@@ -1,7 +1,8 @@
 import pytest
 
-from tallynet.llm.corpus import ROW, likely_wanted, pick_out, with_row_key
+from tallynet.llm.corpus import ROW, leave_out, likely_wanted, pick_out, with_row_key
 from tallynet.workspace import BROADCAST_SETTING, measure
+from tests.events import Events
 from tests.support import assert_rows, settings
 
 
@@ -27,3 +28,18 @@ def test_a_long_list_lets_few_other_texts_through(spark, texts, wanted):
     with settings(spark, {BROADCAST_SETTING: "8k"}):
         assert not wanted.fits_broadcast
         assert 2000 <= likely_wanted(texts, wanted, ROW).count() < 2400
+
+
+@pytest.mark.parametrize("threshold", ["-1", "16", "8k", "10m"])
+def test_all_other_texts_stay_as_often_as_they_came_whatever_may_be_broadcast(spark, texts, wanted, threshold):
+    with settings(spark, {BROADCAST_SETTING: threshold}):
+        left = leave_out(texts, wanted, ROW)
+        assert left.columns == texts.columns
+        assert_rows(left.select("doc_id", "text"), 2 * [(at, str(at)) for at in range(1000, 10_000)])
+
+
+def test_most_texts_that_stay_are_not_shuffled(spark, texts, wanted):
+    with settings(spark, {BROADCAST_SETTING: "8k"}):
+        events = Events(spark)
+        assert len(leave_out(texts, wanted, ROW).collect()) == 18_000
+    assert events.total("shuffle.write.recordsWritten") < 5000
