@@ -5,7 +5,9 @@ number of rows also returns, under :data:`SOURCE`, the input row that each of th
 yield its results in several parts, which then need not be in memory together.
 """
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
@@ -79,7 +81,7 @@ def _map(frame: DataFrame, cut: Callable, kernel: Kernel, produces: str, keep: S
     # Columns travel under their positions, because a caller's names may repeat or hold dots.
     travelling = StructType([StructField(f"c{at}", field.dataType) for at, field in enumerate(fields)])
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in cut(batch.rename_columns(names) for batch in batches):
             results = kernel(block)
             for result in [results] if isinstance(results, Mapping) else results:
@@ -89,10 +91,21 @@ def _map(frame: DataFrame, cut: Callable, kernel: Kernel, produces: str, keep: S
                 columns += [_as_arrow(result[field.name], field.type) for field in made_fields]
                 yield pa.RecordBatch.from_arrays(columns, travelling.names)
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from mapped(batches)
+        _return_freed_memory()
+
     numbered = frame.toDF(*(f"c{at}" for at in range(len(names))))
     return numbered.mapInArrow(run, travelling).toDF(*(field.name for field in fields))
 
 
+def _return_freed_memory() -> None:
+    """Spark reuses its Python workers, whose allocators would carry the peak of one stage through all later ones."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def _as_arrow(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
