@@ -106,8 +106,8 @@ def _entities(block: pa.RecordBatch) -> dict:
 
 def _with_secrets(rules: Sequence[Rule], texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
     found = {row: mentions for row, _, mentions in _mentions(texts)}
-    for row, start, end, _ in find_secrets(rules, texts):
-        found.setdefault(row, []).append(Mention(start, end, SECRET, ""))
+    for row, match, rule in find_secrets(rules, texts):
+        found.setdefault(row, []).append(Mention(*match.span(rule.group), SECRET, ""))
     for row, mentions in found.items():
         merged = []
         for mention in sorted(mentions):

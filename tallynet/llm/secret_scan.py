@@ -5,6 +5,7 @@ A text is addressed by its SHA-256, as a blob. The ledger is an append-only Parq
 row is complete in itself, so a run that stops half way, or is repeated, leaves a valid ledger.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
@@ -94,16 +95,17 @@ def _scan_unseen(contents: DataFrame, paths: DataFrame, ledger_dir: str, rules:
         entries.select(ledger.columns).write.mode("append").parquet(ledger_dir)
 
 
-def find_secrets(rules: Sequence[Rule], texts: pa.Array) -> Iterator[tuple[int, int, int, Rule]]:
-    """Row, start, end and rule of each secret."""
+def find_secrets(rules: Sequence[Rule], texts: pa.Array) -> Iterator[tuple[int, re.Match, Rule]]:
+    """Row, match and rule of each secret."""
     for rule in rules:
         # RE2 passes over clean texts many times faster than Python does, but gives no positions.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, rule.pattern)).to_pylist():
-            yield from ((row, start, end, rule) for start, end in rule.spans(texts[row].as_py()))
+            yield from ((row, match, rule) for match in rule.matches(texts[row].as_py()))
 
 
 def _scan(rules: Sequence[Rule], block: pa.RecordBatch) -> dict:
     findings, versions = [[] for _ in range(block.num_rows)], {rule: rule.version for rule in rules}
-    for row, start, end, rule in find_secrets(rules, texts_of(block)):
+    for row, match, rule in find_secrets(rules, texts_of(block)):
+        start, end = rule.reported_span(match)
         findings[row].append((start, versions[rule], end))
     return {"findings": findings}

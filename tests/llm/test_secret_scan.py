@@ -28,7 +28,7 @@ PATTERNS = {
 
 def base_spans(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, length) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -51,6 +51,11 @@ def test_the_report_matches_plain_patterns(spark, corpus_texts, tmp_path):
     assert_rows(secret_report(spark, str(tmp_path)), expected)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark):
+    found = scan_secrets(documents(spark, [(1, f"😀 Token = '{'0a' * 12}' password=short")]))
+    assert_rows(found.select("findings"), [([("assign", 2, 35), ("hex", 11, 35)],)])
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, out, any_size):
     def scan(rows, rules=BASE_RULES):
         docs = documents(spark, rows, "path STRING, revision INT, text STRING")
@@ -60,7 +65,7 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, out, any_size):
     assert_rows(scan(history), [(*row[:2], base_spans(row[2])) for row in history])
     assert pairs_scanned(spark, out) == 6
     written = files_in(out)
-    assert_rows(scan([("c", 1, "token=abcdefg")]), [("c", 1, [("assign", 6, 13)])])
+    assert_rows(scan([("c", 1, "token=abcdefg")]), [("c", 1, [("assign", 0, 13)])])
     assert files_in(out) == written
 
     history.append(("b", 2, "token=abcdefgh"))
