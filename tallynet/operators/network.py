@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallynet.operators import products
 from tallynet.operators.counts import CountTable, with_share
 from tallynet.operators.joins import join_on, lookup
 from tallynet.operators.observations import variable_columns
@@ -148,7 +149,18 @@ def joint_probability(counts: CountTable, nodes: DataFrame, pooled: bool = False
     The factors are fitted on the assignment's own group or, if ``pooled``, on all groups together. All nodes
     share one join, so the plan does not grow with the graph. To score rows under tables that were fitted on
     other data, use :class:`tallynet.operators.inference.FittedNetwork`.
+
+    That join would shuffle the assignments once per large node. Many assignments without groups get their factors
+    in lists instead (see :mod:`tallynet.operators.products`).
     """
+    in_lists = not counts.by and counts.rows > products.CHUNK_ROWS
+    families = nodes.select("node_idx", "parents").collect() if in_lists else []
+    packed = products.factor_products(counts, families) if families else _joined_products(counts, nodes, pooled)
+    variables = counts.packing.unpack(counts.variables)
+    return packed.selectExpr(*counts.by, *variables, "n", "probability", "log_probability")
+
+
+def _joined_products(counts: CountTable, nodes: DataFrame, pooled: bool) -> DataFrame:
     packing = counts.packing
     assignment = [*counts.by, *packing.words, "n"]
     masks = (f"{packing.mask('parents')} AS parent_mask", f"{packing.mask('array(node_idx)')} AS own_mask")
@@ -162,7 +174,6 @@ def joint_probability(counts: CountTable, nodes: DataFrame, pooled: bool = False
         _attach_factors(rows, factors, [*context, "own"], counts.width)
         .groupBy(*assignment)
         .agg(F.product("factor").alias("probability"), F.sum(F.log("factor")).alias("log_probability"))
-        .selectExpr(*counts.by, *packing.unpack(counts.variables), "n", "probability", "log_probability")
     )
 
 

@@ -37,6 +37,9 @@ BLOCK_SIZE = 5
 # So many assignments are looked at to find variables by which many tests can share one shuffle.
 PROBE_ROWS = 1024
 
+# An assignment becomes a cell of many tests. A task takes about this many, so that it sorts their cells in memory.
+TASK_ROWS = 100_000
+
 _IN_BLOCK = "array_size(block) > 0 AND NOT single"
 _CELL_COUNTS = ("observed_cells", "zero_cells")
 _LOG_TYPE = (
@@ -77,6 +80,7 @@ class Elimination:
         self.zero_cells = zero_cells
         self._sums = [name for name in SUMS if zero_cells or name not in _CELL_COUNTS]
         self._walk = _walk_block(zero_cells)
+        self._largest_groups: dict[tuple[int, ...], int] = {}
 
     def start(self) -> Measured:
         """The state before any test."""
@@ -96,18 +100,45 @@ class Elimination:
         One task must hold all cells that differ only in the block and the child. The block is the longest
         for which the cardinalities prove that they fit. If even one candidate is too many, the test is marked
         ``single`` and runs on its own, as plain aggregations and joins.
+
+        Children share a shuffle only while they advance in step. A block therefore keeps its full length, whatever
+        the cardinalities, if its tests condition on variables that are counted to leave no group too large.
         """
-        planned = state.withColumns(self._next_block).withColumns(self._block_masks)
+        planned = self._store(state.withColumns(self._next_block))
+        if not planned.metrics["shortened"] or not planned.fits_broadcast:
+            return planned
+        common = self._scattering(planned.metrics["longest"][BLOCK_SIZE:])
+        if not common or self._largest_group(tuple(common)) > group_limit(state.sparkSession):
+            return planned
+        full = F.slice("waiting", 1, BLOCK_SIZE)
+        fits = _conditions_on(common, full)
+        blocks = {"block": F.when(fits, full).otherwise(F.col("block")), "single": F.col("single") & ~fits}
+        lengthened = self._store(planned.frame.withColumns(blocks))
+        if self.counts.by:
+            release(planned.frame)
+        return lengthened
+
+    def _store(self, planned: DataFrame) -> Measured:
         return measure(
-            planned,
+            planned.withColumns(self._block_masks),
             # Without groups the state is just one row per search and variable.
             scratch_table if self.counts.by else local_table,
             depth=F.expr("max(array_size(block))"),
             blocks=F.expr(f"count_if({_IN_BLOCK})"),
             singles=F.count_if("single"),
             later=F.expr("max_by(array_except(waiting, block), array_size(waiting) - array_size(block))"),
+            longest=F.expr("max_by(waiting, array_size(waiting))"),
+            shortened=F.expr(f"count_if(array_size(block) < least(array_size(waiting), {BLOCK_SIZE}))"),
         )
 
+    def _largest_group(self, variables: tuple[int, ...]) -> int:
+        """The most assignments that agree on the ``variables``."""
+        if variables not in self._largest_groups:
+            counts = self.counts
+            sizes = counts.frame.groupBy(*counts.by, *(counts.variables[variable] for variable in variables)).count()
+            self._largest_groups[variables] = sizes.agg(F.max("count")).first()[0] or 0
+        return self._largest_groups[variables]
+
     @cached_property
     def _next_block(self) -> dict[str, Column]:
         limit = group_limit(self.counts.frame.sparkSession)
@@ -194,6 +225,7 @@ class Elimination:
         per test is returned, as ``lone``.
         """
         counts, packing, by = self.counts, self.counts.packing, self.counts.by
+        dealt = partial(deal_out, min_tasks=counts.rows // TASK_ROWS)
 
         def projected(paired: DataFrame, *carried: str) -> DataFrame:
             return paired.selectExpr(*carried, "test_id", *packing.project("cell_mask"), "n")
@@ -214,14 +246,14 @@ class Elimination:
 
         def shuffled_per_test(rows: DataFrame, tests: Measured) -> DataFrame:
             paired = lookup(rows, tests.select(*by, "test_id", "cell_mask"), by)
-            return deal_out(described(combined(projected(paired))), "test_id", *packing.words)
+            return dealt(described(combined(projected(paired))), "test_id", *packing.words)
 
         common = self._scattering(blocks.metrics["later"]) if blocks.fits_broadcast else []
         if not common:
             return shuffled_per_test(counts.packed, blocks), None
-        sharing = F.array_size(F.array_except(F.lit(common), F.array_except("given", "block"))) == 0
+        sharing = _conditions_on(common, F.col("block"))
         part = F.xxhash64(*by, *(counts.variables[variable] for variable in common)).alias("part")
-        rows = deal_out(counts.frame.select(part, *by, *map(F.expr, packing.pack(counts.variables)), "n"), "part")
+        rows = dealt(counts.frame.select(part, *by, *map(F.expr, packing.pack(counts.variables)), "n"), "part")
         later = blocks.metrics["later"]
         tests = blocks.where(sharing).select(*by, "test_id", "cell_mask", "block_sizes", _conditioned_prefix(later))
         marked = with_shared_prefix(rows, packing, later, "part")
@@ -270,6 +302,11 @@ class Elimination:
         return sums.selectExpr("test_id", *(f"array(CAST({name} AS {SUMS[name]})) AS {name}" for name in self._sums))
 
 
+def _conditions_on(variables: Sequence[int], block: Column) -> Column:
+    """Whether all tests of a block condition on the ``variables``."""
+    return F.array_size(F.array_except(F.lit(variables), F.array_except("given", block))) == 0
+
+
 def _conditioned_prefix(later: Sequence[int]) -> Column:
     """How many of the ``later`` candidates, from the first on, all tests of a block condition on."""
     outside = F.array_except("given", "block")

@@ -169,13 +169,14 @@ def task_count(spark: SparkSession) -> int:
     return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
-def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
+def deal_out(frame: DataFrame, *keys: str, min_tasks: int = 0) -> DataFrame:
     """Divide rows among all tasks by ``keys`` before costly work on them.
 
     Adaptive execution sizes tasks by their input, and would leave a few costly rows to a single one. Spark
-    skips this step right after an aggregation on the same keys; checkpoint such a result first.
+    skips this step right after an aggregation on the same keys; checkpoint such a result first. A caller that
+    knows the size of the work can bound each task's share by ``min_tasks``.
     """
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    return frame.repartition(max(task_count(frame.sparkSession), min_tasks), *keys)
 
 
 def spread(frame: DataFrame) -> DataFrame:

@@ -87,6 +87,26 @@ def test_the_tests_of_a_wide_table_share_one_shuffle(spark, group_rows):
     assert events.total("shuffle.write.recordsWritten") < 12 * len(rows)
 
 
+def test_children_stay_in_step_when_the_table_outgrows_a_task(spark):
+    """By their cardinalities alone, five candidates and a child would not fit."""
+    rows = [(*row[:5], number % 1100, *row[5:]) for number, row in enumerate(entangled(6, 1500, 11))]
+    with support.settings(spark, {GROUP_ROWS_SETTING: "300", BROADCAST_SETTING: "10m"}):
+        search = Elimination(counts_of(spark, rows), [Search(1)])
+        state, events = search.prepare(search.start().frame.where("child > 5")), Events(spark)
+        state = search.advance(state)
+    expected = [test for test in brute_force.search_log(rows, 1) if test[0] > 5 > test[1]]
+    assert_rows(search_log(state.frame).drop("search", "threshold"), expected)
+    assert events.total("shuffle.write.recordsWritten") < 3 * len(rows)
+
+
+def test_blocks_stay_short_if_the_sample_misses_a_large_group(spark, monkeypatch):
+    rows = [(*row[:5], max(number, 900), *row[5:]) for number, row in enumerate(entangled(6, 2000, 11))]
+    with support.settings(spark, {GROUP_ROWS_SETTING: "300", BROADCAST_SETTING: "10m"}):
+        search = Elimination(counts_of(spark, rows))
+        monkeypatch.setattr(search, "_probe", rows[900:])
+        assert search.start().metrics["depth"] == 4
+
+
 @pytest.mark.parametrize("zero_cells", [False, True])
 def test_assignments_with_a_context_of_their_own_never_reach_python(spark, zero_cells):
     rows = [(*row[:5], number % 1100, *row[5:]) for number, row in enumerate(entangled(6, 1200, 11))]
