@@ -17,7 +17,7 @@ from tallynet.sources.folders import in_periods, replace_periods, store, write_f
 from tallynet.sources.schemas import TABLE_SCHEMAS
 from tallynet.sources.snapshots import SnapshotTable
 from tallynet.sources.tables import CatalogTables, FolderTables, read_table
-from tallynet.workspace import output_folder, scratch_folder
+from tallynet.workspace import deal_out, output_folder, scratch_folder
 
 # Each request names a period label and, if it wants only one, a region.
 PERIOD_REQUESTS = {
@@ -29,6 +29,9 @@ PERIOD_REQUESTS = {
 REQUIRED_TABLES = ("hotels", "partner_clicks")
 OPTIONAL_TABLES = ("click_windows", "adjusted_training")
 
+# A task that counts distinct ids holds about this many.
+TASK_IDS = 500_000
+
 
 def scan_window_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the look-back windows as CSV, read them with their declared schema, and add their length in days."""
@@ -59,7 +62,9 @@ def check_observation_shapes(spark: SparkSession, data_dir: str, out_dir: str |
     checked = stored_searches(spark, data_dir).withColumn("status", shape_status(SEARCH_WIDTH))
     routed = checked.withColumn("table", F.when(F.col("status") == COMPLETE, "clean").otherwise("quarantine"))
     stored = store(routed, folder, ["table"], gather=False)
-    return stored.groupBy("dt", "status").agg(F.count("*").alias("n"), F.count_distinct("obs_id").alias("distinct_ids"))
+    # Nearly all ids are distinct, so combining them before the shuffle would only hold a whole split in memory.
+    ids = deal_out(stored.select("dt", "status", "obs_id"), "obs_id", min_tasks=stored.count() // TASK_IDS)
+    return ids.groupBy("dt", "status").agg(F.count("*").alias("n"), F.count_distinct("obs_id").alias("distinct_ids"))
 
 
 def resolve_named_tables(

@@ -1,7 +1,8 @@
 """Output folders, and the dated layout ``dt=<first day>-<last day>/dest=<region>``."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,25 @@ from tallynet.sources.filesystem import Storage
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 64
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let each task of a partitioned write keep a file open per folder, instead of holding and sorting all its rows.
+
+    A task that meets more folders than it may open sorts the remaining rows. A limit set in the session is kept.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
+
 
 def write_folder(
     frame: DataFrame, path: str, partition_by: Sequence[str] = (), gather: bool = True, keep_others: bool = False
@@ -19,11 +39,13 @@ def write_folder(
     """Overwrite a Parquet folder or, with ``keep_others``, only the partitions that ``frame`` has rows for.
 
     ``gather`` brings each partition's rows together to avoid small files; Spark splits a partition that is too
-    large. Switch it off for bulk data that goes into few partitions, where it would be a needless shuffle.
+    large. Switch it off for bulk data that goes into few partitions, where it would be a needless shuffle. The rows
+    then pass straight into their files (see :func:`unsorted_writes`).
     """
     rows = frame.hint("rebalance", *partition_by) if partition_by and gather else frame
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.parquet(path, "overwrite", list(partition_by))
+    with unsorted_writes(frame.sparkSession) if partition_by and not gather else nullcontext():
+        writer.parquet(path, "overwrite", list(partition_by))
 
 
 def read_folders(spark: SparkSession, schema: str, root: str, folders: Sequence[str]) -> DataFrame:

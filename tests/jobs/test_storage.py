@@ -2,7 +2,9 @@ import pytest
 
 from tallynet.plans import storage, storage_sql
 from tallynet.plans.inputs import HOLDOUT_PERIOD, TRAINING_PERIOD
+from tallynet.sources.folders import OPEN_FILES_SETTING
 from tallynet.sources.tables import read_table
+from tests.events import Events
 from tests.support import assert_matches_sql, files_in
 
 
@@ -29,6 +31,16 @@ def test_shape_check_routes_rows_to_two_tables(spark, data_dir, duck, out):
     assert quarantine == {"no_features", "wrong_width", "null_code", "no_target"}
 
 
+def test_shape_check_holds_no_whole_split_in_a_task(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(storage, "TASK_IDS", read_table(spark, data_dir, "observations").count() // 9)
+    events = Events(spark)
+    storage.check_observation_shapes(spark, data_dir).collect()
+    *_, counting = plans = events.operators()
+    assert not any("Sort" in plan for plan in plans)
+    assert [name for name in counting if name in ("Exchange", "HashAggregate")][-1] == "Exchange"
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
 def test_a_rerun_leaves_the_files_of_other_periods_alone(spark, data_dir, duck, out):
     assert_matches_sql(storage.overwrite_period(spark, data_dir, out), duck, storage_sql.STORE_AFTER_RERUN)
     folder = f"{out}/observations"
