@@ -27,6 +27,7 @@ from tallynet.functions.statistics import (
 )
 from tallynet.operators.counts import CountTable, cardinalities
 from tallynet.operators.joins import for_each, join_on, lookup
+from tallynet.operators.tallies import Tally, plan_tallies, tallied_sums
 from tallynet.operators.totals import with_rank, with_totals
 from tallynet.workspace import Measured, checkpoint, measure, spread
 
@@ -85,6 +86,15 @@ class Batch:
         size = domain_size(F.expr("array_append(set2, x)"), F.col("cardinalities"))
         return self.for_each_test(cardinalities(self.counts)).withColumn("domain_size", size).drop(*_MASKS)
 
+    def tallies(self) -> list[Tally]:
+        """The tests that need no row per cell. Every task gets their list, in which numbers must tell them apart."""
+        tests = self.tests.frame.select("test_id", "x", "set1", "set2")
+        if self.counts.by or not self.tests.fits_broadcast or dict(tests.dtypes)["test_id"] not in ("int", "bigint"):
+            return []
+        listed = tests.collect()
+        is_numbered = len({test.test_id for test in listed} - {None}) == len(listed)
+        return plan_tallies(self.counts, listed) if is_numbered else []
+
 
 def cell_codes() -> Column:
     """A cell's codes: those of ``set2`` in ascending variable order, then that of ``x``."""
@@ -156,8 +166,20 @@ def per_test(batch: Batch, sums: DataFrame) -> DataFrame:
 
 
 def dependence_scores(batch: Batch, scale: int = PERCENT_SCALE, smoothing: float = SMOOTHING) -> DataFrame:
-    """Each test's ``cells``, ``actual_sum``, ``chi``, ``domain_size`` and ``score``."""
-    return with_score(per_test(batch, chi_square(observed_cells(batch, scale), batch.keys, smoothing)))
+    """Each test's ``cells``, ``actual_sum``, ``chi``, ``domain_size`` and ``score``.
+
+    Cells become rows only for the tests that :mod:`tallynet.operators.tallies` cannot take.
+    """
+
+    def cell_by_cell(tests: Batch) -> DataFrame:
+        return chi_square(observed_cells(tests, scale), tests.keys, smoothing)
+
+    tallies = batch.tallies()
+    sums = tallied_sums(batch.counts, tallies, scale, smoothing) if tallies else cell_by_cell(batch)
+    if 0 < len(tallies) < batch.tests.rows:
+        others = batch.tests.frame.where(f"test_id NOT IN ({', '.join(str(tally.test_id) for tally in tallies)})")
+        sums = sums.unionByName(cell_by_cell(Batch(batch.counts, others)))
+    return with_score(per_test(batch, sums))
 
 
 def trim_outliers(cells: DataFrame, keys: Sequence[str], percent: int = TRIM_PERCENT) -> DataFrame:

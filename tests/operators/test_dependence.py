@@ -1,14 +1,20 @@
 import pytest
 
-from tallynet.operators import dependence, unseen
+from tallynet.operators import dependence, tallies, unseen
 from tallynet.operators.dependence import Batch
+from tallynet.workspace import BROADCAST_SETTING, GROUP_ROWS_SETTING
 from tests import brute_force
+from tests.events import Events
 from tests.examples import CHAIN, COPY, entangled
-from tests.support import assert_rows, counts_of, frame
+from tests.support import assert_rows, counts_of, frame, settings
 
 TESTS = "test_id LONG, x INT, set1 ARRAY<INT>, set2 ARRAY<INT>"
 
 
+def small_codes(rows):
+    return [tuple(max(-1, min(code, 1)) for code in row) for row in rows]
+
+
 def test_known_scores_do_not_change_when_all_rows_are_doubled(spark):
     tests = frame(spark, [(1, 2, [], [1]), (2, 3, [], [2]), (3, 3, [2], [1, 2])], TESTS)
     for rows in (CHAIN, CHAIN * 2):
@@ -27,6 +33,31 @@ def test_each_group_can_have_its_own_tests(spark, any_size):
     assert_rows(scores.select("g", "test_id", "score"), expected)
 
 
+def test_many_tests_shuffle_no_row_per_cell(spark):
+    rows = small_codes(entangled(3, 3000, 14))
+    tests = [(x, [*range(7)], [*range(7), src]) for x in range(8, 14) for src in range(7, x)]
+    with settings(spark, {GROUP_ROWS_SETTING: "1000000", BROADCAST_SETTING: "10m"}):
+        batch = Batch(counts_of(spark, rows), frame(spark, [(at, *test) for at, test in enumerate(tests)], TESTS))
+        events = Events(spark)
+        scores = dependence.dependence_scores(batch).select("test_id", "score").collect()
+    assert_rows(scores, [(at, brute_force.score(rows, *test)) for at, test in enumerate(tests)])
+    assert events.total("shuffle.write.recordsWritten") < 2 * len(rows)
+
+
+def test_sums_do_not_depend_on_chunks_buckets_or_the_range_of_codes(spark, monkeypatch):
+    ends = (-(2**31), 2**31 - 1)
+    rows = [(*row, ends[at % 2], ends[at % 3 > 0]) for at, row in enumerate(small_codes(entangled(4, 900, 5)))]
+    tests = [(1, 4, [0, 1], [0, 1, 2, 3]), (2, 0, [], []), (3, 5, [0], [0, 1]), (4, 0, [5, 6], [1, 5, 6])]
+    monkeypatch.setattr(tallies, "CHUNK_ROWS", 20)
+    monkeypatch.setattr(tallies, "BUCKET_CELLS", 30)
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, {GROUP_ROWS_SETTING: "1000000", BROADCAST_SETTING: "10m", **small_batches}):
+        batch = Batch(counts_of(spark, rows), frame(spark, tests, TESTS))
+        assert sorted(tally.test_id for tally in batch.tallies()) == [1, 2, 3]
+        expected = dependence.chi_square(dependence.observed_cells(batch, 1000), ["test_id"], 0.5)
+        assert_rows(dependence.dependence_scores(batch, 1000, 0.5).select(expected.columns), expected.collect())
+
+
 def test_zero_cells_of_a_copied_variable(spark):
     batch = Batch(counts_of(spark, COPY), frame(spark, [(7, 1, [], [0])], TESTS))
     cells = unseen.complete_cells(batch).select("context", "code", "expected", "actual", "observed")
