@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tallynet.operators.joins import lookup
 from tallynet.operators.sampling import batch_number
 from tallynet.sources.filesystem import Storage
-from tallynet.sources.folders import read_folders, write_folder
+from tallynet.sources.folders import read_folders, unsorted_writes, write_folder
 from tallynet.sources.snapshots import VersionedTable
 from tallynet.workspace import checkpoint, measure, spread
 
@@ -106,7 +106,8 @@ def replay(
         consume(inbox)
     else:
         parts = spread(table).withColumn("batch", batch_number(table, order, deliveries))
-        writer(parts).partitionBy("batch").save(outbox)
+        with unsorted_writes(table.sparkSession):
+            writer(parts).partitionBy("batch").save(outbox)
     for number in range(deliveries):
         if storage.exists(part := f"{outbox}/batch={number}"):
             storage.move(part, f"{inbox}/delivery-{number}")

@@ -1,7 +1,8 @@
 import pytest
 
-from tallynet.streaming import backfills, backfills_sql
-from tests.support import assert_matches_sql
+from tallynet.streaming import backfills, backfills_sql, searches
+from tests.events import Events
+from tests.support import assert_matches_sql, scalar
 
 
 @pytest.mark.parametrize(
@@ -19,3 +20,19 @@ from tests.support import assert_matches_sql
 def test_a_stream_ends_with_the_batch_result(spark, data_dir, duck, job, sql):
     assert_matches_sql(job(spark, data_dir), duck, sql)
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        backfills.stream_score_observations,
+    ],
+)
+def test_deliveries_are_written_without_sorting_the_table(spark, data_dir, duck, out, monkeypatch, job):
+    monkeypatch.setattr(searches.ObservationStream, "consume", lambda *_: None)
+    events = Events(spark)
+    job(spark, data_dir, out)
+    *_, delivering = (plan for plan in events.operators() if "WriteFiles" in plan)
+    assert "Sort" not in delivering
+    delivered = spark.read.option("recursiveFileLookup", True).parquet(f"{out}/inbox")
+    assert delivered.count() == scalar(duck, "SELECT count(*) FROM observations")
