@@ -41,6 +41,13 @@ def test_shape_check_holds_no_whole_split_in_a_task(spark, data_dir, monkeypatch
     assert spark.conf.get(OPEN_FILES_SETTING, None) is None
 
 
+def test_periods_are_laid_out_without_a_sort_or_a_shuffle(spark, data_dir):
+    events = Events(spark)
+    storage.scan_period(spark, data_dir)
+    (writing,) = (plan for plan in events.operators() if "WriteFiles" in plan)
+    assert not {"Sort", "Exchange"} & set(writing)
+
+
 def test_a_rerun_leaves_the_files_of_other_periods_alone(spark, data_dir, duck, out):
     assert_matches_sql(storage.overwrite_period(spark, data_dir, out), duck, storage_sql.STORE_AFTER_RERUN)
     folder = f"{out}/observations"
