@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallynet.operators import likelihood
+from tallynet.operators import likelihood, structure
 from tallynet.operators.counts import count_assignments
 from tallynet.operators.graph import edges
 from tallynet.operators.likelihood import best_families, score_models
@@ -99,6 +99,15 @@ def test_children_stay_in_step_when_the_table_outgrows_a_task(spark):
     assert events.total("shuffle.write.recordsWritten") < 3 * len(rows)
 
 
+def test_zero_cells_are_counted_in_full_blocks_when_the_table_outgrows_a_task(spark):
+    rows = [(*row[:5], number % 1100, *row[5:]) for number, row in enumerate(entangled(6, 1200, 11))]
+    with support.settings(spark, {GROUP_ROWS_SETTING: "300", BROADCAST_SETTING: "10m"}):
+        search = Elimination(counts_of(spark, rows), [Search(1.5)], zero_cells=True)
+        log = search_log(search.advance(search.start()).frame, cell_counts=True).where("child = 6")
+    expected = [test for test in islice(brute_force.zero_cell_log(rows, 1.5), 20) if test[0] == 6]
+    assert_rows(log.select("child", "candidate", "given", "observed_cells", "zero_cells", "score", "kept"), expected)
+
+
 def test_blocks_stay_short_if_the_sample_misses_a_large_group(spark, monkeypatch):
     rows = [(*row[:5], max(number, 900), *row[5:]) for number, row in enumerate(entangled(6, 2000, 11))]
     with support.settings(spark, {GROUP_ROWS_SETTING: "300", BROADCAST_SETTING: "10m"}):
