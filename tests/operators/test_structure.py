@@ -108,6 +108,15 @@ def test_zero_cells_are_counted_in_full_blocks_when_the_table_outgrows_a_task(sp
     assert_rows(log.select("child", "candidate", "given", "observed_cells", "zero_cells", "score", "kept"), expected)
 
 
+def test_more_assignments_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(structure, "TASK_ROWS", 20)
+    counts = counts_of(spark, entangled(1, 2000, 6))
+    search = Elimination(counts)
+    state = search.start()
+    cells, _ = search._block_cells(state.where("child > 0"), state.metrics["depth"])
+    assert cells.rdd.getNumPartitions() == counts.rows // 20 > spark.sparkContext.defaultParallelism
+
+
 def test_blocks_stay_short_if_the_sample_misses_a_large_group(spark, monkeypatch):
     rows = [(*row[:5], max(number, 900), *row[5:]) for number, row in enumerate(entangled(6, 2000, 11))]
     with support.settings(spark, {GROUP_ROWS_SETTING: "300", BROADCAST_SETTING: "10m"}):
