@@ -28,6 +28,7 @@ def test_a_stream_ends_with_the_batch_result(spark, data_dir, duck, job, sql):
         backfills.stream_score_observations,
         backfills.stream_conditional_tables,
         backfills.stream_empirical_joint,
+        backfills.stream_period_landing,
     ],
 )
 def test_deliveries_are_written_without_sorting_the_table(spark, data_dir, duck, out, monkeypatch, job):
