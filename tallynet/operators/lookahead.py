@@ -38,7 +38,7 @@ def branch_sums(batches: Iterable[pa.RecordBatch], depth: int, zero_cells: bool
     and the count. The rows of a group must be adjacent; a cell may be spread over several of them. If ``zero_cells``
     count, the group key begins with the cardinalities of the candidates; only then are the cells counted too.
     """
-    for cells, group in _whole_groups(batches, value_columns=depth + 2):
+    for cells, group in whole_groups(batches, value_columns=depth + 2):
         test, test_ids = pd.factorize(cells[0])
         sizes = cells[1 : depth + 1] if zero_cells else np.ones((depth, 1), np.int64)
 
@@ -72,7 +72,7 @@ def _chi_term(expected, actual):
     return (actual - expected + SMOOTHING) ** 2 / (expected + SMOOTHING)
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], value_columns: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def whole_groups(batches: Iterable[pa.RecordBatch], value_columns: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cut the batches anew so that no group is split. Yields ``cells[column, row]`` and group numbers."""
 
     def numbered(pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallynet.functions.constants import constant
 from tallynet.functions.statistics import PERCENT_SCALE, domain_size, normalized_score, reaches
+from tallynet.operators.block_cells import Block, listed_sums, shared_sums
 from tallynet.operators.counts import CountTable, cardinalities
 from tallynet.operators.dependence import Batch, chi_square, observed_cells
 from tallynet.operators.joins import lookup
@@ -252,9 +253,7 @@ class Elimination:
         if not common:
             return shuffled_per_test(counts.packed, blocks), None
         sharing = _conditions_on(common, F.col("block"))
-        part = F.xxhash64(*by, *(counts.variables[variable] for variable in common)).alias("part")
-        rows = dealt(counts.frame.select(part, *by, *map(F.expr, packing.pack(counts.variables)), "n"), "part")
-        later = blocks.metrics["later"]
+        rows, later = self._parts(common), blocks.metrics["later"]
         tests = blocks.where(sharing).select(*by, "test_id", "cell_mask", "block_sizes", _conditioned_prefix(later))
         marked = with_shared_prefix(rows, packing, later, "part")
         paired = lookup(marked.where(F.col("shared") >= len(common)), tests, by)
@@ -262,21 +261,57 @@ class Elimination:
         if counts.rows > group_limit(rows.sparkSession):
             # Only a group's distinct cells are proven to fit one task. Combining them needs no further shuffle.
             cells = combined(cells)
-        # Counting n rather than rows keeps that column in the shuffle, which is then the same as for the cells.
-        tally = marked.groupBy(*by, "shared").agg(F.count_if(F.col("n") > 0).alias("lone"))
-        lone = lookup(tally, tests, by).where("shared < prefix")
-        return described(cells).union(shuffled_per_test(rows, blocks.where(~sharing))), lone
+        return described(cells).union(shuffled_per_test(rows, blocks.where(~sharing))), self._lone(marked, tests)
 
-    def _block_sums(self, state: Measured) -> DataFrame:
-        depth, group = state.metrics["depth"], ["test_id", *self.counts.packing.words]
-        cells, lone = self._block_cells(state.where(_IN_BLOCK), depth)
+    def _parts(self, common: Sequence[int]) -> DataFrame:
+        """The packed assignments. Those that agree on the ``common`` variables share their ``part`` and their task."""
+        counts = self.counts
+        part = F.xxhash64(*counts.by, *(counts.variables[variable] for variable in common)).alias("part")
+        rows = counts.frame.select(part, *counts.by, *map(F.expr, counts.packing.pack(counts.variables)), "n")
+        return deal_out(rows, "part", min_tasks=counts.rows // TASK_ROWS)
+
+    def _lone(self, marked: DataFrame, tests: Measured) -> DataFrame:
+        """How many assignments have a group to themselves in each of the ``tests``."""
+        # Counting n rather than rows keeps that column in the shuffle, which is then the same as for the cells.
+        present = F.col("n") > 0
+        tally = marked.groupBy(*self.counts.by, "shared").agg(F.count_if(present).alias("lone"))
+        return lookup(tally, tests, self.counts.by).where("shared < prefix")
+
+    def _sums_from_rows(self, blocks: Measured, depth: int) -> tuple[DataFrame, DataFrame | None]:
+        """Partial sums and ``lone`` assignments, with a row per cell. This serves any number of groups and tests."""
+        cells, lone = self._block_cells(blocks, depth)
+        group = ["test_id", *self.counts.packing.words]
         # Sorting by a hash first lets Spark settle nearly every comparison on the sort prefix.
         grouped = cells.sortWithinPartitions(F.xxhash64(*group), *group)
-        sums = grouped.mapInArrow(partial(branch_sums, depth=depth, zero_cells=self.zero_cells), SUMS_SCHEMA)
+        return grouped.mapInArrow(partial(branch_sums, depth=depth, zero_cells=self.zero_cells), SUMS_SCHEMA), lone
+
+    def _sums_from_arrays(self, blocks: Measured) -> tuple[DataFrame, DataFrame | None]:
+        """The same for a table without groups, whose few blocks are sent to all tasks. No cell becomes a row.
+
+        Blocks that share a shuffle of the assignments form their cells after it. The others shuffle lists of cells.
+        """
+        counts, later = self.counts, blocks.metrics["later"]
+        common, limit = self._scattering(later), group_limit(counts.frame.sparkSession)
+        fits = bool(common) and (counts.rows <= limit or self._largest_group(tuple(common)) <= limit)
+        sharing = F.col("prefix") >= len(common) if fits else F.lit(False)
+        tests = blocks.select("*", _conditioned_prefix(later))
+        planned = tests.frame.withColumn("sharing", sharing).drop("log").collect()
+        sums, lone = [], None
+        if apart := [Block.of(test, counts.rows) for test in planned if not test.sharing]:
+            sums.append(listed_sums(counts, apart, self.zero_cells))
+        if together := [(Block.of(test, counts.rows), test.prefix) for test in planned if test.sharing]:
+            marked = with_shared_prefix(self._parts(common), counts.packing, later, "part")
+            sums.append(shared_sums(marked.where(F.col("shared") >= len(common)), together, self.zero_cells))
+            lone = self._lone(marked, tests.where(sharing).select("test_id", "block_sizes", "prefix"))
+        return reduce(DataFrame.union, sums), lone
+
+    def _block_sums(self, state: Measured) -> DataFrame:
+        depth, blocks = state.metrics["depth"], state.where(_IN_BLOCK)
+        sums, lone = self._sums_from_rows(blocks, depth) if self.counts.by else self._sums_from_arrays(blocks)
         if lone is not None:
             sums = sums.unionByName(self._lone_sums(lone, depth))
         totals = (
-            F.expr(f"array({', '.join(f'sum({name}[{branch}])' for branch in range(2**depth - 1))}) AS {name}")
+            F.expr(f"array({', '.join(f'sum(get({name}, {branch}))' for branch in range(2**depth - 1))}) AS {name}")
             for name in self._sums
         )
         return sums.groupBy("test_id").agg(*totals)

@@ -73,7 +73,7 @@ def tallied_sums(counts: CountTable, tallies: Sequence[Tally], scale: int, smoot
     )
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.Table]:
+def chunks(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.Table]:
     held, rows = [], 0
     for batch in batches:
         held.append(batch)
@@ -106,7 +106,7 @@ def _cell_lists(
             numbers = numbers * len(ranges[variable]) + digits[variable]
         return numbers
 
-    for chunk in _chunks(batches, chunk_rows):
+    for chunk in chunks(batches, chunk_rows):
         digits = [column.to_numpy().astype(np.int64) - codes.start for column, codes in zip(chunk.columns, ranges)]
         weights = chunk["n"].to_numpy().astype(float)
         for base, alike in groupby(sorted(tallies, key=attrgetter("base")), attrgetter("base")):
