@@ -176,13 +176,14 @@ class Elimination:
         """The fewest leading variables that tell most assignments apart, and leave no group too large for a task.
 
         There may be none. The answer rests on a sample, so it only ever chooses a plan and never changes a result.
+        A sample may understate a group, so it must show room for one twice as large.
         """
         counts = self.counts
         for leading in (later[:length] for length in range(1, len(later) + 1)):
             if prod(len(counts.ranges[variable]) for variable in leading) >= PROBE_ROWS and counts.rows:
                 groups = Counter(map(itemgetter(*leading), self._probe))
                 largest = (max(groups.values()) - 1) / groups.total() * counts.rows
-                if 2 * len(groups) >= groups.total() and largest <= group_limit(counts.frame.sparkSession):
+                if 2 * len(groups) >= groups.total() and 2 * largest <= group_limit(counts.frame.sparkSession):
                     return leading
         return []
 
@@ -272,8 +273,8 @@ class Elimination:
 
     def _lone(self, marked: DataFrame, tests: Measured) -> DataFrame:
         """How many assignments have a group to themselves in each of the ``tests``."""
-        # Counting n rather than rows keeps that column in the shuffle, which is then the same as for the cells.
-        present = F.col("n") > 0
+        # Reading every column keeps it in the shuffle, so that Spark reuses the one that it wrote for the cells.
+        present = F.least("n", *self.counts.packing.words) >= 0
         tally = marked.groupBy(*self.counts.by, "shared").agg(F.count_if(present).alias("lone"))
         return lookup(tally, tests, self.counts.by).where("shared < prefix")
 

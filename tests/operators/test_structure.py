@@ -108,6 +108,27 @@ def test_zero_cells_are_counted_in_full_blocks_when_the_table_outgrows_a_task(sp
     assert_rows(log.select("child", "candidate", "given", "observed_cells", "zero_cells", "score", "kept"), expected)
 
 
+def test_assignments_of_several_words_are_shuffled_once_per_pass(spark):
+    """The first five variables fill words of their own, which the count of lone assignments has no use for."""
+    rows = [(*row[:5], number % 1100, *row[5:]) for number, row in enumerate(entangled(6, 1500, 8))]
+    with support.settings(spark, {GROUP_ROWS_SETTING: "1000000", BROADCAST_SETTING: "10m"}):
+        search = Elimination(counts_of(spark, rows), [Search(1)])
+        state, events = search.prepare(search.start().frame.where("child > 5")), Events(spark)
+        state = search.advance(state)
+    assert events.total("shuffle.write.recordsWritten") < 1.2 * len(rows)
+    expected = [test for test in brute_force.search_log(rows, 1) if test[0] > 5 > test[1]]
+    assert_rows(search_log(state.frame).drop("search", "threshold"), expected)
+
+
+def test_blocks_stay_full_if_the_sample_slightly_understates_a_group(spark, monkeypatch):
+    """Variable 5 leaves a group of 321 assignments, which the sample puts at 289."""
+    rows = [(*row[:5], max(number, 320), number, row[5]) for number, row in enumerate(entangled(6, 2000, 6))]
+    with support.settings(spark, {GROUP_ROWS_SETTING: "300", BROADCAST_SETTING: "10m"}):
+        search = Elimination(counts_of(spark, rows))
+        monkeypatch.setattr(search, "_probe", rows[36:])
+        assert search.start().frame.where("child = 7").first().block == [0, 1, 2, 3, 4]
+
+
 def test_more_assignments_get_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(structure, "TASK_ROWS", 20)
     counts = counts_of(spark, entangled(1, 2000, 6))
