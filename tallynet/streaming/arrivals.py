@@ -16,11 +16,14 @@ from tallynet.operators.sampling import batch_number
 from tallynet.sources.filesystem import Storage
 from tallynet.sources.folders import read_folders, unsorted_writes, write_folder
 from tallynet.sources.snapshots import VersionedTable
-from tallynet.workspace import checkpoint, measure, spread
+from tallynet.workspace import checkpoint, deal_out, measure, spread
 
 DELIVERIES = 3
 MAX_BATCH_BYTES = 1 << 40
 
+# A task that looks for copies holds about this many rows, however large the batch and its files are.
+TASK_ROWS = 200_000
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -60,11 +63,13 @@ def first_arrivals(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
     """The observations that no earlier batch brought, each once. Their ids are added to the table ``ledger``.
 
     No row is too late, so ids can never be forgotten, and ``dropDuplicates`` would keep them all in the state
-    store and send every copy of a row to one task. The ledger is plain Parquet instead. Copies share their
-    ``loaded_at``, so only the ledger's folders for the batch's own load days are opened.
+    store. The ledger is plain Parquet instead. Copies share their ``loaded_at``, so only the ledger's folders for
+    the batch's own load days are opened.
     """
     load_day = F.coalesce(F.to_date("loaded_at").cast("string"), F.lit("unknown"))
-    offered = measure(batch.distinct(), days=F.collect_set(load_day))
+    # Nearly all rows are distinct, so combining them before the shuffle would only hold a whole split in memory.
+    dealt = deal_out(batch, *batch.columns, min_tasks=batch.count() // TASK_ROWS)
+    offered = measure(dealt.distinct(), days=F.collect_set(load_day))
     fresh = offered.frame
     days = (f"{ledger}/load_day={day}" for day in offered.metrics["days"])
     if folders := list(filter(Storage(batch.sparkSession).exists, days)):
