@@ -5,6 +5,7 @@ overwrite a folder named after the batch, or store the batch id together with th
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ MAX_BATCH_BYTES = 1 << 40
 # A task that looks for copies holds about this many rows, however large the batch and its files are.
 TASK_ROWS = 200_000
 
+# A task that compares a batch with the ledger sorts about this many ids.
+TASK_IDS = 1_000_000
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -75,7 +79,11 @@ def first_arrivals(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
     if folders := list(filter(Storage(batch.sparkSession).exists, days)):
         entries = read_folders(batch.sparkSession, "obs_id BIGINT, load_day STRING, batch BIGINT", ledger, folders)
         known = entries.where(F.col("batch") < batch_id).select("obs_id")
-        repeats = measure(known.join(offered.hinted, "obs_id", "left_semi").withColumn("seen", F.lit(True)))
+        ids = offered.select("obs_id").hinted
+        if not offered.fits_broadcast:
+            by_id = partial(deal_out, min_tasks=(offered.rows + known.count()) // TASK_IDS)
+            known, ids = by_id(known, "obs_id"), by_id(ids, "obs_id")
+        repeats = measure(known.join(ids, "obs_id", "left_semi").withColumn("seen", F.lit(True)))
         if repeats.rows:
             fresh = checkpoint(lookup(fresh, repeats, ["obs_id"], "left").where("seen IS NULL").drop("seen"))
     added = fresh.select("obs_id", load_day.alias("load_day"), F.lit(batch_id).alias("batch"))

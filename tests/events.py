@@ -41,6 +41,11 @@ class Events:
         plans = {event["executionId"]: event["sparkPlanInfo"] for event in self._containing(b'"sparkPlanInfo"')}
         return [names(plan) for plan in plans.values()]
 
+    def most_tasks(self) -> int:
+        """The number of tasks of the widest stage."""
+        stages = (event["Stage Info"] for event in self._containing(b'"SparkListenerStageCompleted"'))
+        return max(stage["Number of Tasks"] for stage in stages)
+
     def total(self, metric: str) -> int:
         """A task metric, such as ``output.recordsWritten``, summed over all stages."""
         stages = (event["Stage Info"] for event in self._containing(b'"SparkListenerStageCompleted"'))

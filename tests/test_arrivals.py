@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from tallynet.streaming import arrivals
-from tests.support import assert_rows
+from tallynet.workspace import BROADCAST_SETTING
+from tests.events import Events
+from tests.support import assert_rows, settings
 
 
 def observations(spark, start, end):
@@ -16,3 +18,13 @@ def test_no_task_holds_a_whole_split_to_find_its_copies(spark, out, monkeypatch)
     fresh = arrivals.first_arrivals(batch, 0, out)
     assert max(rows for _, rows in fresh.groupBy(F.spark_partition_id()).count().collect()) < 150
     assert_rows(fresh, observations(spark, 0, 1500).collect())
+
+
+def test_more_ids_get_more_tasks_to_meet_the_ledger(spark, out, monkeypatch):
+    monkeypatch.setattr(arrivals, "TASK_IDS", 100)
+    arrivals.first_arrivals(observations(spark, 0, 1000), 0, out)
+    with settings(spark, {BROADCAST_SETTING: "-1"}):
+        events = Events(spark)
+        fresh = arrivals.first_arrivals(observations(spark, 900, 1900), 1, out)
+    assert events.most_tasks() == 20
+    assert_rows(fresh, observations(spark, 1000, 1900).collect())
