@@ -39,12 +39,12 @@ def write_folder(
     """Overwrite a Parquet folder or, with ``keep_others``, only the partitions that ``frame`` has rows for.
 
     ``gather`` brings each partition's rows together to avoid small files; Spark splits a partition that is too
-    large. Switch it off for bulk data that goes into few partitions, where it would be a needless shuffle. The rows
-    then pass straight into their files (see :func:`unsorted_writes`).
+    large. Switch it off for bulk data that goes into few partitions, where it would be a needless shuffle. Either way
+    the rows pass straight into their files (see :func:`unsorted_writes`).
     """
     rows = frame.hint("rebalance", *partition_by) if partition_by and gather else frame
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    with unsorted_writes(frame.sparkSession) if partition_by and not gather else nullcontext():
+    with unsorted_writes(frame.sparkSession) if partition_by else nullcontext():
         writer.parquet(path, "overwrite", list(partition_by))
 
 

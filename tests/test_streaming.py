@@ -73,6 +73,17 @@ def test_landed_rows_are_not_doubled_by_a_replay(spark, inbox, out, monkeypatch)
     assert_rows(stream.current().select("obs_id", "dt", "status"), expected)
 
 
+def test_rows_are_landed_without_being_sorted(spark, inbox, out):
+    stream = PeriodLanding(spark, out, width=2)
+    deliver_searches(spark, inbox, *((obs_id, obs_id % 5, 0, 0) for obs_id in range(100)))
+    events = Events(spark)
+    stream.consume(inbox)
+    writes = [plan for plan in events.operators() if "WriteFiles" in plan]
+    assert writes and not any("Sort" in plan for plan in writes)
+    assert len(list(Path(out, "landed").rglob("*.parquet"))) == 5
+    assert_rows(stream.current().select("obs_id", "status"), [(obs_id, "landed") for obs_id in range(100)])
+
+
 def test_windows_are_rescored_after_a_stop_between_counts_and_scores(spark, inbox, out, monkeypatch):
     nodes = frame(spark, [(0, []), (1, [0])], "node_idx INT, parents ARRAY<INT>")
     stream = EdgeMonitor(spark, out, nodes, width=2, days=2)
